@@ -1,0 +1,33 @@
+"""Small building blocks for SQL expressions."""
+
+from __future__ import annotations
+
+import re
+
+_NEEDS_ESCAPE = re.compile(r"[\\'$\x00-\x1f]|[^\S ]")
+
+
+def literal(text: str | None) -> str:
+    """A SQL string literal holding exactly `text`."""
+    if text is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + _NEEDS_ESCAPE.sub(lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+
+
+def double(number: float | None) -> str:
+    """A SQL double holding exactly `number`."""
+    return "CAST(NULL AS DOUBLE)" if number is None else f"CAST('{float(number)!r}' AS DOUBLE)"
+
+
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`. However often it is used, `value` is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def computed_once(value: str) -> str:
+    """`value` as a one-row generator.
+
+    Catalyst copies an ordinary column's expression into every filter that it pushes down. It can't do so
+    with a generated column, so a costly parse stays one parse per row.
+    """
+    return f"explode_outer(array({value}))"
