@@ -11,8 +11,8 @@ from trustgauge.functions.text import normalize_name
 from trustgauge.operators.graph import nearest_sources, shortest_paths
 from trustgauge.operators.groups import summarize
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.marts import active_datasets, is_recent
-from trustgauge.plans.staging import stage_alerts, stage_monitors
+from trustgauge.plans.marts import IS_ACTIVE, active_datasets, is_recent
+from trustgauge.plans.staging import stage_alerts, stage_critical_datasets, stage_monitors
 from trustgauge.runtime import materialize
 from trustgauge.sources.payloads import ASSET
 
@@ -39,6 +39,16 @@ def alert_impact(assets: DataFrame, alerts: DataFrame, as_of: datetime | None =
     return reached.selectExpr("node AS dataset_name", "hops", "source AS nearest_source")
 
 
+def personal_data_gaps(assets: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Active datasets that aren't marked as holding personal data, but are built from one that is."""
+    named = stage_critical_datasets(inventory).where("dataset_name <> ''").withColumnRenamed("dataset_name", "node")
+    reached = nearest_sources(materialize(lineage_links(assets)), named.where("contains_pii").select("node"))
+    entries = named.where(IS_ACTIVE).select("dataset_id", "node", "domain_name", "contains_pii").distinct()
+    return lookup(entries, reached.where("hops > 0"), ["node"], "inner").withColumnsRenamed(
+        {"node": "dataset_name", "source": "nearest_source"}
+    )
+
+
 def blast_radius(assets: DataFrame, inventory: DataFrame, monitors: DataFrame) -> DataFrame:
     """For each dataset that feeds another: how many depend on it, how far away, and whether it is monitored.
 

@@ -26,6 +26,12 @@ def lineage_alert_impact(spark: SparkSession, folder: str, as_of: datetime = REP
     return lineage.alert_impact(assets, alerts, as_of)
 
 
+def lineage_personal_data_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical datasets that are built from personal data without being marked as holding any."""
+    assets, inventory = (read_table(spark, folder, name) for name in ("asset_payloads", "dataset_inventory"))
+    return lineage.personal_data_gaps(assets, inventory)
+
+
 def lineage_blast_radius(spark: SparkSession, folder: str) -> DataFrame:
     """How many datasets, and how many critical ones, depend on each dataset."""
     tables = ("asset_payloads", "dataset_inventory", "monitor_payloads")

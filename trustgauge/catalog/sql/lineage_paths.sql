@@ -1,7 +1,8 @@
 -- uses: feed_rows
 WITH RECURSIVE links AS (
     SELECT DISTINCT lower(trim(element ->> '$', ' ')) AS src, dataset_name AS dst
-    FROM (SELECT dataset_name, unnest(json_extract(doc, '$.upstream[*]')) AS element FROM feed_rows WHERE feed = 'assets')
+    FROM (SELECT dataset_name, unnest(json_extract(doc, '$.upstream[*]')) AS element
+          FROM feed_rows WHERE feed = 'assets')
     WHERE json_type(element) = 'VARCHAR' AND src <> '' AND dst <> '' AND src <> dst
 ), levels AS (
     SELECT DISTINCT src, 0 AS hops, [src] AS frontier, [src] AS seen FROM links

@@ -16,7 +16,10 @@ _STRICT = (
     "'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', '_damaged')"
 )
 _END = "_end_of_text"
-_STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
+
+# Java patterns for JSON tokens. They never backtrack, so long texts take linear time and no stack.
+_STRING = r'"(?>[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*+)"'
+_NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 
 
 def _whole_value(text: str, value_type: str, is_end: str, result: str) -> str:
@@ -82,10 +85,16 @@ def outline(text: str) -> str:
     Read as text, the string "12" and the number 12 look alike. In the outline only strings are empty,
     which is how `outlined_type` tells them apart. Unlike a variant, it copes with repeated keys.
     """
-    pattern = rf'\G([^"]*+(?:"{_STRING_CONTENT}"\s*+:[^"]*+)*+)"{_STRING_CONTENT}"'
+    pattern = rf'\G((?>[^"]*)(?:{_STRING}\s*+:[^"]*)*+){_STRING}'
     return f"""regexp_replace({text}, r'{pattern}', '$1""')"""
 
 
+def skeleton(text: str) -> str:
+    """The `outline` with every number zeroed too, which leaves records of one shape the same text."""
+    pattern = rf'\G((?>[^"\d-]*)(?:{_STRING}[^"\d-]*)*+){_NUMBER}'
+    return f"regexp_replace({outline(text)}, r'{pattern}', '$1 0 ')"
+
+
 def outlined_type(value: str) -> str:
     """The JSON type of a field or element that was read from an `outline`."""
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trustgauge.filesystem import Folder
 from trustgauge.functions.times import utc_date
@@ -55,17 +56,17 @@ class CompactedLogs:
             for feed, log in feeds.items()
         )
         files = f"least(greatest(ceil(payload_bytes / {int(target_file_bytes)}), 1), row_count)"
-        days, measured = materialize_measured(
-            _day_sizes(rows).selectExpr(*_DAY, "row_count", f"{files} AS files"), files="sum(files)"
-        )
+        planned = _day_sizes(rows).selectExpr(*_DAY, "row_count", f"{files} AS files")
+        first_file = "sum(files) OVER (ORDER BY feed, ingest_date) - files AS first_file"
+        days, measured = materialize_measured(planned.selectExpr("*", first_file), files="sum(files)")
 
         # Rows are dealt out by position and not by content, so that a mass of equal rows is split as well.
         numbered = rows.selectExpr("*", "monotonically_increasing_id() + spark_partition_id() AS position")
-        dealt = lookup(numbered, days, _DAY).selectExpr(*rows.columns, "pmod(position, files) AS file")
+        file_number = F.expr("int(first_file + pmod(position, files))")
+        dealt = lookup(numbered, days, _DAY).repartitionById(measured["files"] or 1, file_number)
         root = Folder(self.spark, self.location)
         generation = f"{max(map(int, (root / 'generations').names()), default=0) + 1:06d}"
-        writer = dealt.repartition(measured["files"] or 1, *_DAY, "file").drop("file").write
-        writer.partitionBy(*_DAY).parquet(f"{self.location}/generations/{generation}")
+        dealt.selectExpr(*rows.columns).write.partitionBy(*_DAY).parquet(f"{self.location}/generations/{generation}")
 
         written = summarize(self._read_generation(generation), _DAY, row_count="-count(*)")
         balance = summarize(stack([days, written]), _DAY, missing="sum(row_count)")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from trustgauge.functions.expressions import computed_once, let
-from trustgauge.functions.json_text import object_members, outline, outlined_type
+from trustgauge.functions.json_text import object_members, outlined_type, skeleton
 from trustgauge.functions.times import utc_date
 from trustgauge.operators.groups import stack, summarize
 from trustgauge.operators.joins import lookup
-from trustgauge.runtime import materialize
+from trustgauge.runtime import checkpoint
 from trustgauge.sources.payloads import named_rows
 from trustgauge.sources.tables import Feeds
 
@@ -20,21 +20,19 @@ _SKETCH_BITS = 14
 def key_profile(feeds: Feeds) -> DataFrame:
     """How often, and since when, each feed sends each top-level key with each JSON type.
 
-    Rows are first counted by their whole shape, of which a feed has few, and only then split by key.
+    Rows are first counted by their skeleton, of which a feed has few, and only the skeletons are parsed.
     """
-    rows = stack(log.selectExpr(f"'{feed}' AS feed", "*") for feed, log in feeds.items())
-    members = f"map_entries({object_members(outline('payload'))})"
-    shape = f"transform({members}, m -> struct(m.key AS json_key, {outlined_type('m.value')} AS json_type))"
-    shaped = rows.selectExpr("feed", "ingested_at", f"{computed_once(shape)} AS shape")
-    shapes = materialize(
-        summarize(
-            shaped.where("shape IS NOT NULL"),
-            ["feed", "shape"],
-            row_count="count(*)",
-            first_seen="min(ingested_at)",
-            last_seen="max(ingested_at)",
-        )
+    rows = stack(
+        log.selectExpr(f"'{feed}' AS feed", "ingested_at", f"{skeleton('payload')} AS skeleton")
+        for feed, log in feeds.items()
+    )
+    skeletons = summarize(
+        rows, ["feed", "skeleton"], row_count="count(*)", first_seen="min(ingested_at)", last_seen="max(ingested_at)"
     )
+    members = f"map_entries({object_members('skeleton')})"
+    shape = f"transform({members}, m -> struct(m.key AS json_key, {outlined_type('m.value')} AS json_type))"
+    shaped = skeletons.selectExpr("* EXCEPT (skeleton)", f"{computed_once(shape)} AS shape")
+    shapes = checkpoint(shaped.where("shape IS NOT NULL"))
 
     is_last_of_its_key = "array_position(later_first, m.json_key) = size(shape) - place"
     once_each = let("later_first", "reverse(shape.json_key)", f"filter(shape, (m, place) -> {is_last_of_its_key})")
@@ -46,7 +44,7 @@ def key_profile(feeds: Feeds) -> DataFrame:
         last_seen="max(last_seen)",
     )
     totals = summarize(shapes, ["feed"], object_rows="sum(row_count)")
-    return lookup(keys, totals.hint("broadcast"), ["feed"]).selectExpr(
+    return lookup(keys, totals, ["feed"]).selectExpr(
         "feed", "json_key", "json_type", "row_count", "row_count / object_rows AS share", "first_seen", "last_seen"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trustgauge.ingest.responses import failed_responses, log_rows, parse_responses, sound_ingests
 from trustgauge.ingest.seed import quality_seed, seed_payloads
 from trustgauge.operators.groups import stack, summarize
-from trustgauge.runtime import materialize
+from trustgauge.runtime import checkpoint
 from trustgauge.sinks.journal import Journal
 from trustgauge.sinks.reports import write_report
 from trustgauge.sinks.table import Table
@@ -75,9 +75,9 @@ def ingest(responses: DataFrame, store: RawStore) -> IngestReport:
     done = Table(store.spark, f"{store.location}/journals/ingests", "ingest_id BIGINT NOT NULL")
     journal = Journal(done, "ingest_id", store.tables)
 
-    parsed = materialize(parse_responses(journal.pending(responses.where("ingest_id IS NOT NULL"))))
+    parsed = checkpoint(parse_responses(journal.pending(responses.where("ingest_id IS NOT NULL"))))
     sound = sound_ingests(parsed)
-    seed = materialize(quality_seed(sound))
+    seed = checkpoint(quality_seed(sound))
     failures = failed_responses(parsed)
 
     write_report(failures, f"{store.location}/reports", "failed_ingests")

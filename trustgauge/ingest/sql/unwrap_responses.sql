@@ -1,5 +1,6 @@
 -- uses: feed_responses
-SELECT response_id, ordinal, ingest_id, feed, payload ->> 'id' AS record_id, payload ->> 'value' AS record_value, payload
+SELECT response_id, ordinal, ingest_id, feed,
+       payload ->> 'id' AS record_id, payload ->> 'value' AS record_value, payload
 FROM (
     SELECT *, IF(client = 'sdk' AND json_type(element) IS DISTINCT FROM 'OBJECT',
                  json_object('value', coalesce(element ->> '$', 'null'))::VARCHAR,

@@ -40,9 +40,8 @@ def weekly_activity(feeds: Feeds, inventory: DataFrame, cutoff: datetime) -> Dat
     end = instant(cutoff)
     earlier = feeds.where(f"ingested_at >= {earlier_by(end, weeks * ALERT_WINDOW)} AND ingested_at < {end}")
     days_back = f"({micros_between('ingested_at', end)} - 1) DIV {MICROS_PER_DAY}"
-    rows = stack(
-        [named_rows(earlier).selectExpr("*", f"{days_back} AS days_back"), active_datasets(inventory).select("dataset_name")]
-    )
+    listed = active_datasets(inventory).select("dataset_name")
+    rows = stack([named_rows(earlier).selectExpr("*", f"{days_back} AS days_back"), listed])
     counts = {
         name: "array(" + ", ".join(f"count_if({counted} AND days_back DIV 7 = {week})" for week in range(weeks)) + ")"
         for name, counted in _COUNTED.items()

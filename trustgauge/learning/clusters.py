@@ -14,7 +14,7 @@ from trustgauge.functions.expressions import double
 from trustgauge.operators.groups import summarize
 from trustgauge.plans.marts import DATASET_KEY, with_score
 from trustgauge.plans.metrics import BUILT_IN_METRICS
-from trustgauge.runtime import collect_bounded, materialize
+from trustgauge.runtime import collect_bounded, checkpoint
 
 CLUSTER_COUNT = 6
 
@@ -64,7 +64,7 @@ def _assign(histogram: list, count: int, seed: int) -> tuple[np.ndarray, np.ndar
 def cluster_profiles(profiles: DataFrame, count: int = CLUSTER_COUNT, seed: int = 0) -> DataFrame:
     """Each dataset of quality_360 with its score, `profile`, `cluster_id` and `centre_distance`."""
     profile = "array(" + ", ".join(metric.score for metric in BUILT_IN_METRICS) + ") AS profile"
-    datasets = materialize(with_score(profiles).selectExpr(*DATASET_KEY, "dataset_score", profile).distinct())
+    datasets = checkpoint(with_score(profiles).selectExpr(*DATASET_KEY, "dataset_score", profile).distinct())
     counted = summarize(datasets, ["profile", "dataset_score"], datasets="count(*)")
     histogram = sorted(collect_bounded(counted, _POSSIBLE_PROFILES, "distinct profiles"))
     if not histogram:

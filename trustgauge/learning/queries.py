@@ -1,6 +1,6 @@
 """The models as named queries over a folder of input tables.
 
-Each writes a report, and its model if it has one to keep, under `output`: a new folder, or scratch space.
+Each writes a report, and its model if it has one to keep, under `store_location`: a new folder, or scratch space.
 """
 
 from __future__ import annotations
@@ -21,46 +21,48 @@ CUTOFF = REPORT_TIME - ALERT_WINDOW
 
 
 def predict_alert_risk(
-    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, output: str | None = None
+    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, store_location: str | None = None
 ) -> DataFrame:
     """Each critical dataset's risk of a noisy week from `cutoff`, learned from earlier weeks, and the outcome."""
-    output = output or scratch_location(spark, "alert-risk")
+    store_location = store_location or scratch_location(spark, "alert-risk")
     feeds = read_feeds(spark, folder)
     activity = materialize(alert_risk.weekly_activity(feeds, read_table(spark, folder, "dataset_inventory"), cutoff))
     if activity.isEmpty():
         return activity.selectExpr("dataset_name", "0D AS risk", "false AS went_noisy")
     model = alert_risk.train(activity)
     predicted = alert_risk.with_outcome(alert_risk.predict(model, activity), feeds.alerts, cutoff)
-    outcomes, _ = run_together(spark, [partial(materialize, predicted), partial(model.save, f"{output}/model")])
-    write_report(alert_risk.held_out_quality(outcomes), output, "held_out_quality")
+    outcomes, _ = run_together(spark, [partial(materialize, predicted), partial(model.save, f"{store_location}/model")])
+    write_report(alert_risk.held_out_quality(outcomes), store_location, "held_out_quality")
     return outcomes
 
 
 def infer_alert_severity(
-    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, output: str | None = None
+    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, store_location: str | None = None
 ) -> DataFrame:
     """A severity for every alert, learned from the labelled alerts before `cutoff`."""
-    output = output or scratch_location(spark, "severity")
-    examples = severity.alert_examples(read_table(spark, folder, "alert_payloads"), cutoff)
+    store_location = store_location or scratch_location(spark, "severity")
+    examples = materialize(severity.alert_examples(read_table(spark, folder, "alert_payloads"), cutoff))
     model = severity.train(examples)
     graded = severity.predict(model, examples)
-    predictions, _ = run_together(spark, [partial(materialize, graded), partial(model.save, f"{output}/model")])
-    write_report(severity.held_out_quality(predictions), output, "held_out_quality")
+    predictions, _ = run_together(spark, [partial(materialize, graded), partial(model.save, f"{store_location}/model")])
+    write_report(severity.held_out_quality(predictions), store_location, "held_out_quality")
     return predictions
 
 
-def suggest_dataset_domain(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def suggest_dataset_domain(spark: SparkSession, folder: str, store_location: str | None = None) -> DataFrame:
     """The likeliest business domain of every catalog dataset, to place unlisted ones and question others."""
     assets, inventory = (read_table(spark, folder, name) for name in ("asset_payloads", "dataset_inventory"))
     suggestions = materialize(domains.suggest_domains(assets, inventory))
-    write_report(domains.held_out_quality(suggestions), output or scratch_location(spark, "domains"), "held_out_quality")
+    store_location = store_location or scratch_location(spark, "domains")
+    write_report(domains.held_out_quality(suggestions), store_location, "held_out_quality")
     return suggestions
 
 
 def cluster_governance_profiles(
-    spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME, seed: int = 0, output: str | None = None
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME, seed: int = 0, store_location: str | None = None
 ) -> DataFrame:
     """Critical datasets in six clusters of similar governance gaps, numbered from the weakest."""
     clustered = clusters.cluster_profiles(quality_360(spark, folder, as_of), seed=seed)
-    write_report(clusters.describe_clusters(clustered), output or scratch_location(spark, "clusters"), "clusters")
+    store_location = store_location or scratch_location(spark, "clusters")
+    write_report(clusters.describe_clusters(clustered), store_location, "clusters")
     return clustered.drop("profile")

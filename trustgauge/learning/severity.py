@@ -1,6 +1,7 @@
 """Grading alerts that arrive without a usable severity, from their message and measured deviation.
 
-Naive Bayes trains in a single aggregation over the log, and its size is fixed by the hashed feature space.
+Naive Bayes trains without iterating, and its size is fixed by the hashed feature space.
+Monitors repeat the same few messages, so each distinct input is split into words and graded only once.
 """
 
 from __future__ import annotations
@@ -12,19 +13,19 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
 from trustgauge.functions.times import instant
-from trustgauge.operators.groups import stack
+from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.joins import lookup
 from trustgauge.sources.payloads import ALERT
 
 SEVERITIES = ("low", "medium", "high", "critical")
 
+_INPUTS = ("message", "deviation_class")
 _FEATURE_COUNT = 2**15
 _STEPS_PER_DOUBLING = 3
 
 
 def alert_examples(alerts: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each readable alert row with its `terms`, its `known_severity`, and whether it is `held_out`."""
-    words = r"regexp_extract_all(lower(nvl(message, '')), r'\p{L}+', 0)"
-    size_class = f"concat('deviation ', nvl(string(floor(log2(abs(deviation)) * {_STEPS_PER_DOUBLING})), 'none'))"
+    """Each readable alert row with what the model sees of it, its `known_severity`, and if it is `held_out`."""
     labelled = f"lower(severity) IN {SEVERITIES}"
     return (
         ALERT.extract(alerts, "alert_id", "severity", "message", "deviation")
@@ -34,29 +35,36 @@ def alert_examples(alerts: DataFrame, cutoff: datetime) -> DataFrame:
             "alert_id",
             f"IF({labelled}, lower(severity), NULL) AS known_severity",
             f"({labelled} AND ingested_at >= {instant(cutoff)}) IS TRUE AS held_out",
-            f"array_append(array_distinct({words}), {size_class}) AS terms",
+            "message",
+            f"floor(log2(abs(deviation)) * {_STEPS_PER_DOUBLING}) AS deviation_class",
         )
     )
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_COUNT).transform(examples)
+def _with_features(inputs: DataFrame) -> DataFrame:
+    words = r"array_distinct(regexp_extract_all(lower(nvl(message, '')), r'\p{L}+', 0))"
+    deviation = "concat('deviation ', nvl(string(deviation_class), 'none'))"
+    worded = inputs.selectExpr("*", f"array_append({words}, {deviation}) AS terms")
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_COUNT).transform(worded)
 
 
 def train(examples: DataFrame) -> NaiveBayesModel:
     """Fit the model on the dated, labelled examples that aren't held out."""
     labelled = examples.where("known_severity IS NOT NULL AND ingested_at IS NOT NULL AND NOT held_out")
-    seen = labelled.selectExpr("terms", f"array_position(array{SEVERITIES}, known_severity) - 1 AS label")
-    # One empty example per class smooths the prior, and keeps class numbers in step if a class never occurs.
-    prior = examples.sparkSession.range(0, len(SEVERITIES), 1, 1).selectExpr("array() AS terms", "id AS label")
-    return NaiveBayes(smoothing=0.01).fit(_with_features(stack([seen, prior])))
+    numbered = labelled.selectExpr("*", f"array_position(array{SEVERITIES}, known_severity) - 1 AS label")
+    seen = summarize(numbered, [*_INPUTS, "label"], copies="count(*)")
+    # One blank example per class smooths the prior, and keeps class numbers in step if a class never occurs.
+    prior = examples.sparkSession.range(0, len(SEVERITIES), 1, 1).selectExpr("id AS label", "1L AS copies")
+    return NaiveBayes(smoothing=0.01, weightCol="copies").fit(_with_features(stack([seen, prior])))
 
 
 def predict(model: NaiveBayesModel, examples: DataFrame) -> DataFrame:
     """Every example with its `predicted_severity`."""
-    scored = model.transform(_with_features(examples))
-    predicted = f"array{SEVERITIES}[int(prediction)] AS predicted_severity"
-    return scored.selectExpr("ingested_at", "alert_id", "known_severity", predicted, "held_out")
+    scored = model.transform(_with_features(examples.selectExpr(*_INPUTS).distinct()))
+    graded = scored.selectExpr(*_INPUTS, f"array{SEVERITIES}[int(prediction)] AS predicted_severity")
+    return lookup(examples, graded, _INPUTS).selectExpr(
+        "ingested_at", "alert_id", "known_severity", "predicted_severity", "held_out"
+    )
 
 
 def held_out_quality(predictions: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from trustgauge.functions.times import instant
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.runtime import collect_bounded
 from trustgauge.sources.csv_text import with_csv_records
+from trustgauge.sources.tables import single_row
 
 TOTAL_WEIGHT = 100
 MAX_CHECKS = 1000
@@ -57,11 +58,12 @@ def read_checks(definitions: DataFrame) -> list[Check]:
 
 def _as_records(checks: Sequence[Check]) -> str:
     """The checks as a SQL array of structs with every field as text."""
-    structs = [
-        ", ".join(f"{literal(None if value is None else str(value))} AS {name}" for name, value in check._asdict().items())
-        for check in checks
-    ]
-    return "array(" + ", ".join(f"struct({fields})" for fields in structs) + ")"
+
+    def record(check: Check) -> str:
+        texts = (None if value is None else str(value) for value in check)
+        return "struct(" + ", ".join(f"{literal(text)} AS {name}" for name, text in zip(Check._fields, texts)) + ")"
+
+    return f"array({', '.join(map(record, checks))})"
 
 
 def _assess(lists: DataFrame, *keys: str) -> DataFrame:
@@ -88,16 +90,16 @@ def _assess(lists: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def assess_checklists(files: DataFrame) -> DataFrame:
+def assess_checklists(files: DataFrame, key: str = "file_id") -> DataFrame:
     """Test every proposed checklist file for required fields, unique ids and weights that total 100."""
-    return _assess(with_csv_records(files.where("kind = 'checklist'"), [*_REQUIRED, "weight"]), "file_id")
+    return _assess(with_csv_records(files.where("kind = 'checklist'"), [*_REQUIRED, "weight"]), key)
 
 
 def require_valid(spark: SparkSession, checks: Sequence[Check]) -> None:
     """Raise `InvalidChecklist` unless `checks` pass the same tests as a proposed file."""
     if not checks:
         raise InvalidChecklist("no checks are defined")
-    verdict = _assess(spark.range(0, 1, 1, 1).selectExpr(f"{_as_records(checks)} AS records")).first()
+    verdict = _assess(single_row(spark).selectExpr(f"{_as_records(checks)} AS records")).first()
     if not verdict.ok:
         raise InvalidChecklist(
             f"{verdict.incomplete_count} checks lack a required field, the ids {verdict.repeated_ids} are "
@@ -108,7 +110,7 @@ def require_valid(spark: SparkSession, checks: Sequence[Check]) -> None:
 def store_checks(checks: Sequence[Check], store: MaturityStore, as_of: datetime | None = None) -> None:
     """Replace the stored definitions with `checks`. Invalid ones leave the table as it was."""
     require_valid(store.spark, checks)
-    rows = store.spark.range(0, 1, 1, 1).selectExpr(f"inline({_as_records(checks)})", f"{instant(as_of)} AS updated_at")
+    rows = single_row(store.spark).selectExpr(f"inline({_as_records(checks)})", f"{instant(as_of)} AS updated_at")
     store.table("check_definitions").replace(rows)
 
 

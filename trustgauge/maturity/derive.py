@@ -2,7 +2,8 @@
 
 Each assessor's newest usable finding on a check counts once, as the share of workloads that meet it: the
 share measured in the notes ("7 of 10", "85%") if there is one, else 1 for Pass, a half for Partial and 0 for
-Fail. The mean over the assessors is then held against the share that the check's pass criteria ask for.
+Fail. The mean over the assessors is then held against the share that the check's pass criteria ask for,
+which is all workloads unless they state another.
 """
 
 from __future__ import annotations
@@ -40,7 +41,8 @@ def derive_statuses(evidence_requests: DataFrame, definitions: DataFrame) -> Dat
     The rows have the status log's columns, followed by the figures behind the verdict. They are dated at
     the environment's last request. Dry runs count as evidence; a check without any evidence fails.
     """
-    records = evidence_requests.where("problem IS NULL").selectExpr("env", "updated_at", "updated_by", "inline(records)")
+    accepted = evidence_requests.where("problem IS NULL")
+    records = accepted.selectExpr("env", "updated_at", "updated_by", "inline(records)")
     by_status = f"IF(status = 'Unknown', NULL, {status_score('status')})"
     findings = records.selectExpr("*", f"coalesce({stated_share('notes')}, {by_status}) AS share")
     newest = greatest_per_key(
@@ -51,11 +53,13 @@ def derive_statuses(evidence_requests: DataFrame, definitions: DataFrame) -> Dat
     )
 
     environments = summarize(evidence_requests, ["env"], updated_at="max(updated_at)")
-    required = definitions.selectExpr("check_id", f"round(nvl({stated_share('pass_criteria')}, 1D), 6) AS required_share")
+    required_share = f"round(nvl({stated_share('pass_criteria')}, 1D), 6)"
+    required = definitions.selectExpr("check_id", f"{required_share} AS required_share")
     status = f"""
         CASE WHEN found_share >= required_share THEN 'Pass'
              WHEN found_share >= required_share * {PARTIAL_FROM}D THEN 'Partial' ELSE 'Fail' END"""
-    explained = "format_string('%d assessed; %.0f%% met, %.0f%% required', assessors, found_share * 100, required_share * 100)"
+    explained = """
+        format_string('%d assessed; %.0f%% met, %.0f%% required', assessors, found_share * 100, required_share * 100)"""
     return lookup(hand_to_each(environments, required), found, ["env", "check_id"]).selectExpr(
         "check_id",
         f"{status} AS status",

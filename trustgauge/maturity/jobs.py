@@ -12,7 +12,7 @@ from trustgauge.maturity import scoring, statuses
 from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, store_checks
 from trustgauge.maturity.statuses import StatusRows
 from trustgauge.maturity.store import MaturityStore
-from trustgauge.runtime import materialize
+from trustgauge.runtime import checkpoint
 
 
 class Evaluation(NamedTuple):
@@ -39,7 +39,7 @@ def load_evidence(
     A rejected request stays open, so it goes through once its file has been supplied or repaired.
     """
     journal = store.journal("evidence", "check_statuses")
-    parsed = materialize(statuses.evidence_requests(journal.pending(requests), files))
+    parsed = checkpoint(statuses.evidence_requests(journal.pending(requests), files))
     loaded = statuses.evidence_statuses(parsed, checks)
     store.report(loaded.rejected, "rejected_evidence")
     journal.append(parsed.where("problem IS NULL"), check_statuses=loaded.rows.where("written"))
@@ -48,9 +48,9 @@ def load_evidence(
 
 def _evaluate(requests: DataFrame, store: MaturityStore, checks: Sequence[Check]) -> Evaluation:
     journal = store.journal("evaluate", "check_statuses", "run_results", "check_results")
-    parsed = materialize(statuses.evaluation_requests(journal.pending(requests)))
+    parsed = checkpoint(statuses.evaluation_requests(journal.pending(requests)))
     overrides = statuses.override_statuses(parsed)
-    scored = materialize(scoring.score_requests(parsed, store.table("check_statuses").read(), checks))
+    scored = checkpoint(scoring.score_requests(parsed, store.table("check_statuses").read(), checks))
     results = scoring.run_results(scored)
     store.report(overrides.rejected, "rejected_evaluations")
     journal.append(

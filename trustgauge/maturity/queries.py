@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trustgauge.maturity import checklist, derive, jobs, runs, scoring, standing, statuses
 from trustgauge.maturity.store import MaturityStore
-from trustgauge.runtime import materialize
+from trustgauge.runtime import checkpoint
 from trustgauge.sources.requests import environments
 from trustgauge.sources.tables import REPORT_TIME, read_table
 
@@ -33,10 +33,10 @@ def _checks(spark: SparkSession, folder: str) -> list[checklist.Check]:
 
 
 def _evaluation_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(statuses.evaluation_requests(_requests(spark, folder)))
+    return checkpoint(statuses.evaluation_requests(_requests(spark, folder)))
 
 
-def scored_runs(spark: SparkSession, folder: str) -> DataFrame:
+def score_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted evaluation run with its scored checks as one nested row."""
     return scoring.score_requests(_evaluation_requests(spark, folder), _log(spark, folder), _checks(spark, folder))
 
@@ -101,7 +101,7 @@ def post_deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = RE
 def check_results(spark: SparkSession, folder: str) -> DataFrame:
     """Score each check of each run into a history that is partitioned by environment, and give that history."""
     history = MaturityStore.scratch(spark, folder).table("check_results")
-    history.append(scoring.check_results(materialize(scored_runs(spark, folder))))
+    history.append(scoring.check_results(checkpoint(score_checks(spark, folder))))
     return history.read()
 
 
@@ -110,9 +110,14 @@ def check_history(spark: SparkSession, folder: str, env: str | None = None) -> D
     return runs.check_history(check_results(spark, folder), env)
 
 
+def scorecard_results(spark: SparkSession, folder: str) -> DataFrame:
+    """What each requested evaluation would find, without storing anything."""
+    return scoring.run_results(score_checks(spark, folder))
+
+
 def dimension_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's score by dimension, with counts per status."""
-    return scoring.dimension_summary(scored_runs(spark, folder))
+    return scoring.dimension_summary(score_checks(spark, folder))
 
 
 def recent_results(spark: SparkSession, folder: str, count: int = runs.RECENT_RUNS) -> DataFrame:
@@ -125,7 +130,7 @@ def recent_results(spark: SparkSession, folder: str, count: int = runs.RECENT_RU
 
 def maturity_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """The runs in which an environment lost points or readiness, with the commit and the checks to blame."""
-    return runs.regressions(materialize(scored_runs(spark, folder)))
+    return runs.regressions(checkpoint(score_checks(spark, folder)))
 
 
 def latest_status(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,11 +55,11 @@ def score_runs(runs: DataFrame, statuses: DataFrame, checks: Sequence[Check]) ->
     then the newest wins, then the greatest status and notes.
     """
     columns = {f"_check_{place}": check for place, check in enumerate(checks)}
-    by_check = statuses.selectExpr(
-        "env",
-        "updated_at AS collected_at",
-        *[f"IF(check_id = {literal(c.check_id)}, struct(status, notes), NULL) AS {name}" for name, c in columns.items()],
-    )
+    pivoted = [
+        f"IF(check_id = {literal(check.check_id)}, struct(status, notes), NULL) AS {column}"
+        for column, check in columns.items()
+    ]
+    by_check = statuses.selectExpr("env", "updated_at AS collected_at", *pivoted)
     in_force = as_of_join(
         runs, by_check.where("env IS NOT NULL"), "env", "collected_at", by_check.where("env IS NULL").drop("env")
     )

@@ -2,7 +2,8 @@
 SELECT *, coalesce((
     SELECT list(later.check_id ORDER BY later.check_id)
     FROM check_results later JOIN check_results earlier USING (check_id)
-    WHERE later.request_id = runs.request_id AND earlier.request_id = previous_request_id AND later.score < earlier.score
+    WHERE later.request_id = runs.request_id AND earlier.request_id = previous_request_id
+      AND later.score < earlier.score
 ), []) AS worsened_checks
 FROM (
     SELECT request_id, env, collected_at, commit_sha, total_score,

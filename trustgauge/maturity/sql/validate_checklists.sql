@@ -6,7 +6,8 @@ SELECT file_id, count(*) FILTER (is_record) AS check_count,
        incomplete_count = 0 AND repeated_ids = [] AND trunc(weight_sum) = 100 AS ok
 FROM (
     SELECT *, count(check_id) OVER (PARTITION BY file_id, check_id) AS uses,
-       len(list_filter([check_id, dimension, check_name], lambda x: regexp_matches(x, '[^\t-\r\x85\pZ]'))) = 3 AS filled,
+       len(list_filter([check_id, dimension, check_name],
+                       lambda x: regexp_matches(x, '[^\t-\r\x85\pZ]'))) = 3 AS filled,
        CASE WHEN regexp_full_match(weight, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
             THEN trim(weight)::DOUBLE END AS points
     FROM csv_records

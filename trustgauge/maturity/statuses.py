@@ -63,7 +63,8 @@ def read_status_sheets(files: DataFrame) -> DataFrame:
     problem = """
         CASE WHEN size(missing_columns) > 0 THEN concat('the file lacks ', array_join(missing_columns, ', '))
              WHEN exists(records, entry -> entry.check_id IS NULL) THEN 'a record has no check_id' END"""
-    record = f"struct(entry.check_id AS check_id, {normalize_status('trim(entry.status)')} AS status, entry.notes AS notes)"
+    status = normalize_status("trim(entry.status)")
+    record = f"struct(entry.check_id AS check_id, {status} AS status, entry.notes AS notes)"
     return with_csv_records(files.select("file_id", "file_text"), STATUS_FIELDS).selectExpr(
         "file_id", f"{problem} AS problem", f"transform(records, entry -> {record}) AS records"
     )

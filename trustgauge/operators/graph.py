@@ -14,7 +14,7 @@ from trustgauge.operators.groups import stack, summarize
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize, materialize_measured
 
-_MAX_STACKED_LEVELS = 16
+_LEVELS_PER_ITERATION = 4
 _MAX_SHORTCUTS_PER_EDGE = 16
 
 
@@ -60,19 +60,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Breadth-first search from all `sources` (column `node`) at once: (node, hops, source).
 
-    A node keeps only its nearest source, the least if several tie, so each edge is followed once.
+    A node keeps only its nearest source, the least if several tie, so no level is larger than the graph.
+    Several levels are searched per iteration, which saves most of the writes.
     """
-    frontier, size = _materialize_counted(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))
+
+    def nearest(rows: DataFrame) -> DataFrame:
+        return summarize(rows, ["node"], best="min(struct(hops, source))").selectExpr("node", "best.*")
+
     links = edges.withColumnRenamed("src", "node")
-    levels = [frontier]
-    while size:
-        stepped = lookup(links, frontier, ["node"], "inner").selectExpr("dst AS node", "hops", "source")
-        nearest = summarize(stepped, ["node"], hops="min(hops) + 1", source="min(source)")
-        frontier, size = _materialize_counted(nearest.join(stack(levels), "node", "left_anti"))
-        levels.append(frontier)
-        if len(levels) > _MAX_STACKED_LEVELS:
-            levels = [materialize(stack(levels))]
-    return stack(levels)
+    reached, frontier_size = _materialize_counted(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))
+    depth = 0
+    while frontier_size:
+        levels = [reached.where(f"hops = {depth}")]
+        for _ in range(_LEVELS_PER_ITERATION):
+            stepped = lookup(links, levels[-1], ["node"], "inner")
+            levels.append(nearest(stepped.selectExpr("dst AS node", "hops + 1 AS hops", "source")))
+        depth += _LEVELS_PER_ITERATION
+        reached, measured = materialize_measured(
+            nearest(stack([reached, *levels[1:]])), frontier_size=f"count_if(hops = {depth})"
+        )
+        frontier_size = measured["frontier_size"]
+    return reached
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

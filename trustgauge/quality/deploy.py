@@ -36,20 +36,14 @@ def definition_rows(parsed_files: DataFrame, kind: str, deployed_at: datetime |
 
 
 def deploy_definitions(
-    files: DataFrame,
-    warehouse: Warehouse,
-    report_location: str,
-    file_format: str = "json",
-    deployed_at: datetime | None = None,
+    files: DataFrame, warehouse: Warehouse, report_location: str, deployed_at: datetime | None = None
 ) -> Deployment:
     """Replace both definition tables with the records of `files`, creating the tables if they are absent.
 
     All files are parsed before a table is touched. Running it again after a stop completes the deploy.
     """
-    parsed, rows_written = materialize_measured(
-        parse_definition_files(files, file_format),
-        **{table: f"nvl(sum(IF(kind = '{kind}', size(payloads), 0)), 0)" for kind, table in DEFINITION_TABLES.items()},
-    )
+    sizes = {table: f"nvl(sum(IF(kind = '{kind}', size(payloads), 0)), 0)" for kind, table in DEFINITION_TABLES.items()}
+    parsed, rows_written = materialize_measured(parse_definition_files(files), **sizes)
     rejected = rejected_files(parsed)
     writes = [partial(write_report, rejected, report_location, "rejected_files")]
 
@@ -62,16 +56,11 @@ def deploy_definitions(
 
 
 def deploy_scorecard(
-    files: DataFrame,
-    warehouse: Warehouse,
-    report_location: str,
-    file_format: str = "json",
-    as_of: datetime | None = None,
-    view_prefix: str = "",
+    files: DataFrame, warehouse: Warehouse, report_location: str, as_of: datetime | None = None, view_prefix: str = ""
 ) -> Deployment:
     """Create whatever is absent, replace the definitions and publish the nine views."""
     warehouse.bootstrap()
-    deployment = deploy_definitions(files, warehouse, report_location, file_format, as_of)
+    deployment = deploy_definitions(files, warehouse, report_location, as_of)
     return replace(deployment, views=publish_views(warehouse, as_of, view_prefix))
 
 
@@ -84,4 +73,4 @@ def refresh_scorecard(
     """
     warehouse.bootstrap()
     ingested = ingest(responses, RawStore.in_warehouse(warehouse, location))
-    return ingested, deploy_scorecard(files, warehouse, f"{location}/reports", as_of=as_of)
+    return ingested, deploy_scorecard(files, warehouse, f"{location}/reports", as_of)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trustgauge.operators.groups import stack
 from trustgauge.plans.queries import quality_360
 from trustgauge.quality import configured, deploy, evidence, history, inventory, reports
-from trustgauge.runtime import materialize, run_together, scratch_location
+from trustgauge.runtime import checkpoint, run_together, scratch_location
 from trustgauge.sinks.reports import write_report
 from trustgauge.sinks.warehouse import LAYERS, SCORECARD_TABLES, TABLE_LAYERS, Warehouse
 from trustgauge.sources import files
@@ -57,6 +57,10 @@ def _evidence(spark: SparkSession, folder: str) -> tuple[Feeds, DataFrame]:
     return read_feeds(spark, folder), read_table(spark, folder, "dataset_inventory")
 
 
+def _files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
+    return read_table(spark, folder, "source_files").where(f"file_format = '{file_format}'")
+
+
 def bootstrap_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Complete a warehouse that has only the monitor and alert logs, and describe its tables.
 
@@ -80,14 +84,9 @@ def bootstrap_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_definitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Try every JSON and YAML definition file without deploying it: its records, or why it would be refused."""
-    source_files = read_table(spark, folder, "source_files")
-    return stack(
-        files.parse_definition_files(source_files, file_format).selectExpr(
-            "file_id", "file_path", "kind", f"'{file_format}' AS file_format", "size(payloads) AS record_count", "problem"
-        )
-        for file_format in ("json", "yaml")
-    )
+    """The records of every JSON and YAML definition file, or why it would be refused, without deploying it."""
+    parsed = files.parse_definition_files(read_table(spark, folder, "source_files"))
+    return parsed.selectExpr("file_id", "kind", "posexplode_outer(payloads) AS (ordinal, payload)", "problem")
 
 
 def deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -95,8 +94,7 @@ def deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_
     warehouse = _scratch_warehouse(
         spark, folder, attached=tuple(FEED_TABLES.values()), copied=tuple(deploy.DEFINITION_TABLES.values())
     )
-    source_files = read_table(spark, folder, "source_files")
-    views = deploy.deploy_scorecard(source_files, warehouse, f"{warehouse.root}/reports", as_of=as_of).views
+    views = deploy.deploy_scorecard(_files(spark, folder, "json"), warehouse, f"{warehouse.root}/reports", as_of).views
     counts = [f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {name}" for view, name in views.items()]
     return spark.sql(" UNION ALL ".join(counts))
 
@@ -104,8 +102,7 @@ def deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_
 def deploy_yaml_definitions(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Replace the definition tables with the records of the YAML files, and give what they then hold."""
     warehouse = _scratch_warehouse(spark, folder, copied=tuple(deploy.DEFINITION_TABLES.values()))
-    source_files = read_table(spark, folder, "source_files")
-    deployment = deploy.deploy_definitions(source_files, warehouse, f"{warehouse.root}/reports", "yaml", as_of)
+    deployment = deploy.deploy_definitions(_files(spark, folder, "yaml"), warehouse, f"{warehouse.root}/reports", as_of)
     _log.info("rows written: %s", deployment.rows_written)
     return stack(
         _ITEM_LAYOUTS[kind]
@@ -118,7 +115,7 @@ def deploy_yaml_definitions(spark: SparkSession, folder: str, as_of: datetime =
 def responses_to_domain_scores(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Bootstrap, ingest the landed responses, deploy the new inventory, and read the published domain view."""
     warehouse = _scratch_warehouse(spark, folder, copied=tuple(FEED_TABLES.values()))
-    responses, source_files = (read_table(spark, folder, name) for name in ("api_responses", "source_files"))
+    responses, source_files = read_table(spark, folder, "api_responses"), _files(spark, folder, "json")
     _, deployment = deploy.refresh_scorecard(responses, source_files, warehouse, warehouse.root, as_of)
     return spark.table(deployment.views["domain_scores"])
 
@@ -216,8 +213,7 @@ def validate_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_changes(spark: SparkSession, folder: str, report_location: str | None = None) -> DataFrame:
     """What a deploy of the JSON files would add, remove or change. A rejected file's datasets are removed."""
-    inventory_files = read_table(spark, folder, "source_files").where("kind = 'datasets'")
-    parsed = materialize(files.parse_definition_files(inventory_files, "json"))
+    parsed = checkpoint(files.parse_definition_files(_files(spark, folder, "json").where("kind = 'datasets'")))
     write_report(files.rejected_files(parsed), report_location or scratch_location(spark, "reports"), "rejected_files")
     proposed = deploy.definition_rows(parsed, "datasets")
     return inventory.inventory_changes(read_table(spark, folder, "dataset_inventory"), proposed)

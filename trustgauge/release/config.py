@@ -11,6 +11,7 @@ from trustgauge.operators.groups import stack
 from trustgauge.operators.joins import lookup
 from trustgauge.operators.scopes import resolve_scoped
 from trustgauge.sinks.table import Table
+from trustgauge.sources.tables import single_row
 
 ALL_ENVIRONMENTS = "*"
 MODE_KEY = "enforcement_mode"
@@ -19,7 +20,7 @@ DEFAULT_MODE = "warn"
 
 def default_settings(spark: SparkSession, as_of: datetime | None = None) -> DataFrame:
     """The rows that every config table should have."""
-    return spark.range(0, 1, 1, 1).selectExpr(
+    return single_row(spark).selectExpr(
         f"'{ALL_ENVIRONMENTS}' AS env",
         f"'{MODE_KEY}' AS config_key",
         "'string' AS value_type",
@@ -48,12 +49,12 @@ def resolve_config(config: DataFrame, environments: DataFrame) -> DataFrame:
     keys = text_settings.select("config_key").distinct()
     # An undated blank for each key loses to any real row, and gives every environment a row for the key.
     blanks = keys.selectExpr(f"'{ALL_ENVIRONMENTS}' AS env", "config_key")
-    winners = resolve_scoped(
-        stack([config, blanks]), environments, "config_key", ["updated_at", "value_string"], f"env = '{ALL_ENVIRONMENTS}'"
-    )
+    order, shared = ["updated_at", "value_string"], f"env = '{ALL_ENVIRONMENTS}'"
+    winners = resolve_scoped(stack([config, blanks]), environments, "config_key", order, shared)
+    default = f"IF(config_key = '{MODE_KEY}', '{DEFAULT_MODE}', NULL)"
     return lookup(winners, keys, ["config_key"], "inner").selectExpr(
         "env",
         "config_key",
-        f"IF(value_string <> '', value_string, IF(config_key = '{MODE_KEY}', '{DEFAULT_MODE}', NULL)) AS resolved_value",
+        f"IF(value_string <> '', value_string, {default}) AS resolved_value",
         "IF(value_string <> '', IF(is_own, 'env', 'fallback'), 'default') AS resolved_from",
     )

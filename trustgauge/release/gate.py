@@ -13,63 +13,89 @@ from trustgauge.operators.groups import stack
 from trustgauge.operators.timeline import as_of_join
 from trustgauge.release.config import ALL_ENVIRONMENTS, DEFAULT_MODE, MODE_KEY, seed_defaults
 from trustgauge.release.readiness import REASONS, with_evaluation, with_reason_lists
-from trustgauge.runtime import materialize
+from trustgauge.runtime import checkpoint
 from trustgauge.sources.requests import requests_for
 
 MODES = ("off", "warn", "block")
 FAILING_OUTCOMES = ("BLOCKED", "NO_DATA")
 
+_SNAPSHOT_COLUMNS = ("run_id", *REASONS)
 
-def decide(
-    requests: DataFrame, config: DataFrame, snapshots: DataFrame, shown: Sequence[str] = ("run_id", *REASONS)
-) -> DataFrame:
-    """Decide each gate request as of its own time: (request_id, env, gate_mode, outcome, *shown).
 
-    The mode is the request's, else the configured one; an unknown mode and the override 'warn_only' give
-    'warn'. The outcome is SKIPPED for the override 'skip', NO_DATA without a snapshot (even when the gate is
-    off), BLOCKED in mode 'block' with a blocking reason, and otherwise PASS. The snapshot columns `shown`
-    also break ties between snapshots of one instant.
-    """
+def _situations(requests: DataFrame, config: DataFrame, snapshots: DataFrame, shown: Sequence[str]) -> DataFrame:
+    """Each gate request with its gate_mode, and the configured_mode and `snapshot` in force at its time."""
     asked = requests_for(requests, "gate").selectExpr(
         "request_id",
         "env",
-        "requested_at AS at",
+        "requested_at",
         f"{keyword('enforcement_mode')} AS asked_mode",
         f"{keyword('maturity_override')} AS override",
     )
     # The struct keeps a null value in force, where a bare null would let an older setting show through.
     modes = config.where(f"config_key = '{MODE_KEY}'").selectExpr(
-        "env", "updated_at AS at", "struct(value_string) AS setting"
+        "env", "updated_at AS requested_at", "struct(value_string) AS setting"
     )
     readiness = with_reason_lists(snapshots).selectExpr(
-        "env", "collected_at AS at", f"struct({', '.join(shown)}) AS snapshot"
+        "env", "collected_at AS requested_at", f"struct({', '.join(shown)}) AS snapshot"
     )
     fallback = modes.where(f"env = '{ALL_ENVIRONMENTS}'").drop("env")
-    in_force = as_of_join(asked, stack([modes, readiness]), "env", "at", fallback)
-
-    wanted = f"IF(asked_mode <> '', asked_mode, {keyword('setting.value_string')})"
     gate_mode = f"""
         CASE WHEN override = 'skip' THEN NULL
-             WHEN override IS DISTINCT FROM 'warn_only' AND wanted IN {MODES} THEN wanted
-             ELSE '{DEFAULT_MODE}' END"""
-    outcome = """
-        CASE WHEN gate_mode IS NULL THEN 'SKIPPED'
-             WHEN snapshot IS NULL THEN 'NO_DATA'
-             WHEN gate_mode = 'block' AND size(snapshot.blocked_reasons) > 0 THEN 'BLOCKED'
-             ELSE 'PASS' END"""
+             WHEN override = 'warn_only' THEN 'warn'
+             WHEN asked_mode <> '' THEN {_known_mode('asked_mode')}
+             ELSE configured_mode END"""
     return (
-        in_force.selectExpr("*", f"{wanted} AS wanted")
+        as_of_join(asked, stack([modes, readiness]), "env", "requested_at", fallback)
+        .selectExpr("*", f"{_known_mode(keyword('setting.value_string'))} AS configured_mode")
         .selectExpr("*", f"{gate_mode} AS gate_mode")
-        .selectExpr(
-            "request_id",
-            "env",
-            "gate_mode",
-            f"{outcome} AS outcome",
-            *[f"IF(gate_mode IS NULL, NULL, snapshot.{column}) AS {column}" for column in shown],
-        )
     )
 
 
+def _known_mode(mode: str) -> str:
+    return f"IF({mode} IN {MODES}, {mode}, '{DEFAULT_MODE}')"
+
+
+def _outcome(mode: str) -> str:
+    return f"""
+        CASE WHEN {mode} IS NULL THEN 'SKIPPED'
+             WHEN snapshot IS NULL THEN 'NO_DATA'
+             WHEN {mode} = 'block' AND size(snapshot.blocked_reasons) > 0 THEN 'BLOCKED'
+             ELSE 'PASS' END"""
+
+
+def decide(
+    requests: DataFrame, config: DataFrame, snapshots: DataFrame, shown: Sequence[str] = _SNAPSHOT_COLUMNS
+) -> DataFrame:
+    """Decide each gate request as of its own time: (request_id, env, gate_mode, outcome, *shown).
+
+    The mode is the request's, else the configured one; an unknown mode and the override 'warn_only' give
+    'warn'. The outcome is SKIPPED for the override 'skip', NO_DATA without a snapshot (even when the gate is
+    off), BLOCKED in mode 'block' with a blocking reason, and otherwise PASS. The snapshot columns `shown`
+    also break ties between snapshots of one instant.
+    """
+    return _situations(requests, config, snapshots, shown).selectExpr(
+        "request_id",
+        "env",
+        "gate_mode",
+        f"{_outcome('gate_mode')} AS outcome",
+        *[f"IF(gate_mode IS NULL, NULL, snapshot.{column}) AS {column}" for column in shown],
+    )
+
+
+def bypasses(requests: DataFrame, config: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The requests that the configured mode would have stopped, but that got through by their own parameters."""
+    both = _situations(requests, config, snapshots, _SNAPSHOT_COLUMNS).selectExpr(
+        "request_id",
+        "env",
+        "requested_at",
+        "IF(override IN ('skip', 'warn_only'), override, 'own_mode') AS bypass",
+        f"{_outcome('gate_mode')} AS outcome",
+        f"{_outcome('configured_mode')} AS outcome_as_configured",
+        "snapshot.blocked_reasons",
+    )
+    return both.where(f"outcome_as_configured IN {FAILING_OUTCOMES} AND outcome NOT IN {FAILING_OUTCOMES}")
+
+
 def decide_on_evaluations(requests: DataFrame, config: DataFrame, snapshots: DataFrame) -> DataFrame:
     """As `decide` for snapshots that were made from evaluations, naming the run behind each decision."""
     return decide(requests, config, with_evaluation(snapshots), ("evaluation_id", "total_score", "blocked_reasons"))
@@ -81,6 +107,6 @@ def run_gate(
     """Make sure that the stored config has its default, decide the requests, and report their reasons."""
     config = store.table("maturity_config")
     seed_defaults(config, as_of)
-    decisions = materialize(decide(requests, config.read(), snapshots))
+    decisions = checkpoint(decide(requests, config.read(), snapshots))
     store.report(decisions, "gate_decisions")
     return decisions

@@ -10,12 +10,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trustgauge.maturity.queries import scored_runs
+from trustgauge.maturity.queries import score_checks
 from trustgauge.maturity.scoring import with_verdict
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.operators.groups import stack
 from trustgauge.release import config, gate, readiness, table_checks
-from trustgauge.runtime import materialize, run_together, scratch_location
+from trustgauge.runtime import checkpoint, run_together, scratch_location
 from trustgauge.sinks.warehouse import SCORECARD_TABLES
 from trustgauge.sources.requests import environments
 from trustgauge.sources.tables import REPORT_TIME, read_table
@@ -32,6 +32,13 @@ def collect_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return readiness.collect(_requests(spark, folder), MaturityStore.scratch(spark, folder, "readiness_snapshots"))
 
 
+def record_deployment(spark: SparkSession, folder: str) -> DataFrame:
+    """Record every deployment, and give the stored audit table."""
+    store = MaturityStore.scratch(spark, folder)
+    readiness.collect(_requests(spark, folder), store)
+    return store.table("deployments").read()
+
+
 def latest_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """The newest readiness snapshot of every environment."""
     return readiness.latest_readiness(read_table(spark, folder, "readiness_snapshots"))
@@ -69,10 +76,16 @@ def gate_decision(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIM
     return gate.run_gate(_requests(spark, folder), read_table(spark, folder, "readiness_snapshots"), store, as_of)
 
 
+def gate_override_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The releases that got past the gate only because the request overrode it or chose a softer mode."""
+    settings, snapshots = (read_table(spark, folder, name) for name in ("maturity_config", "readiness_snapshots"))
+    return gate.bypasses(_requests(spark, folder), settings, snapshots)
+
+
 def gate_from_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """What the gate would decide if the maturity evaluations were its snapshots."""
     store = MaturityStore.scratch(spark, folder)
-    snapshots = materialize(readiness.snapshots_from_runs(with_verdict(scored_runs(spark, folder))))
+    snapshots = checkpoint(readiness.snapshots_from_runs(with_verdict(score_checks(spark, folder))))
     readiness.record_snapshots(snapshots, store)
     return gate.decide_on_evaluations(_requests(spark, folder), read_table(spark, folder, "maturity_config"), snapshots)
 

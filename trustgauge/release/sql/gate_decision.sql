@@ -7,4 +7,5 @@ FROM gate_modes g
 LEFT JOIN (
     SELECT *, coalesce(blocked_reasons, []) AS blocked, coalesce(warned_reasons, []) AS warned FROM readiness_snapshots
 ) s ON s.env = IF(gate_mode IS NULL, NULL, g.env) AND collected_at <= requested_at
-QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY collected_at DESC, run_id DESC, blocked DESC, warned DESC) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY request_id ORDER BY collected_at DESC, run_id DESC, blocked DESC, warned DESC)

@@ -1,5 +1,5 @@
 -- uses: submitted_jobs
-SELECT request_id, env, requested_at, CASE
+SELECT *, CASE
     WHEN override = 'skip' THEN NULL
     WHEN override = 'warn_only' THEN 'warn'
     WHEN coalesce(nullif(asked, ''), configured) IN ('off', 'block') THEN coalesce(nullif(asked, ''), configured)

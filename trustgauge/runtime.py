@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -27,6 +28,8 @@ def build_session(app_name: str = "trustgauge", settings: Mapping[str, str] | No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -48,19 +51,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_location(spark: SparkSession, purpose: str) -> str:
     """An unused location in the shared folder. It lasts until the application ends."""
-    key = (spark.sparkContext.applicationId, shared_folder(spark))
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
     if key not in _scratch_roots:
-        root = WorkFolder(spark, f"{key[1]}/trustgauge-{uuid4().hex}")
+        root = WorkFolder(spark, f"{shared}/trustgauge-{uuid4().hex}")
         root.remove_at_exit()
         _scratch_roots[key] = root.location
     return f"{_scratch_roots[key]}/{purpose}-{uuid4().hex[:12]}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into the shared folder, for a result that is used several times.
+
+    Unlike a cache, the copy outlives any executor.
+    """
+    spark = rows.sparkSession
+    current = spark.sparkContext.getCheckpointDir()
+    if current is None or urlparse(shared_folder(spark)).path not in current:
+        spark.sparkContext.setCheckpointDir(scratch_location(spark, "checkpoints"))
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table and read them from there.
+    """As `checkpoint`, but as a Parquet table.
 
-    The table outlives any executor, lets later readers prune columns, and gives the planner real sizes,
-    which keeps the plans of iterative jobs small.
+    That costs more to write, but readers can prune columns and the planner knows the real size. Iterative
+    jobs need this, because the estimates that a checkpoint inherits multiply with every join.
     """
     location = scratch_location(rows.sparkSession, "step")
     rows.write.parquet(location)
@@ -74,6 +90,15 @@ def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for the length of a block. For streams, which mustn't pile up scratch."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature. A larger one is an error and is never cut short."""
     found = rows.limit(limit + 1).collect()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trustgauge.runtime import scratch_location
 from trustgauge.sources.schemas import INPUT_TABLES
-from trustgauge.sources.tables import empty_table, read_table, table_location
+from trustgauge.sources.tables import empty_table, read_location, read_table, table_location
 
 REPLAY_BATCHES = 3
 
@@ -26,14 +28,14 @@ def _as_several_files(spark: SparkSession, folder: str, table: str, batches: int
     if len(rows.inputFiles()) < batches:
         location = scratch_location(spark, table)
         rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)).write.parquet(location)
-        rows = spark.read.schema(INPUT_TABLES[table]).parquet(location)
+        rows = read_location(spark, location, table)
     return location, sorted(rows.inputFiles())
 
 
 def replay(spark: SparkSession, folder: str, table: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A whole stored table as a stream of several micro-batches."""
     location, files = _as_several_files(spark, folder, table, batches)
-    return read_stream(spark, location, table, max(len(files) // batches, 1))
+    return read_stream(spark, location, table, max(math.ceil(len(files) / batches), 1))
 
 
 def split_into_batches(

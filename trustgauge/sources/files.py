@@ -57,7 +57,8 @@ def _yaml_as_json(files: DataFrame) -> DataFrame:
             try:
                 document = yaml.load(text, loader)
                 return json.dumps({} if document is None else plain(document))
-            except (yaml.YAMLError, ValueError, RecursionError):
+            except Exception:
+                # A bad tag or date surfaces as whatever built-in error its constructor happens to raise.
                 return None
 
         return texts.map(as_json)
@@ -65,34 +66,30 @@ def _yaml_as_json(files: DataFrame) -> DataFrame:
     return files.withColumn("file_text", convert("file_text"))
 
 
-def parse_definition_files(files: DataFrame, file_format: str) -> DataFrame:
-    """Read the metric and inventory files of one format: (file_id, file_path, kind, problem, payloads).
+def parse_definition_files(files: DataFrame) -> DataFrame:
+    """Read the metric and inventory files: (file_id, file_path, kind, problem, payloads).
 
     `payloads` holds, as JSON, the list under the key named like the file's kind; a file without that key
     has none. JSON files keep every element and YAML files only the mappings. A file that can't be used has
     a `problem` and no payloads.
     """
-    if file_format not in ("json", "yaml"):
-        raise ValueError(f"definition files are json or yaml, not {file_format!r}")
-    chosen = files.where(f"kind IN {DEFINITION_KINDS} AND file_format = '{file_format}'")
-    kept = "listed"
-    if file_format == "yaml":
-        chosen = _yaml_as_json(chosen)
-        kept = "filter(listed, item -> startswith(item, '{'))"
+    chosen = files.where(f"kind IN {DEFINITION_KINDS}")
+    documents = chosen.where("file_format <> 'yaml'").union(_yaml_as_json(chosen.where("file_format = 'yaml'")))
 
+    document_type = f"IF(file_format IN ('json', 'yaml'), {json_type('file_text')}, NULL)"
     lists = " ".join(f"WHEN '{kind}' THEN {elements_as_json('file_text', kind)}" for kind in DEFINITION_KINDS)
     listed = f"IF(document_type = 'object', CASE kind {lists} END, NULL)"
     problem = f"""
-        CASE WHEN document_type IS NULL THEN 'not valid {file_format}'
+        CASE WHEN file_format NOT IN ('json', 'yaml') THEN 'the format is neither json nor yaml'
+             WHEN document_type IS NULL THEN concat('not valid ', file_format)
              WHEN document_type <> 'object' THEN 'the document is not a mapping'
              WHEN listed IS NULL AND map_contains_key({object_members('file_text')}, kind)
              THEN concat('the key ', kind, ' holds no list') END"""
+    payloads = "coalesce(filter(listed, item -> file_format = 'json' OR startswith(item, '{')), array())"
     return (
-        chosen.selectExpr("*", f"{computed_once(json_type('file_text'))} AS document_type")
+        documents.selectExpr("*", f"{computed_once(document_type)} AS document_type")
         .selectExpr("*", f"{computed_once(listed)} AS listed")
-        .selectExpr(
-            "file_id", "file_path", "kind", f"{problem} AS problem", f"coalesce({kept}, array()) AS payloads"
-        )
+        .selectExpr("file_id", "file_path", "kind", f"{problem} AS problem", f"{payloads} AS payloads")
     )
 
 

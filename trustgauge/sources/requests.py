@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trustgauge.functions.text import or_default
+from trustgauge.sources.schemas import JOB_REQUESTS
+from trustgauge.sources.tables import single_row
 
 _ENVIRONMENT = or_default("env", "unknown")
 
 
+def single_request(spark: SparkSession, job: str, request_id: int | None = None, **parameters: object) -> DataFrame:
+    """A request made now, as a table of one row. Without an id it gets a new one from the clock."""
+    schema = StructType.fromDDL(JOB_REQUESTS)
+    if unknown := parameters.keys() - set(schema.names):
+        raise ValueError(f"unknown job parameters: {', '.join(sorted(unknown))}")
+    request_id = time.time_ns() if request_id is None else request_id
+    values = {"request_id": request_id, "job": job, "requested_at": datetime.now(timezone.utc), **parameters}
+    return single_row(spark).select([F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schema])
+
+
 def requests_for(requests: DataFrame, job: str) -> DataFrame:
     """The requests of one job. One that names no environment belongs to 'unknown'."""
     return requests.where(f"job = '{job}'").withColumn("env", F.expr(_ENVIRONMENT))

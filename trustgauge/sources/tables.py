@@ -34,15 +34,24 @@ def table_location(folder: str, name: str) -> str:
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
+def read_location(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """A Parquet file or a folder of them, with the declared schema of the input table `name`."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(location)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, a Parquet file or a folder of them, with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_location(folder, name))
+    return read_location(spark, table_location(folder, name), name)
 
 
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(*(read_table(spark, folder, name) for name in FEED_TABLES.values()))
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the columns of a DDL schema."""
     return spark.range(0).selectExpr(f"inline(from_json('[]', 'ARRAY<STRUCT<{schema}>>'))")

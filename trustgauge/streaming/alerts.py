@@ -7,16 +7,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trustgauge.functions.times import MICROS_PER_DAY, earlier_by, time_slot
-from trustgauge.operators.groups import summarize
+from trustgauge.functions.times import earlier_by, micros, time_slot
+from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.joins import lookup
 from trustgauge.plans.metrics import ALERT_HEALTH, ALERT_WINDOW
+from trustgauge.runtime import cached
 from trustgauge.sinks.keyed_table import KeyedTable
 from trustgauge.sources.payloads import ALERT, MONITOR
 from trustgauge.streaming.job import BatchLog, StreamingJob
 
 MATCH_WINDOW = timedelta(days=7)
 
-_DAY = timedelta(days=1)
 _DATED = "ingested_at IS NOT NULL"
 
 
@@ -83,35 +84,56 @@ class AlertLifecycle(StreamingJob):
 
 
 class AlertMonitorMatches(StreamingJob):
-    """Pairs alerts with the listings of their monitor from the week before, whichever arrives first."""
+    """Pairs alerts with the listings of their monitor from the week before, whichever arrives first.
+
+    A stream-stream join without a watermark would hold both logs in executor state for ever, and a busy
+    monitor in one task. So the rows seen so far are kept in a table. Each batch reads back only the span of
+    time that it can match, with ordinary joins that Spark splits when they are skewed.
+    """
 
     @property
     def matches(self) -> BatchLog:
         schema = "alert_id STRING, alert_at TIMESTAMP, monitor_id STRING, monitor_at TIMESTAMP, monitor_active BOOLEAN"
         return self._batch_log("alert_monitor_matches", schema)
 
+    @property
+    def _seen(self) -> BatchLog:
+        """The distinct rows of both streams. Those without an alert_id are monitor listings."""
+        return self._batch_log("seen_rows", "monitor_id STRING, ingested_at TIMESTAMP, alert_id STRING, active BOOLEAN")
+
     def start(self, alerts: DataFrame, monitors: DataFrame) -> StreamingQuery:
-        """Each side drops its repeats, so every match is made once.
-
-        The day is part of the join key, with a listing filed under each day that it can match. That spreads
-        a busy monitor over many tasks and spares each alert the monitor's older history.
-        """
-        raised = (
-            ALERT.extract(alerts.where(_DATED), "alert_id", "monitor_id")
-            .where("alert_id IS NOT NULL AND monitor_id IS NOT NULL")
-            .selectExpr("alert_id", "ingested_at AS alert_at", "monitor_id", f"{time_slot('ingested_at', _DAY)} AS day")
-        )
-        first_day = time_slot("ingested_at", _DAY)
-        listed = (
-            MONITOR.extract(monitors.where(_DATED), "monitor_id", "active")
-            .where("monitor_id IS NOT NULL")
-            .selectExpr(
-                "monitor_id",
-                "ingested_at AS monitor_at",
-                "active AS monitor_active",
-                f"explode(sequence({first_day}, {first_day} + {MATCH_WINDOW.days})) AS day",
-            )
-        )
-        pairs = raised.distinct().join(listed.distinct(), ["monitor_id", "day"])
-        in_time = pairs.where(f"monitor_at BETWEEN {earlier_by('alert_at', MATCH_WINDOW)} AND alert_at")
-        return self._start(in_time, self.matches.append)
+        raised = ALERT.extract(alerts, "monitor_id", "alert_id").where("alert_id IS NOT NULL").drop("record")
+        listed = MONITOR.extract(monitors, "monitor_id", "active").drop("record")
+        rows = stack([raised, listed]).where(f"{_DATED} AND monitor_id IS NOT NULL")
+        return self._start(rows.selectExpr(*self._seen.table.fields.names), self._match_batch)
+
+    def _match_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch.distinct()) as arrived:
+            first, last = arrived.selectExpr("unix_micros(min(ingested_at))", "unix_micros(max(ingested_at))").first()
+            if first is None:
+                return
+            reach = micros(MATCH_WINDOW)
+            span = f"ingested_at BETWEEN timestamp_micros({first - reach}) AND timestamp_micros({last + reach})"
+            earlier = self._seen.read_before(batch_id).where(span)
+            self._seen.append(lookup(arrived, earlier, arrived.columns, "left_anti"), batch_id)
+        new = self._seen.read_batch(batch_id)
+        self.matches.append(stack([_matches(new, stack([earlier, new])), _matches(earlier, new)]), batch_id)
+
+
+def _matches(with_alerts: DataFrame, with_listings: DataFrame) -> DataFrame:
+    """Match the alerts of one frame with the monitor listings of another.
+
+    The week is part of the join key, so an alert never meets the older history of its monitor.
+    """
+    week = time_slot("ingested_at", MATCH_WINDOW)
+    alerts = with_alerts.where("alert_id IS NOT NULL").selectExpr(
+        "alert_id", "ingested_at AS alert_at", "monitor_id", f"{week} AS week"
+    )
+    listings = with_listings.where("alert_id IS NULL").selectExpr(
+        "monitor_id",
+        "ingested_at AS monitor_at",
+        "active AS monitor_active",
+        f"explode(array({week}, {week} + 1)) AS week",
+    )
+    in_time = f"monitor_at BETWEEN {earlier_by('alert_at', MATCH_WINDOW)} AND alert_at"
+    return alerts.join(listings, ["monitor_id", "week"]).where(in_time)

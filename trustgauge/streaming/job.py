@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trustgauge.runtime import session_settings
 from trustgauge.sinks.keyed_table import KeyedTable
-from trustgauge.sinks.table import Table, align_to_schema
+from trustgauge.sinks.table import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is never evicted, so it is kept on disk and only its changes are checkpointed. A session that has set
+# any of these keeps its own choice.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -24,13 +31,22 @@ class BatchLog:
 
     table: Table
 
+    def _partition(self, batch_id: int) -> Table:
+        return replace(self.table, location=f"{self.table.location}/batch_id={batch_id}")
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        partition = f"{self.table.location}/batch_id={batch_id}"
-        align_to_schema(rows, self.table.fields).write.mode("overwrite").parquet(partition)
+        self._partition(batch_id).replace(rows)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._partition(batch_id).read()
+
+    def read_before(self, batch_id: int) -> DataFrame:
+        numbered = replace(self.table, schema=f"{self.table.schema}, batch_id BIGINT").read()
+        return numbered.where(f"batch_id < {batch_id}").drop("batch_id")
+
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -54,11 +70,13 @@ class StreamingJob:
         """Pass each micro-batch of `rows` to `store`, which must do no harm when it sees a batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
-        # State is never evicted, so it is kept on disk unless the session has chosen a store itself.
-        with session_settings(self.spark, {_STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB)}):
+        settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        with session_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
-    def _start_upserts(self, aggregated: DataFrame, table: KeyedTable, then: BatchHandler | None = None) -> StreamingQuery:
+    def _start_upserts(
+        self, aggregated: DataFrame, table: KeyedTable, then: BatchHandler | None = None
+    ) -> StreamingQuery:
         """Keep `table` equal to a streaming aggregation. `then` gets each batch's changed rows, as stored."""
 
         def store(changed: DataFrame, batch_id: int) -> None:

@@ -9,6 +9,8 @@ from trustgauge.functions.times import utc_date
 from trustgauge.ingest.job import RawStore
 from trustgauge.ingest.responses import failed_responses, log_rows, parse_responses
 from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.joins import lookup
+from trustgauge.runtime import cached
 from trustgauge.sinks.journal import Journal
 from trustgauge.sinks.table import Table
 from trustgauge.sources.schemas import API_RESPONSES
@@ -38,13 +40,10 @@ class ResponseLanding(StreamingJob):
         journal = Journal(self._landed, "response_id", {**self.logs, "quarantine": self.quarantine})
 
         def land(batch: DataFrame, _batch_id: int) -> None:
-            parsed = parse_responses(journal.pending(batch)).persist()
-            try:
+            with cached(parse_responses(journal.pending(batch))) as parsed:
                 reasons = failed_responses(parsed).select("response_id", "reason")
-                failed = batch.join(reasons, "response_id").distinct()
+                failed = lookup(batch, reasons, ["response_id"], "inner").distinct()
                 journal.append(parsed, **log_rows(parsed)._asdict(), quarantine=failed)
-            finally:
-                parsed.unpersist()
 
         return self._start(responses, land)
 

@@ -38,7 +38,8 @@ class DatasetScores(StreamingJob):
 
     @property
     def table(self) -> KeyedTable:
-        schema = "dataset_id STRING, dataset_name STRING, domain_name STRING, dataset_score DOUBLE, dataset_status STRING"
+        schema = """
+            dataset_id STRING, dataset_name STRING, domain_name STRING, dataset_score DOUBLE, dataset_status STRING"""
         return self._keyed_table("dataset_scores", schema, *marts.DATASET_KEY)
 
     def start(self, feeds: Feeds, inventory: DataFrame, as_of: datetime) -> StreamingQuery:
