@@ -24,6 +24,7 @@ from tests.support import (
     write_tables,
 )
 from trustgauge.filesystem import Folder
+from trustgauge.plans.views import publish_views
 from trustgauge.quality import deploy, queries
 from trustgauge.sinks.table import Table
 from trustgauge.sinks.warehouse import LAYERS, SCORECARD_TABLES, Warehouse
@@ -93,6 +94,15 @@ def test_views_follow_the_logs_and_a_deploy_replaces_all_definitions(spark, tmp_
     assert [row["reason"] for row in report(tmp_path, "rejected_files")] == ["not valid json"]
 
 
+def test_each_view_gives_the_rows_of_the_query_of_its_name(spark, awkward_tables):
+    warehouse = new_warehouse(spark)
+    warehouse.bootstrap()
+    for table in SCORECARD_TABLES:
+        warehouse.table(table).append(read_table(spark, awkward_tables, table))
+    for view, name in publish_views(warehouse, NOW).items():
+        assert_same_rows(spark.table(name), expected(awkward_tables, view))
+
+
 def test_yaml_records_make_an_exact_trip_through_the_tables(spark, sample_tables):
     wanted = []
     for file in stored_rows(sample_tables, "source_files"):

@@ -11,21 +11,20 @@ from trustgauge.operators.groups import stack, summarize
 from trustgauge.operators.timeline import as_of_join
 from trustgauge.plans.marts import is_recent
 from trustgauge.runtime import materialize
-from trustgauge.sources.payloads import ALERT, ASSET, MONITOR
+from trustgauge.sources.payloads import ALERT, ASSET, MONITOR, NAMED_AND_DATED
 
 EPISODE_GAP = timedelta(minutes=60)
 
-_NAMED_AND_DATED = "dataset_name IS NOT NULL AND ingested_at IS NOT NULL"
 _BEFORE_ALL_TIME = -(2**63)
 
 
 def with_owner(alerts: DataFrame, assets: DataFrame) -> DataFrame:
     """Each alert with the owner and steward that the catalog showed when the alert was ingested."""
     columns = ("ingested_at", "dataset_name", "alert_id", "severity")
-    parsed = materialize(ALERT.extract(alerts, *columns[1:]).where(_NAMED_AND_DATED).selectExpr(*columns))
+    parsed = materialize(ALERT.extract(alerts, *columns[1:]).where(NAMED_AND_DATED).selectExpr(*columns))
     listings = (
         ASSET.extract(assets, "dataset_name", "endorsed", "owner", "steward")
-        .where(_NAMED_AND_DATED)
+        .where(NAMED_AND_DATED)
         .selectExpr("dataset_name", "ingested_at", "struct(ingested_at, endorsed, owner, steward) AS listing")
     )
     return as_of_join(parsed, listings, "dataset_name", "ingested_at").selectExpr(

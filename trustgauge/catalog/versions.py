@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from trustgauge.operators.groups import summarize
 from trustgauge.operators.timeline import along_timeline, next_value, previous_value, running_total
 from trustgauge.plans.staging import stage_assets
-from trustgauge.sources.payloads import CATALOG_FACTS
+from trustgauge.sources.payloads import CATALOG_FACTS, NAMED_AND_DATED
 
 
 def asset_history(assets: DataFrame) -> DataFrame:
     """One row per dataset and period in which its catalog facts stayed the same; the last is open-ended."""
-    listings = stage_assets(assets).where("dataset_name IS NOT NULL AND ingested_at IS NOT NULL")
+    listings = stage_assets(assets).where(NAMED_AND_DATED)
     instants = summarize(
         listings.withColumnRenamed("ingested_at", "valid_from"),
         ["dataset_name", "valid_from"],

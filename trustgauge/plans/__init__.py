@@ -1,4 +1 @@
-"""The quality scorecard itself: five staging plans and four marts.
-
-Each is written once, and can be applied to DataFrames or published as a view in the catalog.
-"""
+"""The quality scorecard itself: five staging plans and four marts, as DataFrames and as catalog views."""

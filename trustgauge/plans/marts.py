@@ -1,7 +1,6 @@
-"""Mart plans: from staged evidence to a score for every critical dataset and business domain.
+"""Mart plans: from the raw logs to a score for every critical dataset and business domain.
 
-The `*_sql` functions take the SQL names of their inputs. The functions below them apply the same
-statements to DataFrames.
+The rules are SQL expressions, which the functions here apply to DataFrames and `views` publishes.
 """
 
 from __future__ import annotations
@@ -12,15 +11,30 @@ from pyspark.sql import DataFrame
 
 from trustgauge.functions.scores import score_band, weighted_mean
 from trustgauge.functions.times import earlier_by, instant, utc_date
+from trustgauge.operators.groups import greatest_per_key, stack, summarize
+from trustgauge.operators.joins import lookup
 from trustgauge.plans.metrics import ALERT_WINDOW, built_in_score, metric_rows
-from trustgauge.plans.staging import stage_alerts, stage_assets, stage_critical_datasets, stage_monitors
-from trustgauge.sources.payloads import CATALOG_FACTS
+from trustgauge.plans.staging import stage_assets, stage_critical_datasets
+from trustgauge.sources.payloads import ALERT, CATALOG_FACTS, INVENTORY, MONITOR, NAMED_AND_DATED
 from trustgauge.sources.tables import Feeds
 
 DATASET_KEY = ("dataset_id", "dataset_name", "domain_name")
 IS_ACTIVE = "is_active IS NOT FALSE"
 
-_KEY = ", ".join(DATASET_KEY)
+# Every ingest lists its records again, and these count listings. `alerts.triage` has the distinct counts.
+EVIDENCE_COUNTS = {"monitor_count": "count_if(NOT is_alert)", "alert_count_7d": "count_if(is_alert)"}
+NEWEST_LISTING = ("ingested_at", *CATALOG_FACTS)
+
+METRIC_COLUMNS = ("report_date", *DATASET_KEY, f"inline({metric_rows()})")
+DATASET_SCORES = {
+    "dataset_score": weighted_mean("metric_score", "weight"),
+    "dataset_status": score_band(weighted_mean("metric_score", "weight")),
+}
+DOMAIN_SCORES = {
+    "domain_score": "avg(dataset_score)",
+    "domain_status": score_band("avg(dataset_score)"),
+    "dataset_count": "count(*)",
+}
 
 
 def is_recent(as_of: datetime | None) -> str:
@@ -28,103 +42,66 @@ def is_recent(as_of: datetime | None) -> str:
     return f"ingested_at >= {earlier_by(instant(as_of), ALERT_WINDOW)}"
 
 
-def latest_assets_sql(assets: str) -> str:
-    return f"""
-        SELECT dataset_name, newest.*
-        FROM (SELECT dataset_name, max(struct(ingested_at, {', '.join(CATALOG_FACTS)})) AS newest
-              FROM {assets}
-              WHERE dataset_name IS NOT NULL AND ingested_at IS NOT NULL
-              GROUP BY dataset_name)"""
-
-
-def evidence_sql(monitors: str, alerts: str, assets: str, as_of: datetime | None) -> str:
-    """One row per name. The logs are reduced before their shuffle, and the two halves meet without another."""
-    return f"""
-        SELECT *
-        FROM (SELECT dataset_name, count_if(NOT is_alert) AS monitor_count, count_if(is_alert) AS alert_count_7d
-              FROM (SELECT dataset_name, false AS is_alert FROM {monitors}
-                    UNION ALL
-                    SELECT dataset_name, true AS is_alert FROM {alerts} WHERE {is_recent(as_of)})
-              WHERE dataset_name IS NOT NULL
-              GROUP BY dataset_name)
-        FULL JOIN ({latest_assets_sql(assets)}) USING (dataset_name)"""
-
-
-def quality_360_sql(inventory: str, evidence: str, as_of: datetime | None) -> str:
-    """The evidence has no null name. The join is null-safe for the reason given at `operators.joins.lookup`."""
-    return f"""
-        SELECT {utc_date(instant(as_of))} AS report_date,
-               listed.* EXCEPT (ingested_at, notes),
-               nvl(monitor_count, 0) AS monitor_count, nvl(alert_count_7d, 0) AS alert_count_7d,
-               endorsed IS TRUE AS endorsed, owner, steward, lineage_present IS TRUE AS lineage_present,
-               IF(monitor_count > 0, 1, 0) AS monitored_dataset_flag
-        FROM {inventory} AS listed
-        LEFT JOIN {evidence} AS evidence ON listed.dataset_name <=> evidence.dataset_name
-        WHERE {IS_ACTIVE}"""
+def profile_columns(as_of: datetime | None) -> list[str]:
+    """The columns of quality_360, from an inventory row and its evidence, which may be missing."""
+    return [
+        f"{utc_date(instant(as_of))} AS report_date",
+        *[name for name in INVENTORY.fields if name != "notes"],
+        *[f"nvl({count}, 0) AS {count}" for count in EVIDENCE_COUNTS],
+        "endorsed IS TRUE AS endorsed",
+        "owner",
+        "steward",
+        "lineage_present IS TRUE AS lineage_present",
+        "IF(monitor_count > 0, 1, 0) AS monitored_dataset_flag",
+    ]
 
 
-def metric_scores_sql(profiles: str) -> str:
-    return f"SELECT report_date, {_KEY}, metric.* FROM {profiles} LATERAL VIEW inline({metric_rows()}) metric"
-
-
-def dataset_scores_sql(scored_metrics: str) -> str:
-    score = weighted_mean("metric_score", "weight")
-    return f"""
-        SELECT report_date, {_KEY}, {score} AS dataset_score, {score_band(score)} AS dataset_status
-        FROM {scored_metrics}
-        GROUP BY report_date, {_KEY}"""
+def active_datasets(inventory: DataFrame) -> DataFrame:
+    """The staged inventory rows that are scored: all but those switched off explicitly."""
+    return stage_critical_datasets(inventory).where(IS_ACTIVE)
 
 
-def domain_scores_sql(scored_datasets: str) -> str:
-    score = "avg(dataset_score)"
-    return f"""
-        SELECT report_date, domain_name, {score} AS domain_score, {score_band(score)} AS domain_status,
-               count(*) AS dataset_count
-        FROM {scored_datasets}
-        GROUP BY report_date, domain_name"""
+def evidence_counts(monitors: DataFrame, alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Per name, its monitor rows of all time and its recent alert rows, in one aggregation."""
+    rows = stack(
+        layout.extract(log, "dataset_name").selectExpr("dataset_name", f"{layout is ALERT} AS is_alert")
+        for layout, log in ((MONITOR, monitors), (ALERT, alerts.where(is_recent(as_of))))
+    )
+    return summarize(rows.where("dataset_name IS NOT NULL"), ["dataset_name"], **EVIDENCE_COUNTS)
 
 
 def latest_assets(assets: DataFrame) -> DataFrame:
     """The current catalog facts of every name in the raw asset log, taken whole from its newest listing."""
-    return assets.sparkSession.sql(latest_assets_sql("{assets}"), assets=stage_assets(assets))
+    return greatest_per_key(stage_assets(assets).where(NAMED_AND_DATED), ["dataset_name"], NEWEST_LISTING)
 
 
 def quality_360(feeds: Feeds, inventory: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Every active inventory row with its monitor count, recent alert count and newest catalog facts.
 
-    These rows are the "profiles" that all scores are computed from.
+    These rows are the "profiles" that all scores are computed from. Each log is reduced to one row per name
+    before its shuffle, and the counts then meet the facts without another.
     """
-    evidence = evidence_sql("{monitors}", "{alerts}", "{assets}", as_of)
-    return inventory.sparkSession.sql(
-        quality_360_sql("{inventory}", f"({evidence})", as_of),
-        monitors=stage_monitors(feeds.monitors),
-        alerts=stage_alerts(feeds.alerts),
-        assets=stage_assets(feeds.assets),
-        inventory=stage_critical_datasets(inventory),
-    )
+    counts = evidence_counts(feeds.monitors, feeds.alerts, as_of)
+    evidence = counts.join(latest_assets(feeds.assets).drop("ingested_at"), "dataset_name", "full")
+    return lookup(active_datasets(inventory), evidence, ["dataset_name"]).selectExpr(*profile_columns(as_of))
 
 
 def metric_scores(profiles: DataFrame) -> DataFrame:
     """Five rows per profile, one for each built-in metric."""
-    return profiles.sparkSession.sql(metric_scores_sql("{profiles}"), profiles=profiles)
+    return profiles.selectExpr(*METRIC_COLUMNS)
 
 
 def dataset_scores(scored_metrics: DataFrame) -> DataFrame:
     """One weighted score and band per dataset. Repeated inventory rows merge here."""
-    return scored_metrics.sparkSession.sql(dataset_scores_sql("{metrics}"), metrics=scored_metrics)
+    return summarize(scored_metrics, ["report_date", *DATASET_KEY], **DATASET_SCORES)
 
 
 def domain_scores(scored_datasets: DataFrame) -> DataFrame:
     """The mean score, band and number of datasets of each domain."""
-    return scored_datasets.sparkSession.sql(domain_scores_sql("{datasets}"), datasets=scored_datasets)
+    return summarize(scored_datasets, ["report_date", "domain_name"], **DOMAIN_SCORES)
 
 
 def with_score(profiles: DataFrame) -> DataFrame:
     """Add the built-in `dataset_score` and `dataset_status` to each profile, without a shuffle."""
     scored = profiles.selectExpr("*", f"{built_in_score()} AS dataset_score")
     return scored.selectExpr("*", f"{score_band('dataset_score')} AS dataset_status")
-
-
-def active_datasets(inventory: DataFrame) -> DataFrame:
-    """The staged inventory rows that are scored: all but those switched off explicitly."""
-    return stage_critical_datasets(inventory).where(IS_ACTIVE)

@@ -40,6 +40,12 @@ def active_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return marts.active_datasets(read_table(spark, folder, "dataset_inventory"))
 
 
+def evidence_counts(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """The monitor rows and recent alert rows of every dataset name, critical or not."""
+    monitors, alerts = (read_table(spark, folder, name) for name in ("monitor_payloads", "alert_payloads"))
+    return marts.evidence_counts(monitors, alerts, as_of)
+
+
 def latest_assets(spark: SparkSession, folder: str) -> DataFrame:
     """The current catalog facts of every dataset name, critical or not."""
     return marts.latest_assets(read_table(spark, folder, "asset_payloads"))

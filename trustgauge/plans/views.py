@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from trustgauge.plans import marts, staging
 from trustgauge.sinks.warehouse import TABLE_LAYERS, Warehouse
+from trustgauge.sources.payloads import NAMED_AND_DATED
 
 _STAGING_VIEWS = {
     "stage_monitors": (staging.stage_monitors, "monitor_payloads"),
@@ -17,6 +19,33 @@ _STAGING_VIEWS = {
 _MART_VIEWS = ("quality_360", "metric_scores", "dataset_scores", "domain_scores")
 
 
+def _summary(source: str, keys: Sequence[str], aggregates: Mapping[str, str]) -> str:
+    columns = [*keys, *(f"{value} AS {name}" for name, value in aggregates.items())]
+    return f"SELECT {', '.join(columns)} FROM {source} GROUP BY {', '.join(keys)}"
+
+
+def _mart_statements(views: Mapping[str, str], as_of: datetime | None) -> dict[str, str]:
+    """The plans of `marts`, with the same expressions and joins, over the views before them."""
+    sightings = f"""
+        SELECT dataset_name, false AS is_alert FROM {views['stage_monitors']}
+        UNION ALL SELECT dataset_name, true FROM {views['stage_alerts']} WHERE {marts.is_recent(as_of)}"""
+    counts = _summary(f"({sightings}) WHERE dataset_name IS NOT NULL", ["dataset_name"], marts.EVIDENCE_COUNTS)
+    newest = {"listing": f"max(struct({', '.join(marts.NEWEST_LISTING)}))"}
+    listings = _summary(f"{views['stage_assets']} WHERE {NAMED_AND_DATED}", ["dataset_name"], newest)
+    evidence = f"""
+        SELECT dataset_name AS evidence_name, {', '.join(marts.EVIDENCE_COUNTS)}, listing.*
+        FROM ({counts}) FULL JOIN ({listings}) USING (dataset_name)"""
+    return {
+        "quality_360": f"""
+            SELECT {', '.join(marts.profile_columns(as_of))}
+            FROM {views['stage_critical_datasets']} LEFT JOIN ({evidence}) ON dataset_name <=> evidence_name
+            WHERE {marts.IS_ACTIVE}""",
+        "metric_scores": f"SELECT {', '.join(marts.METRIC_COLUMNS)} FROM {views['quality_360']}",
+        "dataset_scores": _summary(views["metric_scores"], ["report_date", *marts.DATASET_KEY], marts.DATASET_SCORES),
+        "domain_scores": _summary(views["dataset_scores"], ["report_date", "domain_name"], marts.DOMAIN_SCORES),
+    }
+
+
 def publish_views(warehouse: Warehouse, as_of: datetime | None = None, prefix: str = "") -> dict[str, str]:
     """Create or replace the nine views, and return each one's full SQL name.
 
@@ -24,18 +53,9 @@ def publish_views(warehouse: Warehouse, as_of: datetime | None = None, prefix: s
     """
     names = {view: warehouse.name("staging", prefix + view) for view in _STAGING_VIEWS}
     names |= {view: warehouse.name("mart", prefix + view) for view in _MART_VIEWS}
-
     statements = {
-        view: plan.sql(warehouse.name(TABLE_LAYERS[table], table))
-        for view, (plan, table) in _STAGING_VIEWS.items()
-    }
-    evidence = marts.evidence_sql(names["stage_monitors"], names["stage_alerts"], names["stage_assets"], as_of)
-    statements |= {
-        "quality_360": marts.quality_360_sql(names["stage_critical_datasets"], f"({evidence})", as_of),
-        "metric_scores": marts.metric_scores_sql(names["quality_360"]),
-        "dataset_scores": marts.dataset_scores_sql(names["metric_scores"]),
-        "domain_scores": marts.domain_scores_sql(names["dataset_scores"]),
+        view: plan.sql(warehouse.name(TABLE_LAYERS[table], table)) for view, (plan, table) in _STAGING_VIEWS.items()
     }
-    for view, statement in statements.items():
+    for view, statement in (statements | _mart_statements(names, as_of)).items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {statement}")
     return names

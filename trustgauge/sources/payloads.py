@@ -106,6 +106,8 @@ FEED_LAYOUTS = {"monitors": MONITOR, "alerts": ALERT, "assets": ASSET}
 # What the catalog says about a dataset, in the order that breaks ties between listings of one instant.
 CATALOG_FACTS = ("endorsed", "owner", "steward", "lineage_present")
 
+NAMED_AND_DATED = "dataset_name IS NOT NULL AND ingested_at IS NOT NULL"
+
 
 def named_rows(feeds: Feeds) -> DataFrame:
     """The rows of all three logs that name a dataset: (feed, ingested_at, dataset_name)."""
