@@ -88,6 +88,15 @@ def test_the_sequence_appends_each_request_once_whichever_job_stops(spark, awkwa
     assert_same_rows(log, [{name: row[name] for name in log.columns} for row in wanted])
 
 
+def test_a_dry_run_adds_no_file_to_the_log(spark, awkward_tables):
+    store = MaturityStore.scratch(spark, awkward_tables, "check_statuses")
+    before = store.table("check_statuses").read().inputFiles()
+    dry_run = frame(spark, [request(1, "evidence", write_mode="dry_run")], "job_requests")
+    for _ in range(2):
+        assert jobs.load_evidence(dry_run, frame(spark, [], "source_files"), store).rows.count() == 10
+    assert store.table("check_statuses").read().inputFiles() == before
+
+
 def test_rejected_requests_are_reported_with_their_reasons(spark, awkward_tables, tmp_path):
     requests, files = (read_table(spark, awkward_tables, name) for name in ("job_requests", "source_files"))
     jobs.post_deploy(requests, files, MaturityStore(spark, str(tmp_path)))

@@ -119,6 +119,9 @@ GRAPHS = {
     "dense": random_edges(90, 200),
     "long cycle": [(node, (node + 1) % 70) for node in range(70)],
     "hub": [(node, 0) for node in range(1, 20)] + [(0, node) for node in range(20, 60)],
+    "hub with bypasses and cycles": sorted(
+        {*random_edges(120, 130), *((node, 0) for node in range(1, 40)), *((0, node) for node in range(30, 60))}
+    ),
 }
 
 
@@ -150,6 +153,23 @@ def test_shortest_paths(spark, edges):
     assert_same_rows(graph.shortest_paths(edge_table(spark, edges)), wanted)
 
 
+def test_reach_by_distance(spark, edges):
+    marked = range(0, 120, 3)
+    rings = defaultdict(list)
+    for source in {source for source, _ in edges}:
+        for target, hops in distances(edges, source).items():
+            rings[source, hops].append(target in marked)
+    found = graph.reach_by_distance(edge_table(spark, edges), frame(spark, [{"dst": n} for n in marked], "dst INT"))
+    assert_same_rows(found.collect(), [(*key, len(ring), sum(ring)) for key, ring in rings.items() if key[1]])
+
+
+def test_the_pairs_across_a_hub_are_counted_without_being_listed(spark):
+    side = 50_000
+    edges = spark.range(1, 2 * side + 1).selectExpr(f"IF(id > {side}, 0, id) AS src", f"IF(id > {side}, id, 0) AS dst")
+    reach = graph.reach_by_distance(edges, spark.range(0).toDF("dst"))
+    assert reach.selectExpr("sum(nodes)").first()[0] == side * side + 2 * side
+
+
 def test_nearest_sources(spark, edges):
     sources = [3, 5, 5, 30, 50, 999]
     offers = defaultdict(list)
@@ -170,6 +190,7 @@ def test_similar_texts_misses_no_pair_of_any_length(spark):
         return text
 
     wanted = {"".join(chance.choices("abé", k=size)) for size in (1, 2, 3, 4, 9, 30, 94, 95, 96, 97, 98, 99, 140) * 2}
+    wanted.add("a" * 90)
     offered = {mutated(text) for text in sorted(wanted) * 8}
     near = [(a, b) for a in wanted for b in offered if abs(len(a) - len(b)) <= 2]
     pairs = [{"wanted": a, "offered": b, "distance": edit_distance(a, b)} for a, b in near]

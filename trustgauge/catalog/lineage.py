@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from trustgauge.functions.json_text import array_elements, array_fields, outline
 from trustgauge.functions.text import normalize_name
-from trustgauge.operators.graph import nearest_sources, shortest_paths
+from trustgauge.operators.graph import nearest_sources, reach_by_distance
 from trustgauge.operators.groups import summarize
 from trustgauge.operators.joins import lookup
 from trustgauge.plans.marts import IS_ACTIVE, active_datasets, is_recent
@@ -50,18 +50,15 @@ def personal_data_gaps(assets: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def blast_radius(assets: DataFrame, inventory: DataFrame, monitors: DataFrame) -> DataFrame:
-    """For each dataset that feeds another: how many depend on it, how far away, and whether it is monitored.
-
-    The counts are exact, so the work grows with the number of (dataset, dependant) pairs.
-    """
-    paths = shortest_paths(materialize(lineage_links(assets)))
-    critical = active_datasets(inventory).selectExpr("dataset_name AS dst", "true AS critical").distinct()
+    """For each dataset that feeds another: how many depend on it, how far away, and whether it is monitored."""
+    critical = active_datasets(inventory).selectExpr("dataset_name AS dst").distinct()
+    reach = reach_by_distance(materialize(lineage_links(assets)), critical)
     radius = summarize(
-        lookup(paths, critical, ["dst"]).withColumnRenamed("src", "dataset_name"),
+        reach.withColumnRenamed("src", "dataset_name"),
         ["dataset_name"],
-        direct_count="count_if(hops = 1)",
-        downstream_count="count(*)",
-        critical_count="count(critical)",
+        direct_count="sum(IF(hops = 1, nodes, 0))",
+        downstream_count="sum(nodes)",
+        critical_count="sum(marked)",
         max_hops="max(hops)",
     )
     watched = stage_monitors(monitors).selectExpr("dataset_name", "true AS watched").distinct()

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import repeat
+
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 8
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk."""
@@ -18,6 +23,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.location}/{name}")
 
+    def absolute(self) -> str:
+        """The location with its file system and from the root, as a catalog needs it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
@@ -37,20 +46,21 @@ class Folder:
     def move_data_into(self, target: Folder) -> None:
         """Move the data files to the same places under `target`. Safe to repeat after a stop."""
         if self.exists():
-            self._move(self._path, target._path)
-
-    def _move(self, source, target) -> None:
-        for entry in self._files.listStatus(source):
-            path = entry.getPath()
-            name = path.getName()
-            if name.startswith(("_", ".")):
-                continue
-            destination = self._new_path(target, name)
-            if not self._files.exists(destination):
-                if not self._files.rename(path, destination):
-                    raise OSError(f"could not move {path} to {destination}")
-            elif entry.isDirectory():
-                self._move(path, destination)
+            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                list(pool.map(self._move, self._files.listStatus(self._path), repeat(target._path)))
+
+    def _move(self, entry, target) -> None:
+        path = entry.getPath()
+        name = path.getName()
+        if name.startswith(("_", ".")):
+            return
+        destination = self._new_path(target, name)
+        if not self._files.exists(destination):
+            if not self._files.rename(path, destination):
+                raise OSError(f"could not move {path} to {destination}")
+        elif entry.isDirectory():
+            for inner in self._files.listStatus(path):
+                self._move(inner, destination)
 
 
 class WorkFolder(Folder):

@@ -38,6 +38,10 @@ def strip(text: str) -> str:
     return f"btrim({text}, {literal(WHITE_SPACE)})"
 
 
+def without_byte_order_mark(text: str) -> str:
+    return rf"regexp_replace({text}, r'^\uFEFF', '')"
+
+
 def keyword(text: str) -> str:
     """A typed parameter, stripped and lower-cased so that it can be compared with known words."""
     return f"lower({strip(text)})"

@@ -74,7 +74,7 @@ def predict(model: LogisticRegressionModel, activity: DataFrame) -> DataFrame:
     """Each dataset's `risk` of being noisy in the week from the cutoff."""
     terms = [f"{double(weight)} * {feature}" for weight, feature in zip(model.coefficients, _features(0))]
     log_odds = " + ".join([double(model.intercept), *terms])
-    return activity.selectExpr("dataset_name", f"1 / (1 + exp(-({log_odds}))) AS risk")
+    return activity.selectExpr("dataset_name", f"round(1 / (1 + exp(-({log_odds}))), 6) AS risk")
 
 
 def with_outcome(predictions: DataFrame, alerts: DataFrame, cutoff: datetime) -> DataFrame:

@@ -12,6 +12,7 @@ from trustgauge.maturity import scoring, statuses
 from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, store_checks
 from trustgauge.maturity.statuses import StatusRows
 from trustgauge.maturity.store import MaturityStore
+from trustgauge.operators.joins import lookup
 from trustgauge.runtime import checkpoint
 
 
@@ -42,7 +43,7 @@ def load_evidence(
     parsed = checkpoint(statuses.evidence_requests(journal.pending(requests), files))
     loaded = statuses.evidence_statuses(parsed, checks)
     store.report(loaded.rejected, "rejected_evidence")
-    journal.append(parsed.where("problem IS NULL"), check_statuses=loaded.rows.where("written"))
+    journal.append(parsed.where("written AND problem IS NULL"), check_statuses=loaded.rows.where("written"))
     return loaded
 
 
@@ -50,7 +51,9 @@ def _evaluate(requests: DataFrame, store: MaturityStore, checks: Sequence[Check]
     journal = store.journal("evaluate", "check_statuses", "run_results", "check_results")
     parsed = checkpoint(statuses.evaluation_requests(journal.pending(requests)))
     overrides = statuses.override_statuses(parsed)
-    scored = checkpoint(scoring.score_requests(parsed, store.table("check_statuses").read(), checks))
+    scopes = parsed.selectExpr("explode(array(env, NULL)) AS env").distinct()
+    relevant = lookup(store.table("check_statuses").read(), scopes, ["env"], "left_semi")
+    scored = checkpoint(scoring.score_requests(parsed, relevant, checks))
     results = scoring.run_results(scored)
     store.report(overrides.rejected, "rejected_evaluations")
     journal.append(

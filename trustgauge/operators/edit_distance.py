@@ -18,13 +18,17 @@ _LONGEST_SHORT_TEXT = 96
 def _deletion_keys(texts: DataFrame) -> DataFrame:
     """Key each text by all that remains of it after deleting up to two characters.
 
-    The key covers the whole text, so names that merely begin or end alike don't meet.
+    The key covers the whole text, so names that merely begin or end alike don't meet. In a run of equal
+    characters only the first is deleted, since the others would give the same key again.
     """
-    once = texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS place").selectExpr(
-        "text", "place", "overlay(text, '', place, 1) AS rest"
-    )
-    twice = once.selectExpr("text", "rest", "explode(sequence(place, length(rest) + 1)) AS place")
-    return twice.selectExpr("text", "xxhash64(overlay(rest, '', place, 1)) AS key")
+    variants = texts.selectExpr("text", "text AS rest", "1 AS start")
+    for _ in range(MAX_EDITS):
+        variants = (
+            variants.selectExpr("*", "explode(sequence(start, length(rest) + 1)) AS place")
+            .where("place = start OR substr(rest, place, 1) <> substr(rest, place - 1, 1)")
+            .selectExpr("text", "overlay(rest, '', place, 1) AS rest", "place AS start")
+        )
+    return variants.selectExpr("text", "xxhash64(rest) AS key")
 
 
 def _segment_keys(texts: DataFrame, slack: int) -> DataFrame:

@@ -9,9 +9,10 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trustgauge.operators.groups import stack, summarize
-from trustgauge.operators.joins import lookup
+from trustgauge.operators.joins import hand_to_each, lookup
 from trustgauge.runtime import materialize, materialize_measured
 
 _LEVELS_PER_ITERATION = 4
@@ -83,18 +84,22 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     return reached
 
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
+def shortest_paths(edges: DataFrame, not_through: object = None) -> DataFrame:
     """The fewest links from each node to every other node that it reaches: (src, dst, hops).
 
-    `edges` must be distinct and free of self-links. Only the longest paths found so far are extended.
-    While the known paths are few, they serve as shortcuts and the searched depth doubles each time;
-    once they outgrow the edges many times over, the shortcuts stay as they are, which bounds the join.
+    `edges` must be distinct and free of self-links. Paths may begin or end at the node `not_through`, but
+    don't cross it.
+
+    Only the longest paths found so far are extended. While the known paths are few, they serve as shortcuts
+    and the searched depth doubles each time; once they outgrow the edges many times over, the shortcuts stay
+    as they are, which bounds the join.
     """
     paths = shortcuts = edges.selectExpr("src", "dst", "1 AS hops")
+    may_go_on = ~F.col("dst").eqNullSafe(not_through)
     edge_count = longest_count = edges.count()
     depth = stride = 1
     while longest_count:
-        longest = paths.where(f"hops = {depth}").selectExpr("src", "dst AS via")
+        longest = paths.where(f"hops = {depth}").where(may_go_on).selectExpr("src", "dst AS via")
         onward = shortcuts.selectExpr("src AS via", "dst", f"hops + {depth} AS hops")
         extended = longest.join(onward, "via").where("src <> dst").drop("via")
         depth += stride
@@ -107,3 +112,43 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if measured["size"] <= _MAX_SHORTCUTS_PER_EDGE * edge_count:
             shortcuts, stride = paths, depth
     return paths
+
+
+def _hub(edges: DataFrame) -> object:
+    """The node with the most two-link paths across it, if those alone outnumber the edges; else None."""
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
+    degrees = summarize(ends, ["node"], outward="count_if(outgoing)", inward="count_if(NOT outgoing)")
+    crossings = "double(inward) * outward"
+    return degrees.selectExpr(f"IF(max({crossings}) > sum(outward), max_by(node, {crossings}), NULL)").first()[0]
+
+
+def reach_by_distance(edges: DataFrame, marked: DataFrame) -> DataFrame:
+    """How many other nodes lie at each shortest distance from each node: (src, hops, nodes, marked).
+
+    `marked` has the distinct nodes (column `dst`) that are also counted on their own.
+
+    Listing the paths across a hub would pair everything upstream of it with everything downstream. Instead,
+    each upstream node inherits the hub's counts per distance, and only the paths that avoid the hub are listed.
+    A target that is reached both ways is then taken out of the inherited counts and put at its true distance.
+    """
+    flags = marked.selectExpr("dst", "true AS is_marked")
+
+    def weighed(targets: DataFrame) -> DataFrame:
+        return lookup(targets, flags, ["dst"]).selectExpr("*", "1L AS nodes", "IF(is_marked, 1L, 0L) AS marked")
+
+    def totals(rows: DataFrame, *keys: str) -> DataFrame:
+        return summarize(rows, keys, nodes="sum(nodes)", marked="sum(marked)")
+
+    hub = _hub(edges)
+    if hub is None:
+        return totals(weighed(shortest_paths(edges)), "src", "hops")
+
+    paths = stack([shortest_paths(edges, hub), edges.selectExpr("src", "src AS dst", "0 AS hops").distinct()])
+    upstream = paths.where(F.col("dst") == hub).selectExpr("src", "hops AS to_hub")
+    downstream = paths.where(F.col("src") == hub).selectExpr("dst", "hops AS from_hub")
+    across = "to_hub + from_hub"
+    inherited = hand_to_each(upstream, totals(weighed(downstream), "from_hub")).selectExpr("*", f"{across} AS hops")
+    listed = weighed(lookup(lookup(paths, upstream, ["src"]), downstream, ["dst"])).selectExpr(
+        "src", f"stack(2, least(hops, {across}), nodes, marked, {across}, -nodes, -marked) AS (hops, nodes, marked)"
+    )
+    return totals(stack([inherited, listed]).where("hops > 0"), "src", "hops").where("nodes > 0")

@@ -27,9 +27,9 @@ def hand_to_each(owners: DataFrame, defaults: DataFrame) -> DataFrame:
     """Give every owner its own copy of each default row, as when global settings reach all environments.
 
     Owners are dealt into lanes and the defaults are copied once per lane, so the work is spread evenly
-    and neither side has to fit in memory.
+    and neither side has to fit in memory. The planner doesn't count the copies, so broadcasting is ruled out.
     """
     lanes = shuffle_partitions(owners.sparkSession)
     dealt = owners.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
     copied = defaults.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
-    return dealt.join(copied, "_lane").drop("_lane")
+    return dealt.join(copied.hint("merge"), "_lane").drop("_lane")

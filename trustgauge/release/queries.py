@@ -18,7 +18,7 @@ from trustgauge.release import config, gate, readiness, table_checks
 from trustgauge.runtime import checkpoint, run_together, scratch_location
 from trustgauge.sinks.warehouse import SCORECARD_TABLES
 from trustgauge.sources.requests import environments
-from trustgauge.sources.tables import REPORT_TIME, read_table
+from trustgauge.sources.tables import REPORT_TIME, read_table, table_location
 
 DEPLOYED_TABLES = (*SCORECARD_TABLES, "check_definitions", "check_statuses", "readiness_snapshots", "maturity_config")
 
@@ -92,6 +92,6 @@ def gate_from_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_tables(spark: SparkSession, folder: str, report_location: str | None = None) -> DataFrame:
     """Whether each table in each manifest exists among the folder's deployed tables and can be read."""
-    tables = {name: partial(read_table, spark, folder, name) for name in DEPLOYED_TABLES}
+    tables = {name: partial(spark.read.parquet, table_location(folder, name)) for name in DEPLOYED_TABLES}
     location = report_location or scratch_location(spark, "reports")
     return table_checks.validate_tables(_requests(spark, folder), tables, location).entries

@@ -108,8 +108,10 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose work is far larger than their input."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of shuffles that adaptive execution can't size: the session's, or else one machine's cores."""
+    context = spark.sparkContext
+    default = context.defaultParallelism if context.master.startswith("local") else 200
+    return int(spark.conf.get("spark.sql.shuffle.partitions", str(default)))
 
 
 @contextmanager

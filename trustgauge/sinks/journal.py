@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 from uuid import uuid4
 
@@ -17,6 +18,17 @@ _STAGED = "_staged"
 _SEALED = "_SEALED"
 
 
+def _stage(table: Table, rows: DataFrame, run: str) -> WorkFolder:
+    """Write `rows` where the table's readers don't see them yet."""
+    existed = table.folder.exists()
+    folder = WorkFolder(table.spark, f"{table.location}/{_STAGED}/{run}")
+    table.writer(rows).mode("append").parquet(folder.location)
+    # Without rows Spark still writes a file for the schema, which only a new table needs.
+    if existed and not table.partition_by and replace(table, location=folder.location).read().isEmpty():
+        folder.remove()
+    return folder
+
+
 class Journal:
     """Remembers which units of work, such as ingests or requests, have had their rows appended.
 
@@ -39,19 +51,15 @@ class Journal:
                 self._publish(run)
         if not self.done.folder.exists():
             return work
-        return lookup(work, self.done.read().select(self.key), [self.key], "left_anti")
+        # Narrowed to the offered units first, so that a small batch doesn't shuffle a long journal.
+        finished = self.done.read().join(work.select(self.key).distinct(), self.key, "left_semi")
+        return lookup(work, finished.select(self.key), [self.key], "left_anti")
 
     def append(self, units: DataFrame, **rows: DataFrame) -> None:
         """Append each named table's rows, creating the table if it is absent, and record `units` as done."""
         run = uuid4().hex
         writes = [(self.done, units)] + [(self.tables[name], frame) for name, frame in rows.items()]
-
-        def stage(table: Table, frame: DataFrame) -> WorkFolder:
-            folder = WorkFolder(table.spark, f"{table.location}/{_STAGED}/{run}")
-            table.writer(frame).mode("append").parquet(folder.location)
-            return folder
-
-        folders = run_together(self.done.spark, [partial(stage, *write) for write in writes])
+        folders = run_together(self.done.spark, [partial(_stage, table, frame, run) for table, frame in writes])
         folders[0].mark(_SEALED)
         self._publish(run)
         for folder in folders:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from trustgauge.functions.expressions import computed_once, let
+from trustgauge.functions.text import without_byte_order_mark
 
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 
@@ -30,7 +31,7 @@ def with_csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     lines are ignored; a missing cell or column reads as null.
     """
     others = [column for column in files.columns if column != "file_text"]
-    lines = r"array_remove(split(regexp_replace(file_text, r'^\uFEFF', ''), r'\r?\n'), '')"
+    lines = rf"array_remove(split({without_byte_order_mark('file_text')}, r'\r?\n'), '')"
     header = f"coalesce(transform({_cells('get(lines, 0)')}, name -> lower(name)), array())"
     places = ", ".join(f"CAST(array_position(header, '{column}') AS INT) AS {column}" for column in columns)
     record = ", ".join(f"get(cells, places.{column} - 1) AS {column}" for column in columns)

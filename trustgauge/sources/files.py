@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trustgauge.functions.expressions import computed_once
 from trustgauge.functions.json_text import elements_as_json, json_type, object_members
+from trustgauge.functions.text import without_byte_order_mark
 
 DEFINITION_KINDS = ("metrics", "datasets")
 
@@ -25,7 +26,7 @@ def read_files(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFram
             f"'{kind}' AS kind",
             f"IF({extension} = 'yml', 'yaml', {extension}) AS file_format",
             "path AS file_path",
-            "CAST(content AS STRING) AS file_text",
+            f"{without_byte_order_mark('string(content)')} AS file_text",
         )
     )
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trustgauge.runtime import session_settings
+from trustgauge.runtime import session_settings, shuffle_partitions
 from trustgauge.sinks.keyed_table import KeyedTable
 from trustgauge.sinks.table import Table
 
@@ -71,6 +71,7 @@ class StreamingJob:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(store).trigger(**trigger)
         settings = {key: self.spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions(self.spark))
         with session_settings(self.spark, settings):
             return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 

@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trustgauge.maturity.standing import checks_with_status, environment_scores
 from trustgauge.operators.groups import greatest_per_key
+from trustgauge.operators.joins import lookup
 from trustgauge.release.gate import decide
 from trustgauge.sinks.keyed_table import KeyedTable
+from trustgauge.sources.requests import environments
 from trustgauge.streaming.job import BatchLog, StreamingJob
 
 
@@ -33,8 +35,8 @@ class EnvironmentScores(StreamingJob):
         def rescore(changed: DataFrame, batch_id: int) -> None:
             known = self.newest_statuses.read()
             touched = changed if changed.where("env IS NULL").isEmpty() else known
-            environments = touched.select("env").dropna().distinct()
-            self.table.upsert(environment_scores(checks_with_status(known, environments, definitions)), batch_id)
+            checks = checks_with_status(known, touched.select("env").dropna().distinct(), definitions)
+            self.table.upsert(environment_scores(checks), batch_id)
 
         newest = greatest_per_key(statuses, ["env", "check_id"], ["updated_at", "status"])
         return self._start_upserts(newest, self.newest_statuses, rescore)
@@ -52,6 +54,7 @@ class GateDecisions(StreamingJob):
 
     def start(self, requests: DataFrame, config: DataFrame, snapshots: DataFrame) -> StreamingQuery:
         def store(batch: DataFrame, batch_id: int) -> None:
-            self.decisions.append(decide(batch, config, snapshots), batch_id)
+            relevant = lookup(snapshots, environments(batch), ["env"], "left_semi")
+            self.decisions.append(decide(batch, config, relevant), batch_id)
 
         return self._start(requests.where("job = 'gate'"), store)
