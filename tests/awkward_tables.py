@@ -66,6 +66,7 @@ _INVENTORY = [
     payload(dataset_id=" ", dataset_name="", domain_name=""),
     payload(None, dataset_id=5, dataset_name="undated", domain_name="ops"),
     payload(dataset_id="6", dataset_name="long gome", domain_name="ops"),
+    payload(dataset_id="7", dataset_name="a_older", domain_name="ops"),
 ]
 
 _RESPONSES = [

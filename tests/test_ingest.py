@@ -89,8 +89,7 @@ def test_compaction_keeps_every_row_and_survives_a_stop(spark, awkward_tables, t
 
     layout = queries.compact_payload_logs(spark, awkward_tables, str(tmp_path))
     assert_same_rows(layout, [{**day, "file_count": 1} for day in expected(awkward_tables, "log_day_sizes")])
-    for feed, log in read_feeds(spark, awkward_tables).items():
-        assert_same_rows(compacted.read().where(f"feed = '{feed}'").select(*log.columns), log)
+    assert_same_rows(compacted.feeds().stacked(), read_feeds(spark, awkward_tables).stacked())
 
 
 def test_compaction_splits_a_day_of_equal_rows_by_the_target_size(spark, tmp_path):

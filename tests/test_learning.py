@@ -35,7 +35,7 @@ def test_alert_risk_ranks_the_noisy_datasets_first(spark, sample_tables, tmp_pat
 def test_alert_risk_is_a_probability_even_if_no_dataset_was_ever_noisy(spark, awkward_tables):
     found = mapping(queries.predict_alert_risk(spark, awkward_tables), "dataset_name", "risk", "went_noisy")
     assert {name for name, (_, went_noisy) in found.items() if went_noisy} == {"a"}
-    assert found.keys() == {"a", "été", "undated", "long gome"}
+    assert found.keys() == {"a", "été", "undated", "long gome", "a_older"}
     assert all(0 <= risk <= 1 for risk, _ in found.values())
 
 

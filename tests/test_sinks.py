@@ -83,7 +83,7 @@ def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path, monkeyp
         wanted |= batch
         assert not table.upsert(rows.selectExpr("key", "-1 AS value"), "day/0")
         assert_same_rows(table.read(), [{"key": key, "value": value} for key, value in wanted.items()])
-    assert table.applied_batches() == [f"day/{number}" for number in range(7)]
+    assert list(table.applied_batches()) == [f"day/{number}" for number in range(7)]
 
 
 def test_an_existing_folder_is_never_taken_as_a_work_folder(spark, tmp_path):

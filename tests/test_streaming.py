@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import NOW, arrow_table, assert_same_rows, column, expected, payload, stop_at, write_tables
+from tests.support import NOW, TICK, arrow_table, assert_same_rows, column, expected, payload, stop_at, write_tables
 from trustgauge.sources.arrivals import read_stream, replay
 from trustgauge.sources.tables import FEED_TABLES, Feeds, read_table
 from trustgauge.streaming.alerts import AlertLifecycle, AlertMonitorMatches, AlertWindows
@@ -61,10 +61,10 @@ def test_the_result_is_right_after_every_batch_despite_restarts(spark, awkward_t
     job_class, streamed, static, result = JOBS[name]
     job = job_class(spark, str(tmp_path / "store"))
 
-    def catch_up():
+    def catch_up(as_of=NOW):
         streams = [read_stream(spark, str(tmp_path / table), table) for table in streamed]
         fixed = [read_table(spark, awkward_tables, table) for table in static]
-        inputs = [Feeds(*streams), *fixed, NOW] if job_class is DatasetScores else streams + fixed
+        inputs = [Feeds(*streams), *fixed, as_of] if job_class is DatasetScores else streams + fixed
         job.start(*inputs).awaitTermination()
 
     arrived = {table: [] for table in streamed}
@@ -80,6 +80,9 @@ def test_the_result_is_right_after_every_batch_despite_restarts(spark, awkward_t
 
     if job_class is AlertLifecycle:
         assert column(job.new_alerts.read(), "alert_id") == column(job.table.read(), "alert_id")
+    if job_class is DatasetScores:
+        with pytest.raises(ValueError, match="another location"):
+            catch_up(NOW + TICK)
     if job_class is ResponseLanding:
         failed = job.quarantine.read().select("ingest_id", "response_id", "feed", "reason")
         assert_same_rows(failed, expected(awkward_tables, "failed_responses"))

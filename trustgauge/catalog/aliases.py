@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from trustgauge.functions.expressions import computed_once
@@ -9,8 +11,11 @@ from trustgauge.functions.text import normalize_name
 from trustgauge.operators.graph import connected_components
 from trustgauge.operators.groups import summarize
 from trustgauge.operators.joins import lookup
+from trustgauge.plans.marts import DATASET_KEY, active_datasets, is_recent, with_score
+from trustgauge.quality.evidence import summarize_evidence
 from trustgauge.runtime import materialize
 from trustgauge.sources.payloads import ASSET
+from trustgauge.sources.tables import Feeds
 
 
 def alias_groups(assets: DataFrame) -> DataFrame:
@@ -30,3 +35,25 @@ def alias_groups(assets: DataFrame) -> DataFrame:
     labels = materialize(connected_components(materialize(links)))
     groups = summarize(labels, ["component"], group_name="min(node)", group_size="count(*)")
     return lookup(labels, groups, ["component"]).selectExpr("node AS dataset_name", "group_name", "group_size")
+
+
+def scores_across_aliases(feeds: Feeds, inventory: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each dataset that has other names, with its score and the score from the evidence under all of them."""
+    recent = feeds._replace(alerts=feeds.alerts.where(is_recent(as_of)))
+    evidence = summarize_evidence(recent).withColumnRenamed("alert_count", "alert_count_7d")
+    members = materialize(lookup(alias_groups(feeds.assets).where("group_size > 1"), evidence, ["dataset_name"]))
+    pooled = summarize(
+        members,
+        ["group_name"],
+        monitor_count="sum(monitor_count)",
+        alert_count_7d="sum(alert_count_7d)",
+        listing="max(listing)",
+    )
+
+    def scored(rows: DataFrame, prefix: str, *keys: str) -> DataFrame:
+        scores = with_score(rows.selectExpr("*", "listing.*"))
+        return scores.selectExpr(*keys, f"dataset_score AS {prefix}_score", f"dataset_status AS {prefix}_status")
+
+    alone, merged = scored(members, "dataset", "dataset_name", "group_name"), scored(pooled, "merged", "group_name")
+    both = lookup(alone, merged, ["group_name"])
+    return lookup(active_datasets(inventory).selectExpr(*DATASET_KEY).distinct(), both, ["dataset_name"], "inner")

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from trustgauge.catalog import aliases, lineage, versions
-from trustgauge.sources.tables import REPORT_TIME, read_table
+from trustgauge.sources.tables import REPORT_TIME, read_feeds, read_table
 
 
 def asset_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,6 +20,12 @@ def dataset_alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     return aliases.alias_groups(read_table(spark, folder, "asset_payloads"))
 
 
+def alias_adjusted_scores(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+    """What each critical dataset with other names would score if the evidence under those counted too."""
+    inventory = read_table(spark, folder, "dataset_inventory")
+    return aliases.scores_across_aliases(read_feeds(spark, folder), inventory, as_of)
+
+
 def lineage_alert_impact(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """Everything that a recent critical alert may have tainted."""
     assets, alerts = (read_table(spark, folder, name) for name in ("asset_payloads", "alert_payloads"))

@@ -9,12 +9,14 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The same moment in UTC. One without a zone is taken to be in UTC already."""
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
 def instant(moment: datetime | None) -> str:
-    """A timestamp literal, or the time of the query for None. A moment without a zone is in UTC."""
-    if moment is None:
-        return "current_timestamp()"
-    zoned = moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
-    return f"TIMESTAMP '{zoned.isoformat()}'"
+    """A timestamp literal, or the time of the query for None."""
+    return "current_timestamp()" if moment is None else f"TIMESTAMP '{in_utc(moment).isoformat()}'"
 
 
 def midnight(day: date) -> str:

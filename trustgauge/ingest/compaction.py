@@ -51,10 +51,7 @@ class CompactedLogs:
         """Write a new generation. Each day gets as many tasks, and so files, as its size calls for."""
         if target_file_bytes < 1:
             raise ValueError("the target file size must be positive")
-        rows = stack(
-            log.selectExpr("*", f"'{feed}' AS feed", f"{utc_date('ingested_at')} AS ingest_date")
-            for feed, log in feeds.items()
-        )
+        rows = feeds.stacked().selectExpr("*", f"{utc_date('ingested_at')} AS ingest_date")
         files = f"least(greatest(ceil(payload_bytes / {int(target_file_bytes)}), 1), row_count)"
         planned = _day_sizes(rows).selectExpr(*_DAY, "row_count", f"{files} AS files")
         first_file = "sum(files) OVER (ORDER BY feed, ingest_date) - files AS first_file"
@@ -81,6 +78,10 @@ class CompactedLogs:
             raise FileNotFoundError(f"no compacted logs at {self.location}")
         return self._read_generation(checked[-1])
 
+    def feeds(self) -> Feeds:
+        """The newest checked generation in the shape that the scorecard reads."""
+        return Feeds.split(self.read())
+
     def layout(self) -> DataFrame:
         """The rows, bytes and files of each stored feed and day."""
         rows = self.read().selectExpr("*", "_metadata.file_path AS file_path")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from trustgauge.functions.expressions import computed_once, let
 from trustgauge.functions.json_text import object_members, outlined_type, skeleton
 from trustgauge.functions.times import utc_date
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.groups import summarize
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import checkpoint
 from trustgauge.sources.payloads import named_rows
@@ -22,10 +22,7 @@ def key_profile(feeds: Feeds) -> DataFrame:
 
     Rows are first counted by their skeleton, of which a feed has few, and only the skeletons are parsed.
     """
-    rows = stack(
-        log.selectExpr(f"'{feed}' AS feed", "ingested_at", f"{skeleton('payload')} AS skeleton")
-        for feed, log in feeds.items()
-    )
+    rows = feeds.stacked().selectExpr("feed", "ingested_at", f"{skeleton('payload')} AS skeleton")
     skeletons = summarize(
         rows, ["feed", "skeleton"], row_count="count(*)", first_seen="min(ingested_at)", last_seen="max(ingested_at)"
     )

@@ -79,8 +79,7 @@ def single_records(parsed: DataFrame) -> DataFrame:
 
 def log_rows(parsed: DataFrame) -> Feeds:
     """What parsed responses add to each raw log. A record is stamped with the time that it was fetched."""
-    records = single_records(parsed).selectExpr("feed", "fetched_at AS ingested_at", "payload")
-    return Feeds(*(records.where(f"feed = '{feed}'").drop("feed") for feed in Feeds._fields))
+    return Feeds.split(single_records(parsed).withColumnRenamed("fetched_at", "ingested_at"))
 
 
 def unwrap_responses(responses: DataFrame) -> DataFrame:

@@ -59,8 +59,7 @@ class ScreenedLogs:
         return self._read("quarantine").select("feed", "ingested_at", "payload", "reason")
 
     def clean(self) -> Feeds:
-        rows = self._read("clean")
-        return Feeds(*(rows.where(f"feed = '{feed}'").select("ingested_at", "payload") for feed in Feeds._fields))
+        return Feeds.split(self._read("clean"))
 
     def counts(self) -> DataFrame:
         """The number of quarantined rows per feed and reason."""

@@ -38,8 +38,9 @@ def stated_share(text: str) -> str:
 def derive_statuses(evidence_requests: DataFrame, definitions: DataFrame) -> DataFrame:
     """Pass, Partial or Fail for each check of every environment that has made an evidence request.
 
-    The rows have the status log's columns, followed by the figures behind the verdict. They are dated at
-    the environment's last request. Dry runs count as evidence; a check without any evidence fails.
+    The rows have the status log's columns, followed by the figures behind the verdict. They are dated just
+    after the environment's last request, so in the log they supersede its placeholders. Dry runs count as
+    evidence; a check without any evidence fails.
     """
     accepted = evidence_requests.where("problem IS NULL")
     records = accepted.selectExpr("env", "updated_at", "updated_by", "inline(records)")
@@ -52,7 +53,7 @@ def derive_statuses(evidence_requests: DataFrame, definitions: DataFrame) -> Dat
         newest, ["env", "check_id"], assessors="count(*)", found_share="double(avg(CAST(share AS DECIMAL(7, 6))))"
     )
 
-    environments = summarize(evidence_requests, ["env"], updated_at="max(updated_at)")
+    environments = summarize(evidence_requests, ["env"], updated_at="max(updated_at) + INTERVAL 1 MICROSECOND")
     required_share = f"round(nvl({stated_share('pass_criteria')}, 1D), 6)"
     required = definitions.selectExpr("check_id", f"{required_share} AS required_share")
     status = f"""

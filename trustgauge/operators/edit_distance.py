@@ -57,7 +57,7 @@ def similar_texts(wanted: DataFrame, offered: DataFrame) -> DataFrame:
         return stack([short, long]).withColumnRenamed("text", name)
 
     # The planner can't see that keys outnumber texts by hundreds, and would broadcast them on a low guess.
-    pairs = keyed(offered, MAX_EDITS, "offered").join(keyed(wanted, 0, "wanted").hint("shuffle_hash"), "key")
+    pairs = keyed(offered, MAX_EDITS, "offered").join(keyed(wanted, 0, "wanted").hint("merge"), "key")
     return (
         pairs.selectExpr("wanted", "offered", "levenshtein(wanted, offered) AS distance")
         .where(f"distance <= {MAX_EDITS}")

@@ -16,6 +16,7 @@ from trustgauge.sinks.table import Table
 
 _STAGED = "_staged"
 _SEALED = "_SEALED"
+_COMPLETED = "_COMPLETED"
 
 
 def _stage(table: Table, rows: DataFrame, run: str) -> WorkFolder:
@@ -47,8 +48,10 @@ class Journal:
         """Complete any stopped run, then return the rows of `work` whose unit is still to do."""
         staged = self.done.folder / _STAGED
         for run in staged.names():
-            if (staged / run).has_mark(_SEALED):
+            stopped = staged / run
+            if stopped.has_mark(_SEALED) and not stopped.has_mark(_COMPLETED):
                 self._publish(run)
+                stopped.mark(_COMPLETED)
         if not self.done.folder.exists():
             return work
         # Narrowed to the offered units first, so that a small batch doesn't shuffle a long journal.

@@ -53,25 +53,25 @@ class KeyedTable:
         changed = changed.selectExpr(*base.columns)
         return stack([changed, lookup(base, changed, self.keys, "left_anti")]) if snapshot else changed
 
-    def applied_batches(self) -> list[str]:
-        """The names of the batches that the table holds, oldest first."""
-        return [unquote(marker.partition("-")[2]) for marker in self._markers().names()]
+    def applied_batches(self) -> dict[str, int]:
+        """The batches that the table holds, oldest first, each with the version that it wrote."""
+        markers = (marker.split("-", 1) for marker in self._markers().names())
+        return {unquote(batch): int(version) for version, batch in markers}
 
     def read(self) -> DataFrame:
-        newest = len(self.applied_batches())
+        newest = max(self.applied_batches().values(), default=0)
         return self._combined(newest - newest % self.snapshot_every, newest)
 
     def changes(self, batch: str | int) -> DataFrame:
         """The rows that an applied batch wrote."""
-        version = self.applied_batches().index(str(batch)) + 1
-        return self.spark.read.schema(self.schema).parquet(self._path("changes", version))
+        return self.spark.read.schema(self.schema).parquet(self._path("changes", self.applied_batches()[str(batch)]))
 
     def upsert(self, rows: DataFrame, batch: str | int) -> bool:
         """Insert or replace `rows`, one per key. A batch that is already applied is skipped, giving False."""
         applied = self.applied_batches()
         if str(batch) in applied:
             return False
-        version = len(applied) + 1
+        version = max(applied.values(), default=0) + 1
         changed = align_to_schema(rows, StructType.fromDDL(self.schema))
         changed.write.mode("overwrite").parquet(self._path("changes", version))
         if version % self.snapshot_every == 0:

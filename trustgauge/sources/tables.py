@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trustgauge.operators.groups import stack
 from trustgauge.sources.schemas import INPUT_TABLES
 
 # The clock of the named queries unless they are given another. A fixed one makes their results repeatable.
@@ -23,6 +24,15 @@ class Feeds(NamedTuple):
     alerts: DataFrame
     assets: DataFrame
 
+    @classmethod
+    def split(cls, rows: DataFrame) -> Feeds:
+        """The logs in a frame that tells them apart by the column `feed`."""
+        return cls(*(rows.where(f"feed = '{feed}'").select("ingested_at", "payload") for feed in cls._fields))
+
+    def stacked(self) -> DataFrame:
+        """All three logs as one frame with the column `feed`."""
+        return stack(log.selectExpr("ingested_at", "payload", f"'{feed}' AS feed") for feed, log in self.items())
+
     def items(self) -> Iterator[tuple[str, DataFrame]]:
         return zip(self._fields, self)
 

@@ -7,6 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trustgauge.filesystem import Folder
+from trustgauge.functions.times import in_utc
 from trustgauge.operators.joins import lookup
 from trustgauge.plans import marts
 from trustgauge.quality.evidence import evidence_table, summarize_evidence
@@ -42,7 +44,15 @@ class DatasetScores(StreamingJob):
             dataset_id STRING, dataset_name STRING, domain_name STRING, dataset_score DOUBLE, dataset_status STRING"""
         return self._keyed_table("dataset_scores", schema, *marts.DATASET_KEY)
 
+    def _hold_to(self, as_of: datetime) -> None:
+        """Refuse a restart with another report time: the alerts counted so far were chosen by the first."""
+        recorded, wanted = Folder(self.spark, f"{self.location}/report_time"), f"{as_of:%Y%m%dT%H%M%S%fZ}"
+        if recorded.names() not in ([], [wanted]):
+            raise ValueError(f"{self.location} keeps the scores as of {recorded.names()[0]}; use another location")
+        recorded.mark(wanted)
+
     def start(self, feeds: Feeds, inventory: DataFrame, as_of: datetime) -> StreamingQuery:
+        self._hold_to(in_utc(as_of))
         datasets = materialize(marts.active_datasets(inventory).selectExpr(*marts.DATASET_KEY).distinct())
         recent = feeds._replace(alerts=feeds.alerts.where(marts.is_recent(as_of)))
         evidence = evidence_table(self.spark, self.location)
