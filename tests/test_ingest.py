@@ -36,7 +36,7 @@ def test_a_restarted_ingest_stores_every_record_once(spark, awkward_tables, tmp_
     with pytest.raises(Stop):
         ingest(responses, store)
     ingest(responses, store)
-    assert mapping(ingest(responses, store).counts, "ingest_id", "ok") == {2: False, 3: False, 4: False}
+    assert_same_rows(ingest(responses, store).counts, expected(awkward_tables, "ingest_feeds"))
 
     stored = [
         (feed, row["ingested_at"], json.loads(row["payload"]))

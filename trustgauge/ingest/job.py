@@ -20,6 +20,9 @@ from trustgauge.sources.schemas import PAYLOADS
 from trustgauge.sources.tables import FEED_TABLES, table_location
 
 _TABLE_NAMES = {**FEED_TABLES, "seed": "quality_seed"}
+_COUNTS = """
+    ingest_id BIGINT NOT NULL, ok BOOLEAN, monitor_count BIGINT, alert_count BIGINT, asset_count BIGINT,
+    seed_count BIGINT"""
 
 
 @dataclass(frozen=True)
@@ -44,7 +47,7 @@ class RawStore:
 
 
 class IngestReport(NamedTuple):
-    """`counts` has a row per ingest that the run took up, and `failures` a row per failed response."""
+    """`counts` has a row per ingest, whichever run stored it, and `failures` a row per failed response."""
 
     counts: DataFrame
     failures: DataFrame
@@ -72,14 +75,14 @@ def ingest(responses: DataFrame, store: RawStore) -> IngestReport:
     `responses` must hold whole ingests. One with a failed response writes nothing, is reported, and is
     tried again by the next run.
     """
-    done = Table(store.spark, f"{store.location}/journals/ingests", "ingest_id BIGINT NOT NULL")
+    done = Table(store.spark, f"{store.location}/journals/ingests", _COUNTS)
     journal = Journal(done, "ingest_id", store.tables)
 
     parsed = checkpoint(parse_responses(journal.pending(responses.where("ingest_id IS NOT NULL"))))
     sound = sound_ingests(parsed)
     seed = checkpoint(quality_seed(sound))
-    failures = failed_responses(parsed)
+    counts, failures = ingest_counts(parsed, seed), failed_responses(parsed)
 
     write_report(failures, f"{store.location}/reports", "failed_ingests")
-    journal.append(sound.select("ingest_id").distinct(), **log_rows(sound)._asdict(), seed=seed_payloads(seed))
-    return IngestReport(ingest_counts(parsed, seed), failures)
+    journal.append(counts.where("ok"), **log_rows(sound)._asdict(), seed=seed_payloads(seed))
+    return IngestReport(stack([journal.finished(responses), counts.where("NOT ok")]), failures)

@@ -84,18 +84,19 @@ def derive_statuses_from_evidence(spark: SparkSession, folder: str) -> DataFrame
 
 
 def evaluate_maturity(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Run every requested evaluation, and give each run's score, verdict and reasons."""
+    """Run every requested evaluation, and give the stored history of scores, verdicts and reasons."""
     checks = _checks(spark, folder)
     store = MaturityStore.scratch(spark, folder, "check_statuses")
-    return jobs.evaluate(_requests(spark, folder), store, checks, as_of).results
+    jobs.evaluate(_requests(spark, folder), store, checks, as_of)
+    return store.table("run_results").read()
 
 
 def post_deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Run the baseline loads, evidence loads and evaluations over one log, and give each run's verdict."""
+    """Run the baseline loads, evidence loads and evaluations over one log, and give the stored verdicts."""
     checks = _checks(spark, folder)
     store = MaturityStore.scratch(spark, folder, "check_statuses")
-    evaluation = jobs.post_deploy(_requests(spark, folder), _files(spark, folder), store, checks, as_of)
-    return evaluation.results.drop("commit_sha", "details_json")
+    jobs.post_deploy(_requests(spark, folder), _files(spark, folder), store, checks, as_of)
+    return store.table("run_results").read().drop("commit_sha", "details_json")
 
 
 def check_results(spark: SparkSession, folder: str) -> DataFrame:

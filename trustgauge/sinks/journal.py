@@ -52,11 +52,11 @@ class Journal:
             if stopped.has_mark(_SEALED) and not stopped.has_mark(_COMPLETED):
                 self._publish(run)
                 stopped.mark(_COMPLETED)
-        if not self.done.folder.exists():
-            return work
-        # Narrowed to the offered units first, so that a small batch doesn't shuffle a long journal.
-        finished = self.done.read().join(work.select(self.key).distinct(), self.key, "left_semi")
-        return lookup(work, finished.select(self.key), [self.key], "left_anti")
+        return lookup(work, self.finished(work).select(self.key), [self.key], "left_anti")
+
+    def finished(self, work: DataFrame) -> DataFrame:
+        """What the journal has recorded about the units of `work`. A small batch doesn't shuffle a long journal."""
+        return self.done.read().join(work.select(self.key).distinct(), self.key, "left_semi")
 
     def append(self, units: DataFrame, **rows: DataFrame) -> None:
         """Append each named table's rows, creating the table if it is absent, and record `units` as done."""

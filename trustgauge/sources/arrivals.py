@@ -25,7 +25,7 @@ def _as_several_files(spark: SparkSession, folder: str, table: str, batches: int
     """A folder with the table's rows, and its files. Only a table of too few files is copied to get one."""
     rows = read_table(spark, folder, table)
     location = table_location(folder, table)
-    if len(rows.inputFiles()) < batches:
+    if len(rows.inputFiles()) < max(batches, 2):
         location = scratch_location(spark, table)
         rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)).write.parquet(location)
         rows = read_location(spark, location, table)

@@ -63,5 +63,5 @@ def single_row(spark: SparkSession) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, with the columns of a DDL schema."""
-    return spark.range(0).selectExpr(f"inline(from_json('[]', 'ARRAY<STRUCT<{schema}>>'))")
+    """No rows, with the columns of a DDL schema. The optimiser knows that, and drops any join with it."""
+    return single_row(spark).selectExpr(f"CAST(NULL AS STRUCT<{schema}>) AS nothing").select("nothing.*").limit(0)
