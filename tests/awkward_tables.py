@@ -29,6 +29,10 @@ _MONITORS = [
     payload(ago(days=14), id=3, dataset_name=None, dataset="ÉTÉ"),
     payload(NOW + TICK, id=4, dataset_name="", dataset="b"),
     payload(dataset_name=0, dataset=12),
+    payload(ago(days=2), id=5, dataset="a_older", kind="freshness", every_minutes=15),
+    payload(id=5, dataset="a_older", kind="freshness", every_minutes=15, active=False),
+    payload(id=6, dataset="a_older", kind="Freshness", every_minutes="61"),
+    payload(None, id=7, dataset="undated", kind="freshness", every_minutes=1440),
     payload(dataset_name="\tc\u00a0"),
 ]
 
@@ -62,11 +66,12 @@ _INVENTORY = [
     payload(dataset_id="1", dataset_name="a", domain_name="sales", business_owner="bob", criticality="L"),
     payload(dataset_id="2", dataset_name="a", domain_name="Sales", is_active="junk", technical_owner=""),
     payload(dataset_id="3", dataset_name="été", contains_pii="yes", is_active=1),
+    payload(dataset_id="8", dataset_name="été", sla_freshness="weekly"),
     payload(dataset_id="4", dataset_name="b", domain_name="sales", is_active="N"),
     payload(dataset_id=" ", dataset_name="", domain_name=""),
-    payload(None, dataset_id=5, dataset_name="undated", domain_name="ops"),
+    payload(None, dataset_id=5, dataset_name="undated", domain_name="ops", sla_freshness="daily"),
     payload(dataset_id="6", dataset_name="long gome", domain_name="ops"),
-    payload(dataset_id="7", dataset_name="a_older", domain_name="ops"),
+    payload(dataset_id="7", dataset_name="a_older", domain_name="ops", sla_freshness=" Hourly"),
 ]
 
 _RESPONSES = [

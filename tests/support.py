@@ -17,6 +17,7 @@ from trustgauge.sources.tables import REPORT_TIME, Feeds
 
 NOW = REPORT_TIME
 TICK = timedelta(microseconds=1)
+JSON_COLUMNS = {"unwrap_responses": "payload", "evaluate_maturity": "details_json", "scorecard_results": "details_json"}
 
 
 class Stop(Exception):
@@ -124,6 +125,16 @@ def assert_same_rows(actual, wanted):
     assert left == right, f"unexpected: {list(left - right)[:3]}\nmissing: {list(right - left)[:3]}"
 
 
+def assert_matches_sql(actual, folder, name):
+    """The `records` of a named query are those of its SQL. JSON that the query writes is compared by value."""
+    wanted = expected(folder, name)
+    if text := JSON_COLUMNS.get(name):
+        for row in actual + wanted:
+            row[text] = json.dumps(json.loads(row[text]), sort_keys=True)
+    assert wanted, "the tables don't exercise this query"
+    assert_same_rows(actual, wanted)
+
+
 def edit_distance(left, right):
     costs = list(range(len(right) + 1))
     for row, letter in enumerate(left, 1):

@@ -8,7 +8,7 @@ import pytest
 from tests.support import NOW, assert_same_rows, column, edit_distance, expected, feeds, frame, payload, records
 from trustgauge.alerts.queries import approx_alert_delay_quantiles
 from trustgauge.ingest.queries import approx_feed_cardinality
-from trustgauge.operators.groups import stack
+from trustgauge.operators.groups import union_all
 from trustgauge.plans import marts
 from trustgauge.plans.queries import quality_360
 from trustgauge.quality import queries, reports
@@ -69,5 +69,5 @@ def test_the_audit_sample_has_exact_sizes_and_weights(spark, tables):
 def test_every_dataset_is_equally_likely_to_be_audited(spark):
     inventory = frame(spark, [payload(dataset_id=str(number)) for number in range(4)])
     profiles = materialize(marts.quality_360(feeds(spark), inventory, NOW))
-    drawn = Counter(column(stack(reports.audit_sample(profiles, seed, 2) for seed in range(40)), "dataset_id"))
+    drawn = Counter(column(union_all(reports.audit_sample(profiles, seed, 2) for seed in range(40)), "dataset_id"))
     assert len(drawn) == 4 and all(10 <= times <= 30 for times in drawn.values())

@@ -5,12 +5,15 @@ import random
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, records
 from trustgauge.functions import json_text, text, times
-from trustgauge.functions.expressions import literal
+from trustgauge.functions.columns import constant
 from trustgauge.functions.scores import score_band
+from trustgauge.functions.sql_text import quote_text
 from trustgauge.runtime import session_settings
+from trustgauge.sources.payloads import Field
 
 TYPE_NAMES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
@@ -19,7 +22,7 @@ TYPE_NAMES = {dict: "object", list: "array", str: "string", int: "number", float
 def evaluate(spark, request):
     def over(expression, values):
         rows = frame(spark, [{"x": value} for value in values], "x STRING")
-        return [row["result"] for row in records(rows.selectExpr(f"{expression} AS result"))]
+        return [row["result"] for row in records(rows.select(expression.alias("result")))]
 
     with session_settings(spark, {"spark.sql.ansi.enabled": request.param}):
         yield over
@@ -53,8 +56,8 @@ def test_validity_agrees_with_a_strict_parser(evaluate):
     types = list(map(strict_type, documents))
     is_object = [kind == "object" for kind in types]
     assert evaluate(json_text.json_type("x"), documents) == types
-    assert evaluate(f"{json_text.object_fields('x', ['a'])} IS NOT NULL", documents) == is_object
-    assert evaluate(f"{json_text.object_members(json_text.skeleton('x'))} IS NOT NULL", documents) == is_object
+    assert evaluate(json_text.object_fields("x", ["a"]).isNotNull(), documents) == is_object
+    assert evaluate(json_text.object_members(json_text.skeleton("x")).isNotNull(), documents) == is_object
 
 
 def test_fields_are_read_as_text(evaluate):
@@ -68,7 +71,7 @@ def test_fields_are_read_as_text(evaluate):
         '{"a": 1}, {"a": 2}]': None,
         None: None,
     }
-    first = json_text.first_field(json_text.object_fields("x", "ab"), "ab")
+    first = Field("a", "b").read(json_text.object_fields("x", "ab"))
     assert evaluate(first, cases) == list(cases.values())
 
 
@@ -78,6 +81,15 @@ def test_elements_keep_their_json_type(evaluate):
     assert list(map(json.loads, found)) == elements
 
 
+def test_a_string_never_passes_for_an_object_or_an_array(evaluate):
+    lists = ['[{"a": 1}, {}]', '[{"a": 1}, "{}"]', '["\\u007B}"]', '[{"a": "{}"}]', "[{}, null]", "[]"]
+    found = evaluate(json_text.elements_as_json("x"), lists)
+    assert [list(map(json.loads, elements)) for elements in found] == list(map(json.loads, lists))
+
+    objects = {'{"a": []}': True, '{"a": ["["]}': True, '{"a": "[]"}': False, '{"a": "\\u005b]"}': False}
+    assert evaluate(json_text.holds_array("x", json_text.object_fields("x", "a"), "a"), objects) == [*objects.values()]
+
+
 def test_truthiness_is_that_of_the_value_not_its_text(evaluate):
     values = [None, False, 0, 0.0, -0.0, "", [], {}, True, "false", "0", "[]", "{}", 0.1, [0], " "]
     truthy = json_text.is_truthy("x", json_text.object_fields("x", "a"), "a")
@@ -93,7 +105,11 @@ def test_truthiness_is_that_of_the_value_not_its_text(evaluate):
         (text.parse_flag_or_false, {None: False, "junk": None, "1": True}),
         (text.parse_decimal, {" -1.5e1 ": -15, "+7": 7, "NaN": None, "1d": None, "0x1": None, "1\n": None, "": None}),
         (text.normalize_status, {"PASSED": "Pass", "partially": "Partial", "fail": "Fail", None: "Unknown"}),
-        (lambda x: score_band(f"double({x})"), {"90": "Green", "89.99": "Yellow", "74.99": "Red", None: "Red"}),
+        (text.is_blank, {None: True, "": True, text.WHITE_SPACE: True, " x ": False, "\u200b": False, "\x1f": False}),
+        (
+            lambda x: score_band(F.col(x).cast("double")),
+            {"90": "Green", "89.99": "Yellow", "74.99": "Red", None: "Red"},
+        ),
         (
             times.parse_utc_second,
             {
@@ -111,4 +127,5 @@ def test_text_rules(evaluate, rule, cases):
 
 def test_literals_survive_the_sql_parser(evaluate):
     awkward = "it's \\n ${spark.app.name} \n\u00a0 é 😀 %_ {}"
-    assert evaluate(literal(awkward), [""]) == [awkward]
+    assert evaluate(F.expr(quote_text(awkward)), [""]) == [awkward]
+    assert evaluate(constant([awkward, None], "ARRAY<STRING>"), [""]) == [[awkward, None]]

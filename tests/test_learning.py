@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
+from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.support import ago, assert_same_rows, column, expected, frame, mapping, payload, report, write_tables
 from trustgauge.learning import alert_risk, domains, queries, severity
@@ -18,7 +18,7 @@ def lead_over_guessing(pairs):
     return (sum(known == predicted for known, predicted in pairs) - commonest) / len(pairs)
 
 
-def test_alert_risk_ranks_the_noisy_datasets_first(spark, sample_tables, tmp_path):
+def test_alert_risk_ranks_the_noisy_datasets_first(spark, sample_tables, tmp_path, monkeypatch):
     outcomes = queries.predict_alert_risk(spark, sample_tables, store_location=str(tmp_path))
     noisy, calm = (np.array(column(outcomes.where(side), "risk")) for side in ("went_noisy", "NOT went_noisy"))
     area = (np.sign(noisy[:, None] - calm[None, :]).mean() + 1) / 2
@@ -31,6 +31,9 @@ def test_alert_risk_ranks_the_noisy_datasets_first(spark, sample_tables, tmp_pat
         again = mapping(alert_risk.predict(model, activity), "dataset_name", "risk")
         assert again == pytest.approx(mapping(outcomes, "dataset_name", "risk"), abs=1e-9)
 
+    monkeypatch.delattr(alert_risk, "train")
+    assert_same_rows(queries.predict_alert_risk(spark, sample_tables, saved_model=str(tmp_path / "model")), outcomes)
+
 
 def test_alert_risk_is_a_probability_even_if_no_dataset_was_ever_noisy(spark, awkward_tables):
     found = mapping(queries.predict_alert_risk(spark, awkward_tables), "dataset_name", "risk", "went_noisy")
@@ -39,13 +42,13 @@ def test_alert_risk_is_a_probability_even_if_no_dataset_was_ever_noisy(spark, aw
     assert all(0 <= risk <= 1 for risk, _ in found.values())
 
 
-def test_severity_beats_guessing_on_the_held_out_week(spark, sample_tables, tmp_path):
+def test_severity_beats_guessing_on_the_held_out_week(spark, sample_tables, tmp_path, monkeypatch):
     graded = queries.infer_alert_severity(spark, sample_tables, store_location=str(tmp_path))
     lead = lead_over_guessing(graded.where("held_out").select("known_severity", "predicted_severity").collect())
     [quality] = report(tmp_path, "held_out_quality")
     assert lead >= 0.2 and lead == pytest.approx(quality["accuracy"] - quality["commonest_share"])
-    examples = severity.alert_examples(read_table(spark, sample_tables, "alert_payloads"), CUTOFF)
-    assert_same_rows(severity.predict(NaiveBayesModel.load(str(tmp_path / "model")), examples), graded)
+    monkeypatch.delattr(severity, "train")
+    assert_same_rows(queries.infer_alert_severity(spark, sample_tables, saved_model=str(tmp_path / "model")), graded)
 
 
 def test_severity_learns_only_from_dated_rows_before_the_cutoff(spark, tmp_path):

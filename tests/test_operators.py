@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ago, assert_same_rows, edit_distance, final_plan, frame, mapping, records
-from trustgauge.operators import graph, timeline
+from trustgauge.alerts.queries import alerts_with_owner
+from trustgauge.operators import graph, reach, timeline
 from trustgauge.operators.edit_distance import similar_texts
-from trustgauge.operators.groups import number_rows, rank_by_score, summarize, top_per_key
+from trustgauge.operators.groups import number_rows, rank_by_score, top_per_key
 from trustgauge.operators.joins import hand_to_each, lookup
 from trustgauge.runtime import session_settings
 
@@ -24,7 +25,7 @@ SMALL_SKEW_LIMITS = {
 def test_lookup_splits_a_hot_key_even_against_a_fresh_aggregate(spark):
     rows = spark.range(0, 90_000, 1, 16).selectExpr("id", "IF(id < 30000, NULL, id) AS key")
     with session_settings(spark, SMALL_SKEW_LIMITS):
-        joined = lookup(rows, summarize(rows, ["key"], size="count(*)"), ["key"]).selectExpr("sum(size)", "sum(id)")
+        joined = lookup(rows, rows.groupBy("key").count(), ["key"]).selectExpr("sum(count)", "sum(id)")
         assert "skew=true" in final_plan(joined)
         assert joined.first()[0] == 30_000**2 + 60_000
 
@@ -35,7 +36,8 @@ def test_every_owner_gets_every_default(spark):
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark):
-    top = top_per_key(spark.range(0, 1000, 1, 4).selectExpr("id", "id < 900 AS key"), ["key"], "id DESC", 2, "place")
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "id < 900 AS key")
+    top = top_per_key(rows, ["key"], [F.desc("id")], 2, "place")
     assert mapping(top, "id", "place") == {899: 1, 898: 2, 999: 1, 998: 2}
     assert "Partial" in final_plan(top).rpartition("WindowGroupLimit")[2]
 
@@ -94,10 +96,14 @@ def test_as_of_join_equals_a_search_of_the_whole_history(spark):
 
     log = frame(spark, history, "key STRING, at TIMESTAMP, value INT")
     rows = frame(spark, asked, "key STRING, at TIMESTAMP")
-    joined = timeline.as_of_join(rows, log, "key", "at", fallback=log.where("key = '*'").drop("key"))
+    joined = timeline.as_of_join_with_fallback(rows, log.replace("*", None), "key", "at")
     assert_same_rows(joined, [{**row, "value": in_force(**row)} for row in asked])
 
 
+def test_an_as_of_join_reads_its_history_once(spark, small_tables):
+    assert final_plan(alerts_with_owner(spark, small_tables)).count("from_json") == 1
+
+
 def distances(edges, start):
     onward = defaultdict(set)
     for source, target in edges:
@@ -114,6 +120,16 @@ def random_edges(nodes, count):
     return sorted({tuple(chance.sample(range(nodes), 2)) for _ in range(count)})
 
 
+def star(hub, upstream, downstream):
+    return [(node, hub) for node in upstream] + [(hub, node) for node in downstream]
+
+
+THREE_HUBS = [
+    *star(200, range(0, 35), [*range(60, 80), 201]),
+    *star(201, range(25, 55), range(75, 100)),
+    *star(202, [*range(50, 60), 99], [*range(80, 125), 3]),
+]
+
 GRAPHS = {
     "sparse": random_edges(120, 110),
     "dense": random_edges(90, 200),
@@ -122,6 +138,7 @@ GRAPHS = {
     "hub with bypasses and cycles": sorted(
         {*random_edges(120, 130), *((node, 0) for node in range(1, 40)), *((0, node) for node in range(30, 60))}
     ),
+    "three hubs in a cycle": sorted({*random_edges(120, 60), *THREE_HUBS}),
 }
 
 
@@ -159,15 +176,27 @@ def test_reach_by_distance(spark, edges):
     for source in {source for source, _ in edges}:
         for target, hops in distances(edges, source).items():
             rings[source, hops].append(target in marked)
-    found = graph.reach_by_distance(edge_table(spark, edges), frame(spark, [{"dst": n} for n in marked], "dst INT"))
+    found = reach.reach_by_distance(edge_table(spark, edges), frame(spark, [{"dst": n} for n in marked], "dst INT"))
     assert_same_rows(found.collect(), [(*key, len(ring), sum(ring)) for key, ring in rings.items() if key[1]])
 
 
 def test_the_pairs_across_a_hub_are_counted_without_being_listed(spark):
     side = 50_000
     edges = spark.range(1, 2 * side + 1).selectExpr(f"IF(id > {side}, 0, id) AS src", f"IF(id > {side}, id, 0) AS dst")
-    reach = graph.reach_by_distance(edges, spark.range(0).toDF("dst"))
-    assert reach.selectExpr("sum(nodes)").first()[0] == side * side + 2 * side
+    rings = reach.reach_by_distance(edges, spark.range(0).toDF("dst"))
+    assert rings.selectExpr("sum(nodes)").first()[0] == side * side + 2 * side
+
+
+def test_only_busy_nodes_that_paths_can_cross_are_hubs(spark):
+    assert sorted(reach.find_hubs(edge_table(spark, THREE_HUBS + star(300, [], range(99))))) == [200, 201, 202]
+
+
+def test_the_pairs_across_several_hubs_in_a_row_are_not_listed_either(spark):
+    side = 30_000
+    links = [*star(-1, range(side), [-2]), *star(-2, range(side, 2 * side), [-3])]
+    edges = edge_table(spark, links + star(-3, [], range(2 * side, 3 * side)))
+    rings = reach.reach_by_distance(edges, spark.range(0).toDF("dst"))
+    assert mapping(rings.where("src = 0"), "hops", "nodes") == {1: 1, 2: 1, 3: 1, 4: side}
 
 
 def test_nearest_sources(spark, edges):

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support import Stop, assert_same_rows, column, frame, mapping, stop_at
 from trustgauge import runtime
@@ -68,6 +69,21 @@ def test_a_journal_appends_each_unit_once_wherever_it_stops(spark, tmp_path, mon
     assert [column(table.read(), "id") for table in tables.values()] == [list(range(10))] * 2
 
 
+def test_tasks_that_die_halfway_through_a_write_leave_no_rows_behind(spark, tmp_path):
+    def die_once_at_the_end(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("the executor is lost")
+
+    rows = spark.range(0, 60, 1, 3).selectExpr("string(pmod(id, 3)) AS env", "int(id) AS id")
+    flaky = rows.mapInArrow(die_once_at_the_end, rows.schema)
+    log, keyed = Table(spark, str(tmp_path / "log"), SCHEMA), KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["id"])
+    Journal(Table(spark, str(tmp_path / "done"), "id INT"), "id", {"log": log}).append(rows, log=flaky)
+    keyed.upsert(flaky, "only")
+    for stored in (log.read(), keyed.read(), runtime.materialize(flaky), runtime.checkpoint(flaky)):
+        assert column(stored, "id") == list(range(60))
+
+
 def test_a_keyed_table_keeps_the_newest_row_of_each_key(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, str(tmp_path), "key STRING, value INT", ["key"], snapshot_every=3)
     batches = [{"a": 9, None: 1}, {"a": 2}, {"b": None}, {None: 0}, {}, {"a": 1, "c": 1}, {"b": 7}]

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from trustgauge.functions.times import micros, micros_between, time_slot
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.functions.times import shifted, time_slot
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.timeline import as_of_join
 from trustgauge.plans.marts import is_recent
 from trustgauge.runtime import materialize
-from trustgauge.sources.payloads import ALERT, ASSET, MONITOR, NAMED_AND_DATED
+from trustgauge.sources.payloads import ALERT, ASSET, MONITOR, named_and_dated
 
 EPISODE_GAP = timedelta(minutes=60)
 
@@ -20,15 +21,13 @@ _BEFORE_ALL_TIME = -(2**63)
 
 def with_owner(alerts: DataFrame, assets: DataFrame) -> DataFrame:
     """Each alert with the owner and steward that the catalog showed when the alert was ingested."""
-    columns = ("ingested_at", "dataset_name", "alert_id", "severity")
-    parsed = materialize(ALERT.extract(alerts, *columns[1:]).where(NAMED_AND_DATED).selectExpr(*columns))
-    listings = (
-        ASSET.extract(assets, "dataset_name", "endorsed", "owner", "steward")
-        .where(NAMED_AND_DATED)
-        .selectExpr("dataset_name", "ingested_at", "struct(ingested_at, endorsed, owner, steward) AS listing")
+    fields, facts = ("dataset_name", "alert_id", "severity"), ("endorsed", "owner", "steward")
+    parsed = materialize(named_and_dated(ALERT.extract(alerts, *fields)).select("ingested_at", *fields))
+    listings = named_and_dated(ASSET.extract(assets, "dataset_name", *facts)).select(
+        "dataset_name", "ingested_at", F.struct(F.col("ingested_at").alias("asset_seen_at"), *facts).alias("listing")
     )
-    return as_of_join(parsed, listings, "dataset_name", "ingested_at").selectExpr(
-        *columns, "listing.ingested_at AS asset_seen_at", "listing.owner", "listing.steward"
+    return as_of_join(parsed, listings, "dataset_name", "ingested_at").select(
+        *parsed.columns, "listing.asset_seen_at", "listing.owner", "listing.steward"
     )
 
 
@@ -38,27 +37,23 @@ def episodes(alerts: DataFrame, gap: timedelta = EPISODE_GAP) -> DataFrame:
     Alerts within one slot of `gap` always share an episode, so each slot is first reduced to a single row.
     The window over a dataset then holds at most one row per slot, however many alerts it has.
     """
-    distinct = ALERT.extract(alerts, "dataset_name", "alert_id", "raised_at")
-    distinct = distinct.selectExpr("dataset_name", "alert_id", "raised_at").dropna().distinct()
-    slots = summarize(
-        distinct.selectExpr("*", f"{time_slot('raised_at', gap)} AS slot"),
-        ["dataset_name", "slot"],
-        first_at="min(raised_at)",
-        last_at="max(raised_at)",
-        alerts="count(*)",
+    identity = ("dataset_name", "alert_id", "raised_at")
+    distinct = ALERT.extract(alerts, *identity).select(*identity).dropna().distinct()
+    slots = distinct.groupBy("dataset_name", time_slot("raised_at", gap).alias("slot")).agg(
+        F.min("raised_at").alias("first_at"), F.max("raised_at").alias("last_at"), F.count("*").alias("alerts")
     )
-    in_order = "OVER (PARTITION BY dataset_name ORDER BY slot)"
-    pause = micros_between(f"lag(last_at) {in_order}", "first_at")
-    numbered = slots.selectExpr("*", f"{pause} > {micros(gap)} AS starts").selectExpr(
-        "*", f"count_if(starts) {in_order} AS episode"
+    in_order = Window.partitionBy("dataset_name").orderBy("slot")
+    return (
+        slots.withColumn("starts", F.col("first_at") > shifted(F.lag("last_at").over(in_order), gap))
+        .withColumn("episode", F.count_if("starts").over(in_order))
+        .groupBy("dataset_name", "episode")
+        .agg(
+            F.min("first_at").alias("started_at"),
+            F.max("last_at").alias("ended_at"),
+            F.sum("alerts").alias("alert_count"),
+        )
+        .drop("episode")
     )
-    return summarize(
-        numbered,
-        ["dataset_name", "episode"],
-        started_at="min(first_at)",
-        ended_at="max(last_at)",
-        alert_count="sum(alerts)",
-    ).drop("episode")
 
 
 def distinct_counts(monitors: DataFrame, alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -66,29 +61,30 @@ def distinct_counts(monitors: DataFrame, alerts: DataFrame, as_of: datetime | No
 
     A monitor is active unless one of its newest listings says that it is off.
     """
-    listed_at = f"nvl(unix_micros(ingested_at), {_BEFORE_ALL_TIME}L)"
-    rows = stack(
-        [
-            MONITOR.extract(monitors, "dataset_name", "monitor_id", "active").selectExpr(
-                "dataset_name", "true AS is_monitor", "monitor_id AS id", "active", f"{listed_at} AS listed_at"
-            ),
-            ALERT.extract(alerts.where(is_recent(as_of)), "dataset_name", "alert_id").selectExpr(
-                "dataset_name", "false AS is_monitor", "alert_id AS id"
-            ),
-        ]
+    monitor_rows = MONITOR.extract(monitors, "dataset_name", "monitor_id", "active").select(
+        "dataset_name",
+        "monitor_id",
+        "active",
+        F.coalesce(F.unix_micros("ingested_at"), F.lit(_BEFORE_ALL_TIME)).alias("listed_at"),
     )
-    items = summarize(
-        rows.where("dataset_name IS NOT NULL"),
-        ["dataset_name", "is_monitor", "id"],
-        listings="count(*)",
-        active="max(listed_at) IS DISTINCT FROM max(IF(NOT active, listed_at, NULL))",
+    alert_rows = ALERT.extract(alerts.where(is_recent(as_of)), "dataset_name", "alert_id").select(
+        "dataset_name", "alert_id", F.lit(True).alias("is_alert")
     )
-    return summarize(
-        items,
-        ["dataset_name"],
-        monitor_rows="sum(IF(is_monitor, listings, 0))",
-        distinct_monitors="count(IF(is_monitor, id, NULL))",
-        active_monitors="count(IF(is_monitor AND active, id, NULL))",
-        alert_rows_7d="sum(IF(is_monitor, 0, listings))",
-        distinct_alerts_7d="count(IF(is_monitor, NULL, id))",
+    last_switched_off = F.max(F.when(~F.col("active"), F.col("listed_at")))
+    per_id = (
+        union_all([monitor_rows, alert_rows])
+        .where(F.col("dataset_name").isNotNull())
+        .groupBy("dataset_name", "monitor_id", "alert_id")
+        .agg(
+            F.count("listed_at").alias("monitor_rows"),
+            F.count("is_alert").alias("alert_rows"),
+            (~F.max("listed_at").eqNullSafe(last_switched_off)).alias("active"),
+        )
+    )
+    return per_id.groupBy("dataset_name").agg(
+        F.sum("monitor_rows").alias("monitor_rows"),
+        F.count("monitor_id").alias("distinct_monitors"),
+        F.count_if(F.col("active") & F.col("monitor_id").isNotNull()).alias("active_monitors"),
+        F.sum("alert_rows").alias("alert_rows_7d"),
+        F.count("alert_id").alias("distinct_alerts_7d"),
     )

@@ -2,50 +2,56 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from trustgauge.functions.times import MICROS_PER_SECOND, floor_divide, micros_between, midnight, utc_date
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.functions.columns import or_zero
+from trustgauge.functions.times import DAY, SECOND, midnight, require_days, spans_between, utc_date
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.marts import active_datasets
-from trustgauge.sources.payloads import ALERT
+from trustgauge.plans.marts import active_fields
+from trustgauge.sources.payloads import ALERT, named_and_dated
 
 BASELINE_DAYS = 14
 SPIKE_FACTOR = 2
 SPIKE_MINIMUM = 10
 NOISY_SHARE = 0.002
+DELAY_PERCENTILES = (50, 90, 99)
 
 # The reciprocal of the quantile sketch's largest error in rank.
 _QUANTILE_ACCURACY = 2000
 
 
-def volume_spikes(alerts: DataFrame, inventory: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Each domain's alert rows per day, quiet days included, against its mean over the days before."""
-    if last_day < first_day:
-        raise ValueError(f"the range {first_day} to {last_day} holds no day")
-    lead_in = first_day - timedelta(days=BASELINE_DAYS)
-    in_range = f"ingested_at >= {midnight(lead_in)} AND ingested_at < {midnight(last_day + timedelta(days=1))}"
-    dated = ALERT.extract(alerts.where(in_range), "dataset_name").selectExpr(
-        "dataset_name", f"{utc_date('ingested_at')} AS alert_date"
+def _daily_alerts(alerts: DataFrame, inventory: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each domain's alert rows on every day of a range: (domain_name, alert_date, alert_count)."""
+    in_range = (F.col("ingested_at") >= midnight(first_day)) & (F.col("ingested_at") < midnight(last_day + DAY))
+    per_dataset = (
+        ALERT.extract(alerts.where(in_range), "dataset_name")
+        .groupBy("dataset_name", utc_date("ingested_at").alias("alert_date"))
+        .count()
     )
-    per_dataset = summarize(dated, ["dataset_name", "alert_date"], alerts="count(*)")
-
-    members = active_datasets(inventory).where("dataset_name IS NOT NULL").select("domain_name", "dataset_name")
-    every_day = f"explode(sequence(DATE '{lead_in}', DATE '{last_day}')) AS alert_date"
-    calendar = members.select("domain_name").distinct().selectExpr("*", every_day, "0L AS alerts")
-    per_domain = summarize(
-        stack([lookup(members.distinct(), per_dataset, ["dataset_name"], "inner"), calendar]),
-        ["domain_name", "alert_date"],
-        alert_count="sum(alerts)",
+    members = active_fields(inventory, "domain_name", "dataset_name").dropna(subset="dataset_name").distinct()
+    every_day = F.explode(F.sequence(F.lit(first_day), F.lit(last_day)))
+    calendar = members.select("domain_name").distinct().withColumn("alert_date", every_day)
+    return (
+        union_all([lookup(members, per_dataset, ["dataset_name"], "inner"), calendar])
+        .groupBy("domain_name", "alert_date")
+        .agg(or_zero(F.sum("count")).alias("alert_count"))
     )
 
-    days_before = f"ORDER BY alert_date ROWS BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING"
+
+def volume_spikes(alerts: DataFrame, inventory: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Each domain's alert rows per day, quiet days included, against its mean over the days before."""
+    require_days(first_day, last_day)
+    days_before = Window.partitionBy("domain_name").orderBy("alert_date").rowsBetween(-BASELINE_DAYS, -1)
+    alert_count = F.col("alert_count")
     return (
-        per_domain.selectExpr("*", f"avg(alert_count) OVER (PARTITION BY domain_name {days_before}) AS baseline")
-        .where(f"alert_date >= DATE '{first_day}'")
-        .selectExpr("*", f"alert_count >= {SPIKE_MINIMUM} AND alert_count > {SPIKE_FACTOR} * baseline AS is_spike")
+        _daily_alerts(alerts, inventory, first_day - BASELINE_DAYS * DAY, last_day)
+        .withColumn("baseline", F.avg(alert_count).over(days_before))
+        .where(F.col("alert_date") >= first_day)
+        .withColumn("is_spike", (alert_count >= SPIKE_MINIMUM) & (alert_count > SPIKE_FACTOR * F.col("baseline")))
     )
 
 
@@ -55,26 +61,25 @@ def noisy_datasets(alerts: DataFrame, share: float = NOISY_SHARE) -> DataFrame:
     The counts are exact. Partial aggregation shrinks the heavy names, the only ones wanted, to one row per
     task, so a sketch would save little.
     """
-    dated = ALERT.extract(alerts.where("ingested_at IS NOT NULL"), "dataset_name").where("dataset_name IS NOT NULL")
-    counts = summarize(
-        dated.selectExpr(f"trunc({utc_date('ingested_at')}, 'week') AS week_start", "dataset_name"),
-        ["week_start", "dataset_name"],
-        estimated_rows="count(*)",
+    counts = (
+        named_and_dated(ALERT.extract(alerts, "dataset_name"))
+        .groupBy(F.trunc(utc_date("ingested_at"), "week").alias("week_start"), "dataset_name")
+        .agg(F.count("*").alias("estimated_rows"))
     )
-    weeks = summarize(counts, ["week_start"], week_rows="sum(estimated_rows)")
-    return lookup(counts, weeks, ["week_start"]).where(f"estimated_rows >= week_rows * {share:.12f}")
+    weeks = counts.groupBy("week_start").agg(F.sum("estimated_rows").alias("week_rows"))
+    return lookup(counts, weeks, ["week_start"]).where(F.col("estimated_rows") / F.col("week_rows") >= share)
 
 
 def delay_quantiles(alerts: DataFrame) -> DataFrame:
     """Estimate, by severity, the seconds from an alert being raised to its first listing in the log."""
-    listings = (
-        ALERT.extract(alerts.where("ingested_at IS NOT NULL"), "alert_id", "raised_at", "severity")
-        .where("alert_id IS NOT NULL AND raised_at IS NOT NULL")
-        .selectExpr("alert_id", "raised_at", "lower(severity) AS severity", "ingested_at")
+    delays = (
+        ALERT.extract(alerts, "alert_id", "raised_at", "severity")
+        .dropna(subset=["ingested_at", "alert_id", "raised_at"])
+        .groupBy("alert_id", "raised_at", F.lower("severity").alias("severity"))
+        .agg(spans_between("raised_at", F.min("ingested_at"), SECOND).alias("seconds"))
     )
-    delay = floor_divide(micros_between("raised_at", "min(ingested_at)"), MICROS_PER_SECOND)
-    delays = summarize(listings, ["alert_id", "raised_at", "severity"], delay=delay)
-    quantiles = f"percentile_approx(delay, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})"
-    return summarize(delays, ["severity"], alert_count="count(*)", seconds=quantiles).selectExpr(
-        "severity", "alert_count", "seconds[0] AS p50_seconds", "seconds[1] AS p90_seconds", "seconds[2] AS p99_seconds"
+    quantiles = F.percentile_approx("seconds", [percent / 100 for percent in DELAY_PERCENTILES], _QUANTILE_ACCURACY)
+    return delays.groupBy("severity").agg(
+        F.count("*").alias("alert_count"),
+        *[quantiles[place].alias(f"p{percent}_seconds") for place, percent in enumerate(DELAY_PERCENTILES)],
     )

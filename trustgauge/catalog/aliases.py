@@ -5,14 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import computed_once
+from trustgauge.functions.columns import computed_once
 from trustgauge.functions.text import normalize_name
 from trustgauge.operators.graph import connected_components
-from trustgauge.operators.groups import summarize
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.marts import DATASET_KEY, active_datasets, is_recent, with_score
-from trustgauge.quality.evidence import summarize_evidence
+from trustgauge.plans.marts import DATASET_KEY, active_fields, is_recent
+from trustgauge.quality.evidence import score_evidence, summarize_evidence
 from trustgauge.runtime import materialize
 from trustgauge.sources.payloads import ASSET
 from trustgauge.sources.tables import Feeds
@@ -24,36 +24,34 @@ def alias_groups(assets: DataFrame) -> DataFrame:
     A renamed entry carries its former name in another name field, so the names of one listing belong
     together. Linking each to the listing's least name is enough to connect them.
     """
-    names = ", ".join(normalize_name(f"record.{key}") for key in ASSET.fields["dataset_name"].keys)
-    usable = f"filter(array({names}), name -> name <> '')"
+    names = F.array(*[normalize_name(F.col("record")[key]) for key in ASSET.keys_of("dataset_name")])
     links = (
         ASSET.extract(assets, "dataset_name")
-        .selectExpr(f"{computed_once(usable)} AS names")
-        .selectExpr("array_min(names) AS src", "explode(names) AS dst")
+        .withColumn("names", computed_once(F.filter(names, lambda name: name != "")))
+        .select(F.array_min("names").alias("src"), F.explode("names").alias("dst"))
         .distinct()
     )
-    labels = materialize(connected_components(materialize(links)))
-    groups = summarize(labels, ["component"], group_name="min(node)", group_size="count(*)")
-    return lookup(labels, groups, ["component"]).selectExpr("node AS dataset_name", "group_name", "group_size")
+    labels = materialize(connected_components(materialize(links)).withColumnRenamed("node", "dataset_name"))
+    groups = labels.groupBy("component").agg(
+        F.min("dataset_name").alias("group_name"), F.count("*").alias("group_size")
+    )
+    return lookup(labels, groups, ["component"]).drop("component")
 
 
 def scores_across_aliases(feeds: Feeds, inventory: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Each dataset that has other names, with its score and the score from the evidence under all of them."""
-    recent = feeds._replace(alerts=feeds.alerts.where(is_recent(as_of)))
-    evidence = summarize_evidence(recent).withColumnRenamed("alert_count", "alert_count_7d")
-    members = materialize(lookup(alias_groups(feeds.assets).where("group_size > 1"), evidence, ["dataset_name"]))
-    pooled = summarize(
-        members,
-        ["group_name"],
-        monitor_count="sum(monitor_count)",
-        alert_count_7d="sum(alert_count_7d)",
-        listing="max(listing)",
+    evidence = summarize_evidence(feeds._replace(alerts=feeds.alerts.where(is_recent(as_of))))
+    renamed = alias_groups(feeds.assets).where(F.col("group_size") > 1)
+    members = materialize(lookup(renamed, evidence, ["dataset_name"]))
+    pooled = members.groupBy("group_name").agg(
+        F.sum("monitor_count").alias("monitor_count"),
+        F.sum("alert_count").alias("alert_count"),
+        F.max("listing").alias("listing"),
     )
 
-    def scored(rows: DataFrame, prefix: str, *keys: str) -> DataFrame:
-        scores = with_score(rows.selectExpr("*", "listing.*"))
-        return scores.selectExpr(*keys, f"dataset_score AS {prefix}_score", f"dataset_status AS {prefix}_status")
+    def scored(rows: DataFrame, *keys: str) -> DataFrame:
+        return score_evidence(rows.select("*", "listing.*")).select(*keys, "dataset_score", "dataset_status")
 
-    alone, merged = scored(members, "dataset", "dataset_name", "group_name"), scored(pooled, "merged", "group_name")
-    both = lookup(alone, merged, ["group_name"])
-    return lookup(active_datasets(inventory).selectExpr(*DATASET_KEY).distinct(), both, ["dataset_name"], "inner")
+    merged = scored(pooled, "group_name").toDF("group_name", "merged_score", "merged_status")
+    both = lookup(scored(members, "dataset_name", "group_name"), merged, ["group_name"])
+    return lookup(active_fields(inventory, *DATASET_KEY).distinct(), both, ["dataset_name"], "inner")

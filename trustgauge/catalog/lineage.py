@@ -5,61 +5,70 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.json_text import array_elements, array_fields, outline
+from trustgauge.functions.columns import is_true
+from trustgauge.functions.json_text import holds_array, string_elements
 from trustgauge.functions.text import normalize_name
-from trustgauge.operators.graph import nearest_sources, reach_by_distance
-from trustgauge.operators.groups import summarize
+from trustgauge.operators.graph import nearest_sources
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.marts import IS_ACTIVE, active_datasets, is_recent
-from trustgauge.plans.staging import stage_alerts, stage_critical_datasets, stage_monitors
-from trustgauge.runtime import materialize
-from trustgauge.sources.payloads import ASSET
+from trustgauge.operators.reach import reach_by_distance
+from trustgauge.plans.marts import DATASET_KEY, active_fields, is_recent
+from trustgauge.plans.staging import stage_alerts, stage_monitors
+from trustgauge.runtime import materialize_together
+from trustgauge.sources.payloads import ASSET, INVENTORY
 
 
 def lineage_links(assets: DataFrame) -> DataFrame:
-    """Every distinct link that was ever listed: `src` feeds `dst`. Only strings in `upstream` are names."""
-    names = f"{array_fields('payload', ['upstream'])}.upstream"
-    outlined = array_elements(outline("upstream"))
-    strings = f"zip_with({names}, {outlined}, (name, outlined) -> IF(outlined = '', {normalize_name('name')}, NULL))"
-    return (
+    """Every distinct link that was ever listed: `src` feeds `dst`. Only strings in `upstream` are names.
+
+    An entry is listed again by every ingest, so equal lists are merged before they are taken apart.
+    """
+    lists = (
         ASSET.extract(assets, "dataset_name", "upstream")
-        .where("dataset_name <> '' AND contains(upstream, '\"')")
-        .selectExpr(f"explode({strings}) AS src", "dataset_name AS dst")
-        .where("src <> '' AND src <> dst")
+        .where((F.col("dataset_name") != "") & holds_array("payload", F.col("record"), "upstream"))
+        .select("dataset_name", "upstream")
+        .distinct()
+    )
+    return (
+        lists.withColumn("source", F.explode(string_elements("upstream")))
+        .select(normalize_name("source").alias("src"), F.col("dataset_name").alias("dst"))
+        .where((F.col("src") != "") & (F.col("src") != F.col("dst")))
         .distinct()
     )
 
 
+def _downstream_of(sources: DataFrame, assets: DataFrame) -> DataFrame:
+    """The names of `sources` and all that they feed: (dataset_name, hops, nearest_source)."""
+    nodes = sources.where(F.col("dataset_name") != "").select(F.col("dataset_name").alias("node")).distinct()
+    reached = nearest_sources(*materialize_together(lineage_links(assets), nodes))
+    return reached.withColumnsRenamed({"node": "dataset_name", "source": "nearest_source"})
+
+
 def alert_impact(assets: DataFrame, alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Everything downstream of a dataset with a recent critical alert, with the nearest such dataset."""
-    critical = stage_alerts(alerts).where(f"{is_recent(as_of)} AND lower(severity) = 'critical'")
-    sources = critical.where("dataset_name <> ''").selectExpr("dataset_name AS node")
-    reached = nearest_sources(materialize(lineage_links(assets)), sources)
-    return reached.selectExpr("node AS dataset_name", "hops", "source AS nearest_source")
+    return _downstream_of(stage_alerts(alerts).where(is_recent(as_of) & (F.lower("severity") == "critical")), assets)
 
 
 def personal_data_gaps(assets: DataFrame, inventory: DataFrame) -> DataFrame:
     """Active datasets that aren't marked as holding personal data, but are built from one that is."""
-    named = stage_critical_datasets(inventory).where("dataset_name <> ''").withColumnRenamed("dataset_name", "node")
-    reached = nearest_sources(materialize(lineage_links(assets)), named.where("contains_pii").select("node"))
-    entries = named.where(IS_ACTIVE).select("dataset_id", "node", "domain_name", "contains_pii").distinct()
-    return lookup(entries, reached.where("hops > 0"), ["node"], "inner").withColumnsRenamed(
-        {"node": "dataset_name", "source": "nearest_source"}
-    )
+    marked = INVENTORY.extract(inventory, "dataset_name", "contains_pii").where("contains_pii")
+    derived = _downstream_of(marked, assets).where(F.col("hops") > 0)
+    return lookup(active_fields(inventory, *DATASET_KEY, "contains_pii").distinct(), derived, ["dataset_name"], "inner")
 
 
 def blast_radius(assets: DataFrame, inventory: DataFrame, monitors: DataFrame) -> DataFrame:
     """For each dataset that feeds another: how many depend on it, how far away, and whether it is monitored."""
-    critical = active_datasets(inventory).selectExpr("dataset_name AS dst").distinct()
-    reach = reach_by_distance(materialize(lineage_links(assets)), critical)
-    radius = summarize(
-        reach.withColumnRenamed("src", "dataset_name"),
-        ["dataset_name"],
-        direct_count="sum(IF(hops = 1, nodes, 0))",
-        downstream_count="sum(nodes)",
-        critical_count="sum(marked)",
-        max_hops="max(hops)",
+    links, critical, watched = materialize_together(
+        lineage_links(assets),
+        active_fields(inventory, "dataset_name").distinct().toDF("dst"),
+        stage_monitors(monitors).select("dataset_name").distinct().withColumn("monitored", F.lit(True)),
+    )
+    rings = reach_by_distance(links, critical)
+    radius = rings.groupBy(F.col("src").alias("dataset_name")).agg(
+        F.sum(F.when(F.col("hops") == 1, F.col("nodes"))).alias("direct_count"),
+        F.sum("nodes").alias("downstream_count"),
+        F.sum("marked").alias("critical_count"),
+        F.max("hops").alias("max_hops"),
     )
-    watched = stage_monitors(monitors).selectExpr("dataset_name", "true AS watched").distinct()
-    return lookup(radius, watched, ["dataset_name"]).selectExpr(*radius.columns, "watched IS TRUE AS monitored")
+    return lookup(radius, watched, ["dataset_name"]).withColumn("monitored", is_true("monitored"))

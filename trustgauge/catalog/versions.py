@@ -3,24 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.operators.groups import summarize
 from trustgauge.operators.timeline import along_timeline, next_value, previous_value, running_total
 from trustgauge.plans.staging import stage_assets
-from trustgauge.sources.payloads import CATALOG_FACTS, NAMED_AND_DATED
+from trustgauge.sources.payloads import CATALOG_FACTS, named_and_dated
 
 
 def asset_history(assets: DataFrame) -> DataFrame:
     """One row per dataset and period in which its catalog facts stayed the same; the last is open-ended."""
-    listings = stage_assets(assets).where(NAMED_AND_DATED)
-    instants = summarize(
-        listings.withColumnRenamed("ingested_at", "valid_from"),
-        ["dataset_name", "valid_from"],
-        facts=f"max(struct({', '.join(CATALOG_FACTS)}))",
+    instants = (
+        named_and_dated(stage_assets(assets))
+        .groupBy("dataset_name", F.col("ingested_at").alias("valid_from"))
+        .agg(F.max(F.struct(*CATALOG_FACTS)).alias("facts"))
     )
     compared = along_timeline(instants, ["dataset_name"], "valid_from", {"before": previous_value("facts")})
-    changes = compared.where("facts IS DISTINCT FROM before").drop("before")
-    bounds = {"version_no": running_total("1L"), "valid_to": next_value("valid_from")}
-    return along_timeline(changes, ["dataset_name"], "valid_from", bounds).selectExpr(
-        "dataset_name", "CAST(version_no AS INT) AS version_no", "valid_from", "valid_to", "facts.*"
+    changes = compared.where(~F.equal_null("facts", "before")).drop("before")
+    bounds = {"version_no": running_total(F.lit(1)), "valid_to": next_value("valid_from")}
+    return along_timeline(changes, ["dataset_name"], "valid_from", bounds).select(
+        "dataset_name", F.col("version_no").cast("int"), "valid_from", "valid_to", "facts.*"
     )

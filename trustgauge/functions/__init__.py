@@ -1,6 +1 @@
-"""Scalar rules as Spark SQL expressions.
-
-Each function takes SQL expressions (usually column names) and returns one, so that a rule is written
-once and serves `selectExpr`, streams and the views published in the catalog alike. None depends on the
-session's time zone or ANSI mode.
-"""
+"""Scalar rules as column expressions. None depends on the session's time zone or ANSI mode."""

@@ -3,141 +3,158 @@
 Out of the box `from_json` takes single quotes and NaN, ignores whatever follows the first value, and
 salvages parts of broken text. Damaged payloads must not earn a dataset points, so the functions here
 accept only text that is valid JSON as a whole.
+
+Values are read "as text": a string gives its content and any other value its compact JSON.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trustgauge.functions.columns import ColumnOrName, as_column, constant, is_true, let
+from trustgauge.functions.sql_text import quote_name
 
-from trustgauge.functions.expressions import let
+STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "damaged",
+}
 
-_STRICT = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-    "'maxStringLen', '2147483647', 'columnNameOfCorruptRecord', '_damaged')"
-)
-_END = "_end_of_text"
+# Text is parsed as the first element of a list whose second is an end mark. The parser finds the mark in
+# second place only if the text held one complete value and nothing else.
+END_KEY = "_end_of_text"
+_END_MARK = '{"' + END_KEY + '":1}'
+BEFORE_TEXT, AFTER_TEXT = '{"items":[', "," + _END_MARK + "]}"
+
+_TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 # Java patterns for JSON tokens. They never backtrack, so long texts take linear time and no stack.
 _STRING = r'"(?>[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x1f]*)*+)"'
 _NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
+_STRING_OPENING_WITH_A_BRACKET = r'"(?:[\[{]|\\u00[57][bB])'
 
 
-def _whole_value(text: str, value_type: str, is_end: str, result: str) -> str:
-    """`result`, if `text` is exactly one value of `value_type`.
+def struct_type(keys: Iterable[str], value_type: str = "STRING") -> str:
+    """The DDL of a struct with one field per distinct key."""
+    return "STRUCT<" + ", ".join(f"{quote_name(key)}: {value_type}" for key in dict.fromkeys(keys)) + ">"
 
-    The text is parsed as the first element of a list whose second is an end mark. The parser reaches the
-    mark in second place only if the text held one complete value and nothing else.
-    """
-    wrapped = f"""concat('{{"_values":[', {text}, ',{{"{_END}":1}}]}}')"""
-    parsed = f"from_json({wrapped}, '_values ARRAY<{value_type}>, _damaged STRING', {_STRICT})"
-    whole = f"parsed._damaged IS NULL AND size(parsed._values) = 2 AND get(parsed._values, 1){is_end}"
-    return let("parsed", parsed, f"IF({whole}, {result}, NULL)")
 
+def _parse_whole(text: ColumnOrName, value_type: str, is_end_mark: Callable[[Column], Column]) -> Column:
+    """An array that starts with the value of `text`; null unless that is exactly one value of `value_type`."""
 
-def _struct_type(keys: Iterable[str], value_type: str) -> str:
-    return "STRUCT<" + ", ".join(f"`{key}`: {value_type}" for key in dict.fromkeys(keys)) + ">"
+    def checked(parsed: Column) -> Column:
+        items = parsed["items"]
+        return F.when(parsed["damaged"].isNull() & (F.size(items) == 2) & is_end_mark(F.get(items, 1)), items)
 
+    wrapped = F.concat(F.lit(BEFORE_TEXT), text, F.lit(AFTER_TEXT))
+    return let(F.from_json(wrapped, f"items ARRAY<{value_type}>, damaged STRING", STRICT_OPTIONS), checked)
 
-def object_fields(text: str, keys: Iterable[str]) -> str:
-    """A struct of top-level keys as text: a string's content, any other value as compact JSON.
 
-    The struct is null unless `text` is a valid JSON object.
-    """
-    return _whole_value(text, _struct_type([*keys, _END], "STRING"), f".{_END} = '1'", "parsed._values[0]")
+def object_fields(text: ColumnOrName, keys: Iterable[str]) -> Column:
+    """A struct of some top-level keys as text; null unless `text` is a valid JSON object."""
+    return _parse_whole(text, struct_type([*keys, END_KEY]), lambda mark: mark[END_KEY] == "1")[0]
 
 
-def object_members(text: str) -> str:
+def object_members(text: ColumnOrName) -> Column:
     """As `object_fields`, but a map of every top-level key. A repeated key is in it repeatedly."""
-    return _whole_value(text, "MAP<STRING, STRING>", f"['{_END}'] = '1'", "parsed._values[0]")
+    return _parse_whole(text, "MAP<STRING, STRING>", lambda mark: mark[END_KEY] == "1")[0]
 
 
-def first_field(fields: str, keys: Iterable[str]) -> str:
-    """The first non-null of some keys in the result of `object_fields`. An empty string is not null."""
-    return "coalesce(" + ", ".join(f"{fields}.`{key}`" for key in keys) + ")"
+def _type_of_valid(text: ColumnOrName) -> Column:
+    types = constant(_TYPE_BY_FIRST_CHARACTER, "MAP<STRING, STRING>")
+    return F.coalesce(types[F.regexp_extract(text, r"\S", 0)], F.lit("number"))
 
 
-def _type_by_first_character(character: str) -> str:
-    return (
-        f"CASE {character} WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN '\"' THEN 'string' "
-        "WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number' END"
-    )
-
-
-def json_type(text: str) -> str:
+def json_type(text: ColumnOrName) -> Column:
     """object, array, string, number, boolean or 'null'; SQL null if `text` isn't valid JSON."""
-    kind = _type_by_first_character(rf"regexp_extract({text}, r'\S', 0)")
-    return _whole_value(text, "STRING", f""" = '{{"{_END}":1}}'""", kind)
+    return F.when(_parse_whole(text, "STRING", lambda mark: mark == _END_MARK).isNotNull(), _type_of_valid(text))
 
 
-def array_elements(text: str) -> str:
+def array_elements(text: ColumnOrName) -> Column:
     """The elements, as text, of a JSON array that is known to be valid."""
-    return f"from_json({text}, 'ARRAY<STRING>', {_STRICT})"
+    return F.from_json(text, "ARRAY<STRING>", STRICT_OPTIONS)
 
 
-def array_fields(text: str, keys: Iterable[str]) -> str:
+def array_fields(text: ColumnOrName, keys: Iterable[str]) -> Column:
     """A struct of `array_elements` per key of an object known to be valid; null where a key is no array."""
-    return f"from_json({text}, '{_struct_type(keys, 'ARRAY<STRING>')}', {_STRICT})"
+    return F.from_json(text, struct_type(keys, "ARRAY<STRING>"), STRICT_OPTIONS)
 
 
-def outline(text: str) -> str:
+def outline(text: ColumnOrName) -> Column:
     """The same JSON with every string value emptied; invalid text stays invalid.
 
     Read as text, the string "12" and the number 12 look alike. In the outline only strings are empty,
     which is how `outlined_type` tells them apart. Unlike a variant, it copes with repeated keys.
     """
-    pattern = rf'\G((?>[^"]*)(?:{_STRING}\s*+:[^"]*)*+){_STRING}'
-    return f"""regexp_replace({text}, r'{pattern}', '$1""')"""
+    return F.regexp_replace(text, rf'\G((?>[^"]*)(?:{_STRING}\s*+:[^"]*)*+){_STRING}', '$1""')
 
 
-def skeleton(text: str) -> str:
+def skeleton(text: ColumnOrName) -> Column:
     """The `outline` with every number zeroed too, which leaves records of one shape the same text."""
-    pattern = rf'\G((?>[^"\d-]*)(?:{_STRING}[^"\d-]*)*+){_NUMBER}'
-    return f"regexp_replace({outline(text)}, r'{pattern}', '$1 0 ')"
+    return F.regexp_replace(outline(text), rf'\G((?>[^"\d-]*)(?:{_STRING}[^"\d-]*)*+){_NUMBER}', "$1 0 ")
 
 
-def outlined_type(value: str) -> str:
+def outlined_type(value: Column) -> Column:
     """The JSON type of a field or element that was read from an `outline`."""
-    return (
-        f"CASE WHEN {value} IS NULL THEN 'null' WHEN {value} = '' THEN 'string' "
-        f"ELSE {_type_by_first_character(f'substr({value}, 1, 1)')} END"
-    )
-
+    return F.when(value.isNull(), "null").when(value == "", "string").otherwise(_type_of_valid(value))
 
-def element_json(value: str, outlined: str) -> str:
-    """An element as JSON again, from its text and the text of the same element in the outline."""
-    quoted = let("listed", f"to_json(array({value}))", "substr(listed, 2, length(listed) - 2)")
-    return f"IF({outlined} = '', {quoted}, coalesce({value}, 'null'))"
 
+def field_type(text: ColumnOrName, key: str) -> Column:
+    """The JSON type of one key of a valid object; 'null' if the key is absent."""
+    return let(F.from_json(outline(text), struct_type([key]), STRICT_OPTIONS)[key], outlined_type)
 
-def elements_as_json(text: str, key: str | None = None) -> str:
-    """The elements, each as JSON, of a valid array or of the array under `key` of a valid object."""
-
-    def elements(source: str) -> str:
-        return array_elements(source) if key is None else f"{array_fields(source, [key])}.`{key}`"
 
-    as_json = element_json("element", "outlined")
-    return f"zip_with({elements(text)}, {elements(outline(text))}, (element, outlined) -> {as_json})"
+def _brackets_are_real(text: ColumnOrName) -> Column:
+    """Whether no string in `text` could pass for an object or array. Mostly so, and then no outline is needed."""
+    return ~as_column(text).rlike(_STRING_OPENING_WITH_A_BRACKET)
 
 
-def field_type(text: str, key: str) -> str:
-    """The JSON type of one key of a valid object; 'null' if the key is absent."""
-    value = f"from_json({outline(text)}, '`{key}` STRING', {_STRICT}).`{key}`"
-    return let("member", value, outlined_type("member"))
+def holds_array(text: ColumnOrName, fields: Column, key: str) -> Column:
+    """Whether a key holds an array. `fields` is `object_fields` of `text`, which is seldom read again."""
+    return fields[key].startswith("[") & (_brackets_are_real(text) | (field_type(text, key) == "array"))
 
 
-def is_truthy(text: str, fields: str, key: str) -> str:
+def is_truthy(text: ColumnOrName, fields: Column, key: str) -> Column:
     """Whether a key holds anything but null, false, zero, "", [] or {}. The string "false" is truthy.
 
     `fields` is `object_fields` of `text`, which is read again only when the value looks falsy.
     """
-    value = f"{fields}.`{key}`"
-    is_string = f"startswith(to_json(from_json({text}, '`{key}` VARIANT', {_STRICT}).`{key}`), '\"')"
-    return (
-        f"CASE WHEN {value} IN ('false', '0', '0.0', '-0.0', '[]', '{{}}') THEN {is_string} "
-        f"ELSE coalesce({value}, '') <> '' END"
-    )
+    value = fields[key]
+    as_json = F.to_json(F.from_json(text, struct_type([key], "VARIANT"), STRICT_OPTIONS)[key])
+    looks_falsy = value.isin("false", "0", "0.0", "-0.0", "[]", "{}")
+    return F.when(looks_falsy, as_json.startswith('"')).otherwise(is_true(value != ""))
+
+
+def string_elements(text: ColumnOrName) -> Column:
+    """The strings of a valid array, with null in the place of any other element."""
+    outlined = array_elements(outline(text))
+    return F.zip_with(array_elements(text), outlined, lambda element, shape: F.when(shape == "", element))
+
+
+def _as_json(element: Column, outlined: Column) -> Column:
+    quoted = F.regexp_replace(F.to_json(F.array(element)), r"^\[|\]\z", "")
+    return F.when(outlined == "", quoted).otherwise(F.coalesce(element, F.lit("null")))
+
+
+def elements_as_json(text: ColumnOrName, read: Callable[[Column], Column] = array_elements) -> Column:
+    """The elements of an array in valid JSON, each as JSON. `read` finds the array and gives them as text."""
+
+    def restored(elements: Column) -> Column:
+        all_objects = F.forall(elements, lambda element: element.startswith("{")) & _brackets_are_real(text)
+        return F.when(all_objects, elements).otherwise(F.zip_with(elements, read(outline(text)), _as_json))
+
+    return let(read(as_column(text)), restored)
+
+
+def elements_under(text: ColumnOrName, key: str) -> Column:
+    """`elements_as_json` of the array under one key of a valid object; null if that is no array."""
+    return elements_as_json(text, lambda document: array_fields(document, [key])[key])
 
 
-def record_json(*columns: str) -> str:
+def record_json(*columns: ColumnOrName) -> Column:
     """Columns as one JSON object, null members kept."""
-    return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

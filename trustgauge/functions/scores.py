@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trustgauge.functions.columns import ColumnOrName, as_column
+
 GREEN_FROM = 90
 YELLOW_FROM = 75
 
 
-def score_band(score: str, green_from: float = GREEN_FROM, yellow_from: float = YELLOW_FROM) -> str:
+def score_band(score: ColumnOrName, green_from: float = GREEN_FROM, yellow_from: float = YELLOW_FROM) -> Column:
     """Green, Yellow or Red for an unrounded score. A missing score is Red."""
-    return (
-        f"CASE WHEN {score} >= {green_from} THEN 'Green' "
-        f"WHEN {score} >= {yellow_from} THEN 'Yellow' ELSE 'Red' END"
-    )
+    score = as_column(score)
+    return F.when(score >= green_from, "Green").when(score >= yellow_from, "Yellow").otherwise("Red")
 
 
-def weighted_mean(score: str, weight: str) -> str:
+def weighted_mean(score: ColumnOrName, weight: ColumnOrName) -> Column:
     """An aggregate in which a null score still costs its weight; null if the weights sum to zero."""
-    return f"try_divide(sum({score} * {weight}), sum({weight}))"
+    return F.try_divide(F.sum(as_column(score) * as_column(weight)), F.sum(weight))

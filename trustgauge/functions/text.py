@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from trustgauge.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trustgauge.functions.columns import ColumnOrName, as_column, constant, is_true
 
 # The characters with Unicode's White_Space property.
 ASCII_WHITE_SPACE = "\t\n\v\f\r "
 WHITE_SPACE = (
-    ASCII_WHITE_SPACE
-    + "\x85\xa0\u1680"
-    + "".join(map(chr, range(0x2000, 0x200B)))
-    + "\u2028\u2029\u202f\u205f\u3000"
+    ASCII_WHITE_SPACE + "\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 )
 
 # Accepted spellings of flags and of check statuses, in lower case.
 TRUE_WORDS = ("t", "true", "y", "yes", "1")
 FALSE_WORDS = ("f", "false", "n", "no", "0")
+FLAG_WORDS = dict.fromkeys(TRUE_WORDS, True) | dict.fromkeys(FALSE_WORDS, False)
 STATUS_WORDS = {
     "pass": "Pass",
     "passed": "Pass",
@@ -26,54 +27,59 @@ STATUS_WORDS = {
 }
 
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+PADDED_DECIMAL_PATTERN = rf"^ *{DECIMAL_PATTERN} *\z"
 
 
-def normalize_name(text: str) -> str:
+def normalize_name(text: ColumnOrName) -> Column:
     """A dataset name: trimmed of spaces, but not of other white space, and lower-cased."""
-    return f"lower(trim({text}))"
+    return F.lower(F.trim(text))
 
 
-def strip(text: str) -> str:
+def strip(text: ColumnOrName) -> Column:
     """Text without Unicode white space at either end."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def without_byte_order_mark(text: str) -> str:
-    return rf"regexp_replace({text}, r'^\uFEFF', '')"
+def without_byte_order_mark(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, r"^\uFEFF", "")
 
 
-def keyword(text: str) -> str:
+def keyword(text: ColumnOrName) -> Column:
     """A typed parameter, stripped and lower-cased so that it can be compared with known words."""
-    return f"lower({strip(text)})"
+    return F.lower(strip(text))
 
 
-def is_blank(text: str) -> str:
+def is_blank(text: ColumnOrName) -> Column:
     """Whether text is null, empty or only white space."""
-    return f"(coalesce({strip(text)}, '') = '')"
+    return ~is_true(as_column(text).rlike(r"\P{IsWhite_Space}"))
+
+
+def null_if_empty(text: ColumnOrName) -> Column:
+    text = as_column(text)
+    return F.when(text != "", text)
 
 
-def or_default(text: str, default: str | None) -> str:
+def or_default(text: ColumnOrName, default: str) -> Column:
     """Text, or `default` where it is null or empty."""
-    return f"coalesce(IF({text} <> '', {text}, NULL), {literal(default)})"
+    return null_if_empty(text).otherwise(default)
 
 
-def parse_flag(text: str) -> str:
+def parse_flag(text: ColumnOrName) -> Column:
     """A boolean from words such as yes, F or 1; null for anything else."""
-    meanings = [f"'{word}', true" for word in TRUE_WORDS] + [f"'{word}', false" for word in FALSE_WORDS]
-    return f"try_element_at(map({', '.join(meanings)}), lower(btrim({text}, {literal(ASCII_WHITE_SPACE)})))"
+    return constant(FLAG_WORDS, "MAP<STRING, BOOLEAN>")[F.lower(F.btrim(text, F.lit(ASCII_WHITE_SPACE)))]
 
 
-def parse_flag_or_false(text: str) -> str:
+def parse_flag_or_false(text: ColumnOrName) -> Column:
     """As `parse_flag`, but absent text is false. Junk stays null, so that it can be told apart."""
-    return parse_flag(f"coalesce({text}, 'false')")
+    return parse_flag(F.coalesce(text, F.lit("false")))
 
 
-def parse_decimal(text: str) -> str:
+def parse_decimal(text: ColumnOrName) -> Column:
     """A double from plain decimal notation; null for anything else, NaN and Infinity included."""
-    return rf"IF({text} RLIKE r'^ *{DECIMAL_PATTERN} *\z', try_cast({text} AS DOUBLE), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(PADDED_DECIMAL_PATTERN), text.try_cast("double"))
 
 
-def normalize_status(text: str) -> str:
+def normalize_status(text: ColumnOrName) -> Column:
     """Pass, Partial or Fail from already trimmed text in any case; Unknown for anything else."""
-    meanings = ", ".join(f"'{word}', '{status}'" for word, status in STATUS_WORDS.items())
-    return f"coalesce(try_element_at(map({meanings}), lower({text})), 'Unknown')"
+    return F.coalesce(constant(STATUS_WORDS, "MAP<STRING, STRING>")[F.lower(text)], F.lit("Unknown"))

@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta, timezone
 
-MICROS_PER_SECOND = 1_000_000
-MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
-MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from trustgauge.functions.columns import ColumnOrName, as_column
+
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
 
 def in_utc(moment: datetime) -> datetime:
@@ -14,48 +20,51 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def instant(moment: datetime | None) -> str:
+def require_days(first_day: date, last_day: date) -> None:
+    if last_day < first_day:
+        raise ValueError(f"the range {first_day} to {last_day} holds no day")
+
+
+def instant(moment: datetime | None) -> Column:
     """A timestamp literal, or the time of the query for None."""
-    return "current_timestamp()" if moment is None else f"TIMESTAMP '{in_utc(moment).isoformat()}'"
+    return F.current_timestamp() if moment is None else F.lit(in_utc(moment))
 
 
-def midnight(day: date) -> str:
+def midnight(day: date) -> Column:
     """The instant at which a UTC date begins."""
     return instant(datetime.combine(day, time()))
 
 
-def micros(span: timedelta) -> int:
-    return span // timedelta(microseconds=1)
+def shifted(timestamp: ColumnOrName, span: timedelta) -> Column:
+    """The instant exactly `span` later. Interval arithmetic would follow daylight saving instead."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + span // MICROSECOND)
 
 
-def earlier_by(timestamp: str, span: timedelta) -> str:
-    """The instant exactly `span` before. Interval arithmetic would follow daylight saving instead."""
-    return f"timestamp_micros(unix_micros({timestamp}) - {micros(span)})"
+def _whole_spans(micros: Column, span: timedelta) -> Column:
+    width = F.lit(span // MICROSECOND)
+    return F.call_function("div", micros - F.pmod(micros, width), width)
 
 
-def micros_between(start: str, end: str) -> str:
-    return f"(unix_micros({end}) - unix_micros({start}))"
+def spans_between(start: ColumnOrName, end: ColumnOrName, span: timedelta) -> Column:
+    """How many times `span` fits between `start` and `end`, rounded towards minus infinity."""
+    return _whole_spans(F.unix_micros(end) - F.unix_micros(start), span)
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Unrounded hours from `start` to `end`."""
-    return f"({micros_between(start, end)} / {MICROS_PER_HOUR}D)"
-
-
-def floor_divide(number: str, divisor: int) -> str:
-    """Whole-number division towards minus infinity."""
-    return f"(({number} - pmod({number}, {divisor})) DIV {divisor})"
+    return (F.unix_micros(end) - F.unix_micros(start)) / (HOUR / MICROSECOND)
 
 
-def time_slot(timestamp: str, width: timedelta) -> str:
+def time_slot(timestamp: ColumnOrName, width: timedelta) -> Column:
     """The number of the slot that holds an instant, when all time is cut into slots of `width`."""
-    return floor_divide(f"unix_micros({timestamp})", micros(width))
+    return _whole_spans(F.unix_micros(timestamp), width)
 
 
-def utc_date(timestamp: str) -> str:
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / 86400D) AS INT))"
+def utc_date(timestamp: ColumnOrName) -> Column:
+    return F.date_from_unix_date(time_slot(timestamp, DAY).cast("int"))
 
 
-def parse_utc_second(text: str) -> str:
+def parse_utc_second(text: ColumnOrName) -> Column:
     """An instant written like 2024-01-05T13:22:10Z; null for any other form."""
-    return rf"IF({text} RLIKE r'^\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ\z', try_cast({text} AS TIMESTAMP), NULL)"
+    text = as_column(text)
+    return F.when(text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"), text.try_cast("timestamp"))

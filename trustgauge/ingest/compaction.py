@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trustgauge.filesystem import Folder
+from trustgauge.functions.columns import or_zero
 from trustgauge.functions.times import utc_date
-from trustgauge.operators.groups import stack, summarize
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize_measured
 from trustgauge.sources.schemas import PAYLOADS
@@ -21,15 +21,19 @@ TARGET_FILE_BYTES = 1024**3
 _DAY = ["feed", "ingest_date"]
 
 
-def _day_sizes(rows: DataFrame, **more: str) -> DataFrame:
-    return summarize(
-        rows,
-        _DAY,
-        row_count="count(*)",
-        null_payloads="count_if(payload IS NULL)",
-        payload_bytes="coalesce(sum(octet_length(payload)), 0)",
-        **more,
-    )
+def _plan_files(rows: DataFrame, target_file_bytes: int) -> DataFrame:
+    """Per feed and day: its row_count, the `files` that it needs, and the number of its `first_file` overall."""
+    by_size = F.ceil(F.sum(F.octet_length("payload")) / target_file_bytes)
+    files = F.least(F.greatest(by_size, F.lit(1)), F.count("*"))
+    days = rows.groupBy(*_DAY).agg(F.count("*").alias("row_count"), files.alias("files"))
+    return days.withColumn("first_file", F.sum("files").over(Window.orderBy(*_DAY)) - F.col("files"))
+
+
+def _deal_into_files(rows: DataFrame, days: DataFrame, file_count: int) -> DataFrame:
+    """One partition per planned file. Rows go by their position in the scan, so equal rows are split as well."""
+    numbered = rows.withColumn("position", F.monotonically_increasing_id() + F.spark_partition_id())
+    file_number = (F.col("first_file") + F.pmod("position", "files")).cast("int")
+    return lookup(numbered, days, _DAY).repartitionById(file_count, file_number).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -51,23 +55,16 @@ class CompactedLogs:
         """Write a new generation. Each day gets as many tasks, and so files, as its size calls for."""
         if target_file_bytes < 1:
             raise ValueError("the target file size must be positive")
-        rows = feeds.stacked().selectExpr("*", f"{utc_date('ingested_at')} AS ingest_date")
-        files = f"least(greatest(ceil(payload_bytes / {int(target_file_bytes)}), 1), row_count)"
-        planned = _day_sizes(rows).selectExpr(*_DAY, "row_count", f"{files} AS files")
-        first_file = "sum(files) OVER (ORDER BY feed, ingest_date) - files AS first_file"
-        days, measured = materialize_measured(planned.selectExpr("*", first_file), files="sum(files)")
-
-        # Rows are dealt out by position and not by content, so that a mass of equal rows is split as well.
-        numbered = rows.selectExpr("*", "monotonically_increasing_id() + spark_partition_id() AS position")
-        file_number = F.expr("int(first_file + pmod(position, files))")
-        dealt = lookup(numbered, days, _DAY).repartitionById(measured["files"] or 1, file_number)
         root = Folder(self.spark, self.location)
         generation = f"{max(map(int, (root / 'generations').names()), default=0) + 1:06d}"
-        dealt.selectExpr(*rows.columns).write.partitionBy(*_DAY).parquet(f"{self.location}/generations/{generation}")
 
-        written = summarize(self._read_generation(generation), _DAY, row_count="-count(*)")
-        balance = summarize(stack([days, written]), _DAY, missing="sum(row_count)")
-        if not balance.where("missing <> 0").isEmpty():
+        rows = feeds.stacked().withColumn("ingest_date", utc_date("ingested_at"))
+        days, measured = materialize_measured(_plan_files(rows, target_file_bytes), files=F.sum("files"))
+        dealt = _deal_into_files(rows, days, measured["files"] or 1)
+        dealt.write.partitionBy(*_DAY).parquet(f"{self.location}/generations/{generation}")
+
+        written = self._read_generation(generation).groupBy(*_DAY).agg(F.count("*").alias("written"))
+        if not lookup(days, written, _DAY, "full").where(~F.equal_null("row_count", "written")).isEmpty():
             raise RuntimeError(f"generation {generation} doesn't have the row counts of its source")
         (root / "checked").mark(generation)
 
@@ -84,5 +81,10 @@ class CompactedLogs:
 
     def layout(self) -> DataFrame:
         """The rows, bytes and files of each stored feed and day."""
-        rows = self.read().selectExpr("*", "_metadata.file_path AS file_path")
-        return _day_sizes(rows, file_count="count(DISTINCT file_path)")
+        rows = self.read().withColumn("file_path", F.col("_metadata.file_path"))
+        return rows.groupBy(*_DAY).agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("payload").isNull()).alias("null_payloads"),
+            or_zero(F.sum(F.octet_length("payload"))).alias("payload_bytes"),
+            F.count_distinct("file_path").alias("file_count"),
+        )

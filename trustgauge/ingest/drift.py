@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import computed_once, let
+from trustgauge.functions.columns import computed_once
 from trustgauge.functions.json_text import object_members, outlined_type, skeleton
 from trustgauge.functions.times import utc_date
-from trustgauge.operators.groups import summarize
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import checkpoint
 from trustgauge.sources.payloads import named_rows
@@ -17,32 +17,33 @@ from trustgauge.sources.tables import Feeds
 _SKETCH_BITS = 14
 
 
+def _sightings(rows: Column, first: str, last: str) -> list[Column]:
+    return [F.sum(rows).alias("row_count"), F.min(first).alias("first_seen"), F.max(last).alias("last_seen")]
+
+
 def key_profile(feeds: Feeds) -> DataFrame:
     """How often, and since when, each feed sends each top-level key with each JSON type.
 
     Rows are first counted by their skeleton, of which a feed has few, and only the skeletons are parsed.
+    A key that is repeated within a payload counts once.
     """
-    rows = feeds.stacked().selectExpr("feed", "ingested_at", f"{skeleton('payload')} AS skeleton")
-    skeletons = summarize(
-        rows, ["feed", "skeleton"], row_count="count(*)", first_seen="min(ingested_at)", last_seen="max(ingested_at)"
+    shapes = checkpoint(
+        feeds.stacked()
+        .groupBy("feed", skeleton("payload").alias("skeleton"))
+        .agg(*_sightings(F.lit(1), "ingested_at", "ingested_at"))
+        .withColumn("members", computed_once(object_members("skeleton")))
+        .where(F.col("members").isNotNull())
+        .drop("skeleton")
     )
-    members = f"map_entries({object_members('skeleton')})"
-    shape = f"transform({members}, m -> struct(m.key AS json_key, {outlined_type('m.value')} AS json_type))"
-    shaped = skeletons.selectExpr("* EXCEPT (skeleton)", f"{computed_once(shape)} AS shape")
-    shapes = checkpoint(shaped.where("shape IS NOT NULL"))
-
-    is_last_of_its_key = "array_position(later_first, m.json_key) = size(shape) - place"
-    once_each = let("later_first", "reverse(shape.json_key)", f"filter(shape, (m, place) -> {is_last_of_its_key})")
-    keys = summarize(
-        shapes.selectExpr("*", f"inline({once_each})"),
-        ["feed", "json_key", "json_type"],
-        row_count="sum(row_count)",
-        first_seen="min(first_seen)",
-        last_seen="max(last_seen)",
+    keys = (
+        shapes.withColumn("json_key", F.explode(F.array_distinct(F.map_keys("members"))))
+        .groupBy("feed", "json_key", outlined_type(F.col("members")[F.col("json_key")]).alias("json_type"))
+        .agg(*_sightings(F.col("row_count"), "first_seen", "last_seen"))
     )
-    totals = summarize(shapes, ["feed"], object_rows="sum(row_count)")
-    return lookup(keys, totals, ["feed"]).selectExpr(
-        "feed", "json_key", "json_type", "row_count", "row_count / object_rows AS share", "first_seen", "last_seen"
+    totals = shapes.groupBy("feed").agg(F.sum("row_count").alias("object_rows"))
+    share = F.col("row_count") / F.col("object_rows")
+    return lookup(keys, totals, ["feed"]).select(
+        "feed", "json_key", "json_type", "row_count", share.alias("share"), "first_seen", "last_seen"
     )
 
 
@@ -51,19 +52,18 @@ def feed_cardinality(feeds: Feeds) -> DataFrame:
 
     The logs are read once into one HyperLogLog sketch per feed and day; a week is a union of sketches.
     """
-    dated = named_rows(feeds.where("ingested_at IS NOT NULL"))
-    days = summarize(
-        dated.selectExpr("*", f"{utc_date('ingested_at')} AS ingest_date"),
-        ["feed", "ingest_date"],
-        row_count="count(*)",
-        # Names are hashed first because the sketch passes over the empty string, which is a name too.
-        sketch=f"hll_sketch_agg(xxhash64(dataset_name), {_SKETCH_BITS})",
+    # Names are hashed first because the sketch passes over the empty string, which is a name too.
+    sketch = F.hll_sketch_agg(F.xxhash64("dataset_name"), _SKETCH_BITS)
+    days = (
+        named_rows(feeds.where(F.col("ingested_at").isNotNull()))
+        .groupBy("feed", utc_date("ingested_at").alias("ingest_date"))
+        .agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
     )
-    week = "PARTITION BY feed ORDER BY ingest_date RANGE BETWEEN 6 PRECEDING AND CURRENT ROW"
-    return days.selectExpr(
+    week = Window.partitionBy("feed").orderBy(F.unix_date("ingest_date")).rangeBetween(-6, 0)
+    return days.select(
         "feed",
         "ingest_date",
         "row_count",
-        "hll_sketch_estimate(sketch) AS names_day",
-        f"hll_sketch_estimate(hll_union_agg(sketch) OVER ({week})) AS names_7d",
+        F.hll_sketch_estimate("sketch").alias("names_day"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(week)).alias("names_7d"),
     )

@@ -6,11 +6,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trustgauge.ingest.responses import failed_responses, log_rows, parse_responses, sound_ingests
+from trustgauge.ingest.responses import failed_responses, log_rows, of_ingests, parse_responses, sound_ingests
 from trustgauge.ingest.seed import quality_seed, seed_payloads
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.groups import union_all
 from trustgauge.runtime import checkpoint
 from trustgauge.sinks.journal import Journal
 from trustgauge.sinks.reports import write_report
@@ -55,18 +56,24 @@ class IngestReport(NamedTuple):
 
 def ingest_counts(parsed: DataFrame, seed: DataFrame) -> DataFrame:
     """Per ingest: whether it is sound, and the rows that it adds to each log and to the seed table."""
-    sizes = stack(
-        [
-            parsed.selectExpr("ingest_id", "failure", "feed", "size(records) AS added"),
-            seed.selectExpr("ingest_id", "'seeds' AS feed", "1 AS added"),
-        ]
+    logged = parsed.select("ingest_id", "failure", F.col("feed").alias("table"), F.size("records").alias("rows"))
+    seeded = seed.select("ingest_id", F.lit("seed").alias("table"), F.lit(1).alias("rows"))
+    sound = F.count("failure") == 0
+
+    def added_to(table: str) -> Column:
+        return F.when(sound, F.sum(F.when(F.col("table") == table, F.col("rows")).otherwise(0))).otherwise(0)
+
+    return (
+        union_all([logged, seeded])
+        .groupBy("ingest_id")
+        .agg(
+            sound.alias("ok"),
+            added_to("monitors").alias("monitor_count"),
+            added_to("alerts").alias("alert_count"),
+            added_to("assets").alias("asset_count"),
+            added_to("seed").alias("seed_count"),
+        )
     )
-    sound = "count(failure) = 0"
-    counts = {
-        f"{kind}_count": f"IF({sound}, sum(IF(feed = '{kind}s', added, 0)), 0)"
-        for kind in ("monitor", "alert", "asset", "seed")
-    }
-    return summarize(sizes, ["ingest_id"], ok=sound, **counts)
 
 
 def ingest(responses: DataFrame, store: RawStore) -> IngestReport:
@@ -78,11 +85,11 @@ def ingest(responses: DataFrame, store: RawStore) -> IngestReport:
     done = Table(store.spark, f"{store.location}/journals/ingests", _COUNTS)
     journal = Journal(done, "ingest_id", store.tables)
 
-    parsed = checkpoint(parse_responses(journal.pending(responses.where("ingest_id IS NOT NULL"))))
+    parsed = checkpoint(parse_responses(journal.pending(of_ingests(responses))))
     sound = sound_ingests(parsed)
     seed = checkpoint(quality_seed(sound))
     counts, failures = ingest_counts(parsed, seed), failed_responses(parsed)
 
     write_report(failures, f"{store.location}/reports", "failed_ingests")
     journal.append(counts.where("ok"), **log_rows(sound)._asdict(), seed=seed_payloads(seed))
-    return IngestReport(stack([journal.finished(responses), counts.where("NOT ok")]), failures)
+    return IngestReport(journal.finished(responses).unionByName(counts.where(~F.col("ok"))), failures)

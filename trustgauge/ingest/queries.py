@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trustgauge.ingest import drift, responses, seed
+from trustgauge.ingest import drift, endpoints, responses, seed
 from trustgauge.ingest.compaction import TARGET_FILE_BYTES, CompactedLogs
 from trustgauge.ingest.job import RawStore, ingest
 from trustgauge.ingest.screening import ScreenedLogs
@@ -25,15 +25,20 @@ def failed_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_responses(spark: SparkSession, folder: str, report_location: str | None = None) -> DataFrame:
     """Each landed reply by success, JSON shape, length and keys; also written as a JSON report."""
-    profile = responses.profile_responses(read_table(spark, folder, "api_responses"))
+    profile = endpoints.profile_responses(read_table(spark, folder, "api_responses"))
     written = write_report(profile, report_location or scratch_location(spark, "reports"), "response_profile")
     return spark.read.schema(profile.schema).json(written)
 
 
+def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
+    """How reliably each service endpoint answers with records, and whether it does so now."""
+    return endpoints.endpoint_health(read_table(spark, folder, "api_responses"))
+
+
 def quality_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Each sound ingest's summary of monitors, alerts and catalog facts per dataset."""
-    parsed = responses.parse_responses(read_table(spark, folder, "api_responses").where("ingest_id IS NOT NULL"))
-    return seed.quality_seed(responses.sound_ingests(parsed)).selectExpr(*seed.SEED_COLUMNS)
+    parsed = responses.parse_responses(responses.of_ingests(read_table(spark, folder, "api_responses")))
+    return seed.quality_seed(responses.sound_ingests(parsed)).select(*seed.SEED_COLUMNS)
 
 
 def ingest_feeds(spark: SparkSession, folder: str, store_location: str | None = None) -> DataFrame:

@@ -1,18 +1,12 @@
-"""Unwrapping and describing the replies of the monitoring and catalog services."""
+"""Unwrapping the replies of the monitoring and catalog services into single records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
-from trustgauge.functions.expressions import computed_once, let
-from trustgauge.functions.json_text import (
-    array_elements,
-    array_fields,
-    element_json,
-    json_type,
-    object_members,
-    outline,
-)
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trustgauge.functions.columns import computed_once, let
+from trustgauge.functions.json_text import array_elements, array_fields, elements_as_json, json_type
 from trustgauge.operators.joins import lookup
 from trustgauge.sources.payloads import Field, Layout
 from trustgauge.sources.tables import Feeds
@@ -23,58 +17,76 @@ ENVELOPE_KEYS = {
     "catalog": ("results", "data", "objects"),
     "sdk": ("items", "results", "data", "monitors", "alerts", "issues", "metrics"),
 }
-_DEFAULT_CLIENT = "observability"
-_KEYS_SHOWN = 10
 
+_FIRST_ERROR_STATUS = 400
+_RESPONSE_COLUMNS = ("response_id", "ingest_id", "fetched_at", "feed")
 _RECORD = Layout(record_id=Field("id"), record_value=Field("value"))
 
 
-def _listed(text: str) -> str:
-    """The elements of an array body, or of an object's first array-valued envelope key; else null."""
+def _first_array(envelope: Column) -> Column:
+    """The first array among the envelope keys of the row's client."""
+    found = {client: F.coalesce(*[envelope[key] for key in keys]) for client, keys in ENVELOPE_KEYS.items()}
+    client = F.col("client")
+    return (
+        F.when(client == "sdk", found["sdk"])
+        .when(client == "catalog", found["catalog"])
+        .otherwise(found["observability"])
+    )
+
+
+def _listed(body: Column) -> Column:
+    """The elements of an array or envelope as text. A scalar is one element, and any other object gives null."""
+    envelope = array_fields(body, [key for keys in ENVELOPE_KEYS.values() for key in keys])
+    body_type = F.col("body_type")
+    as_array = F.when(body_type == "array", body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(body_type == "object", let(envelope, _first_array)).otherwise(array_elements(as_array))
 
-    def first_array(client: str) -> str:
-        return "coalesce(" + ", ".join(f"envelope.{key}" for key in ENVELOPE_KEYS[client]) + ")"
 
-    choices = " ".join(f"WHEN '{client}' THEN {first_array(client)}" for client in ENVELOPE_KEYS)
-    envelope = array_fields(text, [key for keys in ENVELOPE_KEYS.values() for key in keys])
-    in_envelope = let("envelope", envelope, f"CASE client {choices} ELSE {first_array(_DEFAULT_CLIENT)} END")
-    in_list = array_elements(f"IF(body_type = 'array', {text}, concat('[', {text}, ']'))")
-    return f"IF(body_type = 'object', {in_envelope}, {in_list})"
+def _as_object(element: Column) -> Column:
+    """An element as it is if it is an object, else as {"value": text}."""
+    return (
+        F.when(element.startswith("{"), element)
+        .when(element.startswith('"'), F.concat(F.lit('{"value":'), element, F.lit("}")))
+        .otherwise(F.to_json(F.struct(element.alias("value"))))
+    )
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each distinct response of the three feeds with its `failure`, if any, and its `records` as JSON.
 
     The SDK client turns whatever isn't an object into {"value": text}. The others pass stray elements on
-    as they are and ignore scalar bodies. A failed response has no records.
+    as they are and ignore scalar bodies. An object without a list is one record. A failed response has none.
     """
-    failure = """
-        CASE WHEN status_code IS NULL THEN 'no reply'
-             WHEN status_code >= 400 THEN concat('HTTP status ', status_code)
-             WHEN body_type IS NULL THEN 'the body is not valid JSON' END"""
-    record = f"""
-        IF(client = 'sdk' AND startswith(outlined, '{{') IS NOT TRUE,
-           to_json(struct(coalesce(element, 'null') AS value)),
-           {element_json('element', 'outlined')})"""
-    unwrapped = f"zip_with({_listed('body')}, {_listed(outline('body'))}, (element, outlined) -> {record})"
-    has_records = "body_type IN ('object', 'array') OR (client = 'sdk' AND body_type <> 'null')"
-    records = f"IF(status_code < 400 AND ({has_records}), coalesce({unwrapped}, array(body)), array())"
+    status, body_type, from_sdk = F.col("status_code"), F.col("body_type"), F.col("client") == "sdk"
+    failure = (
+        F.when(status.isNull(), "no reply")
+        .when(status >= _FIRST_ERROR_STATUS, F.format_string("HTTP status %d", status))
+        .when(body_type.isNull(), "the body is not valid JSON")
+    )
+    has_records = failure.isNull() & (body_type.isin("object", "array") | (from_sdk & (body_type != "null")))
+    listed = F.transform(
+        elements_as_json("body", _listed), lambda element: F.when(from_sdk, _as_object(element)).otherwise(element)
+    )
+    records = F.when(has_records, F.coalesce(listed, F.array("body"))).otherwise(F.array())
     return (
-        responses.where(f"feed IN {Feeds._fields}")
-        .selectExpr("response_id", "ingest_id", "fetched_at", "feed", "client", "status_code", "body")
+        responses.where(F.col("feed").isin(*Feeds._fields))
+        .select(*_RESPONSE_COLUMNS, "client", "status_code", "body")
         .distinct()
-        .selectExpr("*", f"{computed_once(json_type('body'))} AS body_type")
-        .selectExpr(
-            "response_id", "ingest_id", "fetched_at", "feed", f"{failure} AS failure", f"{records} AS records"
-        )
+        .withColumn("body_type", computed_once(json_type("body")))
+        .select(*_RESPONSE_COLUMNS, failure.alias("failure"), records.alias("records"))
     )
 
 
+def of_ingests(responses: DataFrame) -> DataFrame:
+    """The responses that were fetched by an ingest, as opposed to a probe."""
+    return responses.where(F.col("ingest_id").isNotNull())
+
+
 def single_records(parsed: DataFrame) -> DataFrame:
     """One row per record of parsed responses, with its `ordinal` from 0 and its `payload`."""
-    return parsed.selectExpr(
-        "response_id", "ingest_id", "fetched_at", "feed", "posexplode_outer(records) AS (ordinal, payload)"
-    ).where("ordinal IS NOT NULL")
+    # A plain explode would make Catalyst add a filter on the array, and so unwrap every body twice.
+    records = parsed.select(*_RESPONSE_COLUMNS, F.posexplode_outer("records").alias("ordinal", "payload"))
+    return records.where(F.col("ordinal").isNotNull())
 
 
 def log_rows(parsed: DataFrame) -> Feeds:
@@ -90,35 +102,11 @@ def unwrap_responses(responses: DataFrame) -> DataFrame:
 
 def failed_responses(parsed: DataFrame) -> DataFrame:
     """The responses that can't be used, each with its reason."""
-    return parsed.where("failure IS NOT NULL").selectExpr("ingest_id", "response_id", "feed", "failure AS reason")
+    failure = F.col("failure")
+    return parsed.where(failure.isNotNull()).select("ingest_id", "response_id", "feed", failure.alias("reason"))
 
 
 def sound_ingests(parsed: DataFrame) -> DataFrame:
     """The responses of ingests in which nothing failed. Half an ingest would distort the counts."""
     failed = failed_responses(parsed).select("ingest_id").distinct()
-    return lookup(parsed.where("ingest_id IS NOT NULL"), failed, ["ingest_id"], "left_anti")
-
-
-def profile_responses(responses: DataFrame) -> DataFrame:
-    """Describe each distinct reply by success, JSON shape, length and keys, to find usable endpoints.
-
-    The observability service answers unknown paths with web pages, so only its JSON replies are examined.
-    """
-    examined = "status_code IS NOT NULL AND (client <> 'observability' OR contains(content_type, 'application/json'))"
-    payload_type = """
-        CASE kind WHEN 'array' THEN 'list' WHEN 'object' THEN 'dict' WHEN 'string' THEN 'str'
-                  WHEN 'boolean' THEN 'bool' WHEN 'null' THEN 'NoneType'
-                  WHEN 'number' THEN IF(body RLIKE '[.eE]', 'float', 'int') ELSE 'non_json' END"""
-    shape = f"IF({examined}, {let('kind', json_type('body'), payload_type)}, NULL)"
-    keys = f"slice(sort_array(array_distinct(map_keys({object_members('body')}))), 1, {_KEYS_SHOWN})"
-    described = responses.selectExpr("*", f"{computed_once(shape)} AS payload_type").selectExpr(
-        "response_id",
-        "endpoint",
-        "status_code",
-        "(status_code BETWEEN 200 AND 299) IS TRUE AS ok_http",
-        "payload_type",
-        f"IF(payload_type = 'list', size({array_elements('body')}), NULL) AS sample_count",
-        f"IF(payload_type = 'dict', {keys}, NULL) AS first_keys",
-    )
-    # Copies are dropped last, so that no body goes through a shuffle.
-    return described.distinct()
+    return lookup(of_ingests(parsed), failed, ["ingest_id"], "left_anti")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trustgauge.functions.json_text import json_type
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.groups import union_all
 from trustgauge.sources.payloads import FEED_LAYOUTS
 from trustgauge.sources.schemas import PAYLOADS
 from trustgauge.sources.tables import Feeds
@@ -15,23 +16,24 @@ from trustgauge.sources.tables import Feeds
 _CHECKED_FLAGS = {"assets": ("endorsed", "lineage_present")}
 
 
-def screen_payloads(feeds: Feeds) -> DataFrame:
-    """Every raw row with its `feed` and the first `reason` to distrust it, which is null for a good row."""
+def _screen(feed: str, log: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("payload").isNull(), "null_payload")
+        .when(F.col("record").isNull(), F.when(json_type("payload").isNull(), "not_json").otherwise("not_object"))
+        .when(F.col("dataset_name").isNull(), "no_name")
+        .when(F.col("dataset_name") == "", "empty_name")
+        .when(F.col("ingested_at").isNull(), "undated")
+    )
+    flags = _CHECKED_FLAGS.get(feed, ())
+    for flag in flags:
+        reason = reason.when(F.col(flag).isNull(), "bad_flag")
+    fields = FEED_LAYOUTS[feed].extract(log, "dataset_name", *flags)
+    return fields.select(F.lit(feed).alias("feed"), "ingested_at", "payload", reason.alias("reason"))
 
-    def screened(feed: str, log: DataFrame) -> DataFrame:
-        flags = _CHECKED_FLAGS.get(feed, ())
-        junk_flags = " ".join(f"WHEN {flag} IS NULL THEN 'bad_flag'" for flag in flags)
-        reason = f"""
-            CASE WHEN payload IS NULL THEN 'null_payload'
-                 WHEN record IS NULL THEN IF({json_type('payload')} IS NULL, 'not_json', 'not_object')
-                 WHEN dataset_name IS NULL THEN 'no_name'
-                 WHEN dataset_name = '' THEN 'empty_name'
-                 WHEN ingested_at IS NULL THEN 'undated'
-                 {junk_flags} END"""
-        fields = FEED_LAYOUTS[feed].extract(log, "dataset_name", *flags)
-        return fields.selectExpr(f"'{feed}' AS feed", "ingested_at", "payload", f"{reason} AS reason")
 
-    return stack(screened(*item) for item in feeds.items())
+def screen_payloads(feeds: Feeds) -> DataFrame:
+    """Every raw row with its `feed` and the first `reason` to distrust it, which is null for a good row."""
+    return union_all(_screen(feed, log) for feed, log in feeds.items())
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,14 @@ class ScreenedLogs:
 
     def rebuild(self, feeds: Feeds) -> None:
         """Screen the logs. All four tables are partitions of one write: one scan and no shuffle."""
-        rows = screen_payloads(feeds).selectExpr("*", "IF(reason IS NULL, 'clean', 'quarantine') AS verdict")
+        verdict = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+        rows = screen_payloads(feeds).withColumn("verdict", verdict)
         writer = rows.write.partitionBy("verdict", "feed").option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self._tables)
 
     def _read(self, verdict: str) -> DataFrame:
         schema = f"{PAYLOADS}, reason STRING, verdict STRING, feed STRING"
-        return self.spark.read.schema(schema).parquet(self._tables).where(f"verdict = '{verdict}'")
+        return self.spark.read.schema(schema).parquet(self._tables).where(F.col("verdict") == verdict)
 
     def quarantine(self) -> DataFrame:
         return self._read("quarantine").select("feed", "ingested_at", "payload", "reason")
@@ -63,4 +66,4 @@ class ScreenedLogs:
 
     def counts(self) -> DataFrame:
         """The number of quarantined rows per feed and reason."""
-        return summarize(self.quarantine(), ["feed", "reason"], row_count="count(*)")
+        return self.quarantine().groupBy("feed", "reason").agg(F.count("*").alias("row_count"))

@@ -7,13 +7,14 @@ that, so the two sets of rules stay apart, and `naming_differences` shows where
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import computed_once
+from trustgauge.functions.columns import computed_once, is_true, let
 from trustgauge.functions.json_text import is_truthy, object_fields, record_json
-from trustgauge.functions.text import keyword
+from trustgauge.functions.text import keyword, null_if_empty
 from trustgauge.ingest.responses import single_records
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.groups import union_all
 from trustgauge.sources.payloads import CATALOG_FACTS, FEED_LAYOUTS
 from trustgauge.sources.tables import Feeds
 
@@ -27,14 +28,14 @@ NAME_KEYS = {
 SEED_COLUMNS = ("ingest_id", "dataset_name", "monitor_count", "alert_count", *CATALOG_FACTS)
 
 
-def _truthy(key: str) -> str:
-    return is_truthy("payload", "record", key)
+def _truthy(key: str) -> Column:
+    return is_truthy("payload", F.col("record"), key)
 
 
-def _seed_name(feed: str) -> str:
+def _seed_name(feed: str) -> Column:
     """The record's name in the seed; null if it has none or nothing remains of it."""
-    first_truthy = "CASE " + " ".join(f"WHEN {_truthy(key)} THEN record.{key}" for key in NAME_KEYS[feed]) + " END"
-    return f"get(array_remove(array({keyword(first_truthy)}), ''), 0)"
+    first_truthy = F.coalesce(*[F.when(_truthy(key), F.col("record")[key]) for key in NAME_KEYS[feed]])
+    return let(keyword(first_truthy), null_if_empty)
 
 
 def quality_seed(parsed: DataFrame) -> DataFrame:
@@ -42,34 +43,40 @@ def quality_seed(parsed: DataFrame) -> DataFrame:
 
     The counts and the last catalog record come from one aggregation, with no join between the feeds.
     """
+    feed = F.col("feed")
     keys = [*(key for keys in NAME_KEYS.values() for key in keys), "endorsed_flag", *CATALOG_FACTS]
-    listing = f"""
-        struct(response_id, ordinal, {_truthy('endorsed_flag')} OR {_truthy('endorsed')} AS endorsed,
-               record.owner AS owner, record.steward AS steward, {_truthy('lineage_present')} AS lineage)"""
-    name = f"IF(feed = 'assets', {_seed_name('assets')}, {_seed_name('alerts')})"
-    named = (
-        single_records(parsed)
-        .selectExpr("*", f"{computed_once(object_fields('payload', keys))} AS record")
-        .selectExpr("*", f"{computed_once(name)} AS dataset_name")
-        .where("dataset_name IS NOT NULL")
-        .selectExpr("*", f"IF(feed = 'assets', {listing}, NULL) AS listing")
+    name = F.when(feed == "assets", _seed_name("assets")).otherwise(_seed_name("alerts"))
+    listing = F.struct(
+        "response_id",
+        "ordinal",
+        (_truthy("endorsed_flag") | _truthy("endorsed")).alias("endorsed"),
+        "record.owner",
+        "record.steward",
+        _truthy("lineage_present").alias("lineage_present"),
     )
-    return summarize(
-        named,
-        ["ingest_id", "dataset_name"],
-        monitor_count="count_if(feed = 'monitors')",
-        alert_count="count_if(feed = 'alerts')",
-        endorsed="max(listing).endorsed IS TRUE",
-        owner="max(listing).owner",
-        steward="max(listing).steward",
-        lineage_present="max(listing).lineage IS TRUE",
-        fetched_at="max(fetched_at)",
+    last_listing = F.max("listing")
+    return (
+        single_records(parsed)
+        .withColumn("record", computed_once(object_fields("payload", keys)))
+        .withColumn("dataset_name", computed_once(name))
+        .where(F.col("dataset_name").isNotNull())
+        .withColumn("listing", F.when(feed == "assets", listing))
+        .groupBy("ingest_id", "dataset_name")
+        .agg(
+            F.count_if(feed == "monitors").alias("monitor_count"),
+            F.count_if(feed == "alerts").alias("alert_count"),
+            is_true(last_listing["endorsed"]).alias("endorsed"),
+            last_listing["owner"].alias("owner"),
+            last_listing["steward"].alias("steward"),
+            is_true(last_listing["lineage_present"]).alias("lineage_present"),
+            F.max("fetched_at").alias("fetched_at"),
+        )
     )
 
 
 def seed_payloads(seed: DataFrame) -> DataFrame:
     """Seed rows in the shape of a payload table."""
-    return seed.selectExpr("fetched_at AS ingested_at", f"{record_json(*SEED_COLUMNS)} AS payload")
+    return seed.select(F.col("fetched_at").alias("ingested_at"), record_json(*SEED_COLUMNS).alias("payload"))
 
 
 def naming_differences(feeds: Feeds) -> DataFrame:
@@ -77,9 +84,16 @@ def naming_differences(feeds: Feeds) -> DataFrame:
 
     def both_names(feed: str, log: DataFrame) -> DataFrame:
         view_name = FEED_LAYOUTS[feed].fields["dataset_name"]
-        record = computed_once(object_fields("payload", [*view_name.keys, *NAME_KEYS[feed]]))
-        names = f"inline(array(struct({view_name.sql} AS view_name, {_seed_name(feed)} AS seed_name)))"
-        return log.selectExpr("payload", f"{record} AS record").selectExpr(f"'{feed}' AS feed", names)
-
-    differing = stack(both_names(*item) for item in feeds.items()).where("view_name IS DISTINCT FROM seed_name")
-    return summarize(differing, ["feed", "view_name", "seed_name"], row_count="count(*)")
+        parsed = log.withColumn("record", computed_once(object_fields("payload", [*view_name.keys, *NAME_KEYS[feed]])))
+        return parsed.select(
+            F.lit(feed).alias("feed"),
+            view_name.read(F.col("record")).alias("view_name"),
+            computed_once(_seed_name(feed)).alias("seed_name"),
+        )
+
+    return (
+        union_all(both_names(feed, log) for feed, log in feeds.items())
+        .where(~F.equal_null("view_name", "seed_name"))
+        .groupBy("feed", "view_name", "seed_name")
+        .agg(F.count("*").alias("row_count"))
+    )

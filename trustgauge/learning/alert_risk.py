@@ -11,12 +11,13 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import double
-from trustgauge.functions.times import MICROS_PER_DAY, earlier_by, instant, micros_between
-from trustgauge.operators.groups import stack, summarize
-from trustgauge.plans.marts import active_datasets
+from trustgauge.functions.columns import is_true
+from trustgauge.functions.times import DAY, MICROSECOND, in_utc, instant, spans_between
+from trustgauge.operators.groups import union_all
+from trustgauge.plans.marts import active_fields
 from trustgauge.plans.metrics import ALERT_WINDOW, TOLERATED_ALERTS
 from trustgauge.plans.staging import stage_alerts
 from trustgauge.sources.payloads import named_rows
@@ -25,74 +26,85 @@ from trustgauge.sources.tables import Feeds
 LOOKBACK_WEEKS = 4
 TRAINING_WEEKS = 4
 
-_LAST_DAYS = 2
-_COUNTED = {
-    "alerts": "feed = 'alerts'",
-    "closing_alerts": f"feed = 'alerts' AND days_back % 7 < {_LAST_DAYS}",
-    "monitors": "feed = 'monitors'",
-    "listings": "feed = 'assets'",
-}
+_CLOSING_DAYS = 2
+_COUNTS = ("alerts", "closing_alerts", "monitors", "listings")
 
 
 def weekly_activity(feeds: Feeds, inventory: DataFrame, cutoff: datetime) -> DataFrame:
-    """Per active dataset, arrays of row counts for the weeks before `cutoff`, the latest week first."""
-    weeks = LOOKBACK_WEEKS + TRAINING_WEEKS
-    end = instant(cutoff)
-    earlier = feeds.where(f"ingested_at >= {earlier_by(end, weeks * ALERT_WINDOW)} AND ingested_at < {end}")
-    days_back = f"({micros_between('ingested_at', end)} - 1) DIV {MICROS_PER_DAY}"
-    listed = active_datasets(inventory).select("dataset_name")
-    rows = stack([named_rows(earlier).selectExpr("*", f"{days_back} AS days_back"), listed])
-    counts = {
-        name: "array(" + ", ".join(f"count_if({counted} AND days_back DIV 7 = {week})" for week in range(weeks)) + ")"
-        for name, counted in _COUNTED.items()
-    }
-    activity = summarize(rows.where("dataset_name <> ''"), ["dataset_name"], listed="bool_or(feed IS NULL)", **counts)
-    return activity.where("listed").drop("listed")
-
-
-def _features(weeks_back: int) -> list[str]:
+    """Per active dataset, `weeks`: its row counts in each of the weeks before `cutoff`, the latest first."""
+    week_count, cutoff = LOOKBACK_WEEKS + TRAINING_WEEKS, in_utc(cutoff)
+    last_instant = instant(cutoff - MICROSECOND)
+    earlier = feeds.where(F.col("ingested_at").between(instant(cutoff - week_count * ALERT_WINDOW), last_instant))
+    feed, days_back = F.col("feed"), spans_between("ingested_at", last_instant, DAY)
+    per_week = (
+        union_all([named_rows(earlier), active_fields(inventory, "dataset_name")])
+        .where(F.col("dataset_name") != "")
+        .groupBy("dataset_name", F.floor(days_back / 7).alias("week"))
+        .agg(
+            F.count_if(feed == "alerts").alias("alerts"),
+            F.count_if((feed == "alerts") & (days_back % 7 < _CLOSING_DAYS)).alias("closing_alerts"),
+            F.count_if(feed == "monitors").alias("monitors"),
+            F.count_if(feed == "assets").alias("listings"),
+        )
+    )
+    # Only inventory rows are in no week.
+    week = F.col("week")
+    by_week = F.map_from_entries(F.collect_list(F.when(week.isNotNull(), F.struct(week, F.struct(*_COUNTS)))))
+    quiet = F.struct(*[F.lit(0).alias(count) for count in _COUNTS])
+    weeks = F.transform(F.lit(list(range(week_count))), lambda back: F.coalesce(F.col("by_week")[back], quiet))
+    names = per_week.groupBy("dataset_name").agg(F.bool_or(week.isNull()).alias("listed"), by_week.alias("by_week"))
+    return names.where("listed").select("dataset_name", weeks.alias("weeks"))
+
+
+def _is_noisy(alert_count: Column) -> Column:
+    return alert_count > TOLERATED_ALERTS
+
+
+def _features(weeks_back: Column | int) -> list[Column]:
     """What was known `weeks_back` weeks before the cutoff."""
-    weeks = range(weeks_back, weeks_back + LOOKBACK_WEEKS)
-    counts = [f"alerts[{weeks[0]}]", f"alerts[{weeks[1]}]", f"closing_alerts[{weeks[0]}]"]
-    counts += [" + ".join(f"{name}[{week}]" for week in weeks) for name in ("alerts", "monitors", "listings")]
-    counts.append(" + ".join(f"int(alerts[{week}] > {TOLERATED_ALERTS})" for week in weeks))
-    return [f"log1p({count})" for count in counts]
+    known = F.slice("weeks", weeks_back + 1, LOOKBACK_WEEKS)
+    alerts = known["alerts"]
+    totals = [
+        F.aggregate(known[name], F.lit(0.0), lambda total, count: total + count)
+        for name in ("alerts", "monitors", "listings")
+    ]
+    counts = [alerts[0], alerts[1], known["closing_alerts"][0], *totals, F.size(F.filter(alerts, _is_noisy))]
+    return [F.log1p(count) for count in counts]
+
+
+def _example(weeks_back: Column) -> Column:
+    label = _is_noisy(F.get("weeks.alerts", weeks_back - 1)).cast("double")
+    return F.struct(F.array(*_features(weeks_back)).alias("features"), label.alias("label"))
 
 
 def train(activity: DataFrame) -> LogisticRegressionModel:
     """Fit the model on `weekly_activity`, which holds nothing from the cutoff on."""
-    examples = ", ".join(
-        f"struct(array({', '.join(_features(back))}) AS features, "
-        f"double(alerts[{back - 1}] > {TOLERATED_ALERTS}) AS label)"
-        for back in range(1, TRAINING_WEEKS + 1)
-    )
-    training = activity.selectExpr(f"inline(array({examples}))").withColumn("features", array_to_vector("features"))
+    examples = activity.select(F.inline(F.transform(F.sequence(F.lit(1), F.lit(TRAINING_WEEKS)), _example)))
+    training = examples.withColumn("features", array_to_vector("features"))
     return LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4).fit(training)
 
 
 def predict(model: LogisticRegressionModel, activity: DataFrame) -> DataFrame:
     """Each dataset's `risk` of being noisy in the week from the cutoff."""
-    terms = [f"{double(weight)} * {feature}" for weight, feature in zip(model.coefficients, _features(0))]
-    log_odds = " + ".join([double(model.intercept), *terms])
-    return activity.selectExpr("dataset_name", f"round(1 / (1 + exp(-({log_odds}))), 6) AS risk")
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features(0)))
+    log_odds = model.intercept + sum(terms)
+    return activity.select("dataset_name", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk"))
 
 
 def with_outcome(predictions: DataFrame, alerts: DataFrame, cutoff: datetime) -> DataFrame:
     """Add `went_noisy`: whether the dataset really had too many alerts from the cutoff on."""
-    later = stage_alerts(alerts.where(f"ingested_at >= {instant(cutoff)}"))
-    counts = summarize(later, ["dataset_name"], later_alerts="count(*)")
-    return predictions.join(counts, "dataset_name", "left").selectExpr(
-        *predictions.columns, f"(later_alerts > {TOLERATED_ALERTS}) IS TRUE AS went_noisy"
-    )
+    later = stage_alerts(alerts.where(F.col("ingested_at") >= instant(cutoff))).groupBy("dataset_name").count()
+    went_noisy = is_true(_is_noisy(F.col("count")))
+    return predictions.join(later, "dataset_name", "left").select(*predictions.columns, went_noisy.alias("went_noisy"))
 
 
 def held_out_quality(outcomes: DataFrame) -> DataFrame:
     """One row on how well the risks foretold the outcomes. The ROC area needs both outcomes to occur."""
-    labelled = outcomes.selectExpr("risk", "double(went_noisy) AS label")
+    labelled = outcomes.withColumn("label", F.col("went_noisy").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
-    return labelled.selectExpr(
-        "count(*) AS datasets",
-        "count_if(label = 1) AS went_noisy",
-        f"IF(min(label) < max(label), double('{area}'), NULL) AS area_under_roc",
-        "avg(pow(risk - label, 2)) AS brier_score",
+    return labelled.agg(
+        F.count("*").alias("datasets"),
+        F.count_if("went_noisy").alias("went_noisy"),
+        F.when(F.min("label") < F.max("label"), area).alias("area_under_roc"),
+        F.avg((F.col("risk") - F.col("label")) ** 2).alias("brier_score"),
     )

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import double
-from trustgauge.operators.groups import summarize
+from trustgauge.functions.columns import constant
 from trustgauge.plans.marts import DATASET_KEY, with_score
 from trustgauge.plans.metrics import BUILT_IN_METRICS
-from trustgauge.runtime import collect_bounded, checkpoint
+from trustgauge.runtime import checkpoint, collect_bounded
 
 CLUSTER_COUNT = 6
 
@@ -47,7 +47,7 @@ def _one_descent(points: np.ndarray, weights: np.ndarray, count: int, random: np
     return labels
 
 
-def _assign(histogram: list, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _assign(histogram: list, count: int, seed: int) -> tuple[list[int], list[float]]:
     """Each profile's cluster, numbered by rising mean score, and its distance from the cluster's centre."""
     points, scores, weights = (np.array(column, dtype=float) for column in zip(*histogram))
 
@@ -58,28 +58,31 @@ def _assign(histogram: list, count: int, seed: int) -> tuple[np.ndarray, np.ndar
     descents = (_one_descent(points, weights, min(count, len(points)), random) for _ in range(_RESTARTS))
     best = min(descents, key=lambda labels: weights @ offsets(labels) ** 2)
     mean_scores = _centres(scores[:, None], weights, best)[:, 0]
-    return mean_scores.argsort(kind="stable").argsort()[best], offsets(best)
+    return mean_scores.argsort(kind="stable").argsort()[best].tolist(), offsets(best).tolist()
 
 
 def cluster_profiles(profiles: DataFrame, count: int = CLUSTER_COUNT, seed: int = 0) -> DataFrame:
     """Each dataset of quality_360 with its score, `profile`, `cluster_id` and `centre_distance`."""
-    profile = "array(" + ", ".join(metric.score for metric in BUILT_IN_METRICS) + ") AS profile"
-    datasets = checkpoint(with_score(profiles).selectExpr(*DATASET_KEY, "dataset_score", profile).distinct())
-    counted = summarize(datasets, ["profile", "dataset_score"], datasets="count(*)")
+    profile = F.array(*[metric.score() for metric in BUILT_IN_METRICS]).alias("profile")
+    datasets = checkpoint(with_score(profiles).select(*DATASET_KEY, "dataset_score", profile).distinct())
+    counted = datasets.groupBy("profile", "dataset_score").count()
     histogram = sorted(collect_bounded(counted, _POSSIBLE_PROFILES, "distinct profiles"))
-    if not histogram:
-        return datasets.selectExpr("*", "int(NULL) AS cluster_id", "double(NULL) AS centre_distance")
-
-    placed = ", ".join(
-        f"array({', '.join(map(double, row.profile))}), struct({cluster} AS id, {double(distance)} AS distance)"
-        for row, cluster, distance in zip(histogram, *_assign(histogram, count, seed))
-    )
-    return datasets.selectExpr("*", f"map({placed})[profile] AS place").selectExpr(
-        *datasets.columns, "place.id AS cluster_id", "place.distance AS centre_distance"
+    cluster_ids, distances = _assign(histogram, count, seed) if histogram else ([], [])
+
+    known_profiles = constant([row.profile for row in histogram], "ARRAY<ARRAY<DOUBLE>>")
+    place = F.array_position(known_profiles, F.col("profile")).cast("int") - 1
+    return datasets.withColumns(
+        {
+            "cluster_id": F.get(constant(cluster_ids, "ARRAY<INT>"), place),
+            "centre_distance": F.get(constant(distances, "ARRAY<DOUBLE>"), place),
+        }
     )
 
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's size, mean score and mean score per metric."""
-    means = {metric.metric_name: f"avg(profile[{place}])" for place, metric in enumerate(BUILT_IN_METRICS)}
-    return summarize(clustered, ["cluster_id"], dataset_count="count(*)", mean_score="avg(dataset_score)", **means)
+    return clustered.groupBy("cluster_id").agg(
+        F.count("*").alias("dataset_count"),
+        F.avg("dataset_score").alias("mean_score"),
+        *[F.avg(F.col("profile")[place]).alias(metric.metric_name) for place, metric in enumerate(BUILT_IN_METRICS)],
+    )

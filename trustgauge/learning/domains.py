@@ -7,10 +7,12 @@ suggestion thus comes from a model that never saw its label, and a disagreement
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import or_zero
 from trustgauge.functions.text import normalize_name
-from trustgauge.operators.groups import summarize
+from trustgauge.learning.accuracy import accuracy
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize
 from trustgauge.sources.payloads import ASSET, INVENTORY
@@ -20,25 +22,55 @@ _TERM_PSEUDOCOUNT = 0.5
 _DOMAIN_PSEUDOCOUNT = 100
 
 # Every dataset has the empty term, so its count in a domain is the domain's number of datasets.
-_IS_PRIOR = "term = ''"
+_PRIOR_TERM = ""
 
 
 def known_domains(inventory: DataFrame) -> DataFrame:
     """The names that the inventory files under exactly one domain, whatever its spelling."""
-    filed = INVENTORY.extract(inventory, "dataset_name", "domain_name").selectExpr(
-        "dataset_name", f"{normalize_name('domain_name')} AS domain"
+    return (
+        INVENTORY.extract(inventory, "dataset_name", "domain_name")
+        .withColumn("domain", normalize_name("domain_name"))
+        .where(F.col("domain") != "")
+        .groupBy("dataset_name")
+        .agg(F.when(F.min("domain") == F.max("domain"), F.min("domain")).alias("known_domain"))
     )
-    only_domain = "IF(min(domain) = max(domain), min(domain), NULL)"
-    return summarize(filed.where("domain <> ''"), ["dataset_name"], known_domain=only_domain)
 
 
 def _terms(assets: DataFrame) -> DataFrame:
     """The distinct (dataset_name, term) pairs. A word in the name is another term than in a description."""
-    texts = ASSET.extract(assets, "dataset_name", "description").where("dataset_name <> ''")
-    in_name = r"transform(regexp_extract_all(dataset_name, r'[\p{L}\p{N}]+', 0), word -> concat('name ', word))"
-    in_description = r"regexp_extract_all(lower(nvl(description, '')), r'\p{L}+', 0)"
-    terms = f"explode(array_distinct(concat(array(''), {in_name}, {in_description}))) AS term"
-    return texts.select("dataset_name", "description").distinct().selectExpr("dataset_name", terms).distinct()
+    name_words = F.regexp_extract_all("dataset_name", F.lit(r"[\p{L}\p{N}]+"), 0)
+    in_name = F.transform(name_words, lambda word: F.concat(F.lit("name "), word))
+    in_description = F.coalesce(F.regexp_extract_all(F.lower("description"), F.lit(r"\p{L}+"), 0), F.array())
+    terms = F.array_distinct(F.concat(F.lit([_PRIOR_TERM]), in_name, in_description))
+    texts = ASSET.extract(assets, "dataset_name", "description").select("dataset_name", "description")
+    distinct_texts = texts.where(F.col("dataset_name") != "").distinct()
+    return distinct_texts.select("dataset_name", F.explode(terms).alias("term")).distinct()
+
+
+def _log_odds(terms: DataFrame) -> DataFrame:
+    """Each name's `log_odds` for each domain, from counts that leave out the name's own terms.
+
+    A domain whose only member is the dataset itself has no log-odds, and is chosen only if no other exists.
+    """
+    labelled = terms.where(F.col("known_domain").isNotNull()).withColumnRenamed("known_domain", "domain")
+    counts = labelled.groupBy("term", "domain").agg(F.count("*").alias("seen"))
+    totals = labelled.groupBy("domain").agg(F.count("*").alias("domain_terms"))
+    sizes = terms.groupBy("dataset_name", "known_domain").agg(F.count("*").alias("own_terms"))
+
+    is_own, own_terms = F.equal_null("known_domain", "domain").cast("int"), F.col("own_terms")
+    seen_in_others = F.col("seen") - is_own
+    evidence = (
+        lookup(terms, counts, ["term"], "inner")
+        .groupBy("dataset_name", "domain")
+        .agg(
+            F.sum(F.when(F.col("term") == _PRIOR_TERM, seen_in_others)).alias("peers"),
+            F.sum(F.log1p(seen_in_others / _TERM_PSEUDOCOUNT)).alias("support"),
+        )
+    )
+    terms_of_others = F.col("domain_terms") - is_own * own_terms
+    log_odds = F.ln("peers") + F.col("support") - own_terms * F.ln(terms_of_others + _DOMAIN_PSEUDOCOUNT)
+    candidates = lookup(sizes, lookup(evidence, totals, ["domain"]), ["dataset_name"])
+    return candidates.withColumn("log_odds", F.round(log_odds, 9))
 
 
 def suggest_domains(assets: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -47,42 +79,18 @@ def suggest_domains(assets: DataFrame, inventory: DataFrame) -> DataFrame:
     Without any labelled name there is nothing to suggest: the suggestion is null and the confidence 0.
     """
     terms = materialize(lookup(_terms(assets), known_domains(inventory), ["dataset_name"]))
-    labelled = terms.where("known_domain IS NOT NULL").withColumnRenamed("known_domain", "domain")
-    counts = summarize(labelled, ["term", "domain"], seen="count(*)")
-    totals = summarize(labelled, ["domain"], domain_terms="count(*)")
-    sizes = summarize(terms, ["dataset_name", "known_domain"], own_terms="count(*)")
-
-    own = "int(known_domain <=> domain)"
-    evidence = summarize(
-        lookup(terms, counts, ["term"], "inner").selectExpr("*", f"seen - {own} AS others"),
-        ["dataset_name", "domain"],
-        peers=f"sum(IF({_IS_PRIOR}, others, 0))",
-        support=f"sum(log1p(others / {_TERM_PSEUDOCOUNT}D))",
-    )
-    # A domain whose only member is the dataset itself has no log-odds, and is chosen only if no other exists.
-    log_odds = f"ln(peers) + support - own_terms * ln(domain_terms - {own} * own_terms + {_DOMAIN_PSEUDOCOUNT})"
-    candidates = lookup(sizes, lookup(evidence, totals, ["domain"]), ["dataset_name"]).selectExpr(
-        "*", f"round({log_odds}, 9) AS log_odds"
-    )
-    relative = candidates.selectExpr("*", "exp(log_odds - max(log_odds) OVER (PARTITION BY dataset_name)) AS odds")
-    return summarize(
-        relative,
-        ["dataset_name", "known_domain"],
-        suggested_domain="max(struct(log_odds, domain)).domain",
-        confidence="nvl(1 / sum(odds), 0D)",
+    best = F.max("log_odds").over(Window.partitionBy("dataset_name"))
+    return (
+        _log_odds(terms)
+        .withColumn("odds", F.exp(F.col("log_odds") - best))
+        .groupBy("dataset_name", "known_domain")
+        .agg(
+            F.max(F.struct("log_odds", "domain"))["domain"].alias("suggested_domain"),
+            or_zero(1 / F.sum("odds")).alias("confidence"),
+        )
     )
 
 
 def held_out_quality(suggestions: DataFrame) -> DataFrame:
     """One row with the leave-one-out accuracy, beside that of always guessing the commonest domain."""
-    domains = summarize(
-        suggestions.where("known_domain IS NOT NULL"),
-        ["known_domain"],
-        names="count(*)",
-        hits="count_if(suggested_domain = known_domain)",
-    )
-    return domains.selectExpr(
-        "nvl(sum(names), 0) AS labelled_names",
-        "sum(hits) / sum(names) AS accuracy",
-        "max(names) / sum(names) AS commonest_share",
-    )
+    return accuracy(suggestions.dropna(subset="known_domain"), "known_domain", "suggested_domain")

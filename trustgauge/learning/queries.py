@@ -1,50 +1,65 @@
 """The models as named queries over a folder of input tables.
 
 Each writes a report, and its model if it has one to keep, under `store_location`: a new folder, or scratch space.
+Given the `saved_model` of an earlier run, a query scores with that and doesn't train.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
+from pyspark.ml.classification import LogisticRegressionModel, NaiveBayesModel
 from pyspark.sql import DataFrame, SparkSession
 
 from trustgauge.learning import alert_risk, clusters, domains, severity
 from trustgauge.plans.metrics import ALERT_WINDOW
 from trustgauge.plans.queries import quality_360
-from trustgauge.runtime import materialize, run_together, scratch_location
+from trustgauge.runtime import materialize, scratch_location
 from trustgauge.sinks.reports import write_report
-from trustgauge.sources.tables import REPORT_TIME, read_feeds, read_table
+from trustgauge.sources.tables import REPORT_TIME, empty_table, read_feeds, read_table
 
 CUTOFF = REPORT_TIME - ALERT_WINDOW
 
 
 def predict_alert_risk(
-    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, store_location: str | None = None
+    spark: SparkSession,
+    folder: str,
+    cutoff: datetime = CUTOFF,
+    store_location: str | None = None,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """Each critical dataset's risk of a noisy week from `cutoff`, learned from earlier weeks, and the outcome."""
     store_location = store_location or scratch_location(spark, "alert-risk")
     feeds = read_feeds(spark, folder)
     activity = materialize(alert_risk.weekly_activity(feeds, read_table(spark, folder, "dataset_inventory"), cutoff))
     if activity.isEmpty():
-        return activity.selectExpr("dataset_name", "0D AS risk", "false AS went_noisy")
-    model = alert_risk.train(activity)
-    predicted = alert_risk.with_outcome(alert_risk.predict(model, activity), feeds.alerts, cutoff)
-    outcomes, _ = run_together(spark, [partial(materialize, predicted), partial(model.save, f"{store_location}/model")])
+        return empty_table(spark, "dataset_name STRING, risk DOUBLE, went_noisy BOOLEAN")
+    if saved_model:
+        model = LogisticRegressionModel.load(saved_model)
+    else:
+        model = alert_risk.train(activity)
+        model.save(f"{store_location}/model")
+    outcomes = materialize(alert_risk.with_outcome(alert_risk.predict(model, activity), feeds.alerts, cutoff))
     write_report(alert_risk.held_out_quality(outcomes), store_location, "held_out_quality")
     return outcomes
 
 
 def infer_alert_severity(
-    spark: SparkSession, folder: str, cutoff: datetime = CUTOFF, store_location: str | None = None
+    spark: SparkSession,
+    folder: str,
+    cutoff: datetime = CUTOFF,
+    store_location: str | None = None,
+    saved_model: str | None = None,
 ) -> DataFrame:
     """A severity for every alert, learned from the labelled alerts before `cutoff`."""
     store_location = store_location or scratch_location(spark, "severity")
     examples = materialize(severity.alert_examples(read_table(spark, folder, "alert_payloads"), cutoff))
-    model = severity.train(examples)
-    graded = severity.predict(model, examples)
-    predictions, _ = run_together(spark, [partial(materialize, graded), partial(model.save, f"{store_location}/model")])
+    if saved_model:
+        model = NaiveBayesModel.load(saved_model)
+    else:
+        model = severity.train(examples)
+        model.save(f"{store_location}/model")
+    predictions = materialize(severity.predict(model, examples))
     write_report(severity.held_out_quality(predictions), store_location, "held_out_quality")
     return predictions
 

@@ -11,9 +11,12 @@ from datetime import datetime
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import is_true
 from trustgauge.functions.times import instant
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.learning.accuracy import accuracy
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 from trustgauge.sources.payloads import ALERT
 
@@ -26,52 +29,48 @@ _STEPS_PER_DOUBLING = 3
 
 def alert_examples(alerts: DataFrame, cutoff: datetime) -> DataFrame:
     """Each readable alert row with what the model sees of it, its `known_severity`, and if it is `held_out`."""
-    labelled = f"lower(severity) IN {SEVERITIES}"
+    severity = F.lower("severity")
+    labelled = severity.isin(*SEVERITIES)
     return (
         ALERT.extract(alerts, "alert_id", "severity", "message", "deviation")
-        .where("record IS NOT NULL")
-        .selectExpr(
+        .where(F.col("record").isNotNull())
+        .select(
             "ingested_at",
             "alert_id",
-            f"IF({labelled}, lower(severity), NULL) AS known_severity",
-            f"({labelled} AND ingested_at >= {instant(cutoff)}) IS TRUE AS held_out",
+            F.when(labelled, severity).alias("known_severity"),
+            is_true(labelled & (F.col("ingested_at") >= instant(cutoff))).alias("held_out"),
             "message",
-            f"floor(log2(abs(deviation)) * {_STEPS_PER_DOUBLING}) AS deviation_class",
+            F.floor(F.log2(F.abs("deviation")) * _STEPS_PER_DOUBLING).alias("deviation_class"),
         )
     )
 
 
 def _with_features(inputs: DataFrame) -> DataFrame:
-    words = r"array_distinct(regexp_extract_all(lower(nvl(message, '')), r'\p{L}+', 0))"
-    deviation = "concat('deviation ', nvl(string(deviation_class), 'none'))"
-    worded = inputs.selectExpr("*", f"array_append({words}, {deviation}) AS terms")
+    words = F.coalesce(F.array_distinct(F.regexp_extract_all(F.lower("message"), F.lit(r"\p{L}+"), 0)), F.array())
+    deviation = F.concat(F.lit("deviation "), F.coalesce(F.col("deviation_class").cast("string"), F.lit("none")))
+    worded = inputs.withColumn("terms", F.array_append(words, deviation))
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_COUNT).transform(worded)
 
 
 def train(examples: DataFrame) -> NaiveBayesModel:
     """Fit the model on the dated, labelled examples that aren't held out."""
-    labelled = examples.where("known_severity IS NOT NULL AND ingested_at IS NOT NULL AND NOT held_out")
-    numbered = labelled.selectExpr("*", f"array_position(array{SEVERITIES}, known_severity) - 1 AS label")
-    seen = summarize(numbered, [*_INPUTS, "label"], copies="count(*)")
+    label = F.array_position(F.lit(list(SEVERITIES)), F.col("known_severity")) - 1
+    training = examples.dropna(subset=["known_severity", "ingested_at"]).where(~F.col("held_out"))
+    seen = training.groupBy(*_INPUTS, label.alias("label")).agg(F.count("*").alias("copies"))
     # One blank example per class smooths the prior, and keeps class numbers in step if a class never occurs.
-    prior = examples.sparkSession.range(0, len(SEVERITIES), 1, 1).selectExpr("id AS label", "1L AS copies")
-    return NaiveBayes(smoothing=0.01, weightCol="copies").fit(_with_features(stack([seen, prior])))
+    prior = examples.sparkSession.range(len(SEVERITIES), numPartitions=1).toDF("label").withColumn("copies", F.lit(1))
+    return NaiveBayes(smoothing=0.01, weightCol="copies").fit(_with_features(union_all([seen, prior])))
 
 
 def predict(model: NaiveBayesModel, examples: DataFrame) -> DataFrame:
     """Every example with its `predicted_severity`."""
-    scored = model.transform(_with_features(examples.selectExpr(*_INPUTS).distinct()))
-    graded = scored.selectExpr(*_INPUTS, f"array{SEVERITIES}[int(prediction)] AS predicted_severity")
-    return lookup(examples, graded, _INPUTS).selectExpr(
+    scored = model.transform(_with_features(examples.select(*_INPUTS).distinct()))
+    predicted = F.get(F.lit(list(SEVERITIES)), F.col("prediction").cast("int"))
+    return lookup(examples, scored.select(*_INPUTS, predicted.alias("predicted_severity")), _INPUTS).select(
         "ingested_at", "alert_id", "known_severity", "predicted_severity", "held_out"
     )
 
 
 def held_out_quality(predictions: DataFrame) -> DataFrame:
     """One row with the held-out accuracy, beside that of always guessing the commonest severity."""
-    commonest = ", ".join(f"count_if(known_severity = '{severity}')" for severity in SEVERITIES)
-    return predictions.where("held_out").selectExpr(
-        "count(*) AS held_out_rows",
-        "avg(double(predicted_severity = known_severity)) AS accuracy",
-        f"try_divide(greatest({commonest}), count(*)) AS commonest_share",
-    )
+    return accuracy(predictions.where("held_out"), "known_severity", "predicted_severity")

@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import let, literal
-from trustgauge.functions.text import is_blank, parse_decimal
+from trustgauge.functions.columns import constant
 from trustgauge.functions.times import instant
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.runtime import collect_bounded
-from trustgauge.sources.csv_text import with_csv_records
 from trustgauge.sources.tables import single_row
 
 TOTAL_WEIGHT = 100
 MAX_CHECKS = 1000
+REQUIRED_TEXTS = ("check_id", "dimension", "check_name")
 
-_REQUIRED = ("check_id", "dimension", "check_name")
+_CHECK_ARRAY = """
+    ARRAY<STRUCT<check_id: STRING, dimension: STRING, check_name: STRING, weight: INT, pass_criteria: STRING,
+                 evidence_source: STRING>>"""
 
 
 class Check(NamedTuple):
@@ -52,68 +55,38 @@ class InvalidChecklist(ValueError):
 
 def read_checks(definitions: DataFrame) -> list[Check]:
     """The rows of a definition table in id order. A checklist is configuration, and its size is checked."""
-    rows = collect_bounded(definitions.selectExpr(*Check._fields), MAX_CHECKS, "checks")
+    rows = collect_bounded(definitions.select(*Check._fields), MAX_CHECKS, "checks")
     return sorted((Check(*row) for row in rows), key=lambda check: check.check_id or "")
 
 
-def _as_records(checks: Sequence[Check]) -> str:
-    """The checks as a SQL array of structs with every field as text."""
-
-    def record(check: Check) -> str:
-        texts = (None if value is None else str(value) for value in check)
-        return "struct(" + ", ".join(f"{literal(text)} AS {name}" for name, text in zip(Check._fields, texts)) + ")"
-
-    return f"array({', '.join(map(record, checks))})"
-
-
-def _assess(lists: DataFrame, *keys: str) -> DataFrame:
-    """Test each row's `records`, an array of checks as text. A list is one row, so nothing is shuffled."""
-    blank_field = " OR ".join(is_blank(f"entry.{name}") for name in _REQUIRED)
-    weight = parse_decimal("entry.weight")
-    repeated = "array_distinct(filter(ids, (id, place) -> id = get(ids, place - 1)))"
-    measured = lists.selectExpr(
-        *keys,
-        "bigint(size(records)) AS check_count",
-        f"bigint(size(filter(records, entry -> {blank_field} OR {weight} IS NULL))) AS incomplete_count",
-        f"{let('ids', 'sort_array(records.check_id)', repeated)} AS repeated_ids",
-        f"transform(records, entry -> nvl({weight}, 0D)) AS weights",
-    )
-    # Summed as decimals where they fit, so that weights such as 33.3, 33.3 and 33.4 make exactly 100.
-    exact = "DECIMAL(37, 15)"
-    total = f"""
-        IF(forall(weights, weight -> abs(weight) < 1e12),
-           double(aggregate(weights, CAST(0 AS {exact}), (sum, w) -> CAST(sum + CAST(w AS {exact}) AS {exact}))),
-           aggregate(weights, 0D, (sum, w) -> sum + w))"""
-    adds_up = f"weight_sum >= {TOTAL_WEIGHT} AND weight_sum < {TOTAL_WEIGHT + 1}"
-    return measured.selectExpr("* EXCEPT (weights)", f"{total} AS weight_sum").selectExpr(
-        "*", f"incomplete_count = 0 AND size(repeated_ids) = 0 AND {adds_up} AS ok"
-    )
-
-
-def assess_checklists(files: DataFrame, key: str = "file_id") -> DataFrame:
-    """Test every proposed checklist file for required fields, unique ids and weights that total 100."""
-    return _assess(with_csv_records(files.where("kind = 'checklist'"), [*_REQUIRED, "weight"]), key)
-
-
-def require_valid(spark: SparkSession, checks: Sequence[Check]) -> None:
-    """Raise `InvalidChecklist` unless `checks` pass the same tests as a proposed file."""
-    if not checks:
-        raise InvalidChecklist("no checks are defined")
-    verdict = _assess(single_row(spark).selectExpr(f"{_as_records(checks)} AS records")).first()
-    if not verdict.ok:
-        raise InvalidChecklist(
-            f"{verdict.incomplete_count} checks lack a required field, the ids {verdict.repeated_ids} are "
-            f"repeated, and the weights total {verdict.weight_sum:g} of {TOTAL_WEIGHT}"
-        )
+def checks_array(checks: Sequence[Check]) -> Column:
+    """The checks as a constant array of structs, which gives any row its checks without a join."""
+    return constant([check._asdict() for check in checks], _CHECK_ARRAY)
+
+
+def require_valid(checks: Sequence[Check]) -> None:
+    """Raise `InvalidChecklist` unless the checks are complete, have unique ids and weigh 100 together."""
+    problems = [
+        f"{check.check_id!r} lacks a required field"
+        for check in checks
+        if check.weight is None or not all((getattr(check, name) or "").strip() for name in REQUIRED_TEXTS)
+    ]
+    uses = Counter(check.check_id for check in checks)
+    problems += [f"{check_id!r} is repeated" for check_id, count in uses.items() if count > 1]
+    if (total := sum(check.weight or 0 for check in checks)) != TOTAL_WEIGHT:
+        problems.append(f"the weights total {total}, not {TOTAL_WEIGHT}")
+    if problems:
+        raise InvalidChecklist("; ".join(problems))
 
 
 def store_checks(checks: Sequence[Check], store: MaturityStore, as_of: datetime | None = None) -> None:
     """Replace the stored definitions with `checks`. Invalid ones leave the table as it was."""
-    require_valid(store.spark, checks)
-    rows = single_row(store.spark).selectExpr(f"inline({_as_records(checks)})", f"{instant(as_of)} AS updated_at")
+    require_valid(checks)
+    rows = single_row(store.spark).select(F.inline(checks_array(checks)), instant(as_of).alias("updated_at"))
     store.table("check_definitions").replace(rows)
 
 
 def list_checks(definitions: DataFrame) -> DataFrame:
     """The definitions, numbered in id order."""
-    return definitions.selectExpr("row_number() OVER (ORDER BY check_id) AS ordinal", "* EXCEPT (evidence_source)")
+    ordinal = F.row_number().over(Window.orderBy("check_id"))
+    return definitions.select(ordinal.alias("ordinal"), "*").drop("evidence_source")

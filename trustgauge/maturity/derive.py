@@ -8,12 +8,18 @@ which is all workloads unless they state another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from trustgauge.functions.expressions import let
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trustgauge.functions.columns import constant, let, or_zero
+from trustgauge.functions.times import MICROSECOND, shifted
+from trustgauge.maturity.checklist import Check, checks_array
 from trustgauge.maturity.scoring import status_score
-from trustgauge.operators.groups import greatest_per_key, summarize
-from trustgauge.operators.joins import hand_to_each, lookup
+from trustgauge.operators.groups import greatest_per_key
+from trustgauge.operators.joins import lookup
+from trustgauge.sources.requests import accepted_requests
 
 # Evidence that reaches this part of the required share earns Partial.
 PARTIAL_FROM = 0.5
@@ -24,51 +30,60 @@ _RATIO = rf"(?i)\b{_NUMBER} (?:in|of|out of) {_NUMBER}\b"
 _PERCENT = r"(?i)\b(\d+(?:\.\d+)?) ?(?:%|percent\b)"
 
 
-def stated_share(text: str) -> str:
+def stated_share(column: str) -> Column:
     """The share from 0 to 1 that text states as 'nine in ten', '7 of 10' or '85%'; null if it states none."""
+    spelled = constant({word: value for value, word in enumerate(_NUMBER_WORDS, 1)}, "MAP<STRING, DOUBLE>")
+
+    def number(group: int) -> Column:
+        word = F.lower(F.regexp_extract(column, _RATIO, group))
+        return F.coalesce(word.try_cast("double"), spelled[word])
 
-    def number(group: int) -> str:
-        word = f"lower(regexp_extract({text}, r'{_RATIO}', {group}))"
-        return f"coalesce(try_cast({word} AS DOUBLE), nullif(array_position(array{_NUMBER_WORDS}, {word}), 0))"
+    percent = F.regexp_extract(column, _PERCENT, 1).try_cast("double") / 100
+    return let(F.coalesce(F.try_divide(number(1), number(2)), percent), lambda share: F.when(share <= 1, share))
 
-    percent = f"try_cast(regexp_extract({text}, r'{_PERCENT}') AS DOUBLE) / 100"
-    return let("share", f"coalesce(try_divide({number(1)}, {number(2)}), {percent})", "IF(share <= 1, share, NULL)")
 
+def _found_shares(evidence_requests: DataFrame) -> DataFrame:
+    """Per environment and check, the number of assessors and the mean of their newest findings."""
+    by_status = F.when(F.col("status") != "Unknown", status_score("status"))
+    findings = (
+        accepted_requests(evidence_requests)
+        .select("env", "updated_at", "updated_by", F.inline("records"))
+        .withColumn("share", F.coalesce(stated_share("notes"), by_status))
+        .dropna(subset="share")
+    )
+    # A mean of decimals doesn't depend on the order of the rows.
+    found_share = F.avg(F.col("share").cast("DECIMAL(7, 6)")).cast("double")
+    return (
+        greatest_per_key(findings, ["env", "check_id", "updated_by"], ["updated_at", "share"])
+        .groupBy("env", "check_id")
+        .agg(F.count("*").alias("assessors"), found_share.alias("found_share"))
+    )
 
-def derive_statuses(evidence_requests: DataFrame, definitions: DataFrame) -> DataFrame:
+
+def derive_statuses(evidence_requests: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Pass, Partial or Fail for each check of every environment that has made an evidence request.
 
     The rows have the status log's columns, followed by the figures behind the verdict. They are dated just
     after the environment's last request, so in the log they supersede its placeholders. Dry runs count as
     evidence; a check without any evidence fails.
     """
-    accepted = evidence_requests.where("problem IS NULL")
-    records = accepted.selectExpr("env", "updated_at", "updated_by", "inline(records)")
-    by_status = f"IF(status = 'Unknown', NULL, {status_score('status')})"
-    findings = records.selectExpr("*", f"coalesce({stated_share('notes')}, {by_status}) AS share")
-    newest = greatest_per_key(
-        findings.where("share IS NOT NULL"), ["env", "check_id", "updated_by"], ["updated_at", "share"]
-    )
-    found = summarize(
-        newest, ["env", "check_id"], assessors="count(*)", found_share="double(avg(CAST(share AS DECIMAL(7, 6))))"
+    wanted = (
+        evidence_requests.groupBy("env")
+        .agg(shifted(F.max("updated_at"), MICROSECOND).alias("updated_at"))
+        .select("*", F.inline(checks_array(checks)))
+        .withColumn("required_share", F.round(F.coalesce(stated_share("pass_criteria"), F.lit(1.0)), 6))
     )
-
-    environments = summarize(evidence_requests, ["env"], updated_at="max(updated_at) + INTERVAL 1 MICROSECOND")
-    required_share = f"round(nvl({stated_share('pass_criteria')}, 1D), 6)"
-    required = definitions.selectExpr("check_id", f"{required_share} AS required_share")
-    status = f"""
-        CASE WHEN found_share >= required_share THEN 'Pass'
-             WHEN found_share >= required_share * {PARTIAL_FROM}D THEN 'Partial' ELSE 'Fail' END"""
-    explained = """
-        format_string('%d assessed; %.0f%% met, %.0f%% required', assessors, found_share * 100, required_share * 100)"""
-    return lookup(hand_to_each(environments, required), found, ["env", "check_id"]).selectExpr(
+    found, required = F.col("found_share"), F.col("required_share")
+    status = F.when(found >= required, "Pass").when(found >= required * PARTIAL_FROM, "Partial").otherwise("Fail")
+    explained = F.format_string("%d assessed; %.0f%% met, %.0f%% required", "assessors", found * 100, required * 100)
+    return lookup(wanted, _found_shares(evidence_requests), ["env", "check_id"]).select(
         "check_id",
-        f"{status} AS status",
-        f"IF(assessors IS NULL, 'No evidence was supplied', {explained}) AS notes",
+        status.alias("status"),
+        F.when(found.isNull(), "No evidence was supplied").otherwise(explained).alias("notes"),
         "env",
         "updated_at",
-        "'derived_from_evidence' AS updated_by",
-        "nvl(assessors, 0) AS assessor_count",
-        "found_share",
-        "required_share",
+        F.lit("derived_from_evidence").alias("updated_by"),
+        or_zero("assessors").alias("assessor_count"),
+        found,
+        required,
     )

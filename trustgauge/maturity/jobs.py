@@ -7,6 +7,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trustgauge.maturity import scoring, statuses
 from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, store_checks
@@ -14,6 +15,7 @@ from trustgauge.maturity.statuses import StatusRows
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import checkpoint
+from trustgauge.sources.requests import accepted_requests, requests_for
 
 
 class Evaluation(NamedTuple):
@@ -26,7 +28,7 @@ class Evaluation(NamedTuple):
 def load_baseline(requests: DataFrame, store: MaturityStore) -> DataFrame:
     """Append the baseline statuses for each new baseline request, and return them."""
     journal = store.journal("baseline", "check_statuses")
-    pending = journal.pending(requests.where("job = 'baseline'"))
+    pending = journal.pending(requests_for(requests, "baseline"))
     rows = statuses.baseline_statuses(pending)
     journal.append(pending, check_statuses=rows)
     return rows
@@ -43,7 +45,7 @@ def load_evidence(
     parsed = checkpoint(statuses.evidence_requests(journal.pending(requests), files))
     loaded = statuses.evidence_statuses(parsed, checks)
     store.report(loaded.rejected, "rejected_evidence")
-    journal.append(parsed.where("written AND problem IS NULL"), check_statuses=loaded.rows.where("written"))
+    journal.append(accepted_requests(parsed).where("written"), check_statuses=loaded.rows.where("written"))
     return loaded
 
 
@@ -51,7 +53,7 @@ def _evaluate(requests: DataFrame, store: MaturityStore, checks: Sequence[Check]
     journal = store.journal("evaluate", "check_statuses", "run_results", "check_results")
     parsed = checkpoint(statuses.evaluation_requests(journal.pending(requests)))
     overrides = statuses.override_statuses(parsed)
-    scopes = parsed.selectExpr("explode(array(env, NULL)) AS env").distinct()
+    scopes = parsed.select(F.explode(F.array("env", F.lit(None))).alias("env")).distinct()
     relevant = lookup(store.table("check_statuses").read(), scopes, ["env"], "left_semi")
     scored = checkpoint(scoring.score_requests(parsed, relevant, checks))
     results = scoring.run_results(scored)

@@ -8,8 +8,9 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trustgauge.maturity import checklist, derive, jobs, runs, scoring, standing, statuses
+from trustgauge.maturity import checklist, derive, jobs, proposals, runs, scoring, standing, statuses
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.runtime import checkpoint
 from trustgauge.sources.requests import environments
@@ -43,7 +44,12 @@ def score_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def validate_checklists(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each proposed checklist has its required fields, unique ids and weights that total 100."""
-    return checklist.assess_checklists(_files(spark, folder))
+    return proposals.assess_checklists(_files(spark, folder))
+
+
+def checklist_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """What has to be repaired in each refused checklist: missing fields, repeated ids or the total."""
+    return proposals.checklist_violations(_files(spark, folder))
 
 
 def list_checks(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -55,8 +61,8 @@ def list_checks(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME)
 
 def read_status_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every status sheet as they would be loaded, with any problem that would stop the load."""
-    sheets = statuses.read_status_sheets(_files(spark, folder).where("kind = 'statuses'"))
-    return sheets.selectExpr("file_id", "inline_outer(records)", "problem")
+    sheets = statuses.read_status_sheets(_files(spark, folder).where(F.col("kind") == "statuses"))
+    return sheets.select("file_id", F.inline_outer("records"), "problem")
 
 
 def load_baseline_statuses(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,23 +86,22 @@ def parse_status_overrides(spark: SparkSession, folder: str) -> DataFrame:
 def derive_statuses_from_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Pass, Partial or Fail per environment and check, from assessors' findings and the pass criteria."""
     evidence = statuses.evidence_requests(_requests(spark, folder), _files(spark, folder))
-    return derive.derive_statuses(evidence, read_table(spark, folder, "check_definitions"))
+    return derive.derive_statuses(evidence, _checks(spark, folder))
 
 
 def evaluate_maturity(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Run every requested evaluation, and give the stored history of scores, verdicts and reasons."""
+    """Run and store every requested evaluation, and give each run's score, verdict and reasons."""
     checks = _checks(spark, folder)
     store = MaturityStore.scratch(spark, folder, "check_statuses")
-    jobs.evaluate(_requests(spark, folder), store, checks, as_of)
-    return store.table("run_results").read()
+    return jobs.evaluate(_requests(spark, folder), store, checks, as_of).results
 
 
 def post_deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
-    """Run the baseline loads, evidence loads and evaluations over one log, and give the stored verdicts."""
+    """Run the baseline loads, evidence loads and evaluations over one log, and give the verdicts."""
     checks = _checks(spark, folder)
     store = MaturityStore.scratch(spark, folder, "check_statuses")
-    jobs.post_deploy(_requests(spark, folder), _files(spark, folder), store, checks, as_of)
-    return store.table("run_results").read().drop("commit_sha", "details_json")
+    evaluation = jobs.post_deploy(_requests(spark, folder), _files(spark, folder), store, checks, as_of)
+    return evaluation.results.drop("commit_sha", "details_json")
 
 
 def check_results(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +131,8 @@ def recent_results(spark: SparkSession, folder: str, count: int = runs.RECENT_RU
     parsed = _evaluation_requests(spark, folder)
     newest = runs.newest_runs(scoring.accepted_runs(parsed), count)
     scored = scoring.score_runs(newest, scoring.with_overrides(_log(spark, folder), parsed), _checks(spark, folder))
-    return scoring.with_verdict(scored).selectExpr("env", "recency", "* EXCEPT (env, recency, checks)")
+    shown = scored.select("env", "recency", "request_id", "collected_at", "run_id", "commit_sha", "checks")
+    return scoring.with_verdict(shown).drop("checks")
 
 
 def maturity_regressions(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,8 +152,8 @@ def latest_status_by_recency(spark: SparkSession, folder: str) -> DataFrame:
 
 def checks_with_status(spark: SparkSession, folder: str) -> DataFrame:
     """Every defined check of every environment with its weight and the status that it is scored by now."""
-    definitions = read_table(spark, folder, "check_definitions")
-    return standing.checks_with_status(_log(spark, folder), environments(_requests(spark, folder)), definitions)
+    fleet = environments(_requests(spark, folder))
+    return standing.checks_with_status(_log(spark, folder), fleet, _checks(spark, folder))
 
 
 def environment_scorecard(spark: SparkSession, folder: str) -> DataFrame:

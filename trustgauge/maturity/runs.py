@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustgauge.maturity.scoring import with_verdict
-from trustgauge.operators.groups import number_rows, summarize, top_per_key
+from trustgauge.operators.groups import number_rows, top_per_key
 from trustgauge.operators.timeline import along_timeline, previous_value
 
 RECENT_RUNS = 20
@@ -14,15 +14,16 @@ RECENT_RUNS = 20
 
 def newest_runs(runs: DataFrame, count: int = RECENT_RUNS) -> DataFrame:
     """Each environment's newest runs, scored or not, with their `recency` from 1."""
-    return top_per_key(runs, ["env"], "collected_at DESC, request_id DESC", count, "recency")
+    return top_per_key(runs, ["env"], [F.desc("collected_at"), F.desc("request_id")], count, "recency")
 
 
 def check_history(check_results: DataFrame, env: str | None = None) -> DataFrame:
     """The per-check history, numbered newest first within each environment. With `env`, only that one is read."""
     chosen = check_results if env is None else check_results.where(F.col("env") == env)
     newest_first = [F.desc("collected_at"), "check_id", "request_id"]
-    shown = "request_id collected_at env run_id check_id dimension weight status_norm score weighted_score notes"
-    return number_rows(chosen.selectExpr(*shown.split()), ["env"], newest_first, "ordinal")
+    run = ["request_id", "collected_at", "env", "run_id"]
+    shown = chosen.select(*run, "check_id", "dimension", "weight", "status_norm", "score", "weighted_score", "notes")
+    return number_rows(shown, ["env"], newest_first, "ordinal")
 
 
 def regressions(scored_runs: DataFrame) -> DataFrame:
@@ -31,25 +32,29 @@ def regressions(scored_runs: DataFrame) -> DataFrame:
     Runs of one environment and instant see the same statuses. So only the first of them can be a regression,
     against the last run of the instant before, and each instant is reduced to one row.
     """
-    outcome = """
-        struct(request_id, total_score, overall_status = 'Ready' AS ready,
-               transform(checks, c -> struct(c.check_id AS id, c.score AS score)) AS scores)"""
-    instants = summarize(
-        with_verdict(scored_runs),
-        ["env", "collected_at"],
-        first_run="min(struct(request_id, commit_sha))",
-        now=f"max({outcome})",
+    outcome = F.struct(
+        "request_id",
+        "total_score",
+        (F.col("overall_status") == "Ready").alias("ready"),
+        F.arrays_zip("checks.check_id", "checks.score").alias("scores"),
     )
-    compared = along_timeline(instants, ["env"], "collected_at", {"before": previous_value("now")})
-    worsened = "zip_with(now.scores, before.scores, (new, old) -> IF(new.score < old.score, new.id, NULL))"
-    return compared.selectExpr(
+    instants = (
+        with_verdict(scored_runs)
+        .groupBy("env", "collected_at")
+        .agg(F.min(F.struct("request_id", "commit_sha")).alias("first_run"), F.max(outcome).alias("now"))
+    )
+    worsened = F.zip_with(
+        "now.scores", "before.scores", lambda new, old: F.when(new["score"] < old["score"], new["check_id"])
+    )
+    compared = along_timeline(instants, ["env"], "collected_at", {"before": previous_value("now")}).select(
         "first_run.request_id",
         "env",
         "collected_at",
         "first_run.commit_sha",
         "now.total_score",
-        "before.request_id AS previous_request_id",
-        "before.total_score AS previous_score",
-        "before.ready AND NOT now.ready AS lost_readiness",
-        f"sort_array(array_compact({worsened})) AS worsened_checks",
-    ).where("total_score < previous_score OR lost_readiness")
+        F.col("before.request_id").alias("previous_request_id"),
+        F.col("before.total_score").alias("previous_score"),
+        (F.col("before.ready") & ~F.col("now.ready")).alias("lost_readiness"),
+        F.sort_array(F.array_compact(worsened)).alias("worsened_checks"),
+    )
+    return compared.where((F.col("total_score") < F.col("previous_score")) | F.col("lost_readiness"))

@@ -7,71 +7,70 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import literal
-from trustgauge.maturity.checklist import Check
+from trustgauge.functions.columns import ColumnOrName, as_column
+from trustgauge.maturity.checklist import Check, checks_array
 from trustgauge.maturity.statuses import override_statuses
-from trustgauge.operators.groups import stack
-from trustgauge.operators.timeline import as_of_join
+from trustgauge.operators.timeline import as_of_join_with_fallback
+from trustgauge.sources.requests import accepted_requests
 
 RUN_COLUMNS = ("request_id", "collected_at", "env", "run_id", "commit_sha")
 STATUSES = ("Pass", "Partial", "Fail", "Unknown")
 BLOCKING_DIMENSION = "Security"
 
-_SCORED_CHECKS = """
-    ARRAY<STRUCT<check_id: STRING, dimension: STRING, check_name: STRING, weight: INT, status_norm: STRING,
-                 notes: STRING, score: DOUBLE, weighted_score: DOUBLE>>"""
 
-
-def status_score(status: str) -> str:
+def status_score(status: ColumnOrName) -> Column:
     """The share of its weight that a check earns. Statuses are normalised on the way in, not here."""
-    return f"CASE {status} WHEN 'Pass' THEN 1D WHEN 'Partial' THEN 0.5D ELSE 0D END"
+    status = as_column(status)
+    return F.when(status == "Pass", 1.0).when(status == "Partial", 0.5).otherwise(0.0)
 
 
-def blocks_readiness(dimension: str, status: str, blocking_dimension: str = BLOCKING_DIMENSION) -> str:
+def blocks_readiness(dimension: Column, status: Column, blocking_dimension: str = BLOCKING_DIMENSION) -> Column:
     """Whether a check alone makes its environment not ready. A low total never does."""
-    return f"({dimension} = {literal(blocking_dimension)} AND {status} = 'Fail')"
+    return (dimension == blocking_dimension) & (status == "Fail")
 
 
-def overall_status(blocked: str) -> str:
-    return f"IF({blocked}, 'Not Ready', 'Ready')"
+def overall_status(blocked: Column) -> Column:
+    return F.when(blocked, "Not Ready").otherwise("Ready")
 
 
 def accepted_runs(parsed_requests: DataFrame) -> DataFrame:
     """The `RUN_COLUMNS` of those `evaluation_requests` that aren't rejected."""
-    return parsed_requests.where("problem IS NULL").selectExpr(*RUN_COLUMNS)
+    return accepted_requests(parsed_requests).select(*RUN_COLUMNS)
 
 
 def with_overrides(statuses: DataFrame, parsed_requests: DataFrame) -> DataFrame:
     """The status log as it is once the overrides of `evaluation_requests` have been appended."""
-    return stack([statuses, override_statuses(parsed_requests).rows.drop("request_id", "ordinal")])
+    return statuses.unionByName(override_statuses(parsed_requests).rows.select(*statuses.columns))
+
+
+def _scored_check(check: Column, in_force: Column) -> Column:
+    score = status_score(in_force["status"])
+    return F.struct(
+        *[check[name].alias(name) for name in ("check_id", "dimension", "check_name", "weight")],
+        F.coalesce(in_force["status"], F.lit("Unknown")).alias("status_norm"),
+        in_force["notes"].alias("notes"),
+        score.alias("score"),
+        (score * check["weight"]).alias("weighted_score"),
+    )
 
 
 def score_runs(runs: DataFrame, statuses: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add `checks` to each run: every check with the status that applied to the run, and its score.
 
     A run sees the statuses logged up to its start. Its environment's own row beats a global one of any age;
-    then the newest wins, then the greatest status and notes.
+    then the newest wins, then the greatest status and notes. The log is given a column per check, so that
+    one as-of join serves them all.
     """
-    columns = {f"_check_{place}": check for place, check in enumerate(checks)}
-    pivoted = [
-        f"IF(check_id = {literal(check.check_id)}, struct(status, notes), NULL) AS {column}"
-        for column, check in columns.items()
-    ]
-    by_check = statuses.selectExpr("env", "updated_at AS collected_at", *pivoted)
-    in_force = as_of_join(
-        runs, by_check.where("env IS NOT NULL"), "env", "collected_at", by_check.where("env IS NULL").drop("env")
-    )
-
-    def scored(column: str, check: Check) -> str:
-        score = status_score(f"{column}.status")
-        described = ", ".join(map(literal, (check.check_id, check.dimension, check.check_name)))
-        found = f"nvl({column}.status, 'Unknown'), {column}.notes"
-        return f"struct({described}, {check.weight}, {found}, {score}, {score} * {check.weight})"
-
-    listed = ", ".join(scored(*item) for item in columns.items())
-    return in_force.selectExpr(*runs.columns, f"CAST(array({listed}) AS {_SCORED_CHECKS}) AS checks")
+    if not checks:
+        raise ValueError("there are no checks to score")
+    check_id, logged = F.col("check_id"), F.struct("status", "notes")
+    per_check = {f"_check_{place}": F.when(check_id == check.check_id, logged) for place, check in enumerate(checks)}
+    history = statuses.withColumns(per_check).select("env", F.col("updated_at").alias("collected_at"), *per_check)
+    scored = F.zip_with(checks_array(checks), F.array(*per_check), _scored_check)
+    return as_of_join_with_fallback(runs, history, "env", "collected_at").select(*runs.columns, scored.alias("checks"))
 
 
 def score_requests(parsed_requests: DataFrame, statuses: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -79,40 +78,52 @@ def score_requests(parsed_requests: DataFrame, statuses: DataFrame, checks: Sequ
     return score_runs(accepted_runs(parsed_requests), with_overrides(statuses, parsed_requests), checks)
 
 
+def status_counts(status: ColumnOrName) -> list[Column]:
+    """Aggregates that count each of the four standard statuses. Any other spelling is in none of them."""
+    return [F.count_if(as_column(status) == word).alias(f"{word.lower()}_count") for word in STATUSES]
+
+
+def _reasons(applies: Column, reason: Column) -> Column:
+    return F.when(applies, F.array(reason)).otherwise(F.array())
+
+
 def with_verdict(scored_runs: DataFrame, blocking_dimension: str = BLOCKING_DIMENSION) -> DataFrame:
     """Add total_score, overall_status, blocked_reasons and warned_reasons."""
-    blocked = f"exists(checks, c -> {blocks_readiness('c.dimension', 'c.status_norm', blocking_dimension)})"
-    unknown = "size(filter(checks, c -> c.status_norm = 'Unknown'))"
-    return scored_runs.selectExpr(
-        "*",
-        "aggregate(checks, 0D, (total, c) -> total + c.weighted_score) AS total_score",
-        f"{overall_status(blocked)} AS overall_status",
-        f"IF({blocked}, array({literal(f'{blocking_dimension} check failed')}), array()) AS blocked_reasons",
-        f"IF({unknown} > 0, array(concat({unknown}, ' checks missing status')), array()) AS warned_reasons",
+    blocked = F.exists("checks", lambda c: blocks_readiness(c["dimension"], c["status_norm"], blocking_dimension))
+    unknown = F.size(F.filter("checks", lambda check: check["status_norm"] == "Unknown"))
+    return scored_runs.withColumns(
+        {
+            "total_score": F.aggregate("checks.weighted_score", F.lit(0.0), lambda total, points: total + points),
+            "overall_status": overall_status(blocked),
+            "blocked_reasons": _reasons(blocked, F.lit(f"{blocking_dimension} check failed")),
+            "warned_reasons": _reasons(unknown > 0, F.format_string("%d checks missing status", unknown)),
+        }
     )
 
 
 def run_results(scored_runs: DataFrame) -> DataFrame:
     """One summary per run, with its checks as a JSON document."""
-    shown = ("check_id", "dimension", "check_name", "weight", "status_norm", "notes", "weighted_score")
-    listed = f"transform(checks, c -> struct({', '.join(f'c.{name} AS {name}' for name in shown)}))"
-    details = f"to_json(struct({listed} AS checks, 'embedded' AS scorecard_source, '' AS scorecard_path))"
-    return with_verdict(scored_runs).selectExpr("* EXCEPT (checks)", f"{details} AS details_json")
+    details = F.struct(
+        F.transform("checks", lambda check: check.dropFields("score")).alias("checks"),
+        F.lit("embedded").alias("scorecard_source"),
+        F.lit("").alias("scorecard_path"),
+    )
+    return with_verdict(scored_runs).withColumn("details_json", F.to_json(details)).drop("checks")
 
 
 def check_results(scored_runs: DataFrame) -> DataFrame:
     """One row per run and check."""
-    return scored_runs.selectExpr(*RUN_COLUMNS, "inline(checks)")
+    return scored_runs.select(*RUN_COLUMNS, F.inline("checks"))
 
 
 def dimension_summary(scored_runs: DataFrame) -> DataFrame:
     """Each run's points, weight and count of checks per status, by dimension."""
-    dimensions = scored_runs.selectExpr("*", "explode(array_distinct(checks.dimension)) AS dimension")
-    return dimensions.selectExpr("*", "filter(checks, c -> c.dimension = dimension) AS members").selectExpr(
-        "request_id",
-        "env",
-        "dimension",
-        "aggregate(members, 0D, (total, c) -> total + c.weighted_score) AS dimension_score",
-        "aggregate(members, 0L, (total, c) -> total + c.weight) AS dimension_weight",
-        *[f"bigint(size(filter(members, c -> c.status_norm = '{s}'))) AS {s.lower()}_count" for s in STATUSES],
+    return (
+        check_results(scored_runs)
+        .groupBy("request_id", "env", "dimension")
+        .agg(
+            F.sum("weighted_score").alias("dimension_score"),
+            F.sum("weight").alias("dimension_weight"),
+            *status_counts("status_norm"),
+        )
     )

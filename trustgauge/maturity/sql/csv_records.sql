@@ -6,12 +6,14 @@ WITH lines AS (
             lambda cell: nullif(IF(cell LIKE '"%"', replace(cell[2:-2], '""', '"'), cell), ''))) AS cells
     FROM source_files
 ), records AS (
-    SELECT file_id, list_transform(cells[1], lambda name: lower(name)) AS header, unnest(cells[2:]) AS record FROM lines
+    SELECT file_id, list_transform(cells[1], lambda name: lower(name)) AS header,
+           unnest(cells[2:]) AS record, generate_subscripts(cells[2:], 1) AS place
+    FROM lines
     UNION ALL
-    SELECT file_id, list_transform(cells[1], lambda name: lower(name)), NULL FROM lines
+    SELECT file_id, list_transform(cells[1], lambda name: lower(name)), NULL, NULL FROM lines
 )
 -- Each file also has one row that is no record, so that a file without records is still seen.
-SELECT file_id, header, record IS NOT NULL AS is_record,
+SELECT file_id, header, record IS NOT NULL AS is_record, place,
        record[list_position(header, 'check_id')] AS check_id,
        record[list_position(header, 'status')] AS status,
        record[list_position(header, 'notes')] AS notes,

@@ -2,79 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trustgauge.functions.times import hours_between
-from trustgauge.maturity.scoring import STATUSES, blocks_readiness, overall_status, status_score
-from trustgauge.operators.groups import greatest_per_key, rank_by_score, stack, summarize
+from trustgauge.maturity.checklist import Check, checks_array
+from trustgauge.maturity.scoring import STATUSES, blocks_readiness, overall_status, status_counts, status_score
+from trustgauge.operators.groups import greatest_per_key, rank_by_score
 from trustgauge.operators.joins import lookup
 from trustgauge.operators.scopes import resolve_scoped
 from trustgauge.operators.timeline import along_timeline, next_value
 
-_GLOBAL = "env IS NULL"
+
+def is_global() -> Column:
+    """Whether a status applies to every environment."""
+    return F.col("env").isNull()
 
 
 def latest_status(statuses: DataFrame, environments: DataFrame) -> DataFrame:
     """The status in force per environment and check. An own row of any age beats every global one."""
-    winners = resolve_scoped(statuses, environments, "check_id", ["updated_at", "status", "notes"], _GLOBAL)
-    return winners.selectExpr("env", "check_id", "status", "notes", "updated_at", "NOT is_own AS is_global")
+    winners = resolve_scoped(statuses, environments, "check_id", ["updated_at", "status", "notes"], is_global())
+    return winners.select("env", "check_id", "status", "notes", "updated_at", (~F.col("is_own")).alias("is_global"))
 
 
 def latest_status_by_recency(statuses: DataFrame, environments: DataFrame) -> DataFrame:
     """The newest status per environment and check, own or global. Scoring uses `latest_status` instead."""
     order = ["updated_at", "status", "notes", "updated_by"]
-    winners = resolve_scoped(statuses, environments, "check_id", order, _GLOBAL, own_first=False)
-    return winners.selectExpr("env", "check_id", "status", "notes", "updated_at", "updated_by")
-
-
-def checks_with_status(statuses: DataFrame, environments: DataFrame, definitions: DataFrame) -> DataFrame:
-    """Every defined check of every environment with its status in force, and whether that is `inherited`."""
-    # An undated global row loses to any real one, so it reaches just the checks that have no status.
-    unknown = definitions.selectExpr("check_id", "'Unknown' AS status")
-    log = stack([statuses.select("env", "check_id", "updated_at", "status"), unknown])
-    winners = resolve_scoped(log, environments, "check_id", ["updated_at", "status"], _GLOBAL)
-    return lookup(winners, definitions.select("check_id", "dimension", "weight"), ["check_id"], "inner").selectExpr(
-        "env", "check_id", "dimension", "weight", "status", "NOT is_own AND updated_at IS NOT NULL AS inherited"
+    winners = resolve_scoped(statuses, environments, "check_id", order, is_global(), own_first=False)
+    return winners.select("env", "check_id", "status", "notes", "updated_at", "updated_by")
+
+
+def _newest_own_and_global(statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The newest status of each environment and check, and the newest global status of each check."""
+    newest = greatest_per_key(statuses, ["env", "check_id"], ["updated_at", "status"])
+    own = newest.where(~is_global()).toDF("env", "check_id", "own_updated_at", "own_status")
+    return own, newest.where(is_global()).drop("env").toDF("check_id", "global_updated_at", "global_status")
+
+
+def checks_with_status(statuses: DataFrame, environments: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """Every check of every environment with its status in force, and whether that is `inherited`."""
+    own, shared = _newest_own_and_global(statuses)
+    wanted = environments.select("env", F.inline(checks_array(checks)))
+    return lookup(lookup(wanted, own, ["env", "check_id"]), shared, ["check_id"]).select(
+        "env",
+        "check_id",
+        "dimension",
+        "weight",
+        F.coalesce("own_status", "global_status", F.lit("Unknown")).alias("status"),
+        (F.col("own_status").isNull() & F.col("global_status").isNotNull()).alias("inherited"),
     )
 
 
 def environment_scores(checks: DataFrame) -> DataFrame:
     """Each environment's total, verdict and number of Unknown checks, from `checks_with_status`."""
-    return summarize(
-        checks,
-        ["env"],
-        total_score=f"sum({status_score('status')} * weight)",
-        overall_status=overall_status(f"bool_or({blocks_readiness('dimension', 'status')})"),
-        unknown_count="count_if(status = 'Unknown')",
+    status = F.col("status")
+    return checks.groupBy("env").agg(
+        F.sum(status_score(status) * F.col("weight")).alias("total_score"),
+        overall_status(F.bool_or(blocks_readiness(F.col("dimension"), status))).alias("overall_status"),
+        F.count_if(status == "Unknown").alias("unknown_count"),
     )
 
 
 def environment_scorecard(checks: DataFrame) -> DataFrame:
-    """`environment_scores`, ranked from the best."""
+    """`environment_scores`, ranked from the best. Totals are half points, so they have few distinct values."""
     return rank_by_score(environment_scores(checks), "total_score", "score_rank")
 
 
 def fleet_summary(checks: DataFrame) -> DataFrame:
     """Per check, how many environments have each status and how many points they lose on it together."""
-    return summarize(
-        checks,
-        ["check_id", "dimension", "weight"],
-        **{f"{status.lower()}_count": f"count_if(status = '{status}')" for status in STATUSES},
-        other_count=f"count_if(status NOT IN {STATUSES})",
-        inherited_count="count_if(inherited)",
-        points_lost=f"sum((1 - {status_score('status')}) * weight)",
+    status = F.col("status")
+    return checks.groupBy("check_id", "dimension", "weight").agg(
+        *status_counts(status),
+        F.count_if(~status.isin(*STATUSES)).alias("other_count"),
+        F.count_if("inherited").alias("inherited_count"),
+        F.sum((1 - status_score(status)) * F.col("weight")).alias("points_lost"),
     )
 
 
 def scope_conflicts(statuses: DataFrame) -> DataFrame:
     """Stale statuses of an environment that hide a newer, different global status from the scorer."""
-    newest = greatest_per_key(statuses, ["env", "check_id"], ["updated_at", "status"])
-    own = newest.where(f"NOT {_GLOBAL}").toDF("env", "check_id", "own_updated_at", "own_status")
-    shared = newest.where(_GLOBAL).drop("env").toDF("check_id", "global_updated_at", "global_status")
     return (
-        lookup(own, shared, ["check_id"], "inner")
-        .where("global_updated_at > own_updated_at AND global_status <> own_status")
-        .selectExpr("env", "check_id", "own_status", "own_updated_at", "global_status", "global_updated_at")
+        lookup(*_newest_own_and_global(statuses), ["check_id"], "inner")
+        .where((F.col("global_updated_at") > F.col("own_updated_at")) & (F.col("global_status") != F.col("own_status")))
+        .select("env", "check_id", "own_status", "own_updated_at", "global_status", "global_updated_at")
     )
 
 
@@ -83,16 +95,18 @@ def failure_spells(statuses: DataFrame) -> DataFrame:
 
     All Fails that have the same next Pass are one spell.
     """
-    timeline = ["env", "check_id"]
-    instants = summarize(statuses, [*timeline, "updated_at"], status="max(status)")
+    timeline, status = ["env", "check_id"], F.col("status")
+    instants = statuses.groupBy(*timeline, "updated_at").agg(F.max(status).alias("status"))
     failures = along_timeline(
-        instants.where("status IN ('Pass', 'Fail')"),
+        instants.where(status.isin("Pass", "Fail")),
         timeline,
         "updated_at",
-        {"closed_at": next_value("IF(status = 'Pass', updated_at, NULL)")},
-        keep="status = 'Fail'",
+        {"closed_at": next_value(F.when(status == "Pass", F.col("updated_at")))},
+        keep=status == "Fail",
     )
-    spells = summarize(failures, [*timeline, "closed_at"], opened_at="min(updated_at)", fail_count="count(*)")
-    return spells.selectExpr(
-        *timeline, "opened_at", "closed_at", "fail_count", f"{hours_between('opened_at', 'closed_at')} AS repair_hours"
+    return (
+        failures.groupBy(*timeline, "closed_at")
+        .agg(F.min("updated_at").alias("opened_at"), F.count("*").alias("fail_count"))
+        .select(*timeline, "opened_at", "closed_at", "fail_count")
+        .withColumn("repair_hours", hours_between("opened_at", "closed_at"))
     )

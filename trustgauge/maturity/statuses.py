@@ -5,18 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import computed_once, literal
+from trustgauge.functions.columns import computed_once, constant, is_true
 from trustgauge.functions.json_text import elements_as_json, json_type, object_fields
-from trustgauge.functions.text import is_blank, keyword, normalize_status, or_default, strip
+from trustgauge.functions.text import is_blank, keyword, normalize_status, null_if_empty, or_default, strip
 from trustgauge.maturity.checklist import Check
 from trustgauge.operators.joins import lookup
 from trustgauge.sources.csv_text import with_csv_records
-from trustgauge.sources.requests import requests_for
+from trustgauge.sources.requests import accepted_requests, rejected_requests, requests_for
 
 STATUS_FIELDS = ("check_id", "status", "notes")
 PLACEHOLDER_NOTES = "TODO: derive from evidence"
+BASELINE_NOTES = "Baseline; not yet assessed for this environment"
 
 # Where an environment stands before anyone has assessed it.
 BASELINE = {
@@ -40,34 +42,30 @@ class StatusRows(NamedTuple):
     rejected: DataFrame
 
 
-def rejected_requests(parsed: DataFrame) -> DataFrame:
-    """The requests that have a `problem`, each with it as the reason."""
-    return parsed.where("problem IS NOT NULL").selectExpr("request_id", "env", "problem AS reason")
-
-
 def baseline_statuses(requests: DataFrame) -> DataFrame:
     """The baseline status of every check, for each baseline request."""
-    rows = ", ".join(f"'{check}', '{status}'" for check, status in BASELINE.items())
-    return requests_for(requests, "baseline").selectExpr(
+    return requests_for(requests, "baseline").select(
         "request_id",
-        f"stack({len(BASELINE)}, {rows}) AS (check_id, status)",
-        "'Baseline; not yet assessed for this environment' AS notes",
+        F.explode(constant(BASELINE, "MAP<STRING, STRING>")).alias("check_id", "status"),
+        F.lit(BASELINE_NOTES).alias("notes"),
         "env",
-        "requested_at AS updated_at",
-        f"{or_default('updated_by', 'notebook')} AS updated_by",
+        F.col("requested_at").alias("updated_at"),
+        or_default("updated_by", "notebook").alias("updated_by"),
     )
 
 
+def _lacks_check_id(record: Column) -> Column:
+    return record["check_id"].isNull()
+
+
 def read_status_sheets(files: DataFrame) -> DataFrame:
     """Each CSV file as (file_id, problem, records), with its statuses in their standard spelling."""
-    problem = """
-        CASE WHEN size(missing_columns) > 0 THEN concat('the file lacks ', array_join(missing_columns, ', '))
-             WHEN exists(records, entry -> entry.check_id IS NULL) THEN 'a record has no check_id' END"""
-    status = normalize_status("trim(entry.status)")
-    record = f"struct(entry.check_id AS check_id, {status} AS status, entry.notes AS notes)"
-    return with_csv_records(files.select("file_id", "file_text"), STATUS_FIELDS).selectExpr(
-        "file_id", f"{problem} AS problem", f"transform(records, entry -> {record}) AS records"
-    )
+    missing = F.array_join("missing_columns", ", ")
+    problem = F.when(missing != "", F.format_string("the file lacks %s", missing))
+    problem = problem.when(F.exists("records", _lacks_check_id), "a record has no check_id")
+    records = F.transform("records", lambda row: row.withField("status", normalize_status(F.trim(row["status"]))))
+    sheets = with_csv_records(files.select("file_id", "file_text"), STATUS_FIELDS)
+    return sheets.select("file_id", problem.alias("problem"), records.alias("records"))
 
 
 def evidence_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -75,67 +73,66 @@ def evidence_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
 
     Only files that are asked for are parsed, and each only once however many requests name it.
     """
-    asked = requests_for(requests, "evidence").selectExpr(
+    asked = requests_for(requests, "evidence").select(
         "request_id",
         "file_id",
         "env",
-        "requested_at AS updated_at",
-        f"{or_default('updated_by', 'evidence_stub')} AS updated_by",
-        f"{keyword('write_mode')} <=> 'append' AS written",
-    )
-    named_files = files.join(asked.select("file_id").distinct(), "file_id", "left_semi")
-    absent = "file_id IS NOT NULL AND records IS NULL"
-    return lookup(asked, read_status_sheets(named_files), ["file_id"]).selectExpr(
-        *asked.columns, "records", f"IF({absent}, 'the file does not exist', problem) AS problem"
+        F.col("requested_at").alias("updated_at"),
+        or_default("updated_by", "evidence_stub").alias("updated_by"),
+        is_true(keyword("write_mode") == "append").alias("written"),
     )
+    sheets = read_status_sheets(files.join(asked.select("file_id").distinct(), "file_id", "left_semi"))
+    absent = F.col("file_id").isNotNull() & F.col("records").isNull()
+    problem = F.when(absent, "the file does not exist").otherwise(F.col("problem"))
+    return lookup(asked, sheets, ["file_id"]).withColumn("problem", problem)
+
+
+def placeholder_statuses(checks: Sequence[Check]) -> Column:
+    """The records of a sheet that nobody has filled in yet: Unknown for every check."""
+    records = [{"check_id": check.check_id, "status": "Unknown", "notes": PLACEHOLDER_NOTES} for check in checks]
+    return constant(records, "ARRAY<STRUCT<check_id: STRING, status: STRING, notes: STRING>>")
 
 
 def evidence_statuses(parsed_requests: DataFrame, checks: Sequence[Check]) -> StatusRows:
-    """The statuses of `evidence_requests`. A request without a file gives an Unknown placeholder per check."""
-    check_ids = f"CAST(array({', '.join(literal(check.check_id) for check in checks)}) AS ARRAY<STRING>)"
-    placeholder = f"struct(id AS check_id, 'Unknown' AS status, {literal(PLACEHOLDER_NOTES)} AS notes)"
-    rows = parsed_requests.where("problem IS NULL").selectExpr(
-        "request_id",
-        f"inline(coalesce(records, transform({check_ids}, id -> {placeholder})))",
-        "env",
-        "updated_at",
-        "updated_by",
-        "written",
+    """The statuses of `evidence_requests`. A request without a file gives placeholders."""
+    records = F.coalesce("records", placeholder_statuses(checks))
+    rows = accepted_requests(parsed_requests).select(
+        "request_id", F.inline(records), "env", "updated_at", "updated_by", "written"
     )
     return StatusRows(rows, rejected_requests(parsed_requests))
 
 
 def evaluation_requests(requests: DataFrame) -> DataFrame:
     """Each evaluate request with its run's parameters and its `overrides`, or the `problem` with them."""
-    overrides = f"""
-        IF({json_type('status_json')} = 'array',
-           transform({elements_as_json('status_json')}, item -> {object_fields('item', STATUS_FIELDS)}), NULL)"""
-    problem = """
-        CASE WHEN overrides IS NULL THEN 'status_json is not a valid JSON array'
-             WHEN exists(overrides, item -> item IS NULL) THEN 'an override is not an object'
-             WHEN exists(overrides, item -> item.check_id IS NULL) THEN 'an override has no check_id' END"""
-    parsed = requests_for(requests, "evaluate").selectExpr(
+    items = F.transform(elements_as_json("status_json"), lambda item: object_fields(item, STATUS_FIELDS))
+    overrides = F.when(is_blank("status_json"), F.array()).when(json_type("status_json") == "array", items)
+    problem = (
+        F.when(F.col("overrides").isNull(), "status_json is not a valid JSON array")
+        .when(F.exists("overrides", F.isnull), "an override is not an object")
+        .when(F.exists("overrides", _lacks_check_id), "an override has no check_id")
+    )
+    parsed = requests_for(requests, "evaluate").select(
         "request_id",
-        "requested_at AS collected_at",
+        F.col("requested_at").alias("collected_at"),
         "env",
-        f"{or_default('run_id', 'manual')} AS run_id",
-        f"{or_default('commit_sha', None)} AS commit_sha",
-        computed_once(f"IF({is_blank('status_json')}, array(), {overrides})") + " AS overrides",
+        or_default("run_id", "manual").alias("run_id"),
+        null_if_empty("commit_sha").alias("commit_sha"),
+        computed_once(overrides).alias("overrides"),
     )
-    return parsed.selectExpr("*", f"{problem} AS problem")
+    return parsed.withColumn("problem", problem)
 
 
 def override_statuses(parsed_requests: DataFrame) -> StatusRows:
     """The statuses that `evaluation_requests` set by hand. One bad override rejects its whole request."""
-    items = parsed_requests.where("problem IS NULL").selectExpr("*", "posexplode(overrides) AS (ordinal, item)")
-    rows = items.selectExpr(
+    items = accepted_requests(parsed_requests).select("*", F.posexplode("overrides").alias("ordinal", "item"))
+    rows = items.select(
         "request_id",
         "ordinal",
         "item.check_id",
-        f"{normalize_status(strip('item.status'))} AS status",
+        normalize_status(strip("item.status")).alias("status"),
         "item.notes",
         "env",
-        "collected_at AS updated_at",
-        "'status_json' AS updated_by",
+        F.col("collected_at").alias("updated_at"),
+        F.lit("status_json").alias("updated_by"),
     )
     return StatusRows(rows, rejected_requests(parsed_requests))

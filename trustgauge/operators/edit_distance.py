@@ -6,29 +6,35 @@ key are compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.operators.groups import stack
 from trustgauge.runtime import shuffle_partitions
 
 MAX_EDITS = 2
 _LONGEST_SHORT_TEXT = 96
 
 
+def _each_of(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+
+
 def _deletion_keys(texts: DataFrame) -> DataFrame:
     """Key each text by all that remains of it after deleting up to two characters.
 
     The key covers the whole text, so names that merely begin or end alike don't meet. In a run of equal
     characters only the first is deleted, since the others would give the same key again.
     """
-    variants = texts.selectExpr("text", "text AS rest", "1 AS start")
+    rest, start, place = F.col("rest"), F.col("start"), F.col("place")
+    opens_a_run = (place == start) | (F.substring(rest, place, 1) != F.substring(rest, place - 1, 1))
+    variants = texts.withColumns({"rest": F.col("text"), "start": F.lit(1)})
     for _ in range(MAX_EDITS):
         variants = (
-            variants.selectExpr("*", "explode(sequence(start, length(rest) + 1)) AS place")
-            .where("place = start OR substr(rest, place, 1) <> substr(rest, place - 1, 1)")
-            .selectExpr("text", "overlay(rest, '', place, 1) AS rest", "place AS start")
+            variants.withColumn("place", _each_of(start, F.length(rest) + 1))
+            .where(opens_a_run)
+            .select("text", F.overlay(rest, F.lit(""), place, 1).alias("rest"), place.alias("start"))
         )
-    return variants.selectExpr("text", "xxhash64(rest) AS key")
+    return variants.select("text", F.xxhash64(rest).alias("key"))
 
 
 def _segment_keys(texts: DataFrame, slack: int) -> DataFrame:
@@ -36,30 +42,30 @@ def _segment_keys(texts: DataFrame, slack: int) -> DataFrame:
 
     With `slack`, a text also gives the thirds of any text that much longer or shorter, moved that far.
     """
-    parts = MAX_EDITS + 1
     cuts = (
-        texts.selectExpr("text", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS size")
-        .selectExpr("*", f"explode(sequence(0, {parts - 1})) AS part")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
+        texts.withColumn("size", _each_of(F.length("text") - slack, F.length("text") + slack))
+        .withColumn("part", _each_of(0, MAX_EDITS))
+        .withColumn("shift", _each_of(-slack, slack))
     )
-    segment = f"substr(text, greatest(part * (size DIV {parts}) + shift, 0) + 1, size DIV {parts})"
-    return cuts.selectExpr("text", f"xxhash64(size, part, {segment}) AS key")
+    width = F.floor(F.col("size") / (MAX_EDITS + 1)).cast("int")
+    start = F.greatest(F.col("part") * width + F.col("shift"), F.lit(0)) + 1
+    return cuts.select("text", F.xxhash64("size", "part", F.substring("text", start, width)).alias("key"))
 
 
-def similar_texts(wanted: DataFrame, offered: DataFrame) -> DataFrame:
-    """Every pair within two edits, from two frames of distinct `text`: (wanted, offered, distance)."""
-    width = shuffle_partitions(wanted.sparkSession)
+def _keyed(texts: DataFrame, slack: int) -> DataFrame:
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
+    short = _deletion_keys(spread.where(F.length("text") <= _LONGEST_SHORT_TEXT + slack))
+    return short.unionByName(_segment_keys(spread.where(F.length("text") > _LONGEST_SHORT_TEXT - slack), slack))
 
-    def keyed(texts: DataFrame, slack: int, name: str) -> DataFrame:
-        spread = texts.repartition(width, "text")
-        short = _deletion_keys(spread.where(f"length(text) <= {_LONGEST_SHORT_TEXT + slack}"))
-        long = _segment_keys(spread.where(f"length(text) > {_LONGEST_SHORT_TEXT - slack}"), slack)
-        return stack([short, long]).withColumnRenamed("text", name)
 
+def similar_texts(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """Every pair within two edits, from two frames of distinct `text`: (wanted, offered, distance)."""
+    wanted_keys = _keyed(wanted, slack=0).withColumnRenamed("text", "wanted")
+    offered_keys = _keyed(offered, slack=MAX_EDITS).withColumnRenamed("text", "offered")
     # The planner can't see that keys outnumber texts by hundreds, and would broadcast them on a low guess.
-    pairs = keyed(offered, MAX_EDITS, "offered").join(keyed(wanted, 0, "wanted").hint("merge"), "key")
     return (
-        pairs.selectExpr("wanted", "offered", "levenshtein(wanted, offered) AS distance")
-        .where(f"distance <= {MAX_EDITS}")
+        offered_keys.join(wanted_keys.hint("merge"), "key")
+        .select("wanted", "offered", F.levenshtein("wanted", "offered").alias("distance"))
+        .where(F.col("distance") <= MAX_EDITS)
         .distinct()
     )

@@ -6,22 +6,40 @@ written to the shared scratch folder, and a lost executor costs no more than tha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.operators.groups import stack, summarize
-from trustgauge.operators.joins import hand_to_each, lookup
+from trustgauge.operators.groups import union_all
+from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize, materialize_measured
 
 _LEVELS_PER_ITERATION = 4
 _MAX_SHORTCUTS_PER_EDGE = 16
 
 
-def _materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = materialize_measured(rows, size="count(*)")
-    return stored, measured["size"]
+def _without_self_links(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("src") != F.col("dst"))
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the `component` that it merges into: itself or a neighbour, whichever hashes lowest."""
+    each_end = F.explode(F.array("src", "dst"))
+    lowest = F.min(F.struct(F.xxhash64("near", F.lit(seed)), "near"))["near"]
+    neighbours = edges.withColumn("node", each_end).withColumn("near", each_end)
+    return neighbours.groupBy("node").agg(lowest.alias("component"))
+
+
+def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct edges that are left between components once every node has merged into its own."""
+    edges = _without_self_links(edges)
+    for end in ("src", "dst"):
+        labelled = lookup(edges, merged.withColumnRenamed("node", end), [end])
+        edges = labelled.drop(end).withColumnRenamed("component", end)
+    undirected = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    return _without_self_links(undirected).distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,30 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour that hashes lowest, under a new hash each time. The graph shrinks by a constant share per
     iteration whatever its shape. A component's label is one of its nodes.
     """
-    both_ways = "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))"
     merges: list[DataFrame] = []
     for iteration in count():
-        neighbours = edges.selectExpr(both_ways).selectExpr("src AS node", "explode(array(src, dst)) AS near")
-        merged = materialize(
-            summarize(neighbours, ["node"], component=f"min(struct(xxhash64(near, {iteration}), near)).near")
-        )
-        merges.append(merged)
-        edges = edges.where("src <> dst")
-        for end in ("src", "dst"):
-            renamed = lookup(edges, merged.withColumnRenamed("node", end), [end])
-            edges = renamed.drop(end).withColumnRenamed("component", end)
-        edges, remaining = _materialize_counted(
-            edges.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
-        )
-        if not remaining:
+        merges.append(materialize(_lowest_neighbours(edges, seed=iteration)))
+        edges, measured = materialize_measured(_contract(edges, merges[-1]), size=F.count("*"))
+        if not measured["size"]:
             break
 
     labels = merges.pop()
     for merged in reversed(merges):
-        later = labels.selectExpr("node AS component", "component AS _final")
-        labels = lookup(merged, later, ["component"]).selectExpr(
-            "node", "coalesce(_final, component) AS component"
-        )
+        followed = lookup(merged, labels.toDF("component", "final"), ["component"])
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
@@ -64,91 +69,62 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     A node keeps only its nearest source, the least if several tie, so no level is larger than the graph.
     Several levels are searched per iteration, which saves most of the writes.
     """
+    hops = F.col("hops")
+    links = edges.withColumnRenamed("src", "node")
 
     def nearest(rows: DataFrame) -> DataFrame:
-        return summarize(rows, ["node"], best="min(struct(hops, source))").selectExpr("node", "best.*")
+        return rows.groupBy("node").agg(F.min(F.struct(hops, "source")).alias("best")).select("node", "best.*")
 
-    links = edges.withColumnRenamed("src", "node")
-    reached, frontier_size = _materialize_counted(sources.distinct().selectExpr("node", "0 AS hops", "node AS source"))
-    depth = 0
-    while frontier_size:
-        levels = [reached.where(f"hops = {depth}")]
+    def next_level(level: DataFrame) -> DataFrame:
+        stepped = lookup(links, level, ["node"], "inner")
+        return nearest(stepped.select(F.col("dst").alias("node"), (hops + 1).alias("hops"), "source"))
+
+    reached = sources.withColumns({"hops": F.lit(0), "source": F.col("node")})
+    depth, has_frontier = 0, True
+    while has_frontier:
+        levels = [reached.where(hops == depth)]
         for _ in range(_LEVELS_PER_ITERATION):
-            stepped = lookup(links, levels[-1], ["node"], "inner")
-            levels.append(nearest(stepped.selectExpr("dst AS node", "hops + 1 AS hops", "source")))
+            levels.append(next_level(levels[-1]))
         depth += _LEVELS_PER_ITERATION
-        reached, measured = materialize_measured(
-            nearest(stack([reached, *levels[1:]])), frontier_size=f"count_if(hops = {depth})"
-        )
-        frontier_size = measured["frontier_size"]
+        found = nearest(union_all([reached, *levels[1:]]))
+        reached, measured = materialize_measured(found, frontier=F.count_if(hops == depth))
+        has_frontier = measured["frontier"] > 0
     return reached
 
 
-def shortest_paths(edges: DataFrame, not_through: object = None) -> DataFrame:
+def fewest_hops(paths: DataFrame) -> DataFrame:
+    """The shortest of the paths between each two nodes."""
+    return paths.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+
+
+def extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each of `paths` continued by each of the `onward` paths that starts where it ends: (src, dst, hops)."""
+    first_legs = paths.withColumnsRenamed({"dst": "via", "hops": "hops_to_via"})
+    joined = first_legs.join(onward.withColumnRenamed("src", "via"), "via")
+    return joined.select("src", "dst", (F.col("hops_to_via") + F.col("hops")).alias("hops"))
+
+
+def shortest_paths(edges: DataFrame, not_through: Sequence = ()) -> DataFrame:
     """The fewest links from each node to every other node that it reaches: (src, dst, hops).
 
-    `edges` must be distinct and free of self-links. Paths may begin or end at the node `not_through`, but
-    don't cross it.
+    `edges` must be distinct and free of self-links. Paths may begin or end at the nodes `not_through`, but
+    don't cross them.
 
     Only the longest paths found so far are extended. While the known paths are few, they serve as shortcuts
     and the searched depth doubles each time; once they outgrow the edges many times over, the shortcuts stay
     as they are, which bounds the join.
     """
-    paths = shortcuts = edges.selectExpr("src", "dst", "1 AS hops")
-    may_go_on = ~F.col("dst").eqNullSafe(not_through)
+    hops, may_go_on = F.col("hops"), ~F.col("dst").isin(*not_through)
+    paths = shortcuts = edges.withColumn("hops", F.lit(1))
     edge_count = longest_count = edges.count()
     depth = stride = 1
     while longest_count:
-        longest = paths.where(f"hops = {depth}").where(may_go_on).selectExpr("src", "dst AS via")
-        onward = shortcuts.selectExpr("src AS via", "dst", f"hops + {depth} AS hops")
-        extended = longest.join(onward, "via").where("src <> dst").drop("via")
+        extended = _without_self_links(extend_paths(paths.where((hops == depth) & may_go_on), shortcuts))
         depth += stride
         paths, measured = materialize_measured(
-            summarize(stack([paths, extended]), ["src", "dst"], hops="min(hops)"),
-            size="count(*)",
-            longest=f"count_if(hops = {depth})",
+            fewest_hops(paths.unionByName(extended)), size=F.count("*"), longest=F.count_if(hops == depth)
         )
         longest_count = measured["longest"]
         if measured["size"] <= _MAX_SHORTCUTS_PER_EDGE * edge_count:
             shortcuts, stride = paths, depth
     return paths
-
-
-def _hub(edges: DataFrame) -> object:
-    """The node with the most two-link paths across it, if those alone outnumber the edges; else None."""
-    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, outgoing)")
-    degrees = summarize(ends, ["node"], outward="count_if(outgoing)", inward="count_if(NOT outgoing)")
-    crossings = "double(inward) * outward"
-    return degrees.selectExpr(f"IF(max({crossings}) > sum(outward), max_by(node, {crossings}), NULL)").first()[0]
-
-
-def reach_by_distance(edges: DataFrame, marked: DataFrame) -> DataFrame:
-    """How many other nodes lie at each shortest distance from each node: (src, hops, nodes, marked).
-
-    `marked` has the distinct nodes (column `dst`) that are also counted on their own.
-
-    Listing the paths across a hub would pair everything upstream of it with everything downstream. Instead,
-    each upstream node inherits the hub's counts per distance, and only the paths that avoid the hub are listed.
-    A target that is reached both ways is then taken out of the inherited counts and put at its true distance.
-    """
-    flags = marked.selectExpr("dst", "true AS is_marked")
-
-    def weighed(targets: DataFrame) -> DataFrame:
-        return lookup(targets, flags, ["dst"]).selectExpr("*", "1L AS nodes", "IF(is_marked, 1L, 0L) AS marked")
-
-    def totals(rows: DataFrame, *keys: str) -> DataFrame:
-        return summarize(rows, keys, nodes="sum(nodes)", marked="sum(marked)")
-
-    hub = _hub(edges)
-    if hub is None:
-        return totals(weighed(shortest_paths(edges)), "src", "hops")
-
-    paths = stack([shortest_paths(edges, hub), edges.selectExpr("src", "src AS dst", "0 AS hops").distinct()])
-    upstream = paths.where(F.col("dst") == hub).selectExpr("src", "hops AS to_hub")
-    downstream = paths.where(F.col("src") == hub).selectExpr("dst", "hops AS from_hub")
-    across = "to_hub + from_hub"
-    inherited = hand_to_each(upstream, totals(weighed(downstream), "from_hub")).selectExpr("*", f"{across} AS hops")
-    listed = weighed(lookup(lookup(paths, upstream, ["src"]), downstream, ["dst"])).selectExpr(
-        "src", f"stack(2, least(hops, {across}), nodes, marked, {across}, -nodes, -marked) AS (hops, nodes, marked)"
-    )
-    return totals(stack([inherited, listed]).where("hops > 0"), "src", "hops").where("nodes > 0")

@@ -1,62 +1,61 @@
-"""Aggregating, picking and numbering rows within groups of any size."""
+"""Combining frames, and picking and numbering rows within groups of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import ColumnOrName
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by `keys` and compute named SQL aggregates."""
-    return rows.groupBy(*keys).agg(*[F.expr(f"{value} AS {name}") for name, value in aggregates.items()])
-
-
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by `columns` in turn, null least.
 
     This is an aggregate, so each task reduces its share of a hot key before the shuffle, and it works on
     streams too.
     """
-    return summarize(rows, keys, _row=f"max(struct({', '.join(columns)}))").selectExpr(*keys, "_row.*")
+    return rows.groupBy(*keys).agg(F.max(F.struct(*columns)).alias("_row")).select(*keys, "_row.*")
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: str, count: int, place: str) -> DataFrame:
-    """The first `count` rows of each key in SQL `order`, numbered from 1 in the column `place`.
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int, place: str
+) -> DataFrame:
+    """The first `count` rows of each key in `order`, numbered from 1 in the column `place`.
 
     Spark keeps only `count` rows per key in each task before the shuffle, as long as `count` is within
     `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
-    number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{number} AS {place}").where(f"{place} <= {int(count)}")
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return numbered.where(F.col(place) <= count)
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], place: str) -> DataFrame:
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], place: str) -> DataFrame:
     """Number all rows of each key from 1 in `order`, without sorting any key in a single task.
 
     A range partitioning cuts a large key into consecutive pieces. Rows are counted within their piece,
-    and each piece then learns how many rows of its key lie in the pieces before it.
+    and each piece then learns how many rows of its key lie in the pieces before it. The pieces are stored
+    first, so that a retried task can't number them differently.
     """
     ranged = materialize(
         rows.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
-        .selectExpr("*", "spark_partition_id() AS _piece", "monotonically_increasing_id() AS _position")
+        .withColumns({"_piece": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )
-    pieces = summarize(ranged, [*keys, "_piece"], _first="min(_position)", _size="count(*)")
-    before = f"sum(_size) OVER (PARTITION BY {', '.join(keys)} ORDER BY _piece) - _size"
-    shifts = pieces.selectExpr(*keys, "_piece", f"{before} - _first + 1 AS _shift")
+    pieces = ranged.groupBy(*keys, "_piece").agg(F.min("_position").alias("_first"), F.count("*").alias("_size"))
+    rows_before = F.sum("_size").over(Window.partitionBy(*keys).orderBy("_piece")) - F.col("_size")
+    shifts = pieces.select(*keys, "_piece", (rows_before - F.col("_first") + 1).alias("_shift"))
     numbered = lookup(ranged, shifts, [*keys, "_piece"])
-    return numbered.selectExpr(f"_position + _shift AS {place}", *rows.columns)
+    return numbered.select((F.col("_position") + F.col("_shift")).alias(place), *rows.columns)
 
 
 def rank_by_score(rows: DataFrame, score: str, place: str) -> DataFrame:
@@ -64,6 +63,6 @@ def rank_by_score(rows: DataFrame, score: str, place: str) -> DataFrame:
 
     Only the histogram of scores is ordered, not the rows.
     """
-    histogram = summarize(rows, [score], _size="count(*)")
-    ranks = histogram.selectExpr(score, f"sum(_size) OVER (ORDER BY {score} DESC) - _size + 1 AS {place}")
+    rows_above = F.sum("count").over(Window.orderBy(F.desc(score))) - F.col("count")
+    ranks = rows.groupBy(score).count().select(score, (rows_above + 1).alias(place))
     return lookup(rows, ranks, [score])

@@ -19,17 +19,18 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     `table` when its size allows.
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
-    return rows.join(table.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def hand_to_each(owners: DataFrame, defaults: DataFrame) -> DataFrame:
     """Give every owner its own copy of each default row, as when global settings reach all environments.
 
-    Owners are dealt into lanes and the defaults are copied once per lane, so the work is spread evenly
-    and neither side has to fit in memory. The planner doesn't count the copies, so broadcasting is ruled out.
+    This is for results that themselves have a row per owner and default. Owners are dealt into lanes and
+    the defaults are copied once per lane, so the work is spread evenly and neither side has to fit in
+    memory. The planner doesn't count the copies, so broadcasting is ruled out.
     """
     lanes = shuffle_partitions(owners.sparkSession)
-    dealt = owners.selectExpr("*", f"pmod(hash(*), {lanes}) AS _lane")
-    copied = defaults.selectExpr("*", f"explode(sequence(0, {lanes - 1})) AS _lane")
+    dealt = owners.withColumn("_lane", F.pmod(F.hash(*owners.columns), F.lit(lanes)))
+    copied = defaults.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     return dealt.join(copied.hint("merge"), "_lane").drop("_lane")

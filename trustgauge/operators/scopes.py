@@ -4,23 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.operators.groups import greatest_per_key, stack
+from trustgauge.operators.groups import greatest_per_key, union_all
 from trustgauge.operators.joins import hand_to_each, lookup
 
 
 def resolve_scoped(
-    log: DataFrame, environments: DataFrame, key: str, order: Sequence[str], shared: str, own_first: bool = True
+    log: DataFrame, environments: DataFrame, key: str, order: Sequence[str], shared: Column, own_first: bool = True
 ) -> DataFrame:
     """The winning row of `log` per environment and `key`: (env, key, *order, is_own).
 
-    Rows for which the SQL condition `shared` holds apply to every environment. The greatest row by `order`
-    wins, but with `own_first` any row of the environment itself beats all shared ones. The log is reduced
-    to one row per scope and key before the shared rows are handed out.
+    Rows for which `shared` holds apply to every environment. The greatest row by `order` wins, but with
+    `own_first` any row of the environment itself beats all shared ones. The log is reduced to one row per
+    scope and key before the shared rows are handed out.
     """
     newest = greatest_per_key(log, ["env", key], order)
-    own = lookup(newest.where(f"NOT ({shared})"), environments, ["env"], "left_semi")
+    own = lookup(newest.where(~shared), environments, ["env"], "left_semi")
     inherited = hand_to_each(environments, newest.where(shared).drop("env"))
-    candidates = stack([own.selectExpr("*", "true AS is_own"), inherited.selectExpr("*", "false AS is_own")])
+    candidates = union_all([own.withColumn("is_own", F.lit(True)), inherited.withColumn("is_own", F.lit(False))])
     return greatest_per_key(candidates, ["env", key], ["is_own", *order] if own_first else [*order, "is_own"])

@@ -10,58 +10,62 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import ColumnOrName, as_column
 from trustgauge.functions.times import time_slot
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 
 SLOT_WIDTH = timedelta(minutes=10)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Measure:
     """A value that accumulates along a timeline. Build one with the four functions below."""
 
-    value: str
+    value: Column
     adds_up: bool = False
     backwards: bool = False
     includes_own_row: bool = True
 
-    def of_slot(self, column: str, time: str) -> str:
-        """What a whole slot passes on to the slots that follow it."""
+    def of_slot(self, value: Column, time: Column) -> Column:
+        """The aggregate that a whole slot passes on to the slots that follow it."""
         if self.adds_up:
-            return f"sum({column})"
-        return f"{'min_by' if self.backwards else 'max_by'}({column}, IF({column} IS NULL, NULL, {time}))"
+            return F.sum(value)
+        return (F.min_by if self.backwards else F.max_by)(value, F.when(value.isNotNull(), time))
 
-    def over(self, column: str, keys: Sequence[str], order: str, includes_own_row: bool) -> str:
-        function = f"sum({column})" if self.adds_up else f"last({column}, true)"
-        return (
-            f"{function} OVER (PARTITION BY {', '.join(keys)} "
-            f"ORDER BY {order} {'DESC' if self.backwards else 'ASC'} NULLS FIRST "
-            f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'CURRENT ROW' if includes_own_row else '1 PRECEDING'})"
-        )
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        return (F.sum(value) if self.adds_up else F.last(value, ignorenulls=True)).over(window)
 
 
-def latest_value(value: str) -> Measure:
+def latest_value(value: ColumnOrName) -> Measure:
     """The last non-null value up to and including the row."""
-    return Measure(value)
+    return Measure(as_column(value))
 
 
-def previous_value(value: str) -> Measure:
+def previous_value(value: ColumnOrName) -> Measure:
     """The last non-null value before the row."""
-    return Measure(value, includes_own_row=False)
+    return Measure(as_column(value), includes_own_row=False)
 
 
-def next_value(value: str) -> Measure:
+def next_value(value: ColumnOrName) -> Measure:
     """The first non-null value after the row."""
-    return Measure(value, backwards=True, includes_own_row=False)
+    return Measure(as_column(value), backwards=True, includes_own_row=False)
 
 
-def running_total(value: str) -> Measure:
+def running_total(value: ColumnOrName) -> Measure:
     """The sum up to and including the row."""
-    return Measure(value, adds_up=True)
+    return Measure(as_column(value), adds_up=True)
+
+
+def _rows_so_far(keys: tuple[str, ...], order: str, backwards: bool, includes_own_row: bool) -> WindowSpec:
+    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+    ordered = Window.partitionBy(*keys).orderBy(direction(order))
+    return ordered.rowsBetween(Window.unboundedPreceding, 0 if includes_own_row else -1)
 
 
 def along_timeline(
@@ -69,72 +73,60 @@ def along_timeline(
     keys: Sequence[str],
     time: str,
     measures: Mapping[str, Measure],
-    keep: str = "true",
+    keep: Column | bool = True,
     slot_width: timedelta = SLOT_WIDTH,
 ) -> DataFrame:
     """Add or replace one column per measure, and return the rows for which `keep` holds.
 
     `rows` must have at most one row per key and instant, and no null `time`.
     """
-    inputs = {f"_input_{name}": measure for name, measure in measures.items()}
-    slotted = rows.selectExpr(
-        *(others := [column for column in rows.columns if column not in measures]),
-        f"{time_slot(time, slot_width)} AS _slot",
-        f"{keep} AS _keep",
-        *[f"{measure.value} AS {column}" for column, measure in inputs.items()],
-    )
-    slots = summarize(
-        slotted,
-        [*keys, "_slot"],
-        _wanted="bool_or(_keep)",
-        **{column: measure.of_slot(column, time) for column, measure in inputs.items()},
-    )
-    from_other_slots = [f"{m.over(column, keys, '_slot', False)} AS {column}" for column, m in inputs.items()]
+    window, moment = cache(_rows_so_far), F.col(time)
+    inputs, per_slot, from_earlier_slots, within_slot = [], [], {}, {}
+    for name, measure in measures.items():
+        value = F.col(name)
+        inputs.append(measure.value.alias(name))
+        per_slot.append(measure.of_slot(value, moment).alias(name))
+        from_earlier_slots[name] = measure.over(value, window(tuple(keys), "_slot", measure.backwards, False))
+        own_slot = window((*keys, "_slot"), time, measure.backwards, measure.includes_own_row)
+        within_slot[name] = measure.over(value, own_slot)
+
+    # With the measures last, both uses of these rows have the same plan, and Spark computes it only once.
+    others = [column for column in rows.columns if column not in measures]
+    slotted = rows.select(*others, time_slot(moment, slot_width).alias("_slot"), F.lit(keep).alias("_keep"), *inputs)
+    slots = slotted.groupBy(*keys, "_slot").agg(F.bool_or("_keep").alias("_wanted"), *per_slot)
     # These rows have no time, so each sorts to the front of its slot in either direction.
-    carried_in = slots.selectExpr(*keys, "_slot", "_wanted", *from_other_slots).where("_wanted")
-    results = [
-        f"{measure.over(f'_input_{name}', [*keys, '_slot'], time, measure.includes_own_row)} AS {name}"
-        for name, measure in measures.items()
-    ]
-    return stack([slotted, carried_in]).selectExpr(*others, *results, "_keep").where("_keep").drop("_keep")
+    carried_in = slots.withColumns(from_earlier_slots).where("_wanted")
+    return union_all([slotted, carried_in]).withColumns(within_slot).where("_keep").drop("_slot", "_keep", "_wanted")
 
 
 def _values_at(moments: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
     """One row per distinct key and instant of `moments`, with the values of `history` then in force."""
     values = [column for column in history.columns if column not in (key, time)]
-    instants = summarize(
-        stack([history, moments.selectExpr(key, time, "true AS _asked")]),
-        [key, time],
-        _asked="bool_or(_asked)",
-        **{value: f"max({value})" for value in values},
+    instants = (
+        union_all([history, moments.withColumn("_asked", F.lit(True))])
+        .groupBy(key, time)
+        .agg(*[F.max(column).alias(column) for column in (*values, "_asked")])
     )
     in_force = {value: latest_value(value) for value in values}
-    return along_timeline(instants, [key], time, in_force, keep="_asked").drop("_asked")
+    return along_timeline(instants, [key], time, in_force, keep=F.col("_asked")).drop("_asked")
 
 
-def as_of_join(
-    rows: DataFrame, history: DataFrame, key: str, time: str, fallback: DataFrame | None = None
-) -> DataFrame:
+def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
     """Give each row the values that `history` held for its key at its time.
 
     Every column of `history` besides `key` and `time` is a value, and is followed on its own: the newest
     non-null one at or before the row's time counts, the greatest if several share an instant. Put values
     that belong together in a struct.
-
-    `fallback` is a history for all keys at once, with `time` and some of the same value columns. It counts
-    only where the key's own history has nothing yet.
     """
-    joined = lookup(rows, _values_at(rows, history, key, time), [key, time])
-    if fallback is None:
-        return joined
-
-    spare = {column: f"_fallback_{column}" for column in fallback.columns if column != time}
-    for_all_keys = _values_at(
-        rows.selectExpr("0 AS _all", time),
-        fallback.withColumnsRenamed(spare).selectExpr("0 AS _all", "*"),
-        "_all",
-        time,
-    )
-    return lookup(joined, for_all_keys, [time]).selectExpr(
-        *[f"coalesce({name}, {spare[name]}) AS {name}" if name in spare else name for name in joined.columns]
-    )
+    return lookup(rows, _values_at(rows.select(key, time), history, key, time), [key, time])
+
+
+def as_of_join_with_fallback(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
+    """As `as_of_join`, but history rows with a null key apply to every key that has no value of its own yet."""
+    values = [column for column in history.columns if column not in (key, time)]
+    moments = rows.select(F.explode(F.array(key, F.lit(None))).alias(key), time)
+    in_force = _values_at(moments, history, key, time)
+    own = in_force.where(F.col(key).isNotNull())
+    shared = in_force.where(F.col(key).isNull()).select(time, F.struct(*values).alias("_shared"))
+    joined = lookup(lookup(rows, own, [key, time]), shared, [time])
+    return joined.withColumns({value: F.coalesce(value, f"_shared.{value}") for value in values}).drop("_shared")

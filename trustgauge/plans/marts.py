@@ -1,78 +1,69 @@
 """Mart plans: from the raw logs to a score for every critical dataset and business domain.
 
-The rules are SQL expressions, which the functions here apply to DataFrames and `views` publishes.
+`as_of` is the report time, and defaults to the clock. It dates the rows and starts the alert window, but
+doesn't hide later rows; `quality.history` scores the past.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import is_true, or_zero
 from trustgauge.functions.scores import score_band, weighted_mean
-from trustgauge.functions.times import earlier_by, instant, utc_date
-from trustgauge.operators.groups import greatest_per_key, stack, summarize
+from trustgauge.functions.times import instant, shifted, utc_date
+from trustgauge.operators.groups import greatest_per_key, union_all
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.metrics import ALERT_WINDOW, built_in_score, metric_rows
+from trustgauge.plans.metrics import ALERT_WINDOW, BUILT_IN_METRICS, built_in_score
 from trustgauge.plans.staging import stage_assets, stage_critical_datasets
-from trustgauge.sources.payloads import ALERT, CATALOG_FACTS, INVENTORY, MONITOR, NAMED_AND_DATED
+from trustgauge.sources.payloads import ALERT, CATALOG_FACTS, INVENTORY, MONITOR, named_and_dated
 from trustgauge.sources.tables import Feeds
 
 DATASET_KEY = ("dataset_id", "dataset_name", "domain_name")
-IS_ACTIVE = "is_active IS NOT FALSE"
-
-# Every ingest lists its records again, and these count listings. `alerts.triage` has the distinct counts.
-EVIDENCE_COUNTS = {"monitor_count": "count_if(NOT is_alert)", "alert_count_7d": "count_if(is_alert)"}
-NEWEST_LISTING = ("ingested_at", *CATALOG_FACTS)
-
-METRIC_COLUMNS = ("report_date", *DATASET_KEY, f"inline({metric_rows()})")
-DATASET_SCORES = {
-    "dataset_score": weighted_mean("metric_score", "weight"),
-    "dataset_status": score_band(weighted_mean("metric_score", "weight")),
-}
-DOMAIN_SCORES = {
-    "domain_score": "avg(dataset_score)",
-    "domain_status": score_band("avg(dataset_score)"),
-    "dataset_count": "count(*)",
-}
-
-
-def is_recent(as_of: datetime | None) -> str:
-    """Whether an alert row counts against its dataset. Rows later than `as_of` do."""
-    return f"ingested_at >= {earlier_by(instant(as_of), ALERT_WINDOW)}"
-
-
-def profile_columns(as_of: datetime | None) -> list[str]:
-    """The columns of quality_360, from an inventory row and its evidence, which may be missing."""
-    return [
-        f"{utc_date(instant(as_of))} AS report_date",
-        *[name for name in INVENTORY.fields if name != "notes"],
-        *[f"nvl({count}, 0) AS {count}" for count in EVIDENCE_COUNTS],
-        "endorsed IS TRUE AS endorsed",
-        "owner",
-        "steward",
-        "lineage_present IS TRUE AS lineage_present",
-        "IF(monitor_count > 0, 1, 0) AS monitored_dataset_flag",
-    ]
+INVENTORY_COLUMNS = tuple(name for name in INVENTORY.fields if name != "notes")
+
+
+def is_recent(as_of: datetime | None) -> Column:
+    """Whether an alert row counts against its dataset."""
+    return F.col("ingested_at") >= shifted(instant(as_of), -ALERT_WINDOW)
+
+
+def is_active() -> Column:
+    """Whether an inventory entry is scored, as all are that aren't switched off explicitly."""
+    return F.coalesce("is_active", F.lit(True))
 
 
 def active_datasets(inventory: DataFrame) -> DataFrame:
-    """The staged inventory rows that are scored: all but those switched off explicitly."""
-    return stage_critical_datasets(inventory).where(IS_ACTIVE)
+    """The staged inventory rows that are scored."""
+    return stage_critical_datasets(inventory).where(is_active())
+
+
+def active_fields(inventory: DataFrame, *names: str) -> DataFrame:
+    """Some columns of `active_datasets`, without parsing the others."""
+    return INVENTORY.extract(inventory, *names, "is_active").where(is_active()).select(*names)
 
 
 def evidence_counts(monitors: DataFrame, alerts: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """Per name, its monitor rows of all time and its recent alert rows, in one aggregation."""
-    rows = stack(
-        layout.extract(log, "dataset_name").selectExpr("dataset_name", f"{layout is ALERT} AS is_alert")
+    """Per name, its monitor rows of all time and its recent alert rows, in one aggregation.
+
+    Every ingest lists its records again, and these count listings. `alerts.triage` has the distinct counts.
+    """
+    rows = union_all(
+        layout.extract(log, "dataset_name").select("dataset_name", F.lit(layout is ALERT).alias("is_alert"))
         for layout, log in ((MONITOR, monitors), (ALERT, alerts.where(is_recent(as_of))))
     )
-    return summarize(rows.where("dataset_name IS NOT NULL"), ["dataset_name"], **EVIDENCE_COUNTS)
+    return (
+        rows.where(F.col("dataset_name").isNotNull())
+        .groupBy("dataset_name")
+        .agg(F.count_if(~F.col("is_alert")).alias("monitor_count"), F.count_if("is_alert").alias("alert_count_7d"))
+    )
 
 
 def latest_assets(assets: DataFrame) -> DataFrame:
     """The current catalog facts of every name in the raw asset log, taken whole from its newest listing."""
-    return greatest_per_key(stage_assets(assets).where(NAMED_AND_DATED), ["dataset_name"], NEWEST_LISTING)
+    return greatest_per_key(named_and_dated(stage_assets(assets)), ["dataset_name"], ["ingested_at", *CATALOG_FACTS])
 
 
 def quality_360(feeds: Feeds, inventory: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -82,26 +73,43 @@ def quality_360(feeds: Feeds, inventory: DataFrame, as_of: datetime | None = Non
     before its shuffle, and the counts then meet the facts without another.
     """
     counts = evidence_counts(feeds.monitors, feeds.alerts, as_of)
-    evidence = counts.join(latest_assets(feeds.assets).drop("ingested_at"), "dataset_name", "full")
-    return lookup(active_datasets(inventory), evidence, ["dataset_name"]).selectExpr(*profile_columns(as_of))
+    evidence = counts.join(latest_assets(feeds.assets), "dataset_name", "full")
+    return lookup(active_fields(inventory, *INVENTORY_COLUMNS), evidence, ["dataset_name"]).select(
+        utc_date(instant(as_of)).alias("report_date"),
+        *INVENTORY_COLUMNS,
+        or_zero("monitor_count").alias("monitor_count"),
+        or_zero("alert_count_7d").alias("alert_count_7d"),
+        is_true("endorsed").alias("endorsed"),
+        "owner",
+        "steward",
+        is_true("lineage_present").alias("lineage_present"),
+        F.when(F.col("monitor_count") > 0, 1).otherwise(0).alias("monitored_dataset_flag"),
+    )
 
 
 def metric_scores(profiles: DataFrame) -> DataFrame:
     """Five rows per profile, one for each built-in metric."""
-    return profiles.selectExpr(*METRIC_COLUMNS)
+    return profiles.select("report_date", *DATASET_KEY, F.inline(F.array(*[m.as_row() for m in BUILT_IN_METRICS])))
 
 
 def dataset_scores(scored_metrics: DataFrame) -> DataFrame:
     """One weighted score and band per dataset. Repeated inventory rows merge here."""
-    return summarize(scored_metrics, ["report_date", *DATASET_KEY], **DATASET_SCORES)
+    return (
+        scored_metrics.groupBy("report_date", *DATASET_KEY)
+        .agg(weighted_mean("metric_score", "weight").alias("dataset_score"))
+        .withColumn("dataset_status", score_band("dataset_score"))
+    )
 
 
 def domain_scores(scored_datasets: DataFrame) -> DataFrame:
     """The mean score, band and number of datasets of each domain."""
-    return summarize(scored_datasets, ["report_date", "domain_name"], **DOMAIN_SCORES)
+    score = F.avg("dataset_score")
+    return scored_datasets.groupBy("report_date", "domain_name").agg(
+        score.alias("domain_score"), score_band(score).alias("domain_status"), F.count("*").alias("dataset_count")
+    )
 
 
 def with_score(profiles: DataFrame) -> DataFrame:
     """Add the built-in `dataset_score` and `dataset_status` to each profile, without a shuffle."""
-    scored = profiles.selectExpr("*", f"{built_in_score()} AS dataset_score")
-    return scored.selectExpr("*", f"{score_band('dataset_score')} AS dataset_status")
+    scored = profiles.withColumn("dataset_score", built_in_score())
+    return scored.withColumn("dataset_status", score_band("dataset_score"))

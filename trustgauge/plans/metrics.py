@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from trustgauge.functions.expressions import double, literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ALERT_WINDOW = timedelta(days=7)
 TOLERATED_ALERTS = 3
@@ -23,16 +23,17 @@ class Metric:
     threshold_green: str | None = ">=90"
     threshold_yellow: str | None = ">=75"
 
-    @property
-    def score(self) -> str:
+    def score(self) -> Column:
         # The line break ends any comment at the end of the formula.
-        return f"CAST(({self.formula or 'NULL'}\n) AS DOUBLE)"
-
-    @property
-    def columns(self) -> str:
-        return (
-            f"{literal(self.metric_id)} AS metric_id, {literal(self.metric_name)} AS metric_name, "
-            f"{double(self.weight)} AS weight, {self.score} AS metric_score"
+        return F.expr(f"CAST(({self.formula or 'NULL'}\n) AS DOUBLE)")
+
+    def as_row(self) -> Column:
+        """A struct of metric_id, metric_name, weight and metric_score."""
+        return F.struct(
+            F.lit(self.metric_id).alias("metric_id"),
+            F.lit(self.metric_name).cast("string").alias("metric_name"),
+            F.lit(self.weight).cast("double").alias("weight"),
+            self.score().alias("metric_score"),
         )
 
 
@@ -57,14 +58,9 @@ OWNERSHIP = Metric(
 LINEAGE = Metric("GOV_LINEAGE", "lineage_coverage", "IF(lineage_present, 100, 50)")
 
 BUILT_IN_METRICS = (MONITOR_COVERAGE, ALERT_HEALTH, ENDORSEMENT, OWNERSHIP, LINEAGE)
+BUILT_IN_WEIGHT = sum(metric.weight for metric in BUILT_IN_METRICS)
 
 
-def metric_rows(metrics: Sequence[Metric] = BUILT_IN_METRICS) -> str:
-    """An array with one (metric_id, metric_name, weight, metric_score) struct per metric."""
-    return "array(" + ", ".join(f"struct({metric.columns})" for metric in metrics) + ")"
-
-
-def built_in_score() -> str:
+def built_in_score() -> Column:
     """A dataset's weighted score straight from its row, for plans that don't need a row per metric."""
-    points = " + ".join(f"{metric.score} * {double(metric.weight)}" for metric in BUILT_IN_METRICS)
-    return f"(({points}) / {double(sum(metric.weight for metric in BUILT_IN_METRICS))})"
+    return sum(metric.score() * metric.weight for metric in BUILT_IN_METRICS) / BUILT_IN_WEIGHT

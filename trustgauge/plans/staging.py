@@ -1,47 +1,41 @@
-"""Staging plans: raw payload rows as typed columns."""
+"""Staging plans: raw payload rows as typed columns. A payload that isn't a JSON object has no fields."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trustgauge.functions.times import utc_date
-from trustgauge.sources.payloads import ALERT, ASSET, CATALOG_FACTS, INVENTORY, METRIC, MONITOR, Layout
+from trustgauge.sources.payloads import ALERT, ASSET, CATALOG_FACTS, INVENTORY, METRIC, MONITOR
+
+
+def _with_payload(raw: DataFrame) -> DataFrame:
+    return raw.where(F.col("payload").isNotNull())
 
 
-@dataclass(frozen=True)
-class Staging:
-    """A projection of a payload table. Each column is a field of `layout` or SQL over the raw row."""
+def stage_monitors(raw: DataFrame) -> DataFrame:
+    """Each monitor payload with its normalised dataset name."""
+    return MONITOR.extract(_with_payload(raw), "dataset_name").select("ingested_at", "dataset_name", "payload")
 
-    layout: Layout
-    columns: tuple[str, ...]
-    condition: str = "true"
 
-    @property
-    def _parser(self) -> str:
-        return self.layout.parser(column for column in self.columns if column in self.layout.fields)
+def stage_alerts(raw: DataFrame) -> DataFrame:
+    """Each alert payload with its UTC date, its normalised dataset name, and its severity as written."""
+    return ALERT.extract(_with_payload(raw), "dataset_name", "severity").select(
+        "ingested_at", utc_date("ingested_at").alias("alert_date"), "dataset_name", "severity", "payload"
+    )
 
-    @property
-    def _projection(self) -> list[str]:
-        return [self.layout.column(name) if name in self.layout.fields else name for name in self.columns]
 
-    def __call__(self, raw: DataFrame) -> DataFrame:
-        parsed = raw.where(self.condition).selectExpr("*", f"{self._parser} AS record")
-        return parsed.selectExpr(*self._projection)
+def stage_assets(raw: DataFrame) -> DataFrame:
+    """Each catalog payload with its name and facts. An absent flag is false, and one that is junk is null."""
+    fields = ("dataset_name", *CATALOG_FACTS)
+    return ASSET.extract(_with_payload(raw), *fields).select("ingested_at", *fields, "payload")
 
-    def sql(self, table: str) -> str:
-        return (
-            f"SELECT {', '.join(self._projection)} FROM {table} "
-            f"LATERAL VIEW {self._parser} parsed_payload AS record WHERE {self.condition}"
-        )
 
+def stage_metric_definitions(raw: DataFrame) -> DataFrame:
+    """Every stored metric definition. Formulas and thresholds stay text."""
+    return METRIC.extract(raw, *METRIC.fields).select("ingested_at", *METRIC.fields)
 
-_HAS_PAYLOAD = "payload IS NOT NULL"
-_ALERT_DATE = f"{utc_date('ingested_at')} AS alert_date"
 
-stage_monitors = Staging(MONITOR, ("ingested_at", "dataset_name", "payload"), _HAS_PAYLOAD)
-stage_alerts = Staging(ALERT, ("ingested_at", _ALERT_DATE, "dataset_name", "severity", "payload"), _HAS_PAYLOAD)
-stage_assets = Staging(ASSET, ("ingested_at", "dataset_name", *CATALOG_FACTS, "payload"), _HAS_PAYLOAD)
-stage_metric_definitions = Staging(METRIC, ("ingested_at", *METRIC.fields))
-stage_critical_datasets = Staging(INVENTORY, ("ingested_at", *INVENTORY.fields))
+def stage_critical_datasets(raw: DataFrame) -> DataFrame:
+    """Every stored inventory entry, inactive and repeated ones included."""
+    return INVENTORY.extract(raw, *INVENTORY.fields).select("ingested_at", *INVENTORY.fields)

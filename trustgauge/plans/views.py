@@ -1,48 +1,139 @@
-"""Publishing the scorecard as views that anyone can query by name in SQL."""
+"""Publishing the scorecard as views that anyone can query by name in SQL.
+
+A view that outlives the session has to be SQL text, so the plans of `staging` and `marts` are stated again
+here. Both are built from the same payload layouts, formulas and thresholds, and are tested to agree.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 
-from trustgauge.plans import marts, staging
-from trustgauge.sinks.warehouse import TABLE_LAYERS, Warehouse
-from trustgauge.sources.payloads import NAMED_AND_DATED
+from trustgauge.functions import json_text, text
+from trustgauge.functions.scores import GREEN_FROM, YELLOW_FROM
+from trustgauge.functions.sql_text import quote_name, quote_text
+from trustgauge.functions.times import MICROSECOND, in_utc
+from trustgauge.plans.marts import INVENTORY_COLUMNS
+from trustgauge.plans.metrics import ALERT_WINDOW, BUILT_IN_METRICS
+from trustgauge.sinks.warehouse import SCORECARD_TABLES, TABLE_LAYERS, Warehouse
+from trustgauge.sources.payloads import ALERT, ASSET, CATALOG_FACTS, INVENTORY, METRIC, MONITOR, Field, Layout
 
-_STAGING_VIEWS = {
-    "stage_monitors": (staging.stage_monitors, "monitor_payloads"),
-    "stage_alerts": (staging.stage_alerts, "alert_payloads"),
-    "stage_assets": (staging.stage_assets, "asset_payloads"),
-    "stage_metric_definitions": (staging.stage_metric_definitions, "metric_definitions"),
-    "stage_critical_datasets": (staging.stage_critical_datasets, "dataset_inventory"),
+VIEW_LAYERS = {
+    "stage_monitors": "staging",
+    "stage_alerts": "staging",
+    "stage_assets": "staging",
+    "stage_metric_definitions": "staging",
+    "stage_critical_datasets": "staging",
+    "quality_360": "mart",
+    "metric_scores": "mart",
+    "dataset_scores": "mart",
+    "domain_scores": "mart",
 }
-_MART_VIEWS = ("quality_360", "metric_scores", "dataset_scores", "domain_scores")
 
 
-def _summary(source: str, keys: Sequence[str], aggregates: Mapping[str, str]) -> str:
-    columns = [*keys, *(f"{value} AS {name}" for name, value in aggregates.items())]
-    return f"SELECT {', '.join(columns)} FROM {source} GROUP BY {', '.join(keys)}"
+def _flag(value: str) -> str:
+    meanings = ", ".join(f"'{word}', {meaning}" for word, meaning in text.FLAG_WORDS.items())
+    return f"try_element_at(map({meanings}), lower(btrim({value}, {quote_text(text.ASCII_WHITE_SPACE)})))"
+
+
+def _field(field: Field) -> str:
+    """`Field.read` in SQL."""
+    value = f"coalesce({', '.join(quote_name('record', key) for key in field.keys)})"
+    is_decimal = f"{value} RLIKE {quote_text(text.PADDED_DECIMAL_PATTERN)}"
+    return {
+        None: value,
+        text.normalize_name: f"lower(trim({value}))",
+        text.parse_flag: _flag(value),
+        text.parse_flag_or_false: _flag(f"nvl({value}, 'false')"),
+        text.parse_decimal: f"IF({is_decimal}, try_cast({value} AS DOUBLE), NULL)",
+    }[field.convert]
+
+
+def _extract(table: str, layout: Layout, *names: str) -> str:
+    """`Layout.extract` in SQL: a subquery of the table's columns and the named fields."""
+    record_type = json_text.struct_type([*layout.keys_of(*names), json_text.END_KEY])
+    options = ", ".join(f"'{option}', '{value}'" for option, value in json_text.STRICT_OPTIONS.items())
+    return f"""(
+        SELECT ingested_at, payload, {", ".join(f"{_field(layout.fields[name])} AS {name}" for name in names)}
+        FROM {table}
+        LATERAL VIEW OUTER explode(transform(
+            array(from_json(concat('{json_text.BEFORE_TEXT}', payload, '{json_text.AFTER_TEXT}'),
+                            'items ARRAY<{record_type}>, damaged STRING', map({options}))),
+            parsed -> IF(parsed.damaged IS NULL AND size(parsed.items) = 2
+                         AND get(parsed.items, 1).{json_text.END_KEY} = '1', parsed.items[0], NULL)
+        )) whole_payload AS record)"""
+
+
+def _staging_statements(tables: Mapping[str, str]) -> dict[str, str]:
+    return {
+        "stage_monitors": f"""
+            SELECT ingested_at, dataset_name, payload
+            FROM {_extract(tables["monitor_payloads"], MONITOR, "dataset_name")}
+            WHERE payload IS NOT NULL""",
+        "stage_alerts": f"""
+            SELECT ingested_at, {_utc_date("ingested_at")} AS alert_date, dataset_name, severity, payload
+            FROM {_extract(tables["alert_payloads"], ALERT, "dataset_name", "severity")}
+            WHERE payload IS NOT NULL""",
+        "stage_assets": f"""
+            SELECT * EXCEPT (payload), payload
+            FROM {_extract(tables["asset_payloads"], ASSET, "dataset_name", *CATALOG_FACTS)}
+            WHERE payload IS NOT NULL""",
+        "stage_metric_definitions": f"""
+            SELECT * EXCEPT (payload) FROM {_extract(tables["metric_definitions"], METRIC, *METRIC.fields)}""",
+        "stage_critical_datasets": f"""
+            SELECT * EXCEPT (payload) FROM {_extract(tables["dataset_inventory"], INVENTORY, *INVENTORY.fields)}""",
+    }
+
+
+def _utc_date(timestamp: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400D)))"
+
+
+def _band(score: str) -> str:
+    return f"IF({score} >= {GREEN_FROM}, 'Green', IF({score} >= {YELLOW_FROM}, 'Yellow', 'Red'))"
 
 
 def _mart_statements(views: Mapping[str, str], as_of: datetime | None) -> dict[str, str]:
-    """The plans of `marts`, with the same expressions and joins, over the views before them."""
-    sightings = f"""
-        SELECT dataset_name, false AS is_alert FROM {views['stage_monitors']}
-        UNION ALL SELECT dataset_name, true FROM {views['stage_alerts']} WHERE {marts.is_recent(as_of)}"""
-    counts = _summary(f"({sightings}) WHERE dataset_name IS NOT NULL", ["dataset_name"], marts.EVIDENCE_COUNTS)
-    newest = {"listing": f"max(struct({', '.join(marts.NEWEST_LISTING)}))"}
-    listings = _summary(f"{views['stage_assets']} WHERE {NAMED_AND_DATED}", ["dataset_name"], newest)
-    evidence = f"""
-        SELECT dataset_name AS evidence_name, {', '.join(marts.EVIDENCE_COUNTS)}, listing.*
-        FROM ({counts}) FULL JOIN ({listings}) USING (dataset_name)"""
+    now = "current_timestamp()" if as_of is None else f"TIMESTAMP '{in_utc(as_of).isoformat()}'"
+    metrics = ", ".join(
+        f"'{metric.metric_id}', '{metric.metric_name}', double({metric.weight}), double({metric.formula})"
+        for metric in BUILT_IN_METRICS
+    )
     return {
         "quality_360": f"""
-            SELECT {', '.join(marts.profile_columns(as_of))}
-            FROM {views['stage_critical_datasets']} LEFT JOIN ({evidence}) ON dataset_name <=> evidence_name
-            WHERE {marts.IS_ACTIVE}""",
-        "metric_scores": f"SELECT {', '.join(marts.METRIC_COLUMNS)} FROM {views['quality_360']}",
-        "dataset_scores": _summary(views["metric_scores"], ["report_date", *marts.DATASET_KEY], marts.DATASET_SCORES),
-        "domain_scores": _summary(views["dataset_scores"], ["report_date", "domain_name"], marts.DOMAIN_SCORES),
+            WITH sightings AS (
+                SELECT dataset_name AS name, false AS is_alert FROM {views["stage_monitors"]}
+                UNION ALL
+                SELECT dataset_name, true FROM {views["stage_alerts"]}
+                WHERE ingested_at >= timestamp_micros(unix_micros({now}) - {ALERT_WINDOW // MICROSECOND})
+            ), counts AS (
+                SELECT name, count_if(NOT is_alert) AS monitors, count_if(is_alert) AS alerts
+                FROM sightings WHERE name IS NOT NULL GROUP BY name
+            ), listings AS (
+                SELECT dataset_name AS name, max(struct(ingested_at, {", ".join(CATALOG_FACTS)})) AS newest
+                FROM {views["stage_assets"]}
+                WHERE dataset_name IS NOT NULL AND ingested_at IS NOT NULL GROUP BY dataset_name
+            )
+            SELECT {_utc_date(now)} AS report_date, {", ".join(INVENTORY_COLUMNS)},
+                   nvl(monitors, 0) AS monitor_count, nvl(alerts, 0) AS alert_count_7d,
+                   newest.endorsed IS TRUE AS endorsed, newest.owner, newest.steward,
+                   newest.lineage_present IS TRUE AS lineage_present, IF(monitors > 0, 1, 0) AS monitored_dataset_flag
+            FROM {views["stage_critical_datasets"]}
+            LEFT JOIN (SELECT * FROM counts FULL JOIN listings USING (name)) ON dataset_name <=> name
+            WHERE is_active IS NOT FALSE""",
+        "metric_scores": f"""
+            SELECT report_date, dataset_id, dataset_name, domain_name,
+                   stack({len(BUILT_IN_METRICS)}, {metrics}) AS (metric_id, metric_name, weight, metric_score)
+            FROM {views["quality_360"]}""",
+        "dataset_scores": f"""
+            SELECT *, {_band("dataset_score")} AS dataset_status FROM (
+                SELECT report_date, dataset_id, dataset_name, domain_name,
+                       try_divide(sum(metric_score * weight), sum(weight)) AS dataset_score
+                FROM {views["metric_scores"]} GROUP BY ALL)""",
+        "domain_scores": f"""
+            SELECT report_date, domain_name, avg(dataset_score) AS domain_score,
+                   {_band("avg(dataset_score)")} AS domain_status, count(*) AS dataset_count
+            FROM {views["dataset_scores"]} GROUP BY ALL""",
     }
 
 
@@ -51,11 +142,8 @@ def publish_views(warehouse: Warehouse, as_of: datetime | None = None, prefix: s
 
     The views read the stored tables whenever they are queried. Without `as_of` they also read the clock.
     """
-    names = {view: warehouse.name("staging", prefix + view) for view in _STAGING_VIEWS}
-    names |= {view: warehouse.name("mart", prefix + view) for view in _MART_VIEWS}
-    statements = {
-        view: plan.sql(warehouse.name(TABLE_LAYERS[table], table)) for view, (plan, table) in _STAGING_VIEWS.items()
-    }
-    for view, statement in (statements | _mart_statements(names, as_of)).items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {names[view]} AS {statement}")
-    return names
+    tables = {table: warehouse.name(TABLE_LAYERS[table], table) for table in SCORECARD_TABLES}
+    views = {view: warehouse.name(layer, prefix + view) for view, layer in VIEW_LAYERS.items()}
+    for view, statement in (_staging_statements(tables) | _mart_statements(views, as_of)).items():
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {views[view]} AS {statement}")
+    return views

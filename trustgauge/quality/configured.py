@@ -6,19 +6,19 @@ Formulas become part of the query, so whoever may write the definition table is
 from __future__ import annotations
 
 import logging
+import operator
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from trustgauge.functions.expressions import double
 from trustgauge.functions.scores import score_band, weighted_mean
 from trustgauge.functions.text import DECIMAL_PATTERN
-from trustgauge.operators.groups import summarize
 from trustgauge.plans.marts import DATASET_KEY, with_score
 from trustgauge.plans.metrics import Metric
 from trustgauge.plans.staging import stage_metric_definitions
@@ -27,7 +27,8 @@ from trustgauge.sources.tables import empty_table
 
 MAX_METRICS = 1000
 
-_THRESHOLD = re.compile(rf" *(>=|<=|>|<|=) *({DECIMAL_PATTERN}) *")
+_COMPARISONS = {">=": operator.ge, "<=": operator.le, ">": operator.gt, "<": operator.lt, "=": operator.eq}
+_THRESHOLD = re.compile(rf" *({'|'.join(_COMPARISONS)}) *({DECIMAL_PATTERN}) *")
 _NO_METRIC = Metric("", None, None)
 
 # Expressions keep the mode that they were built in. In this one, a division by zero in a formula gives that
@@ -49,7 +50,7 @@ def _formula_problem(metric: Metric, columns: DataFrame) -> str | None:
         return "it has no formula"
     try:
         # A filter refuses aggregates, windows and generators, none of which scores a single row.
-        result = columns.where(f"{metric.score} IS NULL").selectExpr(metric.formula).schema
+        result = columns.where(metric.score().isNull()).selectExpr(metric.formula).schema
     except AnalysisException as error:
         return f"its formula is invalid ({error.getCondition()})"
     return None if len(result) == 1 and isinstance(result[0].dataType, NumericType) else "its formula isn't numeric"
@@ -58,7 +59,7 @@ def _formula_problem(metric: Metric, columns: DataFrame) -> str | None:
 def load_metrics(definitions: DataFrame, profiles: DataFrame) -> LoadedMetrics:
     """Read the raw definition table and test each formula against the columns of `profiles`."""
     staged = stage_metric_definitions(definitions).where("metric_id IS NOT NULL")
-    rows = collect_bounded(staged.selectExpr(*[field.name for field in fields(Metric)]), MAX_METRICS, "metrics")
+    rows = collect_bounded(staged.select(*[field.name for field in fields(Metric)]), MAX_METRICS, "metrics")
 
     loaded = LoadedMetrics([], [])
     columns = empty_table(profiles.sparkSession, profiles.schema.toDDL())
@@ -71,40 +72,41 @@ def load_metrics(definitions: DataFrame, profiles: DataFrame) -> LoadedMetrics:
     return loaded
 
 
-def _holds(threshold: str | None, score: str) -> str:
+def _holds(threshold: str | None, score: Column) -> Column:
     """Whether a score meets a threshold such as '>= 92'. One of any other form is never met."""
     readable = _THRESHOLD.fullmatch(threshold or "")
-    return f"{score} {readable[1]} {double(float(readable[2]))}" if readable else "false"
+    return _COMPARISONS[readable[1]](score, float(readable[2])) if readable else F.lit(False)
 
 
-def _scored(metric: Metric) -> str:
-    green, yellow = (_holds(limit, metric.score) for limit in (metric.threshold_green, metric.threshold_yellow))
-    return f"struct({metric.columns}, IF({green}, 'Green', IF({yellow}, 'Yellow', 'Red')) AS metric_status)"
+def _banded_row(metric: Metric) -> Column:
+    green, yellow = (_holds(limit, metric.score()) for limit in (metric.threshold_green, metric.threshold_yellow))
+    return metric.as_row().withField("metric_status", F.when(green, "Green").when(yellow, "Yellow").otherwise("Red"))
 
 
-def _with_metrics(profiles: DataFrame, metrics: Sequence[Metric], generator: str) -> DataFrame:
-    listed = ", ".join(map(_scored, metrics))
-    rows = f"array({listed})" if metrics else f"array_repeat({_scored(_NO_METRIC)}, 0)"
+def _with_metrics(profiles: DataFrame, metrics: Sequence[Metric], inline: Callable[[Column], Column]) -> DataFrame:
     with session_settings(profiles.sparkSession, _LENIENT):
-        return profiles.selectExpr("*", f"{generator}({rows})")
+        rows = F.array(*map(_banded_row, metrics)) if metrics else F.array_repeat(_banded_row(_NO_METRIC), 0)
+        return profiles.select("*", inline(rows))
 
 
 def score_metrics(profiles: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """One row per profile and metric, with its score and its band by the metric's own thresholds."""
-    return _with_metrics(profiles, metrics, "inline").selectExpr(
+    return _with_metrics(profiles, metrics, F.inline).select(
         "report_date", *DATASET_KEY, "metric_id", "metric_name", "weight", "metric_score", "metric_status"
     )
 
 
 def compare_with_built_in(profiles: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Each dataset's score and band under the built-in metrics and under `metrics`, from one pass."""
-    configured = weighted_mean("metric_score", "weight")
-    both = summarize(
-        with_score(_with_metrics(profiles, metrics, "inline_outer")),
-        DATASET_KEY,
-        builtin_score="max(dataset_score)",
-        builtin_status=score_band("max(dataset_score)"),
-        configured_score=configured,
-        configured_status=score_band(configured),
+    built_in, configured = F.max("dataset_score"), weighted_mean("metric_score", "weight")
+    return (
+        _with_metrics(with_score(profiles), metrics, F.inline_outer)
+        .groupBy(*DATASET_KEY)
+        .agg(
+            built_in.alias("builtin_score"),
+            score_band(built_in).alias("builtin_status"),
+            configured.alias("configured_score"),
+            score_band(configured).alias("configured_status"),
+        )
+        .withColumn("band_changed", F.col("builtin_status") != F.col("configured_status"))
     )
-    return both.selectExpr("*", "builtin_status <> configured_status AS band_changed")

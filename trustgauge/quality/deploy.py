@@ -7,7 +7,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import or_zero
 from trustgauge.functions.times import instant
 from trustgauge.ingest.job import IngestReport, RawStore, ingest
 from trustgauge.plans.views import publish_views
@@ -30,9 +32,11 @@ class Deployment:
 
 def definition_rows(parsed_files: DataFrame, kind: str, deployed_at: datetime | None = None) -> DataFrame:
     """The payload rows that parsed files of one kind put in their table."""
-    chosen = parsed_files.where(f"kind = '{kind}'")
-    rows = chosen.selectExpr(f"{instant(deployed_at)} AS ingested_at", "explode_outer(payloads) AS payload")
-    return rows.where("payload IS NOT NULL")
+    return (
+        parsed_files.where(F.col("kind") == kind)
+        .select(instant(deployed_at).alias("ingested_at"), F.explode_outer("payloads").alias("payload"))
+        .dropna(subset="payload")
+    )
 
 
 def deploy_definitions(
@@ -42,7 +46,10 @@ def deploy_definitions(
 
     All files are parsed before a table is touched. Running it again after a stop completes the deploy.
     """
-    sizes = {table: f"nvl(sum(IF(kind = '{kind}', size(payloads), 0)), 0)" for kind, table in DEFINITION_TABLES.items()}
+    sizes = {
+        table: or_zero(F.sum(F.when(F.col("kind") == kind, F.size("payloads"))))
+        for kind, table in DEFINITION_TABLES.items()
+    }
     parsed, rows_written = materialize_measured(parse_definition_files(files), **sizes)
     rejected = rejected_files(parsed)
     writes = [partial(write_report, rejected, report_location, "rejected_files")]

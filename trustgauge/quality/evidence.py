@@ -6,8 +6,11 @@ Every column is a sum or a maximum, so batches can be merged in any order and sp
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.functions.columns import or_zero
+from trustgauge.operators.groups import union_all
+from trustgauge.plans.marts import with_score
 from trustgauge.plans.staging import stage_alerts, stage_assets, stage_monitors
 from trustgauge.sinks.keyed_table import KeyedTable
 from trustgauge.sources.payloads import CATALOG_FACTS
@@ -18,51 +21,47 @@ _EVIDENCE_SCHEMA = """
     last_alert_at TIMESTAMP, asset_seen_at TIMESTAMP, endorsed BOOLEAN, owner STRING, steward STRING,
     lineage_present BOOLEAN"""
 
-_FACTS = ", ".join(CATALOG_FACTS)
+_LISTING = ("asset_seen_at", *CATALOG_FACTS)
 
 
 def summarize_evidence(feeds: Feeds) -> DataFrame:
     """Reduce the logs, as tables or as streams, to one row per name. `listing` is its newest asset row."""
-    listing = f"IF(ingested_at IS NULL, NULL, struct(ingested_at AS asset_seen_at, {_FACTS}))"
-    rows = stack(
-        [
-            stage_monitors(feeds.monitors).selectExpr("dataset_name", "true AS monitor"),
-            stage_alerts(feeds.alerts).selectExpr("dataset_name", "true AS alert", "ingested_at AS alert_at"),
-            stage_assets(feeds.assets).selectExpr("dataset_name", f"{listing} AS listing"),
-        ]
-    )
-    return summarize(
-        rows.where("dataset_name IS NOT NULL"),
-        ["dataset_name"],
-        monitor_count="count(monitor)",
-        alert_count="count(alert)",
-        last_alert_at="max(alert_at)",
-        listing="max(listing)",
+    listing = F.when(F.col("asset_seen_at").isNotNull(), F.struct(*_LISTING))
+    monitors = stage_monitors(feeds.monitors).select("dataset_name", F.lit(True).alias("is_monitor"))
+    alerts = stage_alerts(feeds.alerts).select("dataset_name", F.lit(True).alias("is_alert"), "ingested_at")
+    assets = stage_assets(feeds.assets).withColumnRenamed("ingested_at", "asset_seen_at")
+    return (
+        union_all([monitors, alerts, assets.select("dataset_name", listing.alias("listing"))])
+        .where(F.col("dataset_name").isNotNull())
+        .groupBy("dataset_name")
+        .agg(
+            F.count("is_monitor").alias("monitor_count"),
+            F.count("is_alert").alias("alert_count"),
+            F.max("ingested_at").alias("last_alert_at"),
+            F.max("listing").alias("listing"),
+        )
     )
 
 
+def score_evidence(evidence: DataFrame) -> DataFrame:
+    """Add dataset_score and dataset_status to evidence rows whose alert_count covers only the recent alerts."""
+    return with_score(evidence.withColumnRenamed("alert_count", "alert_count_7d"))
+
+
 def evidence_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/dataset_evidence", _EVIDENCE_SCHEMA, ["dataset_name"])
 
 
 def refresh_evidence(table: KeyedTable, batch: Feeds, batch_name: str) -> bool:
     """Merge one batch of new log rows into `table`. A batch that it already holds is skipped, giving False."""
-    stored = table.read().selectExpr(
-        "dataset_name",
-        "monitor_count AS old_monitors",
-        "alert_count AS old_alerts",
-        "last_alert_at AS old_alert_at",
-        f"struct(asset_seen_at, {_FACTS}) AS old_listing",
-    )
-    merged = (
-        summarize_evidence(batch)
-        .join(stored, "dataset_name", "left")
-        .selectExpr(
-            "dataset_name",
-            "monitor_count + nvl(old_monitors, 0) AS monitor_count",
-            "alert_count + nvl(old_alerts, 0) AS alert_count",
-            "greatest(last_alert_at, old_alert_at) AS last_alert_at",
-            "greatest(listing, old_listing) AS listing",
-        )
+    old = F.struct("monitor_count", "alert_count", "last_alert_at", F.struct(*_LISTING).alias("listing"))
+    both = summarize_evidence(batch).join(table.read().select("dataset_name", old.alias("old")), "dataset_name", "left")
+    merged = both.withColumns(
+        {
+            "monitor_count": F.col("monitor_count") + or_zero("old.monitor_count"),
+            "alert_count": F.col("alert_count") + or_zero("old.alert_count"),
+            "last_alert_at": F.greatest("last_alert_at", "old.last_alert_at"),
+            "listing": F.greatest("listing", "old.listing"),
+        }
     )
-    return table.upsert(merged.selectExpr("*", "listing.*"), batch_name)
+    return table.upsert(merged.select("*", "listing.*"), batch_name)

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import labels_where, or_zero
 from trustgauge.functions.scores import score_band
-from trustgauge.functions.times import MICROS_PER_DAY, earlier_by, floor_divide, micros_between, midnight
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.functions.times import DAY, midnight, require_days, spans_between
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.marts import DATASET_KEY, active_datasets, with_score
+from trustgauge.plans.marts import DATASET_KEY, active_fields, with_score
 from trustgauge.plans.metrics import ALERT_WINDOW, BUILT_IN_METRICS
 from trustgauge.plans.staging import stage_alerts, stage_assets, stage_monitors
 from trustgauge.sinks.table import Table
@@ -25,67 +27,75 @@ _HISTORY_SCHEMA = """
     report_date DATE NOT NULL, dataset_id STRING, dataset_name STRING, domain_name STRING,
     dataset_score DOUBLE NOT NULL, dataset_status STRING NOT NULL"""
 
-# After the reduction a name has at most one row per day of the range, so this window is small.
-_BY_DAY = "OVER (PARTITION BY dataset_name ORDER BY day)"
-
 
 def _daily_changes(feeds: Feeds, names: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per name and day from 0: the monitors and alerts gained or lost, and the newest listing to arrive."""
-    start = midnight(first_day)
-    known = feeds.where(f"ingested_at <= {midnight(last_day)}")
-    first_seen_on = f"greatest(-{floor_divide(micros_between('ingested_at', start), MICROS_PER_DAY)}, 0)"
-    expires_on = f"{floor_divide(micros_between(start, 'ingested_at'), MICROS_PER_DAY)} + {ALERT_WINDOW.days + 1}"
-
-    monitors = stage_monitors(known.monitors).selectExpr("dataset_name", f"{first_seen_on} AS day", "1 AS monitors")
-    alerts = stage_alerts(known.alerts.where(f"ingested_at >= {earlier_by(start, ALERT_WINDOW)}")).selectExpr(
-        "dataset_name", f"stack(2, {first_seen_on}, 1, {expires_on}, -1) AS (day, alerts)"
+    """Per name and `day` from 0: the monitors and alerts gained or lost, and the newest listing to arrive.
+
+    Each of `names` has a row for day 0, with or without evidence.
+    """
+    start, ingested_at = midnight(first_day), F.col("ingested_at")
+    known = feeds.where(ingested_at <= midnight(last_day))
+    first_seen_on = F.greatest(-spans_between(ingested_at, start, DAY), F.lit(0))
+    expires_on = spans_between(start, ingested_at, DAY) + ALERT_WINDOW.days + 1
+
+    def alert_change(day: Column, alerts: int) -> Column:
+        return F.struct(day.alias("day"), F.lit(alerts).alias("alerts"))
+
+    monitors = stage_monitors(known.monitors).select(
+        "dataset_name", first_seen_on.alias("day"), F.lit(1).alias("monitors")
     )
-    counted = stack([monitors, alerts]).where(f"dataset_name IS NOT NULL AND day <= {(last_day - first_day).days}")
-    counts = summarize(
-        stack([counted, names.selectExpr("dataset_name", "0L AS day")]),
-        ["dataset_name", "day"],
-        monitors="sum(monitors)",
-        alerts="sum(alerts)",
+    alerts = stage_alerts(known.alerts.where(ingested_at >= midnight(first_day - ALERT_WINDOW))).select(
+        "dataset_name", F.inline(F.array(alert_change(first_seen_on, 1), alert_change(expires_on, -1)))
     )
-    listings = summarize(
-        stage_assets(known.assets).where("dataset_name IS NOT NULL").selectExpr("*", f"{first_seen_on} AS day"),
-        ["dataset_name", "day"],
-        listing=f"max(struct(ingested_at, {', '.join(CATALOG_FACTS)}))",
+    in_range = F.col("dataset_name").isNotNull() & (F.col("day") <= (last_day - first_day).days)
+    openings = names.select("dataset_name", F.lit(0).alias("day"))
+    counts = (
+        union_all([monitors.where(in_range), alerts.where(in_range), openings])
+        .groupBy("dataset_name", "day")
+        .agg(F.sum("monitors").alias("monitors"), F.sum("alerts").alias("alerts"))
+    )
+    listings = (
+        stage_assets(known.assets)
+        .where(F.col("dataset_name").isNotNull())
+        .groupBy("dataset_name", first_seen_on.alias("day"))
+        .agg(F.max(F.struct(ingested_at, *CATALOG_FACTS)).alias("listing"))
     )
     return counts.join(listings, ["dataset_name", "day"], "full")
 
 
 def _score_periods(feeds: Feeds, inventory: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per dataset, each run of days with unchanged evidence, its scores, and those of the run `before`."""
-    if last_day < first_day:
-        raise ValueError(f"the range {first_day} to {last_day} holds no day")
-    datasets = active_datasets(inventory).selectExpr(*DATASET_KEY)
-    evidence = _daily_changes(feeds, datasets, first_day, last_day).selectExpr(
-        "dataset_name",
-        "day",
-        f"nvl(sum(monitors) {_BY_DAY}, 0) AS monitor_count",
-        f"nvl(sum(alerts) {_BY_DAY}, 0) AS alert_count_7d",
-        f"last(listing, true) {_BY_DAY} AS listing",
+    """Per dataset, each run of days with unchanged evidence, its `scores`, and those of the run `before`."""
+    require_days(first_day, last_day)
+    datasets = active_fields(inventory, *DATASET_KEY)
+    # After the reduction a name has at most one row per day of the range, so this window is small.
+    by_day = Window.partitionBy("dataset_name").orderBy("day")
+    evidence = _daily_changes(feeds, datasets, first_day, last_day).withColumns(
+        {
+            "monitor_count": or_zero(F.sum("monitors").over(by_day)),
+            "alert_count_7d": or_zero(F.sum("alerts").over(by_day)),
+            "listing": F.last("listing", ignorenulls=True).over(by_day),
+        }
     )
-    metric_scores = ", ".join(f"{metric.score} AS {metric.metric_id}" for metric in BUILT_IN_METRICS)
-    scored = with_score(evidence.selectExpr("*", "listing.*")).selectExpr(
+    metric_scores = [metric.score().alias(metric.metric_id) for metric in BUILT_IN_METRICS]
+    scored = with_score(evidence.select("*", "listing.*")).select(
         "dataset_name",
         "day",
-        f"date_add(DATE '{first_day}', CAST(day AS INT)) AS from_date",
-        f"struct(dataset_score, dataset_status, {metric_scores}) AS scores",
+        F.date_add(F.lit(first_day), F.col("day").cast("int")).alias("from_date"),
+        F.struct("dataset_score", "dataset_status", *metric_scores).alias("scores"),
     )
-    periods = scored.selectExpr(
-        "*",
-        f"nvl(lead(from_date) {_BY_DAY} - 1, DATE '{last_day}') AS to_date",
-        f"lag(scores) {_BY_DAY} AS before",
+    periods = scored.withColumns(
+        {
+            "to_date": F.coalesce(F.date_sub(F.lead("from_date").over(by_day), 1), F.lit(last_day)),
+            "before": F.lag("scores").over(by_day),
+        }
     )
     return lookup(datasets.distinct(), periods, ["dataset_name"], "inner")
 
 
 def score_history(feeds: Feeds, inventory: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Each dataset's score and band on every day from `first_day` to `last_day`."""
-    return _score_periods(feeds, inventory, first_day, last_day).selectExpr(
-        "explode(sequence(from_date, to_date)) AS report_date",
+    return _score_periods(feeds, inventory, first_day, last_day).select(
+        F.explode(F.sequence("from_date", "to_date")).alias("report_date"),
         *DATASET_KEY,
         "scores.dataset_score",
         "scores.dataset_status",
@@ -101,34 +111,33 @@ def backfill(feeds: Feeds, inventory: DataFrame, first_day: date, last_day: date
     """Score a range of days into the stored history, replacing only those days, and read them back."""
     table = history_table(inventory.sparkSession, location)
     table.replace_partitions(score_history(feeds, inventory, first_day, last_day))
-    return table.read().where(f"report_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'")
+    return table.read().where(F.col("report_date").between(first_day, last_day))
 
 
 def band_changes(feeds: Feeds, inventory: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The days on which a dataset changed band, with the metrics whose score moved."""
+    new, old = F.col("scores"), F.col("before")
     metric_ids = sorted(metric.metric_id for metric in BUILT_IN_METRICS)
-    moved = ", ".join(f"IF(scores.{metric} <> before.{metric}, '{metric}', NULL)" for metric in metric_ids)
     periods = _score_periods(feeds, inventory, first_day, last_day)
-    return periods.where("scores.dataset_status <> before.dataset_status").selectExpr(
-        "from_date AS report_date",
+    return periods.where(new["dataset_status"] != old["dataset_status"]).select(
+        F.col("from_date").alias("report_date"),
         *DATASET_KEY,
-        "before.dataset_score AS old_score",
-        "before.dataset_status AS old_status",
-        "scores.dataset_score AS new_score",
-        "scores.dataset_status AS new_status",
-        f"array_compact(array({moved})) AS changed_metrics",
+        old["dataset_score"].alias("old_score"),
+        old["dataset_status"].alias("old_status"),
+        new["dataset_score"].alias("new_score"),
+        new["dataset_status"].alias("new_status"),
+        labels_where({metric: new[metric] != old[metric] for metric in metric_ids}).alias("changed_metrics"),
     )
 
 
 def domain_trend(history: DataFrame) -> DataFrame:
     """Each domain's daily score and Red datasets, beside its score a week before."""
-    daily = summarize(
-        history,
-        ["report_date", "domain_name"],
-        dataset_count="count(*)",
-        red_count="count_if(dataset_status = 'Red')",
-        domain_score="avg(dataset_score)",
-        domain_status=score_band("avg(dataset_score)"),
+    daily = history.groupBy("report_date", "domain_name").agg(
+        F.count("*").alias("dataset_count"),
+        F.count_if(F.col("dataset_status") == "Red").alias("red_count"),
+        F.avg("dataset_score").alias("domain_score"),
+    )
+    week_before = Window.partitionBy("domain_name").orderBy(F.unix_date("report_date")).rangeBetween(-7, -7)
+    return daily.withColumns(
+        {"domain_status": score_band("domain_score"), "score_week_before": F.max("domain_score").over(week_before)}
     )
-    week_before = "PARTITION BY domain_name ORDER BY report_date RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
-    return daily.selectExpr("*", f"max(domain_score) OVER ({week_before}) AS score_week_before")

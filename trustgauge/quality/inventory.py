@@ -4,43 +4,48 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import is_true, labels_where
 from trustgauge.operators.edit_distance import similar_texts
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.marts import is_recent
+from trustgauge.plans.marts import DATASET_KEY, is_recent
 from trustgauge.plans.staging import stage_critical_datasets
 from trustgauge.runtime import materialize
 from trustgauge.sources.payloads import INVENTORY, named_rows
 from trustgauge.sources.tables import Feeds
 
 
-def _filled(text: str) -> str:
-    return f"(trim({text}) <> '') IS TRUE"
+def _filled(column: str) -> Column:
+    return is_true(F.trim(column) != "")
 
 
 def inventory_problems(inventory: DataFrame) -> DataFrame:
     """Entries with a missing field, an id that is used twice, or a name that several ids claim."""
-    entries = summarize(
-        INVENTORY.extract(inventory, "dataset_id", "dataset_name", "domain_name"),
-        ["dataset_id", "dataset_name"],
-        copies="count(*)",
-        without_domain=f"count_if(NOT {_filled('domain_name')})",
+    entry = ["dataset_id", "dataset_name"]
+    entries = (
+        INVENTORY.extract(inventory, *DATASET_KEY)
+        .groupBy(*entry)
+        .agg(F.count("*").alias("copies"), F.count_if(~_filled("domain_name")).alias("missing_domain"))
     )
     identified = entries.where(_filled("dataset_id"))
-    ids = summarize(identified, ["dataset_id"], id_is_repeated="sum(copies) > 1")
-    names = summarize(identified.where(_filled("dataset_name")), ["dataset_name"], name_is_shared="count(*) > 1")
-
-    flagged = lookup(entries, ids.where("id_is_repeated"), ["dataset_id"])
-    flagged = lookup(flagged, names.where("name_is_shared"), ["dataset_name"])
-    problems = f"""
-        stack(5, 'missing_id', IF({_filled('dataset_id')}, 0, copies),
-                 'missing_name', IF({_filled('dataset_name')}, 0, copies),
-                 'missing_domain', without_domain,
-                 'repeated_id', IF(id_is_repeated, copies, 0),
-                 'shared_name', IF(name_is_shared, copies, 0)) AS (problem, row_count)"""
-    return flagged.selectExpr("dataset_id", "dataset_name", problems).where("row_count > 0")
+    ids = identified.groupBy("dataset_id").agg((F.sum("copies") > 1).alias("repeated"))
+    names = identified.where(_filled("dataset_name")).groupBy("dataset_name").agg((F.count("*") > 1).alias("shared"))
+    flagged = lookup(lookup(entries, ids.where("repeated"), ["dataset_id"]), names.where("shared"), ["dataset_name"])
+
+    of_all_copies = {
+        "missing_id": ~_filled("dataset_id"),
+        "missing_name": ~_filled("dataset_name"),
+        "repeated_id": F.col("repeated"),
+        "shared_name": F.col("shared"),
+    }
+    return (
+        flagged.withColumns({problem: F.when(found, F.col("copies")) for problem, found in of_all_copies.items()})
+        .unpivot(entry, [*of_all_copies, "missing_domain"], "problem", "row_count")
+        .where(F.col("row_count") > 0)
+    )
 
 
 def inventory_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -48,59 +53,72 @@ def inventory_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
     An id may have several entries, so a field counts as changed if its set of values differs.
     """
-    fields = [name for name in INVENTORY.fields if name != "dataset_id"]
-    entries = stack(
-        stage_critical_datasets(raw).selectExpr("*", f"{is_old} AS in_old", f"{not is_old} AS in_new")
+    fields = sorted(INVENTORY.fields.keys() - {"dataset_id"})
+    entries = union_all(
+        stage_critical_datasets(raw).withColumns({"in_old": F.lit(is_old), "in_new": F.lit(not is_old)})
         for raw, is_old in ((old, True), (new, False))
-    ).where("dataset_id IS NOT NULL")
-    pairs = ", ".join(f"'{name}', CAST({name} AS STRING)" for name in fields)
-    cells = entries.selectExpr("dataset_id", "in_old", "in_new", f"stack({len(fields)}, {pairs}) AS (field, value)")
-
-    sides = {"in_old": "bool_or(in_old)", "in_new": "bool_or(in_new)"}
-    values = summarize(cells, ["dataset_id", "field", "value"], **sides)
-    differs = {f"{name}_differs": f"bool_or(field = '{name}' AND in_old <> in_new)" for name in fields}
-    differing = ", ".join(f"IF(in_old AND in_new AND {name}_differs, '{name}', NULL)" for name in sorted(fields))
-    changes = summarize(values, ["dataset_id"], **sides, **differs).where(" OR ".join(differs))
-    return changes.selectExpr(
-        "dataset_id",
-        "CASE WHEN NOT in_old THEN 'added' WHEN NOT in_new THEN 'removed' ELSE 'changed' END AS change_kind",
-        f"array_compact(array({differing})) AS changed_fields",
+    )
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    sides = [F.bool_or(in_old).alias("in_old"), F.bool_or(in_new).alias("in_new")]
+    values = (
+        entries.where(F.col("dataset_id").isNotNull())
+        .withColumns({name: F.col(name).cast("string") for name in fields})
+        .unpivot(["dataset_id", "in_old", "in_new"], fields, "field", "value")
+        .groupBy("dataset_id", "field", "value")
+        .agg(*sides)
+    )
+    differs = [F.bool_or((F.col("field") == name) & (in_old != in_new)).alias(name) for name in fields]
+    changed_fields = labels_where({name: in_old & in_new & F.col(name) for name in fields})
+    change_kind = F.when(~in_old, "added").when(~in_new, "removed").otherwise("changed")
+    return (
+        values.groupBy("dataset_id")
+        .agg(*sides, *differs)
+        .where(F.greatest(*fields))
+        .select("dataset_id", change_kind.alias("change_kind"), changed_fields.alias("changed_fields"))
     )
 
 
 def _mentions(feeds: Feeds, inventory: DataFrame) -> DataFrame:
     """Every non-empty name in a log or in the inventory, where `feed` is null."""
     listed = INVENTORY.extract(inventory, "dataset_name").select("dataset_name")
-    return stack([named_rows(feeds), listed]).where("dataset_name <> ''")
+    return union_all([named_rows(feeds), listed]).where(F.col("dataset_name") != "")
 
 
 def unlisted_datasets(feeds: Feeds, inventory: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Datasets that the feeds know but the inventory doesn't, and that therefore have no score."""
-    names = summarize(
-        _mentions(feeds, inventory),
-        ["dataset_name"],
-        monitor_count="count_if(feed = 'monitors')",
-        alert_count_7d=f"count_if(feed = 'alerts' AND {is_recent(as_of)})",
-        asset_count="count_if(feed = 'assets')",
-        last_seen="max(ingested_at)",
-        listed="bool_or(feed IS NULL)",
+    feed = F.col("feed")
+    return (
+        _mentions(feeds, inventory)
+        .groupBy("dataset_name")
+        .agg(
+            F.count_if(feed == "monitors").alias("monitor_count"),
+            F.count_if((feed == "alerts") & is_recent(as_of)).alias("alert_count_7d"),
+            F.count_if(feed == "assets").alias("asset_count"),
+            F.max("ingested_at").alias("last_seen"),
+            F.bool_and(feed.isNotNull()).alias("unlisted"),
+        )
+        .where("unlisted")
+        .drop("unlisted")
     )
-    return names.where("NOT listed").drop("listed")
 
 
 def match_misspelled_names(feeds: Feeds, inventory: DataFrame) -> DataFrame:
     """For each inventory name without any evidence, the nearest unlisted feed name within two edits."""
-    names = summarize(
-        _mentions(feeds, inventory), ["dataset_name"], listed="bool_or(feed IS NULL)", seen="count(feed) > 0"
+    unmatched = materialize(
+        _mentions(feeds, inventory)
+        .groupBy(F.col("dataset_name").alias("text"))
+        .agg(F.bool_or(F.isnull("feed")).alias("listed"), F.bool_or(F.isnotnull("feed")).alias("seen"))
+        .where(F.col("listed") != F.col("seen"))
     )
-    unmatched = materialize(names.where("listed <> seen").selectExpr("dataset_name AS text", "listed"))
-    orphans, unlisted = (unmatched.where(side).select("text") for side in ("listed", "NOT listed"))
-
-    matches = similar_texts(orphans, unlisted).selectExpr("wanted AS dataset_name", "struct(distance, offered) AS near")
-    return summarize(
-        stack([matches, orphans.selectExpr("text AS dataset_name")]),
-        ["dataset_name"],
-        suggested_name="min(near).offered",
-        distance="min(near).distance",
-        candidate_count="count(near)",
+    orphans, unlisted = unmatched.where("listed").select("text"), unmatched.where("seen").select("text")
+    matches = similar_texts(orphans, unlisted).select("wanted", F.struct("distance", "offered").alias("candidate"))
+    nearest = F.min("candidate")
+    return (
+        union_all([matches, orphans.toDF("wanted")])
+        .groupBy(F.col("wanted").alias("dataset_name"))
+        .agg(
+            nearest["offered"].alias("suggested_name"),
+            nearest["distance"].alias("distance"),
+            F.count("candidate").alias("candidate_count"),
+        )
     )

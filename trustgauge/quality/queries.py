@@ -11,10 +11,11 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trustgauge.operators.groups import stack
+from trustgauge.operators.groups import union_all
 from trustgauge.plans.queries import quality_360
-from trustgauge.quality import configured, deploy, evidence, history, inventory, reports
+from trustgauge.quality import configured, deploy, evidence, freshness, history, inventory, reports
 from trustgauge.runtime import checkpoint, run_together, scratch_location
 from trustgauge.sinks.reports import write_report
 from trustgauge.sinks.warehouse import LAYERS, SCORECARD_TABLES, TABLE_LAYERS, Warehouse
@@ -58,7 +59,7 @@ def _evidence(spark: SparkSession, folder: str) -> tuple[Feeds, DataFrame]:
 
 
 def _files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    return read_table(spark, folder, "source_files").where(f"file_format = '{file_format}'")
+    return read_table(spark, folder, "source_files").where(F.col("file_format") == file_format)
 
 
 def bootstrap_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,21 +73,21 @@ def bootstrap_tables(spark: SparkSession, folder: str) -> DataFrame:
 
     def described(table: str) -> DataFrame:
         stored = spark.table(warehouse.name(TABLE_LAYERS[table], table))
-        return stored.selectExpr(
-            f"'{table}' AS table_name",
-            f"'{TABLE_LAYERS[table]}' AS layer",
-            f"array{tuple(stored.columns)} AS column_names",
-            "count(*) AS row_count",
-            f"{table in created} AS created",
+        return stored.select(
+            F.lit(table).alias("table_name"),
+            F.lit(TABLE_LAYERS[table]).alias("layer"),
+            F.lit(stored.columns).alias("column_names"),
+            F.count("*").alias("row_count"),
+            F.lit(table in created).alias("created"),
         )
 
-    return stack(map(described, SCORECARD_TABLES))
+    return union_all(map(described, SCORECARD_TABLES))
 
 
 def load_definitions(spark: SparkSession, folder: str) -> DataFrame:
     """The records of every JSON and YAML definition file, or why it would be refused, without deploying it."""
     parsed = files.parse_definition_files(read_table(spark, folder, "source_files"))
-    return parsed.selectExpr("file_id", "kind", "posexplode_outer(payloads) AS (ordinal, payload)", "problem")
+    return parsed.select("file_id", "kind", F.posexplode_outer("payloads").alias("ordinal", "payload"), "problem")
 
 
 def deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -95,8 +96,10 @@ def deploy_scorecard(spark: SparkSession, folder: str, as_of: datetime = REPORT_
         spark, folder, attached=tuple(FEED_TABLES.values()), copied=tuple(deploy.DEFINITION_TABLES.values())
     )
     views = deploy.deploy_scorecard(_files(spark, folder, "json"), warehouse, f"{warehouse.root}/reports", as_of).views
-    counts = [f"SELECT '{view}' AS view_name, count(*) AS row_count FROM {name}" for view, name in views.items()]
-    return spark.sql(" UNION ALL ".join(counts))
+    return union_all(
+        spark.table(name).select(F.lit(view).alias("view_name"), F.count("*").alias("row_count"))
+        for view, name in views.items()
+    )
 
 
 def deploy_yaml_definitions(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
@@ -104,10 +107,10 @@ def deploy_yaml_definitions(spark: SparkSession, folder: str, as_of: datetime =
     warehouse = _scratch_warehouse(spark, folder, copied=tuple(deploy.DEFINITION_TABLES.values()))
     deployment = deploy.deploy_definitions(_files(spark, folder, "yaml"), warehouse, f"{warehouse.root}/reports", as_of)
     _log.info("rows written: %s", deployment.rows_written)
-    return stack(
+    return union_all(
         _ITEM_LAYOUTS[kind]
         .extract(spark.table(warehouse.name("staging", table)), "item_id", "item_name")
-        .selectExpr(f"'{kind}' AS kind", "item_id", "item_name", "payload")
+        .select(F.lit(kind).alias("kind"), "item_id", "item_name", "payload")
         for kind, table in deploy.DEFINITION_TABLES.items()
     )
 
@@ -213,7 +216,7 @@ def validate_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_changes(spark: SparkSession, folder: str, report_location: str | None = None) -> DataFrame:
     """What a deploy of the JSON files would add, remove or change. A rejected file's datasets are removed."""
-    parsed = checkpoint(files.parse_definition_files(_files(spark, folder, "json").where("kind = 'datasets'")))
+    parsed = checkpoint(files.parse_definition_files(_files(spark, folder, "json").where(F.col("kind") == "datasets")))
     write_report(files.rejected_files(parsed), report_location or scratch_location(spark, "reports"), "rejected_files")
     proposed = deploy.definition_rows(parsed, "datasets")
     return inventory.inventory_changes(read_table(spark, folder, "dataset_inventory"), proposed)
@@ -227,3 +230,9 @@ def unlisted_datasets(spark: SparkSession, folder: str, as_of: datetime = REPORT
 def match_misspelled_names(spark: SparkSession, folder: str) -> DataFrame:
     """The feed name that each inventory name without evidence probably means."""
     return inventory.match_misspelled_names(*_evidence(spark, folder))
+
+
+def freshness_monitor_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical datasets whose promised freshness no active monitor checks often enough."""
+    monitors, entries = (read_table(spark, folder, name) for name in ("monitor_payloads", "dataset_inventory"))
+    return freshness.monitor_gaps(monitors, entries)

@@ -5,77 +5,87 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import double
 from trustgauge.functions.json_text import record_json
 from trustgauge.functions.scores import score_band
-from trustgauge.functions.text import normalize_name
-from trustgauge.operators.groups import summarize, top_per_key
+from trustgauge.functions.text import normalize_name, null_if_empty
+from trustgauge.operators.groups import top_per_key
 from trustgauge.operators.joins import lookup
-from trustgauge.plans.marts import DATASET_KEY, with_score
-from trustgauge.plans.metrics import BUILT_IN_METRICS
+from trustgauge.plans.marts import DATASET_KEY
+from trustgauge.plans.metrics import BUILT_IN_METRICS, BUILT_IN_WEIGHT, built_in_score
 
 QUEUE_LENGTH = 20
 SAMPLE_PER_STRATUM = 10
+OWNER_ROLES = ("business", "technical")
+
+# The groupings of a cube over domain and criticality, in the order of their grouping id.
+_GRAINS = ["domain_criticality", "domain", "criticality", "total"]
 
 
 def _scored_datasets(profiles: DataFrame, *also: str) -> DataFrame:
     """Each dataset once with its score and band, or once per distinct value of the columns `also`."""
-    distinct = with_score(profiles).selectExpr(*DATASET_KEY, "dataset_score", *also).distinct()
-    return distinct.selectExpr("*", f"{score_band('dataset_score')} AS dataset_status")
+    distinct = profiles.select(*DATASET_KEY, built_in_score().alias("dataset_score"), *also).distinct()
+    return distinct.withColumn("dataset_status", score_band("dataset_score"))
 
 
 def rollup(profiles: DataFrame) -> DataFrame:
     """Scores by domain and criticality, with subtotals and a total. `grain` tells a subtotal from a null."""
-    grain = "element_at(array('domain_criticality', 'domain', 'criticality', 'total'), int(grouping_id()) + 1)"
+    band = F.col("dataset_status")
     cube = (
         _scored_datasets(profiles, "criticality", "monitored_dataset_flag")
         .cube("domain_name", "criticality")
         .agg(
-            F.expr(f"{grain} AS grain"),
-            F.expr("count(*) AS dataset_count"),
-            F.expr("avg(dataset_score) AS mean_score"),
-            F.expr("count_if(dataset_status = 'Green') AS green_count"),
-            F.expr("count_if(dataset_status = 'Yellow') AS yellow_count"),
-            F.expr("count_if(dataset_status = 'Red') AS red_count"),
-            F.expr("count_if(monitored_dataset_flag = 0) AS unmonitored_count"),
+            F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
+            F.count("*").alias("dataset_count"),
+            F.avg("dataset_score").alias("mean_score"),
+            F.count_if(band == "Green").alias("green_count"),
+            F.count_if(band == "Yellow").alias("yellow_count"),
+            F.count_if(band == "Red").alias("red_count"),
+            F.count_if(F.col("monitored_dataset_flag") == 0).alias("unmonitored_count"),
         )
     )
-    return cube.selectExpr("grain", "* EXCEPT (grain)")
+    return cube.select("grain", *cube.drop("grain").columns)
 
 
 def owner_scorecard(profiles: DataFrame) -> DataFrame:
     """The health of the datasets in each business and technical owner's care. Unowned ones have no person."""
-    business, technical = (f"nullif({normalize_name(f'{role}_owner')}, '')" for role in ("business", "technical"))
-    owners = f"stack(2, 'business', {business}, 'technical', {technical}) AS (owner_role, person)"
-    return summarize(
-        _scored_datasets(profiles, owners),
-        ["owner_role", "person"],
-        dataset_count="count(*)",
-        mean_score="avg(dataset_score)",
-        lowest_score="min(dataset_score)",
-        red_count="count_if(dataset_status = 'Red')",
+    owners = [
+        F.struct(F.lit(role).alias("owner_role"), null_if_empty(normalize_name(f"{role}_owner")).alias("person"))
+        for role in OWNER_ROLES
+    ]
+    return (
+        _scored_datasets(profiles.select("*", F.inline(F.array(*owners))), "owner_role", "person")
+        .groupBy("owner_role", "person")
+        .agg(
+            F.count("*").alias("dataset_count"),
+            F.avg("dataset_score").alias("mean_score"),
+            F.min("dataset_score").alias("lowest_score"),
+            F.count_if(F.col("dataset_status") == "Red").alias("red_count"),
+        )
     )
 
 
 def remediation_queue(profiles: DataFrame, length: int = QUEUE_LENGTH) -> DataFrame:
     """Each domain's worst datasets, with the weakest metric and the points that its repair would gain."""
-    metrics = ", ".join(
-        f"struct({metric.score} AS score, '{metric.metric_id}' AS id, {double(metric.weight)} AS weight)"
+    repairs = [
+        F.struct(
+            metric.score().alias("metric_score"),
+            F.lit(metric.metric_id).alias("weakest_metric"),
+            ((100 - metric.score()) * metric.weight / BUILT_IN_WEIGHT).alias("points_to_gain"),
+        )
         for metric in BUILT_IN_METRICS
-    )
-    total_weight = double(sum(metric.weight for metric in BUILT_IN_METRICS))
-    candidates = _scored_datasets(profiles, "alert_count_7d", f"least({metrics}) AS weakest")
-    worst_first = "dataset_score, alert_count_7d DESC, dataset_id, dataset_name"
-    queue = top_per_key(candidates.where("dataset_status <> 'Green'"), ["domain_name"], worst_first, length, "place")
-    return queue.selectExpr(
+    ]
+    datasets = _scored_datasets(profiles.withColumn("repair", F.least(*repairs)), "alert_count_7d", "repair")
+    candidates = datasets.where(F.col("dataset_status") != "Green")
+    worst_first = ["dataset_score", F.desc("alert_count_7d"), "dataset_id", "dataset_name"]
+    return top_per_key(candidates, ["domain_name"], worst_first, length, "queue_rank").select(
         "domain_name",
-        "place AS queue_rank",
+        "queue_rank",
         "dataset_id",
         "dataset_name",
         "dataset_score",
         "alert_count_7d",
-        "weakest.id AS weakest_metric",
-        f"(100 - weakest.score) * weakest.weight / {total_weight} AS points_to_gain",
+        "repair.weakest_metric",
+        "repair.points_to_gain",
     )
 
 
@@ -88,9 +98,10 @@ def audit_sample(profiles: DataFrame, seed: int = 0, per_stratum: int = SAMPLE_P
         raise ValueError("at least one dataset must be drawn per stratum")
     stratum = ["domain_name", "dataset_status"]
     population = _scored_datasets(profiles)
-    draw = f"xxhash64({int(seed)}L, {record_json(*DATASET_KEY)}), dataset_id, dataset_name"
+    draw = [F.xxhash64(F.lit(seed).cast("long"), record_json(*DATASET_KEY)), "dataset_id", "dataset_name"]
     drawn = top_per_key(population, stratum, draw, per_stratum, "place").drop("place")
-    sizes = summarize(population, stratum, stratum_size="count(*)")
-    return lookup(drawn, sizes, stratum).selectExpr(
-        "*", f"stratum_size / least(stratum_size, {int(per_stratum)}) AS sample_weight"
+    size = F.count("*")
+    sizes = population.groupBy(*stratum).agg(
+        size.alias("stratum_size"), (size / F.least(size, F.lit(per_stratum))).alias("sample_weight")
     )
+    return lookup(drawn, sizes, stratum)

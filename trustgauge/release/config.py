@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trustgauge.functions.times import instant
-from trustgauge.operators.groups import stack
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 from trustgauge.operators.scopes import resolve_scoped
 from trustgauge.sinks.table import Table
@@ -18,25 +19,30 @@ MODE_KEY = "enforcement_mode"
 DEFAULT_MODE = "warn"
 
 
+def is_fallback() -> Column:
+    """Whether a config row applies to every environment."""
+    return F.col("env") == ALL_ENVIRONMENTS
+
+
 def default_settings(spark: SparkSession, as_of: datetime | None = None) -> DataFrame:
     """The rows that every config table should have."""
-    return single_row(spark).selectExpr(
-        f"'{ALL_ENVIRONMENTS}' AS env",
-        f"'{MODE_KEY}' AS config_key",
-        "'string' AS value_type",
-        f"'{DEFAULT_MODE}' AS value_string",
-        f"'Default enforcement mode ({ALL_ENVIRONMENTS}): {DEFAULT_MODE}' AS description",
-        f"{instant(as_of)} AS updated_at",
+    return single_row(spark).select(
+        F.lit(ALL_ENVIRONMENTS).alias("env"),
+        F.lit(MODE_KEY).alias("config_key"),
+        F.lit("string").alias("value_type"),
+        F.lit(DEFAULT_MODE).alias("value_string"),
+        F.lit(f"Default enforcement mode ({ALL_ENVIRONMENTS}): {DEFAULT_MODE}").alias("description"),
+        instant(as_of).alias("updated_at"),
     )
 
 
 def seed_defaults(config: Table, as_of: datetime | None = None) -> None:
     """Insert the default settings whose env and key have no row yet. No stored row is ever changed."""
     stored = config.read()
-    present = stored.where(f"env = '{ALL_ENVIRONMENTS}'").select("env", "config_key").distinct()
+    present = stored.where(is_fallback()).select("env", "config_key").distinct()
     missing = default_settings(config.spark, as_of).join(present, ["env", "config_key"], "left_anti")
     if not missing.isEmpty():
-        config.append(stack([stored.limit(0), missing]))
+        config.append(union_all([stored.limit(0), missing]))
 
 
 def resolve_config(config: DataFrame, environments: DataFrame) -> DataFrame:
@@ -45,16 +51,17 @@ def resolve_config(config: DataFrame, environments: DataFrame) -> DataFrame:
     The winning row is chosen before its value is looked at, so an environment's empty value gives the
     built-in default and not the value of '*'.
     """
-    text_settings = stack([config.where("value_type = 'string'"), default_settings(config.sparkSession)])
+    text_settings = union_all([config.where(F.col("value_type") == "string"), default_settings(config.sparkSession)])
     keys = text_settings.select("config_key").distinct()
     # An undated blank for each key loses to any real row, and gives every environment a row for the key.
-    blanks = keys.selectExpr(f"'{ALL_ENVIRONMENTS}' AS env", "config_key")
-    order, shared = ["updated_at", "value_string"], f"env = '{ALL_ENVIRONMENTS}'"
-    winners = resolve_scoped(stack([config, blanks]), environments, "config_key", order, shared)
-    default = f"IF(config_key = '{MODE_KEY}', '{DEFAULT_MODE}', NULL)"
-    return lookup(winners, keys, ["config_key"], "inner").selectExpr(
+    log = union_all([config, keys.withColumn("env", F.lit(ALL_ENVIRONMENTS))])
+    winners = resolve_scoped(log, environments, "config_key", ["updated_at", "value_string"], is_fallback())
+
+    value = F.col("value_string")
+    layer = F.when(F.col("is_own"), "env").otherwise("fallback")
+    return lookup(winners, keys, ["config_key"], "inner").select(
         "env",
         "config_key",
-        f"IF(value_string <> '', value_string, {default}) AS resolved_value",
-        "IF(value_string <> '', IF(is_own, 'env', 'fallback'), 'default') AS resolved_from",
+        F.when(value != "", value).when(F.col("config_key") == MODE_KEY, DEFAULT_MODE).alias("resolved_value"),
+        F.when(value != "", layer).otherwise("default").alias("resolved_from"),
     )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trustgauge.functions.text import keyword
 from trustgauge.maturity.store import MaturityStore
-from trustgauge.operators.groups import stack
-from trustgauge.operators.timeline import as_of_join
-from trustgauge.release.config import ALL_ENVIRONMENTS, DEFAULT_MODE, MODE_KEY, seed_defaults
+from trustgauge.operators.groups import union_all
+from trustgauge.operators.timeline import as_of_join_with_fallback
+from trustgauge.release.config import DEFAULT_MODE, MODE_KEY, is_fallback, seed_defaults
 from trustgauge.release.readiness import REASONS, with_evaluation, with_reason_lists
 from trustgauge.runtime import checkpoint
 from trustgauge.sources.requests import requests_for
@@ -22,45 +23,54 @@ FAILING_OUTCOMES = ("BLOCKED", "NO_DATA")
 _SNAPSHOT_COLUMNS = ("run_id", *REASONS)
 
 
+def _known_mode(mode: Column) -> Column:
+    return F.when(mode.isin(*MODES), mode).otherwise(DEFAULT_MODE)
+
+
 def _situations(requests: DataFrame, config: DataFrame, snapshots: DataFrame, shown: Sequence[str]) -> DataFrame:
     """Each gate request with its gate_mode, and the configured_mode and `snapshot` in force at its time."""
-    asked = requests_for(requests, "gate").selectExpr(
+    asked = requests_for(requests, "gate").select(
         "request_id",
         "env",
         "requested_at",
-        f"{keyword('enforcement_mode')} AS asked_mode",
-        f"{keyword('maturity_override')} AS override",
+        keyword("enforcement_mode").alias("asked_mode"),
+        keyword("maturity_override").alias("override"),
     )
     # The struct keeps a null value in force, where a bare null would let an older setting show through.
-    modes = config.where(f"config_key = '{MODE_KEY}'").selectExpr(
-        "env", "updated_at AS requested_at", "struct(value_string) AS setting"
+    modes = config.where(F.col("config_key") == MODE_KEY).select(
+        F.when(~is_fallback(), F.col("env")).alias("env"),
+        F.col("updated_at").alias("requested_at"),
+        F.struct("value_string").alias("setting"),
+    )
+    readiness = with_reason_lists(snapshots.where(F.col("env").isNotNull())).select(
+        "env", F.col("collected_at").alias("requested_at"), F.struct(*shown).alias("snapshot")
     )
-    readiness = with_reason_lists(snapshots).selectExpr(
-        "env", "collected_at AS requested_at", f"struct({', '.join(shown)}) AS snapshot"
+    gate_mode = (
+        F.when(F.col("override") == "skip", None)
+        .when(F.col("override") == "warn_only", "warn")
+        .when(F.col("asked_mode") != "", _known_mode(F.col("asked_mode")))
+        .otherwise(F.col("configured_mode"))
     )
-    fallback = modes.where(f"env = '{ALL_ENVIRONMENTS}'").drop("env")
-    gate_mode = f"""
-        CASE WHEN override = 'skip' THEN NULL
-             WHEN override = 'warn_only' THEN 'warn'
-             WHEN asked_mode <> '' THEN {_known_mode('asked_mode')}
-             ELSE configured_mode END"""
     return (
-        as_of_join(asked, stack([modes, readiness]), "env", "requested_at", fallback)
-        .selectExpr("*", f"{_known_mode(keyword('setting.value_string'))} AS configured_mode")
-        .selectExpr("*", f"{gate_mode} AS gate_mode")
+        as_of_join_with_fallback(asked, union_all([modes, readiness]), "env", "requested_at")
+        .withColumn("configured_mode", _known_mode(keyword("setting.value_string")))
+        .withColumn("gate_mode", gate_mode)
     )
 
 
-def _known_mode(mode: str) -> str:
-    return f"IF({mode} IN {MODES}, {mode}, '{DEFAULT_MODE}')"
+def _outcome(mode_column: str) -> Column:
+    mode = F.col(mode_column)
+    return (
+        F.when(mode.isNull(), "SKIPPED")
+        .when(F.col("snapshot").isNull(), "NO_DATA")
+        .when((mode == "block") & (F.size("snapshot.blocked_reasons") > 0), "BLOCKED")
+        .otherwise("PASS")
+    )
 
 
-def _outcome(mode: str) -> str:
-    return f"""
-        CASE WHEN {mode} IS NULL THEN 'SKIPPED'
-             WHEN snapshot IS NULL THEN 'NO_DATA'
-             WHEN {mode} = 'block' AND size(snapshot.blocked_reasons) > 0 THEN 'BLOCKED'
-             ELSE 'PASS' END"""
+def fails(outcome_column: str = "outcome") -> Column:
+    """Whether an outcome stops the release."""
+    return F.col(outcome_column).isin(*FAILING_OUTCOMES)
 
 
 def decide(
@@ -73,27 +83,29 @@ def decide(
     off), BLOCKED in mode 'block' with a blocking reason, and otherwise PASS. The snapshot columns `shown`
     also break ties between snapshots of one instant.
     """
-    return _situations(requests, config, snapshots, shown).selectExpr(
+    consulted = F.when(F.col("gate_mode").isNotNull(), F.col("snapshot"))
+    return _situations(requests, config, snapshots, shown).select(
         "request_id",
         "env",
         "gate_mode",
-        f"{_outcome('gate_mode')} AS outcome",
-        *[f"IF(gate_mode IS NULL, NULL, snapshot.{column}) AS {column}" for column in shown],
+        _outcome("gate_mode").alias("outcome"),
+        *[consulted[column].alias(column) for column in shown],
     )
 
 
 def bypasses(requests: DataFrame, config: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The requests that the configured mode would have stopped, but that got through by their own parameters."""
-    both = _situations(requests, config, snapshots, _SNAPSHOT_COLUMNS).selectExpr(
+    override = F.col("override")
+    both = _situations(requests, config, snapshots, _SNAPSHOT_COLUMNS).select(
         "request_id",
         "env",
         "requested_at",
-        "IF(override IN ('skip', 'warn_only'), override, 'own_mode') AS bypass",
-        f"{_outcome('gate_mode')} AS outcome",
-        f"{_outcome('configured_mode')} AS outcome_as_configured",
+        F.when(override.isin("skip", "warn_only"), override).otherwise("own_mode").alias("bypass"),
+        _outcome("gate_mode").alias("outcome"),
+        _outcome("configured_mode").alias("outcome_as_configured"),
         "snapshot.blocked_reasons",
     )
-    return both.where(f"outcome_as_configured IN {FAILING_OUTCOMES} AND outcome NOT IN {FAILING_OUTCOMES}")
+    return both.where(fails("outcome_as_configured") & ~fails("outcome"))
 
 
 def decide_on_evaluations(requests: DataFrame, config: DataFrame, snapshots: DataFrame) -> DataFrame:

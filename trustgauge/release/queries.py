@@ -9,11 +9,12 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trustgauge.maturity.queries import score_checks
 from trustgauge.maturity.scoring import with_verdict
 from trustgauge.maturity.store import MaturityStore
-from trustgauge.operators.groups import stack
+from trustgauge.operators.groups import union_all
 from trustgauge.release import config, gate, readiness, table_checks
 from trustgauge.runtime import checkpoint, run_together, scratch_location
 from trustgauge.sinks.warehouse import SCORECARD_TABLES
@@ -60,9 +61,9 @@ def seed_config_defaults(spark: SparkSession, folder: str, as_of: datetime = REP
         table = MaturityStore.scratch(spark, folder, *tables).table("maturity_config")
         config.seed_defaults(table, as_of)
         config.seed_defaults(table, as_of)
-        return table.read().selectExpr(f"'{store}' AS store", "*")
+        return table.read().select(F.lit(store).alias("store"), "*")
 
-    return stack(run_together(spark, [partial(seeded, "existing", "maturity_config"), partial(seeded, "fresh")]))
+    return union_all(run_together(spark, [partial(seeded, "existing", "maturity_config"), partial(seeded, "fresh")]))
 
 
 def resolve_config(spark: SparkSession, folder: str) -> DataFrame:

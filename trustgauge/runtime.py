@@ -6,14 +6,14 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from trustgauge.filesystem import WorkFolder
 
@@ -83,10 +83,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def materialize_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
-    """As `materialize`, also returning SQL aggregates that are taken during the same write."""
+def materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    """`materialize` several independent frames side by side."""
+    return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """As `materialize`, also returning aggregates that are taken during the same write."""
     observation = Observation()
-    measures = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+    measures = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *measures)), observation.get
 
 

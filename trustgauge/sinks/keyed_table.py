@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from trustgauge.filesystem import Folder
-from trustgauge.operators.groups import greatest_per_key, stack
+from trustgauge.operators.groups import greatest_per_key
 from trustgauge.operators.joins import lookup
 from trustgauge.sinks.table import align_to_schema
 from trustgauge.sources.tables import empty_table
@@ -50,8 +50,8 @@ class KeyedTable:
         if newest - snapshot > 1:
             values = [column for column in base.columns if column not in self.keys]
             changed = greatest_per_key(changed, self.keys, ["version", *values])
-        changed = changed.selectExpr(*base.columns)
-        return stack([changed, lookup(base, changed, self.keys, "left_anti")]) if snapshot else changed
+        changed = changed.select(*base.columns)
+        return changed.unionByName(lookup(base, changed, self.keys, "left_anti")) if snapshot else changed
 
     def applied_batches(self) -> dict[str, int]:
         """The batches that the table holds, oldest first, each with the version that it wrote."""

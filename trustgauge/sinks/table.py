@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -20,13 +20,15 @@ def align_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     Parquet tables accept NOT NULL but don't enforce it, so it is enforced here.
     """
 
-    def aligned(field: StructField) -> str:
-        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
-        if not field.nullable:
-            value = f"coalesce({value}, raise_error('the required column {field.name} is null'))"
-        return f"{value} AS {field.name}"
+    def aligned(field: StructField) -> Column:
+        given, value = rows.schema[field.name], F.col(field.name)
+        if given.dataType != field.dataType:
+            value = value.cast(field.dataType.simpleString())
+        if given.nullable and not field.nullable:
+            value = F.coalesce(value, F.raise_error(f"the required column {field.name} is null")).alias(field.name)
+        return value
 
-    return rows.selectExpr(*map(aligned, schema))
+    return rows.select(*map(aligned, schema))
 
 
 @dataclass(frozen=True)
@@ -56,15 +58,12 @@ class Table:
         """The rows stored now; none if the table is absent. Filters on partition columns prune folders."""
         if not self.folder.exists():
             return empty_table(self.spark, self.schema)
-
-        def restored(field: StructField) -> str:
-            # Spark files the empty string under the null partition, which a required column can't mean.
-            if field.name in self.partition_by and not field.nullable and field.dataType == StringType():
-                return f"coalesce({field.name}, '') AS {field.name}"
-            return field.name
-
         stored = self.spark.read.schema(self.schema).parquet(self.location)
-        return stored.selectExpr(*map(restored, self.fields))
+        for field in (self.fields[name] for name in self.partition_by):
+            # Spark files the empty string under the null partition, which a required column can't mean.
+            if not field.nullable and field.dataType == StringType():
+                stored = stored.withColumn(field.name, F.coalesce(field.name, F.lit("")))
+        return stored.select(*self.fields.names)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer of `rows` in this table's types and layout.

@@ -8,20 +8,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import computed_once, let
+from trustgauge.functions.columns import computed_once, labels_where, let
 from trustgauge.functions.text import without_byte_order_mark
 
 _QUOTED_CELL = r'"(?:[^"]++|"")*+"'
 
 
-def _cells(line: str) -> str:
+def _content(cell: Column) -> Column:
+    unquoted = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.rlike(rf"^{_QUOTED_CELL}\z"), unquoted).otherwise(cell)
+
+
+def _cells(line: Column) -> Column:
     """A line's cells without their quotes. Empty cells are null."""
-    raw = rf"regexp_extract_all(concat(',', {line}), r',({_QUOTED_CELL}(?=,|\z)|[^,]*+)')"
-    unquoted = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
-    content = rf"""CASE WHEN cell IN ('', '""') THEN NULL WHEN cell RLIKE r'^{_QUOTED_CELL}\z'"""
-    return f"transform({raw}, cell -> {content} THEN {unquoted} ELSE cell END)"
+    after_each_comma = F.lit(rf",({_QUOTED_CELL}(?=,|\z)|[^,]*+)")
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), after_each_comma), _content)
 
 
 def with_csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -30,19 +34,20 @@ def with_csv_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     There is one record per line. Header names match in any order and case; a byte-order mark and empty
     lines are ignored; a missing cell or column reads as null.
     """
-    others = [column for column in files.columns if column != "file_text"]
-    lines = rf"array_remove(split({without_byte_order_mark('file_text')}, r'\r?\n'), '')"
-    header = f"coalesce(transform({_cells('get(lines, 0)')}, name -> lower(name)), array())"
-    places = ", ".join(f"CAST(array_position(header, '{column}') AS INT) AS {column}" for column in columns)
-    record = ", ".join(f"get(cells, places.{column} - 1) AS {column}" for column in columns)
-    missing = ", ".join(f"IF(places.{column} = 0, '{column}', NULL)" for column in columns)
-    records = f"transform(slice(lines, 2, size(lines)), line -> {let('cells', _cells('line'), f'struct({record})')})"
+    lines, places = F.col("lines"), F.col("places")
+
+    def places_in(header: Column) -> Column:
+        return F.struct(*[F.array_position(header, name).cast("int").alias(name) for name in columns])
+
+    def record(cells: Column) -> Column:
+        return F.struct(*[F.get(cells, places[name] - 1).alias(name) for name in columns])
+
+    filled_lines = F.array_remove(F.split(without_byte_order_mark("file_text"), r"\r?\n"), "")
+    header = F.coalesce(F.transform(F.get(lines, 0), F.lower), F.array())
     return (
-        files.selectExpr(*others, f"{computed_once(lines)} AS lines")
-        .selectExpr("*", f"{computed_once(let('header', header, f'struct({places})'))} AS places")
-        .selectExpr(
-            *others,
-            f"{computed_once(records)} AS records",
-            f"array_compact(array({missing})) AS missing_columns",
-        )
+        files.withColumn("lines", computed_once(F.transform(filled_lines, _cells)))
+        .withColumn("places", computed_once(let(header, places_in)))
+        .withColumn("records", computed_once(F.transform(F.slice(lines, 2, F.size(lines)), record)))
+        .withColumn("missing_columns", labels_where({name: places[name] == 0 for name in columns}))
+        .drop("file_text", "lines", "places")
     )

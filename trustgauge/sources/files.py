@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import computed_once
-from trustgauge.functions.json_text import elements_as_json, json_type, object_members
+from trustgauge.functions.columns import computed_once
+from trustgauge.functions.json_text import elements_under, json_type, object_members
 from trustgauge.functions.text import without_byte_order_mark
 
 DEFINITION_KINDS = ("metrics", "datasets")
@@ -17,17 +17,13 @@ DEFINITION_KINDS = ("metrics", "datasets")
 
 def read_files(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
     """Files or folders of files in the shape of the source_files table. The extension gives the format."""
-    extension = r"lower(regexp_extract(path, r'\.([^./]+)\z'))"
-    return (
-        spark.read.format("binaryFile")
-        .load(list(paths))
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            f"'{kind}' AS kind",
-            f"IF({extension} = 'yml', 'yaml', {extension}) AS file_format",
-            "path AS file_path",
-            f"{without_byte_order_mark('string(content)')} AS file_text",
-        )
+    extension = F.lower(F.regexp_extract("path", r"\.([^./]+)\z", 1))
+    return spark.read.load(list(paths), format="binaryFile").select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(kind).alias("kind"),
+        F.when(extension == "yml", "yaml").otherwise(extension).alias("file_format"),
+        F.col("path").alias("file_path"),
+        without_byte_order_mark(F.col("content").cast("string")).alias("file_text"),
     )
 
 
@@ -74,26 +70,28 @@ def parse_definition_files(files: DataFrame) -> DataFrame:
     has none. JSON files keep every element and YAML files only the mappings. A file that can't be used has
     a `problem` and no payloads.
     """
-    chosen = files.where(f"kind IN {DEFINITION_KINDS}")
-    documents = chosen.where("file_format <> 'yaml'").union(_yaml_as_json(chosen.where("file_format = 'yaml'")))
-
-    document_type = f"IF(file_format IN ('json', 'yaml'), {json_type('file_text')}, NULL)"
-    lists = " ".join(f"WHEN '{kind}' THEN {elements_as_json('file_text', kind)}" for kind in DEFINITION_KINDS)
-    listed = f"IF(document_type = 'object', CASE kind {lists} END, NULL)"
-    problem = f"""
-        CASE WHEN file_format NOT IN ('json', 'yaml') THEN 'the format is neither json nor yaml'
-             WHEN document_type IS NULL THEN concat('not valid ', file_format)
-             WHEN document_type <> 'object' THEN 'the document is not a mapping'
-             WHEN listed IS NULL AND map_contains_key({object_members('file_text')}, kind)
-             THEN concat('the key ', kind, ' holds no list') END"""
-    payloads = "coalesce(filter(listed, item -> file_format = 'json' OR startswith(item, '{')), array())"
+    kind, file_format = F.col("kind"), F.col("file_format")
+    chosen = files.where(kind.isin(*DEFINITION_KINDS))
+    documents = chosen.where(file_format != "yaml").unionByName(_yaml_as_json(chosen.where(file_format == "yaml")))
+
+    known_format, document_type = file_format.isin("json", "yaml"), F.col("document_type")
+    own_list = F.coalesce(*[F.when(kind == key, elements_under("file_text", key)) for key in DEFINITION_KINDS])
+    has_other_value = F.col("listed").isNull() & F.array_contains(F.map_keys(object_members("file_text")), kind)
+    problem = (
+        F.when(~known_format, "the format is neither json nor yaml")
+        .when(document_type.isNull(), F.format_string("not valid %s", file_format))
+        .when(document_type != "object", "the document is not a mapping")
+        .when(has_other_value, F.format_string("the key %s holds no list", kind))
+    )
+    payloads = F.coalesce(F.filter("listed", lambda item: (file_format == "json") | item.startswith("{")), F.array())
     return (
-        documents.selectExpr("*", f"{computed_once(document_type)} AS document_type")
-        .selectExpr("*", f"{computed_once(listed)} AS listed")
-        .selectExpr("file_id", "file_path", "kind", f"{problem} AS problem", f"{payloads} AS payloads")
+        documents.withColumn("document_type", computed_once(F.when(known_format, json_type("file_text"))))
+        .withColumn("listed", computed_once(F.when(document_type == "object", own_list)))
+        .select("file_id", "file_path", "kind", problem.alias("problem"), payloads.alias("payloads"))
     )
 
 
 def rejected_files(parsed: DataFrame) -> DataFrame:
     """The files that `parse_definition_files` couldn't use, each with its reason."""
-    return parsed.where("problem IS NOT NULL").selectExpr("file_id", "file_path", "kind", "problem AS reason")
+    problem = F.col("problem")
+    return parsed.where(problem.isNotNull()).select("file_id", "file_path", "kind", problem.alias("reason"))

@@ -5,25 +5,29 @@ The services have changed their key names over time, so most fields have several
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from trustgauge.functions.expressions import computed_once
-from trustgauge.functions.json_text import first_field, object_fields
+from trustgauge.functions.columns import computed_once
+from trustgauge.functions.json_text import object_fields
 from trustgauge.functions.text import normalize_name, parse_decimal, parse_flag, parse_flag_or_false
 from trustgauge.functions.times import parse_utc_second
-from trustgauge.operators.groups import stack
+from trustgauge.operators.groups import union_all
 from trustgauge.sources.tables import Feeds
 
 
 class Field:
     """The first non-null of some top-level keys as text, passed through `convert` if there is one."""
 
-    def __init__(self, *keys: str, convert: Callable[[str], str] | None = None):
+    def __init__(self, *keys: str, convert: Callable[[Column], Column] | None = None):
         self.keys = keys
-        text = first_field("record", keys)
-        self.sql = convert(text) if convert else text
+        self.convert = convert
+
+    def read(self, record: Column) -> Column:
+        text = F.coalesce(*[record[key] for key in self.keys])
+        return self.convert(text) if self.convert else text
 
 
 class Layout:
@@ -32,18 +36,14 @@ class Layout:
     def __init__(self, **fields: Field):
         self.fields: Mapping[str, Field] = fields
 
-    def parser(self, names: Iterable[str]) -> str:
-        """The generator that parses `payload` into the struct `record`, from which the fields are read."""
-        keys = [key for name in names for key in self.fields[name].keys]
-        return computed_once(object_fields("payload", keys))
-
-    def column(self, name: str) -> str:
-        return f"{self.fields[name].sql} AS {name}"
+    def keys_of(self, *names: str) -> list[str]:
+        return [key for name in names for key in self.fields[name].keys]
 
     def extract(self, rows: DataFrame, *names: str) -> DataFrame:
         """Add the named fields in one parse, and `record`, which is null unless the payload is an object."""
-        parsed = rows.selectExpr("*", f"{self.parser(names)} AS record")
-        return parsed.selectExpr("*", *map(self.column, names))
+        parsed = rows.withColumn("record", computed_once(object_fields("payload", self.keys_of(*names))))
+        record = F.col("record")
+        return parsed.withColumns({name: self.fields[name].read(record) for name in names})
 
 
 _OBSERVED_DATASET = Field("dataset_name", "dataset", "table_name", "table", convert=normalize_name)
@@ -52,6 +52,8 @@ MONITOR = Layout(
     dataset_name=_OBSERVED_DATASET,
     monitor_id=Field("id"),
     active=Field("active", convert=parse_flag),
+    kind=Field("kind", convert=normalize_name),
+    every_minutes=Field("every_minutes", convert=parse_decimal),
 )
 
 ALERT = Layout(
@@ -106,14 +108,16 @@ FEED_LAYOUTS = {"monitors": MONITOR, "alerts": ALERT, "assets": ASSET}
 # What the catalog says about a dataset, in the order that breaks ties between listings of one instant.
 CATALOG_FACTS = ("endorsed", "owner", "steward", "lineage_present")
 
-NAMED_AND_DATED = "dataset_name IS NOT NULL AND ingested_at IS NOT NULL"
+
+def named_and_dated(rows: DataFrame) -> DataFrame:
+    """The rows that can be placed on a dataset's timeline."""
+    return rows.where(F.col("dataset_name").isNotNull() & F.col("ingested_at").isNotNull())
 
 
 def named_rows(feeds: Feeds) -> DataFrame:
     """The rows of all three logs that name a dataset: (feed, ingested_at, dataset_name)."""
-    return stack(
-        FEED_LAYOUTS[feed]
-        .extract(log, "dataset_name")
-        .selectExpr(f"'{feed}' AS feed", "ingested_at", "dataset_name")
+    rows = union_all(
+        FEED_LAYOUTS[feed].extract(log, "dataset_name").select(F.lit(feed).alias("feed"), "ingested_at", "dataset_name")
         for feed, log in feeds.items()
-    ).where("dataset_name IS NOT NULL")
+    )
+    return rows.where(F.col("dataset_name").isNotNull())

@@ -13,7 +13,7 @@ from trustgauge.functions.text import or_default
 from trustgauge.sources.schemas import JOB_REQUESTS
 from trustgauge.sources.tables import single_row
 
-_ENVIRONMENT = or_default("env", "unknown")
+UNKNOWN_ENVIRONMENT = "unknown"
 
 
 def single_request(spark: SparkSession, job: str, request_id: int | None = None, **parameters: object) -> DataFrame:
@@ -28,9 +28,20 @@ def single_request(spark: SparkSession, job: str, request_id: int | None = None,
 
 def requests_for(requests: DataFrame, job: str) -> DataFrame:
     """The requests of one job. One that names no environment belongs to 'unknown'."""
-    return requests.where(f"job = '{job}'").withColumn("env", F.expr(_ENVIRONMENT))
+    return requests.where(F.col("job") == job).withColumn("env", or_default("env", UNKNOWN_ENVIRONMENT))
 
 
 def environments(requests: DataFrame) -> DataFrame:
     """Every environment that has submitted any job, as the column `env`."""
-    return requests.selectExpr(f"{_ENVIRONMENT} AS env").distinct()
+    return requests.select(or_default("env", UNKNOWN_ENVIRONMENT).alias("env")).distinct()
+
+
+def accepted_requests(parsed: DataFrame) -> DataFrame:
+    """The parsed requests that have no `problem`."""
+    return parsed.where(F.col("problem").isNull())
+
+
+def rejected_requests(parsed: DataFrame) -> DataFrame:
+    """The parsed requests that have a `problem`: (request_id, env, reason)."""
+    problem = F.col("problem")
+    return parsed.where(problem.isNotNull()).select("request_id", "env", problem.alias("reason"))

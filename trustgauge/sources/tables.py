@@ -6,9 +6,10 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trustgauge.operators.groups import stack
+from trustgauge.operators.groups import union_all
 from trustgauge.sources.schemas import INPUT_TABLES
 
 # The clock of the named queries unless they are given another. A fixed one makes their results repeatable.
@@ -27,16 +28,16 @@ class Feeds(NamedTuple):
     @classmethod
     def split(cls, rows: DataFrame) -> Feeds:
         """The logs in a frame that tells them apart by the column `feed`."""
-        return cls(*(rows.where(f"feed = '{feed}'").select("ingested_at", "payload") for feed in cls._fields))
+        return cls(*(rows.where(F.col("feed") == feed).select("ingested_at", "payload") for feed in cls._fields))
 
     def stacked(self) -> DataFrame:
         """All three logs as one frame with the column `feed`."""
-        return stack(log.selectExpr("ingested_at", "payload", f"'{feed}' AS feed") for feed, log in self.items())
+        return union_all(log.select("ingested_at", "payload", F.lit(feed).alias("feed")) for feed, log in self.items())
 
     def items(self) -> Iterator[tuple[str, DataFrame]]:
         return zip(self._fields, self)
 
-    def where(self, condition: str) -> Feeds:
+    def where(self, condition: Column | str) -> Feeds:
         return Feeds(*(log.where(condition) for log in self))
 
 
@@ -64,4 +65,5 @@ def single_row(spark: SparkSession) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, with the columns of a DDL schema. The optimiser knows that, and drops any join with it."""
-    return single_row(spark).selectExpr(f"CAST(NULL AS STRUCT<{schema}>) AS nothing").select("nothing.*").limit(0)
+    nothing = F.lit(None).cast(f"STRUCT<{schema}>").alias("nothing")
+    return single_row(spark).select(nothing).select("nothing.*").limit(0)

@@ -5,21 +5,21 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trustgauge.functions.times import earlier_by, micros, time_slot
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.functions.columns import or_zero
+from trustgauge.functions.times import MICROSECOND, shifted, time_slot
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 from trustgauge.plans.metrics import ALERT_HEALTH, ALERT_WINDOW
 from trustgauge.runtime import cached
 from trustgauge.sinks.keyed_table import KeyedTable
-from trustgauge.sources.payloads import ALERT, MONITOR
+from trustgauge.sources.payloads import ALERT, MONITOR, named_and_dated
 from trustgauge.streaming.job import BatchLog, StreamingJob
 
 MATCH_WINDOW = timedelta(days=7)
 
-_DATED = "ingested_at IS NOT NULL"
-
 
 class AlertWindows(StreamingJob):
     """Alert counts and the alert-health score per dataset, in seven-day windows from every UTC midnight."""
@@ -32,20 +32,27 @@ class AlertWindows(StreamingJob):
         return self._keyed_table("alert_windows", schema, "dataset_name", "window_start")
 
     def start(self, alerts: DataFrame) -> StreamingQuery:
-        named = ALERT.extract(alerts.where(_DATED), "dataset_name").where("dataset_name IS NOT NULL")
-        windowed = named.selectExpr("dataset_name", f"window(ingested_at, '{ALERT_WINDOW.days} days', '1 day') AS span")
-        scored = summarize(windowed, ["dataset_name", "span"], alert_count_7d="count(*)").selectExpr(
-            "dataset_name",
-            "span.start AS window_start",
-            "span.end AS window_end",
-            "alert_count_7d AS alert_count",
-            f"{ALERT_HEALTH.score} AS metric_score",
+        scored = (
+            named_and_dated(ALERT.extract(alerts, "dataset_name"))
+            .groupBy("dataset_name", F.window("ingested_at", f"{ALERT_WINDOW.days} days", "1 day"))
+            .agg(F.count("*").alias("alert_count_7d"))
+            .select(
+                "dataset_name",
+                F.col("window.start").alias("window_start"),
+                F.col("window.end").alias("window_end"),
+                F.col("alert_count_7d").alias("alert_count"),
+                ALERT_HEALTH.score().alias("metric_score"),
+            )
         )
         return self._start_upserts(scored, self.table)
 
 
 class AlertLifecycle(StreamingJob):
-    """One current record per alert, folded from its repeated listings. Each alert is announced once."""
+    """One current record per alert, folded from its repeated listings. Each alert is announced once.
+
+    The stream's state has a small row per alert and instant, so neither a much-listed alert nor a mass of
+    copies gathers in one task. The instants that a batch changes are then folded into the stored records.
+    """
 
     @property
     def table(self) -> KeyedTable:
@@ -59,28 +66,42 @@ class AlertLifecycle(StreamingJob):
         return self._batch_log("new_alerts", "alert_id STRING, first_seen TIMESTAMP")
 
     def start(self, alerts: DataFrame) -> StreamingQuery:
-        listings = ALERT.extract(alerts.where(_DATED), "alert_id", "state").where("alert_id IS NOT NULL")
-        # A listing states two facts: that the alert was listed at that instant, and in which state. Each fact
-        # passes once, so instants can be counted without any alert's state having to hold all of them.
-        facts = listings.selectExpr(
-            "alert_id", "ingested_at", "stack(2, true, NULL, false, state) AS (is_instant, state)"
-        ).distinct()
-        records = summarize(
-            facts.selectExpr("*", "current_timestamp() AS batch_time"),
-            ["alert_id"],
-            first_seen="min(ingested_at)",
-            last_seen="max(ingested_at)",
-            listing_count="count_if(is_instant)",
-            last_state="max(struct(ingested_at, state)).state",
-            closed_at="min(IF(state = 'closed', ingested_at, NULL))",
-            # A batch keeps its time when it is repeated, so this holds in an alert's first batch only.
-            is_new="min(batch_time) = max(batch_time)",
+        instants = (
+            ALERT.extract(alerts, "alert_id", "state")
+            .dropna(subset=["alert_id", "ingested_at"])
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("alert_id", "ingested_at")
+            .agg(
+                F.max("state").alias("state"),
+                F.bool_or(F.col("state") == "closed").alias("closed"),
+                # A batch keeps its time when it is repeated, so this holds in an instant's first batch only.
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+        )
+        return self._start_upserts(instants, self.table, prepare=self._fold, then=self._announce)
+
+    def _fold(self, instants: DataFrame) -> DataFrame:
+        """The new records of the alerts that have changed `instants`."""
+        news = instants.groupBy("alert_id").agg(
+            F.min("ingested_at").alias("first_seen"),
+            F.max(F.struct("ingested_at", "state")).alias("last"),
+            F.count_if("is_new").alias("listing_count"),
+            F.min(F.when(F.col("closed"), F.col("ingested_at"))).alias("closed_at"),
+        )
+        stored = self.table.read().withColumnsRenamed({"last_seen": "ingested_at", "last_state": "state"})
+        last = F.greatest("last", F.struct("old.ingested_at", "old.state"))
+        return news.join(stored.select("alert_id", F.struct("*").alias("old")), "alert_id", "left").select(
+            "alert_id",
+            F.least("first_seen", "old.first_seen").alias("first_seen"),
+            last["ingested_at"].alias("last_seen"),
+            (F.col("listing_count") + or_zero("old.listing_count")).alias("listing_count"),
+            last["state"].alias("last_state"),
+            F.least("closed_at", "old.closed_at").alias("closed_at"),
+            F.col("old").isNull().alias("is_new"),
         )
 
-        def announce(changed: DataFrame, batch_id: int) -> None:
-            self.new_alerts.append(changed.where("is_new"), batch_id)
-
-        return self._start_upserts(records, self.table, announce)
+    def _announce(self, changed: DataFrame, batch_id: int) -> None:
+        self.new_alerts.append(changed.where("is_new"), batch_id)
 
 
 class AlertMonitorMatches(StreamingJob):
@@ -102,22 +123,22 @@ class AlertMonitorMatches(StreamingJob):
         return self._batch_log("seen_rows", "monitor_id STRING, ingested_at TIMESTAMP, alert_id STRING, active BOOLEAN")
 
     def start(self, alerts: DataFrame, monitors: DataFrame) -> StreamingQuery:
-        raised = ALERT.extract(alerts, "monitor_id", "alert_id").where("alert_id IS NOT NULL").drop("record")
+        raised = ALERT.extract(alerts, "monitor_id", "alert_id").dropna(subset="alert_id").drop("record")
         listed = MONITOR.extract(monitors, "monitor_id", "active").drop("record")
-        rows = stack([raised, listed]).where(f"{_DATED} AND monitor_id IS NOT NULL")
-        return self._start(rows.selectExpr(*self._seen.table.fields.names), self._match_batch)
+        rows = union_all([raised, listed]).dropna(subset=["ingested_at", "monitor_id"])
+        return self._start(rows.select(*self._seen.table.fields.names), self._match_batch)
 
     def _match_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.distinct()) as arrived:
-            first, last = arrived.selectExpr("unix_micros(min(ingested_at))", "unix_micros(max(ingested_at))").first()
-            if first is None:
+            micros, reach = F.unix_micros("ingested_at"), MATCH_WINDOW // MICROSECOND
+            bounds = arrived.agg(F.min(micros) - reach, F.max(micros) + reach).first()
+            if None in bounds:
                 return
-            reach = micros(MATCH_WINDOW)
-            span = f"ingested_at BETWEEN timestamp_micros({first - reach}) AND timestamp_micros({last + reach})"
-            earlier = self._seen.read_before(batch_id).where(span)
+            in_reach = F.col("ingested_at").between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
+            earlier = self._seen.read_before(batch_id).where(in_reach)
             self._seen.append(lookup(arrived, earlier, arrived.columns, "left_anti"), batch_id)
         new = self._seen.read_batch(batch_id)
-        self.matches.append(stack([_matches(new, stack([earlier, new])), _matches(earlier, new)]), batch_id)
+        self.matches.append(_matches(new, earlier.unionByName(new)).unionByName(_matches(earlier, new)), batch_id)
 
 
 def _matches(with_alerts: DataFrame, with_listings: DataFrame) -> DataFrame:
@@ -125,15 +146,15 @@ def _matches(with_alerts: DataFrame, with_listings: DataFrame) -> DataFrame:
 
     The week is part of the join key, so an alert never meets the older history of its monitor.
     """
-    week = time_slot("ingested_at", MATCH_WINDOW)
-    alerts = with_alerts.where("alert_id IS NOT NULL").selectExpr(
-        "alert_id", "ingested_at AS alert_at", "monitor_id", f"{week} AS week"
+    week, is_alert = time_slot("ingested_at", MATCH_WINDOW), F.col("alert_id").isNotNull()
+    alerts = with_alerts.where(is_alert).select(
+        "alert_id", F.col("ingested_at").alias("alert_at"), "monitor_id", week.alias("week")
     )
-    listings = with_listings.where("alert_id IS NULL").selectExpr(
+    listings = with_listings.where(~is_alert).select(
         "monitor_id",
-        "ingested_at AS monitor_at",
-        "active AS monitor_active",
-        f"explode(array({week}, {week} + 1)) AS week",
+        F.col("ingested_at").alias("monitor_at"),
+        F.col("active").alias("monitor_active"),
+        F.explode(F.array(week, week + 1)).alias("week"),
     )
-    in_time = f"monitor_at BETWEEN {earlier_by('alert_at', MATCH_WINDOW)} AND alert_at"
+    in_time = F.col("monitor_at").between(shifted("alert_at", -MATCH_WINDOW), F.col("alert_at"))
     return alerts.join(listings, ["monitor_id", "week"]).where(in_time)

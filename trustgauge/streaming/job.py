@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trustgauge.runtime import session_settings, shuffle_partitions
@@ -45,7 +46,7 @@ class BatchLog:
 
     def read_before(self, batch_id: int) -> DataFrame:
         numbered = replace(self.table, schema=f"{self.table.schema}, batch_id BIGINT").read()
-        return numbered.where(f"batch_id < {batch_id}").drop("batch_id")
+        return numbered.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 @dataclass(frozen=True)
@@ -76,12 +77,19 @@ class StreamingJob:
             return writer.option("checkpointLocation", f"{self.location}/checkpoint").start()
 
     def _start_upserts(
-        self, aggregated: DataFrame, table: KeyedTable, then: BatchHandler | None = None
+        self,
+        aggregated: DataFrame,
+        table: KeyedTable,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+        then: BatchHandler | None = None,
     ) -> StreamingQuery:
-        """Keep `table` equal to a streaming aggregation. `then` gets each batch's changed rows, as stored."""
+        """Upsert the changed rows of a streaming aggregation into `table`, by way of `prepare` if given.
+
+        `then` gets each batch's rows as they were stored.
+        """
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            if not table.upsert(changed, batch_id):
+            if not table.upsert(prepare(changed) if prepare else changed, batch_id):
                 # The rows were stored before a stop, but the state only moves on if the batch is computed.
                 changed.write.format("noop").mode("append").save()
             if then:

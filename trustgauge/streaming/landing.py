@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trustgauge.functions.times import utc_date
 from trustgauge.ingest.job import RawStore
 from trustgauge.ingest.responses import failed_responses, log_rows, parse_responses
-from trustgauge.operators.groups import stack, summarize
+from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import cached
 from trustgauge.sinks.journal import Journal
@@ -49,14 +50,14 @@ class ResponseLanding(StreamingJob):
 
     def daily_counts(self) -> DataFrame:
         """Per feed and fetch date: the responses landed, the failed among them, and the records in the log."""
-        rows = [
-            self._landed.read().selectExpr("feed", "fetched_at", "'response' AS kind"),
-            self.quarantine.read().selectExpr("feed", "fetched_at", "'failed' AS kind"),
-            *(
-                log.read().selectExpr(f"'{feed}' AS feed", "ingested_at AS fetched_at", "'record' AS kind")
-                for feed, log in self.logs.items()
-            ),
-        ]
-        counts = {f"{kind}_count": f"count_if(kind = '{kind}')" for kind in ("response", "failed", "record")}
-        dated = stack(rows).selectExpr("*", f"{utc_date('fetched_at')} AS fetch_date")
-        return summarize(dated, ["feed", "fetch_date"], **counts)
+        records = Feeds(*(log.read() for log in self.logs.values())).stacked()
+        counted = {
+            "response_count": self._landed.read(),
+            "failed_count": self.quarantine.read(),
+            "record_count": records.withColumnRenamed("ingested_at", "fetched_at"),
+        }
+        return (
+            union_all(rows.select("feed", "fetched_at", F.lit(True).alias(count)) for count, rows in counted.items())
+            .groupBy("feed", utc_date("fetched_at").alias("fetch_date"))
+            .agg(*[F.count(count).alias(count) for count in counted])
+        )

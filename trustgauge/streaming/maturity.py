@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trustgauge.maturity.standing import checks_with_status, environment_scores
+from trustgauge.maturity.checklist import read_checks
+from trustgauge.maturity.standing import checks_with_status, environment_scores, is_global
 from trustgauge.operators.groups import greatest_per_key
 from trustgauge.operators.joins import lookup
 from trustgauge.release.gate import decide
 from trustgauge.sinks.keyed_table import KeyedTable
-from trustgauge.sources.requests import environments
+from trustgauge.sources.requests import environments, requests_for
 from trustgauge.streaming.job import BatchLog, StreamingJob
 
 
@@ -32,14 +33,16 @@ class EnvironmentScores(StreamingJob):
         return self._keyed_table("newest_statuses", schema, "env", "check_id")
 
     def start(self, statuses: DataFrame, definitions: DataFrame) -> StreamingQuery:
+        checks = read_checks(definitions)
+
         def rescore(changed: DataFrame, batch_id: int) -> None:
             known = self.newest_statuses.read()
-            touched = changed if changed.where("env IS NULL").isEmpty() else known
-            checks = checks_with_status(known, touched.select("env").dropna().distinct(), definitions)
-            self.table.upsert(environment_scores(checks), batch_id)
+            touched = changed if changed.where(is_global()).isEmpty() else known
+            in_force = checks_with_status(known, touched.select("env").dropna().distinct(), checks)
+            self.table.upsert(environment_scores(in_force), batch_id)
 
         newest = greatest_per_key(statuses, ["env", "check_id"], ["updated_at", "status"])
-        return self._start_upserts(newest, self.newest_statuses, rescore)
+        return self._start_upserts(newest, self.newest_statuses, then=rescore)
 
 
 class GateDecisions(StreamingJob):
@@ -57,4 +60,4 @@ class GateDecisions(StreamingJob):
             relevant = lookup(snapshots, environments(batch), ["env"], "left_semi")
             self.decisions.append(decide(batch, config, relevant), batch_id)
 
-        return self._start(requests.where("job = 'gate'"), store)
+        return self._start(requests_for(requests, "gate"), store)

@@ -11,7 +11,7 @@ from trustgauge.filesystem import Folder
 from trustgauge.functions.times import in_utc
 from trustgauge.operators.joins import lookup
 from trustgauge.plans import marts
-from trustgauge.quality.evidence import evidence_table, summarize_evidence
+from trustgauge.quality.evidence import evidence_table, score_evidence, summarize_evidence
 from trustgauge.runtime import materialize
 from trustgauge.sinks.keyed_table import KeyedTable
 from trustgauge.sources.tables import Feeds
@@ -53,16 +53,12 @@ class DatasetScores(StreamingJob):
 
     def start(self, feeds: Feeds, inventory: DataFrame, as_of: datetime) -> StreamingQuery:
         self._hold_to(in_utc(as_of))
-        datasets = materialize(marts.active_datasets(inventory).selectExpr(*marts.DATASET_KEY).distinct())
+        datasets = materialize(marts.active_fields(inventory, *marts.DATASET_KEY).distinct())
         recent = feeds._replace(alerts=feeds.alerts.where(marts.is_recent(as_of)))
         evidence = evidence_table(self.spark, self.location)
 
-        def scores(known: DataFrame, how: str) -> DataFrame:
-            profiles = lookup(datasets, known, ["dataset_name"], how)
-            return marts.with_score(profiles.withColumnRenamed("alert_count", "alert_count_7d"))
-
         def rescore(changed: DataFrame, batch_id: int) -> None:
-            self.table.upsert(scores(changed, "inner"), batch_id)
+            self.table.upsert(score_evidence(lookup(datasets, changed, ["dataset_name"], "inner")), batch_id)
 
-        self.table.upsert(scores(evidence.read(), "left"), "start")
-        return self._start_upserts(summarize_evidence(recent).selectExpr("*", "listing.*"), evidence, rescore)
+        self.table.upsert(score_evidence(lookup(datasets, evidence.read(), ["dataset_name"])), "start")
+        return self._start_upserts(summarize_evidence(recent).select("*", "listing.*"), evidence, then=rescore)
