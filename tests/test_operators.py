@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -209,6 +210,14 @@ def test_nearest_sources(spark, edges):
     assert mapping(found, "node", "hops", "source") == {node: min(offered) for node, offered in offers.items()}
 
 
+def test_a_long_chain_is_searched_in_few_iterations(spark):
+    chain = edge_table(spark, [(node, node + 1) for node in range(600)] + [(300, 150), (100, 110)])
+    with patch.object(graph, "materialize_measured", wraps=graph.materialize_measured) as iterations:
+        found = graph.nearest_sources(chain, frame(spark, [{"node": 0}], "node INT"))
+    assert mapping(found, "node", "hops") == {node: node if node < 110 else node - 9 for node in range(601)}
+    assert iterations.call_count <= 12
+
+
 def test_similar_texts_misses_no_pair_of_any_length(spark):
     chance = random.Random(4)
 

@@ -16,7 +16,8 @@ from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize, materialize_measured
 
-_LEVELS_PER_ITERATION = 4
+_STEPS_PER_ITERATION = 4
+_DEEP_FROM_HOPS = 16
 _MAX_SHORTCUTS_PER_EDGE = 16
 
 
@@ -63,35 +64,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all `sources` (column `node`) at once: (node, hops, source).
-
-    A node keeps only its nearest source, the least if several tie, so no level is larger than the graph.
-    Several levels are searched per iteration, which saves most of the writes.
-    """
-    hops = F.col("hops")
-    links = edges.withColumnRenamed("src", "node")
-
-    def nearest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("node").agg(F.min(F.struct(hops, "source")).alias("best")).select("node", "best.*")
-
-    def next_level(level: DataFrame) -> DataFrame:
-        stepped = lookup(links, level, ["node"], "inner")
-        return nearest(stepped.select(F.col("dst").alias("node"), (hops + 1).alias("hops"), "source"))
-
-    reached = sources.withColumns({"hops": F.lit(0), "source": F.col("node")})
-    depth, has_frontier = 0, True
-    while has_frontier:
-        levels = [reached.where(hops == depth)]
-        for _ in range(_LEVELS_PER_ITERATION):
-            levels.append(next_level(levels[-1]))
-        depth += _LEVELS_PER_ITERATION
-        found = nearest(union_all([reached, *levels[1:]]))
-        reached, measured = materialize_measured(found, frontier=F.count_if(hops == depth))
-        has_frontier = measured["frontier"] > 0
-    return reached
-
-
 def fewest_hops(paths: DataFrame) -> DataFrame:
     """The shortest of the paths between each two nodes."""
     return paths.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
@@ -104,6 +76,51 @@ def extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
     return joined.select("src", "dst", (F.col("hops_to_via") + F.col("hops")).alias("hops"))
 
 
+def _doubled(shortcuts: DataFrame, stride: int, limit: int) -> DataFrame | None:
+    """From paths of up to `stride` links, those of up to twice as many; None if that adds over `limit` paths."""
+    longest = shortcuts.where(F.col("hops") == stride)
+    arrivals = longest.groupBy(F.col("dst").alias("via")).agg(F.count("*").cast("double").alias("arrivals"))
+    departures = shortcuts.groupBy(F.col("src").alias("via")).agg(F.count("*").alias("departures"))
+    [added] = arrivals.join(departures, "via").agg(F.sum(F.col("arrivals") * F.col("departures"))).first()
+    if not added or added > limit:
+        return None
+    return materialize(fewest_hops(shortcuts.unionByName(extend_paths(longest, shortcuts))))
+
+
+def _nearest(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(F.min(F.struct("hops", "source")).alias("best")).select("node", "best.*")
+
+
+def _step(frontier: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """The nodes that `shortcuts` lead to from `frontier`, each with its nearest source that way."""
+    onward = lookup(shortcuts, frontier.withColumnsRenamed({"node": "src", "hops": "depth"}), ["src"], "inner")
+    return _nearest(onward.withColumns({"node": F.col("dst"), "hops": F.col("depth") + F.col("hops")}))
+
+
+def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
+    """Breadth-first search from all `sources` (column `node`) at once: (node, hops, source).
+
+    A node keeps only its nearest source, the least if several tie, so no level is larger than the graph.
+    Several steps are taken per iteration, which saves most of the writes. A search that turns out to be deep
+    doubles the length of its steps, for as long as the shortcuts through the unreached nodes stay few.
+    """
+    hops = F.col("hops")
+    reached = sources.withColumns({"hops": F.lit(0), "source": F.col("node")})
+    shortcuts, stride, depth = edges.withColumn("hops", F.lit(1)), 1, 0
+    while True:
+        levels = [reached]
+        for _ in range(_STEPS_PER_ITERATION):
+            levels.append(_step(levels[-1].where(hops == depth), shortcuts))
+            depth += stride
+        reached, measured = materialize_measured(_nearest(union_all(levels)), frontier=F.count_if(hops == depth))
+        if not measured["frontier"]:
+            return reached
+        if depth >= _DEEP_FROM_HOPS:
+            ahead = lookup(shortcuts, reached.select(F.col("node").alias("dst")), ["dst"], "left_anti")
+            if (longer := _doubled(ahead, stride, _MAX_SHORTCUTS_PER_EDGE * edges.count())) is not None:
+                shortcuts, stride = longer, 2 * stride
+
+
 def shortest_paths(edges: DataFrame, not_through: Sequence = ()) -> DataFrame:
     """The fewest links from each node to every other node that it reaches: (src, dst, hops).
 
