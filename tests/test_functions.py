@@ -7,13 +7,13 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, records
+from tests.support import frame, raw, records
 from trustgauge.functions import json_text, text, times
 from trustgauge.functions.columns import constant
 from trustgauge.functions.scores import score_band
 from trustgauge.functions.sql_text import quote_text
 from trustgauge.runtime import session_settings
-from trustgauge.sources.payloads import Field
+from trustgauge.sources.payloads import Field, Layout
 
 TYPE_NAMES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 
@@ -60,7 +60,8 @@ def test_validity_agrees_with_a_strict_parser(evaluate):
     assert evaluate(json_text.object_members(json_text.skeleton("x")).isNotNull(), documents) == is_object
 
 
-def test_fields_are_read_as_text(evaluate):
+@pytest.mark.usefixtures("evaluate")
+def test_fields_are_read_as_text(spark):
     cases = {
         '{"a": "", "b": "second"}': "",
         '{"a": null, "b": "second"}': "second",
@@ -71,8 +72,8 @@ def test_fields_are_read_as_text(evaluate):
         '{"a": 1}, {"a": 2}]': None,
         None: None,
     }
-    first = Field("a", "b").read(json_text.object_fields("x", "ab"))
-    assert evaluate(first, cases) == list(cases.values())
+    extracted = Layout(first=Field("a", "b")).extract(frame(spark, map(raw, cases)), "first")
+    assert [row.first for row in extracted.collect()] == list(cases.values())
 
 
 def test_elements_keep_their_json_type(evaluate):

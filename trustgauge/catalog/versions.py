@@ -18,8 +18,8 @@ def asset_history(assets: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*CATALOG_FACTS)).alias("facts"))
     )
     compared = along_timeline(instants, ["dataset_name"], "valid_from", {"before": previous_value("facts")})
-    changes = compared.where(~F.equal_null("facts", "before")).drop("before")
-    bounds = {"version_no": running_total(F.lit(1)), "valid_to": next_value("valid_from")}
+    changes = compared.where(~F.equal_null("facts", "before")).drop("before").withColumn("versions", F.lit(1))
+    bounds = {"version_no": running_total("versions"), "valid_to": next_value("valid_from")}
     return along_timeline(changes, ["dataset_name"], "valid_from", bounds).select(
         "dataset_name", F.col("version_no").cast("int"), "valid_from", "valid_to", "facts.*"
     )

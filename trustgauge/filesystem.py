@@ -36,6 +36,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def last_name(self, pattern: str = "*") -> str | None:
+        """The greatest name that matches a glob, if any. Unlike `names`, it brings only that one from the JVM."""
+        found = self._files.globStatus(self._new_path(self._path, pattern))
+        return found[-1].getPath().getName() if found else None
+
     def mark(self, name: str) -> None:
         """Create an empty marker file, which appears whole or not at all."""
         self._files.create(self._new_path(self._path, name), True).close()

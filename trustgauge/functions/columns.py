@@ -3,12 +3,30 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
+from functools import lru_cache, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the expression that a function builds from plain arguments, per Spark context.
+
+    Every operator in an expression is a call into the JVM, and a stream rebuilds its plan for each batch.
+    """
+    remembered = lru_cache(lambda _context, *arguments: build(*arguments))
+
+    @wraps(build)
+    def reuse(*arguments: Hashable) -> Built:
+        return remembered(SparkContext.getOrCreate(), *arguments)
+
+    return reuse
 
 
 def as_column(value: ColumnOrName) -> Column:

@@ -56,7 +56,7 @@ class CompactedLogs:
         if target_file_bytes < 1:
             raise ValueError("the target file size must be positive")
         root = Folder(self.spark, self.location)
-        generation = f"{max(map(int, (root / 'generations').names()), default=0) + 1:06d}"
+        generation = f"{int((root / 'generations').last_name() or 0) + 1:06d}"
 
         rows = feeds.stacked().withColumn("ingest_date", utc_date("ingested_at"))
         days, measured = materialize_measured(_plan_files(rows, target_file_bytes), files=F.sum("files"))
@@ -70,10 +70,10 @@ class CompactedLogs:
 
     def read(self) -> DataFrame:
         """The newest checked generation: (ingested_at, payload, feed, ingest_date)."""
-        checked = Folder(self.spark, f"{self.location}/checked").names()
+        checked = Folder(self.spark, f"{self.location}/checked").last_name()
         if not checked:
             raise FileNotFoundError(f"no compacted logs at {self.location}")
-        return self._read_generation(checked[-1])
+        return self._read_generation(checked)
 
     def feeds(self) -> Feeds:
         """The newest checked generation in the shape that the scorecard reads."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import computed_once, let
+from trustgauge.functions.columns import built_once, computed_once, let
 from trustgauge.functions.json_text import array_elements, array_fields, elements_as_json, json_type
 from trustgauge.operators.joins import lookup
 from trustgauge.sources.payloads import Field, Layout
@@ -51,29 +51,40 @@ def _as_object(element: Column) -> Column:
     )
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """Each distinct response of the three feeds with its `failure`, if any, and its `records` as JSON.
-
-    The SDK client turns whatever isn't an object into {"value": text}. The others pass stray elements on
-    as they are and ignore scalar bodies. An object without a list is one record. A failed response has none.
-    """
-    status, body_type, from_sdk = F.col("status_code"), F.col("body_type"), F.col("client") == "sdk"
-    failure = (
+@built_once
+def _failure() -> Column:
+    """Why a response can't be used; null if it can."""
+    status = F.col("status_code")
+    return (
         F.when(status.isNull(), "no reply")
         .when(status >= _FIRST_ERROR_STATUS, F.format_string("HTTP status %d", status))
-        .when(body_type.isNull(), "the body is not valid JSON")
+        .when(F.col("body_type").isNull(), "the body is not valid JSON")
     )
-    has_records = failure.isNull() & (body_type.isin("object", "array") | (from_sdk & (body_type != "null")))
+
+
+@built_once
+def _records() -> Column:
+    """A response's records as JSON. An object without a list is one record, and a failed response has none.
+
+    The SDK client turns whatever isn't an object into {"value": text}. The others pass stray elements on
+    as they are and ignore scalar bodies.
+    """
+    body_type, from_sdk = F.col("body_type"), F.col("client") == "sdk"
+    has_records = _failure().isNull() & (body_type.isin("object", "array") | (from_sdk & (body_type != "null")))
     listed = F.transform(
         elements_as_json("body", _listed), lambda element: F.when(from_sdk, _as_object(element)).otherwise(element)
     )
-    records = F.when(has_records, F.coalesce(listed, F.array("body"))).otherwise(F.array())
+    return F.when(has_records, F.coalesce(listed, F.array("body"))).otherwise(F.array())
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Each distinct response of the three feeds with its `failure`, if any, and its `records`."""
     return (
         responses.where(F.col("feed").isin(*Feeds._fields))
         .select(*_RESPONSE_COLUMNS, "client", "status_code", "body")
         .distinct()
         .withColumn("body_type", computed_once(json_type("body")))
-        .select(*_RESPONSE_COLUMNS, failure.alias("failure"), records.alias("records"))
+        .select(*_RESPONSE_COLUMNS, _failure().alias("failure"), _records().alias("records"))
     )
 
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import computed_once, is_true, let
-from trustgauge.functions.json_text import is_truthy, object_fields, record_json
+from trustgauge.functions.columns import built_once, computed_once, is_true, let
+from trustgauge.functions.json_text import is_truthy, record_json
 from trustgauge.functions.text import keyword, null_if_empty
 from trustgauge.ingest.responses import single_records
 from trustgauge.operators.groups import union_all
-from trustgauge.sources.payloads import CATALOG_FACTS, FEED_LAYOUTS
+from trustgauge.sources.payloads import CATALOG_FACTS, FEED_LAYOUTS, with_record
 from trustgauge.sources.tables import Feeds
 
 # The keys that name a record's dataset in the seed, in order of preference.
@@ -28,10 +28,12 @@ NAME_KEYS = {
 SEED_COLUMNS = ("ingest_id", "dataset_name", "monitor_count", "alert_count", *CATALOG_FACTS)
 
 
+@built_once
 def _truthy(key: str) -> Column:
     return is_truthy("payload", F.col("record"), key)
 
 
+@built_once
 def _seed_name(feed: str) -> Column:
     """The record's name in the seed; null if it has none or nothing remains of it."""
     first_truthy = F.coalesce(*[F.when(_truthy(key), F.col("record")[key]) for key in NAME_KEYS[feed]])
@@ -56,8 +58,7 @@ def quality_seed(parsed: DataFrame) -> DataFrame:
     )
     last_listing = F.max("listing")
     return (
-        single_records(parsed)
-        .withColumn("record", computed_once(object_fields("payload", keys)))
+        with_record(single_records(parsed), keys)
         .withColumn("dataset_name", computed_once(name))
         .where(F.col("dataset_name").isNotNull())
         .withColumn("listing", F.when(feed == "assets", listing))
@@ -84,10 +85,9 @@ def naming_differences(feeds: Feeds) -> DataFrame:
 
     def both_names(feed: str, log: DataFrame) -> DataFrame:
         view_name = FEED_LAYOUTS[feed].fields["dataset_name"]
-        parsed = log.withColumn("record", computed_once(object_fields("payload", [*view_name.keys, *NAME_KEYS[feed]])))
-        return parsed.select(
+        return with_record(log, [*view_name.keys, *NAME_KEYS[feed]]).select(
             F.lit(feed).alias("feed"),
-            view_name.read(F.col("record")).alias("view_name"),
+            view_name.value().alias("view_name"),
             computed_once(_seed_name(feed)).alias("seed_name"),
         )
 

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import constant, let, or_zero
+from trustgauge.functions.columns import computed_once, constant, let, or_zero
+from trustgauge.functions.text import parse_decimal
 from trustgauge.functions.times import MICROSECOND, shifted
 from trustgauge.maturity.checklist import Check, checks_array
 from trustgauge.maturity.scoring import status_score
@@ -36,9 +37,9 @@ def stated_share(column: str) -> Column:
 
     def number(group: int) -> Column:
         word = F.lower(F.regexp_extract(column, _RATIO, group))
-        return F.coalesce(word.try_cast("double"), spelled[word])
+        return F.coalesce(parse_decimal(word), spelled[word])
 
-    percent = F.regexp_extract(column, _PERCENT, 1).try_cast("double") / 100
+    percent = parse_decimal(F.regexp_extract(column, _PERCENT, 1)) / 100
     return let(F.coalesce(F.try_divide(number(1), number(2)), percent), lambda share: F.when(share <= 1, share))
 
 
@@ -48,7 +49,7 @@ def _found_shares(evidence_requests: DataFrame) -> DataFrame:
     findings = (
         accepted_requests(evidence_requests)
         .select("env", "updated_at", "updated_by", F.inline("records"))
-        .withColumn("share", F.coalesce(stated_share("notes"), by_status))
+        .withColumn("share", computed_once(F.coalesce(stated_share("notes"), by_status)))
         .dropna(subset="share")
     )
     # A mean of decimals doesn't depend on the order of the rows.

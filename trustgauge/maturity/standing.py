@@ -97,13 +97,10 @@ def failure_spells(statuses: DataFrame) -> DataFrame:
     """
     timeline, status = ["env", "check_id"], F.col("status")
     instants = statuses.groupBy(*timeline, "updated_at").agg(F.max(status).alias("status"))
-    failures = along_timeline(
-        instants.where(status.isin("Pass", "Fail")),
-        timeline,
-        "updated_at",
-        {"closed_at": next_value(F.when(status == "Pass", F.col("updated_at")))},
-        keep=status == "Fail",
-    )
+    passed_at = F.when(status == "Pass", F.col("updated_at"))
+    turns = instants.where(status.isin("Pass", "Fail")).withColumn("passed_at", passed_at)
+    next_pass = {"closed_at": next_value("passed_at")}
+    failures = along_timeline(turns, timeline, "updated_at", next_pass, keep=status == "Fail")
     return (
         failures.groupBy(*timeline, "closed_at")
         .agg(F.min("updated_at").alias("opened_at"), F.count("*").alias("fail_count"))

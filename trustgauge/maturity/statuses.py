@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import computed_once, constant, is_true
+from trustgauge.functions.columns import built_once, computed_once, constant, is_true
 from trustgauge.functions.json_text import elements_as_json, json_type, object_fields
 from trustgauge.functions.text import is_blank, keyword, normalize_status, null_if_empty, or_default, strip
 from trustgauge.maturity.checklist import Check
@@ -102,10 +102,15 @@ def evidence_statuses(parsed_requests: DataFrame, checks: Sequence[Check]) -> St
     return StatusRows(rows, rejected_requests(parsed_requests))
 
 
+@built_once
+def _overrides() -> Column:
+    """The records in status_json, with null for any element that is no object; null if it isn't an array."""
+    items = F.transform(elements_as_json("status_json"), lambda item: object_fields(item, STATUS_FIELDS))
+    return F.when(is_blank("status_json"), F.array()).when(json_type("status_json") == "array", items)
+
+
 def evaluation_requests(requests: DataFrame) -> DataFrame:
     """Each evaluate request with its run's parameters and its `overrides`, or the `problem` with them."""
-    items = F.transform(elements_as_json("status_json"), lambda item: object_fields(item, STATUS_FIELDS))
-    overrides = F.when(is_blank("status_json"), F.array()).when(json_type("status_json") == "array", items)
     problem = (
         F.when(F.col("overrides").isNull(), "status_json is not a valid JSON array")
         .when(F.exists("overrides", F.isnull), "an override is not an object")
@@ -117,7 +122,7 @@ def evaluation_requests(requests: DataFrame) -> DataFrame:
         "env",
         or_default("run_id", "manual").alias("run_id"),
         null_if_empty("commit_sha").alias("commit_sha"),
-        computed_once(overrides).alias("overrides"),
+        computed_once(_overrides()).alias("overrides"),
     )
     return parsed.withColumn("problem", problem)
 

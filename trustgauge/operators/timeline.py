@@ -8,14 +8,13 @@ spans the whole key, so that window's size is set by the calendar and not by the
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import ColumnOrName, as_column
+from trustgauge.functions.columns import built_once
 from trustgauge.functions.times import time_slot
 from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
@@ -23,49 +22,52 @@ from trustgauge.operators.joins import lookup
 SLOT_WIDTH = timedelta(minutes=10)
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Measure:
-    """A value that accumulates along a timeline. Build one with the four functions below."""
+    """How a column accumulates along a timeline. Build one with the four functions below."""
 
-    value: Column
+    column: str
     adds_up: bool = False
     backwards: bool = False
     includes_own_row: bool = True
 
-    def of_slot(self, value: Column, time: Column) -> Column:
-        """The aggregate that a whole slot passes on to the slots that follow it."""
-        if self.adds_up:
-            return F.sum(value)
-        return (F.min_by if self.backwards else F.max_by)(value, F.when(value.isNotNull(), time))
 
-    def over(self, value: Column, window: WindowSpec) -> Column:
-        return (F.sum(value) if self.adds_up else F.last(value, ignorenulls=True)).over(window)
-
-
-def latest_value(value: ColumnOrName) -> Measure:
+def latest_value(column: str) -> Measure:
     """The last non-null value up to and including the row."""
-    return Measure(as_column(value))
+    return Measure(column)
 
 
-def previous_value(value: ColumnOrName) -> Measure:
+def previous_value(column: str) -> Measure:
     """The last non-null value before the row."""
-    return Measure(as_column(value), includes_own_row=False)
+    return Measure(column, includes_own_row=False)
 
 
-def next_value(value: ColumnOrName) -> Measure:
+def next_value(column: str) -> Measure:
     """The first non-null value after the row."""
-    return Measure(as_column(value), backwards=True, includes_own_row=False)
+    return Measure(column, backwards=True, includes_own_row=False)
 
 
-def running_total(value: ColumnOrName) -> Measure:
+def running_total(column: str) -> Measure:
     """The sum up to and including the row."""
-    return Measure(as_column(value), adds_up=True)
+    return Measure(column, adds_up=True)
+
+
+@built_once
+def _of_slot(name: str, measure: Measure, time: str) -> Column:
+    """The aggregate of the column `name` that a whole slot passes on to the slots that follow it."""
+    if measure.adds_up:
+        return F.sum(name).alias(name)
+    pick = F.min_by if measure.backwards else F.max_by
+    return pick(name, F.when(F.col(name).isNotNull(), F.col(time))).alias(name)
 
 
-def _rows_so_far(keys: tuple[str, ...], order: str, backwards: bool, includes_own_row: bool) -> WindowSpec:
-    direction = F.desc_nulls_first if backwards else F.asc_nulls_first
+@built_once
+def _accumulated(name: str, measure: Measure, order: str, *keys: str) -> Column:
+    """The column `name`, accumulated in `order` over the rows with the same `keys`."""
+    direction = F.desc_nulls_first if measure.backwards else F.asc_nulls_first
     ordered = Window.partitionBy(*keys).orderBy(direction(order))
-    return ordered.rowsBetween(Window.unboundedPreceding, 0 if includes_own_row else -1)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, 0 if measure.includes_own_row else -1)
+    return (F.sum(name) if measure.adds_up else F.last(name, ignorenulls=True)).over(so_far)
 
 
 def along_timeline(
@@ -80,22 +82,23 @@ def along_timeline(
 
     `rows` must have at most one row per key and instant, and no null `time`.
     """
-    window, moment = cache(_rows_so_far), F.col(time)
-    inputs, per_slot, from_earlier_slots, within_slot = [], [], {}, {}
-    for name, measure in measures.items():
-        value = F.col(name)
-        inputs.append(measure.value.alias(name))
-        per_slot.append(measure.of_slot(value, moment).alias(name))
-        from_earlier_slots[name] = measure.over(value, window(tuple(keys), "_slot", measure.backwards, False))
-        own_slot = window((*keys, "_slot"), time, measure.backwards, measure.includes_own_row)
-        within_slot[name] = measure.over(value, own_slot)
-
     # With the measures last, both uses of these rows have the same plan, and Spark computes it only once.
-    others = [column for column in rows.columns if column not in measures]
-    slotted = rows.select(*others, time_slot(moment, slot_width).alias("_slot"), F.lit(keep).alias("_keep"), *inputs)
-    slots = slotted.groupBy(*keys, "_slot").agg(F.bool_or("_keep").alias("_wanted"), *per_slot)
+    slotted = rows.select(
+        *[column for column in rows.columns if column not in measures],
+        time_slot(time, slot_width).alias("_slot"),
+        F.lit(keep).alias("_keep"),
+        *[F.col(measure.column).alias(name) for name, measure in measures.items()],
+    )
+    slots = slotted.groupBy(*keys, "_slot").agg(
+        F.bool_or("_keep").alias("_wanted"), *[_of_slot(name, measure, time) for name, measure in measures.items()]
+    )
+    from_other_slots = {
+        name: _accumulated(name, replace(measure, includes_own_row=False), "_slot", *keys)
+        for name, measure in measures.items()
+    }
     # These rows have no time, so each sorts to the front of its slot in either direction.
-    carried_in = slots.withColumns(from_earlier_slots).where("_wanted")
+    carried_in = slots.withColumns(from_other_slots).where("_wanted")
+    within_slot = {name: _accumulated(name, measure, time, *keys, "_slot") for name, measure in measures.items()}
     return union_all([slotted, carried_in]).withColumns(within_slot).where("_keep").drop("_slot", "_keep", "_wanted")
 
 

@@ -8,6 +8,8 @@ from datetime import timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import built_once
+
 ALERT_WINDOW = timedelta(days=7)
 TOLERATED_ALERTS = 3
 
@@ -27,6 +29,7 @@ class Metric:
         # The line break ends any comment at the end of the formula.
         return F.expr(f"CAST(({self.formula or 'NULL'}\n) AS DOUBLE)")
 
+    @built_once
     def as_row(self) -> Column:
         """A struct of metric_id, metric_name, weight and metric_score."""
         return F.struct(
@@ -61,6 +64,7 @@ BUILT_IN_METRICS = (MONITOR_COVERAGE, ALERT_HEALTH, ENDORSEMENT, OWNERSHIP, LINE
 BUILT_IN_WEIGHT = sum(metric.weight for metric in BUILT_IN_METRICS)
 
 
+@built_once
 def built_in_score() -> Column:
     """A dataset's weighted score straight from its row, for plans that don't need a row per metric."""
     return sum(metric.score() * metric.weight for metric in BUILT_IN_METRICS) / BUILT_IN_WEIGHT

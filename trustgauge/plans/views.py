@@ -37,7 +37,7 @@ def _flag(value: str) -> str:
 
 
 def _field(field: Field) -> str:
-    """`Field.read` in SQL."""
+    """`Field.value` in SQL."""
     value = f"coalesce({', '.join(quote_name('record', key) for key in field.keys)})"
     is_decimal = f"{value} RLIKE {quote_text(text.PADDED_DECIMAL_PATTERN)}"
     return {

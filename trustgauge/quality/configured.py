@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from trustgauge.functions.columns import built_once
 from trustgauge.functions.scores import score_band, weighted_mean
 from trustgauge.functions.text import DECIMAL_PATTERN
 from trustgauge.plans.marts import DATASET_KEY, with_score
@@ -78,6 +79,7 @@ def _holds(threshold: str | None, score: Column) -> Column:
     return _COMPARISONS[readable[1]](score, float(readable[2])) if readable else F.lit(False)
 
 
+@built_once
 def _banded_row(metric: Metric) -> Column:
     green, yellow = (_holds(limit, metric.score()) for limit in (metric.threshold_green, metric.threshold_yellow))
     return metric.as_row().withField("metric_status", F.when(green, "Green").when(yellow, "Yellow").otherwise("Red"))

@@ -13,7 +13,7 @@ from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 from trustgauge.plans.marts import DATASET_KEY, is_recent
 from trustgauge.plans.staging import stage_critical_datasets
-from trustgauge.runtime import materialize
+from trustgauge.runtime import checkpoint, materialize
 from trustgauge.sources.payloads import INVENTORY, named_rows
 from trustgauge.sources.tables import Feeds
 
@@ -25,7 +25,7 @@ def _filled(column: str) -> Column:
 def inventory_problems(inventory: DataFrame) -> DataFrame:
     """Entries with a missing field, an id that is used twice, or a name that several ids claim."""
     entry = ["dataset_id", "dataset_name"]
-    entries = (
+    entries = checkpoint(
         INVENTORY.extract(inventory, *DATASET_KEY)
         .groupBy(*entry)
         .agg(F.count("*").alias("copies"), F.count_if(~_filled("domain_name")).alias("missing_domain"))

@@ -15,6 +15,8 @@ from trustgauge.operators.joins import lookup
 from trustgauge.sinks.table import align_to_schema
 from trustgauge.sources.tables import empty_table
 
+_VERSION_DIGITS = 12
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -58,24 +60,29 @@ class KeyedTable:
         markers = (marker.split("-", 1) for marker in self._markers().names())
         return {unquote(batch): int(version) for version, batch in markers}
 
+    def _version(self, batch: str | int | None = None) -> int:
+        """The version that a batch wrote, or without one the newest version; 0 if there is none."""
+        name = "*" if batch is None else quote(str(batch), safe="")
+        marker = self._markers().last_name(f"{'?' * _VERSION_DIGITS}-{name}")
+        return int(marker[:_VERSION_DIGITS]) if marker else 0
+
     def read(self) -> DataFrame:
-        newest = max(self.applied_batches().values(), default=0)
+        newest = self._version()
         return self._combined(newest - newest % self.snapshot_every, newest)
 
     def changes(self, batch: str | int) -> DataFrame:
         """The rows that an applied batch wrote."""
-        return self.spark.read.schema(self.schema).parquet(self._path("changes", self.applied_batches()[str(batch)]))
+        return self.spark.read.schema(self.schema).parquet(self._path("changes", self._version(batch)))
 
     def upsert(self, rows: DataFrame, batch: str | int) -> bool:
         """Insert or replace `rows`, one per key. A batch that is already applied is skipped, giving False."""
-        applied = self.applied_batches()
-        if str(batch) in applied:
+        if self._version(batch):
             return False
-        version = max(applied.values(), default=0) + 1
+        version = self._version() + 1
         changed = align_to_schema(rows, StructType.fromDDL(self.schema))
         changed.write.mode("overwrite").parquet(self._path("changes", version))
         if version % self.snapshot_every == 0:
             current = self._combined(version - self.snapshot_every, version)
             current.write.mode("overwrite").parquet(self._path("snapshots", version))
-        self._markers().mark(f"{version:012d}-{quote(str(batch), safe='')}")
+        self._markers().mark(f"{version:0{_VERSION_DIGITS}d}-{quote(str(batch), safe='')}")
         return True

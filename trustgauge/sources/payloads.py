@@ -5,12 +5,12 @@ The services have changed their key names over time, so most fields have several
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import computed_once
+from trustgauge.functions.columns import built_once, computed_once
 from trustgauge.functions.json_text import object_fields
 from trustgauge.functions.text import normalize_name, parse_decimal, parse_flag, parse_flag_or_false
 from trustgauge.functions.times import parse_utc_second
@@ -18,6 +18,16 @@ from trustgauge.operators.groups import union_all
 from trustgauge.sources.tables import Feeds
 
 
+@built_once
+def _parser(*keys: str) -> Column:
+    return computed_once(object_fields("payload", keys))
+
+
+def with_record(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Parse `payload` into `record`, a struct of some keys as text. It is null unless the payload is an object."""
+    return rows.withColumn("record", _parser(*keys))
+
+
 class Field:
     """The first non-null of some top-level keys as text, passed through `convert` if there is one."""
 
@@ -25,8 +35,10 @@ class Field:
         self.keys = keys
         self.convert = convert
 
-    def read(self, record: Column) -> Column:
-        text = F.coalesce(*[record[key] for key in self.keys])
+    @built_once
+    def value(self) -> Column:
+        """The field of a row that has its `record`."""
+        text = F.coalesce(*[F.col("record")[key] for key in self.keys])
         return self.convert(text) if self.convert else text
 
 
@@ -40,10 +52,8 @@ class Layout:
         return [key for name in names for key in self.fields[name].keys]
 
     def extract(self, rows: DataFrame, *names: str) -> DataFrame:
-        """Add the named fields in one parse, and `record`, which is null unless the payload is an object."""
-        parsed = rows.withColumn("record", computed_once(object_fields("payload", self.keys_of(*names))))
-        record = F.col("record")
-        return parsed.withColumns({name: self.fields[name].read(record) for name in names})
+        """Add the named fields, and the `record` that they are read from, in one parse."""
+        return with_record(rows, self.keys_of(*names)).withColumns({name: self.fields[name].value() for name in names})
 
 
 _OBSERVED_DATASET = Field("dataset_name", "dataset", "table_name", "table", convert=normalize_name)
