@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from unittest.mock import patch
 
 import pytest
@@ -57,7 +58,8 @@ def test_equal_scores_share_a_rank(spark):
     assert mapping(ranked, "score", "place") == {9: 1, 5: 2, 1: 4}
 
 
-def test_running_values_equal_those_of_plain_windows(spark):
+@pytest.mark.parametrize("slot_width", [timedelta(seconds=1), timedelta(minutes=10), None])
+def test_running_values_equal_those_of_plain_windows(spark, slot_width):
     chance = random.Random(1)
     events = [
         {"key": key, "at": ago(seconds=second), "value": chance.choice([None, None, chance.randrange(9)])}
@@ -79,14 +81,16 @@ def test_running_values_equal_those_of_plain_windows(spark):
         f"first(value, true) {over} 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS coming",
         f"sum(value) {over} UNBOUNDED PRECEDING AND CURRENT ROW) AS total",
     )
-    assert_same_rows(timeline.along_timeline(rows, ["key"], "at", measures), plain)
+    assert_same_rows(timeline.along_timeline(rows, ["key"], "at", measures, slot_width=slot_width), plain)
 
 
-def test_as_of_join_equals_a_search_of_the_whole_history(spark):
+@pytest.mark.parametrize("minutes_apart", [7, 700], ids=["within a slot", "across many slots"])
+def test_as_of_join_equals_a_search_of_the_whole_history(spark, minutes_apart):
     chance = random.Random(2)
 
     def events(count, keys):
-        return [{"key": chance.choice(keys), "at": ago(minutes=7 * chance.randrange(60))} for _ in range(count)]
+        instants = [ago(minutes=minutes_apart * chance.randrange(60)) for _ in range(count)]
+        return [{"key": chance.choice(keys), "at": at} for at in instants]
 
     asked = events(400, "aaabcd")
     history = [{**event, "value": chance.randrange(100)} for event in events(60, "aaaaabc*")]

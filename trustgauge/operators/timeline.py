@@ -18,8 +18,10 @@ from trustgauge.functions.columns import built_once
 from trustgauge.functions.times import time_slot
 from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
+from trustgauge.runtime import shuffle_partitions
 
-SLOT_WIDTH = timedelta(minutes=10)
+# This much of one key's timeline has a slot for every shuffle partition, so wider clusters get shorter slots.
+SPREAD_SPAN = timedelta(days=7)
 
 
 @dataclass(frozen=True)
@@ -76,12 +78,13 @@ def along_timeline(
     time: str,
     measures: Mapping[str, Measure],
     keep: Column | bool = True,
-    slot_width: timedelta = SLOT_WIDTH,
+    slot_width: timedelta | None = None,
 ) -> DataFrame:
     """Add or replace one column per measure, and return the rows for which `keep` holds.
 
     `rows` must have at most one row per key and instant, and no null `time`.
     """
+    slot_width = slot_width or SPREAD_SPAN / shuffle_partitions(rows.sparkSession)
     # With the measures last, both uses of these rows have the same plan, and Spark computes it only once.
     slotted = rows.select(
         *[column for column in rows.columns if column not in measures],
