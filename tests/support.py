@@ -163,7 +163,11 @@ def stop_at(monkeypatch, owner, method, call=1):
     monkeypatch.setattr(owner, method, interrupted)
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows):
     """Run a DataFrame and give the plan that was executed."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return physical_plan(rows).partition("== Initial Plan ==")[0]

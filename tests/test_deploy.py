@@ -28,7 +28,7 @@ from trustgauge.plans.views import publish_views
 from trustgauge.quality import deploy, queries
 from trustgauge.sinks.table import Table
 from trustgauge.sinks.warehouse import LAYERS, SCORECARD_TABLES, Warehouse
-from trustgauge.sources.files import parse_definition_files
+from trustgauge.sources.files import parse_definition_files, read_files
 from trustgauge.sources.tables import FEED_TABLES, read_table
 
 
@@ -74,6 +74,13 @@ def test_what_each_definition_file_gives(spark):
     assert found == [case[2] for case in cases]
 
 
+def test_a_file_of_no_length_is_read_like_any_other(spark, tmp_path):
+    for name, text in {"cut off.json": "", "blank.yml": "", "é 100%.JSON": '\ufeff{"datasets": [{}]}'}.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    parsed = parse_definition_files(read_files(spark, "datasets", [str(tmp_path)])).select("problem", "payloads")
+    assert_same_rows(parsed.collect(), [("not valid json", []), (None, []), (None, ["{}"])])
+
+
 def test_views_follow_the_logs_and_a_deploy_replaces_all_definitions(spark, tmp_path):
     warehouse = new_warehouse(spark)
 

@@ -77,7 +77,7 @@ def test_the_sequence_appends_each_request_once_whichever_job_stops(spark, awkwa
             jobs.post_deploy(requests, files, store)
     verdicts = jobs.post_deploy(requests, files, store).results
     assert_same_rows(verdicts.drop("commit_sha", "details_json"), expected(awkward_tables, "post_deploy_scorecard"))
-    assert jobs.post_deploy(requests, files, store).results.isEmpty()
+    assert_same_rows(jobs.post_deploy(requests, files, store).results, verdicts)
 
     assert_same_rows(store.table("run_results").read(), verdicts)
     assert column(store.table("check_results").read(), "request_id") == sorted(column(verdicts, "request_id") * 10)

@@ -7,7 +7,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward_tables import AWKWARD_TABLES
-from tests.support import NOW, TICK, arrow_table, assert_same_rows, column, expected, payload, stop_at, write_tables
+from tests.support import (
+    NOW,
+    TICK,
+    ago,
+    arrow_table,
+    assert_same_rows,
+    column,
+    expected,
+    payload,
+    stop_at,
+    write_tables,
+)
 from trustgauge.sources.arrivals import read_stream, replay
 from trustgauge.sources.tables import FEED_TABLES, Feeds, read_table
 from trustgauge.streaming.alerts import AlertLifecycle, AlertMonitorMatches, AlertWindows
@@ -100,6 +111,16 @@ def test_an_alert_is_announced_once_if_the_job_stops_between_its_two_writes(spar
     assert column(job.new_alerts.read(), "alert_id") == ["1", "2"]
 
 
+@pytest.mark.parametrize("job_class, key", [(AlertWindows, "dataset_name"), (AlertLifecycle, "alert_id")])
+def test_a_limit_on_lateness_lets_go_only_what_is_older(spark, tmp_path, job_class, key):
+    job = job_class(spark, str(tmp_path / "store"))
+    for days_ago in ({"old but in time": 60, "new": 0}, {"late": 29, "too late": 50}):
+        deliver(tmp_path, "alert_payloads", [payload(ago(days=days), id=n, dataset=n) for n, days in days_ago.items()])
+        alerts = read_stream(spark, str(tmp_path / "alert_payloads"), "alert_payloads")
+        job.start(alerts, max_lateness="30 days").awaitTermination()
+    assert set(column(job.table.read(), key)) == {"old but in time", "new", "late"}
+
+
 def test_a_replay_delivers_the_whole_table_in_several_batches(spark, small_tables, tmp_path):
     sizes = Counter()
     writer = replay(spark, small_tables, "alert_payloads").writeStream.trigger(availableNow=True)

@@ -19,7 +19,7 @@ from trustgauge.sources.requests import accepted_requests, requests_for
 
 
 class Evaluation(NamedTuple):
-    """The summaries of the runs that were just scored, and the requests that were rejected."""
+    """The summary of every accepted request, whichever run stored it, and the requests that were rejected."""
 
     results: DataFrame
     rejected: DataFrame
@@ -52,6 +52,9 @@ def load_evidence(
 def _evaluate(requests: DataFrame, store: MaturityStore, checks: Sequence[Check]) -> Evaluation:
     journal = store.journal("evaluate", "check_statuses", "run_results", "check_results")
     parsed = checkpoint(statuses.evaluation_requests(journal.pending(requests)))
+    asked = requests_for(requests, "evaluate").select("env", "request_id")
+    stored_before = store.table("run_results").read().join(asked, asked.columns, "left_semi")
+
     overrides = statuses.override_statuses(parsed)
     scopes = parsed.select(F.explode(F.array("env", F.lit(None))).alias("env")).distinct()
     relevant = lookup(store.table("check_statuses").read(), scopes, ["env"], "left_semi")
@@ -61,7 +64,7 @@ def _evaluate(requests: DataFrame, store: MaturityStore, checks: Sequence[Check]
     journal.append(
         scored, check_statuses=overrides.rows, run_results=results, check_results=scoring.check_results(scored)
     )
-    return Evaluation(results, overrides.rejected)
+    return Evaluation(results.unionByName(stored_before), overrides.rejected)
 
 
 def evaluate(

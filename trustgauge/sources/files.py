@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,15 +16,23 @@ from trustgauge.functions.text import without_byte_order_mark
 DEFINITION_KINDS = ("metrics", "datasets")
 
 
+def _read_whole(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each file as (file_path, content). Spark's scan skips files of no length, so those come from its listing."""
+    scanned = spark.read.load(list(paths), format="binaryFile")
+    filled = scanned.select(F.input_file_name().alias("file_path"), F.col("content").cast("string"))
+    listed = spark.createDataFrame(pa.table({"file_path": pa.array(scanned.inputFiles(), pa.string())}))
+    return filled.unionByName(listed.join(filled, "file_path", "left_anti").withColumn("content", F.lit("")))
+
+
 def read_files(spark: SparkSession, kind: str, paths: Sequence[str]) -> DataFrame:
     """Files or folders of files in the shape of the source_files table. The extension gives the format."""
-    extension = F.lower(F.regexp_extract("path", r"\.([^./]+)\z", 1))
-    return spark.read.load(list(paths), format="binaryFile").select(
-        F.xxhash64("path").alias("file_id"),
+    extension = F.lower(F.regexp_extract("file_path", r"\.([^./]+)\z", 1))
+    return _read_whole(spark, paths).select(
+        F.xxhash64("file_path").alias("file_id"),
         F.lit(kind).alias("kind"),
         F.when(extension == "yml", "yaml").otherwise(extension).alias("file_format"),
-        F.col("path").alias("file_path"),
-        without_byte_order_mark(F.col("content").cast("string")).alias("file_text"),
+        "file_path",
+        without_byte_order_mark("content").alias("file_text"),
     )
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep the logs, scores and decisions current as rows arrive.
 
-None has a watermark: rows come days late and must still count. Every job can be stopped at any point and
-started again on the same location.
+None has a watermark unless it is asked for one: rows come days late and must still count. Every job can be
+stopped at any point and started again on the same location.
 """

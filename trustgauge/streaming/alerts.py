@@ -21,6 +21,11 @@ from trustgauge.streaming.job import BatchLog, StreamingJob
 MATCH_WINDOW = timedelta(days=7)
 
 
+def _within(alerts: DataFrame, max_lateness: str | None) -> DataFrame:
+    """With a limit such as '30 days', older state is let go and rows that come later than that no longer count."""
+    return alerts.withWatermark("ingested_at", max_lateness) if max_lateness else alerts
+
+
 class AlertWindows(StreamingJob):
     """Alert counts and the alert-health score per dataset, in seven-day windows from every UTC midnight."""
 
@@ -31,9 +36,9 @@ class AlertWindows(StreamingJob):
             metric_score DOUBLE"""
         return self._keyed_table("alert_windows", schema, "dataset_name", "window_start")
 
-    def start(self, alerts: DataFrame) -> StreamingQuery:
+    def start(self, alerts: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
         scored = (
-            named_and_dated(ALERT.extract(alerts, "dataset_name"))
+            named_and_dated(ALERT.extract(_within(alerts, max_lateness), "dataset_name"))
             .groupBy("dataset_name", F.window("ingested_at", f"{ALERT_WINDOW.days} days", "1 day"))
             .agg(F.count("*").alias("alert_count_7d"))
             .select(
@@ -65,9 +70,9 @@ class AlertLifecycle(StreamingJob):
     def new_alerts(self) -> BatchLog:
         return self._batch_log("new_alerts", "alert_id STRING, first_seen TIMESTAMP")
 
-    def start(self, alerts: DataFrame) -> StreamingQuery:
+    def start(self, alerts: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
         instants = (
-            ALERT.extract(alerts, "alert_id", "state")
+            ALERT.extract(_within(alerts, max_lateness), "alert_id", "state")
             .dropna(subset=["alert_id", "ingested_at"])
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("alert_id", "ingested_at")
