@@ -165,6 +165,12 @@ def test_connected_components(spark, edges):
         assert {other for other in labels if labels[other] == label} == distances(both_ways, node).keys()
 
 
+def test_a_star_becomes_one_component_in_one_iteration(spark):
+    with patch.object(graph, "materialize", wraps=graph.materialize) as iterations:
+        labels = graph.connected_components(edge_table(spark, star(-1, range(500), range(500, 1000))))
+    assert labels.groupBy("component").count().first()["count"] == 1001 and iterations.call_count == 1
+
+
 def test_shortest_paths(spark, edges):
     wanted = [
         {"src": source, "dst": target, "hops": hops}

@@ -31,6 +31,12 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, tmp_path):
     assert len(list(tmp_path.glob("t/*/*.parquet"))) < 21 + 8
 
 
+def test_a_mass_of_equal_rows_is_written_by_several_tasks(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "t"), SCHEMA, ("env",))
+    table.append(spark.range(0, 3000, 1, 24).selectExpr("7 AS id", "'hot' AS env"))
+    assert table.read().count() == 3000 and len(table.read().inputFiles()) >= 6
+
+
 def test_a_null_in_a_required_column_is_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"), SCHEMA)
     with pytest.raises(Exception, match="required column env"):

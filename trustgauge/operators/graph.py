@@ -25,15 +25,27 @@ def _without_self_links(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst"))
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the `component` that it merges into: itself or a neighbour, whichever hashes lowest."""
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the `component` that it merges into.
+
+    A node's choice is itself or a neighbour, whichever hashes lowest, and it goes where that one has chosen.
+    A node with a single neighbour always follows that neighbour, so a star of any size merges at once.
+    """
     each_end = F.explode(F.array("src", "dst"))
+    neighbour = F.when(F.col("near") != F.col("node"), F.col("near"))
+    only_neighbour = F.when(F.min(neighbour) == F.max(neighbour), F.min(neighbour))
     lowest = F.min(F.struct(F.xxhash64("near", F.lit(seed)), "near"))["near"]
-    neighbours = edges.withColumn("node", each_end).withColumn("near", each_end)
-    return neighbours.groupBy("node").agg(lowest.alias("component"))
+    choices = (
+        edges.withColumn("node", each_end)
+        .withColumn("near", each_end)
+        .groupBy("node")
+        .agg(lowest.alias("choice"), F.coalesce(only_neighbour, lowest).alias("guide"))
+    )
+    guides = choices.select("node", "choice").toDF("guide", "component")
+    return lookup(choices, guides, ["guide"]).select("node", "component")
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _remaining_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that are left between components once every node has merged into its own."""
     edges = _without_self_links(edges)
     for end in ("src", "dst"):
@@ -46,14 +58,14 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph: (node, component). A self-link declares a lone node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the
+    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges towards the
     neighbour that hashes lowest, under a new hash each time. The graph shrinks by a constant share per
     iteration whatever its shape. A component's label is one of its nodes.
     """
     merges: list[DataFrame] = []
     for iteration in count():
-        merges.append(materialize(_lowest_neighbours(edges, seed=iteration)))
-        edges, measured = materialize_measured(_contract(edges, merges[-1]), size=F.count("*"))
+        merges.append(materialize(_merge_targets(edges, seed=iteration)))
+        edges, measured = materialize_measured(_remaining_edges(edges, merges[-1]), size=F.count("*"))
         if not measured["size"]:
             break
 

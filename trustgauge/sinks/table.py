@@ -69,12 +69,13 @@ class Table:
         """A writer of `rows` in this table's types and layout.
 
         Partitioned rows are spread by range: a small partition becomes one file, and a large one is shared
-        by as many tasks as it needs.
+        by as many tasks as it needs. Equal rows are told apart by the task that they come from, which unlike
+        a random number stays the same when that task is retried.
         """
         aligned = align_to_schema(rows, self.fields)
         if self.partition_by:
-            width = shuffle_partitions(self.spark)
-            aligned = aligned.repartitionByRange(width, *self.partition_by, F.xxhash64(*self.fields.names))
+            spread = F.xxhash64(*self.fields.names, F.spark_partition_id())
+            aligned = aligned.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, spread)
         return aligned.write.partitionBy(*self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
