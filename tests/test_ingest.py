@@ -25,6 +25,7 @@ from trustgauge.ingest import queries
 from trustgauge.ingest.compaction import CompactedLogs
 from trustgauge.ingest.drift import key_profile
 from trustgauge.ingest.job import RawStore, ingest
+from trustgauge.ingest.responses import unwrap_responses
 from trustgauge.ingest.screening import ScreenedLogs
 from trustgauge.sources.tables import Feeds, read_feeds, read_table
 
@@ -59,6 +60,13 @@ def test_a_failed_ingest_is_reported_and_goes_through_once_repaired(spark, tmp_p
     assert report(tmp_path, "failed_ingests") == [failure]
 
 
+def test_strict_unwrapping_stops_at_a_failed_response(spark):
+    landed = frame(spark, [response(1, '[{"id": 1}]'), response(2, "<html>")], "api_responses")
+    assert_same_rows(unwrap_responses(landed.where("response_id = 1"), strict=True), unwrap_responses(landed))
+    with pytest.raises(Exception, match="response 2 failed: the body is not valid JSON"):
+        unwrap_responses(landed, strict=True).collect()
+
+
 def test_the_response_profile_is_written_as_json(spark, awkward_tables, tmp_path):
     queries.profile_responses(spark, awkward_tables, str(tmp_path))
     assert_same_rows(report(tmp_path, "response_profile"), expected(awkward_tables, "profile_responses"))

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from tests.support import NOW, ago, assert_same_rows, column, expected, feeds, final_plan, frame, mapping, payload
-from trustgauge.plans import marts
+from trustgauge.plans import marts, staging
 from trustgauge.plans import queries as plans
 from trustgauge.plans.metrics import BUILT_IN_METRICS
 from trustgauge.quality import configured, deploy, evidence, history
@@ -64,6 +64,16 @@ def test_the_report_time_defaults_to_the_clock(logs, inventory):
     assert abs(today.first().report_date - datetime.now(timezone.utc).date()) <= timedelta(days=1)
 
 
+@pytest.mark.parametrize(
+    "stage, key", [(staging.stage_assets, "has_lineage"), (staging.stage_critical_datasets, "is_active")]
+)
+def test_strict_staging_stops_at_a_junk_flag_but_not_at_an_absent_one(spark, stage, key):
+    readable = frame(spark, [payload(**{key: " Yes"}), payload(**{key: None}), payload()])
+    assert_same_rows(stage(readable, strict=True), stage(readable))
+    with pytest.raises(Exception, match="is not a flag"):
+        stage(frame(spark, [payload(**{key: "perhaps"})]), strict=True).collect()
+
+
 def test_each_table_is_scanned_and_parsed_once(spark, sample_tables):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(plans.domain_scores(spark, sample_tables))

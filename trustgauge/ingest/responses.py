@@ -105,9 +105,13 @@ def log_rows(parsed: DataFrame) -> Feeds:
     return Feeds.split(single_records(parsed).withColumnRenamed("fetched_at", "ingested_at"))
 
 
-def unwrap_responses(responses: DataFrame) -> DataFrame:
-    """Every record of every usable response, with its `id` and `value` fields beside the payload."""
-    records = _RECORD.extract(single_records(parse_responses(responses)), "record_id", "record_value")
+def unwrap_responses(responses: DataFrame, strict: bool = False) -> DataFrame:
+    """Every record with its `id` and `value` fields. A failed response is skipped, or if `strict` an error."""
+    parsed = parse_responses(responses)
+    if strict:
+        error = F.raise_error(F.format_string("response %d failed: %s", "response_id", "failure"))
+        parsed = parsed.withColumn("records", F.when(F.isnotnull("failure"), error).otherwise(F.col("records")))
+    records = _RECORD.extract(single_records(parsed), "record_id", "record_value")
     return records.select("response_id", "ordinal", "ingest_id", "feed", "record_id", "record_value", "payload")
 
 

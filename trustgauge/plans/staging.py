@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustgauge.functions.times import utc_date
-from trustgauge.sources.payloads import ALERT, ASSET, CATALOG_FACTS, INVENTORY, METRIC, MONITOR
+from trustgauge.sources.payloads import ALERT, ASSET, CATALOG_FACTS, INVENTORY, METRIC, MONITOR, Layout
 
 
 def _with_payload(raw: DataFrame) -> DataFrame:
@@ -25,10 +25,23 @@ def stage_alerts(raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_assets(raw: DataFrame) -> DataFrame:
-    """Each catalog payload with its name and facts. An absent flag is false, and one that is junk is null."""
+def _refuse_junk(extracted: DataFrame, layout: Layout, *flags: str) -> DataFrame:
+    """Make the query fail on a flag that is present but unreadable."""
+
+    def checked(flag: str) -> Column:
+        text = layout.fields[flag].text()
+        return F.when(text.isNotNull() & F.isnull(flag), F.raise_error(f"{flag} is not a flag")).otherwise(F.col(flag))
+
+    return extracted.withColumns({flag: checked(flag) for flag in flags})
+
+
+def stage_assets(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Each catalog payload with its name and facts. An absent flag is false; junk is null, or if `strict` an error."""
     fields = ("dataset_name", *CATALOG_FACTS)
-    return ASSET.extract(_with_payload(raw), *fields).select("ingested_at", *fields, "payload")
+    extracted = ASSET.extract(_with_payload(raw), *fields)
+    if strict:
+        extracted = _refuse_junk(extracted, ASSET, "endorsed", "lineage_present")
+    return extracted.select("ingested_at", *fields, "payload")
 
 
 def stage_metric_definitions(raw: DataFrame) -> DataFrame:
@@ -36,6 +49,9 @@ def stage_metric_definitions(raw: DataFrame) -> DataFrame:
     return METRIC.extract(raw, *METRIC.fields).select("ingested_at", *METRIC.fields)
 
 
-def stage_critical_datasets(raw: DataFrame) -> DataFrame:
-    """Every stored inventory entry, inactive and repeated ones included."""
-    return INVENTORY.extract(raw, *INVENTORY.fields).select("ingested_at", *INVENTORY.fields)
+def stage_critical_datasets(raw: DataFrame, strict: bool = False) -> DataFrame:
+    """Every stored inventory entry, inactive or repeated too. A junk flag is null, or if `strict` an error."""
+    extracted = INVENTORY.extract(raw, *INVENTORY.fields)
+    if strict:
+        extracted = _refuse_junk(extracted, INVENTORY, "contains_pii", "is_active")
+    return extracted.select("ingested_at", *INVENTORY.fields)

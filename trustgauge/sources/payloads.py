@@ -35,11 +35,13 @@ class Field:
         self.keys = keys
         self.convert = convert
 
+    def text(self) -> Column:
+        """The field as it is written, in a row that has its `record`."""
+        return F.coalesce(*[F.col("record")[key] for key in self.keys])
+
     @built_once
     def value(self) -> Column:
-        """The field of a row that has its `record`."""
-        text = F.coalesce(*[F.col("record")[key] for key in self.keys])
-        return self.convert(text) if self.convert else text
+        return self.convert(self.text()) if self.convert else self.text()
 
 
 class Layout:
