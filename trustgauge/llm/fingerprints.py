@@ -85,7 +85,11 @@ class MinHash:
         return F.flatten(F.transform(minima, after_gap))
 
     def _densified(self, sparse: Column) -> Column:
-        """After a few misses, the probe sequence goes on through all bins in a random order, so it always ends."""
+        """After a few misses, the probe sequence goes on through all bins in a random order, so it always ends.
+
+        Each value is hashed with its bin. Otherwise the copies of one value would all have the same low bits, and two
+        short texts would often agree everywhere by chance.
+        """
 
         def value(own: Column) -> Column:
             probes = [F.pmod(F.hash(own, F.lit(attempt)), self.bins) for attempt in range(_DIRECT_PROBES)]
@@ -93,7 +97,8 @@ class MinHash:
                 sparse,
                 lambda hashed, other: F.when(hashed.isNotNull(), F.struct(F.xxhash64(own, other), hashed.alias("hash"))),
             )
-            return F.coalesce(*[F.get(sparse, probe) for probe in [own, *probes]], F.array_min(filled)["hash"])
+            first_filled = F.coalesce(*[F.get(sparse, probe) for probe in [own, *probes]], F.array_min(filled)["hash"])
+            return F.xxhash64(first_filled, own)
 
         return F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), value)
 
