@@ -160,9 +160,11 @@ def _common_keys_by_routed_probes(docs: DataFrame, index: LineIndex, min_documen
 
     probes = docs.select(_owner().alias("owner"), F.explode(_distinct_keys("text")).alias("key"))
     probes = probes.withColumn("shard", _shard_of("key", index.shard_count))
-    probes = lookup(probes, index.shards.select("shard", "lanes"), ["shard"], "inner")
-    asked = probes.withColumn("lane", F.pmod("owner", "lanes")).groupBy("shard", "lane")
-    copies = index.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    probes = lookup(probes, index.shards.select("shard", F.col("lanes").alias("width")), ["shard"], "inner")
+    asked = probes.select("owner", "key", "shard", F.pmod("owner", "width").alias("lane")).groupBy("shard", "lane")
+    each_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+    # Both sides come from the index, and Spark can only tell their columns apart if one side has fresh ones.
+    copies = index.shards.select(each_lane, *[F.col(name).alias(name) for name in ("shard", *CountTable.ARRAYS)])
     answers = asked.cogroup(copies.groupBy("shard", "lane")).applyInArrow(answer, "owner BIGINT, key BINARY")
     return answers.groupBy("owner").agg(F.collect_set("key"))
 
