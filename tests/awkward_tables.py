@@ -8,6 +8,16 @@ import json
 from tests.support import NOW, TICK, ago, payload, raw, request, response, setting, snapshot, source_file, status
 from trustgauge.maturity.checklist import BUILT_IN_CHECKS
 
+# Payloads with the text of their field `a`: numbers that a double would respell, and texts that try to pass as valid.
+EXACT_FIELDS = {
+    '{"a": 10000000.5}': "10000000.5",
+    '{"a": 0.0001, "c": "1e5,"}': "0.0001",
+    '{"c": 1, "a": [1.50, {"n": 1e400}, "2.50"]}': '[1.50,{"n":1e400},"2.50"]',
+    '{"a": "v1.2", "c": 1.50}': "v1.2",
+    'null],"items":[{"a":"y"}': None,
+    '{"a":"x"},{"_end_of_text":1}]} junk': None,
+}
+
 _UNREADABLE = [
     raw(None),
     raw(""),

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_tables import EXACT_FIELDS
 from tests.support import frame, raw, records
 from trustgauge.functions import json_text, text, times
 from trustgauge.functions.columns import constant
@@ -71,11 +72,26 @@ def test_fields_are_read_as_text(spark):
         '{"A": 1, "c": {"a": 1}}': None,
         '{"a": 1}, {"a": 2}]': None,
         None: None,
+        **EXACT_FIELDS,
     }
     extracted = Layout(first=Field("a", "b")).extract(frame(spark, map(raw, cases)), "first")
     assert [row.first for row in extracted.collect()] == list(cases.values())
 
 
+def test_numbers_keep_their_digits(evaluate):
+    chance = random.Random(8)
+
+    def digits(most):
+        return "".join(chance.choices("00123456789", k=chance.randint(1, most)))
+
+    numbers = [f"{chance.choice(['', '-'])}{int(digits(9))}.{digits(9)}" for _ in range(2000)]
+    numbers += ["1234567890123456789.12", "1e400", "1E2", "-2.5e-400"]
+    objects = [f'{{"a":{number},"b":"1.50,"}}' for number in numbers]
+    assert evaluate(json_text.object_fields("x", "a")["a"], objects) == numbers
+    lists = [[number, text, f'"{number}"'] for number, text in zip(numbers, objects)]
+    assert evaluate(json_text.elements_as_json("x"), [f"[{' , '.join(listed)}]" for listed in lists]) == lists
+
+
 def test_elements_keep_their_json_type(evaluate):
     elements = ["12", 12, "{}", {}, None, "null", "", 'a"\\\n', [""], {"k": "v", "n": None}, 1.5, '"x' * 50_000]
     [found] = evaluate(json_text.elements_as_json("x"), [json.dumps(elements, indent=1)])
@@ -95,6 +111,7 @@ def test_truthiness_is_that_of_the_value_not_its_text(evaluate):
     values = [None, False, 0, 0.0, -0.0, "", [], {}, True, "false", "0", "[]", "{}", 0.1, [0], " "]
     truthy = json_text.is_truthy("x", json_text.object_fields("x", "a"), "a")
     assert evaluate(truthy, [json.dumps({"a": value}) for value in values]) == list(map(bool, values))
+    assert evaluate(truthy, ['{"a": 0.00}', '{"a": -0e5}', '{"a": "0.00"}']) == [False, False, True]
 
 
 @pytest.mark.parametrize(

@@ -8,7 +8,7 @@ from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
-from pyspark.sql import Column
+from pyspark.sql import Column, is_remote
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -24,7 +24,7 @@ def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
 
     @wraps(build)
     def reuse(*arguments: Hashable) -> Built:
-        return remembered(SparkContext.getOrCreate(), *arguments)
+        return remembered(None if is_remote() else SparkContext.getOrCreate(), *arguments)
 
     return reuse
 

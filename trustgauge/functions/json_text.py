@@ -4,11 +4,13 @@ Out of the box `from_json` takes single quotes and NaN, ignores whatever follows
 salvages parts of broken text. Damaged payloads must not earn a dataset points, so the functions here
 accept only text that is valid JSON as a whole.
 
-Values are read "as text": a string gives its content and any other value its compact JSON.
+Values are read "as text": a string gives its content and any other value its compact JSON, with numbers as they
+were written. The parser respells fractions as doubles, so the few that this would change are put in quotes first.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -24,11 +26,12 @@ STRICT_OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
 }
 
-# Text is parsed as the first element of a list whose second is an end mark. The parser finds the mark in
-# second place only if the text held one complete value and nothing else.
-END_KEY = "_end_of_text"
-_END_MARK = '{"' + END_KEY + '":1}'
-BEFORE_TEXT, AFTER_TEXT = '{"items":[', "," + _END_MARK + "]}"
+# Text is parsed as the first element of a list whose second is an end mark. The parser finds the mark in second place
+# only if the text held one complete value and nothing else. The key of the list and of the mark is drawn at random,
+# so no text can open the list anew or bring an end mark of its own.
+MARK = f"_{secrets.token_hex(6)}"
+_END_MARK = '{"' + MARK + '":1}'
+BEFORE_TEXT, AFTER_TEXT = '{"' + MARK + '":[', "," + _END_MARK + "]}"
 
 _TYPE_BY_FIRST_CHARACTER = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -37,6 +40,14 @@ _STRING = r'"(?>[^"\\\x00-\x1f]*(?:\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})[^"\\\x00-\x
 _NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 _STRING_OPENING_WITH_A_BRACKET = r'"(?:[\[{]|\\u00[57][bB])'
 
+# What a double looks like once parsed, and numbers that may not look the same then: those with an exponent, trailing
+# zeros or many digits, and those that are very small or large.
+PARSED_DOUBLE = r"\d\.\d|Infinity"
+RESPELLED_NUMBER = r"[.eE](?<=\d.)(?:(?<!\.)[+-]?\d++|(?:000|(?<=\d{8}.))\d*+|\d++(?<=\d0|\d{8}))\s*+(?:[,\]}]|\z)"
+# A pattern and replacement that turn each fraction into a marked string, and a pattern for what that added.
+QUOTE_FRACTIONS = (rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)({_NUMBER})', f'$1"{MARK}<$2>{MARK}"')
+ADDED_QUOTES = f'"?{MARK}<|>{MARK}"?'
+
 
 def struct_type(keys: Iterable[str], value_type: str = "STRING") -> str:
     """The DDL of a struct with one field per distinct key."""
@@ -47,21 +58,37 @@ def _parse_whole(text: ColumnOrName, value_type: str, is_end_mark: Callable[[Col
     """An array that starts with the value of `text`; null unless that is exactly one value of `value_type`."""
 
     def checked(parsed: Column) -> Column:
-        items = parsed["items"]
+        items = parsed[MARK]
         return F.when(parsed["damaged"].isNull() & (F.size(items) == 2) & is_end_mark(F.get(items, 1)), items)
 
     wrapped = F.concat(F.lit(BEFORE_TEXT), text, F.lit(AFTER_TEXT))
-    return let(F.from_json(wrapped, f"items ARRAY<{value_type}>, damaged STRING", STRICT_OPTIONS), checked)
+    return let(F.from_json(wrapped, f"{MARK} ARRAY<{value_type}>, damaged STRING", STRICT_OPTIONS), checked)
+
+
+def _without_added_quotes(value: Column) -> Column:
+    return F.regexp_replace(value, ADDED_QUOTES, "")
 
 
 def object_fields(text: ColumnOrName, keys: Iterable[str]) -> Column:
-    """A struct of some top-level keys as text; null unless `text` is a valid JSON object."""
-    return _parse_whole(text, struct_type([*keys, END_KEY]), lambda mark: mark[END_KEY] == "1")[0]
+    """A struct of some top-level keys as text; null unless `text` is a valid JSON object.
+
+    The text is read a second time only if one of these values holds a number that the parser may have respelled.
+    """
+    text, keys = as_column(text), [*dict.fromkeys(keys), MARK]
+
+    def reread(quoted: Column) -> Column:
+        return F.struct(*[_without_added_quotes(F.get_json_object(quoted, f"$['{key}']")).alias(key) for key in keys])
+
+    def as_written(fields: Column) -> Column:
+        is_respelled = fields.cast("string").rlike(PARSED_DOUBLE) & text.rlike(RESPELLED_NUMBER)
+        return F.when(is_respelled, let(F.regexp_replace(text, *QUOTE_FRACTIONS), reread)).otherwise(fields)
+
+    return let(_parse_whole(text, struct_type(keys), lambda mark: mark[MARK] == "1")[0], as_written)
 
 
 def object_members(text: ColumnOrName) -> Column:
     """As `object_fields`, but a map of every top-level key. A repeated key is in it repeatedly."""
-    return _parse_whole(text, "MAP<STRING, STRING>", lambda mark: mark[END_KEY] == "1")[0]
+    return _parse_whole(text, "MAP<STRING, STRING>", lambda mark: mark[MARK] == "1")[0]
 
 
 def _type_of_valid(text: ColumnOrName) -> Column:
@@ -125,7 +152,7 @@ def is_truthy(text: ColumnOrName, fields: Column, key: str) -> Column:
     """
     value = fields[key]
     as_json = F.to_json(F.from_json(text, struct_type([key], "VARIANT"), STRICT_OPTIONS)[key])
-    looks_falsy = value.isin("false", "0", "0.0", "-0.0", "[]", "{}")
+    looks_falsy = value.rlike(r"^(?:false|\[\]|\{\}|-?0(?:\.0+)?(?:[eE][+-]?\d+)?)\z")
     return F.when(looks_falsy, as_json.startswith('"')).otherwise(is_true(value != ""))
 
 
@@ -143,11 +170,19 @@ def _as_json(element: Column, outlined: Column) -> Column:
 def elements_as_json(text: ColumnOrName, read: Callable[[Column], Column] = array_elements) -> Column:
     """The elements of an array in valid JSON, each as JSON. `read` finds the array and gives them as text."""
 
-    def restored(elements: Column) -> Column:
-        all_objects = F.forall(elements, lambda element: element.startswith("{")) & _brackets_are_real(text)
-        return F.when(all_objects, elements).otherwise(F.zip_with(elements, read(outline(text)), _as_json))
+    def of(document: Column) -> Column:
+        def restored(elements: Column) -> Column:
+            all_objects = F.forall(elements, lambda element: element.startswith("{")) & _brackets_are_real(document)
+            return F.when(all_objects, elements).otherwise(F.zip_with(elements, read(outline(document)), _as_json))
+
+        return let(read(document), restored)
+
+    def as_written(element: Column) -> Column:
+        return F.when(element.contains(MARK), _without_added_quotes(element)).otherwise(element)
 
-    return let(read(as_column(text)), restored)
+    text = as_column(text)
+    quoted = F.when(text.rlike(RESPELLED_NUMBER), F.regexp_replace(text, *QUOTE_FRACTIONS)).otherwise(text)
+    return F.transform(let(quoted, of), as_written)
 
 
 def elements_under(text: ColumnOrName, key: str) -> Column:

@@ -6,7 +6,7 @@ here. Both are built from the same payload layouts, formulas and thresholds, and
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from trustgauge.functions import json_text, text
@@ -49,19 +49,33 @@ def _field(field: Field) -> str:
     }[field.convert]
 
 
+def _record(keys: Sequence[str]) -> str:
+    """`object_fields` of the payload in SQL, as an array of one struct."""
+    mark, keys = json_text.MARK, [*dict.fromkeys(keys), json_text.MARK]
+    options = ", ".join(f"'{option}', '{value}'" for option, value in json_text.STRICT_OPTIONS.items())
+    whole = f"""transform(
+        array(from_json(concat('{json_text.BEFORE_TEXT}', payload, '{json_text.AFTER_TEXT}'),
+                        '{mark} ARRAY<{json_text.struct_type(keys)}>, damaged STRING', map({options}))),
+        parsed -> IF(parsed.damaged IS NULL AND size(parsed.{mark}) = 2 AND get(parsed.{mark}, 1).{mark} = '1',
+                     parsed.{mark}[0], NULL))"""
+    quoted = f"regexp_replace(payload, {', '.join(map(quote_text, json_text.QUOTE_FRACTIONS))})"
+    reread = ", ".join(
+        f"'{key}', regexp_replace(get_json_object(quoted, '$.{key}'), {quote_text(json_text.ADDED_QUOTES)}, '')"
+        for key in keys
+    )
+    return f"""transform({whole}, found -> IF(
+        string(found) RLIKE {quote_text(json_text.PARSED_DOUBLE)}
+            AND payload RLIKE {quote_text(json_text.RESPELLED_NUMBER)},
+        transform(array({quoted}), quoted -> named_struct({reread}))[0],
+        found))"""
+
+
 def _extract(table: str, layout: Layout, *names: str) -> str:
     """`Layout.extract` in SQL: a subquery of the table's columns and the named fields."""
-    record_type = json_text.struct_type([*layout.keys_of(*names), json_text.END_KEY])
-    options = ", ".join(f"'{option}', '{value}'" for option, value in json_text.STRICT_OPTIONS.items())
     return f"""(
         SELECT ingested_at, payload, {", ".join(f"{_field(layout.fields[name])} AS {name}" for name in names)}
         FROM {table}
-        LATERAL VIEW OUTER explode(transform(
-            array(from_json(concat('{json_text.BEFORE_TEXT}', payload, '{json_text.AFTER_TEXT}'),
-                            'items ARRAY<{record_type}>, damaged STRING', map({options}))),
-            parsed -> IF(parsed.damaged IS NULL AND size(parsed.items) = 2
-                         AND get(parsed.items, 1).{json_text.END_KEY} = '1', parsed.items[0], NULL)
-        )) whole_payload AS record)"""
+        LATERAL VIEW OUTER explode({_record(layout.keys_of(*names))}) whole_payload AS record)"""
 
 
 def _staging_statements(tables: Mapping[str, str]) -> dict[str, str]:
