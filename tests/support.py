@@ -171,3 +171,17 @@ def final_plan(rows):
     """Run a DataFrame and give the plan that was executed."""
     rows.collect()
     return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows, column):
+    """Run a DataFrame and count the rows that its shuffles of `column` wrote."""
+
+    def below(node):
+        if "QueryStage" in node.nodeName():
+            return below(node.plan())
+        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
+        own, children = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0, node.children()
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())

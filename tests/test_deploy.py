@@ -7,6 +7,7 @@ from uuid import uuid4
 import pytest
 import yaml
 
+from tests.awkward_tables import EXACT_FIELDS
 from tests.support import (
     NOW,
     Stop,
@@ -32,8 +33,8 @@ from trustgauge.sources.files import parse_definition_files, read_files
 from trustgauge.sources.tables import FEED_TABLES, read_table
 
 
-def new_warehouse(spark, root=None):
-    return Warehouse(spark, "spark_catalog", *(f"{layer}_{uuid4().hex}" for layer in LAYERS), root=root)
+def new_warehouse(spark, root=None, **options):
+    return Warehouse(spark, "spark_catalog", *(f"{layer}_{uuid4().hex}" for layer in LAYERS), root=root, **options)
 
 
 @pytest.mark.parametrize("names", [("MAIN", "r", "s", "m"), (" ", "r", "s", "m"), ("c", "r", "", "m")])
@@ -110,6 +111,15 @@ def test_each_view_gives_the_rows_of_the_query_of_its_name(spark, awkward_tables
         assert_same_rows(spark.table(name), expected(awkward_tables, view))
 
 
+def test_views_over_orc_tables_read_json_exactly(spark, tmp_path):
+    warehouse = new_warehouse(spark, str(tmp_path), table_format="orc")
+    warehouse.bootstrap()
+    names = {text.replace('"a"', '"dataset"'): name for text, name in EXACT_FIELDS.items()}
+    warehouse.table("monitor_payloads").append(frame(spark, map(raw, names)))
+    assert mapping(spark.table(publish_views(warehouse, NOW)["stage_monitors"]), "payload", "dataset_name") == names
+    assert any(tmp_path.glob("**/*.orc")) and not any(tmp_path.glob("**/*.parquet"))
+
+
 def test_yaml_records_make_an_exact_trip_through_the_tables(spark, sample_tables):
     wanted = []
     for file in stored_rows(sample_tables, "source_files"):

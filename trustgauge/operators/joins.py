@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from trustgauge.runtime import shuffle_partitions
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key. Null matches null.
@@ -23,6 +25,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
+    """Measure `keys`, and mark them for broadcast if they are within `MAX_BROADCAST_BYTES`.
+
+    Adaptive execution would find that out too, but only after it has shuffled the other side of the join.
+    """
+    [size] = keys.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(keys) if (size or 0) <= MAX_BROADCAST_BYTES else keys
+
+
 def hand_to_each(owners: DataFrame, defaults: DataFrame) -> DataFrame:
     """Give every owner its own copy of each default row, as when global settings reach all environments.
 

@@ -108,9 +108,10 @@ def history_table(spark: SparkSession, location: str) -> Table:
 
 
 def backfill(feeds: Feeds, inventory: DataFrame, first_day: date, last_day: date, location: str) -> DataFrame:
-    """Score a range of days into the stored history, replacing only those days, and read them back."""
+    """Score a range of days into the stored history and read them back. Each is replaced, even by no rows."""
     table = history_table(inventory.sparkSession, location)
-    table.replace_partitions(score_history(feeds, inventory, first_day, last_day))
+    days = [first_day + number * DAY for number in range((last_day - first_day).days + 1)]
+    table.replace_partitions(score_history(feeds, inventory, first_day, last_day), days)
     return table.read().where(F.col("report_date").between(first_day, last_day))
 
 

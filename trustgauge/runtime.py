@@ -105,10 +105,12 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. For streams, which mustn't pile up scratch."""
+    # Spark can't join a cached frame to itself if it knows it to be sorted. This hides the order and merges nothing.
+    kept = rows.coalesce(2**31 - 1).persist()
     try:
-        yield rows.persist()
+        yield kept
     finally:
-        rows.unpersist()
+        kept.unpersist()
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

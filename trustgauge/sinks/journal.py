@@ -23,7 +23,7 @@ def _stage(table: Table, rows: DataFrame, run: str) -> WorkFolder:
     """Write `rows` where the table's readers don't see them yet."""
     existed = table.folder.exists()
     folder = WorkFolder(table.spark, f"{table.location}/{_STAGED}/{run}")
-    table.writer(rows).mode("append").parquet(folder.location)
+    table.writer(rows).mode("append").save(folder.location)
     # Without rows Spark still writes a file for the schema, which only a new table needs.
     if existed and not table.partition_by and replace(table, location=folder.location).read().isEmpty():
         folder.remove()
@@ -35,7 +35,7 @@ class Journal:
 
     A run first writes all its rows to hidden folders beside the tables' data, then seals them with one
     marker file, and only then moves the files into place. A run that stops before the seal has changed
-    nothing. One that stops after it is completed by the next. The tables stay plain Parquet, with no
+    nothing. One that stops after it is completed by the next. The tables stay plain files, with no
     bookkeeping columns.
     """
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from trustgauge.filesystem import Folder
 from trustgauge.operators.groups import greatest_per_key
-from trustgauge.operators.joins import lookup
+from trustgauge.operators.joins import broadcast_if_small, lookup
 from trustgauge.sinks.table import align_to_schema
 from trustgauge.sources.tables import empty_table
 
@@ -39,16 +39,20 @@ class KeyedTable:
     def _path(self, kind: str, version: int) -> str:
         return f"{self.location}/{kind}/version={version}"
 
-    def _combined(self, snapshot: int, newest: int) -> DataFrame:
+    def _combined(self, snapshot: int, newest: int, keys: DataFrame | None = None) -> DataFrame:
         """The rows of a snapshot (none for 0), overlaid with the changes since, up to version `newest`."""
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else lookup(rows, keys, keys.columns, "left_semi")
+
         if snapshot:
-            base = self.spark.read.schema(self.schema).parquet(self._path("snapshots", snapshot))
+            base = wanted(self.spark.read.schema(self.schema).parquet(self._path("snapshots", snapshot)))
         else:
             base = empty_table(self.spark, self.schema)
         if newest == snapshot:
             return base
         reader = self.spark.read.schema(f"{self.schema}, version INT").option("basePath", f"{self.location}/changes")
-        changed = reader.parquet(*[self._path("changes", version + 1) for version in range(snapshot, newest)])
+        changed = wanted(reader.parquet(*[self._path("changes", version + 1) for version in range(snapshot, newest)]))
         if newest - snapshot > 1:
             values = [column for column in base.columns if column not in self.keys]
             changed = greatest_per_key(changed, self.keys, ["version", *values])
@@ -66,9 +70,14 @@ class KeyedTable:
         marker = self._markers().last_name(f"{'?' * _VERSION_DIGITS}-{name}")
         return int(marker[:_VERSION_DIGITS]) if marker else 0
 
-    def read(self) -> DataFrame:
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those `matching` a row of a frame that has some of the key columns.
+
+        The others are dropped as they are scanned, so a small batch doesn't shuffle a large table.
+        """
         newest = self._version()
-        return self._combined(newest - newest % self.snapshot_every, newest)
+        keys = broadcast_if_small(matching.distinct()) if newest and matching is not None else None
+        return self._combined(newest - newest % self.snapshot_every, newest, keys)
 
     def changes(self, batch: str | int) -> DataFrame:
         """The rows that an applied batch wrote."""

@@ -1,8 +1,10 @@
-"""A stored Parquet table with a declared schema."""
+"""A stored table with a declared schema, in one of Spark's file formats."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,14 +12,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from trustgauge.filesystem import Folder
-from trustgauge.runtime import shuffle_partitions
+from trustgauge.functions.sql_text import quote_text
+from trustgauge.runtime import materialize, shuffle_partitions
 from trustgauge.sources.tables import empty_table
 
+# The formats in which a table is just the files in its folder, as journals need, with the options to write them by.
+FILE_FORMATS = {"parquet": {}, "orc": {}, "avro": {}, "json": {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}}
+
+
+def catalog_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about a table, such as its Provider and Location."""
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+
+
+def format_clause(table_format: str) -> str:
+    """The part of CREATE TABLE that names one of the `FILE_FORMATS`."""
+    options = ", ".join(f"{option} {quote_text(value)}" for option, value in _options_of(table_format).items())
+    return f"USING {table_format}" + (f" OPTIONS ({options})" if options else "")
+
+
+def _options_of(table_format: str) -> dict[str, str]:
+    if table_format not in FILE_FORMATS:
+        raise ValueError(f"the table format must be one of {', '.join(FILE_FORMATS)}, not {table_format!r}")
+    return FILE_FORMATS[table_format]
+
 
 def align_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns in its order and types. A null in a required column fails the write.
 
-    Parquet tables accept NOT NULL but don't enforce it, so it is enforced here.
+    File formats accept NOT NULL but don't enforce it, so it is enforced here.
     """
 
     def aligned(field: StructField) -> Column:
@@ -33,13 +56,17 @@ def align_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files. `schema` is DDL, and `catalog_name` is set if the catalog knows the table."""
+    """A folder of data files. `schema` is DDL, and `catalog_name` is set if the catalog knows the table."""
 
     spark: SparkSession
     location: str
     schema: str
     partition_by: tuple[str, ...] = ()
     catalog_name: str | None = None
+    table_format: str = "parquet"
+
+    def __post_init__(self) -> None:
+        _options_of(self.table_format)
 
     @cached_property
     def folder(self) -> Folder:
@@ -50,15 +77,39 @@ class Table:
         return StructType.fromDDL(self.schema)
 
     def create_if_absent(self) -> None:
+        """Create the folder and the catalog's entry, if there is to be one. Rows that are there already stay."""
         if not self.folder.exists():
             writer = empty_table(self.spark, self.schema).write.partitionBy(*self.partition_by)
-            writer.mode("ignore").parquet(self.location)
+            writer.mode("ignore").save(self.location, self.table_format)
+        if self.catalog_name:
+            layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
+            # Read by name, an empty partition value is null, so the catalog mustn't promise that there is none.
+            columns = self.fields.toNullable().toDDL()
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({columns}) {format_clause(self.table_format)} "
+                f"{layout} LOCATION {quote_text(self.folder.absolute())}"
+            )
+            registered = Folder(self.spark, catalog_details(self.spark, self.catalog_name)["Location"])
+            if registered.absolute() != self.folder.absolute():
+                raise ValueError(f"{self.catalog_name} is already the table at {registered.location}")
+            self.refresh()
 
     def read(self) -> DataFrame:
         """The rows stored now; none if the table is absent. Filters on partition columns prune folders."""
-        if not self.folder.exists():
+        return self._read([self.location] if self.folder.exists() else [])
+
+    def read_partitions(self, values: Iterable[int | date]) -> DataFrame:
+        """The rows with these values of the first partition column. No other partition's files are even listed."""
+        return self._read(list(self._stored_partitions(values).values()))
+
+    def _stored_partitions(self, values: Iterable[int | date]) -> dict[int | date, str]:
+        stored, names = set(self.folder.names()), {value: f"{self.partition_by[0]}={value}" for value in values}
+        return {value: f"{self.location}/{name}" for value, name in names.items() if name in stored}
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return empty_table(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(self.location)
+        stored = self.spark.read.load(folders, self.table_format, self.schema, basePath=self.location)
         for field in (self.fields[name] for name in self.partition_by):
             # Spark files the empty string under the null partition, which a required column can't mean.
             if not field.nullable and field.dataType == StringType():
@@ -76,26 +127,36 @@ class Table:
         if self.partition_by:
             spread = F.xxhash64(*self.fields.names, F.spark_partition_id())
             aligned = aligned.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, spread)
-        return aligned.write.partitionBy(*self.partition_by)
+        writer = aligned.write.format(self.table_format).options(**FILE_FORMATS[self.table_format])
+        return writer.partitionBy(*self.partition_by)
 
     def append(self, rows: DataFrame) -> None:
-        self.writer(rows).mode("append").parquet(self.location)
+        self.writer(rows).mode("append").save(self.location)
         self.refresh()
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
         if self.catalog_name:
-            align_to_schema(rows, self.fields).write.insertInto(self.catalog_name, overwrite=True)
+            in_catalog_order = align_to_schema(rows, self.fields).select(*self.spark.table(self.catalog_name).columns)
+            in_catalog_order.write.insertInto(self.catalog_name, overwrite=True)
         else:
             writer = self.writer(rows).option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(self.location)
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall in and leave the others alone."""
-        self.writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location)
+            writer.mode("overwrite").save(self.location)
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[int | date] = ()) -> None:
+        """Replace the partitions that `rows` fall in, and those with the given `values` even if no row does."""
+        if stale := self._stored_partitions(values):
+            rows = materialize(rows)
+            filled = {value for (value,) in rows.select(self.partition_by[0]).distinct().collect()}
+            nothing = empty_table(self.spark, self.schema).drop(self.partition_by[0])
+            for value in stale.keys() - filled:
+                nothing.write.partitionBy(*self.partition_by[1:]).save(stale[value], self.table_format, "overwrite")
+        self.writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.location)
         self.refresh()
 
     def refresh(self) -> None:
-        """Let this session's SQL users see files that were just added."""
+        """Let SQL users see the files and partitions that were just added."""
         if self.catalog_name:
+            if self.partition_by:
+                self.spark.catalog.recoverPartitions(self.catalog_name)
             self.spark.catalog.refreshTable(self.catalog_name)
