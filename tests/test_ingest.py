@@ -14,19 +14,22 @@ from tests.support import (
     frame,
     mapping,
     payload,
+    physical_plan,
     raw,
     records,
     report,
     response,
+    shuffled_rows,
     stop_at,
 )
 from trustgauge.filesystem import Folder
-from trustgauge.ingest import queries
+from trustgauge.ingest import queries, seed
 from trustgauge.ingest.compaction import CompactedLogs
 from trustgauge.ingest.drift import key_profile
 from trustgauge.ingest.job import RawStore, ingest
-from trustgauge.ingest.responses import unwrap_responses
+from trustgauge.ingest.responses import parse_responses, unwrap_responses
 from trustgauge.ingest.screening import ScreenedLogs
+from trustgauge.runtime import session_settings
 from trustgauge.sources.tables import Feeds, read_feeds, read_table
 
 
@@ -46,8 +49,8 @@ def test_a_restarted_ingest_stores_every_record_once(spark, awkward_tables, tmp_
     ]
     wanted = expected(awkward_tables, "ingested_records")
     assert_same_rows(stored, [(row["feed"], row["fetched_at"], json.loads(row["payload"])) for row in wanted])
-    seed = list(map(json.loads, column(store.tables["seed"].read(), "payload")))
-    assert_same_rows(seed, expected(awkward_tables, "quality_seed"))
+    seeded = list(map(json.loads, column(store.tables["seed"].read(), "payload")))
+    assert_same_rows(seeded, expected(awkward_tables, "quality_seed"))
 
 
 def test_a_failed_ingest_is_reported_and_goes_through_once_repaired(spark, tmp_path):
@@ -60,6 +63,29 @@ def test_a_failed_ingest_is_reported_and_goes_through_once_repaired(spark, tmp_p
     assert report(tmp_path, "failed_ingests") == [failure]
 
 
+def test_an_ingest_that_lands_over_several_runs_is_stored_once(spark, tmp_path):
+    store = RawStore.at(spark, str(tmp_path))
+    first, second = response(1, '[{"dataset": "a"}]', feed="monitors"), response(2, '[{"dataset": "b"}, {}]')
+    runs = [[first], [first, second | {"status_code": 500}], [first, second, second], [second]]
+    counts = [tuple(ingest(frame(spark, landed, "api_responses"), store).counts.first()) for landed in runs]
+    assert counts == [(1, True, 1, 0, 0, 1), (1, False, 1, 0, 0, 1), (1, True, 1, 2, 0, 2), (1, True, 1, 2, 0, 2)]
+    assert [store.tables[name].read().count() for name in ("monitors", "alerts", "seed")] == [1, 2, 2]
+
+
+def test_only_repeated_responses_are_shuffled_with_their_body(spark):
+    landed = frame(spark, [response(number, '[{"id": 1}]') for number in [*range(500), 0, 1]], "api_responses")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 2 <= shuffled_rows(unwrap_responses(landed), "body") <= 4
+    assert column(unwrap_responses(landed), "response_id") == list(range(500))
+
+
+def test_the_seed_validates_each_body_once(spark, monkeypatch):
+    monkeypatch.setattr(seed, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or rows.checkpoint())
+    plans, parsed = [], parse_responses(frame(spark, [response(1, "{}")], "api_responses"))
+    plans.append(physical_plan(seed.quality_seed(parsed)))
+    assert "".join(plans).count("[body_type#") == physical_plan(parsed).count("[body_type#") > 0
+
+
 def test_strict_unwrapping_stops_at_a_failed_response(spark):
     landed = frame(spark, [response(1, '[{"id": 1}]'), response(2, "<html>")], "api_responses")
     assert_same_rows(unwrap_responses(landed.where("response_id = 1"), strict=True), unwrap_responses(landed))

@@ -1,4 +1,4 @@
-"""The ingest job: append the records of landed responses to the raw logs, each ingest exactly once."""
+"""The ingest job: append the records of landed responses to the raw logs, each response exactly once."""
 
 from __future__ import annotations
 
@@ -77,19 +77,26 @@ def ingest_counts(parsed: DataFrame, seed: DataFrame) -> DataFrame:
 
 
 def ingest(responses: DataFrame, store: RawStore) -> IngestReport:
-    """Append every sound ingest of `responses` that the store doesn't hold yet.
+    """Append the records of every response that the store doesn't hold yet, ingest by ingest.
 
-    `responses` must hold whole ingests. One with a failed response writes nothing, is reported, and is
-    tried again by the next run.
+    If one of an ingest's new responses has failed, none of them is written. The failure is reported, and the next run
+    tries again. Responses that land after the rest of their ingest was stored are appended with seed rows of their
+    own, and the ingest's counts are the sums over all runs.
     """
-    done = Table(store.spark, f"{store.location}/journals/ingests", _COUNTS)
-    journal = Journal(done, "ingest_id", store.tables)
+    done = Table(store.spark, f"{store.location}/journals/ingested_responses", "response_id BIGINT NOT NULL")
+    added = Table(store.spark, f"{store.location}/journals/ingests", _COUNTS)
+    if not done.folder.exists() and added.read().inputFiles():
+        raise ValueError(f"{store.location} records whole ingests only, so it can't tell which responses it holds")
+    journal = Journal(done, "response_id", {**store.tables, "counts": added})
 
     parsed = checkpoint(parse_responses(journal.pending(of_ingests(responses))))
-    sound = sound_ingests(parsed)
-    seed = checkpoint(quality_seed(sound))
+    sound, seed = sound_ingests(parsed), quality_seed(parsed)
     counts, failures = ingest_counts(parsed, seed), failed_responses(parsed)
 
     write_report(failures, f"{store.location}/reports", "failed_ingests")
-    journal.append(counts.where("ok"), **log_rows(sound)._asdict(), seed=seed_payloads(seed))
-    return IngestReport(journal.finished(responses).unionByName(counts.where(~F.col("ok"))), failures)
+    journal.append(sound, **log_rows(sound)._asdict(), seed=seed_payloads(seed), counts=counts.where("ok"))
+
+    stored = added.read().join(responses.select("ingest_id").distinct(), "ingest_id", "left_semi")
+    sums = [F.sum(name).alias(name) for name in counts.columns if name.endswith("_count")]
+    of_all_runs = stored.unionByName(counts.where(~F.col("ok"))).groupBy("ingest_id")
+    return IngestReport(of_all_runs.agg(F.bool_and("ok").alias("ok"), *sums), failures)

@@ -38,7 +38,7 @@ def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
 def quality_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Each sound ingest's summary of monitors, alerts and catalog facts per dataset."""
     parsed = responses.parse_responses(responses.of_ingests(read_table(spark, folder, "api_responses")))
-    return seed.quality_seed(responses.sound_ingests(parsed)).select(*seed.SEED_COLUMNS)
+    return seed.quality_seed(parsed).select(*seed.SEED_COLUMNS)
 
 
 def ingest_feeds(spark: SparkSession, folder: str, store_location: str | None = None) -> DataFrame:

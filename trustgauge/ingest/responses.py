@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trustgauge.functions.columns import built_once, computed_once, let
 from trustgauge.functions.json_text import array_elements, array_fields, elements_as_json, json_type
-from trustgauge.operators.joins import lookup
+from trustgauge.operators.joins import broadcast_if_small, lookup
 from trustgauge.sources.payloads import Field, Layout
 from trustgauge.sources.tables import Feeds
 
@@ -77,12 +77,19 @@ def _records() -> Column:
     return F.when(has_records, F.coalesce(listed, F.array("body"))).otherwise(F.array())
 
 
+def _without_copies(responses: DataFrame) -> DataFrame:
+    """Each response once. The repeated ids are found from that column alone, and only their bodies are shuffled."""
+    counts = responses.groupBy("response_id").count()
+    repeated = broadcast_if_small(counts.where(F.col("count") > 1).select("response_id"))
+    copies = responses.join(repeated, "response_id", "left_semi")
+    return responses.join(repeated, "response_id", "left_anti").unionByName(copies.distinct())
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each distinct response of the three feeds with its `failure`, if any, and its `records`."""
+    of_feeds = responses.where(F.col("feed").isin(*Feeds._fields))
     return (
-        responses.where(F.col("feed").isin(*Feeds._fields))
-        .select(*_RESPONSE_COLUMNS, "client", "status_code", "body")
-        .distinct()
+        _without_copies(of_feeds.select(*_RESPONSE_COLUMNS, "client", "status_code", "body"))
         .withColumn("body_type", computed_once(json_type("body")))
         .select(*_RESPONSE_COLUMNS, _failure().alias("failure"), _records().alias("records"))
     )

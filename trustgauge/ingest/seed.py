@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from trustgauge.functions.columns import built_once, computed_once, is_true, let
 from trustgauge.functions.json_text import is_truthy, record_json
 from trustgauge.functions.text import keyword, null_if_empty
-from trustgauge.ingest.responses import single_records
 from trustgauge.operators.groups import union_all
+from trustgauge.operators.joins import lookup
+from trustgauge.runtime import checkpoint
 from trustgauge.sources.payloads import CATALOG_FACTS, FEED_LAYOUTS, with_record
 from trustgauge.sources.tables import Feeds
 
@@ -41,9 +42,10 @@ def _seed_name(feed: str) -> Column:
 
 
 def quality_seed(parsed: DataFrame) -> DataFrame:
-    """One row per ingest and dataset: `SEED_COLUMNS`, and when its last record was fetched.
+    """One row per sound ingest and dataset: `SEED_COLUMNS`, and when its last record was fetched.
 
-    The counts and the last catalog record come from one aggregation, with no join between the feeds.
+    The counts and the last catalog record come from one aggregation, with no join between the feeds. Failed responses
+    pass through it as rows without a name, so no body is read a second time to find the ingests that they spoil.
     """
     feed = F.col("feed")
     keys = [*(key for keys in NAME_KEYS.values() for key in keys), "endorsed_flag", *CATALOG_FACTS]
@@ -57,10 +59,10 @@ def quality_seed(parsed: DataFrame) -> DataFrame:
         _truthy("lineage_present").alias("lineage_present"),
     )
     last_listing = F.max("listing")
-    return (
-        with_record(single_records(parsed), keys)
+    summaries = checkpoint(
+        with_record(parsed.select("*", F.posexplode_outer("records").alias("ordinal", "payload")), keys)
         .withColumn("dataset_name", computed_once(name))
-        .where(F.col("dataset_name").isNotNull())
+        .where(F.isnotnull("dataset_name") | F.isnotnull("failure"))
         .withColumn("listing", F.when(feed == "assets", listing))
         .groupBy("ingest_id", "dataset_name")
         .agg(
@@ -73,6 +75,8 @@ def quality_seed(parsed: DataFrame) -> DataFrame:
             F.max("fetched_at").alias("fetched_at"),
         )
     )
+    spoiled = summaries.where(F.isnull("dataset_name")).select("ingest_id")
+    return lookup(summaries, spoiled, ["ingest_id"], "left_anti")
 
 
 def seed_payloads(seed: DataFrame) -> DataFrame:
