@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ago, assert_same_rows, edit_distance, final_plan, frame, mapping, records
+from trustgauge import runtime
 from trustgauge.alerts.queries import alerts_with_owner
 from trustgauge.operators import graph, reach, timeline
-from trustgauge.operators.edit_distance import similar_texts
+from trustgauge.operators.edit_distance import candidate_pairs, similar_texts
 from trustgauge.operators.groups import number_rows, rank_by_score, top_per_key
 from trustgauge.operators.joins import hand_to_each, lookup
 from trustgauge.runtime import session_settings
@@ -171,26 +172,40 @@ def test_a_star_becomes_one_component_in_one_iteration(spark):
     assert labels.groupBy("component").count().first()["count"] == 1001 and iterations.call_count == 1
 
 
-def test_shortest_paths(spark, edges):
-    wanted = [
-        {"src": source, "dst": target, "hops": hops}
-        for source in {source for source, _ in edges}
-        for target, hops in distances(edges, source).items()
-        if hops
-    ]
-    assert_same_rows(graph.shortest_paths(edge_table(spark, edges)), wanted)
+@pytest.fixture
+def stored(monkeypatch):
+    """The locations of the intermediate tables that are written during a test."""
+    locations, new_location = [], runtime.scratch_location
+    monkeypatch.setattr(runtime, "scratch_location", lambda *asked: locations.append(new_location(*asked)) or locations[-1])
+    return locations
 
 
-def test_reach_by_distance(spark, edges):
+@pytest.mark.parametrize("hub_from_pairs", [6, reach.HUB_FROM_PAIRS])
+def test_reach_by_distance(spark, edges, hub_from_pairs):
     marked = range(0, 120, 3)
     rings = defaultdict(list)
     for source in {source for source, _ in edges}:
         for target, hops in distances(edges, source).items():
             rings[source, hops].append(target in marked)
-    found = reach.reach_by_distance(edge_table(spark, edges), frame(spark, [{"dst": n} for n in marked], "dst INT"))
+    marks = frame(spark, [{"dst": node} for node in marked], "dst INT")
+    found = reach.reach_by_distance(edge_table(spark, edges), marks, hub_from_pairs)
     assert_same_rows(found.collect(), [(*key, len(ring), sum(ring)) for key, ring in rings.items() if key[1]])
 
 
+def test_no_level_of_a_long_chain_is_written_twice(spark, stored):
+    rings = reach.reach_by_distance(edge_table(spark, [(n, n + 1) for n in range(400)]), spark.range(0).toDF("dst"))
+    assert tuple(rings.selectExpr("count(*)", "sum(nodes)", "max(hops)").first()) == (80_200, 80_200, 400)
+    levels = [rows for rows in map(spark.read.parquet, stored) if "mask" in rows.columns]
+    assert len(levels) <= 12 and sum(rows.count() for rows in levels) == 80_200
+
+
+def test_many_hubs_store_a_small_multiple_of_their_links(spark, stored):
+    links = [link for hub in range(0, 200_000, 1000) for link in star(hub, range(hub - 100, hub), range(hub + 1, hub + 101))]
+    rings = reach.reach_by_distance(edge_table(spark, links), spark.range(0).toDF("dst"))
+    assert rings.selectExpr("sum(nodes)").first()[0] == 2_040_000
+    assert spark.read.schema("hops INT").parquet(*stored).count() < 4 * len(links)
+
+
 def test_the_pairs_across_a_hub_are_counted_without_being_listed(spark):
     side = 50_000
     edges = spark.range(1, 2 * side + 1).selectExpr(f"IF(id > {side}, 0, id) AS src", f"IF(id > {side}, id, 0) AS dst")
@@ -199,7 +214,8 @@ def test_the_pairs_across_a_hub_are_counted_without_being_listed(spark):
 
 
 def test_only_busy_nodes_that_paths_can_cross_are_hubs(spark):
-    assert sorted(reach.find_hubs(edge_table(spark, THREE_HUBS + star(300, [], range(99))))) == [200, 201, 202]
+    hubs = reach.find_hubs(edge_table(spark, THREE_HUBS + star(300, [], range(99))), min_pairs=64)
+    assert sorted(hubs.collect()) == [(200,), (201,), (202,)]
 
 
 def test_the_pairs_across_several_hubs_in_a_row_are_not_listed_either(spark):
@@ -244,3 +260,25 @@ def test_similar_texts_misses_no_pair_of_any_length(spark):
     pairs = [{"wanted": a, "offered": b, "distance": edit_distance(a, b)} for a, b in near]
     found = similar_texts(*(frame(spark, [{"text": t} for t in side], "text STRING") for side in (wanted, offered)))
     assert_same_rows(found, [pair for pair in pairs if pair["distance"] <= 2])
+
+
+def texts(spark, values):
+    return frame(spark, [{"text": text} for text in sorted(values)], "text STRING")
+
+
+def test_crowded_keys_are_split_without_losing_a_pair(spark):
+    chance = random.Random(5)
+
+    def endings():
+        return {"/x/".join("".join(chance.choices("a😀c", k=chance.randrange(5))) for _ in "ab") for _ in range(350)}
+
+    wanted, offered, common = endings(), endings(), "warehouse/zone/"
+    found = similar_texts(*(texts(spark, {common + text for text in side}) for side in (wanted, offered)))
+    near = ((common + a, common + b, edit_distance(a, b)) for a in wanted for b in offered if abs(len(a) - len(b)) <= 2)
+    assert_same_rows(found.collect(), [pair for pair in near if pair[2] <= 2])
+
+
+def test_long_names_with_a_common_prefix_take_few_comparisons(spark):
+    chance = random.Random(6)
+    sides = [{"dir/" * 22 + "".join(chance.choices("abcdefghijklmnop", k=12)) for _ in range(4000)} for _ in range(2)]
+    assert candidate_pairs(*(texts(spark, side) for side in sides)).count() < 4000

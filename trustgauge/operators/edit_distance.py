@@ -1,7 +1,9 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
-Both sides are given keys such that any two texts within the distance share one. Only texts that share a
-key are compared.
+Two edits leave one third of a text whole, in one of a few places (Li, Deng, Wang and Feng, VLDB 2011). So each text is
+keyed by its thirds, and only texts that share a key are compared. Taking the shared third out of two texts leaves two
+rests that are within two edits as well. A key with too many pairs is therefore split by the thirds of the rests, again
+and again, so that names with a long common part meet only where they differ little.
 """
 
 from __future__ import annotations
@@ -9,63 +11,91 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.runtime import shuffle_partitions
+from trustgauge.operators.groups import union_all
+from trustgauge.operators.joins import lookup
+from trustgauge.runtime import materialize_measured
 
 MAX_EDITS = 2
-_LONGEST_SHORT_TEXT = 96
 
+_PARTS = MAX_EDITS + 1
+# A key is split once it asks for more comparisons than this for each text that has it.
+_COMPARISONS_PER_TEXT = 16
 
-def _each_of(first: Column | int, last: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
-
-def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Key each text by all that remains of it after deleting up to two characters.
-
-    The key covers the whole text, so names that merely begin or end alike don't meet. In a run of equal
-    characters only the first is deleted, since the others would give the same key again.
-    """
-    rest, start, place = F.col("rest"), F.col("start"), F.col("place")
-    opens_a_run = (place == start) | (F.substring(rest, place, 1) != F.substring(rest, place - 1, 1))
-    variants = texts.withColumns({"rest": F.col("text"), "start": F.lit(1)})
-    for _ in range(MAX_EDITS):
-        variants = (
-            variants.withColumn("place", _each_of(start, F.length(rest) + 1))
-            .where(opens_a_run)
-            .select("text", F.overlay(rest, F.lit(""), place, 1).alias("rest"), place.alias("start"))
+def similar_texts(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """Every pair within two edits, from two frames of distinct `text`: (wanted, offered, distance)."""
+    compared = candidate_pairs(wanted, offered).withColumn("distance", F.levenshtein("wanted", "offered", MAX_EDITS))
+    return compared.where(F.col("distance") >= 0).distinct()
+
+
+def candidate_pairs(wanted: DataFrame, offered: DataFrame) -> DataFrame:
+    """The pairs (wanted, offered) that have to be compared, some of them several times."""
+    length, is_wanted = F.length("text"), F.col("is_wanted")
+    # `size` is the length of the offered rest, so a wanted text has a row for each that it could match.
+    sides = [
+        wanted.select("text", F.lit(True).alias("is_wanted"), _each_of(length - MAX_EDITS, length + MAX_EDITS, "size")),
+        offered.select("text", F.lit(False).alias("is_wanted"), length.alias("size")),
+    ]
+    rows, settled = union_all(sides).withColumns({"rest": F.col("text"), "key": F.lit(0)}), []
+    while True:
+        keyed, measured = materialize_measured(_with_load(_by_thirds(rows)), crowded=F.count_if("crowded"))
+        settled.append(keyed.where(~F.col("crowded")))
+        if not measured["crowded"]:
+            break
+        rows = _without_common_ends(keyed.where("crowded"))
+    rows = union_all(settled)
+    ones = rows.where(is_wanted).select("key", F.col("text").alias("wanted"))
+    return ones.join(rows.where(~is_wanted).select("key", F.col("text").alias("offered")), "key").drop("key")
+
+
+def _each_of(first: Column | int, last: Column | int, name: str) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last))).alias(name)
+
+
+def _by_thirds(rows: DataFrame) -> DataFrame:
+    """Move each third of `rest` in turn into the `key`. In a wanted text the edits before it may have shifted it."""
+    rest, size, part = F.col("rest"), F.col("size"), F.col("part")
+    longer_by, edits_after = F.length(rest) - size, MAX_EDITS - part
+    edits_before = F.when(F.col("is_wanted"), part).otherwise(0)
+    shifts = F.greatest(-edits_before, longer_by - edits_after), F.least(edits_before, longer_by + edits_after)
+
+    first, stop = ((boundary * size / _PARTS).cast("int") for boundary in (part, part + 1))
+    start, width = first + F.col("shift"), stop - first
+    return (
+        rows.select("*", _each_of(0, MAX_EDITS, "part"))
+        .select("*", _each_of(*shifts, "shift"))
+        .where((size >= 0) & (start >= 0) & (start + width <= F.length(rest)))
+        .select(
+            "text",
+            "is_wanted",
+            F.xxhash64("key", size, part, F.substring(rest, start + 1, width)).alias("key"),
+            F.overlay(rest, F.lit(""), start + 1, width).alias("rest"),
+            (size - width).alias("size"),
         )
-    return variants.select("text", F.xxhash64(rest).alias("key"))
-
+    )
 
-def _segment_keys(texts: DataFrame, slack: int) -> DataFrame:
-    """Key long texts, which have too many deletions to list, by thirds: two edits leave one third whole.
 
-    With `slack`, a text also gives the thirds of any text that much longer or shorter, moved that far.
-    """
-    cuts = (
-        texts.withColumn("size", _each_of(F.length("text") - slack, F.length("text") + slack))
-        .withColumn("part", _each_of(0, MAX_EDITS))
-        .withColumn("shift", _each_of(-slack, slack))
-    )
-    width = F.floor(F.col("size") / (MAX_EDITS + 1)).cast("int")
-    start = F.greatest(F.col("part") * width + F.col("shift"), F.lit(0)) + 1
-    return cuts.select("text", F.xxhash64("size", "part", F.substring("text", start, width)).alias("key"))
+def _with_load(rows: DataFrame) -> DataFrame:
+    """The rows whose key is on both sides, and whether it is `crowded`. Rests too short to cut nearly all match."""
+    ones, others = F.count_if("is_wanted").cast("double"), F.count_if(~F.col("is_wanted"))
+    crowded = (ones * others > _COMPARISONS_PER_TEXT * (ones + others)) & (F.max("size") >= _PARTS)
+    loads = rows.groupBy("key").agg(F.when(ones * others > 0, crowded).alias("crowded")).dropna()
+    # The planner can't see that keys outnumber texts, and would broadcast them on a low guess.
+    return lookup(rows, loads.hint("merge"), ["key"], "inner")
 
 
-def _keyed(texts: DataFrame, slack: int) -> DataFrame:
-    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "text")
-    short = _deletion_keys(spread.where(F.length("text") <= _LONGEST_SHORT_TEXT + slack))
-    return short.unionByName(_segment_keys(spread.where(F.length("text") > _LONGEST_SHORT_TEXT - slack), slack))
+def _shared_start(text: Column) -> Column:
+    """An aggregate: how many leading characters all the texts have in common, which the least and greatest tell."""
+    agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda one, other: one.eqNullSafe(other))
+    return (F.array_position(F.array_append(agree, False), False) - 1).cast("int")
 
 
-def similar_texts(wanted: DataFrame, offered: DataFrame) -> DataFrame:
-    """Every pair within two edits, from two frames of distinct `text`: (wanted, offered, distance)."""
-    wanted_keys = _keyed(wanted, slack=0).withColumnRenamed("text", "wanted")
-    offered_keys = _keyed(offered, slack=MAX_EDITS).withColumnRenamed("text", "offered")
-    # The planner can't see that keys outnumber texts by hundreds, and would broadcast them on a low guess.
-    return (
-        offered_keys.join(wanted_keys.hint("merge"), "key")
-        .select("wanted", "offered", F.levenshtein("wanted", "offered").alias("distance"))
-        .where(F.col("distance") <= MAX_EDITS)
-        .distinct()
-    )
+def _without_common_ends(rows: DataFrame) -> DataFrame:
+    """Cut off what all the rests of a key begin or end with, which changes no distance between them."""
+    rest = F.col("rest")
+    shortest = F.min(F.length(rest))
+    head = F.least(_shared_start(rest), shortest)
+    tail = F.least(_shared_start(F.reverse(rest)), shortest - head)
+    ends = rows.groupBy("key").agg(head.alias("head"), (head + tail).alias("common"))
+    middle = F.substring(rest, F.col("head") + 1, F.length(rest) - F.col("common"))
+    return lookup(rows, ends, ["key"]).withColumns({"rest": middle, "size": F.col("size") - F.col("common")})

@@ -6,12 +6,12 @@ written to the shared scratch folder, and a lost executor costs no more than tha
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import or_zero
 from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize, materialize_measured
@@ -76,12 +76,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def fewest_hops(paths: DataFrame) -> DataFrame:
+def _fewest_hops(paths: DataFrame) -> DataFrame:
     """The shortest of the paths between each two nodes."""
     return paths.groupBy("src", "dst").agg(F.min("hops").alias("hops"))
 
 
-def extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
+def _extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
     """Each of `paths` continued by each of the `onward` paths that starts where it ends: (src, dst, hops)."""
     first_legs = paths.withColumnsRenamed({"dst": "via", "hops": "hops_to_via"})
     joined = first_legs.join(onward.withColumnRenamed("src", "via"), "via")
@@ -96,7 +96,7 @@ def _doubled(shortcuts: DataFrame, stride: int, limit: int) -> DataFrame | None:
     [added] = arrivals.join(departures, "via").agg(F.sum(F.col("arrivals") * F.col("departures"))).first()
     if not added or added > limit:
         return None
-    return materialize(fewest_hops(shortcuts.unionByName(extend_paths(longest, shortcuts))))
+    return materialize(_fewest_hops(shortcuts.unionByName(_extend_paths(longest, shortcuts))))
 
 
 def _nearest(offers: DataFrame) -> DataFrame:
@@ -133,27 +133,36 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 shortcuts, stride = longer, 2 * stride
 
 
-def shortest_paths(edges: DataFrame, not_through: Sequence = ()) -> DataFrame:
-    """The fewest links from each node to every other node that it reaches: (src, dst, hops).
+def masked_search(starts: DataFrame, edges: DataFrame, last_start: int = 0) -> DataFrame:
+    """Many breadth-first searches at once, 64 to a row (Then and others, VLDB 2015).
 
-    `edges` must be distinct and free of self-links. Paths may begin or end at the nodes `not_through`, but
-    don't cross them.
-
-    Only the longest paths found so far are extended. While the known paths are few, they serve as shortcuts
-    and the searched depth doubles each time; once they outgrow the edges many times over, the shortcuts stay
-    as they are, which bounds the join.
+    A row of `starts` or of the result says that the searches in its `mask` reach `node` after `hops`; its other columns
+    tell which 64 searches the bits stand for. The result has each search's first visit to each node. `last_start` is
+    the greatest `hops` in `starts`. An iteration writes only the levels that it has added.
     """
-    hops, may_go_on = F.col("hops"), ~F.col("dst").isin(*not_through)
-    paths = shortcuts = edges.withColumn("hops", F.lit(1))
-    edge_count = longest_count = edges.count()
-    depth = stride = 1
-    while longest_count:
-        extended = _without_self_links(extend_paths(paths.where((hops == depth) & may_go_on), shortcuts))
-        depth += stride
-        paths, measured = materialize_measured(
-            fewest_hops(paths.unionByName(extended)), size=F.count("*"), longest=F.count_if(hops == depth)
-        )
-        longest_count = measured["longest"]
-        if measured["size"] <= _MAX_SHORTCUTS_PER_EDGE * edge_count:
-            shortcuts, stride = paths, depth
-    return paths
+    keys = [column for column in starts.columns if column not in ("node", "hops", "mask")]
+    hops, mask = F.col("hops"), F.col("mask")
+    earlier_visits = Window.partitionBy(*keys, "node").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    first_visits = mask.bitwiseAND(F.bitwise_not(or_zero(F.bit_or(mask).over(earlier_visits))))
+
+    levels = [starts.where(hops == 0)]
+    shortcuts, stride, depth = edges.withColumn("hops", F.lit(1)), 1, 0
+    while True:
+        searched, steps, frontier = depth, [], levels[-1].where(hops == depth)
+        for _ in range(_STEPS_PER_ITERATION):
+            onward = lookup(frontier.select(*keys, F.col("node").alias("src"), mask), shortcuts, ["src"], "inner")
+            visits = onward.select(*keys, F.col("dst").alias("node"), (hops + depth).alias("hops"), mask)
+            if depth < last_start:
+                visits = visits.unionByName(starts.where(hops.between(depth + 1, depth + stride)))
+            steps.append(visits.groupBy(*keys, "node", "hops").agg(F.bit_or(mask).alias("mask")))
+            depth += stride
+            # A single step is all frontier. Unfiltered, both its uses are one plan, which Spark computes once.
+            frontier = steps[-1] if stride == 1 else steps[-1].where(hops == depth)
+        added = union_all(levels + steps).withColumn("mask", first_visits).where((hops > searched) & (mask != 0))
+        added, measured = materialize_measured(added, frontier=F.count_if(hops == depth))
+        levels.append(added)
+        if not measured["frontier"] and depth >= last_start:
+            return union_all(levels)
+        if depth >= _DEEP_FROM_HOPS:
+            if (longer := _doubled(shortcuts, stride, _MAX_SHORTCUTS_PER_EDGE * edges.count())) is not None:
+                shortcuts, stride = longer, 2 * stride

@@ -1,87 +1,133 @@
-"""Counting exactly how much of a graph each node reaches, without listing the pairs across its hubs.
+"""Counting exactly how much of a graph each node reaches, without storing a row for each pair.
 
-Listing the paths across a hub would pair everything upstream of it with everything downstream. So only the
-paths that avoid the hubs are listed. Nodes that enter the same hubs at the same relative distances have the
-same *route*, and what lies beyond is counted once per route. A target that is reached both ways is then taken
-out of the route's counts and put at its true distance.
+Searches share their rows 64 at a time, as the bits of a mask, and only counts are taken apart again by bit.
+
+A hub would still put everything downstream of it into the search of everything upstream. So the nodes' own searches
+stop at the hubs. Nodes that enter the same hubs at the same relative distances have the same *route*, and what lies
+beyond is searched once per route. A target that is reached both ways is then taken out of the route's counts and put at
+its true distance.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import or_zero
-from trustgauge.operators.graph import extend_paths, fewest_hops, shortest_paths
+from trustgauge.operators.graph import masked_search
 from trustgauge.operators.groups import union_all
 from trustgauge.operators.joins import lookup
-from trustgauge.runtime import materialize
+from trustgauge.runtime import materialize, materialize_measured
 
 # Which nodes are treated as hubs changes the cost and never the result.
-MAX_HUBS = 16
+HUB_FROM_PAIRS = 1024
 
+_WORD_BITS = 64
 
-def find_hubs(edges: DataFrame) -> list:
-    """The busiest nodes that paths can cross, among those whose links could pair up to outnumber the edges."""
+
+def find_hubs(edges: DataFrame, min_pairs: int = HUB_FROM_PAIRS) -> DataFrame:
+    """The nodes (column `src`) whose own links in and out make at least `min_pairs` pairs."""
     ends = edges.unpivot([], ["src", "dst"], "end", "node")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), (F.min("end") != F.max("end")).alias("crossed"))
-    busy = degrees.where(F.col("crossed") & (F.col("links") > 2 * math.sqrt(edges.count())))
-    return [row.node for row in busy.orderBy(F.desc("links"), "node").take(MAX_HUBS)]
+    links_in, links_out = (F.count_if(F.col("end") == end).cast("double") for end in ("dst", "src"))
+    degrees = ends.groupBy(F.col("node").alias("src")).agg((links_in * links_out).alias("pairs"))
+    return degrees.where(F.col("pairs") >= min_pairs).select("src")
 
 
-def _routes(paths: DataFrame, hubs: Sequence) -> DataFrame:
-    """Each node that reaches a hub: the distance `to_hub` of the nearest, and as `route` how much further each is."""
-    entered = F.sort_array(F.collect_list(F.struct("dst", "hops")))
-    upstream = paths.where(F.col("dst").isin(*hubs)).groupBy("src")
-    upstream = upstream.agg(F.min("hops").alias("to_hub"), entered.alias("entered"))
-    route = F.transform("entered", lambda hub: hub.withField("hops", hub["hops"] - F.col("to_hub")))
-    return upstream.select("src", "to_hub", route.alias("route"))
+def reach_by_distance(edges: DataFrame, marked: DataFrame, hub_from_pairs: int = HUB_FROM_PAIRS) -> DataFrame:
+    """How many other nodes lie at each shortest distance from each node: (src, hops, nodes, marked).
 
+    `edges` must be distinct and free of self-links. `marked` has the distinct nodes (column `dst`) that are
+    also counted on their own.
+    """
+    # Nodes that feed the same one reach much the same, so they get neighbouring bits.
+    sources = edges.groupBy("src").agg(F.min(F.xxhash64("dst")).alias("near"))
+    hubs = find_hubs(edges, hub_from_pairs)
+    if hubs.isEmpty():
+        sources = _numbered(sources, "near")
+        rings = lookup(_counts(masked_search(_starts(sources), edges), marked, "hops"), sources, ["number"])
+    else:
+        rings = _rings_across_hubs(sources, edges, materialize(hubs), marked)
+    return _totals(rings.where(F.col("hops") > 0), "src", "hops").where(F.col("nodes") > 0)
+
+
+def _rings_across_hubs(sources: DataFrame, edges: DataFrame, hubs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Rows (src, hops, nodes, marked) that add up to the true counts."""
+    up_to_hubs = materialize(lookup(edges, hubs, ["src"], "left_anti"))
+    routes, entries = _routes(up_to_hubs, hubs)
+    entries, measured = materialize_measured(_starts(entries), last=F.max("hops"))
+    beyond = masked_search(entries, edges, measured["last"]).withColumnRenamed("hops", "from_hub")
+
+    sources = _numbered(lookup(sources, routes, ["src"]), "route", "near")
+    near = masked_search(_starts(sources, "route"), up_to_hubs)
+    also_beyond = beyond.withColumnsRenamed({name: f"route_{name}" for name in ("word", "node", "mask")})
+    on_own_route = [
+        F.col("node") == F.col("route_node"),
+        _word_of(F.col("route")) == F.col("route_word"),
+        F.bit_get("route_mask", (F.col("route") % _WORD_BITS).cast("int")) == 1,
+    ]
+    listed = _counts(near.join(also_beyond, on_own_route, "left"), marked, "hops", "from_hub")
 
-def _beyond_hubs(paths: DataFrame, routes: DataFrame, hubs: Sequence) -> DataFrame:
-    """Every node that each distinct route leads to, with its distance from the nearest hub: (route, dst, from_hub)."""
-    from_hubs = paths.where(F.col("src").isin(*hubs))
-    between_hubs = from_hubs.where(F.col("dst").isin(*hubs))
-    for _ in range(math.ceil(math.log2(len(hubs)))):
-        between_hubs = materialize(fewest_hops(extend_paths(between_hubs, between_hubs)))
-    entries = routes.select(F.col("route").alias("src")).distinct().select("src", F.inline("src"))
-    last_hubs = fewest_hops(extend_paths(entries, between_hubs))
-    return materialize(fewest_hops(extend_paths(last_hubs, from_hubs)).toDF("route", "dst", "from_hub"))
+    across = F.col("to_hub") + F.col("from_hub")
+    per_route = _counts(beyond, marked, "from_hub").withColumnRenamed("number", "route")
+    inherited = lookup(sources, per_route, ["route"], "inner").withColumn("hops", across)
+    at_true_distance = F.struct(F.least("hops", across).alias("hops"), "nodes", "marked")
+    taken_back = F.struct(across.alias("hops"), *[(-F.col(name)).alias(name) for name in ("nodes", "marked")])
+    corrections = lookup(listed, sources, ["number"]).select("src", F.inline(F.array(at_true_distance, taken_back)))
+    return union_all([inherited, corrections])
 
 
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum("nodes").alias("nodes"), F.sum("marked").alias("marked"))
+def _routes(up_to_hubs: DataFrame, hubs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The (src, route, to_hub) of each node that reaches a hub, and the hubs of each route as (number, src, hops).
 
+    `to_hub` is the distance to the nearest hub, and `hops` how much further each one is. Routes are told apart by a
+    128-bit hash of their entries, so that a node may enter any number of hubs.
+    """
+    hubs = _numbered(hubs, "src")
+    upstream = _by_bit(masked_search(_starts(hubs), up_to_hubs.select("dst", "src").toDF("src", "dst")))
+    nearest = upstream.groupBy("node").agg(F.min("hops").alias("to_hub"))
+    entered = lookup(lookup(upstream, nearest, ["node"]), hubs, ["number"]).drop("number")
+    entered = entered.withColumn("hops", F.col("hops") - F.col("to_hub"))
 
-def reach_by_distance(edges: DataFrame, marked: DataFrame) -> DataFrame:
-    """How many other nodes lie at each shortest distance from each node: (src, hops, nodes, marked).
+    signature = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "src", "hops")) for seed in range(2)])
+    signed = materialize(entered.groupBy("node", "to_hub").agg(signature.alias("signature")))
+    examples = _numbered(signed.groupBy("signature").agg(F.min("node").alias("node")), "node")
+    routes = lookup(signed, examples.drop("node"), ["signature"]).select("node", "number", "to_hub")
+    return routes.toDF("src", "route", "to_hub"), lookup(entered, examples, ["node"], "inner")
 
-    `edges` must be distinct and free of self-links. `marked` has the distinct nodes (column `dst`) that are
-    also counted on their own.
-    """
 
-    def counted(targets: DataFrame) -> DataFrame:
-        flagged = lookup(targets, marked.withColumn("marked", F.lit(1)), ["dst"])
-        return flagged.withColumns({"nodes": F.lit(1), "marked": or_zero("marked")})
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Give each row a `number` of its own. Rows that are close in `order` get close numbers."""
+    ordered = rows.sort(*order, F.xxhash64(*rows.columns))
+    return materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
 
-    hubs = find_hubs(edges)
-    paths = shortest_paths(edges, not_through=hubs)
-    if not hubs:
-        return _totals(counted(paths), "src", "hops")
 
-    paths = paths.unionByName(edges.select("src").distinct().withColumns({"dst": F.col("src"), "hops": F.lit(0)}))
-    routes = materialize(_routes(paths, hubs))
-    beyond = _beyond_hubs(paths, routes, hubs)
-    across = F.col("to_hub") + F.col("from_hub")
-    inherited = lookup(routes, _totals(counted(beyond), "route", "from_hub"), ["route"]).withColumn("hops", across)
+def _starts(numbered: DataFrame, *keys: str) -> DataFrame:
+    """The first row of each numbered search: at its `src`, after its `hops` if it has any."""
+    number = F.col("number")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), (number % _WORD_BITS).cast("int"))
+    hops = F.col("hops") if "hops" in numbered.columns else F.lit(0)
+    word = _word_of(number).alias("word")
+    return numbered.select(*keys, word, F.col("src").alias("node"), hops.alias("hops"), mask.alias("mask"))
 
-    listed = counted(lookup(lookup(paths, routes, ["src"]), beyond, ["route", "dst"]))
-    at_true_distance = F.struct(F.least("hops", across).alias("hops"), "nodes", "marked")
-    taken_back = F.struct(across.alias("hops"), *[(-F.col(name)).alias(name) for name in ("nodes", "marked")])
-    corrections = listed.select("src", F.inline(F.array(at_true_distance, taken_back)))
 
-    rings = _totals(union_all([inherited, corrections]).where(F.col("hops") > 0), "src", "hops")
-    return rings.where(F.col("nodes") > 0)
+def _word_of(number: Column) -> Column:
+    return F.shiftright(number, _WORD_BITS.bit_length() - 1)
+
+
+def _by_bit(rows: DataFrame) -> DataFrame:
+    """Each row once for each bit of its `mask`, with the `number` of that bit's search."""
+    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+    numbered = bits.withColumn("number", F.col("word") * _WORD_BITS + F.col("bit"))
+    return numbered.where(F.bit_get("mask", "bit") == 1).drop("word", "mask", "bit")
+
+
+def _counts(reached: DataFrame, marked: DataFrame, *distances: str) -> DataFrame:
+    """How many `nodes`, and `marked` ones, each search (column `number`) reached at each of the `distances`."""
+    flagged = lookup(reached, marked.select(F.col("dst").alias("node"), F.lit(1).alias("marked")), ["node"])
+    per_mask = flagged.groupBy("word", "mask", *distances).agg(
+        F.count("*").alias("nodes"), F.count("marked").alias("marked")
+    )
+    return _totals(_by_bit(per_mask), "number", *distances)
+
+
+def _totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sum("nodes").alias("nodes"), F.sum("marked").alias("marked"))
