@@ -1,12 +1,27 @@
 """Dataset and domain scores, worked out by hand, and the shape of their plan."""
 
+from dataclasses import asdict
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pytest
 
-from tests.support import NOW, ago, assert_same_rows, column, expected, feeds, final_plan, frame, mapping, payload
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    column,
+    expected,
+    feeds,
+    final_plan,
+    frame,
+    mapping,
+    payload,
+    report,
+    shuffled_rows,
+    write_tables,
+)
 from trustgauge.plans import marts, staging
 from trustgauge.plans import queries as plans
 from trustgauge.plans.metrics import BUILT_IN_METRICS
@@ -84,21 +99,22 @@ def test_each_table_is_scanned_and_parsed_once(spark, sample_tables):
 
 def test_the_example_definitions_equal_the_built_in_metrics(spark, profiles):
     files = parse_definition_files(read_files(spark, "metrics", [str(EXAMPLES / "metrics.yaml")]))
-    loaded = configured.load_metrics(deploy.definition_rows(files, "metrics"), profiles)
-    scored = configured.score_metrics(profiles, loaded.metrics)
+    scored = configured.score_metrics(profiles, deploy.definition_rows(files, "metrics")).rows
+    built_in = frame(spark, [payload(**asdict(metric)) for metric in BUILT_IN_METRICS])
     assert_same_rows(scored.drop("metric_status"), marts.metric_scores(profiles))
-    assert_same_rows(scored, configured.score_metrics(profiles, BUILT_IN_METRICS))
-    assert not any(column(configured.compare_with_built_in(profiles, loaded.metrics), "band_changed"))
+    assert_same_rows(scored, configured.score_metrics(profiles, built_in).rows)
+    assert not any(column(configured.compare_with_built_in(profiles, scored), "band_changed"))
 
 
 def test_unusable_formulas_are_reported_and_score_null(spark, profiles):
     unusable = [None, "", "1 +", "no_such_column", "owner", "'7'", "endorsed", "100 points", "1) + (2", "*"]
     unusable += ["sum(monitor_count)", "rank() OVER (ORDER BY owner)", "explode(array(1, 2))"]
+    unusable += ["length(regexp_extract(dataset_name, '(', 1))", "to_number(dataset_name, '99')"]
     usable = {"100 / alert_count_7d": None, "monitor_count * 7.5 -- per monitor": 7.5, "int(owner)": None}
     definitions = frame(spark, [payload(metric_id=str(formula), formula=formula) for formula in [*unusable, *usable]])
-    loaded = configured.load_metrics(definitions, profiles)
-    assert {metric_id for metric_id, _ in loaded.problems} == set(map(str, unusable))
-    scored = configured.score_metrics(profiles, loaded.metrics).where("dataset_name = 'best'")
+    scores = configured.score_metrics(profiles, definitions)
+    assert column(scores.problems, "metric_id") == sorted(map(str, unusable))
+    scored = scores.rows.where("dataset_name = 'best'")
     assert mapping(scored, "metric_id", "metric_score") == dict.fromkeys(map(str, unusable)) | usable
 
 
@@ -111,11 +127,21 @@ def test_thresholds_and_weights(spark, profiles):
         payload(formula="1", weight=50),
     ]
     best = profiles.where("dataset_name = 'best'")
-    metrics = configured.load_metrics(frame(spark, definitions), best).metrics
-    bands = mapping(configured.score_metrics(best, metrics), "metric_id", "metric_status")
+    metrics = configured.score_metrics(best, frame(spark, definitions)).rows
+    bands = mapping(metrics, "metric_id", "metric_status")
     assert bands == {"green": "Green", "yellow": "Yellow", "unreadable": "Red", "null": "Red"}
     assert configured.compare_with_built_in(best, metrics).first()[3:] == (100, "Green", (50 + 160) / 4, "Red", True)
-    assert configured.compare_with_built_in(best, []).first().configured_score is None
+    assert configured.compare_with_built_in(best, metrics.limit(0)).first().configured_score is None
+
+
+def test_any_number_of_metrics_is_scored_without_touching_the_session(spark, tmp_path, monkeypatch):
+    definitions = [payload(metric_id=str(number), formula=f"monitor_count + {number}") for number in range(1500)]
+    definitions.append(payload(metric_id="blank"))
+    folder = write_tables(tmp_path, metric_definitions=definitions, dataset_inventory=[payload(dataset_name="a")])
+    monkeypatch.setattr(spark.conf, "set", None)
+    scored = quality.metrics_from_definitions(spark, folder, report_location=folder)
+    assert mapping(scored, "metric_id", "metric_score") == {str(n): n for n in range(1500)} | {"blank": None}
+    assert report(folder, "unusable_metrics") == [{"metric_id": "blank", "reason": "it has no formula"}]
 
 
 def test_stored_formulas_give_what_another_engine_computes(spark, sample_tables):
@@ -135,6 +161,20 @@ def test_a_backfill_replaces_only_its_own_days(spark, logs, inventory, tmp_path)
     stored = history.history_table(spark, str(tmp_path)).read().where("dataset_name = 'best'")
     assert_same_rows(stored.select("report_date", "dataset_score").collect(), list(zip(days, (44.0, 44.0, 100.0))))
 
+    assert history.backfill(logs, frame(spark, []), days[2], days[2], str(tmp_path)).isEmpty()
+    assert set(column(history.history_table(spark, str(tmp_path)).read(), "report_date")) == set(days[:2])
+
+
+def test_a_small_batch_does_not_shuffle_a_large_evidence_table(spark, tmp_path):
+    table = evidence.evidence_table(spark, str(tmp_path))
+    monitors = spark.range(5000).selectExpr("timestamp(NULL) AS ingested_at", "to_json(struct(id AS dataset)) AS payload")
+    for name in ("first", "second"):
+        evidence.refresh_evidence(table, feeds(spark)._replace(monitors=monitors), name)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merged = evidence.merged_evidence(table, evidence.summarize_evidence(feeds(spark, [payload(dataset="7")])))
+        assert 0 < shuffled_rows(merged, "dataset_name") < 10
+    assert mapping(merged, "dataset_name", "monitor_count") == {"7": 3}
+
 
 def test_evidence_is_the_same_for_any_split_and_repeated_batches(spark, awkward_tables, tmp_path):
     logs = read_feeds(spark, awkward_tables)

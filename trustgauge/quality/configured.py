@@ -5,104 +5,67 @@ Formulas become part of the query, so whoever may write the definition table is
 
 from __future__ import annotations
 
-import logging
-import operator
-import re
-from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
-from trustgauge.functions.columns import built_once
 from trustgauge.functions.scores import score_band, weighted_mean
-from trustgauge.functions.text import DECIMAL_PATTERN
+from trustgauge.functions.text import DECIMAL_PATTERN, parse_decimal
+from trustgauge.operators.groups import union_all
+from trustgauge.operators.joins import lookup
 from trustgauge.plans.marts import DATASET_KEY, with_score
-from trustgauge.plans.metrics import Metric
 from trustgauge.plans.staging import stage_metric_definitions
-from trustgauge.runtime import collect_bounded, session_settings
-from trustgauge.sources.tables import empty_table
+from trustgauge.quality.formulas import evaluate_formulas
 
-MAX_METRICS = 1000
+_THRESHOLD = rf"^ *([<>]=?|=) *({DECIMAL_PATTERN}) *\z"
 
-_COMPARISONS = {">=": operator.ge, "<=": operator.le, ">": operator.gt, "<": operator.lt, "=": operator.eq}
-_THRESHOLD = re.compile(rf" *({'|'.join(_COMPARISONS)}) *({DECIMAL_PATTERN}) *")
-_NO_METRIC = Metric("", None, None)
 
-# Expressions keep the mode that they were built in. In this one, a division by zero in a formula gives that
-# dataset a null score instead of ending the job.
-_LENIENT = {"spark.sql.ansi.enabled": "false"}
+class MetricScores(NamedTuple):
+    """The `rows` of scores, and as `problems` the (metric_id, reason) of each definition that only scores null."""
 
-_log = logging.getLogger(__name__)
+    rows: DataFrame
+    problems: DataFrame
 
 
-class LoadedMetrics(NamedTuple):
-    """All defined metrics, and (metric_id, reason) for those whose formula can't be used and scores null."""
+def _threshold(column: str) -> Column:
+    """A threshold such as '>= 92' as its comparison and bound. One of any other form has no bound."""
+    comparison, bound = (F.regexp_extract(column, _THRESHOLD, group) for group in (1, 2))
+    return F.struct(comparison.alias("comparison"), parse_decimal(bound).alias("bound"))
 
-    metrics: list[Metric]
-    problems: list[tuple[str, str]]
 
+def _meets(score: Column, threshold: Column) -> Column:
+    bound = threshold["bound"]
+    relation = F.when(score > bound, ">").when(score < bound, "<").when(score == bound, "=")
+    return threshold["comparison"].contains(relation)
 
-def _formula_problem(metric: Metric, columns: DataFrame) -> str | None:
-    if metric.formula is None:
-        return "it has no formula"
-    try:
-        # A filter refuses aggregates, windows and generators, none of which scores a single row.
-        result = columns.where(metric.score().isNull()).selectExpr(metric.formula).schema
-    except AnalysisException as error:
-        return f"its formula is invalid ({error.getCondition()})"
-    return None if len(result) == 1 and isinstance(result[0].dataType, NumericType) else "its formula isn't numeric"
 
-
-def load_metrics(definitions: DataFrame, profiles: DataFrame) -> LoadedMetrics:
-    """Read the raw definition table and test each formula against the columns of `profiles`."""
-    staged = stage_metric_definitions(definitions).where("metric_id IS NOT NULL")
-    rows = collect_bounded(staged.select(*[field.name for field in fields(Metric)]), MAX_METRICS, "metrics")
-
-    loaded = LoadedMetrics([], [])
-    columns = empty_table(profiles.sparkSession, profiles.schema.toDDL())
-    with session_settings(profiles.sparkSession, _LENIENT):
-        for metric in (Metric(*row) for row in rows):
-            if problem := _formula_problem(metric, columns):
-                _log.warning("metric %s scores null: %s", metric.metric_id, problem)
-                loaded.problems.append((metric.metric_id, problem))
-            loaded.metrics.append(replace(metric, formula=None) if problem else metric)
-    return loaded
-
-
-def _holds(threshold: str | None, score: Column) -> Column:
-    """Whether a score meets a threshold such as '>= 92'. One of any other form is never met."""
-    readable = _THRESHOLD.fullmatch(threshold or "")
-    return _COMPARISONS[readable[1]](score, float(readable[2])) if readable else F.lit(False)
-
-
-@built_once
-def _banded_row(metric: Metric) -> Column:
-    green, yellow = (_holds(limit, metric.score()) for limit in (metric.threshold_green, metric.threshold_yellow))
-    return metric.as_row().withField("metric_status", F.when(green, "Green").when(yellow, "Yellow").otherwise("Red"))
-
-
-def _with_metrics(profiles: DataFrame, metrics: Sequence[Metric], inline: Callable[[Column], Column]) -> DataFrame:
-    with session_settings(profiles.sparkSession, _LENIENT):
-        rows = F.array(*map(_banded_row, metrics)) if metrics else F.array_repeat(_banded_row(_NO_METRIC), 0)
-        return profiles.select("*", inline(rows))
-
-
-def score_metrics(profiles: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """One row per profile and metric, with its score and its band by the metric's own thresholds."""
-    return _with_metrics(profiles, metrics, F.inline).select(
-        "report_date", *DATASET_KEY, "metric_id", "metric_name", "weight", "metric_score", "metric_status"
+def score_metrics(profiles: DataFrame, definitions: DataFrame) -> MetricScores:
+    """One row per profile and row of the raw definition table, banded by that definition's own thresholds."""
+    staged = stage_metric_definitions(definitions).where(F.isnotnull("metric_id"))
+    evaluated = evaluate_formulas(staged, profiles, ["report_date", *DATASET_KEY])
+    metrics = lookup(staged, evaluated.formulas, ["formula"]).withColumns(
+        {"green": _threshold("threshold_green"), "yellow": _threshold("threshold_yellow")}
+    )
+    score = F.col("value")
+    status = F.when(_meets(score, F.col("green")), "Green").when(_meets(score, F.col("yellow")), "Yellow")
+    rows = lookup(evaluated.values, metrics, ["formula_number"], "inner").select(
+        "report_date",
+        *DATASET_KEY,
+        "metric_id",
+        "metric_name",
+        "weight",
+        score.alias("metric_score"),
+        status.otherwise("Red").alias("metric_status"),
     )
+    return MetricScores(rows, metrics.select("metric_id", F.col("problem").alias("reason")).dropna())
 
 
-def compare_with_built_in(profiles: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Each dataset's score and band under the built-in metrics and under `metrics`, from one pass."""
+def compare_with_built_in(profiles: DataFrame, metric_scores: DataFrame) -> DataFrame:
+    """Each dataset's score and band under the built-in metrics, and by the rows of `score_metrics`."""
     built_in, configured = F.max("dataset_score"), weighted_mean("metric_score", "weight")
     return (
-        _with_metrics(with_score(profiles), metrics, F.inline_outer)
+        union_all([with_score(profiles).select(*DATASET_KEY, "dataset_score"), metric_scores])
         .groupBy(*DATASET_KEY)
         .agg(
             built_in.alias("builtin_score"),

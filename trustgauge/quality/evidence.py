@@ -12,6 +12,7 @@ from trustgauge.functions.columns import or_zero
 from trustgauge.operators.groups import union_all
 from trustgauge.plans.marts import with_score
 from trustgauge.plans.staging import stage_alerts, stage_assets, stage_monitors
+from trustgauge.runtime import cached
 from trustgauge.sinks.keyed_table import KeyedTable
 from trustgauge.sources.payloads import CATALOG_FACTS
 from trustgauge.sources.tables import Feeds
@@ -52,10 +53,11 @@ def evidence_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, f"{location}/dataset_evidence", _EVIDENCE_SCHEMA, ["dataset_name"])
 
 
-def refresh_evidence(table: KeyedTable, batch: Feeds, batch_name: str) -> bool:
-    """Merge one batch of new log rows into `table`. A batch that it already holds is skipped, giving False."""
+def merged_evidence(table: KeyedTable, news: DataFrame) -> DataFrame:
+    """The rows of `summarize_evidence` for a batch, with what `table` holds for their names added in."""
     old = F.struct("monitor_count", "alert_count", "last_alert_at", F.struct(*_LISTING).alias("listing"))
-    both = summarize_evidence(batch).join(table.read().select("dataset_name", old.alias("old")), "dataset_name", "left")
+    stored = table.read(matching=news.select("dataset_name"))
+    both = news.join(stored.select("dataset_name", old.alias("old")), "dataset_name", "left")
     merged = both.withColumns(
         {
             "monitor_count": F.col("monitor_count") + or_zero("old.monitor_count"),
@@ -64,4 +66,10 @@ def refresh_evidence(table: KeyedTable, batch: Feeds, batch_name: str) -> bool:
             "listing": F.greatest("listing", "old.listing"),
         }
     )
-    return table.upsert(merged.select("*", "listing.*"), batch_name)
+    return merged.select("*", "listing.*")
+
+
+def refresh_evidence(table: KeyedTable, batch: Feeds, batch_name: str) -> bool:
+    """Merge one batch of new log rows into `table`. A batch that it already holds is skipped, giving False."""
+    with cached(summarize_evidence(batch)) as news:
+        return table.upsert(merged_evidence(table, news), batch_name)

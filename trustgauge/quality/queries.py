@@ -123,27 +123,35 @@ def responses_to_domain_scores(spark: SparkSession, folder: str, as_of: datetime
     return spark.table(deployment.views["domain_scores"])
 
 
-def _configured_metric_scores(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
-    profiles = quality_360(spark, folder, as_of)
-    loaded = configured.load_metrics(read_table(spark, folder, "metric_definitions"), profiles)
-    return configured.score_metrics(profiles, loaded.metrics)
+def _configured_scores(profiles: DataFrame, folder: str, report_location: str | None) -> DataFrame:
+    """The scores by the stored definitions. Those whose formula can't be used go to a report."""
+    spark = profiles.sparkSession
+    scores = configured.score_metrics(profiles, read_table(spark, folder, "metric_definitions"))
+    write_report(scores.problems, report_location or scratch_location(spark, "reports"), "unusable_metrics")
+    return scores.rows
 
 
-def metrics_from_definitions(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def metrics_from_definitions(
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME, report_location: str | None = None
+) -> DataFrame:
     """Every critical dataset's score on each metric of the stored definitions."""
-    return _configured_metric_scores(spark, folder, as_of).drop("metric_status")
+    return _configured_scores(quality_360(spark, folder, as_of), folder, report_location).drop("metric_status")
 
 
-def metric_status(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def metric_status(
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME, report_location: str | None = None
+) -> DataFrame:
     """Every configured metric score, banded by the thresholds of its own definition."""
-    return _configured_metric_scores(spark, folder, as_of).drop("report_date", "metric_name", "weight")
+    scores = _configured_scores(quality_360(spark, folder, as_of), folder, report_location)
+    return scores.drop("report_date", "metric_name", "weight")
 
 
-def configured_dataset_scores(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def configured_dataset_scores(
+    spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME, report_location: str | None = None
+) -> DataFrame:
     """Each dataset's score and band under the configured metrics, beside the built-in ones."""
-    profiles = quality_360(spark, folder, as_of)
-    loaded = configured.load_metrics(read_table(spark, folder, "metric_definitions"), profiles)
-    return configured.compare_with_built_in(profiles, loaded.metrics)
+    profiles = checkpoint(quality_360(spark, folder, as_of))
+    return configured.compare_with_built_in(profiles, _configured_scores(profiles, folder, report_location))
 
 
 def dataset_score_history(
