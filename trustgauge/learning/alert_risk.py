@@ -6,6 +6,7 @@ so that the week which followed supplies the label.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -23,16 +24,25 @@ from trustgauge.plans.staging import stage_alerts
 from trustgauge.sources.payloads import named_rows
 from trustgauge.sources.tables import Feeds
 
-LOOKBACK_WEEKS = 4
-TRAINING_WEEKS = 4
-
 _CLOSING_DAYS = 2
 _COUNTS = ("alerts", "closing_alerts", "monitors", "listings")
 
 
-def weekly_activity(feeds: Feeds, inventory: DataFrame, cutoff: datetime) -> DataFrame:
+@dataclass(frozen=True)
+class Horizon:
+    """How many weeks a prediction looks back on, and how many weeks before the cutoff supply training labels."""
+
+    lookback_weeks: int = 4
+    training_weeks: int = 4
+
+    def __post_init__(self) -> None:
+        if self.lookback_weeks < 2 or self.training_weeks < 1:
+            raise ValueError("the model needs at least two weeks to look back on and one to train on")
+
+
+def weekly_activity(feeds: Feeds, inventory: DataFrame, cutoff: datetime, horizon: Horizon = Horizon()) -> DataFrame:
     """Per active dataset, `weeks`: its row counts in each of the weeks before `cutoff`, the latest first."""
-    week_count, cutoff = LOOKBACK_WEEKS + TRAINING_WEEKS, in_utc(cutoff)
+    week_count, cutoff = horizon.lookback_weeks + horizon.training_weeks, in_utc(cutoff)
     last_instant = instant(cutoff - MICROSECOND)
     earlier = feeds.where(F.col("ingested_at").between(instant(cutoff - week_count * ALERT_WINDOW), last_instant))
     feed, days_back = F.col("feed"), spans_between("ingested_at", last_instant, DAY)
@@ -60,9 +70,9 @@ def _is_noisy(alert_count: Column) -> Column:
     return alert_count > TOLERATED_ALERTS
 
 
-def _features(weeks_back: Column | int) -> list[Column]:
+def _features(weeks_back: Column | int, horizon: Horizon) -> list[Column]:
     """What was known `weeks_back` weeks before the cutoff."""
-    known = F.slice("weeks", weeks_back + 1, LOOKBACK_WEEKS)
+    known = F.slice("weeks", weeks_back + 1, horizon.lookback_weeks)
     alerts = known["alerts"]
     totals = [
         F.aggregate(known[name], F.lit(0.0), lambda total, count: total + count)
@@ -72,21 +82,22 @@ def _features(weeks_back: Column | int) -> list[Column]:
     return [F.log1p(count) for count in counts]
 
 
-def _example(weeks_back: Column) -> Column:
+def _example(weeks_back: Column, horizon: Horizon) -> Column:
     label = _is_noisy(F.get("weeks.alerts", weeks_back - 1)).cast("double")
-    return F.struct(F.array(*_features(weeks_back)).alias("features"), label.alias("label"))
+    return F.struct(F.array(*_features(weeks_back, horizon)).alias("features"), label.alias("label"))
 
 
-def train(activity: DataFrame) -> LogisticRegressionModel:
+def train(activity: DataFrame, horizon: Horizon = Horizon()) -> LogisticRegressionModel:
     """Fit the model on `weekly_activity`, which holds nothing from the cutoff on."""
-    examples = activity.select(F.inline(F.transform(F.sequence(F.lit(1), F.lit(TRAINING_WEEKS)), _example)))
+    labelled_weeks = F.sequence(F.lit(1), F.lit(horizon.training_weeks))
+    examples = activity.select(F.inline(F.transform(labelled_weeks, lambda back: _example(back, horizon))))
     training = examples.withColumn("features", array_to_vector("features"))
     return LogisticRegression(family="binomial", regParam=0.01, maxIter=30, tol=1e-4).fit(training)
 
 
-def predict(model: LogisticRegressionModel, activity: DataFrame) -> DataFrame:
+def predict(model: LogisticRegressionModel, activity: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     """Each dataset's `risk` of being noisy in the week from the cutoff."""
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features(0)))
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features(0, horizon)))
     log_odds = model.intercept + sum(terms)
     return activity.select("dataset_name", F.round(1 / (1 + F.exp(-log_odds)), 6).alias("risk"))
 

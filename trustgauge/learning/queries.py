@@ -27,19 +27,26 @@ def predict_alert_risk(
     cutoff: datetime = CUTOFF,
     store_location: str | None = None,
     saved_model: str | None = None,
+    lookback_weeks: int = alert_risk.Horizon.lookback_weeks,
+    training_weeks: int = alert_risk.Horizon.training_weeks,
 ) -> DataFrame:
-    """Each critical dataset's risk of a noisy week from `cutoff`, learned from earlier weeks, and the outcome."""
+    """Each critical dataset's risk of a noisy week from `cutoff`, learned from earlier weeks, and the outcome.
+
+    The model is fitted on every dataset in each of the last `training_weeks`, as seen from the `lookback_weeks` before
+    that week. Together they bound how far back the logs are read. Give a saved model the lookback it was trained with.
+    """
     store_location = store_location or scratch_location(spark, "alert-risk")
-    feeds = read_feeds(spark, folder)
-    activity = materialize(alert_risk.weekly_activity(feeds, read_table(spark, folder, "dataset_inventory"), cutoff))
+    feeds, inventory = read_feeds(spark, folder), read_table(spark, folder, "dataset_inventory")
+    horizon = alert_risk.Horizon(lookback_weeks, training_weeks)
+    activity = materialize(alert_risk.weekly_activity(feeds, inventory, cutoff, horizon))
     if activity.isEmpty():
         return empty_table(spark, "dataset_name STRING, risk DOUBLE, went_noisy BOOLEAN")
     if saved_model:
         model = LogisticRegressionModel.load(saved_model)
     else:
-        model = alert_risk.train(activity)
+        model = alert_risk.train(activity, horizon)
         model.save(f"{store_location}/model")
-    outcomes = materialize(alert_risk.with_outcome(alert_risk.predict(model, activity), feeds.alerts, cutoff))
+    outcomes = materialize(alert_risk.with_outcome(alert_risk.predict(model, activity, horizon), feeds.alerts, cutoff))
     write_report(alert_risk.held_out_quality(outcomes), store_location, "held_out_quality")
     return outcomes
 
