@@ -13,22 +13,24 @@ from tests.support import (
     expected,
     frame,
     mapping,
+    physical_plan,
     report,
     request,
     source_file,
+    status,
     stop_at,
     stored_rows,
     write_tables,
 )
 from trustgauge.filesystem import Folder
-from trustgauge.maturity import jobs, queries, runs
-from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, InvalidChecklist, read_checks
+from trustgauge.maturity import derive, jobs, proposals, queries, runs
+from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, InvalidChecklist, checks_table
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.sources.tables import read_table
 
 
 def overrides(statuses):
-    return json.dumps([{"check_id": check_id, "status": status} for check_id, status in statuses.items()])
+    return json.dumps([{"check_id": check_id, "status": word} for check_id, word in statuses.items()])
 
 
 def test_scores_of_the_built_in_checklist(spark, tmp_path):
@@ -50,7 +52,7 @@ def test_scores_of_the_built_in_checklist(spark, tmp_path):
         "good but leaky": (80, "Not Ready", ["Security check failed"], []),
         "unassessed": (0, "Ready", [], ["10 checks missing status"]),
     }
-    assert read_checks(store.table("check_definitions").read()) == list(BUILT_IN_CHECKS)
+    assert_same_rows(store.table("check_definitions").read().drop("updated_at").collect(), list(BUILT_IN_CHECKS))
 
 
 @pytest.mark.parametrize(
@@ -60,7 +62,7 @@ def test_scores_of_the_built_in_checklist(spark, tmp_path):
 )
 def test_invalid_checks_stop_the_jobs_before_any_write(spark, awkward_tables, tmp_path, checks):
     requests, files = (read_table(spark, awkward_tables, name) for name in ("job_requests", "source_files"))
-    store = MaturityStore(spark, str(tmp_path))
+    store, checks = MaturityStore(spark, str(tmp_path)), checks_table(spark, checks)
     with pytest.raises(InvalidChecklist):
         jobs.post_deploy(requests, files, store, checks)
     with pytest.raises(InvalidChecklist):
@@ -89,7 +91,7 @@ def test_the_sequence_appends_each_request_once_whichever_job_stops(spark, awkwa
 
 
 def test_a_dry_run_adds_no_file_to_the_log(spark, awkward_tables):
-    store = MaturityStore.scratch(spark, awkward_tables, "check_statuses")
+    store = MaturityStore.scratch(spark, awkward_tables, "check_statuses", "check_definitions")
     before = store.table("check_statuses").read().inputFiles()
     dry_run = frame(spark, [request(1, "evidence", write_mode="dry_run")], "job_requests")
     for _ in range(2):
@@ -127,13 +129,67 @@ def test_status_sheets_are_read_by_their_own_header(spark, awkward_tables):
     assert rows == [(1, "CHK-01", "Pass", 'a, "b"', None), (1, "X", "Unknown", None, None), (4, *[None] * 4)]
 
 
+def test_a_checklist_of_any_length_is_scored_by_the_same_plan(spark, tmp_path):
+    checks = [Check(f"c{number:04}", "Security", "n", int(number % 15 == 0)) for number in range(1500)]
+    tables = {
+        "check_statuses": [status(check.check_id, "Pass", None) for check in checks[:900]]
+        + [status("c0000", "Partial", "dev"), status("c1499", "Fail", "dev")],
+        "job_requests": [request(1, "evaluate", env="dev"), request(2, "evaluate", env="prod")],
+    }
+    long, short, empty = (
+        write_tables(tmp_path / str(n), check_definitions=[c._asdict() | {"updated_at": NOW} for c in checks[:n]], **tables)
+        for n in (1500, 2, 0)
+    )
+    assert mapping(queries.evaluate_maturity(spark, long), "env", "total_score", "overall_status", "warned_reasons") == {
+        "dev": (59.5, "Not Ready", ["599 checks missing status"]),
+        "prod": (60, "Ready", ["600 checks missing status"]),
+    }
+    assert mapping(queries.list_checks(spark, long), "ordinal", "check_id") == dict(enumerate([c[0] for c in checks], 1))
+    long_plan, short_plan = (physical_plan(queries.score_checks(spark, folder)) for folder in (long, short))
+    assert len(long_plan) == pytest.approx(len(short_plan), rel=0.1)
+    assert queries.check_results(spark, empty).isEmpty()
+
+
+def test_placeholders_follow_the_stored_checks(spark, tmp_path):
+    store, files = MaturityStore(spark, str(tmp_path)), frame(spark, [], "source_files")
+    requests = frame(spark, [request(1, "evidence")], "job_requests")
+    with pytest.raises(ValueError, match="no checks"):
+        jobs.load_evidence(requests, files, store)
+    jobs.store_checks(checks_table(spark, [Check("MINE", "d", "n", 100)]), store)
+    assert column(jobs.load_evidence(requests, files, store).rows, "check_id") == ["MINE"]
+
+
+def test_weights_of_any_size_and_number_add_up_by_one_rule(spark):
+    lists = [["33.3", "33.3", "33.4"], ["0.01"] * 10_000, ["1e18", "99.9", "-1e18", "0.1"], ["1e999", "1"]]
+    files = [source_file(number, "checklist", "csv", "\n".join(["weight", *own])) for number, own in enumerate(lists)]
+    sums = mapping(proposals.assess_checklists(frame(spark, files, "source_files")), "file_id", "weight_sum")
+    assert sums == {0: 100, 1: 100, 2: 100, 3: float("inf")}
+
+
+def test_a_share_counts_only_if_its_wording_says_which_way_it_points(spark):
+    shares = {
+        "7 of 10 jobs pass": 0.7,
+        "30% Of Tables Failed after the rerun": 0.7,
+        "0 of 10 jobs failed on retry": 1,
+        "nine in ten nightly loads comply, see task 4": 0.9,
+        "9 of 10 jobs pass; 5 of 10 tables fail.": 0.5,
+        **dict.fromkeys(["7 of 10 jobs", "100% of jobs hold literal passwords", "100% of jobs pass passwords around"]),
+        **dict.fromkeys(["3 of 10 jobs never pass", "perhaps 9 of 10 jobs pass", "8 of 10 jobs failover nightly"]),
+        **dict.fromkeys(["12 of 10 jobs pass", "0 of 0 jobs fail", "-5% of jobs fail", None]),
+    }
+    notes = frame(spark, [{"notes": text} for text in shares], "notes STRING")
+    assert mapping(notes.withColumn("share", derive.passing_share("notes")), "notes", "share") == shares
+
+
 def test_statuses_derived_from_evidence(spark, tmp_path):
-    criteria = {"all": "Shown for all jobs", "most": "Nine in ten jobs", "half": "At least 50%", "open": None}
+    criteria = {"all": "Shown for all jobs", "most": "Nine in ten jobs", "half": "At least 50%"}
+    criteria |= dict.fromkeys(["open", "secrets", "retries", "measured"])
     header = "check_id,status,notes\n"
     sheets = [
         ("ann", ago(days=3), "all,Fail,\nmost,Fail,\nhalf,Fail,"),
-        ("ann", ago(days=2), "all,Pass,\nmost,n/a,18 of 20 jobs checked out\nhalf,n/a,"),
-        ("bob", ago(days=1), "all,Partial,\nmost,Pass,holds for 90%\nhalf,Pass,"),
+        ("ann", ago(days=2), "all,Pass,\nmost,n/a,18 of 20 jobs pass\nhalf,n/a,\nopen,,10 of 10 jobs"),
+        ("bob", ago(days=1), "all,Partial,\nmost,Pass,holds for 90%\nhalf,Pass,\nmeasured,,40% of jobs failed"),
+        ("eve", ago(days=1), "secrets,Fail,100% of jobs hold literal passwords\nretries,Pass,0 of 10 jobs pass"),
     ]
     folder = write_tables(
         tmp_path,
@@ -143,12 +199,20 @@ def test_statuses_derived_from_evidence(spark, tmp_path):
         source_files=[source_file(n, "statuses", "csv", header + lines) for n, (_, _, lines) in enumerate(sheets)],
         job_requests=[request(9, "evidence", env="unassessed")]
         + [request(n, "evidence", at, env="dev", file_id=n, updated_by=by) for n, (by, at, _) in enumerate(sheets)],
+        evidence_sheets=[
+            dict(sheet_id=n, env="dev", reviewed_at=at, assessor=by, sheet_text=header + lines)
+            for n, (by, at, lines) in enumerate(sheets * 2)
+        ],
     )
     derived = queries.derive_statuses_from_evidence(spark, folder)
     assert mapping(derived.where("env = 'dev'"), "check_id", "status", "found_share", "required_share") == {
-        "all": ("Partial", 0.75, 1),
+        "all": ("Partial", None, 1),
         "most": ("Pass", 0.9, 0.9),
-        "half": ("Pass", 0.5, 0.5),
+        "half": ("Fail", None, 0.5),
         "open": ("Fail", None, 1),
+        "secrets": ("Fail", None, 1),
+        "retries": ("Pass", None, 1),
+        "measured": ("Partial", 0.6, 1),
     }
-    assert column(derived.where("env = 'unassessed'"), "status") == ["Fail"] * 4
+    assert column(derived.where("env = 'unassessed'"), "status") == ["Fail"] * len(criteria)
+    assert_same_rows(queries.derive_statuses_from_reviews(spark, folder), derived.where("env = 'dev'"))

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import constant
+from trustgauge.functions.columns import constant, or_zero
+from trustgauge.functions.text import is_blank
 from trustgauge.functions.times import instant
 from trustgauge.maturity.store import MaturityStore
-from trustgauge.runtime import collect_bounded
+from trustgauge.operators.groups import number_rows
+from trustgauge.runtime import materialize
 from trustgauge.sources.tables import single_row
 
 TOTAL_WEIGHT = 100
-MAX_CHECKS = 1000
 REQUIRED_TEXTS = ("check_id", "dimension", "check_name")
 
 _CHECK_ARRAY = """
@@ -53,40 +53,44 @@ class InvalidChecklist(ValueError):
     """The check definitions can't be scored against."""
 
 
-def read_checks(definitions: DataFrame) -> list[Check]:
-    """The rows of a definition table in id order. A checklist is configuration, and its size is checked."""
-    rows = collect_bounded(definitions.select(*Check._fields), MAX_CHECKS, "checks")
-    return sorted((Check(*row) for row in rows), key=lambda check: check.check_id or "")
+def checks_table(spark: SparkSession, checks: Sequence[Check] = BUILT_IN_CHECKS) -> DataFrame:
+    """Checks that are written in code, as a table of definitions."""
+    return single_row(spark).select(F.inline(constant([check._asdict() for check in checks], _CHECK_ARRAY)))
 
 
-def checks_array(checks: Sequence[Check]) -> Column:
-    """The checks as a constant array of structs, which gives any row its checks without a join."""
-    return constant([check._asdict() for check in checks], _CHECK_ARRAY)
-
-
-def require_valid(checks: Sequence[Check]) -> None:
+def require_valid(checks: DataFrame) -> None:
     """Raise `InvalidChecklist` unless the checks are complete, have unique ids and weigh 100 together."""
+    incomplete = F.isnull("weight") | F.exists(F.array(*REQUIRED_TEXTS), is_blank)
+    by_id = checks.groupBy("check_id").agg(
+        F.bool_or(incomplete).alias("incomplete"), (F.count("*") > 1).alias("repeated"), F.sum("weight").alias("weight")
+    )
+    faults = {"incomplete": "lacks a required field", "repeated": "is repeated"}
+    examples = [F.struct(F.count_if(name), F.min(F.when(F.col(name), F.col("check_id")))) for name in faults]
+    total, *found = by_id.agg(or_zero(F.sum("weight")), *examples).first()
+
     problems = [
-        f"{check.check_id!r} lacks a required field"
-        for check in checks
-        if check.weight is None or not all((getattr(check, name) or "").strip() for name in REQUIRED_TEXTS)
+        f"{first!r} {fault}" + (f", as with {count - 1} more" if count > 1 else "")
+        for fault, (count, first) in zip(faults.values(), found)
+        if count
     ]
-    uses = Counter(check.check_id for check in checks)
-    problems += [f"{check_id!r} is repeated" for check_id, count in uses.items() if count > 1]
-    if (total := sum(check.weight or 0 for check in checks)) != TOTAL_WEIGHT:
+    if total != TOTAL_WEIGHT:
         problems.append(f"the weights total {total}, not {TOTAL_WEIGHT}")
     if problems:
         raise InvalidChecklist("; ".join(problems))
 
 
-def store_checks(checks: Sequence[Check], store: MaturityStore, as_of: datetime | None = None) -> None:
-    """Replace the stored definitions with `checks`. Invalid ones leave the table as it was."""
+def store_checks(checks: DataFrame | None, store: MaturityStore, as_of: datetime | None = None) -> DataFrame:
+    """Replace the stored definitions with `checks` or the built-in ones. Invalid ones leave the table as it was.
+
+    What is validated, stored and returned is one copy of them, so `checks` may be the stored table itself.
+    """
+    checks = materialize((checks_table(store.spark) if checks is None else checks).select(*Check._fields))
     require_valid(checks)
-    rows = single_row(store.spark).select(F.inline(checks_array(checks)), instant(as_of).alias("updated_at"))
-    store.table("check_definitions").replace(rows)
+    store.table("check_definitions").replace(checks.withColumn("updated_at", instant(as_of)))
+    return checks
 
 
 def list_checks(definitions: DataFrame) -> DataFrame:
     """The definitions, numbered in id order."""
-    ordinal = F.row_number().over(Window.orderBy("check_id"))
-    return definitions.select(ordinal.alias("ordinal"), "*").drop("evidence_source")
+    numbered = number_rows(definitions.drop("evidence_source"), [], ["check_id"], "ordinal")
+    return numbered.withColumn("ordinal", F.col("ordinal").cast("int"))

@@ -1,86 +1,117 @@
 """Deriving check statuses from what assessors found, to take the place of the Unknown placeholders.
 
-Each assessor's newest usable finding on a check counts once, as the share of workloads that meet it: the
-share measured in the notes ("7 of 10", "85%") if there is one, else 1 for Pass, a half for Partial and 0 for
-Fail. The mean over the assessors is then held against the share that the check's pass criteria ask for,
-which is all workloads unless they state another.
+An assessor's own status always stands. Without one, a measured share in the notes is held against the share that the
+check's pass criteria ask for, but only if its wording says whether it is the share that passes or the share that fails.
+Each assessor's newest finding on a check counts, and where assessors differ the strictest does, so that no failure is
+averaged away.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import computed_once, constant, let, or_zero
+from trustgauge.functions.columns import ColumnOrName, computed_once, constant, let, or_zero
 from trustgauge.functions.text import parse_decimal
 from trustgauge.functions.times import MICROSECOND, shifted
-from trustgauge.maturity.checklist import Check, checks_array
 from trustgauge.maturity.scoring import status_score
+from trustgauge.maturity.statuses import with_status_records
 from trustgauge.operators.groups import greatest_per_key
-from trustgauge.operators.joins import lookup
-from trustgauge.sources.requests import accepted_requests
+from trustgauge.operators.joins import hand_to_each, lookup
 
 # Evidence that reaches this part of the required share earns Partial.
 PARTIAL_FROM = 0.5
 
+# Words that tell which way a share points, and words that make a measurement doubtful or turn it round.
+_PASSING = "pass|passes|passed|comply|complies|complied|compliant|succeed|succeeded"
+_FAILING = "fail|fails|failed|failing"
+_DOUBTFUL = r"(?i)\b(?:never|no|not|cannot|perhaps|maybe|probably|might|may|must|should|would|if|than)\b|n['’]t\b|\?"
+
 _NUMBER_WORDS = ("one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten")
 _NUMBER = rf"(\d+|{'|'.join(_NUMBER_WORDS)})"
-_RATIO = rf"(?i)\b{_NUMBER} (?:in|of|out of) {_NUMBER}\b"
-_PERCENT = r"(?i)\b(\d+(?:\.\d+)?) ?(?:%|percent\b)"
+_RATIO = rf"(?i)(?<![\w.,-]){_NUMBER}\s+(?:in|of|out of)\s+{_NUMBER}\b"
+_PERCENT = r"(?i)(?<![\w.,-])(\d+(?:\.\d+)?) ?(?:%|percent\b)"
+# The verb must end its clause: "all jobs pass passwords around" measures something else.
+_CLAUSE_END = r"(?=\s*(?:\z|[.,;(])|\s+(?:after|at|in|on|since|with|now|today|the check)\b)"
+_SHARE_DECIMALS = 6
 
 
-def stated_share(column: str) -> Column:
+def stated_share(text: ColumnOrName) -> Column:
     """The share from 0 to 1 that text states as 'nine in ten', '7 of 10' or '85%'; null if it states none."""
     spelled = constant({word: value for value, word in enumerate(_NUMBER_WORDS, 1)}, "MAP<STRING, DOUBLE>")
 
     def number(group: int) -> Column:
-        word = F.lower(F.regexp_extract(column, _RATIO, group))
+        word = F.lower(F.regexp_extract(text, _RATIO, group))
         return F.coalesce(parse_decimal(word), spelled[word])
 
-    percent = parse_decimal(F.regexp_extract(column, _PERCENT, 1)) / 100
+    percent = parse_decimal(F.regexp_extract(text, _PERCENT, 1)) / 100
     return let(F.coalesce(F.try_divide(number(1), number(2)), percent), lambda share: F.when(share <= 1, share))
 
 
-def _found_shares(evidence_requests: DataFrame) -> DataFrame:
-    """Per environment and check, the number of assessors and the mean of their newest findings."""
-    by_status = F.when(F.col("status") != "Unknown", status_score("status"))
+def passing_share(notes: str) -> Column:
+    """The share that passes by notes such as '7 of 10 jobs pass' or '30% of tables failed'; null if they don't say."""
+
+    def share_that(verbs: str) -> Column:
+        clause = rf"(?:{_RATIO}|{_PERCENT})(?:\s+\p{{L}}+){{0,4}}?\s+(?i:(?:{verbs}){_CLAUSE_END})"
+        return let(F.regexp_extract(notes, clause, 0), stated_share)
+
+    share = F.least(share_that(_PASSING), 1 - share_that(_FAILING))
+    return F.when(~F.col(notes).rlike(_DOUBTFUL), F.round(share, _SHARE_DECIMALS))
+
+
+def requested_sheets(evidence_requests: DataFrame) -> DataFrame:
+    """`evidence_requests` as sheets for `derive_statuses`. Dry runs count, and a rejected request has no records."""
+    records = F.when(F.isnull("problem"), F.col("records"))
+    return evidence_requests.select("env", "updated_at", F.col("updated_by").alias("assessor"), records.alias("records"))
+
+
+def review_sheets(evidence_sheets: DataFrame) -> DataFrame:
+    """The sheets that assessors handed in at reviews, for `derive_statuses`. A missing column reads as empty."""
+    renamed = evidence_sheets.withColumnsRenamed({"reviewed_at": "updated_at", "sheet_text": "file_text"})
+    return with_status_records(renamed).select("env", "updated_at", "assessor", "records")
+
+
+def _strictest_findings(sheets: DataFrame, criteria: DataFrame) -> DataFrame:
+    """Per environment and check, the number of assessors and the worst of their newest findings."""
+    status, share, required = F.col("status"), F.col("found_share"), F.col("required_share")
+    by_share = F.when(share >= required, "Pass").when(share >= required * PARTIAL_FROM, "Partial").otherwise("Fail")
+    records = sheets.select("env", "updated_at", "assessor", F.inline("records"))
     findings = (
-        accepted_requests(evidence_requests)
-        .select("env", "updated_at", "updated_by", F.inline("records"))
-        .withColumn("share", computed_once(F.coalesce(stated_share("notes"), by_status)))
-        .dropna(subset="share")
+        lookup(records, criteria, ["check_id"], "inner")
+        .withColumn("found_share", computed_once(F.when(status == "Unknown", passing_share("notes"))))
+        .where((status != "Unknown") | share.isNotNull())
+        .withColumn("status", F.when(share.isNull(), status).otherwise(by_share))
+        .withColumn("severity", F.array(-status_score(status), -share))
     )
-    # A mean of decimals doesn't depend on the order of the rows.
-    found_share = F.avg(F.col("share").cast("DECIMAL(7, 6)")).cast("double")
+    finding = ["severity", "status", "found_share"]
     return (
-        greatest_per_key(findings, ["env", "check_id", "updated_by"], ["updated_at", "share"])
+        greatest_per_key(findings, ["env", "check_id", "assessor"], ["updated_at", *finding])
         .groupBy("env", "check_id")
-        .agg(F.count("*").alias("assessors"), found_share.alias("found_share"))
+        .agg(F.count("*").alias("assessors"), F.max(F.struct(*finding)).alias("worst"))
     )
 
 
-def derive_statuses(evidence_requests: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Pass, Partial or Fail for each check of every environment that has made an evidence request.
+def derive_statuses(sheets: DataFrame, checks: DataFrame) -> DataFrame:
+    """Pass, Partial or Fail for each check of every environment in `sheets` (env, updated_at, assessor, records).
 
-    The rows have the status log's columns, followed by the figures behind the verdict. They are dated just
-    after the environment's last request, so in the log they supersede its placeholders. Dry runs count as
-    evidence; a check without any evidence fails.
+    The rows have the status log's columns, followed by the figures behind the verdict. They are dated just after the
+    environment's last sheet, so in the log they supersede its placeholders. Pass criteria that state no share ask for
+    all workloads, and a check without any evidence fails.
     """
-    wanted = (
-        evidence_requests.groupBy("env")
-        .agg(shifted(F.max("updated_at"), MICROSECOND).alias("updated_at"))
-        .select("*", F.inline(checks_array(checks)))
-        .withColumn("required_share", F.round(F.coalesce(stated_share("pass_criteria"), F.lit(1.0)), 6))
+    required_share = F.round(F.coalesce(stated_share("pass_criteria"), F.lit(1.0)), _SHARE_DECIMALS)
+    criteria = checks.select("check_id", required_share.alias("required_share"))
+    assessed = sheets.groupBy("env").agg(shifted(F.max("updated_at"), MICROSECOND).alias("updated_at"))
+
+    found, required = F.col("worst.found_share"), F.col("required_share")
+    notes = (
+        F.when(F.isnull("worst"), "No evidence was supplied")
+        .when(found.isNull(), "As stated by an assessor")
+        .otherwise(F.format_string("%.0f%% met, %.0f%% required", found * 100, required * 100))
     )
-    found, required = F.col("found_share"), F.col("required_share")
-    status = F.when(found >= required, "Pass").when(found >= required * PARTIAL_FROM, "Partial").otherwise("Fail")
-    explained = F.format_string("%d assessed; %.0f%% met, %.0f%% required", "assessors", found * 100, required * 100)
-    return lookup(wanted, _found_shares(evidence_requests), ["env", "check_id"]).select(
+    return lookup(hand_to_each(assessed, criteria), _strictest_findings(sheets, criteria), ["env", "check_id"]).select(
         "check_id",
-        status.alias("status"),
-        F.when(found.isNull(), "No evidence was supplied").otherwise(explained).alias("notes"),
+        F.coalesce("worst.status", F.lit("Fail")).alias("status"),
+        notes.alias("notes"),
         "env",
         "updated_at",
         F.lit("derived_from_evidence").alias("updated_by"),

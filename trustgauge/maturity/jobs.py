@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trustgauge.maturity import scoring, statuses
-from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, store_checks
+from trustgauge.maturity.checklist import store_checks
 from trustgauge.maturity.statuses import StatusRows
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.operators.joins import lookup
@@ -35,21 +34,26 @@ def load_baseline(requests: DataFrame, store: MaturityStore) -> DataFrame:
 
 
 def load_evidence(
-    requests: DataFrame, files: DataFrame, store: MaturityStore, checks: Sequence[Check] = BUILT_IN_CHECKS
+    requests: DataFrame, files: DataFrame, store: MaturityStore, checks: DataFrame | None = None
 ) -> StatusRows:
     """Read the status sheet of each new evidence request, and append those that aren't dry runs.
 
     A rejected request stays open, so it goes through once its file has been supplied or repaired.
+    Placeholders follow `checks`, which are the store's own unless others are given.
     """
     journal = store.journal("evidence", "check_statuses")
     parsed = checkpoint(statuses.evidence_requests(journal.pending(requests), files))
+    if checks is None:
+        checks = store.table("check_definitions").read()
+        if checks.isEmpty() and not statuses.without_sheet(parsed).isEmpty():
+            raise ValueError(f"{store.location} has no checks to make placeholders for; run an evaluation first")
     loaded = statuses.evidence_statuses(parsed, checks)
     store.report(loaded.rejected, "rejected_evidence")
     journal.append(accepted_requests(parsed).where("written"), check_statuses=loaded.rows.where("written"))
     return loaded
 
 
-def _evaluate(requests: DataFrame, store: MaturityStore, checks: Sequence[Check]) -> Evaluation:
+def _evaluate(requests: DataFrame, store: MaturityStore, checks: DataFrame) -> Evaluation:
     journal = store.journal("evaluate", "check_statuses", "run_results", "check_results")
     parsed = checkpoint(statuses.evaluation_requests(journal.pending(requests)))
     asked = requests_for(requests, "evaluate").select("env", "request_id")
@@ -68,13 +72,13 @@ def _evaluate(requests: DataFrame, store: MaturityStore, checks: Sequence[Check]
 
 
 def evaluate(
-    requests: DataFrame, store: MaturityStore, checks: Sequence[Check] = BUILT_IN_CHECKS, as_of: datetime | None = None
+    requests: DataFrame, store: MaturityStore, checks: DataFrame | None = None, as_of: datetime | None = None
 ) -> Evaluation:
-    """Validate and store the checks, then score each new evaluate request.
+    """Validate and store the checks, by default the built-in ones, then score each new evaluate request.
 
     The runs' overrides, summaries and per-check results are appended together or not at all.
     """
-    store_checks(checks, store, as_of)
+    checks = store_checks(checks, store, as_of)
     return _evaluate(requests, store, checks)
 
 
@@ -82,11 +86,11 @@ def post_deploy(
     requests: DataFrame,
     files: DataFrame,
     store: MaturityStore,
-    checks: Sequence[Check] = BUILT_IN_CHECKS,
+    checks: DataFrame | None = None,
     as_of: datetime | None = None,
 ) -> Evaluation:
     """What follows a deployment: baseline loads, evidence loads, then the evaluation, over one status log."""
-    store_checks(checks, store, as_of)
+    checks = store_checks(checks, store, as_of)
     load_baseline(requests, store)
     load_evidence(requests, files, store, checks)
     return _evaluate(requests, store, checks)

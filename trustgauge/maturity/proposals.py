@@ -13,8 +13,7 @@ from trustgauge.functions.text import is_blank, parse_decimal
 from trustgauge.maturity.checklist import REQUIRED_TEXTS, TOTAL_WEIGHT
 from trustgauge.sources.csv_text import with_csv_records
 
-_EXACT_NUMBER = "DECIMAL(37, 15)"
-_LARGEST_EXACT_WEIGHT = 1e12
+_WEIGHT_DECIMALS = 12
 
 
 def missing_fields(record: Column) -> Column:
@@ -33,17 +32,19 @@ def repeated_ids(records: Column) -> Column:
 
 
 def weight_sum(records: Column) -> Column:
-    """The sum of the readable weights. It is taken in decimals where they fit, so 33.3 + 33.3 + 33.4 is 100."""
+    """The sum of the readable weights, to twelve decimals, so that 33.3 + 33.3 + 33.4 is 100.
 
-    def add_exactly(total: Column, weight: Column) -> Column:
-        return (total + weight.cast(_EXACT_NUMBER)).cast(_EXACT_NUMBER)
+    What each addition rounds away is kept and added at the end, so the error doesn't grow with the list.
+    """
 
-    def summed(weights: Column) -> Column:
-        fit = F.forall(weights, lambda weight: F.abs(weight) < _LARGEST_EXACT_WEIGHT)
-        exact = F.aggregate(weights, F.lit(0).cast(_EXACT_NUMBER), add_exactly).cast("double")
-        return F.when(fit, exact).otherwise(F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight))
+    def add(so_far: Column, weight: Column) -> Column:
+        total = so_far[0] + weight
+        added = total - so_far[0]
+        return F.array(total, so_far[1] + ((so_far[0] - (total - added)) + (weight - added)))
 
-    return let(F.array_compact(F.transform(records["weight"], parse_decimal)), summed)
+    weights = F.array_compact(F.transform(records["weight"], parse_decimal))
+    summed = F.aggregate(weights, F.lit([0.0, 0.0]), add, lambda sums: sums[0] + F.nanvl(sums[1], F.lit(0.0)))
+    return F.round(summed, _WEIGHT_DECIMALS)
 
 
 def _measured(files: DataFrame) -> DataFrame:

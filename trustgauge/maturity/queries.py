@@ -29,8 +29,8 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_files")
 
 
-def _checks(spark: SparkSession, folder: str) -> list[checklist.Check]:
-    return checklist.read_checks(read_table(spark, folder, "check_definitions"))
+def _checks(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "check_definitions")
 
 
 def _evaluation_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +86,13 @@ def parse_status_overrides(spark: SparkSession, folder: str) -> DataFrame:
 def derive_statuses_from_evidence(spark: SparkSession, folder: str) -> DataFrame:
     """Pass, Partial or Fail per environment and check, from assessors' findings and the pass criteria."""
     evidence = statuses.evidence_requests(_requests(spark, folder), _files(spark, folder))
-    return derive.derive_statuses(evidence, _checks(spark, folder))
+    return derive.derive_statuses(derive.requested_sheets(evidence), _checks(spark, folder))
+
+
+def derive_statuses_from_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass, Partial or Fail per environment and check, from the sheets that assessors handed in at reviews."""
+    sheets = derive.review_sheets(read_table(spark, folder, "evidence_sheets"))
+    return derive.derive_statuses(sheets, _checks(spark, folder))
 
 
 def evaluate_maturity(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:

@@ -1,25 +1,26 @@
 """Scoring evaluation runs, each against the statuses that were in force when it started.
 
-A run stays one row throughout, with its checks in an array, so totals and verdicts need no shuffle.
+The checklist is a table, and the plan is the same however long it is. A scored run is one row with its checks in an
+array, so totals and verdicts need no further shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustgauge.functions.columns import ColumnOrName, as_column
-from trustgauge.maturity.checklist import Check, checks_array
 from trustgauge.maturity.statuses import override_statuses
-from trustgauge.operators.timeline import as_of_join_with_fallback
+from trustgauge.operators.joins import hand_to_each, lookup
+from trustgauge.operators.timeline import values_at
 from trustgauge.sources.requests import accepted_requests
 
 RUN_COLUMNS = ("request_id", "collected_at", "env", "run_id", "commit_sha")
 STATUSES = ("Pass", "Partial", "Fail", "Unknown")
 BLOCKING_DIMENSION = "Security"
 
+_DEFINITION = ("check_id", "dimension", "check_name", "weight")
+
 
 def status_score(status: ColumnOrName) -> Column:
     """The share of its weight that a check earns. Statuses are normalised on the way in, not here."""
@@ -46,34 +47,43 @@ def with_overrides(statuses: DataFrame, parsed_requests: DataFrame) -> DataFrame
     return statuses.unionByName(override_statuses(parsed_requests).rows.select(*statuses.columns))
 
 
-def _scored_check(check: Column, in_force: Column) -> Column:
+def _scored_check(own: Column, global_status: Column) -> Column:
+    in_force = F.coalesce(own["logged"], global_status)
     score = status_score(in_force["status"])
     return F.struct(
-        *[check[name].alias(name) for name in ("check_id", "dimension", "check_name", "weight")],
+        *[own[name].alias(name) for name in _DEFINITION],
         F.coalesce(in_force["status"], F.lit("Unknown")).alias("status_norm"),
         in_force["notes"].alias("notes"),
         score.alias("score"),
-        (score * check["weight"]).alias("weighted_score"),
+        (score * own["weight"]).alias("weighted_score"),
     )
 
 
-def score_runs(runs: DataFrame, statuses: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """Add `checks` to each run: every check with the status that applied to the run, and its score.
+def score_runs(runs: DataFrame, statuses: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add `checks` to each run: every check in id order, with the status that applied to the run and its score.
 
     A run sees the statuses logged up to its start. Its environment's own row beats a global one of any age;
-    then the newest wins, then the greatest status and notes. The log is given a column per check, so that
-    one as-of join serves them all.
+    then the newest wins, then the greatest status and notes. Each scope and check is a timeline of its own.
     """
-    if not checks:
-        raise ValueError("there are no checks to score")
-    check_id, logged = F.col("check_id"), F.struct("status", "notes")
-    per_check = {f"_check_{place}": F.when(check_id == check.check_id, logged) for place, check in enumerate(checks)}
-    history = statuses.withColumns(per_check).select("env", F.col("updated_at").alias("collected_at"), *per_check)
-    scored = F.zip_with(checks_array(checks), F.array(*per_check), _scored_check)
-    return as_of_join_with_fallback(runs, history, "env", "collected_at").select(*runs.columns, scored.alias("checks"))
+    moment = ["env", "collected_at"]
+    scopes = runs.select(F.explode(F.array("env", F.lit(None))).alias("env"), "collected_at")
+    history = statuses.select(
+        "env", "check_id", F.col("updated_at").alias("collected_at"), F.struct("status", "notes").alias("logged")
+    )
+    in_force = values_at(hand_to_each(scopes, checks.select("check_id")), history, ["env", "check_id"], "collected_at")
+    checklists = (
+        lookup(in_force, checks.select(*_DEFINITION), ["check_id"])
+        .groupBy(*moment)
+        .agg(F.sort_array(F.collect_list(F.struct(*_DEFINITION, "logged"))).alias("found"), F.count("env").alias("own"))
+    )
+    # Told apart by an aggregate, the two scopes are one plan up to here, which Spark computes once.
+    own = checklists.where(F.col("own") > 0).drop("own")
+    shared = checklists.where(F.col("own") == 0).select("collected_at", F.col("found.logged").alias("shared"))
+    scored = F.coalesce(F.zip_with("found", "shared", _scored_check), F.array())
+    return lookup(lookup(runs, own, moment), shared, ["collected_at"]).select(*runs.columns, scored.alias("checks"))
 
 
-def score_requests(parsed_requests: DataFrame, statuses: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def score_requests(parsed_requests: DataFrame, statuses: DataFrame, checks: DataFrame) -> DataFrame:
     """Score all accepted `evaluation_requests`. A run also sees its own and earlier runs' overrides."""
     return score_runs(accepted_runs(parsed_requests), with_overrides(statuses, parsed_requests), checks)
 

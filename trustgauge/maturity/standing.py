@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trustgauge.functions.times import hours_between
-from trustgauge.maturity.checklist import Check, checks_array
 from trustgauge.maturity.scoring import STATUSES, blocks_readiness, overall_status, status_counts, status_score
 from trustgauge.operators.groups import greatest_per_key, rank_by_score
-from trustgauge.operators.joins import lookup
+from trustgauge.operators.joins import hand_to_each, lookup
 from trustgauge.operators.scopes import resolve_scoped
 from trustgauge.operators.timeline import along_timeline, next_value
 
@@ -41,10 +38,10 @@ def _newest_own_and_global(statuses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return own, newest.where(is_global()).drop("env").toDF("check_id", "global_updated_at", "global_status")
 
 
-def checks_with_status(statuses: DataFrame, environments: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def checks_with_status(statuses: DataFrame, environments: DataFrame, checks: DataFrame) -> DataFrame:
     """Every check of every environment with its status in force, and whether that is `inherited`."""
     own, shared = _newest_own_and_global(statuses)
-    wanted = environments.select("env", F.inline(checks_array(checks)))
+    wanted = hand_to_each(environments.select("env"), checks.select("check_id", "dimension", "weight"))
     return lookup(lookup(wanted, own, ["env", "check_id"]), shared, ["check_id"]).select(
         "env",
         "check_id",

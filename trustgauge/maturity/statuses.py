@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,7 @@ from pyspark.sql import functions as F
 from trustgauge.functions.columns import built_once, computed_once, constant, is_true
 from trustgauge.functions.json_text import elements_as_json, json_type, object_fields
 from trustgauge.functions.text import is_blank, keyword, normalize_status, null_if_empty, or_default, strip
-from trustgauge.maturity.checklist import Check
-from trustgauge.operators.joins import lookup
+from trustgauge.operators.joins import hand_to_each, lookup
 from trustgauge.sources.csv_text import with_csv_records
 from trustgauge.sources.requests import accepted_requests, rejected_requests, requests_for
 
@@ -58,14 +56,19 @@ def _lacks_check_id(record: Column) -> Column:
     return record["check_id"].isNull()
 
 
+def with_status_records(sheets: DataFrame) -> DataFrame:
+    """Replace the CSV in `file_text` by its `records`, with statuses in their standard spelling."""
+    records = F.transform("records", lambda row: row.withField("status", normalize_status(F.trim(row["status"]))))
+    return with_csv_records(sheets, STATUS_FIELDS).withColumn("records", records)
+
+
 def read_status_sheets(files: DataFrame) -> DataFrame:
-    """Each CSV file as (file_id, problem, records), with its statuses in their standard spelling."""
+    """Each CSV file as (file_id, problem, records)."""
     missing = F.array_join("missing_columns", ", ")
     problem = F.when(missing != "", F.format_string("the file lacks %s", missing))
     problem = problem.when(F.exists("records", _lacks_check_id), "a record has no check_id")
-    records = F.transform("records", lambda row: row.withField("status", normalize_status(F.trim(row["status"]))))
-    sheets = with_csv_records(files.select("file_id", "file_text"), STATUS_FIELDS)
-    return sheets.select("file_id", problem.alias("problem"), records.alias("records"))
+    sheets = with_status_records(files.select("file_id", "file_text"))
+    return sheets.select("file_id", problem.alias("problem"), "records")
 
 
 def evidence_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
@@ -87,19 +90,22 @@ def evidence_requests(requests: DataFrame, files: DataFrame) -> DataFrame:
     return lookup(asked, sheets, ["file_id"]).withColumn("problem", problem)
 
 
-def placeholder_statuses(checks: Sequence[Check]) -> Column:
+def placeholder_statuses(checks: DataFrame) -> DataFrame:
     """The records of a sheet that nobody has filled in yet: Unknown for every check."""
-    records = [{"check_id": check.check_id, "status": "Unknown", "notes": PLACEHOLDER_NOTES} for check in checks]
-    return constant(records, "ARRAY<STRUCT<check_id: STRING, status: STRING, notes: STRING>>")
+    return checks.select("check_id", F.lit("Unknown").alias("status"), F.lit(PLACEHOLDER_NOTES).alias("notes"))
 
 
-def evidence_statuses(parsed_requests: DataFrame, checks: Sequence[Check]) -> StatusRows:
-    """The statuses of `evidence_requests`. A request without a file gives placeholders."""
-    records = F.coalesce("records", placeholder_statuses(checks))
-    rows = accepted_requests(parsed_requests).select(
-        "request_id", F.inline(records), "env", "updated_at", "updated_by", "written"
-    )
-    return StatusRows(rows, rejected_requests(parsed_requests))
+def without_sheet(parsed_requests: DataFrame) -> DataFrame:
+    """Those `evidence_requests` that name no file, and so ask for placeholders."""
+    return accepted_requests(parsed_requests).where(F.isnull("records"))
+
+
+def evidence_statuses(parsed_requests: DataFrame, checks: DataFrame) -> StatusRows:
+    """The statuses of `evidence_requests`. A request without a file gives a placeholder for each of the `checks`."""
+    stamp = ("env", "updated_at", "updated_by", "written")
+    filled = accepted_requests(parsed_requests).select("request_id", F.inline("records"), *stamp)
+    blank = hand_to_each(without_sheet(parsed_requests).select("request_id", *stamp), placeholder_statuses(checks))
+    return StatusRows(filled.unionByName(blank), rejected_requests(parsed_requests))
 
 
 @built_once

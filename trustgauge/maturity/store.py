@@ -7,12 +7,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trustgauge.filesystem import Folder
+from trustgauge.functions.sql_text import quote_name, quote_text
 from trustgauge.runtime import run_together, scratch_location
 from trustgauge.sinks.journal import Journal
 from trustgauge.sinks.reports import write_report
 from trustgauge.sinks.table import Table
 from trustgauge.sources import schemas
-from trustgauge.sources.tables import read_table, table_location
+from trustgauge.sources.tables import read_table
 
 _BY_ENV = ("env",)
 _TABLES = {
@@ -24,14 +26,35 @@ _TABLES = {
     "readiness_snapshots": (schemas.READINESS_SNAPSHOTS, _BY_ENV),
     "deployments": (schemas.DEPLOYMENTS, _BY_ENV),
 }
+# What each table is called in SQL.
+CATALOG_NAMES = {name: name for name in _TABLES} | {
+    "run_results": "scorecard_results",
+    "check_results": "scorecard_check_results",
+    "deployments": "bundle_deployments",
+}
 
 
 @dataclass(frozen=True)
 class MaturityStore:
-    """A folder with the tables, each job's journal of finished requests, and the jobs' reports."""
+    """A folder with the tables, each job's journal of finished requests, and the jobs' reports.
+
+    A store that is opened by `published` also keeps its tables in the catalog, under their `CATALOG_NAMES`.
+    """
 
     spark: SparkSession
     location: str
+    table_format: str = "parquet"
+    schema: str | None = None
+
+    @classmethod
+    def published(cls, spark: SparkSession, location: str, schema: str, table_format: str = "parquet") -> MaturityStore:
+        """Create the `schema`, which may name its catalog, and the tables that it lacks. Stored rows stay."""
+        store = cls(spark, location, table_format.lower(), schema)
+        tables = [store.table(name) for name in _TABLES]
+        folder = quote_text(Folder(spark, f"{location}/managed").absolute())
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote_name(*schema.split('.'))} LOCATION {folder}")
+        run_together(spark, [table.create_if_absent for table in tables])
+        return store
 
     @classmethod
     def scratch(cls, spark: SparkSession, folder: str, *tables: str) -> MaturityStore:
@@ -41,7 +64,9 @@ class MaturityStore:
         return store
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, table_location(self.location, name), *_TABLES[name])
+        location = f"{self.location.rstrip('/')}/{name}.{self.table_format}"
+        catalog_name = quote_name(*self.schema.split("."), CATALOG_NAMES[name]) if self.schema else None
+        return Table(self.spark, location, *_TABLES[name], catalog_name, self.table_format)
 
     def journal(self, job: str, *tables: str) -> Journal:
         """The journal through which `job` appends each request's rows to `tables` exactly once."""

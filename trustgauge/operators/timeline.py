@@ -105,16 +105,16 @@ def along_timeline(
     return union_all([slotted, carried_in]).withColumns(within_slot).where("_keep").drop("_slot", "_keep", "_wanted")
 
 
-def _values_at(moments: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
-    """One row per distinct key and instant of `moments`, with the values of `history` then in force."""
-    values = [column for column in history.columns if column not in (key, time)]
+def values_at(moments: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """One row per distinct keys and instant of `moments`, with the values of `history` then in force."""
+    values = [column for column in history.columns if column not in (*keys, time)]
     instants = (
         union_all([history, moments.withColumn("_asked", F.lit(True))])
-        .groupBy(key, time)
+        .groupBy(*keys, time)
         .agg(*[F.max(column).alias(column) for column in (*values, "_asked")])
     )
     in_force = {value: latest_value(value) for value in values}
-    return along_timeline(instants, [key], time, in_force, keep=F.col("_asked")).drop("_asked")
+    return along_timeline(instants, keys, time, in_force, keep=F.col("_asked")).drop("_asked")
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
@@ -124,14 +124,14 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> Data
     non-null one at or before the row's time counts, the greatest if several share an instant. Put values
     that belong together in a struct.
     """
-    return lookup(rows, _values_at(rows.select(key, time), history, key, time), [key, time])
+    return lookup(rows, values_at(rows.select(key, time), history, [key], time), [key, time])
 
 
 def as_of_join_with_fallback(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
     """As `as_of_join`, but history rows with a null key apply to every key that has no value of its own yet."""
     values = [column for column in history.columns if column not in (key, time)]
     moments = rows.select(F.explode(F.array(key, F.lit(None))).alias(key), time)
-    in_force = _values_at(moments, history, key, time)
+    in_force = values_at(moments, history, [key], time)
     own = in_force.where(F.col(key).isNotNull())
     shared = in_force.where(F.col(key).isNull()).select(time, F.struct(*values).alias("_shared"))
     joined = lookup(lookup(rows, own, [key, time]), shared, [time])

@@ -26,9 +26,9 @@ def single_request(spark: SparkSession, job: str, request_id: int | None = None,
     return single_row(spark).select([F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def requests_for(requests: DataFrame, job: str) -> DataFrame:
-    """The requests of one job. One that names no environment belongs to 'unknown'."""
-    return requests.where(F.col("job") == job).withColumn("env", or_default("env", UNKNOWN_ENVIRONMENT))
+def requests_for(requests: DataFrame, job: str, default_env: str = UNKNOWN_ENVIRONMENT) -> DataFrame:
+    """The requests of one job. One that names no environment belongs to `default_env`."""
+    return requests.where(F.col("job") == job).withColumn("env", or_default("env", default_env))
 
 
 def environments(requests: DataFrame) -> DataFrame:

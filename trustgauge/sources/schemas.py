@@ -24,6 +24,10 @@ CHECK_STATUSES = """
     check_id STRING NOT NULL, status STRING NOT NULL, notes STRING, env STRING,
     updated_at TIMESTAMP NOT NULL, updated_by STRING"""
 
+EVIDENCE_SHEETS = """
+    sheet_id BIGINT NOT NULL, env STRING NOT NULL, reviewed_at TIMESTAMP NOT NULL, assessor STRING,
+    sheet_text STRING NOT NULL"""
+
 RUN_RESULTS = """
     request_id BIGINT NOT NULL, collected_at TIMESTAMP NOT NULL, env STRING NOT NULL, run_id STRING NOT NULL,
     commit_sha STRING, total_score DOUBLE NOT NULL, overall_status STRING NOT NULL,
@@ -60,6 +64,7 @@ INPUT_TABLES = {
     "job_requests": JOB_REQUESTS,
     "check_definitions": CHECK_DEFINITIONS,
     "check_statuses": CHECK_STATUSES,
+    "evidence_sheets": EVIDENCE_SHEETS,
     "readiness_snapshots": READINESS_SNAPSHOTS,
     "maturity_config": MATURITY_CONFIG,
 }

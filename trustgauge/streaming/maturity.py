@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trustgauge.maturity.checklist import read_checks
 from trustgauge.maturity.standing import checks_with_status, environment_scores, is_global
 from trustgauge.operators.groups import greatest_per_key
 from trustgauge.operators.joins import lookup
 from trustgauge.release.gate import decide
+from trustgauge.runtime import materialize
 from trustgauge.sinks.keyed_table import KeyedTable
 from trustgauge.sources.requests import environments, requests_for
 from trustgauge.streaming.job import BatchLog, StreamingJob
@@ -33,12 +34,12 @@ class EnvironmentScores(StreamingJob):
         return self._keyed_table("newest_statuses", schema, "env", "check_id")
 
     def start(self, statuses: DataFrame, definitions: DataFrame) -> StreamingQuery:
-        checks = read_checks(definitions)
+        checks = materialize(definitions)
 
         def rescore(changed: DataFrame, batch_id: int) -> None:
-            known = self.newest_statuses.read()
-            touched = changed if changed.where(is_global()).isEmpty() else known
-            in_force = checks_with_status(known, touched.select("env").dropna().distinct(), checks)
+            scopes = changed.select(F.explode(F.array("env", F.lit(None))).alias("env"))
+            known = self.newest_statuses.read(scopes if changed.where(is_global()).isEmpty() else None)
+            in_force = checks_with_status(known, known.select("env").dropna().distinct(), checks)
             self.table.upsert(environment_scores(in_force), batch_id)
 
         newest = greatest_per_key(statuses, ["env", "check_id"], ["updated_at", "status"])
