@@ -112,13 +112,29 @@ def test_an_alert_is_announced_once_if_the_job_stops_between_its_two_writes(spar
 
 
 @pytest.mark.parametrize("job_class, key", [(AlertWindows, "dataset_name"), (AlertLifecycle, "alert_id")])
-def test_a_limit_on_lateness_lets_go_only_what_is_older(spark, tmp_path, job_class, key):
+def test_no_row_is_dropped_however_late_it_is(spark, tmp_path, job_class, key):
     job = job_class(spark, str(tmp_path / "store"))
-    for days_ago in ({"old but in time": 60, "new": 0}, {"late": 29, "too late": 50}):
+    for days_ago in ({"old but in time": 60, "new": 0}, {"late": 29, "years late": 900}):
         deliver(tmp_path, "alert_payloads", [payload(ago(days=days), id=n, dataset=n) for n, days in days_ago.items()])
         alerts = read_stream(spark, str(tmp_path / "alert_payloads"), "alert_payloads")
-        job.start(alerts, max_lateness="30 days").awaitTermination()
-    assert set(column(job.table.read(), key)) == {"old but in time", "new", "late"}
+        job.start(alerts).awaitTermination()
+    assert set(column(job.table.read(), key)) == {"old but in time", "new", "late", "years late"}
+
+
+def test_a_late_row_does_not_make_a_batch_read_the_weeks_between(spark, tmp_path):
+    job, tables = AlertMonitorMatches(spark, str(tmp_path / "store")), ["alert_payloads", "monitor_payloads"]
+
+    def catch_up(*batches):
+        for table, rows in zip(tables, batches):
+            deliver(tmp_path, table, rows)
+        job.start(*[read_stream(spark, str(tmp_path / table), table) for table in tables]).awaitTermination()
+
+    catch_up([], [payload(ago(days=days), id=1) for days in (1, 50, 101)])
+    # Damaged on purpose: the next batch fails if it reads the middle week.
+    for file in sorted(tmp_path.glob("store/seen_rows/week=*"))[1].glob("*/*.parquet"):
+        file.write_text("not Parquet")
+    catch_up([payload(ago(days=days), id=days, monitor_id=1) for days in (0, 100)], [])
+    assert column(job.matches.read(), "monitor_at") == [ago(days=101), ago(days=1)]
 
 
 def test_a_replay_delivers_the_whole_table_in_several_batches(spark, small_tables, tmp_path):

@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trustgauge.functions.columns import or_zero
-from trustgauge.functions.times import MICROSECOND, shifted, time_slot
+from trustgauge.functions.times import shifted, time_slot
 from trustgauge.operators.groups import union_all
-from trustgauge.operators.joins import lookup
+from trustgauge.operators.joins import broadcast_if_small, lookup
 from trustgauge.plans.metrics import ALERT_HEALTH, ALERT_WINDOW
 from trustgauge.runtime import cached
 from trustgauge.sinks.keyed_table import KeyedTable
+from trustgauge.sinks.table import Table
 from trustgauge.sources.payloads import ALERT, MONITOR, named_and_dated
 from trustgauge.streaming.job import BatchLog, StreamingJob
 
 MATCH_WINDOW = timedelta(days=7)
 
-
-def _within(alerts: DataFrame, max_lateness: str | None) -> DataFrame:
-    """With a limit such as '30 days', older state is let go and rows that come later than that no longer count."""
-    return alerts.withWatermark("ingested_at", max_lateness) if max_lateness else alerts
+_SIGHTING = ("monitor_id", "ingested_at", "alert_id", "active")
 
 
 class AlertWindows(StreamingJob):
@@ -36,9 +34,9 @@ class AlertWindows(StreamingJob):
             metric_score DOUBLE"""
         return self._keyed_table("alert_windows", schema, "dataset_name", "window_start")
 
-    def start(self, alerts: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
+    def start(self, alerts: DataFrame) -> StreamingQuery:
         scored = (
-            named_and_dated(ALERT.extract(_within(alerts, max_lateness), "dataset_name"))
+            named_and_dated(ALERT.extract(alerts, "dataset_name"))
             .groupBy("dataset_name", F.window("ingested_at", f"{ALERT_WINDOW.days} days", "1 day"))
             .agg(F.count("*").alias("alert_count_7d"))
             .select(
@@ -70,9 +68,9 @@ class AlertLifecycle(StreamingJob):
     def new_alerts(self) -> BatchLog:
         return self._batch_log("new_alerts", "alert_id STRING, first_seen TIMESTAMP")
 
-    def start(self, alerts: DataFrame, max_lateness: str | None = None) -> StreamingQuery:
+    def start(self, alerts: DataFrame) -> StreamingQuery:
         instants = (
-            ALERT.extract(_within(alerts, max_lateness), "alert_id", "state")
+            ALERT.extract(alerts, "alert_id", "state")
             .dropna(subset=["alert_id", "ingested_at"])
             .withColumn("batch_time", F.current_timestamp())
             .groupBy("alert_id", "ingested_at")
@@ -93,7 +91,8 @@ class AlertLifecycle(StreamingJob):
             F.count_if("is_new").alias("listing_count"),
             F.min(F.when(F.col("closed"), F.col("ingested_at"))).alias("closed_at"),
         )
-        stored = self.table.read().withColumnsRenamed({"last_seen": "ingested_at", "last_state": "state"})
+        stored = self.table.read(matching=instants.select("alert_id"))
+        stored = stored.withColumnsRenamed({"last_seen": "ingested_at", "last_state": "state"})
         last = F.greatest("last", F.struct("old.ingested_at", "old.state"))
         return news.join(stored.select("alert_id", F.struct("*").alias("old")), "alert_id", "left").select(
             "alert_id",
@@ -113,8 +112,8 @@ class AlertMonitorMatches(StreamingJob):
     """Pairs alerts with the listings of their monitor from the week before, whichever arrives first.
 
     A stream-stream join without a watermark would hold both logs in executor state for ever, and a busy
-    monitor in one task. So the rows seen so far are kept in a table. Each batch reads back only the span of
-    time that it can match, with ordinary joins that Spark splits when they are skewed.
+    monitor in one task. So the rows seen so far are kept in a table, partitioned by week. Each batch reads back
+    only its own monitors in the weeks that it can match, with ordinary joins that Spark splits when they are skewed.
     """
 
     @property
@@ -123,27 +122,32 @@ class AlertMonitorMatches(StreamingJob):
         return self._batch_log("alert_monitor_matches", schema)
 
     @property
-    def _seen(self) -> BatchLog:
+    def _seen(self) -> Table:
         """The distinct rows of both streams. Those without an alert_id are monitor listings."""
-        return self._batch_log("seen_rows", "monitor_id STRING, ingested_at TIMESTAMP, alert_id STRING, active BOOLEAN")
+        schema = """
+            monitor_id STRING, ingested_at TIMESTAMP, alert_id STRING, active BOOLEAN, week BIGINT, batch_id BIGINT"""
+        return Table(self.spark, f"{self.location}/seen_rows", schema, ("week", "batch_id"))
 
     def start(self, alerts: DataFrame, monitors: DataFrame) -> StreamingQuery:
         raised = ALERT.extract(alerts, "monitor_id", "alert_id").dropna(subset="alert_id").drop("record")
         listed = MONITOR.extract(monitors, "monitor_id", "active").drop("record")
         rows = union_all([raised, listed]).dropna(subset=["ingested_at", "monitor_id"])
-        return self._start(rows.select(*self._seen.table.fields.names), self._match_batch)
+        return self._start(rows.select(*_SIGHTING), self._match_batch)
 
     def _match_batch(self, batch: DataFrame, batch_id: int) -> None:
+        week = time_slot("ingested_at", MATCH_WINDOW)
         with cached(batch.distinct()) as arrived:
-            micros, reach = F.unix_micros("ingested_at"), MATCH_WINDOW // MICROSECOND
-            bounds = arrived.agg(F.min(micros) - reach, F.max(micros) + reach).first()
-            if None in bounds:
+            # The calendar bounds these, however many rows there are.
+            weeks = {own + shift for (own,) in arrived.select(week).distinct().collect() for shift in (-1, 0, 1)}
+            if not weeks:
                 return
-            in_reach = F.col("ingested_at").between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
-            earlier = self._seen.read_before(batch_id).where(in_reach)
-            self._seen.append(lookup(arrived, earlier, arrived.columns, "left_anti"), batch_id)
-        new = self._seen.read_batch(batch_id)
-        self.matches.append(_matches(new, earlier.unionByName(new)).unionByName(_matches(earlier, new)), batch_id)
+            in_reach = self._seen.read_partitions(weeks).where(F.col("batch_id") < batch_id).select(*_SIGHTING)
+            monitors = broadcast_if_small(arrived.select("monitor_id").distinct())
+            earlier = lookup(in_reach, monitors, ["monitor_id"], "left_semi")
+            with cached(lookup(arrived, earlier, _SIGHTING, "left_anti")) as new:
+                pairs = _matches(new, earlier.unionByName(new)).unionByName(_matches(earlier, new))
+                self.matches.append(pairs, batch_id)
+                self._seen.replace_partitions(new.withColumns({"week": week, "batch_id": F.lit(batch_id)}))
 
 
 def _matches(with_alerts: DataFrame, with_listings: DataFrame) -> DataFrame:

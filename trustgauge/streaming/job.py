@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trustgauge.runtime import session_settings, shuffle_partitions
+from trustgauge.runtime import cached, session_settings, shuffle_partitions
 from trustgauge.sinks.keyed_table import KeyedTable
 from trustgauge.sinks.table import Table
 
@@ -41,13 +41,6 @@ class BatchLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._partition(batch_id).read()
-
-    def read_before(self, batch_id: int) -> DataFrame:
-        numbered = replace(self.table, schema=f"{self.table.schema}, batch_id BIGINT").read()
-        return numbered.where(F.col("batch_id") < batch_id).drop("batch_id")
-
 
 @dataclass(frozen=True)
 class StreamingJob:
@@ -89,9 +82,10 @@ class StreamingJob:
         """
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            if not table.upsert(prepare(changed) if prepare else changed, batch_id):
-                # The rows were stored before a stop, but the state only moves on if the batch is computed.
-                changed.write.format("noop").mode("append").save()
+            with cached(changed) if prepare else nullcontext(changed) as rows:
+                if not table.upsert(prepare(rows) if prepare else rows, batch_id):
+                    # The rows were stored before a stop, but the state only moves on if the batch is computed.
+                    rows.write.format("noop").mode("append").save()
             if then:
                 then(table.changes(batch_id), batch_id)
 
