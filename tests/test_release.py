@@ -2,6 +2,7 @@
 
 import json
 from functools import partial
+from uuid import uuid4
 
 import pytest
 
@@ -72,6 +73,25 @@ def test_a_restarted_collection_leaves_each_request_once_in_both_tables(spark, a
     assert_same_rows(snapshots, [{name: row[name] for name in snapshots.columns} for row in wanted])
 
 
+@pytest.mark.parametrize("table_format", ["parquet", "json"])
+def test_published_tables_survive_a_stop_and_show_later_rows_by_name(
+    spark, awkward_tables, tmp_path, monkeypatch, table_format
+):
+    target = (f"maturity_{uuid4().hex}", table_format, str(tmp_path))
+    stop_at(monkeypatch, Folder, "move_data_into", call=3 if table_format == "json" else 8)
+    with pytest.raises(Stop):
+        queries.publish_maturity_tables(spark, awkward_tables, *target)
+    wanted = [row | {"table_format": table_format} for row in expected(awkward_tables, "publish_maturity_tables")]
+    assert_same_rows(queries.publish_maturity_tables(spark, awkward_tables, *target), wanted)
+
+    store = MaturityStore.published(spark, str(tmp_path), *target[:2])
+    readiness.collect(frame(spark, [request(999, "collect", env="Zoë/a=b%20 ")], "job_requests"), store)
+    assert spark.sql(f"SELECT * FROM {store.schema}.bundle_deployments WHERE env = 'Zoë/a=b%20 '").count() == 1
+    assert f"{store.schema}.scorecard_results" in table_checks.catalog_tables(spark, [store.schema])
+    with pytest.raises(ValueError, match="is already the table at"):
+        MaturityStore.published(spark, str(tmp_path / "elsewhere"), *target[:2])
+
+
 def test_table_checks_go_on_after_failures(spark, awkward_tables, tmp_path):
     (tmp_path / "damaged.parquet").write_text("not Parquet")
     tables = {

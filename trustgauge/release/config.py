@@ -54,12 +54,13 @@ def resolve_config(config: DataFrame, environments: DataFrame) -> DataFrame:
     text_settings = union_all([config.where(F.col("value_type") == "string"), default_settings(config.sparkSession)])
     keys = text_settings.select("config_key").distinct()
     # An undated blank for each key loses to any real row, and gives every environment a row for the key.
-    log = union_all([config, keys.withColumn("env", F.lit(ALL_ENVIRONMENTS))])
+    blanks = keys.withColumn("env", F.lit(ALL_ENVIRONMENTS))
+    log = union_all([lookup(config, keys, ["config_key"], "left_semi"), blanks])
     winners = resolve_scoped(log, environments, "config_key", ["updated_at", "value_string"], is_fallback())
 
     value = F.col("value_string")
     layer = F.when(F.col("is_own"), "env").otherwise("fallback")
-    return lookup(winners, keys, ["config_key"], "inner").select(
+    return winners.select(
         "env",
         "config_key",
         F.when(value != "", value).when(F.col("config_key") == MODE_KEY, DEFAULT_MODE).alias("resolved_value"),

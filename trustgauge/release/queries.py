@@ -7,21 +7,24 @@ from __future__ import annotations
 
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trustgauge.maturity import scoring, statuses
 from trustgauge.maturity.queries import score_checks
-from trustgauge.maturity.scoring import with_verdict
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.operators.groups import union_all
-from trustgauge.release import config, gate, readiness, table_checks
+from trustgauge.release import config, gate, handoff, publish, readiness, table_checks
 from trustgauge.runtime import checkpoint, run_together, scratch_location
+from trustgauge.sinks.reports import write_report
 from trustgauge.sinks.warehouse import SCORECARD_TABLES
 from trustgauge.sources.requests import environments
 from trustgauge.sources.tables import REPORT_TIME, read_table, table_location
 
-DEPLOYED_TABLES = (*SCORECARD_TABLES, "check_definitions", "check_statuses", "readiness_snapshots", "maturity_config")
+_MATURITY_INPUTS = ("check_definitions", "check_statuses", "readiness_snapshots", "maturity_config")
+DEPLOYED_TABLES = (*SCORECARD_TABLES, *_MATURITY_INPUTS)
 
 
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +89,46 @@ def gate_override_audit(spark: SparkSession, folder: str) -> DataFrame:
 def gate_from_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """What the gate would decide if the maturity evaluations were its snapshots."""
     store = MaturityStore.scratch(spark, folder)
-    snapshots = checkpoint(readiness.snapshots_from_runs(with_verdict(score_checks(spark, folder))))
+    snapshots = checkpoint(readiness.snapshots_from_runs(scoring.with_verdict(score_checks(spark, folder))))
     readiness.record_snapshots(snapshots, store)
     return gate.decide_on_evaluations(_requests(spark, folder), read_table(spark, folder, "maturity_config"), snapshots)
 
 
+def _validation(spark: SparkSession, folder: str, report_location: str) -> table_checks.Validation:
+    tables = {name: partial(spark.read.parquet, table_location(folder, name)) for name in DEPLOYED_TABLES}
+    return table_checks.validate_tables(_requests(spark, folder), tables, report_location)
+
+
 def validate_tables(spark: SparkSession, folder: str, report_location: str | None = None) -> DataFrame:
     """Whether each table in each manifest exists among the folder's deployed tables and can be read."""
-    tables = {name: partial(spark.read.parquet, table_location(folder, name)) for name in DEPLOYED_TABLES}
-    location = report_location or scratch_location(spark, "reports")
-    return table_checks.validate_tables(_requests(spark, folder), tables, location).entries
+    return _validation(spark, folder, report_location or scratch_location(spark, "reports")).entries
+
+
+def deployment_handoff(spark: SparkSession, folder: str, report_location: str | None = None) -> DataFrame:
+    """Each deployment with the table validation and evaluation of its commit, and what is missing or failed."""
+    location, requests = report_location or scratch_location(spark, "reports"), _requests(spark, folder)
+    parsed = checkpoint(statuses.evaluation_requests(requests))
+    log = scoring.with_overrides(read_table(spark, folder, "check_statuses"), parsed)
+    runs = handoff.deciding_runs(scoring.accepted_runs(parsed))
+    verdicts = scoring.with_verdict(scoring.score_runs(runs, log, read_table(spark, folder, "check_definitions")))
+    handoffs = checkpoint(handoff.assemble_handoffs(requests, _validation(spark, folder, location), verdicts))
+    write_report(handoffs, location, "deployment_handoff")
+    return handoffs
+
+
+def publish_maturity_tables(
+    spark: SparkSession,
+    folder: str,
+    schema: str | None = None,
+    table_format: str = "orc",
+    store_location: str | None = None,
+    as_of: datetime = REPORT_TIME,
+) -> DataFrame:
+    """Keep the seven maturity tables in a named schema, run the jobs on them, and count their rows by name."""
+    location = store_location or scratch_location(spark, "maturity")
+    store = MaturityStore.published(spark, location, schema or f"scratch_{uuid4().hex[:12]}_maturity", table_format)
+    given = {name: read_table(spark, folder, name) for name in _MATURITY_INPUTS}
+    publish.load_once(store, given)
+    files = read_table(spark, folder, "source_files")
+    publish.run_maturity_jobs(_requests(spark, folder), files, given["check_definitions"], store, as_of)
+    return publish.table_census(store)
