@@ -8,7 +8,7 @@ from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
-from pyspark.sql import Column, is_remote
+from pyspark.sql import Column, DataFrame, is_remote
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -33,6 +33,15 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def unused_names(rows: DataFrame, *stems: str) -> list[str]:
+    """Names for working columns that clash with no column of `rows`."""
+    taken = {name.lower() for name in rows.columns}
+    prefix = "_"
+    while any(prefix + stem.lower() in taken for stem in stems):
+        prefix += "_"
+    return [prefix + stem for stem in stems]
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """The condition, with null read as false."""
     return as_column(condition).eqNullSafe(True)

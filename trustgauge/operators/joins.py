@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trustgauge.functions.columns import unused_names
 from trustgauge.runtime import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -20,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     gives that side a shuffle of its own, so the hot key is split over many tasks. Spark still broadcasts
     `table` when its size allows.
     """
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    renamed = dict(zip(keys, unused_names(rows, *[f"lookup_{key}" for key in keys])))
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
