@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trustgauge.filesystem import Folder
 from trustgauge.functions.columns import ColumnOrName
 from trustgauge.sources.tables import table_location
 
@@ -20,8 +21,9 @@ _ROW_GROUP_BYTES = 128 << 20
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The `documents` table. A single file that is too small for Spark to split is dealt over the cores."""
-    docs = spark.read.parquet(table_location(folder, "documents"))
-    if len(docs.inputFiles()) == 1:
+    location = table_location(folder, "documents")
+    docs = spark.read.parquet(location)
+    if not Folder(spark, location).exists():
         file = docs.select(docs.metadataColumn("_metadata")["file_size"]).first()
         if file and file[0] <= _ROW_GROUP_BYTES:
             return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
@@ -63,12 +65,3 @@ def or_empty(text: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """The words of a text, in order. A null text has none."""
     return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
-
-
-def unused_names(rows: DataFrame, *stems: str) -> list[str]:
-    """Names for working columns that clash with no column of `rows`."""
-    taken = {name.lower() for name in rows.columns}
-    prefix = "_"
-    while any(prefix + stem in taken for stem in stems):
-        prefix += "_"
-    return [prefix + stem for stem in stems]

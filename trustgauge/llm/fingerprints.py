@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import ColumnOrName, as_column, computed_once
-from trustgauge.llm.corpus import unused_names, words
+from trustgauge.functions.columns import ColumnOrName, as_column, computed_once, unused_names
+from trustgauge.llm.corpus import words
 
 _DIRECT_PROBES = 8
 

@@ -19,8 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import computed_once, is_true
-from trustgauge.llm.corpus import unused_names, words
+from trustgauge.functions.columns import computed_once, is_true, unused_names
+from trustgauge.llm.corpus import words
 from trustgauge.operators.groups import number_rows
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize, materialize_measured

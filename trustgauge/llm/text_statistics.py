@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trustgauge.functions.columns import computed_once, let
-from trustgauge.llm.corpus import WORD, or_empty, unused_names, words
+from trustgauge.functions.columns import computed_once, let, unused_names
+from trustgauge.llm.corpus import WORD, or_empty, words
 
 _SYMBOL = "[#*$%&|<>]"
 _CAPITALS = r"\p{Lu}\p{Lu}+"
