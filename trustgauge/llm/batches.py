@@ -1,9 +1,12 @@
 """Counting hashed features over a whole corpus without a Spark row for each occurrence.
 
 The texts are dealt into batches by one shuffle, which every later pass of the same plan reuses. A batch sends its
-distinct hashes, packed, to the buckets that own them. A bucket adds up what it gets and answers each batch in the
-order in which it was asked, so neither message names a document and a feature costs about five bytes. A feature
-that a third of all documents share reaches its bucket once per batch.
+distinct hashes, packed, to the buckets that own them. A bucket adds up what it gets and answers each sender in the
+order in which it was asked, so neither message names a document and a feature costs about five bytes.
+
+A sender writes to at most 8,192 buckets. A corpus that needs more gets relays in between, each of which merges the
+questions of some batches and asks on. So messages stay well filled at any size, and no task hears from every batch,
+not even about a feature that a third of all documents share.
 """
 
 from __future__ import annotations
@@ -27,10 +30,12 @@ BATCH_BYTES = 4 << 20
 
 _BYTES_PER_ROW = 64
 _BATCHES_PER_TASK = 8
+_MAX_OWN_TASKS = 100_000
 _FEATURES_PER_BUCKET = 2_000_000
+_BUCKET_BITS_PER_HOP = 13
 
-_QUESTIONS = "bucket BIGINT, batch BIGINT, keys BINARY, counts BINARY"
-_ANSWERS = "bucket BIGINT, batch BIGINT, counts BINARY"
+_QUESTIONS = "bucket BIGINT, sender BIGINT, keys BINARY, counts BINARY"
+_ANSWERS = "bucket BIGINT, sender BIGINT, counts BINARY"
 
 
 class Hashed(Protocol):
@@ -63,7 +68,7 @@ class TextBatches:
         self.total_bytes = measured["size"] or 0
 
         batches = max(spark.sparkContext.defaultParallelism, math.ceil(self.total_bytes / batch_bytes))
-        self._tasks = max(shuffle_partitions(spark), batches // _BATCHES_PER_TASK)
+        self._tasks = max(shuffle_partitions(spark), min(batches // _BATCHES_PER_TASK, _MAX_OWN_TASKS))
         # The marks of the originals are rows without a text. As a join they would cost a second shuffle of the texts.
         marks = self.digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         dealt = union_all([texts, marks]).withColumn("batch", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(batches)))
@@ -105,20 +110,53 @@ class TextBatches:
         a part of each hash is sent, so about one count in two thousand is too high; none is too low.
         """
         buckets = max(1, math.ceil(self.total_bytes / bytes_per_feature / _FEATURES_PER_BUCKET))
-        unsent_bits = np.uint64(32 - (buckets - 1).bit_length())
+        bucket_bits = (buckets - 1).bit_length()
+        unsent_bits, relayed_bits = np.uint64(32 - bucket_bits), max(0, bucket_bits - _BUCKET_BITS_PER_HOP)
 
         def ask(batch: pa.Table) -> pa.Table:
-            return _questions(batch["batch"][0], extract(_originals(_in_order(batch))).hashes >> unsent_bits)
+            keys = extract(_originals(_in_order(batch))).hashes >> unsent_bits
+            return _questions(batch["batch"][0], *np.unique(keys, return_counts=True), relayed_bits)
 
         def receive(batch: pa.Table, answers: pa.Table) -> pa.Table:
             originals = _originals(batch)
             features = extract(originals)
             _, asked_as = np.unique(features.hashes >> unsent_bits, return_inverse=True)
-            counts, _ = unpack(answers.sort_by("bucket")["counts"], np.uint32)
-            return apply(originals, features, counts[asked_as])
+            return apply(originals, features, _totals_in(answers)[asked_as])
+
+        answers = self._answered(self._texts.groupBy("batch").applyInArrow(ask, _QUESTIONS), relayed_bits)
+        return self.map_with(answers.withColumnRenamed("sender", "batch"), receive, schema)
+
+    def _answered(self, questions: DataFrame, relayed_bits: int) -> DataFrame:
+        """The answers to questions that are addressed by all but the last `relayed_bits` of their keys' buckets."""
+        if not relayed_bits:
+            return self.grouped(questions, "bucket").applyInArrow(_add_up, _ANSWERS)
+        relays, bits_left = 1 << relayed_bits, max(0, relayed_bits - _BUCKET_BITS_PER_HOP)
+
+        def ask_on(asked: pa.Table) -> pa.Table:
+            merged = _Merged(asked, np.uint64)
+            return _questions(asked["relay"][0], merged.keys, merged.counts, bits_left)
+
+        def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            return _Merged(asked, np.uint64).answers(_totals_in(answers))
+
+        relay = F.col("bucket") * relays + F.pmod(F.xxhash64("sender"), F.lit(relays))
+        at_relays = self.grouped(questions.withColumn("relay", relay), "relay")
+        answers = self._answered(at_relays.applyInArrow(ask_on, _QUESTIONS), bits_left)
+        return at_relays.cogroup(self.grouped(answers, "sender")).applyInArrow(pass_back, _ANSWERS)
+
 
-        questions = self._texts.groupBy("batch").applyInArrow(ask, _QUESTIONS)
-        return self.map_with(self.grouped(questions, "bucket").applyInArrow(_answers, _ANSWERS), receive, schema)
+class _Merged:
+    """The distinct `keys` of several questions, and their summed `counts`."""
+
+    def __init__(self, questions: pa.Table, key_type):
+        keys, self._offsets = unpack(questions["keys"], key_type)
+        self.keys, self._slots = np.unique(keys, return_inverse=True)
+        self.counts = np.bincount(self._slots, unpack(questions["counts"], np.uint32)[0])
+        self._addresses = questions.select(["bucket", "sender"])
+
+    def answers(self, totals: np.ndarray) -> pa.Table:
+        """The answer to each question, from the total of each distinct key."""
+        return self._addresses.append_column("counts", pack(_saturated(totals)[self._slots], self._offsets))
 
 
 def _in_order(batch: pa.Table) -> pa.Table:
@@ -129,25 +167,30 @@ def _originals(batch: pa.Table) -> pa.Table:
     return batch.filter(batch["original"])
 
 
-def _questions(batch: pa.Scalar, keys: np.ndarray) -> pa.Table:
-    """A row for each bucket with the batch's distinct keys there. A key's bits above the 32nd name its bucket."""
-    keys, counts = np.unique(keys, return_counts=True)
-    buckets = (keys >> np.uint64(32)).astype(np.int64)
+def _saturated(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+
+
+def _questions(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, relayed_bits: int) -> pa.Table:
+    """A row for each bucket with its part of the ascending `keys`. A key's bits above the 32nd name its bucket."""
+    buckets = (keys >> np.uint64(32 + relayed_bits)).astype(np.int64)
     starts = np.flatnonzero(starts_run(buckets))
     offsets = np.append(starts, len(keys))
     return pa.table(
         {
             "bucket": buckets[starts],
-            "batch": pa.repeat(batch, len(starts)),
-            "keys": pack(keys.astype(np.uint32), offsets),
-            "counts": pack(counts.astype(np.uint32), offsets),
+            "sender": pa.repeat(sender, len(starts)),
+            "keys": pack(keys if relayed_bits else keys.astype(np.uint32), offsets),
+            "counts": pack(_saturated(counts), offsets),
         }
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    keys, offsets = unpack(questions["keys"], np.uint32)
-    counts, _ = unpack(questions["counts"], np.uint32)
-    _, slots = np.unique(keys, return_inverse=True)
-    totals = np.minimum(np.bincount(slots, counts), np.iinfo(np.uint32).max).astype(np.uint32)
-    return questions.select(["bucket", "batch"]).append_column("counts", pack(totals[slots], offsets))
+def _add_up(questions: pa.Table) -> pa.Table:
+    merged = _Merged(questions, np.uint32)
+    return merged.answers(merged.counts)
+
+
+def _totals_in(answers: pa.Table) -> np.ndarray:
+    """The total of each key that a sender asked about, in ascending order of the keys."""
+    return unpack(answers.sort_by("bucket")["counts"], np.uint32)[0]
