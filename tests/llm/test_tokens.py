@@ -43,6 +43,14 @@ def test_any_text_is_counted_and_encoded_as_the_library_does(three_ways, text):
     assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
 
 
+def test_every_pair_of_latin_characters_is_split_as_the_library_does(three_ways):
+    library, counter, encoder = three_ways
+    for one in map(chr, range(0x100)):
+        text = " ".join(f"It{one}{other}" for other in map(chr, range(0x100)))
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert (counter.count(text.encode()), encoder.encode(text.encode())) == (len(ids), np.array(ids, "<u4").tobytes())
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_left():
     assert count_merges(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 2

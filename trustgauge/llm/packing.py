@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from trustgauge.llm.arrays import utf8_texts
-from trustgauge.llm.tokenizer_files import WordMemo, on_each_worker, works_word_by_word
+from trustgauge.llm.tokenizer_files import on_each_worker, word_memo
 from trustgauge.operators.groups import union_all
 from trustgauge.runtime import materialize_measured
 
@@ -118,7 +118,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordMemo(self._encode_passage) if works_word_by_word(definition) else None
+        self._model = self._tokenizer.model
+        self._words = word_memo(self._tokenizer, self._encode_passage, self._encode_pre_token)
 
     def encode(self, text: bytes) -> bytes:
         if self._words is None:
@@ -129,6 +130,9 @@ class Encoder:
         encoding = self._tokenizer.encode(passage.decode(errors="replace"), add_special_tokens=False)
         return array("I", encoding.ids).tobytes()
 
+    def _encode_pre_token(self, pre_token: str) -> bytes:
+        return array("I", [token.id for token in self._model.tokenize(pre_token)]).tobytes()
+
 
 def pack_documents(
     docs: DataFrame, tokenizer_path: str | None = None, separator_id: int = 1, packing: Packing = Packing()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trustgauge.llm.arrays import utf8_texts
-from trustgauge.llm.tokenizer_files import WordMemo, on_each_worker, works_word_by_word
+from trustgauge.llm.tokenizer_files import WordMemo, on_each_worker, pre_tokens, word_memo
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -55,19 +55,18 @@ class TokenCounter:
     """Counts as the tokenizer in `definition` does. The library only normalises and splits; the merging is done here."""
 
     def __init__(self, definition: str):
-        settings, tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+        settings, self._tokenizer = json.loads(definition), Tokenizer.from_str(definition)
         _require_plain_byte_pairs(settings)
         model = settings["model"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self._word_end = model.get("end_of_word_suffix") or ""
         self._alphabet = {symbol for symbol in model["vocab"] if len(symbol.removesuffix(self._word_end)) == 1}
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
 
         specials = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
         self._pre_tokens = WordMemo(self._count_pre_token, _REMEMBERED_PRE_TOKENS)
-        self._words = WordMemo(self._count_passage) if works_word_by_word(definition) else None
+        self._words = word_memo(self._tokenizer, self._count_passage, self._count_pre_token)
 
     def count(self, text: bytes) -> int:
         passages = self._special.split(text)
@@ -78,12 +77,7 @@ class TokenCounter:
         return sum(counts) + len(passages) - 1
 
     def _count_passage(self, passage: bytes) -> int:
-        text = passage.decode(errors="replace")
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        if self._splitter is None:
-            return self._pre_tokens[text]
-        return sum([self._pre_tokens[pre_token] for pre_token, _ in self._splitter.pre_tokenize_str(text)])
+        return sum(map(self._pre_tokens.__getitem__, pre_tokens(self._tokenizer, passage.decode(errors="replace"))))
 
     def _count_pre_token(self, pre_token: str) -> int:
         symbols = list(filter(self._alphabet.__contains__, [*pre_token[:-1], pre_token[-1:] + self._word_end]))
