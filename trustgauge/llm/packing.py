@@ -50,7 +50,7 @@ class Packing:
     sequence_length: int = 2048
     open_windows: int = 32
     max_padding: int = 16
-    merged_at_once: int = 64
+    merged_at_once: int = 16
 
     def __post_init__(self):
         if min(self.sequence_length, self.open_windows) < 1 or self.max_padding < 0 or self.merged_at_once < 2:
