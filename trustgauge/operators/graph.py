@@ -133,19 +133,21 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
                 shortcuts, stride = longer, 2 * stride
 
 
-def masked_search(starts: DataFrame, edges: DataFrame, last_start: int = 0) -> DataFrame:
+def masked_search(starts: DataFrame, edges: DataFrame, last_start: int = 0, from_all: bool = False) -> DataFrame:
     """Many breadth-first searches at once, 64 to a row (Then and others, VLDB 2015).
 
     A row of `starts` or of the result says that the searches in its `mask` reach `node` after `hops`; its other columns
     tell which 64 searches the bits stand for. The result has each search's first visit to each node. `last_start` is
     the greatest `hops` in `starts`. An iteration writes only the levels that it has added.
+
+    If there is a search `from_all` the nodes, the paths found so far serve as longer steps for as long as they are few.
     """
     keys = [column for column in starts.columns if column not in ("node", "hops", "mask")]
     hops, mask = F.col("hops"), F.col("mask")
     earlier_visits = Window.partitionBy(*keys, "node").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
     first_visits = mask.bitwiseAND(F.bitwise_not(or_zero(F.bit_or(mask).over(earlier_visits))))
 
-    levels = [starts.where(hops == 0)]
+    levels, path_count, max_shortcuts = [starts.where(hops == 0)], 0, _MAX_SHORTCUTS_PER_EDGE * edges.count()
     shortcuts, stride, depth = edges.withColumn("hops", F.lit(1)), 1, 0
     while True:
         searched, steps, frontier = depth, [], levels[-1].where(hops == depth)
@@ -159,10 +161,14 @@ def masked_search(starts: DataFrame, edges: DataFrame, last_start: int = 0) -> D
             # A single step is all frontier. Unfiltered, both its uses are one plan, which Spark computes once.
             frontier = steps[-1] if stride == 1 else steps[-1].where(hops == depth)
         added = union_all(levels + steps).withColumn("mask", first_visits).where((hops > searched) & (mask != 0))
-        added, measured = materialize_measured(added, frontier=F.count_if(hops == depth))
+        added, measured = materialize_measured(added, frontier=F.count_if(hops == depth), paths=F.sum(F.bit_count(mask)))
         levels.append(added)
+        path_count += measured["paths"] or 0
         if not measured["frontier"] and depth >= last_start:
             return union_all(levels)
-        if depth >= _DEEP_FROM_HOPS:
-            if (longer := _doubled(shortcuts, stride, _MAX_SHORTCUTS_PER_EDGE * edges.count())) is not None:
-                shortcuts, stride = longer, 2 * stride
+        if from_all and path_count <= max_shortcuts:
+            origins = starts.select(*keys, F.col("node").alias("src"), mask.alias("own_bit"))
+            paths = lookup(union_all(levels[1:]), origins, keys, "inner").where(mask.bitwiseAND(F.col("own_bit")) != 0)
+            shortcuts, stride = paths.select("src", F.col("node").alias("dst"), hops), depth
+        elif depth >= _DEEP_FROM_HOPS and (longer := _doubled(shortcuts, stride, max_shortcuts)) is not None:
+            shortcuts, stride = longer, 2 * stride

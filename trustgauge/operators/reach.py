@@ -43,7 +43,8 @@ def reach_by_distance(edges: DataFrame, marked: DataFrame, hub_from_pairs: int =
     hubs = find_hubs(edges, hub_from_pairs)
     if hubs.isEmpty():
         sources = _numbered(sources, "near")
-        rings = lookup(_counts(masked_search(_starts(sources), edges), marked, "hops"), sources, ["number"])
+        reached = masked_search(_starts(sources), edges, from_all=True)
+        rings = lookup(_counts(reached, marked, "hops"), sources, ["number"])
     else:
         rings = _rings_across_hubs(sources, edges, materialize(hubs), marked)
     return _totals(rings.where(F.col("hops") > 0), "src", "hops").where(F.col("nodes") > 0)
@@ -57,7 +58,7 @@ def _rings_across_hubs(sources: DataFrame, edges: DataFrame, hubs: DataFrame, ma
     beyond = masked_search(entries, edges, measured["last"]).withColumnRenamed("hops", "from_hub")
 
     sources = _numbered(lookup(sources, routes, ["src"]), "route", "near")
-    near = masked_search(_starts(sources, "route"), up_to_hubs)
+    near = masked_search(_starts(sources, "route"), up_to_hubs, from_all=True)
     also_beyond = beyond.withColumnsRenamed({name: f"route_{name}" for name in ("word", "node", "mask")})
     on_own_route = [
         F.col("node") == F.col("route_node"),
