@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Two  words",
-    "nul\x00byte and no-break space, line separator, \x1c and \x85",
-    "ΟΔΟΣ İstanbul ǅ é J̌ ﬁ 𝒜𝓈𝓉𝓇𝒶𝓁 🙂🙂 漢字",
+    "nul\x00byte and no-break\u00a0space, line\u2028separator, \x1c and \x85",
+    "ΟΔΟΣ İstanbul ǅ e\u0301 J\u030c ﬁ 𝒜𝓈𝓉𝓇𝒶𝓁 🙂🙂 漢字",
     "x" * 3000,
     "la " * 400,
 ]

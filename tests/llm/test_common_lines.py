@@ -37,7 +37,7 @@ def test_the_hash_is_minimal_perfect_and_small(size):
 @pytest.mark.parametrize("max_broadcast_bytes", [MAX_BROADCAST_BYTES, 0], ids=["local probes", "routed probes"])
 def test_cleaning_equals_brute_force(spark, max_broadcast_bytes):
     rng = random.Random(13)
-    pool = [f"line {number}" for number in range(120)] + ["", " ", "É", "é", "footer", " FOOTER\r", "footer "] * 4
+    pool = [f"line {number}" for number in range(120)] + ["", " ", "É", "é", "footer", " FOOTER\r", "footer\u00a0"] * 4
     texts = ["\n".join([*rng.choices(pool, k=rng.randint(0, 9)), f"own {number}"]) for number in range(300)]
     texts += ["ten"] * 10 + ["nine\nnine"] * 9 + ODD_TEXTS + ["\n".join(pool * 300)]
     docs = with_clashing_columns(documents(spark, texts))

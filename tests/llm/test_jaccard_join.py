@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -71,7 +72,8 @@ def test_the_sparse_product_equals_the_dense_one():
 def test_groups_equal_brute_force_for_any_tile_size(spark, width, percent, tile):
     texts = tangled_texts()
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, texts)), width, percent / 100, tile, 4096)
-    assert mapping(groups, "doc_id", "n_shingles", "component_id") == plain_groups(dict(enumerate(texts)), width, percent)
+    wanted = plain_groups(dict(enumerate(texts)), width, percent)
+    assert mapping(groups, "doc_id", "n_shingles", "component_id") == wanted
 
 
 def test_the_threshold_itself_links_and_odd_ids_have_a_result(spark):
@@ -83,13 +85,14 @@ def test_the_threshold_itself_links_and_odd_ids_have_a_result(spark):
     assert column(kept, "doc_id") == [None, None, 1, 3, 4, 5, 6, 7]
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    rng, sent, multiply = random.Random(9), [], jaccard_join._multiply
+def test_a_large_group_of_near_copies_takes_linear_work(spark):
+    rng = random.Random(9)
     base = made_up_words(rng, 150)
-    monkeypatch.setattr(jaccard_join, "_multiply", lambda tiles, *rest: sent.append(tiles.count()) or multiply(tiles, *rest))
     docs = documents(spark, [" ".join(edited(rng, base, 1)) for _ in range(2000)])
-    assert set(column(near_duplicate_groups(docs, tile=TileSize(rows=20)), "component_id")) == {0}
-    assert sum(sent) < 8 * 2000
+    with patch.object(jaccard_join, "_multiply", wraps=jaccard_join._multiply) as multiply:
+        assert set(column(near_duplicate_groups(docs, tile=TileSize(rows=20)), "component_id")) == {0}
+    rows_in_tiles = sum(call.args[0].count() for call in multiply.call_args_list)
+    assert rows_in_tiles < 8 * 2000
 
 
 def test_no_rows_give_no_rows(spark):

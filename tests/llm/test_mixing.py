@@ -17,9 +17,9 @@ def weights(spark, by_source):
 
 
 def test_weights_go_round_in_code_point_order_with_null_last(spark):
-    docs = documents(spark, [(0, "a", source) for source in [None, "b", "é", "B", "", "b", "￿", "🙂"]])
+    docs = documents(spark, [(0, "a", source) for source in [None, "b", "é", "B", "", "b", "\uffff", "🙂"]])
     found = mapping(cyclic_weights(docs, (3, 1, 2)), "source", "weight")
-    assert found == {"": 3, "B": 1, "b": 2, "é": 3, "￿": 1, "🙂": 2, None: 3}
+    assert found == {"": 3, "B": 1, "b": 2, "é": 3, "\uffff": 1, "🙂": 2, None: 3}
 
 
 def test_each_source_gets_its_target_through_tilted_rates(spark):
@@ -58,5 +58,6 @@ def test_reruns_agree_however_the_rows_are_partitioned(spark):
 
 def test_a_budget_beyond_the_supply_and_no_rows(spark):
     docs = documents(spark, [(1, "a b", "s"), (2, "c", "s")])
-    assert column(plan_mix(docs, weights(spark, {"s": 1}), 9, max_repeats=3).apply(docs), "doc_id") == [1, 1, 1, 2, 2, 2]
+    mix = plan_mix(docs, weights(spark, {"s": 1}), budget=9, max_repeats=3)
+    assert column(mix.apply(docs), "doc_id") == [1, 1, 1, 2, 2, 2]
     assert standard_mix(documents(spark, [])).apply(documents(spark, [])).count() == 0

@@ -19,6 +19,7 @@ from tests.llm.test_repeated_passages import plain_removal
 from tests.llm.test_tokens import library_ids
 from tests.support import arrow_table, column, mapping, records, stored_rows
 from trustgauge.llm import queries
+from trustgauge.llm.__main__ import main
 from trustgauge.llm.corpus import read_documents
 from trustgauge.runtime import materialize
 
@@ -87,8 +88,9 @@ def test_repeated_passages(spark, small_tables, texts):
         assert found[doc_id] == (len(text.encode()) - len(kept), len(spans), digest(kept))
 
 
-def test_common_lines(spark, small_tables, texts):
-    found = mapping(queries.common_lines(spark, small_tables), "doc_id", "kept_sha256", "n_lines", "n_dropped")
+def test_common_lines_from_the_command_line(spark, small_tables, texts, tmp_path):
+    main(["common_lines", "--tables", small_tables, "--output", f"{tmp_path}/lines"])
+    found = mapping(spark.read.parquet(f"{tmp_path}/lines"), "doc_id", "kept_sha256", "n_lines", "n_dropped")
     wanted = [(digest(kept), lines, dropped) for kept, lines, dropped in plain_cleaning(texts.values())]
     assert found == dict(zip(texts, wanted))
 

@@ -35,7 +35,7 @@ def three_ways():
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.text() | st.sampled_from([*SPECIAL_TEXTS, *" \n'sA.,!7́", "'re", "the"])).map("".join))
+@given(st.lists(st.text() | st.sampled_from([*SPECIAL_TEXTS, *" \n'sA.,!7\u0301", "'re", "the"])).map("".join))
 def test_any_text_is_counted_and_encoded_as_the_library_does(three_ways, text):
     library, counter, encoder = three_ways
     ids = library.encode(text, add_special_tokens=False).ids
@@ -48,7 +48,8 @@ def test_every_pair_of_latin_characters_is_split_as_the_library_does(three_ways)
     for one in map(chr, range(0x100)):
         text = " ".join(f"It{one}{other}" for other in map(chr, range(0x100)))
         ids = library.encode(text, add_special_tokens=False).ids
-        assert (counter.count(text.encode()), encoder.encode(text.encode())) == (len(ids), np.array(ids, "<u4").tobytes())
+        assert counter.count(text.encode()) == len(ids)
+        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():

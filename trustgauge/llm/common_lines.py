@@ -60,8 +60,9 @@ def build_line_index(docs: DataFrame, least_count: int = 2, keys_per_shard: int
         lanes = math.ceil(max(even_probes, found.sum()) / keys_per_shard)
         return pa.Table.from_pylist([{"shard": rows["shard"][0].as_py(), "lanes": lanes, **arrays}])
 
-    shards = counts.withColumn("shard", _shard_of("key", shard_count)).groupBy("shard").applyInArrow(build_shard, _SHARD)
-    shards, measured = materialize_measured(shards, size=sum(F.sum(F.length(name)) for name in CountTable.ARRAYS))
+    by_shard = counts.withColumn("shard", _shard_of("key", shard_count)).groupBy("shard")
+    size = sum(F.sum(F.length(name)) for name in CountTable.ARRAYS)
+    shards, measured = materialize_measured(by_shard.applyInArrow(build_shard, _SHARD), size=size)
     return LineIndex(shards, shard_count, measured["size"] or 0, least_count)
 
 

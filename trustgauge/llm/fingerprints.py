@@ -1,8 +1,9 @@
 """Short fingerprints whose agreement estimates the Jaccard similarity of two texts' word shingles.
 
-Each shingle is hashed once. The top bits of the hash choose a bin, and each bin keeps its least hash (Li, Owen and Zhang,
-NIPS 2012). An empty bin copies the first filled one on a random probe sequence of its own (Shrivastava, ICML 2017). Only
-the lowest bits of each bin are stored (Li and König, WWW 2010). All of it is built-in functions within the row.
+Each shingle is hashed once. The top bits of the hash choose a bin, and each bin keeps its least hash (Li, Owen and
+Zhang, NIPS 2012). An empty bin copies the first filled one on a random probe sequence of its own (Shrivastava, ICML
+2017). Only the lowest bits of each bin are stored (Li and König, WWW 2010). All of it is built-in functions within the
+row.
 """
 
 from __future__ import annotations
@@ -92,13 +93,12 @@ class MinHash:
         """
 
         def value(own: Column) -> Column:
+            def in_turn(hashed: Column, other: Column) -> Column:
+                return F.when(hashed.isNotNull(), F.struct(F.xxhash64(own, other), hashed.alias("hash")))
+
             probes = [F.pmod(F.hash(own, F.lit(attempt)), self.bins) for attempt in range(_DIRECT_PROBES)]
-            filled = F.transform(
-                sparse,
-                lambda hashed, other: F.when(hashed.isNotNull(), F.struct(F.xxhash64(own, other), hashed.alias("hash"))),
-            )
-            first_filled = F.coalesce(*[F.get(sparse, probe) for probe in [own, *probes]], F.array_min(filled)["hash"])
-            return F.xxhash64(first_filled, own)
+            first_of_all = F.array_min(F.transform(sparse, in_turn))["hash"]
+            return F.xxhash64(F.coalesce(*[F.get(sparse, probe) for probe in [own, *probes]], first_of_all), own)
 
         return F.transform(F.sequence(F.lit(0), F.lit(self.bins - 1)), value)
 

@@ -128,7 +128,8 @@ def _incidence_rows(batches: TextBatches, width: int, share: Fraction) -> DataFr
         cells = np.flatnonzero((counts > 1) & (front > 0)[sets.owners])
         cells = cells[np.argsort(sets.owners[cells].astype(np.int64) << 32 | counts[cells], kind="stable")]
         columns = pa.ListArray.from_arrays(offsets_of(shared * (front > 0)), sets.hashes[cells].view(np.int64))
-        return pa.table([originals["doc_id"], originals["digest"], sizes, columns, front, smaller_front], schema=_MATRIX)
+        fields = [originals["doc_id"], originals["digest"], sizes, columns, front, smaller_front]
+        return pa.table(fields, schema=_MATRIX)
 
     return batches.map_with_counts(extract, to_rows, _MATRIX, _BYTES_PER_WORD)
 

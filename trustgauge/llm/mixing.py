@@ -4,8 +4,8 @@ Of all document rates that give each source its target number of words, those cl
 every document once are `min(max_repeats, exp(tilt * size))`, with one tilt per source. The tilts minimise the convex
 dual. Its Hessian is diagonal, so a Newton step for all sources is one aggregation.
 
-Rates become whole copies by Pareto sampling (Rosén, 1997): a document gets the whole part of its rate, and one copy more
-in the order of a priority drawn from the fraction, until its source has its words.
+Rates become whole copies by Pareto sampling (Rosén, 1997): a document gets the whole part of its rate, and one copy
+more in the order of a priority drawn from the fraction, until its source has its words.
 
 Sources are rows of a table throughout, so there may be any number of them, and one may hold most of the corpus.
 """

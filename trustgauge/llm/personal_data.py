@@ -1,8 +1,9 @@
 """Finding personal data without labelled examples, by weak supervision (Ratner and others, NIPS 2016).
 
 The labelers of `span_labelers` vote on every candidate span of the corpus. Expectation-maximisation estimates how
-reliable each is from how often they agree (Dawid and Skene, 1979), which gives each candidate a soft label. Those labels
-train a naive Bayes span classifier that also weighs a span's shape and words, so it can judge spans that no labeler knows.
+reliable each is from how often they agree (Dawid and Skene, 1979), which gives each candidate a soft label. Those
+labels train a naive Bayes span classifier that also weighs a span's shape and words, so it can judge spans that no
+labeler knows.
 
 Everything that touches a text or a span is a built-in function. Only two tables of a fixed size are collected.
 """

@@ -45,7 +45,7 @@ def compression_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's statistics, whether the fixed and the learned rules keep it, and the learned rule that decided."""
+    """Each document's statistics, whether the fixed and the learned rules keep it, and which rule decided."""
     docs = read_documents(spark, folder)
     judged = apply_quality_rules(docs, fit_quality_rules(docs, read_training_labels(spark, folder)))
     counts = [f"statistics.{name}" for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]

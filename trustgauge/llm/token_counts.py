@@ -52,7 +52,7 @@ def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]
 
 
 class TokenCounter:
-    """Counts as the tokenizer in `definition` does. The library only normalises and splits; the merging is done here."""
+    """Counts as the tokenizer in `definition` does. The library only normalises and splits the text."""
 
     def __init__(self, definition: str):
         settings, self._tokenizer = json.loads(definition), Tokenizer.from_str(definition)
