@@ -1,12 +1,14 @@
 """From raw documents to packed training sequences.
 
-Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and works on all that the stage
-before it kept. All but the last return the columns that they were given. The operator that a stage calls says what
-becomes of null, empty and repeated rows. No rows give no rows.
+Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the input tables, and works on all that the
+stage before it kept. All but the last return the columns that they were given. The operator that a stage calls says
+what becomes of null, empty and repeated rows. No rows give no rows.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from trustgauge.llm.corpus import read_documents, read_training_labels
 from trustgauge.llm.jaccard_join import drop_near_duplicates
 from trustgauge.llm.mixing import standard_mix
 from trustgauge.llm.packing import pack_documents
-from trustgauge.runtime import materialize
+from trustgauge.runtime import build_session, materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = materialize(stage(spark, docs, sf_dir))
     # Packing stores its own result.
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
