@@ -56,7 +56,8 @@ def test_a_spike_needs_ten_alerts_and_more_than_twice_the_fortnight_before(run):
 
 
 def test_a_pass_wins_a_tie_and_only_a_pass_closes_a_spell(run):
-    log = [(0, "Fail"), (1, "Partial"), (2, "Fail"), (2, "Fail"), (3.5, "Fail"), (3.5, "Pass"), (5, "Fail"), (6, "pass")]
+    log = [(0, "Fail"), (1, "Partial"), (2, "Fail"), (2, "Fail"), (3.5, "Fail"), (3.5, "Pass")]
+    log += [(5, "Fail"), (6, "pass")]
     statuses = [status("c", word, "dev", at(hours)) for hours, word in log] + [status("c", "Pass", None, at(7))]
     assert run("failure_spells", check_statuses=statuses) == [
         ("dev", "c", at(0), at(3.5), 2, 3.5),

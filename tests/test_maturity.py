@@ -136,15 +136,15 @@ def test_a_checklist_of_any_length_is_scored_by_the_same_plan(spark, tmp_path):
         + [status("c0000", "Partial", "dev"), status("c1499", "Fail", "dev")],
         "job_requests": [request(1, "evaluate", env="dev"), request(2, "evaluate", env="prod")],
     }
-    long, short, empty = (
-        write_tables(tmp_path / str(n), check_definitions=[c._asdict() | {"updated_at": NOW} for c in checks[:n]], **tables)
-        for n in (1500, 2, 0)
-    )
-    assert mapping(queries.evaluate_maturity(spark, long), "env", "total_score", "overall_status", "warned_reasons") == {
+    rows = [check._asdict() | {"updated_at": NOW} for check in checks]
+    long, short, empty = (write_tables(tmp_path / str(n), check_definitions=rows[:n], **tables) for n in (1500, 2, 0))
+    verdicts = queries.evaluate_maturity(spark, long)
+    assert mapping(verdicts, "env", "total_score", "overall_status", "warned_reasons") == {
         "dev": (59.5, "Not Ready", ["599 checks missing status"]),
         "prod": (60, "Ready", ["600 checks missing status"]),
     }
-    assert mapping(queries.list_checks(spark, long), "ordinal", "check_id") == dict(enumerate([c[0] for c in checks], 1))
+    listed = mapping(queries.list_checks(spark, long), "ordinal", "check_id")
+    assert listed == {place: check.check_id for place, check in enumerate(checks, 1)}
     long_plan, short_plan = (physical_plan(queries.score_checks(spark, folder)) for folder in (long, short))
     assert len(long_plan) == pytest.approx(len(short_plan), rel=0.1)
     assert queries.check_results(spark, empty).isEmpty()

@@ -176,7 +176,12 @@ def test_a_star_becomes_one_component_in_one_iteration(spark):
 def stored(monkeypatch):
     """The locations of the intermediate tables that are written during a test."""
     locations, new_location = [], runtime.scratch_location
-    monkeypatch.setattr(runtime, "scratch_location", lambda *asked: locations.append(new_location(*asked)) or locations[-1])
+
+    def recorded(spark, purpose):
+        locations.append(new_location(spark, purpose))
+        return locations[-1]
+
+    monkeypatch.setattr(runtime, "scratch_location", recorded)
     return locations
 
 
@@ -200,7 +205,8 @@ def test_no_level_of_a_long_chain_is_written_twice(spark, stored):
 
 
 def test_many_hubs_store_a_small_multiple_of_their_links(spark, stored):
-    links = [link for hub in range(0, 200_000, 1000) for link in star(hub, range(hub - 100, hub), range(hub + 1, hub + 101))]
+    hubs = range(0, 200_000, 1000)
+    links = [link for hub in hubs for link in star(hub, range(hub - 100, hub), range(hub + 1, hub + 101))]
     rings = reach.reach_by_distance(edge_table(spark, links), spark.range(0).toDF("dst"))
     assert rings.selectExpr("sum(nodes)").first()[0] == 2_040_000
     assert spark.read.schema("hops INT").parquet(*stored).count() < 4 * len(links)

@@ -167,7 +167,7 @@ def test_a_backfill_replaces_only_its_own_days(spark, logs, inventory, tmp_path)
 
 def test_a_small_batch_does_not_shuffle_a_large_evidence_table(spark, tmp_path):
     table = evidence.evidence_table(spark, str(tmp_path))
-    monitors = spark.range(5000).selectExpr("timestamp(NULL) AS ingested_at", "to_json(struct(id AS dataset)) AS payload")
+    monitors = frame(spark, [payload(dataset=number) for number in range(5000)])
     for name in ("first", "second"):
         evidence.refresh_evidence(table, feeds(spark)._replace(monitors=monitors), name)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -61,8 +61,8 @@ def passing_share(notes: str) -> Column:
 
 def requested_sheets(evidence_requests: DataFrame) -> DataFrame:
     """`evidence_requests` as sheets for `derive_statuses`. Dry runs count, and a rejected request has no records."""
-    records = F.when(F.isnull("problem"), F.col("records"))
-    return evidence_requests.select("env", "updated_at", F.col("updated_by").alias("assessor"), records.alias("records"))
+    records = F.when(F.isnull("problem"), F.col("records")).alias("records")
+    return evidence_requests.select("env", "updated_at", F.col("updated_by").alias("assessor"), records)
 
 
 def review_sheets(evidence_sheets: DataFrame) -> DataFrame:

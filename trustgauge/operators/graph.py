@@ -161,7 +161,8 @@ def masked_search(starts: DataFrame, edges: DataFrame, last_start: int = 0, from
             # A single step is all frontier. Unfiltered, both its uses are one plan, which Spark computes once.
             frontier = steps[-1] if stride == 1 else steps[-1].where(hops == depth)
         added = union_all(levels + steps).withColumn("mask", first_visits).where((hops > searched) & (mask != 0))
-        added, measured = materialize_measured(added, frontier=F.count_if(hops == depth), paths=F.sum(F.bit_count(mask)))
+        measures = {"frontier": F.count_if(hops == depth), "paths": F.sum(F.bit_count(mask))}
+        added, measured = materialize_measured(added, **measures)
         levels.append(added)
         path_count += measured["paths"] or 0
         if not measured["frontier"] and depth >= last_start:

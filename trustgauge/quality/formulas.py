@@ -1,7 +1,7 @@
 """Evaluating a table of SQL formulas over a table of rows, however many formulas there are.
 
-A formula has to be compiled into a plan, so they are fetched and evaluated a fixed number at a time. If a group can't be
-analysed or fails while it runs, it is halved until the formula at fault stands alone.
+A formula has to be compiled into a plan, so they are fetched and evaluated a fixed number at a time. If a group can't
+be analysed or fails while it runs, it is halved until the formula at fault stands alone.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ _FAULT_OF_FORMULA = re.compile(r"\[([A-Z_.]+)\](?:(?!SQLSTATE).)*SQLSTATE: (?:21
 
 
 class Evaluated(NamedTuple):
-    """`formulas` has (formula_number, formula, problem), and `values` a formula_number and `value` per row and formula."""
+    """The `formulas` (formula_number, formula, problem), and the `values` of each row by formula_number."""
 
     formulas: DataFrame
     values: DataFrame
