@@ -85,10 +85,12 @@ def test_the_threshold_itself_links_and_odd_ids_have_a_result(spark):
     assert column(kept, "doc_id") == [None, None, 1, 3, 4, 5, 6, 7]
 
 
-def test_a_large_group_of_near_copies_takes_linear_work(spark):
+@pytest.mark.parametrize("edits", [1, 4], ids=["linked with each other", "linked only with their original"])
+def test_a_large_group_of_near_copies_takes_linear_work(spark, edits):
     rng = random.Random(9)
     base = made_up_words(rng, 150)
-    docs = documents(spark, [" ".join(edited(rng, base, 1)) for _ in range(2000)])
+    copies = [edited(rng, base, edits) for _ in range(2000)]
+    docs = documents(spark, map(" ".join, copies if edits == 1 else [*copies, base]))
     with patch.object(jaccard_join, "_multiply", wraps=jaccard_join._multiply) as multiply:
         assert set(column(near_duplicate_groups(docs, tile=TileSize(rows=20)), "component_id")) == {0}
     rows_in_tiles = sum(call.args[0].count() for call in multiply.call_args_list)

@@ -8,8 +8,9 @@ can reach the bound that the two sizes set are multiplied (Bayardo, Ma and Srika
 2. With each row's columns ordered rarest first, two similar rows meet in a column near the front of both. The columns
    that have the same least document there form a block, so a row is sent to few blocks.
 3. Blocks are multiplied in tiles of bounded size. A tile reports a spanning forest and never its pairs.
-4. A block that is larger than a tile is first cut up twice at random, which connects a large group of near copies in
-   linear time. Then only the tiles that could still join two groups are multiplied.
+4. A block that is larger than a tile is first cut up twice at random, with its most typical row in every part. That
+   connects a large group of near copies in linear time, whether they link with each other or only with their
+   original. Then only the tiles that could still join two groups are multiplied.
 
 No link is lost, whatever the size of a block. Shingles are compared by their 64-bit hashes.
 """
@@ -43,6 +44,7 @@ _MATRIX = pa.schema(
         "columns": pa.list_(pa.int64()),
         "front": pa.int32(),
         "smaller_front": pa.int32(),
+        "typicality": pa.float64(),
     }
 )
 
@@ -113,7 +115,7 @@ def _incidence_rows(batches: TextBatches, width: int, share: Fraction) -> DataFr
     """A row for each distinct text, with its shared `columns` rarest first, or none if it can't link.
 
     A similar row shares one of its first `front` columns. If that row is no smaller than this one, the needed
-    overlap is higher and it shares one of the first `smaller_front`.
+    overlap is higher and it shares one of the first `smaller_front`. `typicality` is the mean count of its shingles.
     """
 
     def extract(originals: pa.Table) -> ShingleSets:
@@ -128,7 +130,8 @@ def _incidence_rows(batches: TextBatches, width: int, share: Fraction) -> DataFr
         cells = np.flatnonzero((counts > 1) & (front > 0)[sets.owners])
         cells = cells[np.argsort(sets.owners[cells].astype(np.int64) << 32 | counts[cells], kind="stable")]
         columns = pa.ListArray.from_arrays(offsets_of(shared * (front > 0)), sets.hashes[cells].view(np.int64))
-        fields = [originals["doc_id"], originals["digest"], sizes, columns, front, smaller_front]
+        typicality = np.bincount(sets.owners[cells], counts[cells], len(originals)) / np.maximum(sizes, 1)
+        fields = [originals["doc_id"], originals["digest"], sizes, columns, front, smaller_front, typicality]
         return pa.table(fields, schema=_MATRIX)
 
     return batches.map_with_counts(extract, to_rows, _MATRIX, _BYTES_PER_WORD)
@@ -137,10 +140,9 @@ def _incidence_rows(batches: TextBatches, width: int, share: Fraction) -> DataFr
 def _linked_groups(rows: DataFrame, share: Fraction, tile: TileSize) -> DataFrame:
     """The rows that have a link, each with the least doc_id of its `group`."""
     members = materialize(_block_members(rows))
-    blocks, measured = materialize_measured(
-        members.groupBy("block").agg(tile.parts(F.lit(True)).alias("parts")).where(F.col("parts") > 1),
-        large=F.count("*"),
-    )
+    centre = F.max(F.struct("typicality", "doc_id"))["doc_id"]
+    blocks = members.groupBy("block").agg(tile.parts(F.lit(True)).alias("parts"), centre.alias("centre"))
+    blocks, measured = materialize_measured(blocks.where(F.col("parts") > 1), large=F.count("*"))
     labels = _components(materialize(_multiply(_first_tiles(members, blocks), rows, share)))
     if measured["large"]:
         labels = materialize(labels)
@@ -157,12 +159,11 @@ def _linked_groups(rows: DataFrame, share: Fraction, tile: TileSize) -> DataFram
 
 
 def _block_members(rows: DataFrame) -> DataFrame:
-    """Which rows each block has: (block, doc_id, cells, left). A `left` row may be the smaller one of a pair there."""
-    fronts = rows.select(
-        "doc_id", "smaller_front", F.size("columns").alias("cells"), F.slice("columns", 1, "front").alias("front")
-    )
-    entries = fronts.select("doc_id", "cells", "smaller_front", F.posexplode("front").alias("place", "column"))
-    entries = entries.select("column", "doc_id", "cells", (F.col("place") < F.col("smaller_front")).alias("left"))
+    """Which rows each `block` has, with their number of `cells`. A `left` row may be the smaller of a pair there."""
+    member = ("doc_id", "cells", "typicality")
+    fronts = F.posexplode(F.slice("columns", 1, "front")).alias("place", "column")
+    entries = rows.withColumn("cells", F.size("columns")).select(*member, "smaller_front", fronts)
+    entries = entries.select("column", *member, (F.col("place") < F.col("smaller_front")).alias("left"))
     blocks = (
         entries.groupBy("column")
         .agg(F.min("doc_id").alias("block"), (F.bool_or("left") & (F.count("*") > 1)).alias("has_pair"))
@@ -170,7 +171,7 @@ def _block_members(rows: DataFrame) -> DataFrame:
         .drop("has_pair")
     )
     placed = lookup(entries, blocks, ["column"], "inner")
-    return placed.groupBy("block", "doc_id", "cells").agg(F.bool_or("left").alias("left"))
+    return placed.groupBy("block", *member).agg(F.bool_or("left").alias("left"))
 
 
 def _part(parts: str, *seeds: str) -> Column:
@@ -178,11 +179,19 @@ def _part(parts: str, *seeds: str) -> Column:
 
 
 def _first_tiles(members: DataFrame, large_blocks: DataFrame) -> DataFrame:
-    """A small block as one tile, and a large one as the diagonal tiles of two random orders of its rows."""
-    orders = F.when(F.isnull("parts"), F.lit([0])).otherwise(F.lit([0, 1]))
-    dealt = lookup(members, large_blocks, ["block"]).withColumn("order", F.explode(orders))
-    tile = F.struct("block", "order", _part("parts", "block", "order").alias("part"))
-    return dealt.select(tile.alias("tile"), "doc_id", "left", F.lit(True).alias("right"))
+    """A small block as one tile. A large one as the diagonal tiles of two random orders, each with its centre."""
+    both_orders = F.lit([0, 1])
+    dealt = (
+        lookup(members, large_blocks, ["block"])
+        .withColumn("order", F.explode(F.when(F.isnull("parts"), F.lit([0])).otherwise(both_orders)))
+        .select("block", "order", _part("parts", "block", "order").alias("part"), "doc_id", "left")
+    )
+    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    centres = large_blocks.withColumn("order", F.explode(both_orders)).select(
+        "block", "order", each_part, F.col("centre").alias("doc_id"), F.lit(True).alias("left")
+    )
+    tile = F.struct("block", "order", "part").alias("tile")
+    return dealt.unionByName(centres).select(tile, "doc_id", "left", F.lit(True).alias("right"))
 
 
 def _remaining_tiles(members: DataFrame, tile: TileSize) -> DataFrame:
