@@ -98,7 +98,9 @@ def _train(examples: DataFrame, max_chunks: int) -> bytes:
     chunk = F.explode(F.transform(starts, lambda start: F.substring("data", start, _CHUNK_BYTES)))
     data = examples.where(F.col("text") != "").select(F.col("text").cast("binary").alias("data"))
     drawn = data.select(chunk.alias("chunk")).distinct().orderBy(F.xxhash64("chunk")).limit(max_chunks)
-    chunks = [bytes(row["chunk"]) for row in drawn.collect()]
+    # Collected row by row, every partition would send its own first `max_chunks`.
+    [[listed]] = drawn.agg(F.sort_array(F.collect_list(F.struct(F.xxhash64("chunk"), "chunk")))["chunk"]).collect()
+    chunks = list(map(bytes, listed))
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, chunks, k=200, d=8, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
