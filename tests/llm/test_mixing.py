@@ -16,7 +16,7 @@ def weights(spark, by_source):
     return frame(spark, rows, "source STRING, weight DOUBLE")
 
 
-def test_weights_go_round_in_code_point_order_with_null_last(spark):
+def test_weights_repeat_in_code_point_order_with_null_last(spark):
     docs = documents(spark, [(0, "a", source) for source in [None, "b", "é", "B", "", "b", "\uffff", "🙂"]])
     found = mapping(cyclic_weights(docs, (3, 1, 2)), "source", "weight")
     assert found == {"": 3, "B": 1, "b": 2, "é": 3, "\uffff": 1, "🙂": 2, None: 3}

@@ -74,7 +74,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repea
     """Plan a mix of `budget` times the words of `docs`, shared among the sources by `weights` (source, weight).
 
     No document is taken more than `max_repeats` times, and what a source can't supply is shared among the others. A
-    source's words miss its target by at most half a document, and usually by far less. Reruns give the same copies.
+    source's words are within half a document or a ten-thousandth of its target. Reruns give the same copies.
 
     A null source is a source. One without a positive weight gets nothing, and several weights of one source add up. A
     null or wordless text has size 0 and isn't taken. Rows equal in source, doc_id and size get equally many copies, and
