@@ -87,7 +87,9 @@ def test_published_tables_survive_a_stop_and_show_later_rows_by_name(
     store = MaturityStore.published(spark, str(tmp_path), *target[:2])
     readiness.collect(frame(spark, [request(999, "collect", env="Zoë/a=b%20 ")], "job_requests"), store)
     assert spark.sql(f"SELECT * FROM {store.schema}.bundle_deployments WHERE env = 'Zoë/a=b%20 '").count() == 1
-    assert f"{store.schema}.scorecard_results" in table_checks.catalog_tables(spark, [store.schema])
+    manifest = json.dumps({"objects": [{"name": f"{store.schema}.{name}"} for name in ("Scorecard_Results", "gone")]})
+    requests = frame(spark, [request(1, "validate", manifest_json=manifest)], "job_requests")
+    assert list(table_checks.catalog_tables(requests, [store.schema])) == [f"{store.schema}.scorecard_results"]
     with pytest.raises(ValueError, match="is already the table at"):
         MaturityStore.published(spark, str(tmp_path / "elsewhere"), *target[:2])
 

@@ -22,7 +22,7 @@ from trustgauge.operators.joins import hand_to_each, lookup
 # Evidence that reaches this part of the required share earns Partial.
 PARTIAL_FROM = 0.5
 
-# Words that tell which way a share points, and words that make a measurement doubtful or turn it round.
+# Words that tell which way a share points, and words that make a measurement doubtful or reverse it.
 _PASSING = "pass|passes|passed|comply|complies|complied|compliant|succeed|succeeded"
 _FAILING = "fail|fails|failed|failing"
 _DOUBTFUL = r"(?i)\b(?:never|no|not|cannot|perhaps|maybe|probably|might|may|must|should|would|if|than)\b|n['’]t\b|\?"

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from trustgauge.filesystem import WorkFolder
-from trustgauge.operators.joins import lookup
+from trustgauge.operators.joins import broadcast_if_small, lookup
 from trustgauge.runtime import run_together
 from trustgauge.sinks.table import Table
 
@@ -52,11 +52,11 @@ class Journal:
             if stopped.has_mark(_SEALED) and not stopped.has_mark(_COMPLETED):
                 self._publish(run)
                 stopped.mark(_COMPLETED)
-        return lookup(work, self.finished(work).select(self.key), [self.key], "left_anti")
-
-    def finished(self, work: DataFrame) -> DataFrame:
-        """What the journal has recorded about the units of `work`. A small batch doesn't shuffle a long journal."""
-        return self.done.read().join(work.select(self.key).distinct(), self.key, "left_semi")
+        if not self.done.folder.exists():
+            return work
+        # Only keys meet the journal, so `work` itself is shuffled only if much of it was done before.
+        finished = self.done.read().select(self.key).join(work.select(self.key).distinct(), self.key, "left_semi")
+        return lookup(work, broadcast_if_small(finished), [self.key], "left_anti")
 
     def append(self, units: DataFrame, **rows: DataFrame) -> None:
         """Append each named table's rows, creating the table if it is absent, and record `units` as done."""
