@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import documents, made_up_words
-from tests.support import final_plan, records
+from tests.support import final_plan, records, shuffled_rows
 from trustgauge.llm import batches
 from trustgauge.llm.arrays import utf8_texts
 from trustgauge.llm.shingles import shingle_sets
+from trustgauge.runtime import materialize
 
 COUNTS = pa.schema({"doc_id": pa.int64(), "count": pa.int64()})
 
@@ -23,7 +24,8 @@ def test_each_feature_is_counted_over_the_distinct_texts(spark, monkeypatch, bit
     texts = [" ".join(["everywhere", *made_up_words(rng, 20)]) for _ in range(200)]
     uses = Counter(word for text in texts for word in set(text.split()))
 
-    counted = batches.TextBatches(documents(spark, [*texts, *texts[:50], None]), batch_bytes=2000).map_with_counts(
+    docs = materialize(documents(spark, [*texts, *texts[:50], None]))
+    counted = batches.TextBatches(docs, batch_bytes=2000).map_with_counts(
         lambda originals: shingle_sets(list(utf8_texts(originals["text"])), 1),
         lambda originals, words, counts: pa.table([originals["doc_id"].take(words.owners), counts], schema=COUNTS),
         COUNTS,
@@ -32,3 +34,4 @@ def test_each_feature_is_counted_over_the_distinct_texts(spark, monkeypatch, bit
     found = Counter((row["doc_id"], row["count"]) for row in records(counted))
     assert found == Counter((doc_id, uses[word]) for doc_id, text in enumerate(texts) for word in set(text.split()))
     assert final_plan(counted).count("pass_back") == (0 if bits_per_hop == 13 else 2)
+    assert shuffled_rows(counted, "text") == 251 + 201, "each text and the mark of each original, once"

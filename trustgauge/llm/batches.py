@@ -72,19 +72,18 @@ class TextBatches:
         # The marks of the originals are rows without a text. As a join they would cost a second shuffle of the texts.
         marks = self.digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
         dealt = union_all([texts, marks]).withColumn("batch", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(batches)))
-        self._texts = (
-            dealt.repartition(self._tasks, "batch")
-            .groupBy("batch", "doc_id", "digest")
-            .agg(
-                F.max("text").alias("text"),
-                F.count("text").alias("rows"),
-                F.bool_or(F.isnull("text")).alias("original"),
-            )
+        merged = self.grouped(dealt, "batch", "doc_id", "digest").agg(
+            F.max("text").alias("text"), F.count("text").alias("rows"), F.bool_or(F.isnull("text")).alias("original")
         )
+        self._texts = merged.groupBy("task", "batch")
 
-    def grouped(self, rows: DataFrame, key: str) -> GroupedData:
-        """`rows` grouped by `key`, over a number of tasks that grows with the corpus."""
-        return rows.repartition(self._tasks, key).groupBy(key)
+    def grouped(self, rows: DataFrame, number: str, *keys: str) -> GroupedData:
+        """`rows` grouped by a `number` and any further `keys`. The numbers go to the tasks in turn.
+
+        A task has only a few large groups, so by hash some tasks would get three times as much as the mean.
+        """
+        dealt = rows.withColumn("task", (F.col(number) % self._tasks).cast("int"))
+        return dealt.repartitionById(self._tasks, "task").groupBy("task", number, *keys)
 
     def map_with(
         self, messages: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
@@ -94,7 +93,7 @@ class TextBatches:
         def on_batch(batch: pa.Table, received: pa.Table) -> pa.Table:
             return apply(_in_order(batch), received)
 
-        pairs = self._texts.groupBy("batch").cogroup(self.grouped(messages, "batch"))
+        pairs = self._texts.cogroup(self.grouped(messages, "batch"))
         return pairs.applyInArrow(on_batch, from_arrow_schema(schema))
 
     def map_with_counts(
@@ -123,7 +122,7 @@ class TextBatches:
             _, asked_as = np.unique(features.hashes >> unsent_bits, return_inverse=True)
             return apply(originals, features, _totals_in(answers)[asked_as])
 
-        answers = self._answered(self._texts.groupBy("batch").applyInArrow(ask, _QUESTIONS), relayed_bits)
+        answers = self._answered(self._texts.applyInArrow(ask, _QUESTIONS), relayed_bits)
         return self.map_with(answers.withColumnRenamed("sender", "batch"), receive, schema)
 
     def _answered(self, questions: DataFrame, relayed_bits: int) -> DataFrame:
