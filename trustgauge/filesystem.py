@@ -30,6 +30,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def size_as_file(self) -> int | None:
+        """The length in bytes if the location is a single file, else None."""
+        return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if the folder is absent."""
         if not self.exists():

@@ -10,17 +10,22 @@ from trustgauge.ingest.job import RawStore, ingest
 from trustgauge.ingest.screening import ScreenedLogs
 from trustgauge.runtime import scratch_location
 from trustgauge.sinks.reports import write_report
-from trustgauge.sources.tables import read_feeds, read_table
+from trustgauge.sources.tables import read_feeds, read_table, spread_if_unsplittable, table_location
+
+
+def _landed(spark: SparkSession, folder: str) -> DataFrame:
+    rows = read_table(spark, folder, "api_responses")
+    return spread_if_unsplittable(rows, table_location(folder, "api_responses"), "response_id")
 
 
 def unwrap_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The single records in the landed responses, whatever envelope they came in."""
-    return responses.unwrap_responses(read_table(spark, folder, "api_responses"))
+    return responses.unwrap_responses(_landed(spark, folder))
 
 
 def failed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The responses that hold up their ingest and have to be fetched again, each with its reason."""
-    return responses.failed_responses(responses.parse_responses(read_table(spark, folder, "api_responses")))
+    return responses.failed_responses(responses.parse_responses(_landed(spark, folder)))
 
 
 def profile_responses(spark: SparkSession, folder: str, report_location: str | None = None) -> DataFrame:
@@ -37,14 +42,14 @@ def endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_seed(spark: SparkSession, folder: str) -> DataFrame:
     """Each sound ingest's summary of monitors, alerts and catalog facts per dataset."""
-    parsed = responses.parse_responses(responses.of_ingests(read_table(spark, folder, "api_responses")))
+    parsed = responses.parse_responses(responses.of_ingests(_landed(spark, folder)))
     return seed.quality_seed(parsed).select(*seed.SEED_COLUMNS)
 
 
 def ingest_feeds(spark: SparkSession, folder: str, store_location: str | None = None) -> DataFrame:
     """Ingest the landed responses, and give the rows that each ingest added."""
     store = RawStore.at(spark, store_location or scratch_location(spark, "raw"))
-    return ingest(read_table(spark, folder, "api_responses"), store).counts
+    return ingest(_landed(spark, folder), store).counts
 
 
 def seed_view_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trustgauge.filesystem import Folder
 from trustgauge.operators.groups import union_all
 from trustgauge.sources.schemas import INPUT_TABLES
 
@@ -17,6 +18,8 @@ REPORT_TIME = datetime(2024, 1, 31, tzinfo=timezone.utc)
 
 FEED_TABLES = {"monitors": "monitor_payloads", "alerts": "alert_payloads", "assets": "asset_payloads"}
 
+_ROW_GROUP_BYTES = 128 << 20
+
 
 class Feeds(NamedTuple):
     """The three raw logs, each with the columns ingested_at and payload."""
@@ -54,6 +57,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_location(spark, table_location(folder, name), name)
 
 
+def spread_if_unsplittable(rows: DataFrame, location: str, key: str) -> DataFrame:
+    """Deal a table over the cores if it is one file too small for Spark to split. No larger table is shuffled."""
+    spark = rows.sparkSession
+    size = Folder(spark, location).size_as_file()
+    return rows.repartition(spark.sparkContext.defaultParallelism, key) if size and size <= _ROW_GROUP_BYTES else rows
+
+
 def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     return Feeds(*(read_table(spark, folder, name) for name in FEED_TABLES.values()))
 
