@@ -8,26 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trustgauge.filesystem import Folder
 from trustgauge.functions.columns import ColumnOrName
-from trustgauge.sources.tables import table_location
+from trustgauge.sources.tables import spread_if_unsplittable, table_location
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FOLDS = 5
-_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The `documents` table. A single file that is too small for Spark to split is dealt over the cores."""
     location = table_location(folder, "documents")
-    docs = spark.read.parquet(location)
-    if not Folder(spark, location).exists():
-        file = docs.select(docs.metadataColumn("_metadata")["file_size"]).first()
-        if file and file[0] <= _ROW_GROUP_BYTES:
-            return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
-    return docs
+    return spread_if_unsplittable(spark.read.parquet(location), location, "doc_id")
 
 
 def read_training_labels(spark: SparkSession, folder: str) -> DataFrame:
