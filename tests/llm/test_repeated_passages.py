@@ -6,6 +6,7 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,9 +14,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records
-from trustgauge.llm import batches
+from trustgauge.llm import batches, repeated_passages
 from trustgauge.llm.minimizers import cut_into_pieces
-from trustgauge.llm.repeated_passages import remove_repeated_passages
+from trustgauge.llm.repeated_passages import remove_repeated_passages, route_pieces
 from trustgauge.llm.suffix_array import longest_previous_factors
 
 
@@ -62,6 +63,36 @@ def test_pieces_cover_each_window_once_and_equal_windows_share_a_hash():
     assert pieces.windows.sum() == sum(max(0, len(text) - 99) for text in texts) > 20 * len(pieces.windows)
 
 
+def routed_among_many_batches(texts):
+    """What one batch of `texts` sends if ten thousand others share its repeated minimizers."""
+    pieces = cut_into_pieces([text.encode() for text in texts], 100)
+    _, kinds, counts = np.unique(pieces.hashes, return_inverse=True, return_counts=True)
+    batch = pa.table({"doc_id": range(len(texts)), "batch": [0] * len(texts)})
+    return route_pieces(batch, pieces, np.where(counts > 1, 10_000 * counts, 1)[kinds], 100, 10**6, 1024)
+
+
+def texts_around_a_passage(count):
+    rng = random.Random(19)
+    passage = prose(rng, 60)
+    return [prose(rng, 30) + passage + prose(rng, 30) for _ in range(count)]
+
+
+def test_no_shard_hears_from_every_document_that_has_a_common_passage():
+    routed = routed_among_many_batches(texts_around_a_passage(1000))
+    assert max(Counter(routed["shard"].to_pylist()).values()) < 50
+    assert np.mean([len(content) for content in routed["content"].drop_null().to_pylist()]) < 102
+
+
+def test_windows_whose_hashes_clash_are_not_taken_for_repeats(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_window_hashes", lambda _, starts, window: (starts % 7).astype(np.uint64))
+    texts = texts_around_a_passage(50)
+    removed = [spans for spans, _ in plain_removal(texts, 100)]
+    known = [row for row in routed_among_many_batches(texts).to_pylist() if row["content"] is None]
+    assert known
+    for row in known:
+        assert any(span["start"] <= row["start"] and row["stop"] <= span["stop"] for span in removed[row["number"]])
+
+
 @pytest.mark.parametrize(("window", "pieces_per_lane"), [(100, 1024), (100, 3), (11, 50)])
 def test_removal_equals_brute_force(spark, monkeypatch, window, pieces_per_lane):
     monkeypatch.setattr(batches, "_FEATURES_PER_BUCKET", 2000)

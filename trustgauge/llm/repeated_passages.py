@@ -5,7 +5,8 @@ have to be sorted by their first `min_bytes`, their window, and only against tho
 
 1. Each text is cut into pieces by minimizer. A piece whose minimizer occurs once in the corpus has no repeat.
 2. The other pieces go to the shard of their minimizer. A frequent minimizer is split over several shards by a hash
-   of the whole window, and a batch sends only the first of its equal pieces.
+   of the whole window. A batch sends only the first of its equal pieces, and of a frequent minimizer only the first
+   of its equal windows, so a passage in any number of documents reaches a shard once per batch.
 3. Each shard sorts its suffixes and reports those with a long enough previous factor to their texts.
 
 Hashes only route. Windows are compared byte by byte, and whole texts by SHA-256.
@@ -32,7 +33,7 @@ _PIECES_AT_ONCE = 2048
 _LAST_ID = np.iinfo(np.int64).max
 
 # A text is addressed by its batch and its number among the originals there. With doc_id in front, that is also its
-# place in the corpus. A piece without content repeats an earlier piece of its batch.
+# place in the corpus. A row without content is a range that its batch already knows to be a repeat.
 _PLACE = {"doc_id": pa.int64(), "batch": pa.int64(), "number": pa.int64(), "start": pa.int64()}
 _PIECES = pa.schema(
     {**_PLACE, "stop": pa.int64(), "shard": pa.int64(), "lane": pa.int64(), "lanes": pa.int64(), "content": pa.binary()}
@@ -70,7 +71,7 @@ def remove_repeated_passages(
         return cut_into_pieces(list(utf8_texts(originals["text"])), min_bytes)
 
     def route(originals: pa.Table, pieces: Pieces, counts: np.ndarray) -> pa.Table:
-        return _route(originals, pieces, counts.astype(np.int64), min_bytes, shards, pieces_per_lane)
+        return route_pieces(originals, pieces, counts.astype(np.int64), min_bytes, shards, pieces_per_lane)
 
     def search(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _search_shard(shard, min_bytes)
@@ -84,51 +85,96 @@ def remove_repeated_passages(
     return batches.map_with(repeats, remove, _RESULT)
 
 
-def _lane_of(data: bytes | np.ndarray, starts: np.ndarray, lanes: np.ndarray, window: int) -> np.ndarray:
-    """Which of its `lanes` the window at each of the `starts` belongs to."""
-    chosen, split = np.zeros(len(starts), np.int64), np.flatnonzero(lanes > 1)
-    if len(split):
-        blocks, places, hashes = eight_bytes_from_each(data), starts[split], np.zeros(len(split), np.uint64)
-        for shift in [*range(0, window - 8, 8), window - 8]:
-            hashes = scramble(hashes ^ blocks[places + shift])
-        chosen[split] = hashes % lanes[split].astype(np.uint64)
-    return chosen
-
-
-def _route(
+def route_pieces(
     originals: pa.Table, pieces: Pieces, counts: np.ndarray, window: int, shards: int, pieces_per_lane: int
 ) -> pa.Table:
-    """A row for each piece that may hold a repeat and each lane in which it has a window."""
+    """What a batch sends to the shards, given how often the corpus has each piece's minimizer.
+
+    A piece that may hold a repeat goes to each lane in which it has a window that is new to the batch, cut down to the
+    stretch that holds those windows. What repeats something earlier in the batch needs no search and passes through.
+    """
     suspects = np.flatnonzero((counts > 1) | pieces.periodic)
     starts, windows = pieces.starts[suspects], pieces.windows[suspects]
-    stops = starts + windows + window - 1
-    contents = pa.array([pieces.data[a:b] for a, b in zip(starts.tolist(), stops.tolist())], pa.binary())
+    stops, lanes = starts + windows + window - 1, -(counts[suspects] // -pieces_per_lane)
     is_first = np.zeros(len(suspects), bool)
-    is_first[np.unique(contents.dictionary_encode().indices, return_index=True)[1]] = True
-
-    lanes = np.where(is_first, -(counts[suspects] // -pieces_per_lane), 1)
-    probes = np.where(lanes > 1, windows, 1)
-    owners = np.repeat(np.arange(len(suspects)), probes)
-    routes = np.sort(owners << 32 | _lane_of(pieces.data, ranges(starts, probes), lanes[owners], window))
-    piece, lane = np.divmod(routes[starts_run(routes)], 1 << 32)
-    # A known repeat only passes through, so any shard will do.
-    salt = np.where(is_first[piece], lane, starts[piece]).astype(np.uint64)
-
-    number = np.searchsorted(pieces.text_offsets, starts[piece], "right") - 1
-    columns = {
-        "doc_id": originals["doc_id"].fill_null(_LAST_ID).take(number),
-        "batch": originals["batch"].take(number),
-        "number": number,
-        "start": starts[piece] - pieces.text_offsets[number],
-        "stop": stops[piece] - pieces.text_offsets[number],
-        "shard": (scramble(pieces.hashes[suspects][piece] + salt) % np.uint64(shards)).astype(np.int64),
-        "lane": lane,
-        "lanes": lanes[piece],
-        "content": contents.take(pa.array(piece, mask=~is_first[piece])),
-    }
+    is_first[np.unique(_slices(pieces.data, starts, stops).dictionary_encode().indices, return_index=True)[1]] = True
+
+    # A piece with a single lane stays whole, so its first window stands for all.
+    probes = np.where(lanes > 1, windows, 1) * is_first
+    owners, places = np.repeat(np.arange(len(suspects)), probes), ranges(starts, probes)
+    is_split, is_known = lanes[owners] > 1, np.zeros(len(places), bool)
+    is_known[is_split] = _equals_an_earlier(pieces.data, places[is_split], window)
+    known, owners, places = places[is_known], owners[~is_known], places[~is_known]
+
+    lane = _lane_of(pieces.data, places, lanes[owners], window)
+    order = np.argsort(owners << 32 | lane, kind="stable")
+    opens = starts_run(owners[order], lane[order])
+    first, last = order[opens], order[np.roll(opens, -1)]
+    piece, lane, start = owners[first], lane[first], places[first]
+    stop = np.where(lanes[piece] > 1, places[last] + window, stops[piece])
+    shard = scramble(pieces.hashes[suspects][piece] + lane.astype(np.uint64)) % np.uint64(shards)
+    search = {"lane": lane, "lanes": lanes[piece], "content": _slices(pieces.data, start, stop)}
+    searched = _rows(originals, *_within_texts(pieces, start, stop), shard, **search)
+
+    repeats = np.append(starts[~is_first], known), np.append(stops[~is_first], known + window)
+    number, start, stop = _maximal_ranges(*_within_texts(pieces, *repeats))
+    in_turn = originals["batch"].to_numpy()[number] << 32 | np.arange(len(number))
+    any_shard = scramble(in_turn.astype(np.uint64)) % np.uint64(shards)
+    return pa.concat_tables([searched, _rows(originals, number, start, stop, any_shard)])
+
+
+def _slices(data: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    return pa.array([data[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
+
+
+def _within_texts(pieces: Pieces, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Ranges of a batch's data as the number of their text and their start and stop in it."""
+    number = np.searchsorted(pieces.text_offsets, start, "right") - 1
+    return number, start - pieces.text_offsets[number], stop - pieces.text_offsets[number]
+
+
+def _rows(
+    originals: pa.Table, number: np.ndarray, start: np.ndarray, stop: np.ndarray, shard: np.ndarray, **search
+) -> pa.Table:
+    """Ranges of texts as rows of `_PIECES`. The columns that `search` doesn't give are null."""
+    columns = {field.name: pa.nulls(len(number), field.type) for field in _PIECES}
+    columns.update(doc_id=originals["doc_id"].fill_null(_LAST_ID).take(number), batch=originals["batch"].take(number))
+    columns.update(number=number, start=start, stop=stop, shard=shard.astype(np.int64), **search)
     return pa.table(columns, schema=_PIECES)
 
 
+def _words_of(data: bytes | np.ndarray, starts: np.ndarray, window: int) -> Iterator[np.ndarray]:
+    """The windows at the `starts`, eight bytes at a time."""
+    if len(starts):
+        blocks = eight_bytes_from_each(data)
+        yield from (blocks[starts + shift] for shift in [*range(0, window - 8, 8), window - 8])
+
+
+def _window_hashes(data: bytes | np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for words in _words_of(data, starts, window):
+        hashes = scramble(hashes ^ words)
+    return hashes
+
+
+def _equals_an_earlier(data: bytes, starts: np.ndarray, window: int) -> np.ndarray:
+    """Whether the window at each of the ascending `starts` is a later copy of the first one with its hash."""
+    _, firsts, kinds = np.unique(_window_hashes(data, starts, window), return_index=True, return_inverse=True)
+    models = starts[firsts[kinds]]
+    is_copy = models < starts
+    later = np.flatnonzero(is_copy)
+    for own, model in zip(_words_of(data, starts[later], window), _words_of(data, models[later], window)):
+        is_copy[later[own != model]] = False
+    return is_copy
+
+
+def _lane_of(data: bytes | np.ndarray, starts: np.ndarray, lanes: np.ndarray, window: int) -> np.ndarray:
+    """Which of its `lanes` the window at each of the `starts` belongs to."""
+    chosen, split = np.zeros(len(starts), np.int64), np.flatnonzero(lanes > 1)
+    chosen[split] = _window_hashes(data, starts[split], window) % lanes[split].astype(np.uint64)
+    return chosen
+
+
 def _suffixes(pieces: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The place and the first `window` bytes of each suffix that the pieces bring to their lane."""
     data, offsets = unpack(pieces["content"], np.uint8)
@@ -165,20 +211,26 @@ def _search_shard(shard: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.R
             places, suffixes = places[:, ~repeated], suffixes[~repeated]
 
 
-def _merged_ranges(repeats: pa.Table) -> dict[int, list[tuple[int, int]]]:
-    """The maximal ranges of each text. No window is reported twice, so the stops ascend with the starts."""
-    repeats = repeats.sort_by([("number", "ascending"), ("start", "ascending")])
-    number, start, stop = (repeats[name].to_numpy() for name in ("number", "start", "stop"))
+def _maximal_ranges(number: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ranges in order, with those of one text that touch or overlap made into one."""
+    order = np.lexsort([start, number])
+    number, start = number[order], start[order]
+    reach = np.maximum.accumulate(number << 32 | stop[order]) & 0xFFFFFFFF
     opens = starts_run(number)
-    opens[1:] |= start[1:] > stop[:-1]
-    merged: dict[int, list[tuple[int, int]]] = {}
-    for text, *span in zip(number[opens].tolist(), start[opens].tolist(), stop[np.roll(opens, -1)].tolist()):
-        merged.setdefault(text, []).append(tuple(span))
-    return merged
+    opens[1:] |= start[1:] > reach[:-1]
+    return number[opens], start[opens], reach[np.roll(opens, -1)]
+
+
+def _ranges_by_text(repeats: pa.Table) -> dict[int, list[tuple[int, int]]]:
+    merged = _maximal_ranges(*(repeats[name].to_numpy() for name in ("number", "start", "stop")))
+    by_text: dict[int, list[tuple[int, int]]] = {}
+    for number, start, stop in zip(*(column.tolist() for column in merged)):
+        by_text.setdefault(number, []).append((start, stop))
+    return by_text
 
 
 def _remove(batch: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
-    found = _merged_ranges(repeats)
+    found = _ranges_by_text(repeats)
     is_original = batch["original"].to_numpy()
     sizes, removed, kept = [], [], []
     for text, original, number in zip(utf8_texts(batch["text"]), is_original, np.cumsum(is_original) - 1):
