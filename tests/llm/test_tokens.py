@@ -1,4 +1,4 @@
-"""Token counts and packing against the tokenizer library."""
+"""Token counts and packing against the tokenizer libraries."""
 
 import os
 import random
@@ -8,15 +8,17 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import column, mapping, records
 from trustgauge.llm.packing import Encoder, Packing, Piece, as_sequences, best_fit, pack_documents
-from trustgauge.llm.token_counts import TokenCounter, count_merges, with_token_counts
+from trustgauge.llm.token_counts import SentencePieceCounter, TokenCounter, count_merges, with_token_counts
 from trustgauge.llm.tokenizer_files import DEFAULT_TOKENIZER, WordMemo
 
 SPECIAL_TEXTS = ["<|endoftext|>", "a<|startoftext|>b <|endoftext|><|endoftext|> <|ENDOFTEXT|>", "it's 1984, we'LL see"]
+SENTENCE_PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_path(name=DEFAULT_TOKENIZER):
@@ -24,6 +26,8 @@ def tokenizer_path(name=DEFAULT_TOKENIZER):
 
 
 def library_ids(texts, name=DEFAULT_TOKENIZER):
+    if name == SENTENCE_PIECES:
+        return SentencePieceProcessor(model_file=tokenizer_path(name)).encode([text or "" for text in texts])
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
@@ -31,7 +35,21 @@ def library_ids(texts, name=DEFAULT_TOKENIZER):
 @pytest.fixture(scope="module")
 def three_ways():
     library = Tokenizer.from_file(tokenizer_path())
-    return library, TokenCounter(library.to_str()), Encoder(library.to_str())
+    definition = library.to_str().encode()
+    return library, TokenCounter(definition), Encoder(definition)
+
+
+@pytest.fixture(scope="module")
+def sentence_pieces():
+    library = SentencePieceProcessor(model_file=tokenizer_path(SENTENCE_PIECES))
+    return library, SentencePieceCounter(library.serialized_model_proto())
+
+
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.text() | st.sampled_from([*" \n▁7é🙂", " " * 7, "<s>", "<0x0A>", "the", "ing"])).map("".join))
+def test_any_text_is_counted_as_sentencepiece_does(sentence_pieces, text):
+    library, counter = sentence_pieces
+    assert counter.count(text.encode()) == len(library.encode(text))
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -63,7 +81,7 @@ def test_the_memo_stays_within_its_capacity():
     assert [memo["x" * size] for size in range(200)] == list(range(200)) and len(memo) <= 10
 
 
-@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json", SENTENCE_PIECES])
 def test_counts_equal_the_library(spark, name):
     texts = [*ODD_TEXTS, *SPECIAL_TEXTS, prose(random.Random(14), 20_000), "ab" * 20_000]
     counted = with_token_counts(with_clashing_columns(documents(spark, texts)), tokenizer_path(name))
@@ -80,17 +98,25 @@ def test_best_fit_takes_the_tightest_window_and_emits_the_fullest():
     assert packed([23, 7], max_padding=0) == [[10], [10], [3, 7]]
 
 
-@pytest.mark.parametrize("packing", [Packing(), Packing(64, open_windows=3, max_padding=2, merged_at_once=2)])
-def test_packing_is_an_exact_round_trip_with_little_padding(spark, packing):
+@pytest.mark.parametrize(
+    ("name", "packing"),
+    [
+        (DEFAULT_TOKENIZER, Packing()),
+        (DEFAULT_TOKENIZER, Packing(64, open_windows=3, max_padding=2, merged_at_once=2)),
+        (SENTENCE_PIECES, Packing()),
+    ],
+)
+def test_packing_is_an_exact_round_trip_with_little_padding(spark, name, packing):
     rng = random.Random(15)
     texts = [prose(rng, rng.choice([3, 30, 300])) for _ in range(150)] + ODD_TEXTS + SPECIAL_TEXTS + [prose(rng, 5000)]
-    pieces = pack_documents(with_clashing_columns(documents(spark, texts)).repartition(5), packing=packing)
+    docs = with_clashing_columns(documents(spark, texts)).repartition(5)
+    pieces = pack_documents(docs, tokenizer_path(name), packing=packing)
 
     by_document, by_sequence = defaultdict(bytes), defaultdict(bytes)
     for piece in sorted(rows := records(pieces), key=lambda row: row["start"]):
         assert (4 * piece["start"], 4 * piece["length"]) == (len(by_document[piece["doc_id"]]), len(piece["ids"]))
         by_document[piece["doc_id"]] += piece["ids"]
-    assert by_document == {n: np.array([*ids, 1], "<u4").tobytes() for n, ids in enumerate(library_ids(texts))}
+    assert by_document == {n: np.array([*ids, 1], "<u4").tobytes() for n, ids in enumerate(library_ids(texts, name))}
 
     for piece in sorted(rows, key=lambda row: row["offset"]):
         assert 4 * piece["offset"] == len(by_sequence[piece["sequence_id"]])
@@ -101,6 +127,11 @@ def test_packing_is_an_exact_round_trip_with_little_padding(spark, packing):
     assert mapping(as_sequences(pieces), "sequence_id", "ids") == by_sequence
 
 
+def test_a_file_of_another_kind_is_refused(spark):
+    with pytest.raises(ValueError, match=r"\.json or \.model"):
+        with_token_counts(documents(spark, []), tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     assert column(pack_documents(documents(spark, [(1, "a"), (1, "a"), (None, None)])), "doc_id") == [None, 1, 1]
     assert pack_documents(documents(spark, [])).count() == with_token_counts(documents(spark, [])).count() == 0

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from trustgauge.llm.arrays import utf8_texts
@@ -114,8 +115,8 @@ def best_fit(pieces: Iterable[Piece], packing: Packing) -> Iterator[Window]:
 class Encoder:
     """The ids of a text as little-endian 32-bit numbers, without special tokens around them."""
 
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes):
+        self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
@@ -134,20 +135,31 @@ class Encoder:
         return array("I", [token.id for token in self._model.tokenize(pre_token)]).tobytes()
 
 
+class SentencePieceEncoder:
+    """As `Encoder`, for a sentencepiece model."""
+
+    def __init__(self, definition: bytes):
+        self._model = SentencePieceProcessor(model_proto=definition)
+
+    def encode(self, text: bytes) -> bytes:
+        return array("I", self._model.encode(text.decode(errors="replace"))).tobytes()
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str | None = None, separator_id: int = 1, packing: Packing = Packing()
 ) -> DataFrame:
     """A row for each piece of each document: (doc_id, start, doc_tokens, ids, length, sequence_id, offset).
 
-    A document is its token ids and then `separator_id`. Each id is in exactly one piece, `start` ids into its
-    document and `offset` ids into its sequence. `ids` holds them as little-endian unsigned 32-bit numbers. Sequences
-    have no gaps, and all but one lack at most `max_padding` ids. Their ids are unique but not consecutive.
+    A document is its token ids, by a `tokenizers` .json or a sentencepiece .model file, and then `separator_id`. Each
+    id is in exactly one piece, `start` ids into its document and `offset` ids into its sequence. `ids` holds them as
+    little-endian unsigned 32-bit numbers. Sequences have no gaps, and all but one lack at most `max_padding` ids. Their
+    ids are unique but not consecutive.
 
     A null or empty text is the separator alone. Every row is a document, even a repeated one or one with a null
     doc_id. Other columns are ignored, and no rows give no rows. Which documents share a sequence depends on how `docs`
     is partitioned, so each level is stored before the next reads it.
     """
-    encoder = on_each_worker(docs.sparkSession, tokenizer_path, Encoder)
+    encoder = on_each_worker(docs.sparkSession, tokenizer_path, {".json": Encoder, ".model": SentencePieceEncoder})
     separator = separator_id.to_bytes(_ID_BYTES, "little")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:

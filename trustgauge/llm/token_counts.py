@@ -15,6 +15,7 @@ from itertools import pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from trustgauge.llm.arrays import utf8_texts
@@ -24,9 +25,13 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 _REMEMBERED_PRE_TOKENS = 170_000
 
+# sentencepiece writes a space as ▁, and a word takes the spaces before it.
+_WORD_BORDER = re.compile("(?<=[^▁])(?=▁)")
+_PRIVATE_USE_CHARACTERS = "\U0010fffc\U0010fffd"
 
-def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]) -> int:
-    """How many merges byte-pair encoding makes in `symbols`, which it uses up. Equal ranks merge from the left."""
+
+def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], float]) -> int:
+    """How many merges byte-pair encoding makes in `symbols`, in place. Equal ranks merge from the left."""
     size = len(symbols)
     heap = [(rank, left) for left, rank in enumerate(map(ranks.get, pairwise(symbols))) if rank is not None]
     heapify(heap)
@@ -52,10 +57,10 @@ def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]
 
 
 class TokenCounter:
-    """Counts as the tokenizer in `definition` does. The library only normalises and splits the text."""
+    """Counts as the `tokenizers` JSON in `definition` does. The library only normalises and splits the text."""
 
-    def __init__(self, definition: str):
-        settings, self._tokenizer = json.loads(definition), Tokenizer.from_str(definition)
+    def __init__(self, definition: bytes):
+        settings, self._tokenizer = json.loads(definition), Tokenizer.from_buffer(definition)
         _require_plain_byte_pairs(settings)
         model = settings["model"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
@@ -84,6 +89,38 @@ class TokenCounter:
         return len(symbols) - count_merges(symbols, self._ranks)
 
 
+class SentencePieceCounter:
+    """Counts as the sentencepiece model in `definition` does. The library only normalises the text.
+
+    Such a model lists no merges. Two neighbours merge if they spell a piece, the best score first, and a character that
+    is no piece counts as its bytes. The library doesn't tell a model's type, so it is tried on its own vocabulary.
+    """
+
+    def __init__(self, definition: bytes):
+        self._model = model = SentencePieceProcessor(model_proto=definition)
+        reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+        ordinary = (number for number in range(len(model)) if not any(is_such(number) for is_such in reserved))
+        self._scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
+        self._ranks = {
+            (piece[:cut], piece[cut:]): -score for piece, score in self._scores.items() for cut in range(1, len(piece))
+        }
+        self._joins_words = any(map(_WORD_BORDER.search, self._scores))
+        self._words = WordMemo(self._count_word)
+        for trial in [*self._scores, _PRIVATE_USE_CHARACTERS]:
+            if self.count(trial.encode()) != len(model.encode(trial)):
+                raise ValueError("expected a byte-pair model with byte fallback and no user-defined symbols")
+
+    def count(self, text: bytes) -> int:
+        normalised = self._model.normalize(text.decode(errors="replace"))
+        return sum(map(self._words.__getitem__, [normalised] if self._joins_words else _WORD_BORDER.split(normalised)))
+
+    def _count_word(self, word: str) -> int:
+        symbols = list(word)
+        merges = count_merges(symbols, self._ranks)
+        more_bytes = sum(len(symbol.encode()) - 1 for symbol in symbols if symbol and symbol not in self._scores)
+        return len(word) + more_bytes - merges
+
+
 def _require_plain_byte_pairs(settings: dict) -> None:
     model, tokens = settings["model"], settings["added_tokens"]
     if model["type"] != "BPE":
@@ -98,10 +135,11 @@ def _require_plain_byte_pairs(settings: dict) -> None:
 def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None, output: str = "n_tokens") -> DataFrame:
     """Set the column `output` to the number of tokens in the whole `text`. Nothing is shuffled.
 
-    No begin or end token is counted, and the string of a special token inside a text is one token. A null or empty
-    text has none. Every row is counted on its own and keeps its other columns.
+    `tokenizer_path` is a `tokenizers` .json or a sentencepiece .model file. No begin or end token is counted. As in
+    their libraries, the string of a special token inside a text is one token in the first and plain text in the second.
+    A null or empty text has none. Every row is counted on its own and keeps its other columns.
     """
-    counter = on_each_worker(docs.sparkSession, tokenizer_path, TokenCounter)
+    counter = on_each_worker(docs.sparkSession, tokenizer_path, {".json": TokenCounter, ".model": SentencePieceCounter})
 
     @F.arrow_udf("BIGINT")
     def count_tokens(texts: pa.Array) -> pa.Array:

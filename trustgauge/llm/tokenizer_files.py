@@ -1,4 +1,4 @@
-"""Bringing a `tokenizers` JSON file to the executors, and remembering results word by word."""
+"""Bringing a tokenizer's file to the executors, and remembering results word by word."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import TypeVar
 
@@ -37,15 +37,17 @@ _WORD_SPLITTERS = (
 )
 
 
-def on_each_worker(spark: SparkSession, path: str | None, build: Callable[[str], Built]) -> Callable[[], Built]:
-    """A function for tasks that gives `build(text of the file)`, built once in each Python worker.
+def on_each_worker(
+    spark: SparkSession, path: str | None, builders: Mapping[str, Callable[[bytes], Built]]
+) -> Callable[[], Built]:
+    """A function for tasks that gives what the builder for the file's suffix makes of it, once in each Python worker.
 
     The file is read where the job is submitted. By default it is `DEFAULT_TOKENIZER` in the folder `$TOKENIZER_DIR`.
     """
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    if file.suffix != ".json":
-        raise ValueError(f"expected the .json file of a tokenizer, not {file.name}")
-    shared = spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+    if file.suffix not in builders:
+        raise ValueError(f"expected the {' or '.join(builders)} file of a tokenizer, not {file.name}")
+    build, shared = builders[file.suffix], spark.sparkContext.broadcast({"definition": file.read_bytes()})
 
     def get() -> Built:
         # A worker keeps its own copy of a broadcast value from one task to the next.
