@@ -77,8 +77,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repea
     source's words are within half a document or a ten-thousandth of its target. Reruns give the same copies.
 
     A null source is a source. One without a positive weight gets nothing, and several weights of one source add up. A
-    null or wordless text has size 0 and isn't taken. Rows equal in source, doc_id and size get equally many copies, and
-    a null doc_id is an id like any other. Other columns are ignored, and no rows give an empty mix.
+    null or wordless text has size 0 and isn't taken. Rows equal in source, doc_id and size are rounded as one document,
+    and a null doc_id is an id like any other. Other columns are ignored, and no rows give an empty mix.
     """
     if budget < 0 or max_repeats < 1:
         raise ValueError("budget can't be negative, and max_repeats must be at least 1")
