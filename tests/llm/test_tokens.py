@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import column, mapping, records
 from trustgauge.llm.packing import Encoder, Packing, Piece, as_sequences, best_fit, pack_documents
 from trustgauge.llm.token_counts import SentencePieceCounter, TokenCounter, count_merges, with_token_counts
-from trustgauge.llm.tokenizer_files import DEFAULT_TOKENIZER, WordMemo
+from trustgauge.llm.tokenizer_files import DEFAULT_TOKENIZER
+from trustgauge.llm.word_memo import WordMemo
 
 SPECIAL_TEXTS = ["<|endoftext|>", "a<|startoftext|>b <|endoftext|><|endoftext|> <|ENDOFTEXT|>", "it's 1984, we'LL see"]
 SENTENCE_PIECES = "piece_bpe_32k.model"
@@ -32,6 +34,10 @@ def library_ids(texts, name=DEFAULT_TOKENIZER):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def encoded(encoder, texts):
+    return [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+
+
 @pytest.fixture(scope="module")
 def three_ways():
     library = Tokenizer.from_file(tokenizer_path())
@@ -49,7 +55,7 @@ def sentence_pieces():
 @given(st.lists(st.text() | st.sampled_from([*" \n▁7é🙂", " " * 7, "<s>", "<0x0A>", "the", "ing"])).map("".join))
 def test_any_text_is_counted_as_sentencepiece_does(sentence_pieces, text):
     library, counter = sentence_pieces
-    assert counter.count(text.encode()) == len(library.encode(text))
+    assert list(counter.count(pa.array([text]))) == [len(library.encode(text))]
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -57,8 +63,8 @@ def test_any_text_is_counted_as_sentencepiece_does(sentence_pieces, text):
 def test_any_text_is_counted_and_encoded_as_the_library_does(three_ways, text):
     library, counter, encoder = three_ways
     ids = library.encode(text, add_special_tokens=False).ids
-    assert counter.count(text.encode()) == len(ids)
-    assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
+    assert list(counter.count(pa.array([text]))) == [len(ids)]
+    assert encoded(encoder, pa.array([text])) == [ids]
 
 
 def test_every_pair_of_latin_characters_is_split_as_the_library_does(three_ways):
@@ -66,8 +72,27 @@ def test_every_pair_of_latin_characters_is_split_as_the_library_does(three_ways)
     for one in map(chr, range(0x100)):
         text = " ".join(f"It{one}{other}" for other in map(chr, range(0x100)))
         ids = library.encode(text, add_special_tokens=False).ids
-        assert counter.count(text.encode()) == len(ids)
-        assert np.frombuffer(encoder.encode(text.encode()), "<u4").tolist() == ids
+        assert list(counter.count(pa.array([text]))) == [len(ids)]
+        assert encoded(encoder, pa.array([text])) == [ids]
+
+
+@pytest.mark.parametrize("bytes_at_once", [1, 300, 1 << 20])
+@pytest.mark.parametrize("texts", [[], [None, ""], [*ODD_TEXTS, *SPECIAL_TEXTS, " a, a.. ,a ", "é! €. "] * 2])
+def test_texts_of_a_batch_keep_their_own_tokens_however_it_is_sliced(three_ways, monkeypatch, texts, bytes_at_once):
+    monkeypatch.setattr("trustgauge.llm.word_memo._BYTES_AT_ONCE", bytes_at_once)
+    _, counter, encoder = three_ways
+    batch, ids = pa.array(["sliced off", *texts], pa.string())[1:], library_ids(texts)
+    assert encoded(encoder, batch) == ids
+    assert list(counter.count(batch)) == list(map(len, ids))
+
+
+def test_bytes_that_are_no_utf8_are_read_as_replacement_characters(three_ways):
+    _, counter, encoder = three_ways
+    # Corrupted on purpose, made up for the test.
+    text = b"caf\xc3. \xff\xfe, fine"
+    batch, ids = pa.array([text]).view(pa.string()), library_ids([text.decode(errors="replace")])
+    assert encoded(encoder, batch) == ids
+    assert list(counter.count(batch)) == [len(ids[0])]
 
 
 def test_the_lowest_rank_merges_first_and_ties_go_left():

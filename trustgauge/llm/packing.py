@@ -24,7 +24,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from trustgauge.llm.arrays import utf8_texts
-from trustgauge.llm.tokenizer_files import on_each_worker, word_memo
+from trustgauge.llm.tokenizer_files import on_each_worker
+from trustgauge.llm.word_memo import for_each_text
 from trustgauge.operators.groups import union_all
 from trustgauge.runtime import materialize_measured
 
@@ -113,19 +114,17 @@ def best_fit(pieces: Iterable[Piece], packing: Packing) -> Iterator[Window]:
 
 
 class Encoder:
-    """The ids of a text as little-endian 32-bit numbers, without special tokens around them."""
+    """The ids of each text as little-endian 32-bit numbers, without special tokens around them."""
 
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
-        self._words = word_memo(self._tokenizer, self._encode_passage, self._encode_pre_token)
+        self._of_texts = for_each_text(self._tokenizer, self._encode_passage, self._encode_pre_token)
 
-    def encode(self, text: bytes) -> bytes:
-        if self._words is None:
-            return self._encode_passage(text)
-        return b"".join(map(self._words.__getitem__, text.split()))
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        return self._of_texts(texts)
 
     def _encode_passage(self, passage: bytes) -> bytes:
         encoding = self._tokenizer.encode(passage.decode(errors="replace"), add_special_tokens=False)
@@ -141,8 +140,8 @@ class SentencePieceEncoder:
     def __init__(self, definition: bytes):
         self._model = SentencePieceProcessor(model_proto=definition)
 
-    def encode(self, text: bytes) -> bytes:
-        return array("I", self._model.encode(text.decode(errors="replace"))).tobytes()
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        return (array("I", self._model.encode(text.decode(errors="replace"))).tobytes() for text in utf8_texts(texts))
 
 
 def pack_documents(
@@ -164,7 +163,7 @@ def pack_documents(
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), map(encoder().encode, utf8_texts(batch["text"]))):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder().encode(batch["text"])):
                 yield Piece(doc_id, 0, len(ids) // _ID_BYTES + 1, memoryview(ids + separator))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

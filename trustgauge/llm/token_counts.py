@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -19,7 +19,8 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from trustgauge.llm.arrays import utf8_texts
-from trustgauge.llm.tokenizer_files import WordMemo, on_each_worker, pre_tokens, word_memo
+from trustgauge.llm.tokenizer_files import on_each_worker
+from trustgauge.llm.word_memo import WordMemo, for_each_text, pre_tokens
 
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
@@ -71,17 +72,16 @@ class TokenCounter:
         specials = sorted((token["content"].encode() for token in settings["added_tokens"]), key=len, reverse=True)
         self._special = re.compile(b"|".join(map(re.escape, specials)) or b"(?!)")
         self._pre_tokens = WordMemo(self._count_pre_token, _REMEMBERED_PRE_TOKENS)
-        self._words = word_memo(self._tokenizer, self._count_passage, self._count_pre_token)
+        self._of_texts = for_each_text(self._tokenizer, self._count_passage, self._count_pre_token)
 
-    def count(self, text: bytes) -> int:
-        passages = self._special.split(text)
-        if self._words is None:
-            counts = map(self._count_passage, passages)
-        else:
-            counts = (sum(map(self._words.__getitem__, passage.split())) for passage in passages)
-        return sum(counts) + len(passages) - 1
+    def count(self, texts: pa.Array) -> Iterator[int]:
+        return self._of_texts(texts)
 
     def _count_passage(self, passage: bytes) -> int:
+        between_specials = self._special.split(passage)
+        return sum(map(self._count_ordinary, between_specials)) + len(between_specials) - 1
+
+    def _count_ordinary(self, passage: bytes) -> int:
         return sum(map(self._pre_tokens.__getitem__, pre_tokens(self._tokenizer, passage.decode(errors="replace"))))
 
     def _count_pre_token(self, pre_token: str) -> int:
@@ -107,10 +107,13 @@ class SentencePieceCounter:
         self._joins_words = any(map(_WORD_BORDER.search, self._scores))
         self._words = WordMemo(self._count_word)
         for trial in [*self._scores, _PRIVATE_USE_CHARACTERS]:
-            if self.count(trial.encode()) != len(model.encode(trial)):
+            if self._count_text(trial.encode()) != len(model.encode(trial)):
                 raise ValueError("expected a byte-pair model with byte fallback and no user-defined symbols")
 
-    def count(self, text: bytes) -> int:
+    def count(self, texts: pa.Array) -> Iterator[int]:
+        return map(self._count_text, utf8_texts(texts))
+
+    def _count_text(self, text: bytes) -> int:
         normalised = self._model.normalize(text.decode(errors="replace"))
         return sum(map(self._words.__getitem__, [normalised] if self._joins_words else _WORD_BORDER.split(normalised)))
 
@@ -143,6 +146,6 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str | None = None, output
 
     @F.arrow_udf("BIGINT")
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array(map(counter().count, utf8_texts(texts)), pa.int64())
+        return pa.array(counter().count(texts), pa.int64())
 
     return docs.withColumn(output, count_tokens("text"))

@@ -1,41 +1,18 @@
-"""Bringing a tokenizer's file to the executors, and remembering results word by word."""
+"""Bringing a tokenizer's file to the executors."""
 
 from __future__ import annotations
 
-import json
 import os
-import re
-import string
 from collections.abc import Callable, Mapping
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
 
 Built = TypeVar("Built")
-Additive = TypeVar("Additive", int, bytes)
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 690_000
-_LONGEST_REMEMBERED_WORD = 64
-
-# Normalisers that treat each character, with its combining marks, on its own.
-_LOCAL_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents")
-_COLLAPSE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-# Pre-tokenizers that cut at all white space and drop it.
-_WORD_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
-
 
 def on_each_worker(
     spark: SparkSession, path: str | None, builders: Mapping[str, Callable[[bytes], Built]]
@@ -57,79 +34,3 @@ def on_each_worker(
         return own["built"]
 
     return get
-
-
-def pre_tokens(tokenizer: Tokenizer, text: str) -> list[str]:
-    """The normalised parts of a text that the tokenizer's model sees one by one."""
-    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-    text = text if normalizer is None else normalizer.normalize_str(text)
-    return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
-
-
-def word_memo(
-    tokenizer: Tokenizer, of_passage: Callable[[bytes], Additive], of_pre_token: Callable[[str], Additive]
-) -> WordMemo | None:
-    """What each word of a text adds to `of_passage` of that text, or None if the tokenizer looks beyond words.
-
-    Splitting costs the library more than merging does. Most new words are just Latin-1 letters and some punctuation, so
-    the library is asked once what it makes of each such character, and those words skip that step.
-    """
-    if not _works_word_by_word(tokenizer.to_str()):
-        return None
-    openers = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
-    spelling = {}
-    for letter in set(map(chr, range(0x100))) - openers:
-        alone = "".join(pre_tokens(tokenizer, letter))
-        if alone and pre_tokens(tokenizer, f"a{letter}a") == [f"a{alone}a"]:
-            spelling[letter] = alone
-    marks = [mark for mark in string.punctuation if pre_tokens(tokenizer, f"a{mark}")[:1] == ["a"]]
-    if not spelling or not marks:
-        return WordMemo(of_passage)
-    plain_word = re.compile(f"([{re.escape(''.join(spelling))}]+)([{re.escape(''.join(marks))}]*)")
-    spelled = str.maketrans(spelling)
-
-    def of_word(word: bytes) -> Additive:
-        if not (plain := plain_word.fullmatch(word.decode(errors="replace"))):
-            return of_passage(word)
-        if ending := len(plain[2]):
-            return memo[word[:-ending]] + memo[word[-ending:]]
-        return of_pre_token(plain[1].translate(spelled))
-
-    memo = WordMemo(of_word)
-    return memo
-
-
-def _works_word_by_word(definition: str) -> bool:
-    """Whether a text's tokens are known to be those of its words in turn, so that words can be remembered."""
-    settings = json.loads(definition)
-
-    def steps(stage: str, members: str) -> list[dict]:
-        return settings[stage].get(members, [settings[stage]]) if settings.get(stage) else []
-
-    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
-    return (
-        all(step["type"] in _LOCAL_NORMALIZERS or step == _COLLAPSE_SPACES for step in normalizers)
-        and any(step in _WORD_SPLITTERS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in settings["added_tokens"])
-    )
-
-
-class WordMemo(dict):
-    """What `compute` gives for each word, remembered within a fixed amount of memory.
-
-    When it is full, the newer half is forgotten, as frequent words tend to be met early.
-    """
-
-    def __init__(self, compute: Callable, capacity: int = _REMEMBERED_WORDS):
-        super().__init__()
-        self._compute, self._capacity = compute, capacity
-
-    def __missing__(self, word):
-        value = self._compute(word)
-        if len(word) <= _LONGEST_REMEMBERED_WORD:
-            if len(self) >= self._capacity:
-                for _ in range(len(self) // 2):
-                    self.popitem()
-            self[word] = value
-        return value
