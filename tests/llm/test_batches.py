@@ -5,11 +5,14 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, made_up_words
-from tests.support import final_plan, records, shuffled_rows
+from tests.llm.corpora import documents, made_up_words, prose
+from tests.support import column, final_plan, records, shuffled_rows
 from trustgauge.llm import batches
 from trustgauge.llm.arrays import utf8_texts
+from trustgauge.llm.jaccard_join import near_duplicate_groups
+from trustgauge.llm.repeated_passages import remove_repeated_passages
 from trustgauge.llm.shingles import shingle_sets
 from trustgauge.runtime import materialize
 
@@ -35,3 +38,28 @@ def test_each_feature_is_counted_over_the_distinct_texts(spark, monkeypatch, bit
     assert found == Counter((doc_id, uses[word]) for doc_id, text in enumerate(texts) for word in set(text.split()))
     assert final_plan(counted).count("pass_back") == (0 if bits_per_hop == 13 else 2)
     assert shuffled_rows(counted, "text") == 251 + 201, "each text and the mark of each original, once"
+
+
+def mostly_repeats(spark, repeats):
+    """Forty documents, of which the one with id 7 and the one without an id each come `repeats` times."""
+    rng = random.Random(21)
+    passage = prose(rng, 60)
+    rows = [(doc_id, prose(rng, rng.choice([2, 40])) + passage) for doc_id in [*range(39), None]]
+    return materialize(documents(spark, [row for row in rows for _ in range(repeats if row[0] in (7, None) else 1)]))
+
+
+def test_a_row_that_fills_a_task_is_merged_before_the_shuffle_and_spread_afterwards(spark):
+    dealt = batches.TextBatches(mostly_repeats(spark, 1003), batch_bytes=2000)
+    schema = pa.schema({"doc_id": pa.int64(), "rows": pa.int64()})
+    seen = dealt.map_with(spark.range(0).toDF("batch"), lambda batch, _: batch.select(schema.names), schema)
+    assert sorted(row["rows"] for row in records(seen)) == [1] * 38 + [1003] * 2
+    assert shuffled_rows(seen, "text") <= 40 + 40 + 2 * 3, "texts, marks, and two heavy rows from each of three tasks"
+
+    per_task = Counter(column(dealt.for_each_row(seen).select(F.spark_partition_id().alias("task")), "task"))
+    assert per_task.total() == 38 + 2 * 1003 and max(per_task.values()) < 600
+
+
+@pytest.mark.parametrize("operator", [near_duplicate_groups, remove_repeated_passages])
+def test_each_repeat_of_a_heavy_row_gets_the_result_of_the_single_row(spark, operator):
+    single, repeated = (operator(mostly_repeats(spark, times), batch_bytes=2000).collect() for times in (1, 1003))
+    assert Counter(map(repr, repeated)) == {repr(row): 1003 if row["doc_id"] in (7, None) else 1 for row in single}

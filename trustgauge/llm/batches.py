@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from trustgauge.llm.arrays import pack, starts_run, unpack
 from trustgauge.llm.corpus import or_empty
 from trustgauge.operators.groups import union_all
+from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize_measured, shuffle_partitions
 
 BATCH_BYTES = 4 << 20
@@ -34,6 +35,7 @@ _MAX_OWN_TASKS = 100_000
 _FEATURES_PER_BUCKET = 2_000_000
 _BUCKET_BITS_PER_HOP = 13
 
+_ROW_KEY = ("doc_id", "digest")
 _QUESTIONS = "bucket BIGINT, sender BIGINT, keys BINARY, counts BINARY"
 _ANSWERS = "bucket BIGINT, sender BIGINT, counts BINARY"
 
@@ -52,7 +54,8 @@ class TextBatches:
 
     A batch is a table in the order of (doc_id, digest), null ids last. Its other columns are `text` (never null),
     `rows`, which is how many input rows have this id and text, and `original`, which is true for the least id with
-    this text. Copies fall into batches like any other document, so no group of them is ever brought together.
+    this text. Copies fall into batches like any other document, so no group of them is ever brought together. A row
+    that is repeated often enough to fill a task is merged where it is read.
     """
 
     def __init__(self, docs: DataFrame, batch_bytes: int = BATCH_BYTES):
@@ -61,19 +64,27 @@ class TextBatches:
         digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32))
         texts = docs.select(F.col("doc_id").cast("long"), digest.alias("digest"), text.alias("text"))
         sized, measured = materialize_measured(
-            texts.select("doc_id", "digest", F.octet_length("text").alias("size")),
-            size=F.sum(F.col("size").cast("long") + _BYTES_PER_ROW),
+            texts.select(*_ROW_KEY, (F.octet_length("text").cast("long") + _BYTES_PER_ROW).alias("size")),
+            size=F.sum("size"),
         )
         self.digests = sized.drop("size")
         self.total_bytes = measured["size"] or 0
 
         batches = max(spark.sparkContext.defaultParallelism, math.ceil(self.total_bytes / batch_bytes))
         self._tasks = max(shuffle_partitions(spark), min(batches // _BATCHES_PER_TASK, _MAX_OWN_TASKS))
+        heavy, measured = materialize_measured(
+            _heavy_rows(sized, max(batch_bytes, self.total_bytes / self._tasks)), count=F.count("*")
+        )
+        self._has_heavy_rows = measured["count"] > 0
+        texts = texts.withColumn("rows", F.lit(1))
+        if self._has_heavy_rows:
+            texts = _merge_rows(texts, heavy)
+
         # The marks of the originals are rows without a text. As a join they would cost a second shuffle of the texts.
         marks = self.digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-        dealt = union_all([texts, marks]).withColumn("batch", F.pmod(F.xxhash64("doc_id", "digest"), F.lit(batches)))
-        merged = self.grouped(dealt, "batch", "doc_id", "digest").agg(
-            F.max("text").alias("text"), F.count("text").alias("rows"), F.bool_or(F.isnull("text")).alias("original")
+        dealt = union_all([texts, marks]).withColumn("batch", F.pmod(F.xxhash64(*_ROW_KEY), F.lit(batches)))
+        merged = self.grouped(dealt, "batch", *_ROW_KEY).agg(
+            F.max("text").alias("text"), F.sum("rows").alias("rows"), F.bool_or(F.isnull("text")).alias("original")
         )
         self._texts = merged.groupBy("task", "batch")
 
@@ -85,6 +96,16 @@ class TextBatches:
         dealt = rows.withColumn("task", (F.col(number) % self._tasks).cast("int"))
         return dealt.repartitionById(self._tasks, "task").groupBy("task", number, *keys)
 
+    def for_each_row(self, results: DataFrame) -> DataFrame:
+        """Each document's result as often as its column `rows` says. Many tasks share the repeats of a heavy row."""
+        if self._has_heavy_rows:
+            parts = results.withColumn("parts", F.ceil(F.sqrt("rows")))
+            parts = parts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            spread = parts.repartition(self._tasks, F.xxhash64(*parts.columns))
+            results = spread.withColumn("rows", F.expr("(rows + part) DIV parts")).drop("parts", "part")
+        copies = F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int")))
+        return results.withColumn("copy", copies).drop("rows", "copy")
+
     def map_with(
         self, messages: DataFrame, apply: Callable[[pa.Table, pa.Table], pa.Table], schema: pa.Schema
     ) -> DataFrame:
@@ -158,6 +179,18 @@ class _Merged:
         return self._addresses.append_column("counts", pack(_saturated(totals)[self._slots], self._offsets))
 
 
+def _heavy_rows(sized: DataFrame, task_bytes: float) -> DataFrame:
+    """The keys of the rows whose repeats alone come to more than `task_bytes`. There are fewer of them than tasks."""
+    repeats = sized.groupBy(*_ROW_KEY).agg((F.sum("size") - F.max("size")).alias("size"))
+    return repeats.where(F.col("size") > task_bytes).drop("size")
+
+
+def _merge_rows(texts: DataFrame, heavy: DataFrame) -> DataFrame:
+    """`texts` with a single row for each of the `heavy` keys. Each task sends at most one row for a key."""
+    repeats, others = (lookup(texts, F.broadcast(heavy), _ROW_KEY, how) for how in ("left_semi", "left_anti"))
+    return others.unionByName(repeats.groupBy(*_ROW_KEY, "text").agg(F.sum("rows").alias("rows")))
+
+
 def _in_order(batch: pa.Table) -> pa.Table:
     return batch.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
 

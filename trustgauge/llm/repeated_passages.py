@@ -45,6 +45,7 @@ _RESULT = pa.schema(
         "n_bytes": pa.int64(),
         "removed": pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})),
         "kept": pa.binary(),
+        "rows": pa.int64(),
     }
 )
 
@@ -82,7 +83,7 @@ def remove_repeated_passages(
     bytes_per_piece = (min_bytes - minimizer_length(min_bytes) + 2) / 2
     pieces = batches.map_with_counts(cut, route, _PIECES, bytes_per_piece)
     repeats = batches.grouped(pieces, "shard").applyInArrow(search, from_arrow_schema(_REPEATS))
-    return batches.map_with(repeats, remove, _RESULT)
+    return batches.for_each_row(batches.map_with(repeats, remove, _RESULT))
 
 
 def route_pieces(
@@ -242,5 +243,4 @@ def _remove(batch: pa.Table, repeats: pa.Table, window: int) -> pa.Table:
         sizes.append(len(text))
         removed.append(spans)
         kept.append(b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2])))
-    results = pa.table([batch["doc_id"], sizes, removed, kept], schema=_RESULT)
-    return results.take(np.repeat(np.arange(len(batch)), batch["rows"].to_numpy()))
+    return pa.table([batch["doc_id"], sizes, removed, kept, batch["rows"]], schema=_RESULT)
