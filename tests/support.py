@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -163,6 +164,20 @@ def stop_at(monkeypatch, owner, method, call=1):
     monkeypatch.setattr(owner, method, interrupted)
 
 
+def widest_stage(spark, action):
+    """Call `action`, and give the greatest number of tasks in any stage that it ran."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs, tracker = context._jsc.sc().statusTracker().getJobIdsForTag(tag), context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -18,10 +18,11 @@ from tests.support import (
     snapshot,
     stop_at,
     stored_rows,
+    widest_stage,
 )
 from trustgauge.filesystem import Folder
 from trustgauge.maturity.store import MaturityStore
-from trustgauge.release import config, gate, queries, readiness, table_checks
+from trustgauge.release import config, gate, publish, queries, readiness, table_checks
 from trustgauge.sources.tables import read_location, read_table
 
 # The request's mode, the configured mode, the override, the snapshot's blocking reasons, and the outcome.
@@ -94,6 +95,20 @@ def test_published_tables_survive_a_stop_and_show_later_rows_by_name(
         MaturityStore.published(spark, str(tmp_path / "elsewhere"), *target[:2])
 
 
+def test_the_census_starts_no_task_per_environment(spark, tmp_path):
+    count = 40 + 8 * spark.sparkContext.defaultParallelism
+    store = MaturityStore.published(spark, str(tmp_path), f"maturity_{uuid4().hex}", "orc")
+    requests = [request(number, "collect", env=f"team/{number}") for number in range(count)]
+    readiness.collect(frame(spark, requests, "job_requests"), store)
+
+    census = []
+    assert widest_stage(spark, lambda: census.extend(publish.table_census(store).collect())) < count
+    filled = ["readiness_snapshots", "bundle_deployments"]
+    empty = ["check_definitions", "check_statuses", "maturity_config", "scorecard_results", "scorecard_check_results"]
+    wanted = [(name, f"team/{number}", 1) for name in filled for number in range(count)]
+    assert sorted(row[:3] for row in census) == sorted(wanted + [(name, None, 0) for name in empty])
+
+
 def test_table_checks_go_on_after_failures(spark, awkward_tables, tmp_path):
     (tmp_path / "damaged.parquet").write_text("not Parquet")
     tables = {

@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 
-from tests.support import Stop, assert_same_rows, column, frame, mapping, stop_at
+from tests.support import Stop, assert_same_rows, column, frame, mapping, stop_at, widest_stage
 from trustgauge import runtime
 from trustgauge.filesystem import Folder, WorkFolder
 from trustgauge.sinks.journal import Journal
@@ -37,6 +38,46 @@ def test_a_mass_of_equal_rows_is_written_by_several_tasks(spark, tmp_path):
     assert table.read().count() == 3000 and len(table.read().inputFiles()) >= 6
 
 
+def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    count = 40 + 2 * spark.sparkContext.defaultParallelism
+    table, settings = Table(spark, str(tmp_path / "t"), SCHEMA, ("env",)), spark.conf.getAll
+    table.append(spark.range(count).selectExpr("id", "string(id) AS env"))
+    assert widest_stage(spark, table.read) <= 2 * spark.sparkContext.defaultParallelism
+    for rows in runtime.run_together(spark, [table.read] * 3):
+        assert column(rows, "id") == list(range(count))
+    assert spark.conf.getAll == settings
+
+
+def write_files(folder, names):
+    for name in names:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(name)
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_moved_files_join_the_stored_ones_with_their_checksums(spark, tmp_path, scheme):
+    stored, hidden = ["env=a/old", "env=a/.old.crc"], ["_SUCCESS", "_temporary/part"]
+    added = ["top", ".top.crc", "env=a/new", "env=a/.new.crc", "env=a/bare", "env=b%2F c/new", "env=b%2F c/.new.crc"]
+    folder = tmp_path / "my table%20"
+    write_files(folder, stored)
+    write_files(tmp_path / "staged", added + hidden)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.moves.link./data", tmp_path.as_uri())
+    root = Folder(spark, "viewfs://moves/data" if scheme == "viewfs" else tmp_path.as_uri())
+    for _ in range(2):
+        (root / "staged").move_data_into(root / folder.name)
+        found = {str(file.relative_to(folder)): file.read_text() for file in folder.rglob("*") if file.is_file()}
+        assert found == {name: name for name in stored + added}
+
+
+def test_moves_on_a_disk_need_no_call_to_the_jvm_per_partition(spark, tmp_path):
+    write_files(tmp_path / "_staged", [f"env={number}/part" for number in range(50)])
+    staged = Folder(spark, str(tmp_path / "_staged"))
+    staged._files = Mock(wraps=staged._files)
+    staged.move_data_into(Folder(spark, str(tmp_path)))
+    assert len(list(tmp_path.glob("env=*/part"))) == 50
+    assert len(staged._files.method_calls) < 10
+
+
 def test_a_null_in_a_required_column_is_refused(spark, tmp_path):
     table = Table(spark, str(tmp_path / "t"), SCHEMA)
     with pytest.raises(Exception, match="required column env"):
