@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -49,6 +51,16 @@ def utf8_texts(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
 
 
+def release_freed_memory() -> None:
+    """Give the system the memory that Arrow and the C library have freed, which each would keep for its own reuse.
+
+    A Python worker outlives its job, so what it keeps is added to whatever the executor runs next.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """A binary column with the runs of `values` between `offsets`. Spark moves such a cell as one block."""
     buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]

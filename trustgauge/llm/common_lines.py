@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from trustgauge.functions.columns import unused_names
-from trustgauge.llm.arrays import starts_run, unpack, utf8_texts
+from trustgauge.llm.arrays import release_freed_memory, starts_run, unpack, utf8_texts
 from trustgauge.llm.perfect_hash import CountTable
 from trustgauge.operators.joins import lookup
 from trustgauge.runtime import materialize_measured
@@ -103,6 +103,7 @@ def _line_keys(text: bytes) -> list[bytes | None]:
 def _distinct_keys(text: str) -> Column:
     @F.arrow_udf("ARRAY<BINARY>")
     def distinct_line_keys(texts: pa.Array) -> pa.Array:
+        release_freed_memory()
         return pa.array([list(set(_line_keys(text)) - {None}) for text in utf8_texts(texts)], pa.list_(pa.binary()))
 
     return distinct_line_keys(text)
@@ -135,13 +136,14 @@ def _cleaned_by_local_probes(text: str, index: LineIndex, min_documents: int) ->
 
     @F.arrow_udf(from_arrow_type(_CLEANED))
     def probe_lines(texts: pa.Array) -> pa.Array:
+        release_freed_memory()
         tables = {shard: CountTable.from_bytes(arrays) for shard, arrays in stored.value.items()}
         cleaned = []
         for some in batched(utf8_texts(texts), _TEXTS_AT_ONCE):
             keys = [_line_keys(text) for text in some]
             common = common_among(set().union(*keys) - {None}, tables)
-            cleaned += [_without(text, own, common) for text, own in zip(some, keys)]
-        return pa.array(cleaned, _CLEANED)
+            cleaned.append(pa.array([_without(text, own, common) for text, own in zip(some, keys)], _CLEANED))
+        return pa.chunked_array(cleaned, _CLEANED).combine_chunks()
 
     return probe_lines(text)
 
@@ -173,6 +175,7 @@ def _common_keys_by_routed_probes(docs: DataFrame, index: LineIndex, min_documen
 def _cleaned_of(text: str, common: str) -> Column:
     @F.arrow_udf(from_arrow_type(_CLEANED))
     def drop_lines(texts: pa.Array, common_keys: pa.Array) -> pa.Array:
+        release_freed_memory()
         pairs = zip(utf8_texts(texts), common_keys)
         return pa.array([_without(text, _line_keys(text), set(keys.as_py() or ())) for text, keys in pairs], _CLEANED)
 

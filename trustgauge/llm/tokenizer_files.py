@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 from collections.abc import Callable, Mapping
 from pathlib import Path
@@ -9,6 +10,8 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from trustgauge.llm.arrays import release_freed_memory
+
 Built = TypeVar("Built")
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -27,10 +30,22 @@ def on_each_worker(
     build, shared = builders[file.suffix], spark.sparkContext.broadcast({"definition": file.read_bytes()})
 
     def get() -> Built:
-        # A worker keeps its own copy of a broadcast value from one task to the next.
+        # A worker keeps its own copy of a broadcast value from one task to the next, until a task doesn't need it.
         own = shared.value
         if "built" not in own:
-            own["built"] = build(own["definition"])
-        return own["built"]
+            own["built"] = _ReleasedWhenDropped(build(own["definition"]))
+        return own["built"].value
 
     return get
+
+
+class _ReleasedWhenDropped:
+    """Holds a value whose memory goes back to the system as soon as the holder is dropped, even if it has cycles."""
+
+    def __init__(self, value):
+        self.value = value
+
+    def __del__(self):
+        del self.value
+        gc.collect()
+        release_freed_memory()

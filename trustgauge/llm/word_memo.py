@@ -18,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from trustgauge.llm.arrays import offsets_of, starts_run, unpack, utf8_texts
+from trustgauge.llm.arrays import offsets_of, release_freed_memory, starts_run, unpack, utf8_texts
 
 Additive = TypeVar("Additive", int, bytes)
 
@@ -83,10 +83,13 @@ class _WordByWord:
         texts = texts.cast(pa.large_string()).fill_null("")
         starts = offsets_of(pc.binary_length(texts))[:-1]
         for first, stop in pairwise([*np.flatnonzero(starts_run(starts // _BYTES_AT_ONCE)), len(texts)]):
-            words = pc.ascii_split_whitespace(texts[first:stop])
-            distinct = words.flatten().dictionary_encode()
-            of_words = self._of_words(distinct.dictionary).take(distinct.indices)
-            yield from _added_up(of_words, words.offsets.to_numpy()).to_pylist()
+            found = self._of_slice(texts[first:stop])
+            release_freed_memory()
+            yield from found
+
+    def _of_slice(self, texts: pa.Array) -> list[Additive]:
+        words, offsets = _words_in(texts)
+        return _added_up(self._of_words(words.dictionary).take(words.indices), offsets).to_pylist()
 
     def _of_words(self, words: pa.Array) -> pa.Array:
         data, offsets = unpack(words, np.uint8)
@@ -110,6 +113,12 @@ def _spelling_of_letters(tokenizer: Tokenizer) -> dict[str, str]:
     return spelling
 
 
+def _words_in(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all the texts, with each distinct one held once, and where those of each text start."""
+    words = pc.ascii_split_whitespace(texts)
+    return words.flatten().dictionary_encode(), words.offsets.to_numpy()
+
+
 def _cells(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
