@@ -1,6 +1,7 @@
 """The maturity jobs: hand-computed scores, validation, and restarts."""
 
 import json
+import random
 
 import pytest
 
@@ -16,6 +17,7 @@ from tests.support import (
     physical_plan,
     report,
     request,
+    shuffled_rows,
     source_file,
     status,
     stop_at,
@@ -23,11 +25,15 @@ from tests.support import (
     write_tables,
 )
 from trustgauge.filesystem import Folder
-from trustgauge.maturity import derive, jobs, proposals, queries, runs
+from trustgauge.maturity import derive, jobs, proposals, queries, runs, scoring
 from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, InvalidChecklist, checks_table
 from trustgauge.maturity.store import MaturityStore
+from trustgauge.runtime import session_settings
 from trustgauge.sources.tables import read_table
 
+RUNS = "request_id BIGINT, collected_at TIMESTAMP, env STRING"
+LOG = "check_id STRING, status STRING, notes STRING, env STRING, updated_at TIMESTAMP"
+
 
 def overrides(statuses):
     return json.dumps([{"check_id": check_id, "status": word} for check_id, word in statuses.items()])
@@ -150,6 +156,61 @@ def test_a_checklist_of_any_length_is_scored_by_the_same_plan(spark, tmp_path):
     assert queries.check_results(spark, empty).isEmpty()
 
 
+def fleet(spark):
+    """A hundred environments, each with 20 runs and 100 statuses over the same days."""
+    asking = spark.range(2000).selectExpr(
+        "id AS request_id", "timestamp_seconds(id DIV 100 * 86400) AS collected_at", "string(id % 100) AS env"
+    )
+    log = spark.range(10_000).selectExpr(
+        "format_string('CHK-%02d', id DIV 100 % 10 + 1) AS check_id",
+        "'Pass' AS status",
+        "string(id) AS notes",
+        "string(id % 100) AS env",
+        "timestamp_seconds(id * 170) AS updated_at",
+    )
+    return asking, log
+
+
+def test_the_statuses_of_ordinary_environments_are_shuffled_once(spark):
+    asking, log = fleet(spark)
+    scored = scoring.score_runs(asking, log, checks_table(spark))
+    once = log.count() + asking.count() * len(BUILT_IN_CHECKS)
+    assert once <= shuffled_rows(scored, "logged") < 1.1 * once
+
+
+def test_the_log_is_narrowed_to_the_asking_environments_without_a_shuffle(spark):
+    asking, log = fleet(spark)
+    log = log.replace("99", None, "env")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        relevant = jobs.relevant_statuses(asking.where("env = '7'"), log)
+        assert shuffled_rows(relevant, "notes") == 0
+    assert_same_rows(relevant, log.where("env = '7' OR env IS NULL"))
+
+
+def test_runs_with_nulls_ties_and_repeats_are_scored_as_by_a_search_of_the_log(spark):
+    chance = random.Random(5)
+    envs, instants = [None] * 4 + ["hot"] * 20 + ["", *map(str, range(60))], [ago(hours=7 * n) for n in range(9)]
+    checks = [Check("a", "d", "first", 10), Check("a", "d", "second", 20), Check("b", "d", "n", 70)]
+    asking = [dict(request_id=n, collected_at=chance.choice(instants), env=chance.choice(envs)) for n in range(200)]
+    asking += asking[:20]
+    choices = [["a", "b", "c", None], ["Pass", "Fail"], envs, [None, *instants]]
+    log = [status(*map(chance.choice, choices), notes=chance.choice([None, "x", "y"])) for _ in range(900)]
+    log += log[:90]
+
+    def in_force(run, check):
+        own = [row for row in log if row["check_id"] == check.check_id and row["env"] in (run["env"], None)]
+        seen = [row for row in own if row["updated_at"] and row["updated_at"] <= run["collected_at"]]
+        ranked = [(row["env"] is not None, row["updated_at"], row["status"], row["notes"] or "") for row in seen]
+        *_, word, notes = max(ranked, default=("Unknown", ""))
+        return run["request_id"], check.check_name, word, notes or None
+
+    scored = scoring.score_runs(frame(spark, asking, RUNS), frame(spark, log, LOG), checks_table(spark, checks))
+    found = scored.selectExpr("request_id", "inline(checks)").select("request_id", "check_name", "status_norm", "notes")
+    wanted = [in_force(run, check) for run in asking if run["env"] is not None for check in checks]
+    assert_same_rows(found.collect(), wanted)
+    assert column(scored, "request_id") == sorted(run["request_id"] for run in asking)
+
+
 def test_placeholders_follow_the_stored_checks(spark, tmp_path):
     store, files = MaturityStore(spark, str(tmp_path)), frame(spark, [], "source_files")
     requests = frame(spark, [request(1, "evidence")], "job_requests")

@@ -106,6 +106,25 @@ def test_as_of_join_equals_a_search_of_the_whole_history(spark, minutes_apart):
     assert_same_rows(joined, [{**row, "value": in_force(**row)} for row in asked])
 
 
+def test_short_timelines_left_uncut_give_the_same_values(spark):
+    chance = random.Random(4)
+    owners = ["hot"] * 60 + [None, *map(str, range(80))]
+    instants = [None, *[ago(hours=9 * step) for step in range(12)]]
+
+    def events(count):
+        choices = {"owner": owners, "part": ["a", None], "at": instants}
+        return [{name: chance.choice(options) for name, options in choices.items()} for _ in range(count)]
+
+    values = [None, 1, 2, 3]
+    logged = [event | {"x": chance.choice(values), "y": chance.choice(values)} for event in events(3000)]
+    history = frame(spark, logged + logged[:500], "owner STRING, part STRING, at TIMESTAMP, x INT, y INT")
+    moments = frame(spark, events(900), "owner STRING, part STRING, at TIMESTAMP").distinct()
+    dealt = timeline.values_at(moments, history, ["owner", "part"], "at", together=["owner"])
+    assert_same_rows(dealt.drop(timeline.SLOT), timeline.values_at(moments, history, ["owner", "part"], "at"))
+    slots = mapping(dealt.groupBy("owner").agg(F.count_distinct(timeline.SLOT).alias("slots")), "owner", "slots")
+    assert slots.pop("hot") > 3 and max(slots.values()) == 1
+
+
 def test_an_as_of_join_reads_its_history_once(spark, small_tables):
     assert final_plan(alerts_with_owner(spark, small_tables)).count("from_json") == 1
 

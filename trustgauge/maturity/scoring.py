@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trustgauge.functions.columns import ColumnOrName, as_column
 from trustgauge.maturity.statuses import override_statuses
 from trustgauge.operators.joins import hand_to_each, lookup
-from trustgauge.operators.timeline import values_at
+from trustgauge.operators.timeline import SLOT, usual_slot_width, values_at
 from trustgauge.sources.requests import accepted_requests
 
 RUN_COLUMNS = ("request_id", "collected_at", "env", "run_id", "commit_sha")
@@ -65,22 +65,27 @@ def score_runs(runs: DataFrame, statuses: DataFrame, checks: DataFrame) -> DataF
     A run sees the statuses logged up to its start. Its environment's own row beats a global one of any age;
     then the newest wins, then the greatest status and notes. Each scope and check is a timeline of its own.
     """
-    moment = ["env", "collected_at"]
-    scopes = runs.select(F.explode(F.array("env", F.lit(None))).alias("env"), "collected_at")
     history = statuses.select(
         "env", "check_id", F.col("updated_at").alias("collected_at"), F.struct("status", "notes").alias("logged")
     )
-    in_force = values_at(hand_to_each(scopes, checks.select("check_id")), history, ["env", "check_id"], "collected_at")
-    checklists = (
-        lookup(in_force, checks.select(*_DEFINITION), ["check_id"])
-        .groupBy(*moment)
-        .agg(F.sort_array(F.collect_list(F.struct(*_DEFINITION, "logged"))).alias("found"), F.count("env").alias("own"))
-    )
-    # Told apart by an aggregate, the two scopes are one plan up to here, which Spark computes once.
-    own = checklists.where(F.col("own") > 0).drop("own")
-    shared = checklists.where(F.col("own") == 0).select("collected_at", F.col("found.logged").alias("shared"))
+    # Every scored run holds the whole checklist, so it is small at any size of the log.
+    definitions = F.broadcast(checks.select(*_DEFINITION))
+    # The checks of a scope share their slots, which are shorter to make up for that.
+    slot_width = usual_slot_width(runs.sparkSession) / max(checks.count(), 1)
+
+    def checklists(asking: DataFrame, log: DataFrame, *scope: str) -> DataFrame:
+        moments = hand_to_each(asking.select(*scope, "collected_at").distinct(), checks.select("check_id").distinct())
+        in_force = values_at(moments, log, [*scope, "check_id"], "collected_at", slot_width, together=scope)
+        found = F.sort_array(F.collect_list(F.struct(*_DEFINITION, "logged"))).alias("found")
+        return lookup(in_force, definitions, ["check_id"]).groupBy(*scope, SLOT, "collected_at").agg(found).drop(SLOT)
+
+    has_env = F.col("env").isNotNull()
+    own = checklists(runs.where(has_env), history.where(has_env), "env")
+    shared = checklists(runs, history.where(~has_env).drop("env"))
+    shared = shared.select("collected_at", F.col("found.logged").alias("shared"))
     scored = F.coalesce(F.zip_with("found", "shared", _scored_check), F.array())
-    return lookup(lookup(runs, own, moment), shared, ["collected_at"]).select(*runs.columns, scored.alias("checks"))
+    both = lookup(lookup(runs, shared, ["collected_at"]), own, ["env", "collected_at"])
+    return both.select(*runs.columns, scored.alias("checks"))
 
 
 def score_requests(parsed_requests: DataFrame, statuses: DataFrame, checks: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trustgauge.functions.columns import built_once
@@ -22,6 +22,9 @@ from trustgauge.runtime import shuffle_partitions
 
 # This much of one key's timeline has a slot for every shuffle partition, so wider clusters get shorter slots.
 SPREAD_SPAN = timedelta(days=7)
+# A key with at most this part of an average shuffle partition's rows can't hold up its task.
+UNCUT_SHARE = 1 / 4
+SLOT = "_slot"
 
 
 @dataclass(frozen=True)
@@ -64,14 +67,18 @@ def _of_slot(name: str, measure: Measure, time: str) -> Column:
 
 
 @built_once
-def _accumulated(name: str, measure: Measure, order: str, *keys: str) -> Column:
-    """The column `name`, accumulated in `order` over the rows with the same `keys`."""
+def _accumulated(name: str, measure: Measure, order: str, tied: bool, *keys: str) -> Column:
+    """The column `name`, accumulated in `order` over the rows with the same `keys`. Rows that are `tied` go by it."""
     direction = F.desc_nulls_first if measure.backwards else F.asc_nulls_first
-    ordered = Window.partitionBy(*keys).orderBy(direction(order))
+    ordered = Window.partitionBy(*keys).orderBy(direction(order), *([F.asc_nulls_last(name)] if tied else []))
     so_far = ordered.rowsBetween(Window.unboundedPreceding, 0 if measure.includes_own_row else -1)
     return (F.sum(name) if measure.adds_up else F.last(name, ignorenulls=True)).over(so_far)
 
 
+def usual_slot_width(spark: SparkSession) -> timedelta:
+    return SPREAD_SPAN / shuffle_partitions(spark)
+
+
 def along_timeline(
     rows: DataFrame,
     keys: Sequence[str],
@@ -79,42 +86,77 @@ def along_timeline(
     measures: Mapping[str, Measure],
     keep: Column | bool = True,
     slot_width: timedelta | None = None,
+    uncut: DataFrame | None = None,
+    together: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add or replace one column per measure, and return the rows for which `keep` holds.
 
     `rows` must have at most one row per key and instant, and no null `time`.
+
+    `uncut` are the rows of further keys, whose timelines are short enough to be one slot each. These may share
+    an instant, and then follow each other by value, null last.
+
+    Timelines that agree in the keys `together` have each slot in the same task. The result then keeps the column
+    `SLOT`, and grouping it by those keys, the slot and anything else takes no shuffle.
     """
-    slot_width = slot_width or SPREAD_SPAN / shuffle_partitions(rows.sparkSession)
-    # With the measures last, both uses of these rows have the same plan, and Spark computes it only once.
-    slotted = rows.select(
-        *[column for column in rows.columns if column not in measures],
-        time_slot(time, slot_width).alias("_slot"),
-        F.lit(keep).alias("_keep"),
-        *[F.col(measure.column).alias(name) for name, measure in measures.items()],
-    )
-    slots = slotted.groupBy(*keys, "_slot").agg(
+
+    def with_slot(part: DataFrame, slot: Column) -> DataFrame:
+        # With the measures last, both uses of the slotted rows have the same plan, and Spark computes it only once.
+        return part.select(
+            *[column for column in part.columns if column not in measures],
+            slot.alias(SLOT),
+            F.lit(keep).alias("_keep"),
+            *[F.col(measure.column).alias(name) for name, measure in measures.items()],
+        )
+
+    slotted = with_slot(rows, time_slot(time, slot_width or usual_slot_width(rows.sparkSession)))
+    slots = slotted.groupBy(*keys, SLOT).agg(
         F.bool_or("_keep").alias("_wanted"), *[_of_slot(name, measure, time) for name, measure in measures.items()]
     )
     from_other_slots = {
-        name: _accumulated(name, replace(measure, includes_own_row=False), "_slot", *keys)
+        name: _accumulated(name, replace(measure, includes_own_row=False), SLOT, False, *keys)
         for name, measure in measures.items()
     }
     # These rows have no time, so each sorts to the front of its slot in either direction.
     carried_in = slots.withColumns(from_other_slots).where("_wanted")
-    within_slot = {name: _accumulated(name, measure, time, *keys, "_slot") for name, measure in measures.items()}
-    return union_all([slotted, carried_in]).withColumns(within_slot).where("_keep").drop("_slot", "_keep", "_wanted")
-
+    dealt, tied = union_all([slotted, carried_in]), uncut is not None
+    if tied:
+        dealt = union_all([dealt, with_slot(uncut, F.when(F.isnotnull(time), 0))])
+    if together is not None:
+        dealt = dealt.repartition(*together, SLOT)
+    within_slot = {name: _accumulated(name, measure, time, tied, *keys, SLOT) for name, measure in measures.items()}
+    kept = dealt.withColumns(within_slot).where("_keep").drop("_keep", "_wanted")
+    return kept.drop(SLOT) if together is None else kept
+
+
+def _split_by_length(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the keys that have more than `UNCUT_SHARE` of a shuffle partition, and the other rows."""
+    lengths = rows.groupBy(*keys).count()
+    limit = lengths.select(F.sum("count")).scalar() * UNCUT_SHARE / shuffle_partitions(rows.sparkSession)
+    # However many rows there are, only a few keys per partition can be that long.
+    long = F.broadcast(lengths.where(F.col("count") > limit).select(*keys))
+    return lookup(rows, long, keys, "left_semi"), lookup(rows, long, keys, "left_anti")
+
+
+def values_at(
+    moments: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    slot_width: timedelta | None = None,
+    together: Sequence[str] | None = None,
+) -> DataFrame:
+    """One row per distinct keys and instant of `moments`, with the values of `history` then in force.
 
-def values_at(moments: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """One row per distinct keys and instant of `moments`, with the values of `history` then in force."""
+    `together` is as in `along_timeline`. The rows of those keys are counted first, and only the long timelines
+    are cut, so the others are shuffled just once. `moments` must then be distinct, and `history` cheap to reread.
+    """
     values = [column for column in history.columns if column not in (*keys, time)]
-    instants = (
-        union_all([history, moments.withColumn("_asked", F.lit(True))])
-        .groupBy(*keys, time)
-        .agg(*[F.max(column).alias(column) for column in (*values, "_asked")])
-    )
+    rows = union_all([history, moments.withColumn("_asked", F.lit(True))])
+    long, short = _split_by_length(rows, together) if together else (rows, None)
+    instants = long.groupBy(*keys, time).agg(*[F.max(column).alias(column) for column in (*values, "_asked")])
     in_force = {value: latest_value(value) for value in values}
-    return along_timeline(instants, keys, time, in_force, keep=F.col("_asked")).drop("_asked")
+    return along_timeline(instants, keys, time, in_force, F.col("_asked"), slot_width, short, together).drop("_asked")
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, time: str) -> DataFrame:
