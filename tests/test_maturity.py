@@ -29,6 +29,7 @@ from trustgauge.maturity import derive, jobs, proposals, queries, runs, scoring
 from trustgauge.maturity.checklist import BUILT_IN_CHECKS, Check, InvalidChecklist, checks_table
 from trustgauge.maturity.store import MaturityStore
 from trustgauge.runtime import session_settings
+from trustgauge.sinks.table import Table
 from trustgauge.sources.tables import read_table
 
 RUNS = "request_id BIGINT, collected_at TIMESTAMP, env STRING"
@@ -130,6 +131,27 @@ def test_one_environment_is_read_without_the_others(spark, awkward_tables, tmp_p
     assert_same_rows(runs.check_history(store.table("check_results").read(), "EU/dev"), wanted)
 
 
+def test_both_histories_are_written_from_one_shuffle_that_splits_a_hot_environment(spark, tmp_path, monkeypatch):
+    plans, writer = {}, Table.writer
+
+    def noting_plan(table, rows):
+        written = writer(table, rows)
+        plans[table.location] = physical_plan(written._df)
+        return written
+
+    monkeypatch.setattr(Table, "writer", noting_plan)
+    asking = [request(n, "evaluate", env="hot" if n < 200 else [None, "", "a", "b", "c"][n % 5]) for n in range(400)]
+    store = MaturityStore(spark, str(tmp_path))
+    jobs.evaluate(frame(spark, asking + asking[-3:], "job_requests"), store)
+    for name, rows_per_run in (("run_results", 1), ("check_results", len(BUILT_IN_CHECKS))):
+        history = store.table(name)
+        assert "Exchange" not in plans[history.location]
+        assert column(history.read(), "request_id") == sorted([*range(400), 397, 398, 399] * rows_per_run)
+        assert history.read().where("env = 'unknown'").count() == 80 * rows_per_run
+        assert len(list(tmp_path.glob(f"{name}.parquet/env=hot/*.parquet"))) >= 3
+        assert len(history.read().inputFiles()) < 5 + 8
+
+
 def test_status_sheets_are_read_by_their_own_header(spark, awkward_tables):
     rows = queries.read_status_csv(spark, awkward_tables).where("file_id IN (1, 4)").collect()
     assert rows == [(1, "CHK-01", "Pass", 'a, "b"', None), (1, "X", "Unknown", None, None), (4, *[None] * 4)]

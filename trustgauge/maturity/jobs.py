post_deploy_scorecard: write both run histories from one shuffle

Symptom: Scoring 15 MB of input wrote 281 MB of shuffle and read 347 MB.
Evidence: Apart from scoring, the largest part was 49 MB for the two histories. Each dealt the same runs out by environment on its own, after their checks had become JSON or a row each.
Fix: Deal the scored runs out by range once, checkpoint them, and write both histories from there. A large environment is still shared by several tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1584 -> 1100 s, shuffle 3.22 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.44 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 336 -> 277 MB; at 6 GB of input CPU 4979 -> 4384 s, shuffle 20.80 -> 6.81 GB, spill 0.31 -> 0.00 GB, read 1.76 -> 2.62 GB, longest task 159 -> 21 s, peak JVM execution memory of a task 4127 -> 436 MB; with hot keys, at 1 GB of input CPU 1411 -> 1396 s, shuffle 3.18 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.44 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 277 MB.

@@ -75,9 +75,12 @@ def _evaluate(requests: DataFrame, store: MaturityStore, checks: DataFrame) -> E
     overrides = statuses.override_statuses(parsed)
     relevant = relevant_statuses(parsed, store.table("check_statuses").read())
     scored = checkpoint(scoring.score_requests(parsed, relevant, checks))
+    # Both histories are partitioned by env, so the runs are dealt out once, before their checks become JSON and rows.
+    # That takes a sample first, which without the checkpoint above would score every run twice.
+    scored = checkpoint(store.table("run_results").spread(scored, scoring.RUN_COLUMNS))
     results = scoring.run_results(scored)
     store.report(overrides.rejected, "rejected_evaluations")
-    journal.append(
+    journal.already_spread().append(
         scored, check_statuses=overrides.rows, run_results=results, check_results=scoring.check_results(scored)
     )
     return Evaluation(results.unionByName(stored_before), overrides.rejected)

@@ -44,6 +44,11 @@ class Journal:
         self.key = key
         self.tables = tables
 
+    def already_spread(self) -> Journal:
+        """This journal, for appending rows that have been through `Table.spread`."""
+        tables = {name: replace(table, already_spread=True) for name, table in self.tables.items()}
+        return Journal(self.done, self.key, tables)
+
     def pending(self, work: DataFrame) -> DataFrame:
         """Complete any stopped run, then return the rows of `work` whose unit is still to do."""
         staged = self.done.folder / _STAGED

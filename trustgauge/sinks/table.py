@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
@@ -59,7 +59,10 @@ def align_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of data files. `schema` is DDL, and `catalog_name` is set if the catalog knows the table."""
+    """A folder of data files. `schema` is DDL, and `catalog_name` is set if the catalog knows the table.
+
+    `already_spread` is for writing rows that have been through `spread`, and so need no shuffle of their own.
+    """
 
     spark: SparkSession
     location: str
@@ -67,6 +70,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     catalog_name: str | None = None
     table_format: str = "parquet"
+    already_spread: bool = False
 
     def __post_init__(self) -> None:
         _options_of(self.table_format)
@@ -120,18 +124,22 @@ class Table:
                 stored = stored.withColumn(field.name, F.coalesce(field.name, F.lit("")))
         return stored.select(*self.fields.names)
 
-    def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer of `rows` in this table's types and layout.
+    def spread(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Deal `rows` over the tasks that are to write this table's partitions.
 
-        Partitioned rows are spread by range: a small partition becomes one file, and a large one is shared
-        by as many tasks as it needs. Equal rows are told apart by the task that they come from, which unlike
+        They are spread by range: a small partition becomes one file, and a large one is shared by as many tasks
+        as it needs. Rows that are equal in `columns` are told apart by the task that they come from, which unlike
         a random number stays the same when that task is retried.
         """
+        place = F.xxhash64(*columns, F.spark_partition_id())
+        return rows.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, place)
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer of `rows` in this table's types and layout."""
         aligned, options = align_to_schema(rows, self.fields), FILE_FORMATS[self.table_format]
         if self.partition_by:
             options = options | _PARTITION_OPTIONS.get(self.table_format, {})
-            spread = F.xxhash64(*self.fields.names, F.spark_partition_id())
-            aligned = aligned.repartitionByRange(shuffle_partitions(self.spark), *self.partition_by, spread)
+            aligned = aligned if self.already_spread else self.spread(aligned, self.fields.names)
         writer = aligned.write.format(self.table_format).options(**options)
         return writer.partitionBy(*self.partition_by)
 
