@@ -188,15 +188,25 @@ def final_plan(rows):
     return physical_plan(rows).partition("== Initial Plan ==")[0]
 
 
-def shuffled_rows(rows, column):
-    """Run a DataFrame and count the rows that its shuffles of `column` wrote."""
+def _shuffles(rows):
+    """Run a DataFrame and give the shuffles of its plan."""
 
     def below(node):
         if "QueryStage" in node.nodeName():
             return below(node.plan())
-        carries = node.nodeName() == "Exchange" and column in list(node.schema().fieldNames())
-        own, children = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0, node.children()
-        return own + sum(below(children.apply(place)) for place in range(children.size()))
+        own, children = [node] if node.nodeName() == "Exchange" else [], node.children()
+        return own + [shuffle for place in range(children.size()) for shuffle in below(children.apply(place))]
 
     rows.collect()
     return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def shuffled_rows(rows, column):
+    """Run a DataFrame and count the rows that its shuffles of `column` wrote."""
+    carrying = [node for node in _shuffles(rows) if column in list(node.schema().fieldNames())]
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for node in carrying)
+
+
+def shuffled_bytes(rows):
+    """Run a DataFrame and give the size of all rows that it shuffled, before compression."""
+    return sum(node.metrics().apply("dataSize").value() for node in _shuffles(rows))

@@ -17,6 +17,7 @@ from tests.support import (
     physical_plan,
     report,
     request,
+    shuffled_bytes,
     shuffled_rows,
     source_file,
     status,
@@ -200,6 +201,15 @@ def test_the_statuses_of_ordinary_environments_are_shuffled_once(spark):
     assert once <= shuffled_rows(scored, "logged") < 1.1 * once
 
 
+def test_check_definitions_are_not_shuffled_with_the_runs(spark):
+    asking, log = fleet(spark)
+    name = "n" * 2000
+    wordy = checks_table(spark, [check._replace(check_name=name) for check in BUILT_IN_CHECKS])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scored = scoring.score_runs(asking, log, wordy)
+        assert shuffled_bytes(scored) < asking.count() * len(BUILT_IN_CHECKS) * len(name) / 4
+
+
 def test_the_log_is_narrowed_to_the_asking_environments_without_a_shuffle(spark):
     asking, log = fleet(spark)
     log = log.replace("99", None, "env")

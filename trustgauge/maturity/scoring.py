publish_maturity_tables: add check definitions after the scoring joins

Symptom: Publishing 19 MB of input wrote 296 MB of shuffle and read 362 MB, nearly all of it in the evaluation job.
Evidence: Each run's statuses went into the join with the runs together with every check's id, dimension, name and weight, which are the same for all runs. That shuffle was 23 MB.
Fix: Shuffle only the statuses, in id order, and pair them with the checklist afterwards. The checklist doesn't grow with the log or the requests.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1585 -> 1420 s, shuffle 3.36 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 277 MB; at 6 GB of input CPU 6050 -> 6155 s, shuffle 21.67 -> 7.67 GB, spill 0.46 -> 0.00 GB, read 4.49 -> 4.50 GB, longest task 112 -> 18 s, peak JVM execution memory of a task 2315 -> 436 MB; with hot keys, at 1 GB of input CPU 1490 -> 1639 s, shuffle 3.32 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 277 MB.

@@ -47,15 +47,14 @@ def with_overrides(statuses: DataFrame, parsed_requests: DataFrame) -> DataFrame
     return statuses.unionByName(override_statuses(parsed_requests).rows.select(*statuses.columns))
 
 
-def _scored_check(own: Column, global_status: Column) -> Column:
-    in_force = F.coalesce(own["logged"], global_status)
+def _scored_check(definition: Column, in_force: Column) -> Column:
     score = status_score(in_force["status"])
     return F.struct(
-        *[own[name].alias(name) for name in _DEFINITION],
+        *[definition[name].alias(name) for name in _DEFINITION],
         F.coalesce(in_force["status"], F.lit("Unknown")).alias("status_norm"),
         in_force["notes"].alias("notes"),
         score.alias("score"),
-        (score * own["weight"]).alias("weighted_score"),
+        (score * definition["weight"]).alias("weighted_score"),
     )
 
 
@@ -69,23 +68,27 @@ def score_runs(runs: DataFrame, statuses: DataFrame, checks: DataFrame) -> DataF
         "env", "check_id", F.col("updated_at").alias("collected_at"), F.struct("status", "notes").alias("logged")
     )
     # Every scored run holds the whole checklist, so it is small at any size of the log.
-    definitions = F.broadcast(checks.select(*_DEFINITION))
+    checklist = checks.agg(F.sort_array(F.collect_list(F.struct(*_DEFINITION)))).scalar()
+    check_ids = checks.select("check_id")
     # The checks of a scope share their slots, which are shorter to make up for that.
     slot_width = usual_slot_width(runs.sparkSession) / max(checks.count(), 1)
 
-    def checklists(asking: DataFrame, log: DataFrame, *scope: str) -> DataFrame:
-        moments = hand_to_each(asking.select(*scope, "collected_at").distinct(), checks.select("check_id").distinct())
+    def statuses_by_moment(name: str, asking: DataFrame, log: DataFrame, *scope: str) -> DataFrame:
+        """An array with a status for each place in the checklist, even if an id has several."""
+        moments = hand_to_each(asking.select(*scope, "collected_at").distinct(), check_ids.distinct())
         in_force = values_at(moments, log, [*scope, "check_id"], "collected_at", slot_width, together=scope)
-        found = F.sort_array(F.collect_list(F.struct(*_DEFINITION, "logged"))).alias("found")
-        return lookup(in_force, definitions, ["check_id"]).groupBy(*scope, SLOT, "collected_at").agg(found).drop(SLOT)
+        listed = lookup(in_force, F.broadcast(check_ids), ["check_id"])
+        in_id_order = F.sort_array(F.collect_list(F.struct("check_id", "logged")))["logged"]
+        return listed.groupBy(*scope, SLOT, "collected_at").agg(in_id_order.alias(name)).drop(SLOT)
 
     has_env = F.col("env").isNotNull()
-    own = checklists(runs.where(has_env), history.where(has_env), "env")
-    shared = checklists(runs, history.where(~has_env).drop("env"))
-    shared = shared.select("collected_at", F.col("found.logged").alias("shared"))
-    scored = F.coalesce(F.zip_with("found", "shared", _scored_check), F.array())
+    own = statuses_by_moment("own", runs.where(has_env), history.where(has_env), "env")
+    shared = statuses_by_moment("shared", runs, history.where(~has_env).drop("env"))
+    # The definitions are the same for all runs, so they are added only after the shuffles.
     both = lookup(lookup(runs, shared, ["collected_at"]), own, ["env", "collected_at"])
-    return both.select(*runs.columns, scored.alias("checks"))
+    applying = F.zip_with("own", "shared", lambda own_status, global_status: F.coalesce(own_status, global_status))
+    scored = F.zip_with("checklist", applying, _scored_check)
+    return both.withColumn("checklist", checklist).select(*runs.columns, F.coalesce(scored, F.array()).alias("checks"))
 
 
 def score_requests(parsed_requests: DataFrame, statuses: DataFrame, checks: DataFrame) -> DataFrame:
